@@ -67,11 +67,11 @@ def parse_logger_date(text: ColumnOrName) -> Column:
     return F.replace(written, F.lit("/"), F.lit("-")).try_cast("date")
 
 
-def parse_hour(text: ColumnOrName, padded: bool = False) -> Column:
-    """The hour 0-23 of ``HH00 UTC`` or ``HH:00``; ``padded`` allows white space around it."""
-    padding = r"\s*+" if padded else ""
-    pattern = rf"(?U)^{padding}([01][0-9]|2[0-3])(?:00 UTC|:00){padding}\z"
-    return extract(text, pattern).cast("int")
+def parse_hour(text: ColumnOrName) -> Column:
+    """The hour 0-23 of a text written exactly ``HH00 UTC`` or ``HH:00``."""
+    text = as_column(text)
+    spellings = [f"{hour:02d}{rest}" for hour in range(24) for rest in ("00 UTC", ":00")]
+    return F.when(text.isin(spellings), F.substring(text, 1, 2).try_cast("int"))
 
 
 def is_municipality_code(text: ColumnOrName) -> Column:

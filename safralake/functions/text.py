@@ -87,8 +87,9 @@ def _fold_to_ascii(text: Column) -> Column:
         lambda one: F.coalesce(F.get(spellings, F.instr(F.lit(compounds), one) - 1), one),
     )
     # Ligatures and fractions stand for several characters, which ``translate`` cannot produce.
-    expanded = F.when(text.rlike(f"[^\\x00-\\x7f](?<=[{compounds}])"), F.array_join(spelled_out, ""))
-    return F.translate(expanded.otherwise(text), "".join(single), "".join(single.values()))
+    plain_letters = text.rlike(r"^[\x00-\x7f\xc0-\xff\p{M}]*+\z")
+    expanded = F.when(plain_letters, text).otherwise(F.array_join(spelled_out, ""))
+    return F.translate(expanded, "".join(single), "".join(single.values()))
 
 
 def slug(text: ColumnOrName) -> Column:

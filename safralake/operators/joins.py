@@ -66,7 +66,8 @@ def resolve_codes(df: DataFrame, name: str, state: str, places: DataFrame) -> Da
 
     ``places`` holds one row of ``codigo_ibge``, ``municipio`` and ``uf`` per municipality. Only a
     name with exactly one candidate is ``matched``; ``ambiguous`` and ``unmatched`` ones get no
-    code, since a wrong municipality is worse than none. No row is added or lost.
+    code, since a wrong municipality is worse than none. No row is added or lost. Slugs are costly,
+    so reduce ``df`` to its distinct names first.
     """
     candidates = (
         evaluate_once(places, "_slug", slug("municipio"))
@@ -77,7 +78,7 @@ def resolve_codes(df: DataFrame, name: str, state: str, places: DataFrame) -> Da
     unique = F.col("_candidates") == 1
     status = F.when(unique, "matched").when(~unique, "ambiguous").otherwise("unmatched")
     return (
-        df.withColumn("_slug", slug(name))
+        evaluate_once(df, "_slug", slug(name))
         .join(candidates, ["_slug", state], "left")
         .select(
             *df.columns, status.alias("status"), F.when(unique, F.col("_code")).alias("codigo_ibge")

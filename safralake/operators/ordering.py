@@ -129,17 +129,21 @@ def fill_forward(
     window that carries a mark onwards, so a very long group still spreads over many tasks.
     """
     rows = df.withColumn("_stretch", F.floor(F.col(position) / span))
-    entry = F.when(F.isnotnull("_mark"), F.struct(position, "_mark"))
+    entry = f"if(_mark IS NULL, NULL, struct(`{position}` AS start, _mark AS value))"
     earlier = (
         Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
     )
-    stretches = (
+    # A stretch's sections open with the mark carried into it, which is null before the first.
+    sections = (
         rows.withColumn("_mark", mark)
         .groupBy(*keys, "_stretch")
-        .agg(F.collect_set(entry).alias("_marks"))
-        .withColumn("_carried", F.max(F.array_max("_marks")).over(earlier))
+        .agg(F.expr(f"sort_array(collect_set({entry})) AS _own"))
+        .withColumn("_marks", F.array_prepend("_own", F.max(F.array_max("_own")).over(earlier)))
+        .selectExpr(*keys, "_stretch", "_marks", "posexplode_outer(_marks) AS (_number, _section)")
+        .selectExpr(*keys, "_stretch", "_section", "get(_marks, _number + 1).start AS _end")
+    )
+    return (
+        join_null_safe(rows, sections, [*keys, "_stretch"])
+        .where(f"(`{position}` < _section.start OR `{position}` >= _end) IS NOT TRUE")
+        .select(*df.columns, F.col("_section.value").alias(name))
     )
-    passed = F.filter("_marks", lambda seen: seen[position] <= F.col(position))
-    latest = F.coalesce(F.array_max(passed), "_carried")["_mark"]
-    joined = join_null_safe(rows, stretches, [*keys, "_stretch"])
-    return joined.select(*df.columns, latest.alias(name))

@@ -5,19 +5,20 @@ single label.
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safralake.catalog import job
 from safralake.domain import INVENTORY_YEARS, NOT_CAPTURED, STUDY_YEARS
-from safralake.functions.columns import each_year, sum_or_zero
+from safralake.functions.columns import add_up, each_year, sum_or_zero
 from safralake.functions.parsing import parse_number
 from safralake.functions.text import has_text
 from safralake.operators.aggregates import value_counts
 from safralake.operators.joins import domain_difference
 from safralake.operators.quality import require_none
-from safralake.operators.reshape import unpivot_years
+from safralake.operators.reshape import union_all, unpivot_years
 from safralake.sources.inputs import read_input
 from safralake.sources.schemas import INVENTORY_IDENTIFIERS, year_columns
 from safralake.sources.sinks import write_table
@@ -29,6 +30,8 @@ STANDARD_GAS = "CO2e (t) GWP-AR6"
 CROP_FARMING = "Agricultura"
 EMISSION, REMOVAL = "Emissão", "Remoção"
 
+_YEARS_PER_SCAN = 7
+
 
 def read_standard_inventory(spark: SparkSession, source: str) -> DataFrame:
     """The newest inventory under its warming potential, in which each activity counts once."""
@@ -36,7 +39,7 @@ def read_standard_inventory(spark: SparkSession, source: str) -> DataFrame:
     return inventory.where((F.col("fonte") == NEWEST_SOURCE) & (F.col("gas") == STANDARD_GAS))
 
 
-def yearly_tonnes(rows: DataFrame, keep: Sequence[str], years: range) -> DataFrame:
+def yearly_tonnes(rows: DataFrame, keep: Sequence[str], years: Sequence[int]) -> DataFrame:
     """One row per inventory row and year: the raw ``cell`` and, if it is a number, ``tonnes``."""
     cells = unpivot_years(rows, keep, year_columns(years), "cell")
     return cells.withColumn("tonnes", parse_number("cell"))
@@ -45,16 +48,17 @@ def yearly_tonnes(rows: DataFrame, keep: Sequence[str], years: range) -> DataFra
 @job
 def inventory_quality_profile(spark: SparkSession, source: str) -> DataFrame:
     """Per inventory: rows, rows without a municipality, uncaptured cells and early gaps."""
-    uncaptured = (f"int({name} <=> '{NOT_CAPTURED}')" for name in year_columns(INVENTORY_YEARS))
-    early_gaps = (f"int({name} IS NULL)" for name in year_columns(INVENTORY_YEARS[:4]))
+    cells = F.expr(f"array({', '.join(year_columns(INVENTORY_YEARS))})")
+    uncaptured = len(INVENTORY_YEARS) - F.size(F.array_remove(cells, NOT_CAPTURED))
+    early_gaps = add_up(F.count_if(F.isnull(name)) for name in year_columns(INVENTORY_YEARS[:4]))
     return (
         read_input(spark, source, "emission_inventory")
         .groupBy("fonte")
         .agg(
             F.count("*").alias("linhas"),
             F.count_if(F.isnull("municipio")).alias("nulos_municipio"),
-            F.sum(F.expr(" + ".join(uncaptured))).alias("total_dados_nao_captados"),
-            F.sum(F.expr(" + ".join(early_gaps))).alias("nulos_1970_1973"),
+            F.sum(uncaptured).alias("total_dados_nao_captados"),
+            early_gaps.alias("nulos_1970_1973"),
         )
     )
 
@@ -77,7 +81,7 @@ def inventory_category_counts(spark: SparkSession, source: str) -> DataFrame:
 def emission_long_store(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the wide inventories once as a long table, and summarise what was stored.
 
-    ``emissions_long`` has one row per source row and year, in folders by source and year, so that
+    ``emissions_long`` has one row per source row and year, in folders by year and source, so that
     later questions read only their part. ``status`` says why a cell has no value. The job fails
     unless every source and year holds as many rows as its inventory.
     """
@@ -90,11 +94,13 @@ def emission_long_store(spark: SparkSession, source: str, output: str | None = N
         .when(has_text("cell"), "invalid")
         .otherwise("blank")
     )
-    # Rows move to their source's tasks while still wide; the long form is never shuffled.
-    cells = yearly_tonnes(inventory.hint("rebalance", "fonte"), labels, INVENTORY_YEARS).select(
+    # Each period scans only its own year columns. No row is shuffled, and a task sorts a few
+    # times its input into folders instead of fifty-five times.
+    periods = batched(INVENTORY_YEARS, _YEARS_PER_SCAN)
+    cells = union_all(yearly_tonnes(inventory, labels, years) for years in periods).select(
         *labels, "ano", F.col("tonnes").alias("emissao_t"), status.alias("status")
     )
-    stored = write_table(cells, f"{folder}/emissions_long", ["fonte", "ano"])
+    stored = write_table(cells, f"{folder}/emissions_long", ["ano", "fonte"])
     summary = materialize(
         stored.groupBy("fonte", "gas", "ano", "status").agg(
             F.count("*").alias("cells"), F.sum("emissao_t").alias("total_t")

@@ -140,12 +140,13 @@ def emission_labels() -> dict[str, Column]:
 
 
 def build_emission_fact(soy_emissions: DataFrame, dimension: DataFrame) -> DataFrame:
-    """One row per slice row and year. Names are resolved first, while a row still holds six."""
-    labelled = soy_emissions.withColumns(emission_labels())
-    resolved = resolve_codes(labelled, "municipio", "estado", dimension)
+    """One row per slice row and year. Codes are joined first, while a row still holds six years."""
+    place = ["municipio", "estado"]
+    codes = resolve_codes(soy_emissions.select(*place).distinct(), *place, dimension)
+    coded = soy_emissions.withColumns(emission_labels()).join(codes, place, "left")
     columns = [name for name in FATO_EMISSAO_SOJA.columns if name != "id_emissao"]
     labels = [name for name in columns if name not in ("ano", "emissao_t")]
-    years = unpivot_years(resolved, labels, SLICE_YEARS, "emissao_t")
+    years = unpivot_years(coded, labels, SLICE_YEARS, "emissao_t")
     return with_surrogate_key(years.select(*columns), "id_emissao")
 
 
@@ -158,15 +159,17 @@ def emission_fact(spark: SparkSession, source: str, output: str | None = None) -
     """
     folder = output_folder(spark, output, "emission_fact")
     dimension = read_dimension(spark, source)
-    fact = materialize(build_emission_fact(read_soy_emissions(spark, source), dimension))
+    fact = build_emission_fact(read_soy_emissions(spark, source), dimension)
+    # Ids are final only once they are stored, so the checks read them back.
+    stored = write_table(fact, f"{folder}/fato_emissao_soja", ["ano"])
     run_together(
         spark,
         [
-            lambda: require_unique(fact, ["id_emissao"], "fato_emissao_soja"),
-            lambda: require_references(fact, dimension, ["codigo_ibge"], "fato_emissao_soja"),
+            lambda: require_unique(stored, ["id_emissao"], "fato_emissao_soja"),
+            lambda: require_references(stored, dimension, ["codigo_ibge"], "fato_emissao_soja"),
         ],
     )
-    return write_table(fact, f"{folder}/fato_emissao_soja", ["ano"])
+    return stored
 
 
 def build_state_emission_fact(estimates: DataFrame) -> DataFrame:

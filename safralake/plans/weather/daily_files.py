@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from safralake.catalog import job
 from safralake.functions.columns import any_missing, or_zero
-from safralake.functions.text import empty_to_null
 from safralake.operators import quality
 from safralake.operators.aggregates import last_per_key
 from safralake.operators.reshape import conform
 from safralake.session import run_together
-from safralake.sources.csv_content import cell, csv_rows, open_csv_files
+from safralake.sources.csv_content import csv_rows, open_csv_files
 from safralake.sources.inputs import read_input
 from safralake.sources.schemas import INPUT_SCHEMAS
 from safralake.sources.sinks import write_table
@@ -27,11 +26,8 @@ def stack_daily_files(files: DataFrame) -> DataFrame:
     """Every data line as a typed daily row, led by the ``DELIVERY_ORDER`` columns."""
     wanted = F.split(F.lit(",".join(_DAILY.names)), ",")
     rows = csv_rows(open_csv_files(files, ","), ["modificado_em", "caminho"], wanted)
-    cells = [
-        (empty_to_null(cell(index)) if data_type == "string" else cell(index)).alias(name)
-        for index, (name, data_type) in enumerate((f.name, f.dataType.typeName()) for f in _DAILY)
-    ]
-    return conform(rows.select(*DELIVERY_ORDER, *cells), _DAILY, keep=DELIVERY_ORDER)
+    cells = [f"nullif(cells[{index}], '') AS {name}" for index, name in enumerate(_DAILY.names)]
+    return conform(rows.selectExpr(*DELIVERY_ORDER, *cells), _DAILY, keep=DELIVERY_ORDER)
 
 
 @job
@@ -124,7 +120,7 @@ def daily_corrections_upsert(
     folder = output_folder(spark, output, "daily_corrections_upsert")
     daily = as_uncorrected(read_input(spark, source, "weather_daily"))
     table = UpsertTable(
-        spark, f"{folder}/weather_daily", daily.schema, "ano", "coalesce(year(data), 0)"
+        spark, f"{folder}/weather_daily", daily.schema, "ano", "nvl(year(data), 0)", regroup=False
     ).create_if_absent()
 
     def store_daily_once() -> None:

@@ -41,7 +41,10 @@ def station_blocks(
     -1 if it has none. Files that cannot be used have a single row with their ``erro``.
     """
     rain = SENSOR_WORDS["precipitacao_mm"]
-    field_slugs = F.transform("head", lambda line: F.transform(F.split(line, ";"), slug))
+    # A line that starts with a digit is neither the header nor one of the wanted keys.
+    field_slugs = F.transform(
+        "head", lambda line: F.when(~line.rlike("^[0-9]"), F.transform(F.split(line, ";"), slug))
+    )
     header_line = f"""int(array_position(
         transform(head, (line, n) -> startswith(lower(line), 'data;')
                                      AND exists(slugs[n], name -> contains(name, '{rain}'))),
@@ -100,13 +103,14 @@ def block_lines(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
         .withColumn("linha", F.col("first_line") + F.col("step"))
         .withColumn("is_reading", (F.col("linha") > F.col("linha_cabecalho")) & has_text("line"))
         .withColumn("fields", F.when(F.col("is_reading"), F.split("line", ";")))
+        .withColumn("clock", trim(F.get("fields", 1)))
     )
     return lines.select(
         *keep,
         "linha",
         "is_reading",
         parse_logger_date(F.get("fields", 0)).alias("data"),
-        parse_hour(F.get("fields", 1), padded=True).alias("hora"),
+        parse_hour("clock").alias("hora"),
         *(parse_reading(F.get("fields", f"{name}_field")).alias(name) for name in SENSOR_WORDS),
     )
 

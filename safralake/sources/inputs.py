@@ -18,19 +18,33 @@ from safralake.sources.files import (
     read_whole_files,
 )
 from safralake.sources.schemas import INPUT_SCHEMAS
-from safralake.storage import exists
+from safralake.storage import exists, size_in_bytes
+
+# These tables take long to parse for their size, so this many stored bytes keep a task busy.
+_BYTES_PER_TASK = {"crop_report": 48 << 10, "station_archives": 2 << 20}
 
 
 def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One raw input in its declared schema, with null as the only missing double."""
     table, folder = f"{source}/{name}.parquet", f"{source}/{name}"
     if exists(spark, table):
-        return nan_to_null(spark.read.schema(INPUT_SCHEMAS[name]).parquet(table))
+        rows = nan_to_null(spark.read.schema(INPUT_SCHEMAS[name]).parquet(table))
+        return _spread(rows, table, _BYTES_PER_TASK[name]) if name in _BYTES_PER_TASK else rows
     if exists(spark, folder):
         return _read_folder(spark, folder, name).select(*INPUT_SCHEMAS[name].names)
     raise FileNotFoundError(f"Found neither {table} nor {folder}/")
 
 
+def _spread(rows: DataFrame, table: str, bytes_per_task: int) -> DataFrame:
+    """Deal out a table that has too few files to occupy the cluster; leave any other as it is."""
+    spark = rows.sparkSession
+    files, cores = len(rows.inputFiles()), spark.sparkContext.defaultParallelism
+    if files >= cores:
+        return rows
+    tasks = min(cores, size_in_bytes(spark, table) // bytes_per_task)
+    return rows.repartition(tasks) if tasks > files else rows
+
+
 def _read_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = INPUT_SCHEMAS[name]
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

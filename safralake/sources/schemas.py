@@ -1,5 +1,7 @@
 """Declared schemas of the twelve raw inputs. Nothing is ever inferred from the data."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 from safralake.domain import INVENTORY_YEARS, STUDY_YEARS
@@ -24,7 +26,7 @@ INVENTORY_IDENTIFIERS = (
 )
 
 
-def year_columns(years: range) -> list[str]:
+def year_columns(years: Iterable[int]) -> list[str]:
     """The inventory's column names for these years."""
     return [f"y{year}" for year in years]
 

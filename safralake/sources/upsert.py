@@ -17,7 +17,9 @@ class UpsertTable:
     """A plain Parquet folder in which a merge rewrites only the partitions that it touches.
 
     ``rule`` is a SQL expression that puts each row in one of a bounded number of partitions, such
-    as its month, as a non-null integer. The table allows one writer at a time.
+    as its month, as a non-null integer. With ``regroup``, merged rows are shuffled by partition
+    into well-sized files; turn it off if they mostly pass straight through from the stored files.
+    The table allows one writer at a time.
     """
 
     spark: SparkSession
@@ -25,6 +27,7 @@ class UpsertTable:
     schema: T.StructType
     partition: str
     rule: str
+    regroup: bool = True
 
     def create_if_absent(self) -> "UpsertTable":
         """Record the columns and partition rule, or check them against an existing table's."""
@@ -53,11 +56,11 @@ class UpsertTable:
         if replaced:
             replaced &= {row[0] for row in scope.selectExpr(self.rule).distinct().collect()}
         old_rows = self._scan(self.path).where(self._among(replaced)).drop(self.partition)
-        new_rows = (
-            combine(old_rows)
-            .selectExpr(*self.schema.names, f"{self.rule} AS {self.partition}")
-            .hint("rebalance", self.partition)
+        new_rows = combine(old_rows).selectExpr(
+            *self.schema.names, f"{self.rule} AS {self.partition}"
         )
+        if self.regroup:
+            new_rows = new_rows.hint("rebalance", self.partition)
         if not replaced:
             self._overwrite_partitions(new_rows)
             return

@@ -56,6 +56,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The path in full, with scheme and host."""
     system, location = _locate(spark, path)

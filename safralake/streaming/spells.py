@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from safralake.catalog import job
-from safralake.plans.weather.hourly import typed_readings
+from safralake.operators.reshape import evaluate_once
+from safralake.plans.weather.hourly import has_station_hour, hourly_rain, with_hour
 from safralake.sources.inputs import stream_input
 from safralake.sources.upsert import UpsertTable
 from safralake.storage import output_folder
@@ -34,10 +35,9 @@ def _run_number(keys: Sequence[str], hours: Column) -> Column:
 
 def rainy_hours(rows: DataFrame) -> DataFrame:
     """``codigo_wmo``, ``hour`` and ``mm`` of the hourly rows that report rain."""
-    rainy = typed_readings(rows).where("precipitacao_mm > 0")
-    return rainy.selectExpr(
-        "codigo_wmo", "unix_date(data) * 24 + hora AS hour", "precipitacao_mm AS mm"
-    )
+    rainy = evaluate_once(rows, "mm", hourly_rain()).where("mm > 0")
+    timed = with_hour(rainy).where(has_station_hour())
+    return timed.selectExpr("codigo_wmo", "unix_date(data) * 24 + hora AS hour", "mm")
 
 
 def extend_pieces(pieces: DataFrame, hours: DataFrame) -> DataFrame:
@@ -110,9 +110,9 @@ def stream_rain_spells(
         spark, f"{folder}/spell_pieces", StructType.fromDDL(_PIECE), "mes", _month_of("hour")
     ).create_if_absent()
 
-    def extend(batch: DataFrame, _: int) -> None:
-        hours = rainy_hours(batch)
+    def extend(hours: DataFrame, _: int) -> None:
         table.merge(hours, lambda pieces: extend_pieces(pieces, hours))
 
-    run_stream(stream_input(spark, source, "weather_hourly", files_per_batch), extend, folder, every)
+    rows = stream_input(spark, source, "weather_hourly", files_per_batch)
+    run_stream(rainy_hours(rows), extend, folder, every)
     return join_pieces(table.read())
