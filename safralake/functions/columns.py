@@ -45,9 +45,21 @@ def sum_or_zero(value: ColumnOrName) -> Column:
     return or_zero(F.sum(value))
 
 
+def sql_literal(value: str | int | None) -> str:
+    """A text, whole number or null as it is written in Spark SQL."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "NULL" if value is None else str(value)
+
+
+def constant_array(values: Iterable[str | int | None]) -> Column:
+    """An array literal, built in one call to the JVM rather than one per element."""
+    return F.expr(f"array({', '.join(map(sql_literal, values))})")
+
+
 def lookup(key: ColumnOrName, table: Mapping, keep_unmapped: bool = False) -> Column:
     """Translate through a small constant table. Unknown keys become null unless they are kept."""
-    mapping = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
+    mapping = F.map_from_arrays(constant_array(table), constant_array(table.values()))
     found = F.try_element_at(mapping, as_column(key))
     return F.coalesce(found, key) if keep_unmapped else found
 

@@ -92,16 +92,12 @@ def check_references(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]
     """Flag, in ``breaks_foreign_key``, the rows whose filled key the dimension lacks."""
     known = dimension.select(*keys).distinct().withColumn("_known", F.lit(True))
     orphan = " AND ".join([*(f"{key} IS NOT NULL" for key in keys), "_known IS NULL"])
-    return facts.join(known, list(keys), "left").selectExpr(
-        *facts.columns, f"{orphan} AS breaks_foreign_key"
-    )
+    joined = facts.join(known, list(keys), "left").withColumn("breaks_foreign_key", F.expr(orphan))
+    return joined.selectExpr(*facts.columns, "breaks_foreign_key")
 
 
-def broken_rules(df: DataFrame) -> Column:
-    """The names of the rules flagged on a checked row, joined by commas; null if it is sound."""
-    names = [
-        f"if({flag}, '{flag.removeprefix('breaks_')}', NULL)"
-        for flag in df.columns
-        if flag.startswith("breaks_")
-    ]
-    return F.expr(f"nullif(concat_ws(',', {', '.join(names)}), '')")
+def with_reason(checked: DataFrame) -> DataFrame:
+    """Replace the flags by ``reason``: the broken rules joined by commas, or null if none."""
+    flags = [name for name in checked.columns if name.startswith("breaks_")]
+    names = ", ".join(f"if({flag}, '{flag.removeprefix('breaks_')}', NULL)" for flag in flags)
+    return checked.withColumn("reason", F.expr(f"nullif(concat_ws(',', {names}), '')")).drop(*flags)

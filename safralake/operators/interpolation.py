@@ -11,6 +11,7 @@ from safralake.functions.geometry import KM_PER_DEGREE, distance_km
 from safralake.operators.ordering import top_k_per_group
 from safralake.operators.reshape import evaluate_once
 from safralake.operators.spatial import CELL, GRID_LEVELS, in_grid_cells, join_boxes, located
+from safralake.storage import materialize
 
 # No two points of a grid cell lie further apart than this many km per degree of its side.
 _CELL_DIAGONAL_KM = 1.42 * KM_PER_DEGREE
@@ -25,92 +26,94 @@ class Weighting:
     power: float = 2.0
 
 
-def interpolate_idw(
-    targets: DataFrame,
-    stations: DataFrame,
-    layers: Sequence[str],
-    variables: Sequence[str],
-    weighting: Weighting = Weighting(),
-    leave_one_out: bool = False,
-) -> DataFrame:
-    """Estimate each variable at each target from the nearest stations that measured it.
-
-    ``targets`` has one row per ``target`` and layer (such as a year), ``stations`` one per
-    ``station`` and layer with a column for each variable; both have coordinates. The result has
-    ``variable``, ``value``, ``stations`` and ``nearest_km`` wherever a station is in range. Ties
-    go to the least station, and a station right on the target is used alone. With
-    ``leave_one_out`` a target ignores the station of its own name.
+class Interpolator:
+    """Stations, stored and indexed for estimating their variables at other places.
+
+    ``stations`` has one row per ``station`` and layer (such as a year), with its coordinates and
+    a column for each variable.
     """
-    keys = ["target", *layers, "variable"]
-    enough = weighting.neighbours + leave_one_out
-    # Of many stations on one spot with the same sensors, only the first few can ever be chosen.
-    spot = [*layers, "longitude", "latitude", *map(F.isnull, variables)]
-    eligible = top_k_per_group(located(stations), spot, ["station"], enough).drop("position")
-
-    searches = _with_reach(located(targets), eligible, layers, variables, enough, weighting)
-    coarsest = math.floor(math.log2(2 * weighting.radius_km / KM_PER_DEGREE))
-    levels = range(min(GRID_LEVELS[0], coarsest), coarsest + 1)
-    candidates = join_boxes(eligible, _with_search_box(searches), layers, levels)
-    if leave_one_out:
-        candidates = candidates.where("target != station")
-    ends = map(F.col, ("target_latitude", "target_longitude", "latitude", "longitude"))
-    readings = (
-        evaluate_once(candidates, "km", distance_km(*ends))
-        .where("km <= reach_km")
-        .unpivot(["target", *layers, "station", "km"], list(variables), "variable", "value")
-        .where(F.isnotnull("value"))
-    )
-    used = (
-        top_k_per_group(readings, keys, ["km", "station"], weighting.neighbours)
-        .withColumn("nearest_km", F.min("km").over(Window.partitionBy(*keys)))
-        .where("nearest_km > 0 OR position = 1")
-    )
-    weight = F.coalesce(F.pow(F.try_divide("nearest_km", "km"), weighting.power), F.lit(1.0))
-    return used.groupBy(*keys).agg(
-        (F.sum(weight * F.col("value")) / F.sum(weight)).alias("value"),
-        F.count("*").cast("int").alias("stations"),
-        F.min("km").alias("nearest_km"),
-    )
 
+    def __init__(
+        self,
+        stations: DataFrame,
+        layers: Sequence[str],
+        variables: Sequence[str],
+        weighting: Weighting = Weighting(),
+    ) -> None:
+        self._layers, self._variables, self._weighting = list(layers), list(variables), weighting
+        # One more than is used, so that a search may also leave one station out.
+        enough = weighting.neighbours + 1
+        # Of many stations on one spot with the same sensors, only the first few can be chosen.
+        spot = [*layers, "longitude", "latitude", *map(F.isnull, variables)]
+        eligible = top_k_per_group(located(stations), spot, ["station"], enough)
+        self._stations = materialize(
+            eligible.select("station", *layers, "longitude", "latitude", *variables)
+        )
+        self._dense_levels = _levels_up_to(weighting.radius_km / _CELL_DIAGONAL_KM)
+        self._dense_cells = materialize(
+            in_grid_cells(self._stations, self._dense_levels)
+            .groupBy(*layers, *CELL)
+            .agg(F.array_min(F.array(*map(F.count, variables))).alias("stations"))
+            .where(f"stations >= {enough}")
+            .selectExpr(*layers, *CELL, f"pow(2, _level) * {_CELL_DIAGONAL_KM} AS diagonal_km")
+        )
 
-def _with_reach(
-    targets: DataFrame,
-    stations: DataFrame,
-    layers: Sequence[str],
-    variables: Sequence[str],
-    enough: int,
-    weighting: Weighting,
-) -> DataFrame:
-    """Give each target the ``reach_km`` within which its nearest stations are sure to lie.
+    def estimate(self, targets: DataFrame, leave_one_out: bool = False) -> DataFrame:
+        """Estimate each variable at each target from the nearest stations that measured it.
+
+        ``targets`` has one row per ``target`` and layer, with coordinates. The result has
+        ``variable``, ``value``, ``stations`` and ``nearest_km`` wherever a station is in range.
+        Ties go to the least station, and a station right on the target is used alone. With
+        ``leave_one_out`` a target ignores the station of its own name.
+        """
+        weighting, keys = self._weighting, ["target", *self._layers, "variable"]
+        searches = _with_search_box(self._with_reach(located(targets)))
+        levels = _levels_up_to(2 * weighting.radius_km / KM_PER_DEGREE)
+        candidates = join_boxes(self._stations, searches, self._layers, levels)
+        if leave_one_out:
+            candidates = candidates.where("target != station")
+        ends = map(F.col, ("target_latitude", "target_longitude", "latitude", "longitude"))
+        measured = ", ".join(f"'{name}', `{name}`" for name in self._variables)
+        readings = (
+            evaluate_once(candidates, "km", distance_km(*ends))
+            .where("km <= reach_km")
+            .selectExpr("*", f"stack({len(self._variables)}, {measured}) AS (variable, value)")
+            .where("value IS NOT NULL")
+        )
+        used = (
+            top_k_per_group(readings, keys, ["km", "station"], weighting.neighbours)
+            .withColumn("nearest_km", F.min("km").over(Window.partitionBy(*keys)))
+            .where("nearest_km > 0 OR position = 1")
+        )
+        weight = f"if(km = 0, 1, pow(nearest_km / km, {weighting.power}))"
+        return used.groupBy(*keys).agg(
+            F.expr(f"sum({weight} * value) / sum({weight}) AS value"),
+            F.expr("int(count(*)) AS stations"),
+            F.expr("min(km) AS nearest_km"),
+        )
 
-    If a grid cell around the target holds ``enough`` stations for every variable, nothing beyond
-    that cell's diagonal can matter. The search thus shrinks as the network gets denser, and the
-    number of candidates follows the number of neighbours wanted.
-    """
-    coarsest = math.floor(math.log2(weighting.radius_km / _CELL_DIAGONAL_KM))
-    levels = range(min(GRID_LEVELS[0], coarsest), coarsest + 1)
-    well_served = (
-        in_grid_cells(stations, levels)
-        .groupBy(*layers, *CELL)
-        .agg(F.array_min(F.array(*map(F.count, variables))).alias("stations"))
-        .where(F.col("stations") >= enough)
-        .withColumn("diagonal_km", F.pow(2.0, "_level") * _CELL_DIAGONAL_KM)
-    )
-    reach = F.least(F.min("diagonal_km"), F.lit(float(weighting.radius_km)))
-    # Targets are narrow rows that fan out widely, so their size understates the tasks they need.
-    tasks = targets.sparkSession.sparkContext.defaultParallelism
-    return (
-        in_grid_cells(targets, levels)
-        .join(well_served, [*layers, *CELL], "left")
-        .groupBy(
-            "target",
-            *layers,
-            F.col("longitude").alias("target_longitude"),
-            F.col("latitude").alias("target_latitude"),
+    def _with_reach(self, targets: DataFrame) -> DataFrame:
+        """Give each target the ``reach_km`` within which its nearest stations are sure to lie.
+
+        If a grid cell around the target holds enough stations for every variable, nothing beyond
+        that cell's diagonal can matter. The search thus shrinks as the network gets denser, and
+        the number of candidates follows the number of neighbours wanted.
+        """
+        # Targets are narrow rows that fan out widely, so their size understates their work.
+        tasks = targets.sparkSession.sparkContext.defaultParallelism
+        return (
+            in_grid_cells(targets.repartition(tasks, "target", *self._layers), self._dense_levels)
+            .join(self._dense_cells, [*self._layers, *CELL], "left")
+            .groupBy("target", *self._layers, "longitude", "latitude")
+            .agg(F.expr(f"least(min(diagonal_km), {self._weighting.radius_km}) AS reach_km"))
+            .withColumnsRenamed({"longitude": "target_longitude", "latitude": "target_latitude"})
         )
-        .agg(reach.alias("reach_km"))
-        .repartition(tasks, "target", *layers)
-    )
+
+
+def _levels_up_to(degrees: float) -> range:
+    """The grid levels whose cells are at most this many degrees wide."""
+    coarsest = math.floor(math.log2(degrees))
+    return range(min(GRID_LEVELS[0], coarsest), coarsest + 1)
 
 
 def _with_search_box(searches: DataFrame) -> DataFrame:

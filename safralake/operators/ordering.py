@@ -59,24 +59,23 @@ def running_totals(
     """
     sliced = cut_into_slices(df, [*keys, *order], "_slice")
     earlier = (Window.unboundedPreceding, -1)
-    group = Window.partitionBy(*keys)
-    earlier_slices = group.orderBy("_slice").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(*earlier)
+    own_slice = Window.partitionBy(*keys, "_slice")
+    earlier_rows = own_slice.orderBy(*order).rowsBetween(*earlier)
+    before = {f"{name}_before": or_zero(F.sum(name).over(earlier_rows)) for name in amounts}
+    if sliced.rdd.getNumPartitions() <= 1:
+        totals = {f"{name}_total": F.sum(name).over(own_slice) for name in amounts}
+        return sliced.withColumns(before | totals).drop("_slice")
+    all_slices = Window.partitionBy(*keys)
+    earlier_slices = all_slices.orderBy("_slice").rowsBetween(*earlier)
     offsets = (
         sliced.groupBy(*keys, "_slice")
         .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            *keys,
-            "_slice",
-            *(or_zero(F.sum(name).over(earlier_slices)).alias(f"{name}_before") for name in amounts),
-            *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
-        )
+        .withColumns({f"{name}_before": F.sum(name).over(earlier_slices) for name in amounts})
+        .withColumns({f"{name}_total": F.sum(name).over(all_slices) for name in amounts})
+        .drop(*amounts)
     )
-    before = {
-        f"{name}_before": F.col(f"{name}_before") + or_zero(F.sum(name).over(earlier_rows))
-        for name in amounts
-    }
-    return join_null_safe(sliced, offsets, [*keys, "_slice"]).withColumns(before).drop("_slice")
+    shifted = {name: or_zero(name) + within_slice for name, within_slice in before.items()}
+    return join_null_safe(sliced, offsets, [*keys, "_slice"]).withColumns(shifted).drop("_slice")
 
 
 def value_distribution(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from safralake.functions.columns import any_of
+from safralake.functions.columns import any_of, constant_array
 from safralake.functions.parsing import parse_as
 
 
@@ -86,10 +86,9 @@ def unpivot_compound(
     keys = []
     for key in parts[0]:
         labels = [part[key] for part in parts]
-        array = F.split(F.lit("\t".join(labels)), "\t")
         if all(label.isdigit() for label in labels):
-            array = array.cast("array<int>")
-        keys.append(F.get(array, "_column").alias(key))
+            labels = list(map(int, labels))
+        keys.append(F.get(constant_array(labels), "_column").alias(key))
     return df.select(*keep, cells.alias("_column", value)).select(*keep, *keys, value)
 
 
@@ -141,7 +140,7 @@ def series_matrix(
 
 def constant_rows(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
     """One row per value. Stacked under a table, these keep groups without rows in its summary."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+    return spark.range(1, numPartitions=1).select(F.explode(constant_array(values)).alias(name))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

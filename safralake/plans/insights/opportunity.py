@@ -4,6 +4,7 @@ These indicators set priorities for a closer look. They do not certify eligibili
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,17 @@ from safralake.operators.scoring import Pillar, Tolerance, blend_pillars, pillar
 from safralake.plans.insights.kpis import Slice
 from safralake.plans.insights.panel import read_panel
 from safralake.plans.insights.production import with_soil_class
-from safralake.plans.star.climate import CLIMATE_COLUMNS, build_climate_fact, observed_climate
+from safralake.plans.star.climate import (
+    CLIMATE_COLUMNS,
+    StationNetwork,
+    build_climate_fact,
+    station_network,
+)
 from safralake.plans.star.facts import MUNICIPALITY_YEAR, read_crop_fact
 from safralake.plans.territory.boundaries import read_study_boundaries
 from safralake.plans.territory.cover import read_study_cover
 from safralake.plans.territory.dimension import read_dimension
 from safralake.plans.weather.climate import read_study_site_years, station_values
-from safralake.plans.weather.stations import locate_station_years
 from safralake.session import run_together
 from safralake.storage import materialize
 
@@ -78,29 +83,17 @@ def opportunity_index(
     return score_opportunities(materialize(needed), pillars)
 
 
-def _read_full_year_climate(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    """The dimension and a climate fact whose rain is scaled up from measured days to a year.
+def _read_full_year_network(spark: SparkSession, source: str) -> StationNetwork:
+    """The station network with rain scaled up from the measured days to a whole year.
 
     A plain total would rate every short record as a drought. Gauges with too few days, or with
     no rain at all, are left out.
     """
-    dimension, sites = run_together(
-        spark,
-        [
-            lambda: read_dimension(spark, source),
-            lambda: materialize(read_study_site_years(spark, source)),
-        ],
-    )
+    sites = materialize(read_study_site_years(spark, source))
     credible = f"rain_days >= {MIN_RAIN_DAYS} AND precipitacao > 0"
     yearly_rain = F.expr(f"if({credible}, precipitacao / rain_days * 365.25, NULL)")
-    stations, locations = run_together(
-        spark,
-        [
-            lambda: materialize(station_values(sites).withColumn("precipitacao", yearly_rain)),
-            lambda: locate_station_years(sites, read_study_boundaries(spark, source)),
-        ],
-    )
-    return dimension, build_climate_fact(dimension, stations, observed_climate(stations, locations))
+    stations = station_values(sites).withColumn("precipitacao", yearly_rain)
+    return station_network(sites, stations, read_study_boundaries(spark, source))
 
 
 @job
@@ -114,7 +107,10 @@ def climate_favourability(
     its rated municipality-years and ``worst_score`` the least. ``observed_pct`` tells how many of
     them rest on a rain gauge of their own. Places without any rated year have no score.
     """
-    dimension, climate = _read_full_year_climate(spark, source)
+    dimension, network = run_together(
+        spark, [partial(read, spark, source) for read in (read_dimension, _read_full_year_network)]
+    )
+    climate = build_climate_fact(dimension, network)
     fits = F.array(*(limits.suitability(name) for name, limits in tolerances.items()))
     product = F.aggregate(fits, F.lit(1.0), lambda so_far, fit: so_far * fit)
     years = climate.withColumn("score", F.pow(product, 1 / len(tolerances)) * 100)

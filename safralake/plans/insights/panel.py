@@ -21,7 +21,7 @@ from safralake.plans.star.facts import (
     read_crop_fact,
 )
 from safralake.plans.territory.dimension import municipality_years, read_dimension
-from safralake.session import run_together
+from safralake.session import once, run_together
 from safralake.storage import materialize
 
 # What each fact gives to the panel, and under which name.
@@ -65,35 +65,36 @@ def read_municipal_emissions(spark: SparkSession, source: str, dimension: DataFr
     return unpivot_years(by_code, ["codigo_ibge"], SLICE_YEARS, "emissao_t")
 
 
-def build_panel(dimension: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
-    """Join facts to the dimension. Each has one row per key at most, so none counts twice."""
-    panel = municipality_years(dimension, *_PLACE_COLUMNS)
-    for name, fact in facts.items():
-        columns = [f"{column} AS {alias}" for column, alias in FACT_COLUMNS[name].items()]
-        panel = panel.join(fact.selectExpr(*MUNICIPALITY_YEAR, *columns), MUNICIPALITY_YEAR, "left")
-    return panel
-
-
 def read_panel(
     spark: SparkSession, source: str, facts: Sequence[str] = tuple(FACT_COLUMNS)
 ) -> DataFrame:
-    """The panel of a source folder. Only the inputs behind the listed ``facts`` are read."""
-    independent = {
-        "dimension": partial(read_dimension, spark, source),
-        "crop": lambda: materialize(read_crop_fact(spark, source)),
-        "climate": partial(read_station_network, spark, source),
-        "cover": lambda: materialize(read_cover_fact(spark, source)),
-    }
-    needed = [name for name in independent if name == "dimension" or name in facts]
-    ready = dict(zip(needed, run_together(spark, map(independent.get, needed))))
-    dimension = ready["dimension"]
-    finishers = {
-        "crop": lambda: ready["crop"],
-        "climate": lambda: materialize(build_climate_fact(dimension, *ready["climate"])),
-        "cover": lambda: ready["cover"],
-        "emission": lambda: materialize(read_municipal_emissions(spark, source, dimension)),
+    """The panel of a source folder. Only the inputs behind the listed ``facts`` are read.
+
+    Every fact is reduced to one row per municipality and year before the join, so that nothing
+    counts twice and no key is hot.
+    """
+    dimension = once(partial(read_dimension, spark, source))
+
+    def climate() -> DataFrame:
+        network = read_station_network(spark, source)
+        return build_climate_fact(dimension(), network)
+
+    builders = {
+        "crop": partial(read_crop_fact, spark, source),
+        "climate": climate,
+        "cover": partial(read_cover_fact, spark, source),
+        "emission": lambda: read_municipal_emissions(spark, source, dimension()),
     }
-    return build_panel(dimension, dict(zip(facts, run_together(spark, map(finishers.get, facts)))))
+
+    def contribution(fact: str) -> DataFrame:
+        columns = [f"{column} AS {name}" for column, name in FACT_COLUMNS[fact].items()]
+        return materialize(builders[fact]().selectExpr(*MUNICIPALITY_YEAR, *columns))
+
+    places, *parts = run_together(spark, [dimension, *(partial(contribution, f) for f in facts)])
+    panel = municipality_years(places, *_PLACE_COLUMNS)
+    for part in parts:
+        panel = panel.join(part, MUNICIPALITY_YEAR, "left")
+    return panel
 
 
 @job

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safralake.catalog import job
-from safralake.operators.constraints import Table, broken_rules, check_cells, check_references
+from safralake.operators.constraints import Table, check_cells, check_references, with_reason
 from safralake.operators.quality import require_unique
-from safralake.operators.reshape import union_all
+from safralake.operators.reshape import constant_rows, union_all
 from safralake.plans.crops.layers import read_reported_cells
 from safralake.plans.emissions.soy import read_soy_emissions
 from safralake.plans.soil.layers import read_soil
@@ -27,8 +27,8 @@ from safralake.plans.star.climate import build_climate_fact, station_network
 from safralake.plans.territory.boundaries import read_study_boundaries
 from safralake.plans.territory.cover import read_study_cover
 from safralake.plans.territory.dimension import build_dimension, year_dimension
-from safralake.plans.weather.climate import read_study_site_years
-from safralake.session import run_together
+from safralake.plans.weather.climate import read_study_site_years, station_values
+from safralake.session import once, run_together
 from safralake.sources.inputs import input_digest, read_input
 from safralake.sources.sinks import is_published, publish_table, read_table, write_table
 from safralake.storage import child_names, materialize, output_folder, read_note, write_note
@@ -44,13 +44,6 @@ _INPUTS = (
     "emission_inventory",
     "state_emissions",
 )
-_CLEANERS = {
-    "crop_cells": read_reported_cells,
-    "soil": read_soil,
-    "cover": read_study_cover,
-    "site_years": read_study_site_years,
-    "soy_emissions": read_soy_emissions,
-}
 
 
 @dataclass(frozen=True)
@@ -66,24 +59,33 @@ class _Edition:
             return self.spark.read.parquet(path)
         return publish_table(build(), path)
 
-    def table(self, table: Table, build: Callable[[], DataFrame]) -> None:
+    def table(
+        self, table: Table, build: Callable[[], DataFrame], after: Callable[[], object] | None = None
+    ) -> None:
+        """Build, check and publish a table, not before ``after`` has returned."""
         path, quarantine = self.star_path(table), f"{self.folder}/quarantine/{table.name}"
         if is_published(self.spark, path):
             return
-        built = build().withColumn("as_built", F.struct(*table.columns))
+        built = build().selectExpr("*", f"struct({', '.join(table.columns)}) AS as_built")
         checked = check_cells(built, table, keep=["as_built"])
+        if after:
+            after()
         if table.foreign_key:
             dimension = self.stored(schema.DIM_MUNICIPIO)
             checked = check_references(checked, dimension, [table.foreign_key])
         rows = materialize(
-            checked.withColumn("reason", broken_rules(checked)).selectExpr(
-                *table.columns, "reason", "if(reason IS NULL, NULL, as_built) AS as_built"
-            )
+            with_reason(checked).withColumn("as_built", F.expr("nvl2(reason, as_built, NULL)"))
+        )
+        sound = rows.where("reason IS NULL").drop("as_built", "reason")
+        refused = rows.where("reason IS NOT NULL").select("as_built.*", "reason")
+        run_together(
+            self.spark,
+            [
+                partial(require_unique, sound, table.key, table.name),
+                partial(write_table, refused, quarantine),
+            ],
         )
-        sound = rows.where(F.isnull("reason")).select(*table.columns)
-        require_unique(sound, table.key, table.name)
         # The table comes last: once it is there, everything about it is done.
-        write_table(rows.dropna(subset="reason").select("as_built.*", "reason"), quarantine)
         publish_table(sound, path)
 
     def star_path(self, table: Table) -> str:
@@ -93,30 +95,66 @@ class _Edition:
         return read_table(self.spark, self.star_path(table), table.schema)
 
     def summary(self) -> DataFrame:
-        rows = []
-        for table in STAR_TABLES:
-            name = f"'{table.name}' AS tabela"
-            coded = "codigo_ibge" in table.columns
-            quarantined = self.spark.read.schema("reason string").parquet(
-                f"{self.folder}/quarantine/{table.name}"
-            )
-            rows += [
-                self.spark.range(1, numPartitions=1).selectExpr(name, f"{coded} AS coded"),
-                self.stored(table).selectExpr(name, "TRUE AS stored", *["codigo_ibge"] * coded),
-                quarantined.selectExpr(name, "FALSE AS stored"),
-            ]
+        files = self.spark.read.schema("codigo_ibge int").parquet(
+            f"{self.folder}/star/*", f"{self.folder}/quarantine/*"
+        )
+        rows = files.withColumn("path", F.split("_metadata.file_path", "/")).selectExpr(
+            "element_at(path, -2) AS tabela", "element_at(path, -3) = 'star' AS stored", "codigo_ibge"
+        )
+        tables = constant_rows(self.spark, "tabela", (table.name for table in STAR_TABLES))
+        coded = [table.name for table in STAR_TABLES if "codigo_ibge" in table.columns]
+        municipalities = F.expr("count(DISTINCT if(stored, codigo_ibge, NULL))")
         return (
-            union_all(rows)
+            union_all([rows, tables])
             .groupBy("tabela")
             .agg(
                 F.expr("count(stored) AS rows_built"),
                 F.expr("count_if(stored) AS rows_stored"),
                 F.expr("count_if(NOT stored) AS rows_quarantined"),
-                F.expr("if(bool_or(coded), count(DISTINCT codigo_ibge), NULL) AS municipalities"),
+                F.when(F.col("tabela").isin(coded), municipalities).alias("municipalities"),
             )
         )
 
 
+def _build_tables(spark: SparkSession, source: str, edition: _Edition) -> None:
+    """Build all absent tables side by side; each waits only for the layers that it reads."""
+    raw = partial(read_input, spark, source)
+
+    def layer(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return once(partial(edition.layer, name, build))
+
+    crop_cells = layer("crop_cells", partial(read_reported_cells, spark, source))
+    soil = layer("soil", partial(read_soil, spark, source))
+    cover = layer("cover", partial(read_study_cover, spark, source))
+    sites = layer("site_years", partial(read_study_site_years, spark, source))
+    soy_emissions = layer("soy_emissions", partial(read_soy_emissions, spark, source))
+    places = layer(
+        "municipalities",
+        lambda: build_dimension(
+            raw("municipal_boundaries"), raw("land_cover"), crop_cells(), raw("municipal_register")
+        ),
+    )
+
+    def climate() -> DataFrame:
+        boundaries = read_study_boundaries(spark, source)
+        network = station_network(sites(), station_values(sites()), boundaries)
+        return build_climate_fact(places(), network)
+
+    dimensions = {schema.DIM_MUNICIPIO: places, schema.DIM_TEMPO: partial(year_dimension, spark)}
+    store_dimensions = once(
+        partial(run_together, spark, [partial(edition.table, *pair) for pair in dimensions.items()])
+    )
+    builders = {
+        schema.FATO_SOJA: lambda: facts.build_crop_fact(soil=soil(), crop_cells=crop_cells()),
+        schema.FATO_CLIMA: climate,
+        schema.FATO_COBERTURA: lambda: facts.build_cover_fact(cover()),
+        schema.FATO_EMISSAO_SOJA: lambda: facts.build_emission_fact(soy_emissions(), places()),
+        schema.FATO_EMISSAO_ESTADO: lambda: facts.build_state_emission_fact(raw("state_emissions")),
+    }
+    store_facts = [partial(edition.table, *pair, store_dimensions) for pair in builders.items()]
+    run_together(spark, [store_dimensions, *store_facts])
+
+
 @job
 def star_build(
     spark: SparkSession, source: str, output: str | None = None, catalog_database: str | None = None
@@ -131,30 +169,7 @@ def star_build(
     folder = output_folder(spark, output, "star_build")
     edition_name = f"edition-{input_digest(spark, source, _INPUTS)}"
     edition = _Edition(spark, f"{folder}/{edition_name}")
-    raw = partial(read_input, spark, source)
-    boundaries = read_study_boundaries(spark, source)
-
-    cleaning = [
-        partial(edition.layer, name, partial(read, spark, source)) for name, read in _CLEANERS.items()
-    ]
-    years = partial(edition.table, schema.DIM_TEMPO, partial(year_dimension, spark))
-    crop_cells, soil, cover, sites, soy_emissions, _ = run_together(spark, [*cleaning, years])
-
-    places = edition.layer(
-        "municipalities",
-        lambda: build_dimension(boundaries, raw("land_cover"), crop_cells, raw("municipal_register")),
-    )
-    edition.table(schema.DIM_MUNICIPIO, lambda: places)
-
-    builders = {
-        schema.FATO_SOJA: lambda: facts.build_crop_fact(crop_cells, soil),
-        schema.FATO_CLIMA: lambda: build_climate_fact(places, *station_network(sites, boundaries)),
-        schema.FATO_COBERTURA: lambda: facts.build_cover_fact(cover),
-        schema.FATO_EMISSAO_SOJA: lambda: facts.build_emission_fact(soy_emissions, places),
-        schema.FATO_EMISSAO_ESTADO: lambda: facts.build_state_emission_fact(raw("state_emissions")),
-    }
-    run_together(spark, [partial(edition.table, *entry) for entry in builders.items()])
-
+    _build_tables(spark, source, edition)
     finished = child_names(spark, f"{folder}/_finished")
     write_note(spark, f"{folder}/_finished/{len(finished):06d}", edition_name)
     if catalog_database:

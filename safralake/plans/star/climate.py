@@ -1,12 +1,15 @@
 """The climate fact: observed where a station stands, interpolated everywhere else."""
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safralake.catalog import job
 from safralake.functions.columns import lookup
 from safralake.functions.parsing import parse_municipality_code
-from safralake.operators.interpolation import Weighting, interpolate_idw
+from safralake.operators.interpolation import Interpolator, Weighting
 from safralake.operators.quality import require_none
 from safralake.operators.trends import share_of_total
 from safralake.plans.star.facts import MUNICIPALITY_YEAR
@@ -35,6 +38,13 @@ WELL_SUPPORTED_STATIONS = 3
 WELL_SUPPORTED_KM = 100
 
 
+class StationNetwork(NamedTuple):
+    """What the stations tell: the climate they observed, and the means to estimate the rest."""
+
+    observed: DataFrame
+    interpolator: Interpolator
+
+
 def observed_climate(stations: DataFrame, locations: DataFrame) -> DataFrame:
     """Per municipality and year, the mean and number of the stations confirmed to stand in it."""
     hosted = (
@@ -53,23 +63,38 @@ def observed_climate(stations: DataFrame, locations: DataFrame) -> DataFrame:
     return hosted.join(stations, ["station", "ano"]).groupBy(*MUNICIPALITY_YEAR).agg(*means)
 
 
-def centroid_estimates(dimension: DataFrame, stations: DataFrame, weighting: Weighting) -> DataFrame:
+def station_network(
+    sites: DataFrame, stations: DataFrame, boundaries: DataFrame, weighting: Weighting = Weighting()
+) -> StationNetwork:
+    """Place and index the ``stations`` values that were taken from the stored ``sites``."""
+
+    def observe() -> DataFrame:
+        return materialize(observed_climate(stations, locate_station_years(sites, boundaries)))
+
+    index = partial(Interpolator, stations, ["ano"], CLIMATE_VARIABLES, weighting)
+    return StationNetwork(*run_together(sites.sparkSession, [observe, index]))
+
+
+def read_station_network(
+    spark: SparkSession, source: str, weighting: Weighting = Weighting()
+) -> StationNetwork:
+    """The station network of a source folder, from a single scan of the daily table."""
+    sites = materialize(read_study_site_years(spark, source))
+    boundaries = read_study_boundaries(spark, source)
+    return station_network(sites, station_values(sites), boundaries, weighting)
+
+
+def centroid_estimates(dimension: DataFrame, interpolator: Interpolator) -> DataFrame:
     """Interpolated climate at each centroid that has a station in range, per year and variable."""
     centroids = municipality_years(dimension, "longitude", "latitude")
-    targets = centroids.withColumnRenamed("codigo_ibge", "target")
-    estimates = interpolate_idw(targets, stations, ["ano"], CLIMATE_VARIABLES, weighting)
+    estimates = interpolator.estimate(centroids.withColumnRenamed("codigo_ibge", "target"))
     return estimates.withColumnRenamed("target", "codigo_ibge")
 
 
-def build_climate_fact(
-    dimension: DataFrame,
-    stations: DataFrame,
-    observed: DataFrame,
-    weighting: Weighting = Weighting(),
-) -> DataFrame:
+def build_climate_fact(dimension: DataFrame, network: StationNetwork) -> DataFrame:
     """One row per municipality and study year; each variable picks its own origin."""
     interpolated = (
-        centroid_estimates(dimension, stations, weighting)
+        centroid_estimates(dimension, network.interpolator)
         .groupBy(*MUNICIPALITY_YEAR)
         .agg(
             *(
@@ -100,7 +125,7 @@ def build_climate_fact(
     kind = F.when(F.size(origins) > 1, "misto").otherwise(F.coalesce(origins[0], F.lit("sem_dado")))
     return (
         municipality_years(dimension)
-        .join(observed, MUNICIPALITY_YEAR, "left")
+        .join(network.observed, MUNICIPALITY_YEAR, "left")
         .join(interpolated, MUNICIPALITY_YEAR, "left")
         .withColumns({name: F.expr(sql) for name, sql in chosen.items()})
         .withColumns(
@@ -114,19 +139,17 @@ def build_climate_fact(
     )
 
 
-def station_network(sites: DataFrame, boundaries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The station values and the observed municipal climate, from stored site-years."""
-    stations, locations = run_together(
-        sites.sparkSession,
-        [lambda: materialize(station_values(sites)), lambda: locate_station_years(sites, boundaries)],
+def _read_dimension_and_climate(
+    spark: SparkSession, source: str, weighting: Weighting
+) -> tuple[DataFrame, DataFrame]:
+    dimension, network = run_together(
+        spark,
+        [
+            partial(read_dimension, spark, source),
+            partial(read_station_network, spark, source, weighting),
+        ],
     )
-    return stations, observed_climate(stations, locations)
-
-
-def read_station_network(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    """:func:`station_network` of a source folder, from a single scan of the daily table."""
-    sites = materialize(read_study_site_years(spark, source))
-    return station_network(sites, read_study_boundaries(spark, source))
+    return dimension, build_climate_fact(dimension, network)
 
 
 @job
@@ -139,10 +162,8 @@ def climate_fact(
     The station count of the method that was not used is null, never 0.
     """
     folder = output_folder(spark, output, "climate_fact")
-    dimension, network = run_together(
-        spark, [lambda: read_dimension(spark, source), lambda: read_station_network(spark, source)]
-    )
-    fact = materialize(build_climate_fact(dimension, *network, weighting))
+    _, climate = _read_dimension_and_climate(spark, source, weighting)
+    fact = materialize(climate)
     counts = ["numero_estacoes_observadas_precipitacao", "numero_estacoes_idw_precipitacao"]
     require_none(fact.dropna(subset=counts), "A value is both observed and interpolated")
     return write_table(fact, f"{folder}/fato_clima", ["ano"])
@@ -156,18 +177,19 @@ def idw_climate_estimates(
 
     A municipality without a centroid, or without a station in range, stays with 0 stations.
     """
-    dimension, stations = run_together(
+    stations = station_values(read_study_site_years(spark, source))
+    dimension, interpolator = run_together(
         spark,
         [
-            lambda: read_dimension(spark, source),
-            lambda: materialize(station_values(read_study_site_years(spark, source))),
+            partial(read_dimension, spark, source),
+            partial(Interpolator, stations, ["ano"], CLIMATE_VARIABLES, weighting),
         ],
     )
     keys = [*MUNICIPALITY_YEAR, "variable"]
     return (
         municipality_years(dimension)
         .withColumn("variable", F.explode(F.lit(CLIMATE_VARIABLES)))
-        .join(centroid_estimates(dimension, stations, weighting), keys, "left")
+        .join(centroid_estimates(dimension, interpolator), keys, "left")
         .fillna({"stations": 0})
         .withColumnsRenamed({"variable": "variavel", "value": "valor"})
     )
@@ -176,12 +198,9 @@ def idw_climate_estimates(
 @job
 def climate_reliability(spark: SparkSession, source: str) -> DataFrame:
     """The share of each state's municipalities at every level of climate quality, per year."""
-    dimension, network = run_together(
-        spark, [lambda: read_dimension(spark, source), lambda: read_station_network(spark, source)]
-    )
+    dimension, climate = _read_dimension_and_climate(spark, source, Weighting())
     return (
-        build_climate_fact(dimension, *network)
-        .join(dimension.select("codigo_ibge", "uf"), "codigo_ibge")
+        climate.join(dimension.select("codigo_ibge", "uf"), "codigo_ibge")
         .groupBy("uf", "ano", "score_qualidade_climatica", "qualidade_climatica_geral")
         .agg(F.count("*").alias("municipalities"))
         .withColumn("share_pct", share_of_total("municipalities", ["uf", "ano"]))

@@ -7,7 +7,7 @@ from safralake.catalog import job
 from safralake.domain import FIRST_YEAR, LAST_YEAR
 from safralake.functions.columns import sum_or_zero
 from safralake.functions.measures import flag_to_int
-from safralake.operators.interpolation import Weighting, interpolate_idw
+from safralake.operators.interpolation import Interpolator, Weighting
 from safralake.operators.spatial import located
 from safralake.plans.weather.stations import median_position, site_years, station_year_locations
 from safralake.sources.inputs import read_input
@@ -92,14 +92,8 @@ def idw_holdout_error(
     """How far off interpolated climate is, from predicting each station by its neighbours."""
     stations = materialize(located(station_values(read_study_site_years(spark, source))))
     targets = stations.withColumnRenamed("station", "target")
-    estimates = interpolate_idw(
-        targets.select("target", "ano", "longitude", "latitude"),
-        stations,
-        ["ano"],
-        CLIMATE_VARIABLES,
-        weighting,
-        leave_one_out=True,
-    )
+    interpolator = Interpolator(stations, ["ano"], CLIMATE_VARIABLES, weighting)
+    estimates = interpolator.estimate(targets, leave_one_out=True)
     error = F.col("value") - F.col("measured")
     return (
         targets.unpivot(["target", "ano"], CLIMATE_VARIABLES, "variable", "measured")

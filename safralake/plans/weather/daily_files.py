@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safralake.catalog import job
-from safralake.functions.columns import any_missing, or_zero
+from safralake.functions.columns import any_missing, constant_array, or_zero
 from safralake.operators import quality
 from safralake.operators.aggregates import last_per_key
 from safralake.operators.reshape import conform
@@ -24,7 +24,7 @@ DELIVERY_ORDER = ["modificado_em", "caminho", "row_no"]
 
 def stack_daily_files(files: DataFrame) -> DataFrame:
     """Every data line as a typed daily row, led by the ``DELIVERY_ORDER`` columns."""
-    wanted = F.split(F.lit(",".join(_DAILY.names)), ",")
+    wanted = constant_array(_DAILY.names)
     rows = csv_rows(open_csv_files(files, ","), ["modificado_em", "caminho"], wanted)
     cells = [f"nullif(cells[{index}], '') AS {name}" for index, name in enumerate(_DAILY.names)]
     return conform(rows.selectExpr(*DELIVERY_ORDER, *cells), _DAILY, keep=DELIVERY_ORDER)

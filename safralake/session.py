@@ -1,8 +1,10 @@
 """Spark session set-up, and running independent Spark actions side by side."""
 
 import sys
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 from pyspark import cloudpickle
@@ -16,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where an aggregation on the same key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The larger jobs generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for each expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -45,6 +49,17 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     return [future.result() for future in futures]
 
 
+def once(action: Callable[[], Any]) -> Callable[[], Any]:
+    """Share a step among concurrent actions: the first to ask runs it, the others wait for it."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def result() -> Any:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions inside the tasks, so executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

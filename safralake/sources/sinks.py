@@ -27,7 +27,7 @@ def read_table(
 ) -> DataFrame:
     """A stored table in the columns of ``schema``, whichever of them it is partitioned by."""
     stored = spark.read.load(path, file_format, schema, **_FORMAT_OPTIONS[file_format])
-    return stored.selectExpr(*(f"`{name}`" for name in schema.names))
+    return stored if stored.columns == schema.names else stored.select(*schema.names)
 
 
 def write_table(
