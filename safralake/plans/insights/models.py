@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from safralake.catalog import job
 from safralake.domain import LAST_YEAR
+from safralake.functions.columns import any_of
 from safralake.functions.statistics import varies
 from safralake.plans.insights.opportunity import PILLARS
 from safralake.plans.insights.panel import read_panel
@@ -97,7 +98,7 @@ def soy_yield_model(spark: SparkSession, source: str, year: int = LAST_YEAR) ->
 def cluster_profiles(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> DataFrame:
     """K-means over standardised columns: each code's ``cluster`` and ``distance`` to its mean."""
     rows = materialize(rows.select("codigo_ibge", *columns))
-    count = rows.count()
+    count, has_differences = rows.agg(F.count("*"), any_of(map(varies, columns))).first()
     # The seeding samples each partition, so the layout is made a function of the rows alone.
     points = (
         rows.select("codigo_ibge", _standard_scores(rows, columns).alias("point"))
@@ -105,7 +106,7 @@ def cluster_profiles(rows: DataFrame, columns: Sequence[str], k: int, seed: int)
         .sortWithinPartitions("codigo_ibge")
         .withColumn("features", array_to_vector("point"))
     )
-    if count:
+    if has_differences:
         model = KMeans(k=k, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(points)
         assigned = model.transform(points)
     else:

@@ -89,7 +89,7 @@ def in_study_states() -> Column:
 
 def ingest_errors(blocks: DataFrame) -> DataFrame:
     """The files and members that could not be used."""
-    return blocks.where(F.isnotnull("erro")).select(*MEMBER, "erro")
+    return blocks.where(F.isnotnull("erro")).select(*MEMBER, "erro").distinct()
 
 
 def block_lines(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -10,23 +10,22 @@ from pyspark.sql import types as T
 from safralake.functions.text import empty_to_null
 from safralake.storage import exists, rename
 
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
 }
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT}
+# With another null sign than the default, a bare empty field is null and a quoted one empty text.
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0"}}
 
 
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """A stored table in the columns of ``schema``, whichever of them it is partitioned by."""
-    stored = spark.read.load(path, file_format, schema, **_FORMAT_OPTIONS[file_format])
+    stored = spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format])
     return stored if stored.columns == schema.names else stored.select(*schema.names)
 
 
@@ -38,7 +37,7 @@ def write_table(
     Each task writes its own share of every partition, so a large partition is no bottleneck.
     """
     df.write.save(
-        path, file_format, "overwrite", list(partition_by) or None, **_FORMAT_OPTIONS[file_format]
+        path, file_format, "overwrite", list(partition_by) or None, **_WRITE_OPTIONS[file_format]
     )
     return read_table(df.sparkSession, path, df.schema, file_format)
 

@@ -1,8 +1,6 @@
 """Fixtures: one Spark session for the whole run, and the sample data sets."""
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -42,25 +40,15 @@ def medium(data_dir) -> str:
     return f"{data_dir}/sf0.1"
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def scattered(spark) -> Iterator[None]:
-    """Make small data behave like large data: many partitions, small splits and no broadcasts."""
-    values = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.maxPartitionBytes": "4096",
-    }
-    with _settings(spark, values):
-        yield
+@pytest.fixture(scope="session")
+def scattered(spark) -> SparkSession:
+    """A session in which small data behaves like large data: many partitions, no broadcasts.
+
+    Its time zone is not UTC, which no result may depend on.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    return session

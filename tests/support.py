@@ -2,6 +2,8 @@
 
 import io
 import math
+import re
+import unicodedata
 import zipfile
 from collections.abc import Iterable, Mapping
 from pathlib import Path
@@ -9,13 +11,21 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from safralake.oracles import duckdb_query
 from safralake.sources.schemas import INPUT_SCHEMAS
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows; ``columns`` is a schema such as ``a int, b string``."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
 def add_rows(source: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> None:
     """Add a Parquet file to an input table. Columns that a row leaves out are null."""
     folder = source / f"{name}.parquet"
@@ -37,6 +47,13 @@ def read_rows(source: str, name: str) -> list[dict]:
     return pq.read_table(f"{source}/{name}.parquet").to_pylist()
 
 
+def python_slug(value: str) -> str:
+    """The slug by way of the standard library's Unicode tables."""
+    parts = unicodedata.normalize("NFKD", value)
+    bare = "".join(part for part in parts if not unicodedata.combining(part))
+    return re.sub("[^a-z0-9]+", "_", bare.lower()).strip("_")
+
+
 def zip_bytes(members: Mapping[str, str], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     """A ZIP archive of Latin-1 texts."""
     buffer = io.BytesIO()
@@ -49,10 +66,9 @@ def zip_bytes(members: Mapping[str, str], compression: int = zipfile.ZIP_DEFLATE
 def run_sql(source: str, sql: str) -> list[dict]:
     """Run DuckDB SQL over the input tables of a source folder."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
-            path = Path(source, f"{name}.parquet")
+        for path in Path(source).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table().to_pylist()
 
 
