@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from safralake.functions.parsing import parse_as
+from safralake.operators.joins import join_lookup
 
 CELL_RULES = ("required", "type", "length")
 
@@ -92,8 +93,8 @@ def check_references(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]
     """Flag, in ``breaks_foreign_key``, the rows whose filled key the dimension lacks."""
     known = dimension.select(*keys).distinct().withColumn("_known", F.lit(True))
     orphan = " AND ".join([*(f"{key} IS NOT NULL" for key in keys), "_known IS NULL"])
-    joined = facts.join(known, list(keys), "left").withColumn("breaks_foreign_key", F.expr(orphan))
-    return joined.selectExpr(*facts.columns, "breaks_foreign_key")
+    joined = join_lookup(facts, known, keys, "left")
+    return joined.withColumn("breaks_foreign_key", F.expr(orphan)).drop("_known")
 
 
 def with_reason(checked: DataFrame) -> DataFrame:

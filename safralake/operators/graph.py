@@ -7,7 +7,7 @@ of blocks on a path, not the number of links. Every pass is stored before the ne
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,10 @@ from safralake.storage import materialize
 
 ship_with_tasks(__name__)
 
+# About two million links at Spark's default batch size.
+_BATCHES_PER_BLOCK = 200
+_LEADERS = "member long, leader long, lot long"
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes``: an id shared by all that chains of links ``a``-``b`` join.
@@ -34,7 +38,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             return labelled
         leaders = materialize(
             links.repartitionByRange("a", "b")
-            .mapInPandas(partial(_block_leaders, salt=salt), "member long, leader long, lot long")
+            .mapInPandas(partial(_leaders_by_block, salt=salt), _LEADERS)
             .groupBy("member")
             .agg(F.min_by("leader", "lot").alias("leader"))
         )
@@ -52,16 +56,18 @@ def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("leader", column)).select(*df.columns)
 
 
-def _block_leaders(batches: Iterator[pd.DataFrame], salt: int) -> Iterator[pd.DataFrame]:
-    """Name a leader for each group of nodes that one block connects.
+def _leaders_by_block(batches: Iterator[pd.DataFrame], salt: int) -> Iterator[pd.DataFrame]:
+    for block in batched(batches, _BATCHES_PER_BLOCK):
+        yield _block_leaders(pd.concat(block).to_numpy(np.int64), salt)
+
+
+def _block_leaders(ends: np.ndarray, salt: int) -> pd.DataFrame:
+    """Name a leader for each group of nodes that one block's links connect.
 
     Leaders are drawn by lot: picking the least id would shorten a sorted chain by only one node
     per pass.
     """
-    ends = [batch.to_numpy(np.int64) for batch in batches]
-    if not ends:
-        return
-    nodes, links = np.unique(np.concatenate(ends), return_inverse=True)
+    nodes, links = np.unique(ends, return_inverse=True)
     lots = pd.util.hash_array(nodes + salt).view(np.int64)
     by_lot = np.argsort(lots)
     nodes, lots, links = nodes[by_lot], lots[by_lot], np.argsort(by_lot)[links.reshape(-1, 2)]
@@ -72,7 +78,7 @@ def _block_leaders(batches: Iterator[pd.DataFrame], salt: int) -> Iterator[pd.Da
             leader = leader[leader]
         links = leader[links]
         links = links[links[:, 0] != links[:, 1]]
-    yield pd.DataFrame({"member": nodes, "leader": nodes[leader], "lot": lots[leader]})
+    return pd.DataFrame({"member": nodes, "leader": nodes[leader], "lot": lots[leader]})
 
 
 def nearest_sources(sources: DataFrame, links: DataFrame, locality: list[Column]) -> DataFrame:
@@ -83,7 +89,7 @@ def nearest_sources(sources: DataFrame, links: DataFrame, locality: list[Column]
     the result.
     """
     blocks = cut_into_slices(links, [*locality, "a", "b"], "block").select("block", "a", "b")
-    members = blocks.select(F.col("block").alias("home"), F.explode(F.array("a", "b")).alias("node"))
+    members = blocks.selectExpr("block AS home", "explode(array(a, b)) AS node")
     members = materialize(members.distinct())
     seams = members.groupBy("node").count().where("count > 1")
     best = materialize(

@@ -15,13 +15,18 @@ from safralake.functions.text import slug
 from safralake.operators.reshape import evaluate_once, union_tagged
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which a null key matches a null key."""
+    """An inner, left or anti join of rows to a table about their keys; null matches null.
+
+    Spark splits a hot key across tasks only if both sides come straight from a shuffle, which a
+    lookup just grouped by the same keys does not. The null-safe keys here are other expressions
+    than the grouping keys, so the lookup is shuffled anew and the split applies.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def align_series(frames: Sequence[DataFrame], time: str) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from safralake.functions.columns import ColumnOrName, or_zero
-from safralake.operators.joins import join_null_safe
-from safralake.storage import materialize
+from safralake.operators.joins import join_lookup
+from safralake.storage import fits_one_task, materialize
+
+_SLICE_ROWS_LOG2 = 21
 
 
 def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
@@ -45,8 +47,13 @@ def with_surrogate_key(df: DataFrame, name: str) -> DataFrame:
 
 
 def cut_into_slices(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number evenly sized ranges of ``order``. The result is stored, so the numbers are final."""
-    return materialize(df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+    """Give rising numbers to evenly sized ranges of ``order``, of two million rows at most.
+
+    The result is stored, so the numbers are final.
+    """
+    in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    number = F.shiftright(F.monotonically_increasing_id(), _SLICE_ROWS_LOG2)
+    return materialize(in_order.withColumn(name, number))
 
 
 def running_totals(
@@ -59,38 +66,44 @@ def running_totals(
     """
     sliced = cut_into_slices(df, [*keys, *order], "_slice")
     earlier = (Window.unboundedPreceding, -1)
-    own_slice = Window.partitionBy(*keys, "_slice")
-    earlier_rows = own_slice.orderBy(*order).rowsBetween(*earlier)
-    before = {f"{name}_before": or_zero(F.sum(name).over(earlier_rows)) for name in amounts}
-    if sliced.rdd.getNumPartitions() <= 1:
-        totals = {f"{name}_total": F.sum(name).over(own_slice) for name in amounts}
-        return sliced.withColumns(before | totals).drop("_slice")
-    all_slices = Window.partitionBy(*keys)
-    earlier_slices = all_slices.orderBy("_slice").rowsBetween(*earlier)
+
+    def sums_before(*group: str) -> dict[str, Column]:
+        earlier_rows = Window.partitionBy(*group).orderBy(*order).rowsBetween(*earlier)
+        return {f"{name}_before": or_zero(F.sum(name).over(earlier_rows)) for name in amounts}
+
+    totals = {f"{name}_total": F.sum(name).over(Window.partitionBy(*keys)) for name in amounts}
+    if fits_one_task(sliced):
+        return sliced.withColumns(sums_before(*keys) | totals).drop("_slice")
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*earlier)
     offsets = (
         sliced.groupBy(*keys, "_slice")
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .withColumns({f"{name}_before": F.sum(name).over(earlier_slices) for name in amounts})
-        .withColumns({f"{name}_total": F.sum(name).over(all_slices) for name in amounts})
+        .withColumns(totals)
         .drop(*amounts)
     )
-    shifted = {name: or_zero(name) + within_slice for name, within_slice in before.items()}
-    return join_null_safe(sliced, offsets, [*keys, "_slice"]).withColumns(shifted).drop("_slice")
+    shifted = {name: or_zero(name) + own for name, own in sums_before(*keys, "_slice").items()}
+    return join_lookup(sliced, offsets, [*keys, "_slice"]).withColumns(shifted).drop("_slice")
 
 
 def value_distribution(
-    df: DataFrame, keys: Sequence[str], value: str, descending: bool = False
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    descending: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group and distinct non-null value, placed within the group's sorted values.
 
     ``rows`` counts the value's rows and ``amount`` adds them up; both come with the ``_before``
     and ``_total`` columns of :func:`running_totals`. Ranks, shares and quantiles all follow from
-    this table, in which a value that fills most of the data is a single row.
+    this table, in which a value that fills most of the data is a single row. With ``weight``, an
+    input row stands for that many rows.
     """
     counted = (
         df.where(F.isnotnull(value))
         .groupBy(*keys, value)
-        .agg(F.count("*").alias("rows"))
+        .agg(F.sum(weight or F.lit(1)).alias("rows"))
         .withColumn("amount", F.col("rows") * F.col(value))
     )
     order = F.desc(value) if descending else F.asc(value)
@@ -142,7 +155,7 @@ def fill_forward(
         .selectExpr(*keys, "_stretch", "_section", "get(_marks, _number + 1).start AS _end")
     )
     return (
-        join_null_safe(rows, sections, [*keys, "_stretch"])
+        join_lookup(rows, sections, [*keys, "_stretch"])
         .where(f"(`{position}` < _section.start OR `{position}` >= _end) IS NOT TRUE")
         .select(*df.columns, F.col("_section.value").alias(name))
     )

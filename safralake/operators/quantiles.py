@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from safralake.functions.columns import sum_or_zero
-from safralake.operators.joins import join_null_safe
+from safralake.operators.joins import join_lookup
 from safralake.operators.ordering import value_distribution
+from safralake.storage import fits_one_task, materialize
 
 PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
 
@@ -21,7 +22,9 @@ def _quantile(value: str, probability: float) -> Column:
     position = f"{probability!r}D * (rows_total - 1)"
     lower = f"max(if(rows_before <= floor({position}), `{value}`, NULL))"
     upper = f"max(if(rows_before <= ceil({position}), `{value}`, NULL))"
-    return F.expr(f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))")
+    share = f"max({position} - floor({position}))"
+    between = f"(1 - {share}) * {lower} + {share} * {upper}"
+    return F.expr(f"if({lower} = {upper}, {lower}, {between})")
 
 
 def _read_quantiles(
@@ -38,6 +41,33 @@ def exact_quantiles(
     return _read_quantiles(value_distribution(df, keys, value), keys, value, probabilities)
 
 
+def weighted_medians(
+    df: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    weight: str,
+    aggregates: Sequence[Column] = (),
+    max_group_rows: int = 100_000,
+) -> DataFrame:
+    """Exact medians of ``values``, and further ``aggregates``, for many groups of a stored frame.
+
+    A row counts ``weight`` times. Groups of ordinary size use Spark's own aggregate. The medians
+    of a larger group are first found across tasks and put in place of its values, which leaves
+    that aggregate a single value to hold.
+    """
+    if not fits_one_task(df):
+        large = materialize(df.groupBy(*keys).count().where(f"count > {max_group_rows}"))
+        if not large.isEmpty():
+            members = join_lookup(df, large, keys)
+            for name in values:
+                distribution = value_distribution(members, keys, name, weight=weight)
+                medians = _read_quantiles(distribution, keys, name, {"_median": 0.5})
+                df = join_lookup(df, medians, keys, "left")
+                df = df.withColumn(name, F.coalesce("_median", name)).drop("_median")
+    medians = [F.expr(f"percentile({name}, 0.5, {weight}) AS {name}") for name in values]
+    return df.groupBy(*keys).agg(*medians, *aggregates)
+
+
 def describe(
     df: DataFrame, keys: Sequence[str], value: str, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
@@ -72,7 +102,7 @@ def box_plots(
     low, high = F.col(value) < F.col("q1") - margin, F.col(value) > F.col("q3") + margin
     ordinary = F.when(~low & ~high, F.col(value))
     return (
-        join_null_safe(distribution, boxes, keys)
+        join_lookup(distribution, boxes, keys)
         .groupBy(*keys)
         .agg(
             F.sum("rows").alias("n"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from safralake.functions.geometry import bounding_box, polygon_holds, vertices
+from safralake.operators.joins import join_lookup
 from safralake.operators.reshape import evaluate_once
 from safralake.storage import materialize
 
@@ -74,14 +75,15 @@ def join_within(points: DataFrame, outlines: DataFrame) -> DataFrame:
     polygons = outlines.select(*labels, F.explode("geometry").alias("polygon"))
     edges = bounding_box(F.get("polygon", 0))
     box = F.struct(*(degrees.alias(edge) for edge, degrees in edges.items()))
+    positions = located(points).select(*position).distinct()
     matches = (
-        join_boxes(located(points).select(*position).distinct(), evaluate_once(polygons, "box", box))
+        join_boxes(positions, evaluate_once(polygons, "box", box))
         .transform(evaluate_once, "inside", polygon_holds("polygon", *map(F.col, position)))
         .where("inside")
         .select(*position, *labels)
         .distinct()
     )
-    return points.join(matches, position, "left").select(*points.columns, *labels)
+    return join_lookup(points, matches, position, "left")
 
 
 def shared_borders(outlines: DataFrame, key: str) -> DataFrame:
@@ -99,7 +101,7 @@ def shared_borders(outlines: DataFrame, key: str) -> DataFrame:
     shared = corners.groupBy("x", "y").agg(F.count("*").alias("users")).where("users > 1")
     traffic = F.struct("users", "x", "y")
     quieter = (
-        corners.join(shared, ["x", "y"])
+        join_lookup(corners, shared, ["x", "y"])
         .withColumn("busiest", F.max(traffic).over(Window.partitionBy("place")))
         .where(traffic < F.col("busiest"))
     )

@@ -1,7 +1,6 @@
 """Rules, repeats and descriptive statistics across the sources."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from safralake.catalog import job
 from safralake.operators.quality import duplicate_histogram

@@ -46,7 +46,8 @@ def read_reported_cells(spark: SparkSession, source: str) -> DataFrame:
 
 def crop_measures(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The seven crop measures per key. Where reports disagree, the earliest value stands."""
-    reported = pivot_first(cells, keys, "variavel", REPORTED_MEASURES, "valor", ["arquivo", "linha"])
+    line_order = ["arquivo", "linha"]
+    reported = pivot_first(cells, keys, "variavel", REPORTED_MEASURES, "valor", line_order)
     derived = area_indicators("area_plantada_ha", "area_colhida_ha")
     return reported.withColumns(derived).select(*keys, *CROP_MEASURES)
 

@@ -28,7 +28,9 @@ def crop_anomaly_leaders(spark: SparkSession, source: str, k: int = 20) -> DataF
 
     The first list points at reporting errors, the second at lost harvests.
     """
-    implied, gap = yield_check("quantidade_produzida_t", "area_colhida_ha", "rendimento_medio_kg_ha")
+    implied, gap = yield_check(
+        "quantidade_produzida_t", "area_colhida_ha", "rendimento_medio_kg_ha"
+    )
     shown = ["codigo_ibge", "municipio", "uf", "ano", "cultura", "rendimento_calculado_kg_ha"]
     entries = (
         read_crops(spark, source)

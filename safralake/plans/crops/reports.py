@@ -12,6 +12,7 @@ from safralake.domain import REPORT_YEARS
 from safralake.functions.columns import any_of, lookup
 from safralake.functions.parsing import is_municipality_code, parse_decimal_comma, parse_number
 from safralake.functions.text import csv_fields, empty_to_null, has_text, strip_bom, trim
+from safralake.operators.joins import join_lookup
 from safralake.operators.ordering import fill_forward, top_k_per_group
 from safralake.operators.reshape import evaluate_once
 from safralake.sources.inputs import read_input
@@ -89,7 +90,7 @@ def crop_report_markers(spark: SparkSession, source: str) -> DataFrame:
     text = F.col("texto")
     mentions = report.where(any_of(map(text.contains, [BLOCK_OPENER, *BLOCK_MEASURES])))
     lengths = report.groupBy("arquivo").agg(F.count("*").alias("file_lines"))
-    return mentions.join(lengths, "arquivo").select(
+    return join_lookup(mentions, lengths, ["arquivo"]).select(
         "arquivo",
         "linha",
         trim(strip_bom(text)).alias("texto"),

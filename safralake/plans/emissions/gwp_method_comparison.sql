@@ -5,6 +5,7 @@ WITH totals AS (
     LEFT JOIN soy_emission_years ON fonte_metodologia = metodologia AND contains(gas, 'GWP')
     GROUP BY ALL
 )
-SELECT *, (emissao_t / (SELECT nullif(emissao_t, 0) FROM totals WHERE metodologia = 'AR6') - 1) * 100
+SELECT *,
+       (emissao_t / (SELECT nullif(emissao_t, 0) FROM totals WHERE metodologia = 'AR6') - 1) * 100
               AS gap_to_ar6_pct
 FROM totals

@@ -89,7 +89,7 @@ def crop_emission_correlation(spark: SparkSession, source: str) -> DataFrame:
     crop_names = {column: crop for crop, column in CROP_COLUMNS.items()}
     return (
         pairs.where("n > 0")
-        .groupBy(lookup("a", crop_names).alias("cultura_a"), lookup("b", crop_names).alias("cultura_b"))
+        .groupBy(*(lookup(side, crop_names).alias(f"cultura_{side}") for side in ("a", "b")))
         .pivot("basis", ["r_levels", "r_changes"])
         .max("r")
     )

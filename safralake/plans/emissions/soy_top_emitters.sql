@@ -1,5 +1,6 @@
 -- uses: soy_emission_years
-SELECT row_number() OVER (ORDER BY coalesce(sum(tonnes), 0) DESC, municipio, estado)::INT AS position,
+SELECT row_number() OVER (ORDER BY coalesce(sum(tonnes), 0) DESC, municipio, estado)::INT
+           AS position,
        municipio, estado, municipio || ' (' || estado || ')' AS label,
        coalesce(sum(tonnes), 0) AS emissao_t
 FROM soy_emission_years

@@ -8,7 +8,7 @@ from safralake.domain import STUDY_YEARS
 from safralake.functions.columns import each_year
 from safralake.operators.quantiles import exact_quantiles
 from safralake.operators.reshape import matching_columns
-from safralake.plans.insights.panel import read_municipal_emissions, read_panel
+from safralake.plans.insights.panel import CROP, EMISSION, read_municipal_emissions, read_panel
 from safralake.plans.star.facts import MUNICIPALITY_YEAR, build_state_emission_fact
 from safralake.plans.territory.dimension import read_dimension
 from safralake.sources.inputs import read_input
@@ -18,7 +18,7 @@ _AMOUNTS = ["producao_t", "emissao_t"]
 
 
 def _read_emitting_producers(spark: SparkSession, source: str) -> DataFrame:
-    panel = read_panel(spark, source, ["crop", "emission"])
+    panel = read_panel(spark, source, [CROP, EMISSION])
     producers = panel.where("producao_t > 0 AND emissao_t IS NOT NULL")
     return materialize(producers.select(*MUNICIPALITY_YEAR, *_AMOUNTS))
 

@@ -13,7 +13,7 @@ from safralake.domain import LAST_YEAR
 from safralake.functions.columns import any_of
 from safralake.functions.statistics import varies
 from safralake.plans.insights.opportunity import PILLARS
-from safralake.plans.insights.panel import read_panel
+from safralake.plans.insights.panel import CLIMATE, COVER, CROP, read_panel
 from safralake.storage import materialize
 
 _ROWS_PER_TRAINING_TASK = 250_000
@@ -92,7 +92,7 @@ def soy_yield_model(spark: SparkSession, source: str, year: int = LAST_YEAR) ->
     The year is held out, so its actual yield and the plain training mean beside each prediction
     show what the model is worth. Predictions stay within the range of the training yields.
     """
-    return predict_yield(read_panel(spark, source, ["crop", "climate", "cover"]), year)
+    return predict_yield(read_panel(spark, source, [CROP, CLIMATE, COVER]), year)
 
 
 def cluster_profiles(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> DataFrame:
@@ -125,7 +125,7 @@ def cluster_profiles(rows: DataFrame, columns: Sequence[str], k: int, seed: int)
 def municipality_clusters(
     spark: SparkSession, source: str, year: int = LAST_YEAR, k: int = 5, seed: int = 42
 ) -> DataFrame:
-    """Group a year's soy municipalities into profiles that are alike in the index's five pillars."""
+    """Group a year's soy municipalities into profiles alike in the index's five pillars."""
     measures = [pillar.column for pillar in PILLARS]
     producers = read_panel(spark, source).where(f"ano = {year} AND producao_t > 0")
     return cluster_profiles(producers.dropna(subset=measures), measures, k, seed)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from safralake.catalog import job
 from safralake.functions.parsing import parse_municipality_code
 from safralake.operators.aggregates import aggregate_levels, first_per_key, last_per_key
-from safralake.operators.joins import join_null_safe
+from safralake.operators.joins import join_lookup
 from safralake.operators.ordering import rank, value_places
 from safralake.operators.quantiles import exact_quantiles, tercile_cuts, tercile_label
 from safralake.operators.scoring import Pillar, Tolerance, blend_pillars, pillar_ranges
@@ -89,7 +89,7 @@ def _read_full_year_network(spark: SparkSession, source: str) -> StationNetwork:
     A plain total would rate every short record as a drought. Gauges with too few days, or with
     no rain at all, are left out.
     """
-    sites = materialize(read_study_site_years(spark, source))
+    sites = read_study_site_years(spark, source)
     credible = f"rain_days >= {MIN_RAIN_DAYS} AND precipitacao > 0"
     yearly_rain = F.expr(f"if({credible}, precipitacao / rain_days * 365.25, NULL)")
     stations = station_values(sites).withColumn("precipitacao", yearly_rain)
@@ -118,7 +118,7 @@ def climate_favourability(
     figures = {
         "rated_years": "count(score)",
         **{name: f"avg({name})" for name in CLIMATE_COLUMNS.values()},
-        "observed_pct": "avg(if(score IS NULL, NULL, 100 * int(origem_precipitacao = 'observado')))",
+        "observed_pct": "100 * avg(nvl2(score, int(origem_precipitacao = 'observado'), NULL))",
         "worst_score": "min(score)",
         "score": "round(avg(score), 6)",
     }
@@ -141,8 +141,9 @@ def climate_favourability(
 
 
 def _main_biome_and_soy_area(cover: DataFrame) -> tuple[DataFrame, DataFrame]:
+    coded = cover.withColumn("codigo_ibge", parse_municipality_code("codigo_ibge"))
     by_biome = materialize(
-        cover.groupBy(parse_municipality_code("codigo_ibge").alias("codigo_ibge"), "ano", "bioma").agg(
+        coded.groupBy(*MUNICIPALITY_YEAR, "bioma").agg(
             F.sum("area_ha").alias("area_ha"),
             F.expr("sum(area_ha) FILTER (WHERE subclasse = 'Soja') AS soy_ha"),
         )
@@ -183,7 +184,7 @@ def soil_carbon_potential(spark: SparkSession, source: str, attainable: float =
     )
     gap = "greatest(carbono_atingivel_t_ha, carbono_solo_t_ha) - carbono_solo_t_ha"
     return (
-        join_null_safe(stocks, targets, ["bioma"], "left")
+        join_lookup(stocks, targets, ["bioma"], "left")
         .selectExpr(
             *MUNICIPALITY_YEAR,
             "bioma",

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safralake.catalog import job
@@ -13,6 +13,7 @@ from safralake.operators.joins import resolve_codes
 from safralake.operators.reshape import unpivot_years
 from safralake.operators.trends import correlate_columns
 from safralake.plans.emissions.soy import SLICE_YEARS, read_soy_emissions
+from safralake.plans.star.build import holds_star, read_layer, read_star
 from safralake.plans.star.climate import build_climate_fact, read_station_network
 from safralake.plans.star.facts import (
     MUNICIPALITY_YEAR,
@@ -24,55 +25,57 @@ from safralake.plans.territory.dimension import municipality_years, read_dimensi
 from safralake.session import once, run_together
 from safralake.storage import materialize
 
+CROP, CLIMATE, COVER, EMISSION = "fato_soja", "fato_clima", "fato_cobertura", "fato_emissao_soja"
 # What each fact gives to the panel, and under which name.
 FACT_COLUMNS = {
-    "crop": {
+    CROP: {
         "area_plantada_ha": "area_plantada_ha",
         "quantidade_produzida_t": "producao_t",
         "rendimento_medio_kg_ha": "rendimento_kg_ha",
         "carbono_solo_t_ha": "carbono_solo_t_ha",
         "tem_dado_producao": "tem_dado_producao",
     },
-    "climate": {
+    CLIMATE: {
         "precipitacao_anual_mm": "precipitacao_mm",
         "temperatura_media_anual_c": "temperatura_c",
         "umidade_media_anual_pct": "umidade_pct",
     },
-    "cover": {
+    COVER: {
         "area_cobertura_natural_ha": "area_cobertura_natural_ha",
         "pct_cobertura_natural": "pct_cobertura_natural",
     },
-    "emission": {"emissao_t": "emissao_t"},
+    EMISSION: {"emissao_t": "emissao_t"},
 }
 _PLACE_COLUMNS = ("municipio", "uf", "regiao", "bioma", "latitude", "longitude")
+# Under one methodology and metric, each emitting activity appears once.
+_COUNTED_ONCE = "metodologia = 'AR6' AND metrica = 'GWP'"
 
 
-def _year_sums() -> list:
+def _year_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in SLICE_YEARS]
 
 
 def _read_emissions_by_name(spark: SparkSession, source: str) -> DataFrame:
     """Soy emissions under one methodology and metric, summed before any name is resolved."""
     labelled = read_soy_emissions(spark, source).withColumns(emission_labels())
-    counted_once = labelled.where("metodologia = 'AR6' AND metrica = 'GWP'")
-    return counted_once.groupBy("municipio", "estado").agg(*_year_sums())
+    return labelled.where(_COUNTED_ONCE).groupBy("municipio", "estado").agg(*_year_sums())
 
 
 def read_municipal_emissions(spark: SparkSession, source: str, dimension: DataFrame) -> DataFrame:
     """``emissao_t`` per municipality and year, for the names that resolve to a code."""
-    resolved = resolve_codes(_read_emissions_by_name(spark, source), "municipio", "estado", dimension)
+    by_name = _read_emissions_by_name(spark, source)
+    resolved = resolve_codes(by_name, "municipio", "estado", dimension)
     by_code = resolved.where("status = 'matched'").groupBy("codigo_ibge").agg(*_year_sums())
     return unpivot_years(by_code, ["codigo_ibge"], SLICE_YEARS, "emissao_t")
 
 
-def read_panel(
-    spark: SparkSession, source: str, facts: Sequence[str] = tuple(FACT_COLUMNS)
-) -> DataFrame:
-    """The panel of a source folder. Only the inputs behind the listed ``facts`` are read.
+def _contribution(fact: str, rows: DataFrame) -> DataFrame:
+    measures = [f"double({column}) AS {name}" for column, name in FACT_COLUMNS[fact].items()]
+    return rows.selectExpr("codigo_ibge", "int(ano)", *measures)
 
-    Every fact is reduced to one row per municipality and year before the join, so that nothing
-    counts twice and no key is hot.
-    """
+
+def _derive_parts(spark: SparkSession, source: str, facts: Sequence[str]) -> list[DataFrame]:
+    """The dimension and each fact's contribution, computed side by side from the raw inputs."""
     dimension = once(partial(read_dimension, spark, source))
 
     def climate() -> DataFrame:
@@ -80,18 +83,41 @@ def read_panel(
         return build_climate_fact(dimension(), network)
 
     builders = {
-        "crop": partial(read_crop_fact, spark, source),
-        "climate": climate,
-        "cover": partial(read_cover_fact, spark, source),
-        "emission": lambda: read_municipal_emissions(spark, source, dimension()),
+        CROP: partial(read_crop_fact, spark, source),
+        CLIMATE: climate,
+        COVER: partial(read_cover_fact, spark, source),
+        EMISSION: lambda: read_municipal_emissions(spark, source, dimension()),
     }
 
-    def contribution(fact: str) -> DataFrame:
-        columns = [f"{column} AS {name}" for column, name in FACT_COLUMNS[fact].items()]
-        return materialize(builders[fact]().selectExpr(*MUNICIPALITY_YEAR, *columns))
+    def derive(fact: str) -> DataFrame:
+        return materialize(_contribution(fact, builders[fact]()))
+
+    return run_together(spark, [dimension, *(partial(derive, fact) for fact in facts)])
+
 
-    places, *parts = run_together(spark, [dimension, *(partial(contribution, f) for f in facts)])
-    panel = municipality_years(places, *_PLACE_COLUMNS)
+def _stored_parts(spark: SparkSession, folder: str, facts: Sequence[str]) -> list[DataFrame]:
+    """The dimension and each fact's contribution, as a finished star holds them."""
+    star = read_star(spark, folder)
+    emissions = star[EMISSION].where(_COUNTED_ONCE).groupBy(*MUNICIPALITY_YEAR)
+    star[EMISSION] = emissions.agg(F.sum("emissao_t").alias("emissao_t"))
+    # Unlike the stored dimension, its layer has the predominant biome.
+    places = read_layer(spark, folder, "municipalities")
+    dimension = places.join(star["dim_municipio"], "codigo_ibge", "semi")
+    return [dimension, *(_contribution(fact, star[fact]) for fact in facts)]
+
+
+def read_panel(
+    spark: SparkSession, source: str, facts: Sequence[str] = tuple(FACT_COLUMNS)
+) -> DataFrame:
+    """The panel with the listed ``facts``; nothing is read for the others.
+
+    ``source`` is a folder of raw inputs or, to skip all cleaning, the output of ``star_build``.
+    Every fact is reduced to one row per municipality and year before the join, so that nothing
+    counts twice and no key is hot.
+    """
+    gather = _stored_parts if holds_star(spark, source) else _derive_parts
+    dimension, *parts = gather(spark, source, facts)
+    panel = municipality_years(dimension, *_PLACE_COLUMNS)
     for part in parts:
         panel = panel.join(part, MUNICIPALITY_YEAR, "left")
     return panel
@@ -112,7 +138,7 @@ def territory_rollup(spark: SparkSession, source: str) -> DataFrame:
     sums = ["area_plantada_ha", "producao_t", "area_cobertura_natural_ha", "emissao_t"]
     places = {"region": "regiao", "state": "uf", "municipality": "codigo_ibge", "biome": "bioma"}
     totals = aggregate_levels(
-        read_panel(spark, source, ["crop", "cover", "emission"]),
+        read_panel(spark, source, [CROP, COVER, EMISSION]),
         {"total": ["ano"], **{level: ["ano", column] for level, column in places.items()}},
         [
             F.count("*").alias("municipalities"),

@@ -60,11 +60,12 @@ def soy_municipal_ranks(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("yoy_pct", step_change_pct("producao_t", ["codigo_ibge"], "ano"))
     )
     standing = {"production_rank": rank(), "cumulative_share_pct": cumulative_share()}
+    yield_standing = {"yield_rank": rank()}
     by_production, by_yield = run_together(
         spark,
         [
             lambda: value_places(producers, ["ano"], "producao_t", standing),
-            lambda: value_places(producers, ["ano"], "rendimento_medio_kg_ha", {"yield_rank": rank()}),
+            lambda: value_places(producers, ["ano"], "rendimento_medio_kg_ha", yield_standing),
         ],
     )
     return (

@@ -1,6 +1,7 @@
 -- uses: crop_fact, study_cover
 WITH latest AS (
-    SELECT codigo_ibge, ano, area_plantada_ha, if(carbono_solo_t_ha > 0, carbono_solo_t_ha, NULL) AS stock
+    SELECT codigo_ibge, ano, area_plantada_ha,
+           if(carbono_solo_t_ha > 0, carbono_solo_t_ha, NULL) AS stock
     FROM crop_fact WHERE quantidade_produzida_t > 0
     QUALIFY row_number() OVER (PARTITION BY codigo_ibge ORDER BY stock IS NULL, ano DESC) = 1
 ), cover AS (

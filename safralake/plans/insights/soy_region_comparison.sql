@@ -2,7 +2,8 @@
 WITH totals AS (
     SELECT regiao, ano, count(*) FILTER (quantidade_produzida_t > 0) AS producers,
            coalesce(sum(quantidade_produzida_t), 0) AS producao_t,
-           weighted_avg(if(area_colhida_ha > 0, quantidade_produzida_t * 1000 / area_colhida_ha, NULL),
+           weighted_avg(if(area_colhida_ha > 0,
+                           quantidade_produzida_t * 1000 / area_colhida_ha, NULL),
                         area_colhida_ha) AS rendimento_kg_ha
     FROM crop_fact JOIN municipality_dimension USING (codigo_ibge) GROUP BY ALL
 )

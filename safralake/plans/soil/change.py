@@ -90,6 +90,16 @@ def soil_carbon_means(spark: SparkSession, source: str) -> DataFrame:
     return means.select("level", "ano", "regiao", "uf", "carbono_medio_t_ha", "n")
 
 
+@job
+def soil_missing_years(spark: SparkSession, source: str) -> DataFrame:
+    """The municipalities for which the soil export lacks a value, and in which years."""
+    gaps = read_soil(spark, source).where(F.isnull("carbono_solo_t_ha"))
+    years = F.sort_array(F.collect_set("ano"))
+    return gaps.groupBy(*PLACE).agg(
+        F.size(years).alias("missing_years"), F.concat_ws(",", years).alias("years")
+    )
+
+
 @job
 def soil_value_checks(spark: SparkSession, source: str) -> DataFrame:
     """Missing, negative, zero, positive and infinite soil-carbon values of each year."""

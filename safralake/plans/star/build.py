@@ -60,7 +60,10 @@ class _Edition:
         return publish_table(build(), path)
 
     def table(
-        self, table: Table, build: Callable[[], DataFrame], after: Callable[[], object] | None = None
+        self,
+        table: Table,
+        build: Callable[[], DataFrame],
+        after: Callable[[], object] | None = None,
     ) -> None:
         """Build, check and publish a table, not before ``after`` has returned."""
         path, quarantine = self.star_path(table), f"{self.folder}/quarantine/{table.name}"
@@ -99,7 +102,9 @@ class _Edition:
             f"{self.folder}/star/*", f"{self.folder}/quarantine/*"
         )
         rows = files.withColumn("path", F.split("_metadata.file_path", "/")).selectExpr(
-            "element_at(path, -2) AS tabela", "element_at(path, -3) = 'star' AS stored", "codigo_ibge"
+            "element_at(path, -2) AS tabela",
+            "element_at(path, -3) = 'star' AS stored",
+            "codigo_ibge",
         )
         tables = constant_rows(self.spark, "tabela", (table.name for table in STAR_TABLES))
         coded = [table.name for table in STAR_TABLES if "codigo_ibge" in table.columns]
@@ -140,6 +145,10 @@ def _build_tables(spark: SparkSession, source: str, edition: _Edition) -> None:
         network = station_network(sites(), station_values(sites()), boundaries)
         return build_climate_fact(places(), network)
 
+    def emissions() -> DataFrame:
+        # Stored at once, so that a task that runs again cannot hand out an id anew.
+        return materialize(facts.build_emission_fact(soy_emissions(), places()))
+
     dimensions = {schema.DIM_MUNICIPIO: places, schema.DIM_TEMPO: partial(year_dimension, spark)}
     store_dimensions = once(
         partial(run_together, spark, [partial(edition.table, *pair) for pair in dimensions.items()])
@@ -148,7 +157,7 @@ def _build_tables(spark: SparkSession, source: str, edition: _Edition) -> None:
         schema.FATO_SOJA: lambda: facts.build_crop_fact(soil=soil(), crop_cells=crop_cells()),
         schema.FATO_CLIMA: climate,
         schema.FATO_COBERTURA: lambda: facts.build_cover_fact(cover()),
-        schema.FATO_EMISSAO_SOJA: lambda: facts.build_emission_fact(soy_emissions(), places()),
+        schema.FATO_EMISSAO_SOJA: emissions,
         schema.FATO_EMISSAO_ESTADO: lambda: facts.build_state_emission_fact(raw("state_emissions")),
     }
     store_facts = [partial(edition.table, *pair, store_dimensions) for pair in builders.items()]
@@ -170,7 +179,7 @@ def star_build(
     edition_name = f"edition-{input_digest(spark, source, _INPUTS)}"
     edition = _Edition(spark, f"{folder}/{edition_name}")
     _build_tables(spark, source, edition)
-    finished = child_names(spark, f"{folder}/_finished")
+    finished = _finished_builds(spark, folder)
     write_note(spark, f"{folder}/_finished/{len(finished):06d}", edition_name)
     if catalog_database:
         for table in STAR_TABLES:
@@ -178,11 +187,29 @@ def star_build(
     return edition.summary()
 
 
-def read_star(spark: SparkSession, output: str) -> dict[str, DataFrame]:
-    """The tables of the latest complete build in ``output``, by name."""
-    finished = [name for name in child_names(spark, f"{output}/_finished") if name.isdigit()]
+def holds_star(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`star_build` has completed a build in this folder."""
+    return bool(_finished_builds(spark, folder))
+
+
+def _finished_builds(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in child_names(spark, f"{folder}/_finished") if name.isdigit()]
+
+
+def _latest_edition(spark: SparkSession, output: str) -> _Edition:
+    finished = _finished_builds(spark, output)
     if not finished:
         raise FileNotFoundError(f"{output} holds no finished star")
     name = read_note(spark, f"{output}/_finished/{finished[-1]}")
-    edition = _Edition(spark, f"{output}/{name}")
+    return _Edition(spark, f"{output}/{name}")
+
+
+def read_star(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The tables of the latest complete build in ``output``, by name."""
+    edition = _latest_edition(spark, output)
     return {table.name: edition.stored(table) for table in STAR_TABLES}
+
+
+def read_layer(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """A cleaned layer of the latest complete build in ``output``."""
+    return spark.read.parquet(f"{_latest_edition(spark, output).folder}/layers/{name}")

@@ -79,7 +79,7 @@ def read_station_network(
     spark: SparkSession, source: str, weighting: Weighting = Weighting()
 ) -> StationNetwork:
     """The station network of a source folder, from a single scan of the daily table."""
-    sites = materialize(read_study_site_years(spark, source))
+    sites = read_study_site_years(spark, source)
     boundaries = read_study_boundaries(spark, source)
     return station_network(sites, station_values(sites), boundaries, weighting)
 
@@ -177,13 +177,13 @@ def idw_climate_estimates(
 
     A municipality without a centroid, or without a station in range, stays with 0 stations.
     """
-    stations = station_values(read_study_site_years(spark, source))
+
+    def index_stations() -> Interpolator:
+        stations = station_values(read_study_site_years(spark, source))
+        return Interpolator(stations, ["ano"], CLIMATE_VARIABLES, weighting)
+
     dimension, interpolator = run_together(
-        spark,
-        [
-            partial(read_dimension, spark, source),
-            partial(Interpolator, stations, ["ano"], CLIMATE_VARIABLES, weighting),
-        ],
+        spark, [partial(read_dimension, spark, source), index_stations]
     )
     keys = [*MUNICIPALITY_YEAR, "variable"]
     return (

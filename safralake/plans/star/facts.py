@@ -13,7 +13,7 @@ from safralake.functions.measures import (
 )
 from safralake.functions.parsing import is_municipality_code, parse_br_number
 from safralake.functions.text import extract, trim
-from safralake.operators.joins import resolve_codes
+from safralake.operators.joins import join_lookup, resolve_codes
 from safralake.operators.ordering import with_surrogate_key
 from safralake.operators.quality import require_references, require_unique
 from safralake.operators.reshape import unpivot_years
@@ -143,7 +143,7 @@ def build_emission_fact(soy_emissions: DataFrame, dimension: DataFrame) -> DataF
     """One row per slice row and year. Codes are joined first, while a row still holds six years."""
     place = ["municipio", "estado"]
     codes = resolve_codes(soy_emissions.select(*place).distinct(), *place, dimension)
-    coded = soy_emissions.withColumns(emission_labels()).join(codes, place, "left")
+    coded = join_lookup(soy_emissions.withColumns(emission_labels()), codes, place, "left")
     columns = [name for name in FATO_EMISSAO_SOJA.columns if name != "id_emissao"]
     labels = [name for name in columns if name not in ("ano", "emissao_t")]
     years = unpivot_years(coded, labels, SLICE_YEARS, "emissao_t")

@@ -9,7 +9,8 @@ WITH neighbours AS (
     WINDOW nearest AS (PARTITION BY codigo_ibge, ano, variavel ORDER BY km, codigo_wmo)
     QUALIFY row_number() OVER nearest <= if(min(km) OVER nearest = 0, 1, 5)
 ), wanted AS (
-    SELECT codigo_ibge, ano::INT AS ano, unnest(['precipitacao', 'temperatura', 'umidade']) AS variavel
+    SELECT codigo_ibge, ano::INT AS ano,
+           unnest(['precipitacao', 'temperatura', 'umidade']) AS variavel
     FROM municipality_dimension, range(2019, 2025) AS years(ano)
 )
 SELECT codigo_ibge, ano, variavel,

@@ -1,9 +1,11 @@
 -- uses: soy_emission_years, emission_name_resolution
 -- The emission fact without its surrogate id.
 SELECT codigo_ibge, ano, fonte_metodologia AS metodologia,
-       CASE WHEN gas SIMILAR TO 'CO2e \(t\) G[WT]P.*' THEN gas[10:12] WHEN gas LIKE '% (t)' THEN gas[:-5] END
+       CASE WHEN gas SIMILAR TO 'CO2e \(t\) G[WT]P.*' THEN gas[10:12]
+            WHEN gas LIKE '% (t)' THEN gas[:-5] END
            AS metrica,
-       CASE WHEN gas SIMILAR TO 'CO2e \(t\) G[WT]P.*' THEN 'tCO2e' WHEN gas LIKE '% (t)' THEN 't' END
+       CASE WHEN gas SIMILAR TO 'CO2e \(t\) G[WT]P.*' THEN 'tCO2e'
+            WHEN gas LIKE '% (t)' THEN 't' END
            AS unidade,
        CASE WHEN recorte LIKE 'Diretas%' THEN 'Diretas'
             WHEN recorte LIKE 'Indiretas%' THEN 'Indiretas' END AS tipo_emissao,

@@ -75,7 +75,9 @@ def municipality_years(dimension: DataFrame, *columns: str) -> DataFrame:
 
 
 @job
-def municipality_dimension(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def municipality_dimension(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Write and return ``dim_municipio``: every municipality with area, centroid and biome."""
     folder = output_folder(spark, output, "municipality_dimension")
     dimension = read_dimension(spark, source)
@@ -97,5 +99,6 @@ def source_coverage_gaps(spark: SparkSession, source: str) -> DataFrame:
     codes = {name: _in_study(df).selectExpr("int(codigo_ibge)") for name, df in sources.items()}
     observed = materialize(union_tagged(codes, "source").distinct())
     # The dimension is the union of every source but the soil export.
-    expected = observed.where("source != 'soil'").withColumn("source", F.explode(F.lit(list(sources))))
+    dimension = observed.where("source != 'soil'")
+    expected = dimension.withColumn("source", F.explode(F.lit(list(sources))))
     return domain_difference(observed, expected)

@@ -8,6 +8,7 @@ from safralake.domain import STUDY_YEARS
 from safralake.functions.columns import each_year
 from safralake.functions.parsing import parse_municipality_code
 from safralake.operators.graph import connected_components, nearest_sources
+from safralake.operators.joins import join_lookup
 from safralake.operators.quantiles import exact_quantiles
 from safralake.operators.spatial import shared_borders
 from safralake.plans.star.facts import read_crop_fact
@@ -94,7 +95,7 @@ def soy_belts(spark: SparkSession, source: str) -> DataFrame:
         F.count("*").alias("belt_size"),
         F.sum("tonnes").alias("belt_producao_t"),
     )
-    return labelled.join(belts, "component").select(
+    return join_lookup(labelled, belts, ["component"]).select(
         "codigo_ibge", "ano", "belt_id", "belt_size", "belt_producao_t"
     )
 

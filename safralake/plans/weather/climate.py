@@ -9,7 +9,7 @@ from safralake.functions.columns import sum_or_zero
 from safralake.functions.measures import flag_to_int
 from safralake.operators.interpolation import Interpolator, Weighting
 from safralake.operators.spatial import located
-from safralake.plans.weather.stations import median_position, site_years, station_year_locations
+from safralake.plans.weather.stations import at_median_position, site_years, station_year_locations
 from safralake.sources.inputs import read_input
 from safralake.storage import materialize
 
@@ -76,8 +76,9 @@ def station_values(sites: DataFrame) -> DataFrame:
 
     A value without readings is null, so that a dead gauge is not taken for a drought.
     """
-    return sites.groupBy(F.col("codigo_wmo").alias("station"), "ano").agg(
-        *median_position(),
+    return at_median_position(
+        sites.withColumnRenamed("codigo_wmo", "station"),
+        ["station", "ano"],
         F.expr("sum(rain_sum) AS precipitacao"),
         F.expr("try_divide(sum(temperature_sum), sum(temperature_days)) AS temperatura"),
         F.expr("try_divide(sum(humidity_sum), sum(humidity_days)) AS umidade"),

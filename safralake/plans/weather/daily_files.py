@@ -91,21 +91,25 @@ def as_uncorrected(daily: DataFrame) -> DataFrame:
 def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """Let the newest delivery of each station-day replace all its stored rows.
 
-    A corrected row remembers its delivery and competes with later arrivals, so the order in which
-    files are applied, or applying one twice, makes no difference.
+    ``corrections`` has one row per station-day. A corrected row remembers its delivery and
+    competes with later arrivals, so the order in which files are applied, or applying one twice,
+    makes no difference.
     """
-    original = F.col("action") == "kept"
-    earlier = stored.where(~original).drop("action")
-    winners = last_per_key(corrections.unionByName(earlier), STATION_DAY, DELIVERY_ORDER)
+    originals = stored.where("action = 'kept'")
+    earlier = stored.where("action != 'kept'")
+    contenders = corrections.unionByName(earlier.drop("action"))
     replaced_days = (
-        stored.where(F.col("action") != "inserted")
-        .join(corrections, STATION_DAY, "left_semi")
-        .unionByName(stored.where(F.col("action") == "updated"))
-        .select(*STATION_DAY, F.lit("updated").alias("action"))
+        originals.join(corrections, STATION_DAY, "semi")
+        .unionByName(earlier.where("action = 'updated'"))
+        .selectExpr(*STATION_DAY, "'updated' AS action")
         .distinct()
     )
-    corrected = winners.join(replaced_days, STATION_DAY, "left").fillna({"action": "inserted"})
-    return stored.where(original).join(corrections, STATION_DAY, "left_anti").unionByName(corrected)
+    winners = (
+        last_per_key(contenders, STATION_DAY, DELIVERY_ORDER)
+        .join(replaced_days, STATION_DAY, "left")
+        .fillna({"action": "inserted"})
+    )
+    return originals.join(corrections, STATION_DAY, "anti").unionByName(winners)
 
 
 @job
@@ -131,7 +135,8 @@ def daily_corrections_upsert(
     def read_corrections() -> DataFrame:
         rows = materialize(stack_daily_files(read_input(spark, source, "station_day_files")))
         write_table(rows.where(any_missing(STATION_DAY)), f"{folder}/set_aside")
-        return rows.where(~any_missing(STATION_DAY))
+        usable = rows.where(~any_missing(STATION_DAY))
+        return materialize(last_per_key(usable, STATION_DAY, DELIVERY_ORDER))
 
     _, corrections = run_together(spark, [store_daily_once, read_corrections])
     table.merge(corrections, lambda stored: apply_corrections(stored, corrections))

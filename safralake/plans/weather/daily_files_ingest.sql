@@ -10,13 +10,16 @@ WITH numbered AS (
 ), by_name AS (
     SELECT caminho, row_no, map_from_entries(list((name, cell))) AS texts,
            map_from_entries(list((name,
-               if(bare SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?', bare::DOUBLE, NULL)))) AS numbers
+               if(bare SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?', bare::DOUBLE, NULL))))
+               AS numbers
     FROM cells WHERE name IS NOT NULL GROUP BY ALL
 )
 SELECT caminho, row_no, texts['codigo_wmo'] AS codigo_wmo, texts['uf'] AS uf,
-       texts['regiao'] AS regiao, numbers['latitude'] AS latitude, numbers['longitude'] AS longitude,
+       texts['regiao'] AS regiao,
+       numbers['latitude'] AS latitude, numbers['longitude'] AS longitude,
        numbers['altitude_m'] AS altitude_m,
-       if(texts['data'] SIMILAR TO '\d{4}-\d\d-\d\d', try_cast(texts['data'] AS DATE), NULL) AS data,
+       if(texts['data'] SIMILAR TO '\d{4}-\d\d-\d\d', try_cast(texts['data'] AS DATE), NULL)
+           AS data,
        numbers['precipitacao_total_mm'] AS precipitacao_total_mm,
        numbers['temperatura_media_c'] AS temperatura_media_c,
        numbers['temperatura_maxima_c'] AS temperatura_maxima_c,

@@ -65,6 +65,10 @@ def climate_by_period(spark: SparkSession, source: str) -> DataFrame:
             F.count("umidade_pct").alias("humidity_hours"),
         )
     )
+
+    def hourly_mean(measure: str) -> Column:
+        return F.try_divide(F.sum(f"{measure}_sum"), F.sum(f"{measure}_hours"))
+
     periods = "stack(3, 'day', data, 'month', trunc(data, 'month'), 'year', trunc(data, 'year'))"
     return (
         days.selectExpr("*", f"{periods} AS (grain, period_start)")
@@ -73,10 +77,10 @@ def climate_by_period(spark: SparkSession, source: str) -> DataFrame:
             F.sum("hours").alias("hours"),
             F.sum("rain_hours").alias("rain_hours"),
             F.sum("rain").alias("precipitacao_mm"),
-            F.expr("try_divide(sum(temperature_sum), sum(temperature_hours)) AS temperatura_media_c"),
+            hourly_mean("temperature").alias("temperatura_media_c"),
             F.max("warmest").alias("temperatura_maxima_c"),
             F.min("coldest").alias("temperatura_minima_c"),
-            F.expr("try_divide(sum(humidity_sum), sum(humidity_hours)) AS umidade_media_pct"),
+            hourly_mean("humidity").alias("umidade_media_pct"),
         )
     )
 
@@ -89,12 +93,12 @@ def approx_weather_quantiles(spark: SparkSession, source: str, accuracy: int = 5
     sketches are shuffled, so the cost is that of one scan.
     """
     measures = HOURLY_VALUES[1:]
-    probabilities = ", ".join(str(percentile / 100) for percentile in PERCENTILES)
+    probabilities = [percentile / 100 for percentile in PERCENTILES]
     sketches = [
-        F.expr(
-            f"""struct(count({name}) AS n,
-                percentile_approx({name}, array({probabilities}), {accuracy}) AS estimates) AS {name}"""
-        )
+        F.struct(
+            F.count(name).alias("n"),
+            F.percentile_approx(name, probabilities, accuracy).alias("estimates"),
+        ).alias(name)
         for name in measures
     ]
     return (

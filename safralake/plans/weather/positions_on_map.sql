@@ -9,7 +9,8 @@ WITH points AS (
     SELECT cd_mun, nm_mun, sigla_uf, a[1] AS x1, a[2] AS y1, b[1] AS x2, b[2] AS y2
     FROM (SELECT * EXCLUDE (ring), unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b FROM rings)
 )
-SELECT x AS longitude, y AS latitude, cd_mun AS codigo_ibge, nm_mun AS municipio, sigla_uf AS uf_ibge
+SELECT x AS longitude, y AS latitude,
+       cd_mun AS codigo_ibge, nm_mun AS municipio, sigla_uf AS uf_ibge
 FROM points JOIN edges ON y BETWEEN least(y1, y2) AND greatest(y1, y2)
 GROUP BY x, y, cd_mun, nm_mun, sigla_uf
 HAVING count(*) FILTER ((y1 > y) <> (y2 > y) AND x < x1 + (y - y1) / (y2 - y1) * (x2 - x1)) % 2 = 1

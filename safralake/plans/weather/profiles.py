@@ -56,7 +56,7 @@ def approx_distinct_coverage(spark: SparkSession, source: str) -> DataFrame:
     The table is scanned once into Theta sketches, which the totals then merge. Their estimates
     depend only on the set of values, not on repeats, order or splits.
     """
-    counted = {"stations": F.col("codigo_wmo"), "station_days": F.xxhash64("codigo_wmo", "data")}
+    counted = {"stations": ["codigo_wmo"], "station_days": ["codigo_wmo", "data"]}
     sketches = (
         read_input(spark, source, "weather_daily")
         .where("codigo_wmo IS NOT NULL AND uf IS NOT NULL AND data IS NOT NULL")
@@ -64,8 +64,8 @@ def approx_distinct_coverage(spark: SparkSession, source: str) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             *(
-                F.theta_sketch_agg(F.xxhash64(value), _SKETCH_SIZE_LOG2).alias(name)
-                for name, value in counted.items()
+                F.theta_sketch_agg(F.xxhash64(*key), _SKETCH_SIZE_LOG2).alias(name)
+                for name, key in counted.items()
             ),
         )
     )

@@ -222,4 +222,5 @@ def wettest_days(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
         .where(F.isnotnull("precipitacao_total_mm"))
         .select(*place, "precipitacao_total_mm", *context)
     )
-    return top_k(days, [F.desc("precipitacao_total_mm"), *map(F.asc_nulls_last, place + context)], k)
+    order = [F.desc("precipitacao_total_mm"), *map(F.asc_nulls_last, place + context)]
+    return top_k(days, order, k)

@@ -13,7 +13,7 @@ from safralake.catalog import job
 from safralake.domain import STUDY_STATES
 from safralake.functions.parsing import parse_hour, parse_logger_date, parse_reading
 from safralake.functions.text import has_text, slug, trim
-from safralake.operators.joins import join_null_safe
+from safralake.operators.joins import join_lookup
 from safralake.operators.reshape import evaluate_once
 from safralake.session import run_together
 from safralake.sources.archives import BLOCK_BYTES, list_archives, read_csv_members
@@ -32,6 +32,20 @@ SENSOR_WORDS = {
 MEMBER = ["caminho", "arquivo", "ano"]
 
 
+def _head_line(line: Column) -> Column:
+    """A line's trimmed ``text`` and the ``slugs`` of its fields.
+
+    A line that starts with a digit is neither the header nor a wanted key, and needs no slugs.
+    """
+    slugs = F.when(~line.rlike("^[0-9]"), F.transform(F.split(line, ";"), slug))
+    return F.struct(trim(line).alias("text"), slugs.alias("slugs"))
+
+
+def _first_index(array: str, condition: str) -> str:
+    """SQL for the index of the first element, called ``it``, that meets a condition; -1 if none."""
+    return f"int(array_position(transform({array}, it -> {condition}), TRUE)) - 1"
+
+
 def station_blocks(
     archives: DataFrame, with_text: bool = True, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -41,41 +55,31 @@ def station_blocks(
     -1 if it has none. Files that cannot be used have a single row with their ``erro``.
     """
     rain = SENSOR_WORDS["precipitacao_mm"]
-    # A line that starts with a digit is neither the header nor one of the wanted keys.
-    field_slugs = F.transform(
-        "head", lambda line: F.when(~line.rlike("^[0-9]"), F.transform(F.split(line, ";"), slug))
-    )
-    header_line = f"""int(array_position(
-        transform(head, (line, n) -> startswith(lower(line), 'data;')
-                                     AND exists(slugs[n], name -> contains(name, '{rain}'))),
-        true)) - 1"""
-    preamble_last_first = """reverse(filter(
-        transform(head, (line, n) -> struct(slugs[n][0] AS key, get(split(line, ';', 2), 1) AS text)),
-        (entry, n) -> n < linha_cabecalho AND entry.text IS NOT NULL))"""
-    details = [
-        trim(F.expr(f"get(preamble, int(array_position(preamble.key, '{key}')) - 1).text")).alias(key)
-        for key in STATION_DETAILS
-    ]
-    sensor_fields = [
-        F.expr(
-            f"""int(array_position(
-                transform(get(slugs, linha_cabecalho), name -> contains(name, '{word}')),
-                true)) - 1 AS {sensor}_field"""
-        )
-        for sensor, word in SENSOR_WORDS.items()
-    ]
+    is_header = f"it.text ILIKE 'data;%' AND array_join(it.slugs, ' ') LIKE '%{rain}%'"
+    # The preamble runs backwards, so that the first match is the last repeat of a key.
+    above_header = "slice(head, 1, greatest(linha_cabecalho, 0))"
+    preamble = f"reverse(filter({above_header}, it -> size(it.slugs) > 1))"
+
+    def detail(key: str) -> Column:
+        place = _first_index("preamble", f"it.slugs[0] = '{key}'")
+        return trim(F.expr(f"split(get(preamble, {place}).text, ';', 2)[1]")).alias(key)
+
+    def sensor_field(sensor: str) -> Column:
+        has_word = f"contains(it, '{SENSOR_WORDS[sensor]}')"
+        place = _first_index("get(head, linha_cabecalho).slugs", has_word)
+        return F.expr(place).alias(f"{sensor}_field")
+
     return (
         read_csv_members(archives, HEADER_WITHIN_LINES, with_text, block_bytes)
-        .withColumn("head", F.transform(F.split("head", "\n"), trim))
-        .transform(evaluate_once, "slugs", field_slugs)
-        .transform(evaluate_once, "linha_cabecalho", F.expr(header_line))
-        .transform(evaluate_once, "preamble", F.expr(preamble_last_first))
+        .transform(evaluate_once, "head", F.transform(F.split("head", "\n"), _head_line))
+        .transform(evaluate_once, "linha_cabecalho", F.expr(_first_index("head", is_header)))
+        .transform(evaluate_once, "preamble", F.expr(preamble))
         .select(
             *MEMBER,
             F.expr("coalesce(erro, if(linha_cabecalho < 0, 'no_header', NULL)) AS erro"),
             "linha_cabecalho",
-            *details,
-            *sensor_fields,
+            *map(detail, STATION_DETAILS),
+            *map(sensor_field, SENSOR_WORDS),
             "first_line",
             "block",
         )
@@ -134,7 +138,7 @@ def archive_inventory(spark: SparkSession, source: str) -> DataFrame:
     """
     files = materialize(list_archives(read_input(spark, source, "station_archives")))
     years = files.groupBy("ano").agg(F.count_if("is_zip").alias("archives_in_year"))
-    return join_null_safe(files, years, ["ano"])
+    return join_lookup(files, years, ["ano"])
 
 
 @job

@@ -1,5 +1,7 @@
 """Where weather stations stand, according to their own records and according to the map."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from safralake.catalog import job
 from safralake.functions.measures import geo_quality, percent
 from safralake.functions.statistics import span
 from safralake.operators.ordering import top_k
+from safralake.operators.quantiles import weighted_medians
 from safralake.operators.spatial import join_within
 from safralake.plans.territory.boundaries import read_study_boundaries
 from safralake.sources.inputs import read_input
@@ -16,12 +19,12 @@ SITE = ["codigo_wmo", "uf", "regiao", "latitude", "longitude"]
 
 
 def site_years(daily: DataFrame) -> DataFrame:
-    """Daily rows reduced to one row per station, declared place, position and year.
+    """Daily rows reduced to one stored row per station, declared place, position and year.
 
-    A station stands at a few positions at most, so this is hundreds of times smaller than the
-    daily table, yet medians, sums and means per year can still be taken from it exactly.
+    Stations seldom move, so this is hundreds of times smaller than the daily table, yet medians,
+    sums and means per year can still be taken from it exactly.
     """
-    return (
+    return materialize(
         daily.where("codigo_wmo IS NOT NULL AND data IS NOT NULL")
         .groupBy(*SITE, F.year("data").alias("ano"))
         .agg(
@@ -38,9 +41,9 @@ def site_years(daily: DataFrame) -> DataFrame:
     )
 
 
-def median_position() -> list[Column]:
-    """Aggregates over :func:`site_years`: the exact median latitude and longitude of the days."""
-    return [F.expr(f"percentile({axis}, 0.5, days) AS {axis}") for axis in ("latitude", "longitude")]
+def at_median_position(sites: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group stored :func:`site_years`, placing each group at the exact median of its days."""
+    return weighted_medians(sites, keys, ["latitude", "longitude"], "days", aggregates)
 
 
 def place_on_map(points: DataFrame, boundaries: DataFrame) -> DataFrame:
@@ -53,14 +56,14 @@ def place_on_map(points: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 def locate_station_years(sites: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Each station's median position per year and declared place, matched to the map."""
-    positions = sites.groupBy("codigo_wmo", "ano", "uf", "regiao").agg(
-        *median_position(),
+    positions = at_median_position(
+        sites,
+        ["codigo_wmo", "ano", "uf", "regiao"],
         F.sum("days").alias("dias_registrados"),
         F.min("first_day").alias("primeira_data"),
         F.max("last_day").alias("ultima_data"),
     )
-    declared = materialize(positions.where("uf IS NOT NULL AND regiao IS NOT NULL"))
-    placed = place_on_map(declared, boundaries)
+    placed = place_on_map(positions.where("uf IS NOT NULL AND regiao IS NOT NULL"), boundaries)
     return placed.withColumn("qualidade_geografica", geo_quality("uf", "uf_ibge"))
 
 

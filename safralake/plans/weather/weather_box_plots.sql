@@ -7,7 +7,8 @@ WITH readings AS (
            quantile_cont(value, 0.75) AS q3
     FROM readings GROUP BY ALL
 ), placed AS (
-    SELECT *, q1 - 1.5 * (q3 - q1) - value > 1e-6 AS low, value - q3 - 1.5 * (q3 - q1) > 1e-6 AS high
+    SELECT *, q1 - 1.5 * (q3 - q1) - value > 1e-6 AS low,
+           value - q3 - 1.5 * (q3 - q1) > 1e-6 AS high
     FROM readings JOIN boxes USING (uf, measure)
 )
 SELECT uf, measure, n, q1, median, q3, min(value) FILTER (NOT low AND NOT high) AS whisker_low,

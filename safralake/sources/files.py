@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from safralake.functions.columns import ColumnOrName
-from safralake.functions.text import csv_fields, has_text, normalize_name, strip_bom
+from safralake.functions.text import csv_fields, has_text, slug, strip_bom
 from safralake.operators.reshape import conform, union_all
 from safralake.sources.schemas import GEOMETRY
 from safralake.storage import absolute_path, materialize
@@ -33,7 +33,8 @@ def _scan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _first_line() -> Column:
     """Aggregate over :func:`_scan_lines`: the file's first non-blank line."""
-    return strip_bom(F.min(F.when(has_text("texto"), F.struct("split", "serial", "texto")))["texto"])
+    first = F.min(F.when(has_text("texto"), F.struct("split", "serial", "texto")))
+    return strip_bom(first["texto"])
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +66,7 @@ def read_csv_by_name(
     rename: Callable[[str], str] = str,
     defaults: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Stack UTF-8 CSV files into ``schema``, matching their normalised header names.
+    """Stack UTF-8 CSV files into ``schema``, matching their header names by slug.
 
     Spark matches CSV columns by position and would silently swap reordered ones, so the files are
     grouped by header and each group gets a scan of its own. A header without commas means
@@ -82,7 +83,7 @@ def read_csv_by_name(
         .where(header.isNotNull())
         .groupBy("header")
         .agg(F.collect_list(relative_path(spark, folder, "uri")).alias("paths"))
-        .select("paths", F.when(has_comma, ",").otherwise(";"), F.transform(names, normalize_name))
+        .select("paths", F.when(has_comma, ",").otherwise(";"), F.transform(names, slug))
         .collect()
     )
     scans = [spark.createDataFrame([], schema)]
@@ -105,12 +106,17 @@ def _escape_glob(path: str) -> str:
     return "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in path)
 
 
+def as_utc(instant: str) -> Column:
+    """A file's time as UTC without a zone, whatever the session's time zone."""
+    since_epoch = f"make_dt_interval(0, 0, 0, unix_millis({instant}) * 0.001)"
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_epoch}")
+
+
 def as_file_rows(scan: DataFrame, folder: str) -> DataFrame:
     """A ``binaryFile`` scan as ``caminho``, ``modificado_em`` in UTC, and ``conteudo``."""
-    local_time = F.col("modificationTime").cast("timestamp_ntz")
     return scan.select(
         relative_path(scan.sparkSession, folder, "_metadata.file_path").alias("caminho"),
-        F.convert_timezone(None, F.lit("UTC"), local_time).alias("modificado_em"),
+        as_utc("modificationTime").alias("modificado_em"),
         F.col("content").alias("conteudo"),
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from safralake.operators.reshape import nan_to_null
 from safralake.sources.files import (
     as_file_rows,
+    as_utc,
     read_csv_by_name,
     read_geojson_lines,
     read_text_lines,
@@ -68,7 +69,7 @@ def _read_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
             return read_csv_by_name(spark, folder, schema, _year_column, {"fonte": fonte})
         case "weather_hourly":
             # Hourly files are named <year>_<station>_*.csv.
-            arrival = F.expr("to_utc_timestamp(_metadata.file_modification_time, current_timezone())")
+            arrival = as_utc("_metadata.file_modification_time")
             from_file = {
                 "codigo_wmo": F.get(F.split(file_name, "[_.]"), 1),
                 "arquivo": file_name,
@@ -93,7 +94,7 @@ def input_digest(spark: SparkSession, source: str, names: Sequence[str]) -> str:
     It is taken from the files' paths, sizes and times; their content is not read.
     """
     pattern = ",".join(f"{name},{name}.parquet" for name in names)
-    files = spark.read.load(f"{source}/{{{pattern}}}", format="binaryFile", recursiveFileLookup=True)
+    files = spark.read.load(f"{source}/{{{pattern}}}", "binaryFile", recursiveFileLookup=True)
     return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 

@@ -45,6 +45,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def fits_one_task(stored: DataFrame) -> bool:
+    """Whether Spark, going by measured size, kept a materialized frame in a single partition."""
+    return stored.rdd.getNumPartitions() <= 1
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

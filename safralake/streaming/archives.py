@@ -62,5 +62,6 @@ def stream_archive_audit(
         members = usable_members(audited).where(F.isnotnull("codigo_wmo"))
         table.merge(members, lambda tally: add_to_tally(tally, members, number))
 
-    run_stream(stream_input(spark, source, "station_archives", files_per_batch), audit, folder, every)
+    archives = stream_input(spark, source, "station_archives", files_per_batch)
+    run_stream(archives, audit, folder, every)
     return table.read().drop("last_batch")

@@ -40,7 +40,7 @@ def odd_archives() -> list[dict]:
         "stuck.csv": "UF;PR\ncodigo wmo;Z002\n" + HEADER + dry_hour * 5000,
     }
     archive = zip_bytes(members, zipfile.ZIP_STORED).replace(b"MARK", b"MURK")
-    contents = {"odd": archive, "cut.zip": archive[:500], "void.zip": b"", "none.zip": zip_bytes({})}
+    contents = {"odd": archive, "cut.zip": archive[:500], "0.zip": b"", "bare.zip": zip_bytes({})}
     return [
         {"caminho": f"2018/{name}", "ano": 2018, "conteudo": content}
         for name, content in contents.items()
@@ -105,7 +105,8 @@ def expected(source) -> dict[str, list[dict]]:
             archive = zipfile.ZipFile(io.BytesIO(file["conteudo"]))
         except zipfile.BadZipFile:
             tables["errors"].append(origin | {"arquivo": None, "erro": "not_zip"})
-            tables["files"].append(listing | {"is_zip": False, "members": None, "csv_members": None})
+            no_counts = {"members": None, "csv_members": None}
+            tables["files"].append(listing | {"is_zip": False} | no_counts)
             continue
         names = [name for name in archive.namelist() if name.lower().endswith(".csv")]
         counts = {"members": len(archive.namelist()), "csv_members": len(names)}

@@ -19,7 +19,16 @@ from safralake.plans.territory.boundaries import boundary_sample
 from safralake.plans.weather.hourly import approx_weather_quantiles
 from safralake.plans.weather.profiles import approx_distinct_coverage
 from safralake.storage import materialize
-from tests.support import assert_same, frame, make_source, oracle, read_rows, records, run_sql, tuples
+from tests.support import (
+    assert_same,
+    frame,
+    make_source,
+    oracle,
+    read_rows,
+    records,
+    run_sql,
+    tuples,
+)
 
 
 def test_distinct_counts_are_within_five_per_cent(spark, medium):
@@ -30,7 +39,8 @@ def test_distinct_counts_are_within_five_per_cent(spark, medium):
                   count(DISTINCT (codigo_wmo, data)) AS station_days
            FROM weather_daily WHERE codigo_wmo || uf || data IS NOT NULL GROUP BY CUBE (1, 2)""",
     )
-    found = {(row["uf"], row["ano"]): row for row in records(approx_distinct_coverage(spark, medium))}
+    estimates = records(approx_distinct_coverage(spark, medium))
+    found = {(row["uf"], row["ano"]): row for row in estimates}
     assert len(found) == len(exact)
     for row in exact:
         estimate = found[row["uf"], row["ano"]]
@@ -70,7 +80,8 @@ def two_sided_p(r: float, n: int) -> float:
 
 
 def test_regression_agrees_with_numpy(spark, small):
-    x = [row["soja"] for row in sorted(oracle(small, "crop_emission_series"), key=lambda r: r["ano"])]
+    series = sorted(oracle(small, "crop_emission_series"), key=lambda row: row["ano"])
+    x = [row["soja"] for row in series]
     totals = sorted(oracle(small, "sector_year_totals"), key=lambda row: row["ano"])
     found = sorted(records(soy_total_regression(spark, small)), key=lambda row: row["point"])
     for target, sector in {"total": None, "agropecuaria": "Agropecuária"}.items():
@@ -102,7 +113,7 @@ def test_the_yield_model_beats_the_mean_on_the_held_out_year(spark, medium, pane
 def test_the_held_out_harvest_has_no_influence_on_its_prediction(panel):
     outcomes = ["rendimento_kg_ha", "producao_t", "emissao_t"]
     other = panel.withColumns(
-        {name: F.expr(f"if(ano = 2024, {name} * (1 + codigo_ibge % 7), {name})") for name in outcomes}
+        {name: F.expr(f"{name} * if(ano = 2024, 1 + codigo_ibge % 7, 1)") for name in outcomes}
     )
     assert_same(*(models.predict_yield(rows).drop("actual_kg_ha") for rows in (panel, other)))
 
@@ -122,7 +133,8 @@ def test_clusters_are_compact_and_their_distances_exact(spark, medium):
     )
     points = np.array([[row[name] for name in measures] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
-    codes, labels, distances = map(np.array, zip(*tuples(models.municipality_clusters(spark, medium))))
+    clusters = tuples(models.municipality_clusters(spark, medium))
+    codes, labels, distances = map(np.array, zip(*clusters))
     assert list(codes) == [row["codigo_ibge"] for row in rows] and set(labels) == set(range(5))
     centres = np.array([points[labels == label].mean(axis=0) for label in range(5)])
     to_centres = np.linalg.norm(points[:, None] - centres, axis=2)
@@ -149,19 +161,23 @@ def test_a_mild_wet_climate_is_rated_above_a_dry_one_even_from_a_short_record(sp
     def record(longitude: float, rain: float, days: int) -> list[dict]:
         station = {"codigo_wmo": str(longitude), "longitude": longitude, "latitude": -20.0}
         weather = {"temperatura_media_c": 24.0, "umidade_media_pct": 70.0}
+        new_year = date(2020, 1, 1)
         return [
-            station | weather | {"data": date(2020, 1, 1) + timedelta(n), "precipitacao_total_mm": rain}
+            {**station, **weather, "data": new_year + timedelta(n), "precipitacao_total_mm": rain}
             for n in range(days)
         ]
 
     places = [municipality(1000001, "PR", -50), municipality(1000002, "MT", -60)]
     places.append(municipality(1000003, "MT", -70))
     daily = record(-50, 4.4, days=200) + record(-60, 1.5, days=366)
-    source = make_source(tmp_path, land_cover=places, municipal_register=places, weather_daily=daily)
+    source = make_source(
+        tmp_path, land_cover=places, municipal_register=places, weather_daily=daily
+    )
     rated = materialize(climate_favourability(spark, source))
     assert tuples(rated.where("level = 'municipality'"), "codigo_ibge", "classe", "position") == [
         (1000001, "alta", 1),
         (1000002, "baixa", 2),
         (1000003, None, None),
     ]
-    assert tuples(rated.where("level = 'region' AND position = 1"), "regiao", "score") == [("Sul", 100)]
+    best_region = rated.where("level = 'region' AND position = 1")
+    assert tuples(best_region, "regiao", "score") == [("Sul", 100)]

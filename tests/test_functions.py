@@ -58,7 +58,8 @@ def test_slug_ignores_case_accents_form_and_punctuation(spark):
 
 def test_slug_agrees_with_unicode_normalisation(spark):
     blocks = [(0x20, 0x340), (0x1E00, 0x20D0), (0x2100, 0x2500), (0xFB00, 0xFB07), (0xFF01, 0xFF5F)]
-    words = [f"a{chr(point)}b" for block in [*blocks, (0x1D400, 0x1D420)] for point in range(*block)]
+    blocks.append((0x1D400, 0x1D420))
+    words = [f"a{chr(point)}b" for block in blocks for point in range(*block)]
     check(spark, text.slug, {word: python_slug(word) for word in words})
 
 

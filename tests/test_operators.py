@@ -31,17 +31,20 @@ def skewed(request, skewed_values):
 
 
 def test_unpivot_keeps_nulls_and_pivot_inverts_it(spark):
-    wide = frame(spark, "k int, soja_2019 double, soja_2020 double", [(1, 5, None), (2, None, None)])
+    columns = "k int, soja_2019 double, soja_2020 double"
+    wide = frame(spark, columns, [(1, 5, None), (2, None, None)])
     pattern = "(?P<cultura>.+)_(?P<ano>[0-9]{4})"
     long = reshape.unpivot_compound(wide, ["k"], wide.columns[1:], pattern, "v")
-    assert tuples(long)[:3] == [(1, "soja", 2019, 5), (1, "soja", 2020, None), (2, "soja", 2019, None)]
-    assert tuples(reshape.pivot_mean(long, ["k"], "ano", {2019: "a", 2020: "b"}, "v")) == [(1, 5, None)]
+    assert tuples(long.where("k = 1")) == [(1, "soja", 2019, 5), (1, "soja", 2020, None)]
+    back = reshape.pivot_mean(long, ["k"], "ano", {2019: "a", 2020: "b"}, "v")
+    assert tuples(back) == [(1, 5, None)]
 
 
 def test_pivot_first_takes_the_first_value_that_is_there(spark):
     cells = [(1, "a", 1, None), (1, "a", 3, 1.0), (1, "a", 2, 9.0), (2, "b", 1, None)]
     rows = frame(spark, "k int, label string, n int, v double", cells)
-    assert tuples(reshape.pivot_first(rows, ["k"], "label", ["a", "b"], "v", ["n"])) == [(1, 9, None)]
+    wide = reshape.pivot_first(rows, ["k"], "label", ["a", "b"], "v", ["n"])
+    assert tuples(wide) == [(1, 9, None)]
 
 
 def test_columns_are_matched_and_normalised(spark):
@@ -89,7 +92,8 @@ def test_orphans_and_domain_differences(spark):
     used = frame(spark, "k int", [(1,), (2,), (2,), (None,)])
     known = frame(spark, "k int", [(1,), (3,)])
     assert tuples(joins.find_orphans(used, known, ["k"])) == [(2, 2)]
-    assert tuples(joins.domain_difference(used.dropna(), known)) == [(2, "unexpected"), (3, "missing")]
+    difference = joins.domain_difference(used.dropna(), known)
+    assert tuples(difference) == [(2, "unexpected"), (3, "missing")]
     with pytest.raises(quality.DataQualityError, match="outside its dimension"):
         quality.require_references(used, known, ["k"], "facts")
     with pytest.raises(quality.DataQualityError, match="repeats a key"):
@@ -138,6 +142,16 @@ def test_describe_is_exact(skewed, skewed_values):
     assert found[None]["stddev"] is None
 
 
+def test_weighted_medians_are_the_same_for_large_and_ordinary_groups(skewed, skewed_values):
+    weighted = skewed.withColumn("w", F.expr("if(v > 10, 9, 1)")).repartition(3)
+    count = [F.count("*").alias("n")]
+    medians = quantiles.weighted_medians(weighted, ["k"], ["v"], "w", count, max_group_rows=10)
+    assert {key: (median, n) for key, median, n in tuples(medians)} == {
+        key: (np.median(np.repeat(values, [9 if v > 10 else 1 for v in values])), len(values) + 1)
+        for key, values in skewed_values.items()
+    }
+
+
 def test_a_value_on_the_fence_is_no_outlier(spark):
     rows = frame(spark, "k int, v double", [(1, v) for v in (-2.1, 1, 2, 3, 6)])
     [box] = records(quantiles.box_plots(rows, ["k"], "v"))
@@ -230,7 +244,7 @@ def test_a_round_trip_check_notices_one_changed_cell(spark):
 
 def test_pillars_are_inverted_weighted_and_skipped_when_missing(spark):
     rows = [(0, 0, 10, 7), (1, 10, 20, 7), (2, 5, None, None), (3, None, None, None)]
-    df = frame(spark, "id int, good double, bad double, flat double", rows).withColumn("y", F.lit(1))
+    df = frame(spark, "id int, good double, bad double, flat double", rows).selectExpr("*", "1 y")
     pillars = [Pillar("good", weight=2), Pillar("bad", inverted=True), Pillar("flat")]
     scored = df.join(pillar_ranges(df, ["y"], pillars), "y").withColumns(blend_pillars(pillars))
     assert tuples(scored, "id", "pillars_used", "score") == [

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from safralake.catalog import all_jobs
+from safralake.operators.joins import join_lookup
 
 JOBS = all_jobs()
 
@@ -25,11 +26,25 @@ def test_filters_and_columns_reach_the_inventory_scan(plan):
     assert len(columns.split(",")) == 8
 
 
-@pytest.mark.parametrize("name", ["crop_report_cells", "station_year_locations", "idw_holdout_error"])
+@pytest.mark.parametrize(
+    "name", ["crop_report_cells", "station_year_locations", "idw_holdout_error"]
+)
 def test_ordered_and_spatial_work_is_equi_joins_inside_the_jvm(plan, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow|Broadcast", plan(name))
 
 
+def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_summary(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(20_000, numPartitions=4).selectExpr("id", "if(id % 9 = 0, id, -1) AS k")
+    joined = join_lookup(rows, rows.groupBy("k").count(), ["k"])
+    assert len(joined.collect()) == 20_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 20, Partial", plan("crop_anomaly_leaders"))
     assert "TakeOrderedAndProject" in plan("wettest_days")

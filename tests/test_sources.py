@@ -64,7 +64,8 @@ def test_csv_files_are_stacked_by_column_name(small_splits, tiny, tmp_path):
 def test_inventories_take_their_source_from_the_file_name(spark, tiny, tmp_path):
     rows = read_rows(tiny, "emission_inventory")
     for source in {row["fonte"] for row in rows}:
-        own = [{k: v for k, v in row.items() if k != "fonte"} for row in rows if row["fonte"] == source]
+        columns = [name for name in rows[0] if name != "fonte"]
+        own = [{name: row[name] for name in columns} for row in rows if row["fonte"] == source]
         path = tmp_path / f"emission_inventory/{source}_v1.csv"
         write_csv(path, own, rename=lambda name: name.removeprefix("y"))
     assert_same(read_input(spark, str(tmp_path), "emission_inventory"), rows)

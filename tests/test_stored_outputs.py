@@ -2,12 +2,15 @@
 
 import shutil
 from datetime import date, datetime
+from operator import itemgetter
 
 import pytest
 
 from safralake.oracles import duckdb_query
 from safralake.plans.crops.layers import crop_layers
 from safralake.plans.emissions.soy import soy_emission_slice, soy_slice_column_profile
+from safralake.plans.insights.kpis import Slice, sliced_kpis
+from safralake.plans.insights.panel import municipal_panel
 from safralake.plans.segments.export import segment_export
 from safralake.plans.soil.layers import soil_layers
 from safralake.plans.star import build, facts
@@ -76,7 +79,8 @@ def test_the_soy_slice_is_exported_with_and_without_markers(spark, small, tmp_pa
 
 
 def test_the_slice_is_written_without_its_constant_columns(spark, tiny, tmp_path):
-    constant = dict(tuples(soy_slice_column_profile(spark, tiny, tmp_path), "column_name", "is_constant"))
+    profile = soy_slice_column_profile(spark, tiny, tmp_path)
+    constant = dict(tuples(profile, "column_name", "is_constant"))
     kept = read(spark, tmp_path, "slice").columns
     assert constant["produto_ou_sistema"]
     assert all((name in kept) != is_constant for name, is_constant in constant.items())
@@ -99,7 +103,7 @@ def day_file(path: str, day: int, *lines: str) -> dict:
 
 DAY_FILES = [
     day_file("sul/b.csv", 1, "1,x,2020-01-01,A", "2,x,2020-01-02,A", "3,x,2020-02-30,A"),
-    day_file("sul/a.csv", 2, "4,x,2020-01-01,A", "", '"",x,2020-01-01,"A"', "5,x,2020-01-02,A", "6"),
+    day_file("sul/a.csv", 2, "4,,2020-01-01,A", "", '"",,2020-01-01,"A"', "5,,2020-01-02,A", "6"),
 ]
 
 
@@ -135,7 +139,7 @@ def test_the_emission_fact_has_unique_positive_ids(scattered, small):
     assert_same(rows, oracle(small, "soy_emissions_by_code"))
 
 
-def test_a_stopped_build_resumes_without_redoing_finished_tables(spark, small, tmp_path, monkeypatch):
+def test_a_stopped_build_resumes_with_only_the_absent_tables(spark, small, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
@@ -163,6 +167,19 @@ def test_a_stopped_build_resumes_without_redoing_finished_tables(spark, small, t
     assert ("foreign_key",) in tuples(read(spark, edition, "quarantine/fato_clima"), "reason")
 
 
+def test_a_built_star_serves_as_the_source_of_the_panel(spark, tiny, tmp_path):
+    build.star_build(spark, tiny, tmp_path)
+    place = itemgetter("codigo_ibge", "ano")
+    from_star = sorted(records(municipal_panel(spark, str(tmp_path))), key=place)
+    from_raw = sorted(oracle(tiny, "municipal_panel"), key=place)
+    assert from_star == [pytest.approx(row, abs=0.02) for row in from_raw]
+
+    code = from_raw[0]["codigo_ibge"]
+    scenarios = {"one": Slice(codigo_ibge=[code], ano=[2019, 2020]), "none": Slice(uf=[])}
+    figures = sliced_kpis(spark, str(tmp_path), scenarios)
+    assert tuples(figures, "scenario", "municipalities") == [("none", 0), ("one", 1)]
+
+
 def test_changed_inputs_have_another_digest(spark, tiny, tmp_path):
     shutil.copy(f"{tiny}/soil_carbon.parquet", tmp_path)
     names = ["soil_carbon", "land_cover"]

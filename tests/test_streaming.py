@@ -46,7 +46,11 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, tiny, tmp_path, monke
 def test_unusable_rows_are_set_aside_and_ties_go_to_the_greatest_value(spark, tmp_path):
     day = date(2020, 5, 1)
     usable = [hourly(day, "0300 UTC", "-9999"), hourly(day, "03:00", "0.2")]
-    unusable = [hourly(day, "2400 UTC", "1"), hourly(None, "03:00", "2"), hourly(day, "03:00", "3", None)]
+    unusable = [
+        hourly(day, "2400 UTC", "1"),
+        hourly(None, "03:00", "2"),
+        hourly(day, "03:00", "3", station=None),
+    ]
     add_rows(tmp_path, "weather_hourly", usable + unusable)
     current = stream_current_readings(spark, str(tmp_path), tmp_path / "output")
     assert tuples(current, "hora", "precipitacao_mm") == [(3, 0.2)]
@@ -61,7 +65,7 @@ def test_a_late_row_joins_spells_across_months_and_years(scattered, tmp_path):
         return tuples(found, "first_hour", "last_hour", "hours", "total_mm", "peak_mm")
 
     start, end = datetime(2019, 12, 31, 23), datetime(2020, 2, 1, 0)
-    january = [hourly(date(2020, 1, d), f"{h:02d}:00", "1") for d in range(1, 32) for h in range(24)]
+    january = [hourly(date(2020, 1, 1 + n // 24), f"{n % 24:02d}:00", "1") for n in range(744)]
     ends = [hourly(start.date(), "23:00", "1"), hourly(end.date(), "00:00", "1")]
     assert spells(ends + january[1:]) == [
         (start, start, 1, 1, 1),
