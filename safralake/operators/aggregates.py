@@ -53,7 +53,7 @@ def crosstab(df: DataFrame, row: str, column: str) -> DataFrame:
 
 def histogram(df: DataFrame, keys: Sequence[str], value: str, width: int) -> DataFrame:
     """``row_count`` of the non-null values in each bin; bins start at multiples of ``width``."""
-    bin_start = (F.floor(F.col(value) / width) * width).alias("bin_start")
+    bin_start = F.try_multiply(F.floor(F.col(value) / width), F.lit(width)).alias("bin_start")
     bins = df.where(F.isnotnull(value)).groupBy(*keys, bin_start)
     return bins.agg(F.count("*").alias("row_count"))
 

@@ -89,7 +89,7 @@ def check_cells(df: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFr
     return df.withColumns(typed).selectExpr(*keep, *cells, *flags)
 
 
-def check_references(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+def check_foreign_key(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Flag, in ``breaks_foreign_key``, the rows whose filled key the dimension lacks."""
     known = dimension.select(*keys).distinct().withColumn("_known", F.lit(True))
     orphan = " AND ".join([*(f"{key} IS NOT NULL" for key in keys), "_known IS NULL"])

@@ -165,7 +165,7 @@ def require_unique(df: DataFrame, keys: Sequence[str], table: str) -> None:
     require_none(df.groupBy(*keys).count().where("count > 1"), f"{table} repeats a key")
 
 
-def require_references(
+def require_foreign_key(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], table: str
 ) -> None:
     """Raise if a filled key is not in the dimension."""

@@ -107,7 +107,7 @@ def cluster_profiles(rows: DataFrame, columns: Sequence[str], k: int, seed: int)
         .withColumn("features", array_to_vector("point"))
     )
     if has_differences:
-        model = KMeans(k=k, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(points)
+        model = KMeans(k=k, seed=seed, maxIter=25, tol=0.02, predictionCol="cluster").fit(points)
         assigned = model.transform(points)
     else:
         assigned = points.withColumn("cluster", F.lit(0))

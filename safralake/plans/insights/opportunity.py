@@ -50,7 +50,7 @@ SOY_CLIMATE = {
     "umidade_media_anual_pct": Tolerance(30, 65, 75, 100),
 }
 MIN_RAIN_DAYS = 180
-FAVOURABLE_FROM = {"alta": 85.0, "media": 70.0}
+FAVOURABLE_FROM = {"alta": 95.0, "media": 85.0}
 CO2_PER_CARBON = 44 / 12
 
 

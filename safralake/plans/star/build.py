@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safralake.catalog import job
-from safralake.operators.constraints import Table, check_cells, check_references, with_reason
+from safralake.operators.constraints import Table, check_cells, check_foreign_key, with_reason
 from safralake.operators.quality import require_unique
 from safralake.operators.reshape import constant_rows, union_all
 from safralake.plans.crops.layers import read_reported_cells
@@ -75,7 +75,7 @@ class _Edition:
             after()
         if table.foreign_key:
             dimension = self.stored(schema.DIM_MUNICIPIO)
-            checked = check_references(checked, dimension, [table.foreign_key])
+            checked = check_foreign_key(checked, dimension, [table.foreign_key])
         rows = materialize(
             with_reason(checked).withColumn("as_built", F.expr("nvl2(reason, as_built, NULL)"))
         )

@@ -15,7 +15,7 @@ from safralake.functions.parsing import is_municipality_code, parse_br_number
 from safralake.functions.text import extract, trim
 from safralake.operators.joins import join_lookup, resolve_codes
 from safralake.operators.ordering import with_surrogate_key
-from safralake.operators.quality import require_references, require_unique
+from safralake.operators.quality import require_foreign_key, require_unique
 from safralake.operators.reshape import unpivot_years
 from safralake.plans.crops.layers import crop_measures, read_reported_cells
 from safralake.plans.emissions.soy import SLICE_YEARS, SOY, read_soy_emissions
@@ -166,7 +166,7 @@ def emission_fact(spark: SparkSession, source: str, output: str | None = None) -
         spark,
         [
             lambda: require_unique(stored, ["id_emissao"], "fato_emissao_soja"),
-            lambda: require_references(stored, dimension, ["codigo_ibge"], "fato_emissao_soja"),
+            lambda: require_foreign_key(stored, dimension, ["codigo_ibge"], "fato_emissao_soja"),
         ],
     )
     return stored

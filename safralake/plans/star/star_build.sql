@@ -35,7 +35,7 @@ WITH built AS (
     FROM soy_emissions_by_code
     UNION ALL
     SELECT 'fato_emissao_estado', NULL, length(estado) > 30 FROM state_emission_fact
-), judged AS (
+), screened AS (
     SELECT tabela, codigo_ibge,
            breaks IS NOT TRUE AND (codigo_ibge IS NULL OR codigo_ibge IN (
                SELECT codigo_ibge FROM built WHERE tabela = 'dim_municipio' AND breaks IS NOT TRUE))
@@ -46,5 +46,5 @@ SELECT tabela, count(*) AS rows_built, count(*) FILTER (sound) AS rows_stored,
        count(*) FILTER (NOT sound) AS rows_quarantined,
        if(tabela IN ('dim_tempo', 'fato_emissao_estado'), NULL,
           count(DISTINCT codigo_ibge) FILTER (sound)) AS municipalities
-FROM judged
+FROM screened
 GROUP BY tabela

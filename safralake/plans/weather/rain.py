@@ -214,7 +214,7 @@ def rain_summary(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def wettest_days(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
-    """The station-days with the most rain, with the flags and completeness to judge them by."""
+    """The station-days with the most rain, with their flags and completeness as context."""
     place = ["codigo_wmo", "data", "uf"]
     context = ["choveu", "chuva_forte", "completude_pct", "status_dados"]
     days = (

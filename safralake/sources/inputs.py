@@ -23,6 +23,7 @@ from safralake.storage import exists, size_in_bytes
 
 # These tables take long to parse for their size, so this many stored bytes keep a task busy.
 _BYTES_PER_TASK = {"crop_report": 48 << 10, "station_archives": 2 << 20}
+_BYTES_PER_SPLIT = 128 << 20
 
 
 def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -37,13 +38,14 @@ def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, table: str, bytes_per_task: int) -> DataFrame:
-    """Deal out a table that has too few files to occupy the cluster; leave any other as it is."""
+    """Deal out a table whose scan would leave cores idle; any larger one is not shuffled."""
     spark = rows.sparkSession
     files, cores = len(rows.inputFiles()), spark.sparkContext.defaultParallelism
     if files >= cores:
         return rows
-    tasks = min(cores, size_in_bytes(spark, table) // bytes_per_task)
-    return rows.repartition(tasks) if tasks > files else rows
+    size = size_in_bytes(spark, table)
+    tasks = min(cores, size // bytes_per_task)
+    return rows.repartition(tasks) if tasks > max(files, size // _BYTES_PER_SPLIT) else rows
 
 
 def _read_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:

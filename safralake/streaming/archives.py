@@ -10,8 +10,8 @@ from safralake.plans.weather.station_files import ingest_errors, station_blocks
 from safralake.sources.inputs import stream_input
 from safralake.sources.sinks import write_table
 from safralake.sources.upsert import UpsertTable
-from safralake.storage import materialize, output_folder
-from safralake.streaming.runner import run_stream
+from safralake.storage import output_folder
+from safralake.streaming.runner import cached, run_stream
 
 _KEYS = ["codigo_wmo", "ano"]
 _SUMS = ["arquivos", "registros", "validos", "positivos", "precipitacao_acumulada_mm"]
@@ -57,10 +57,10 @@ def stream_archive_audit(
     ).create_if_absent()
 
     def audit(batch: DataFrame, number: int) -> None:
-        audited = materialize(audit_members(station_blocks(batch)))
-        write_table(ingest_errors(audited), f"{folder}/errors/batch={number}")
-        members = usable_members(audited).where(F.isnotnull("codigo_wmo"))
-        table.merge(members, lambda tally: add_to_tally(tally, members, number))
+        with cached(audit_members(station_blocks(batch))) as audited:
+            write_table(ingest_errors(audited), f"{folder}/errors/batch={number}")
+            members = usable_members(audited).where(F.isnotnull("codigo_wmo"))
+            table.merge(members, lambda tally: add_to_tally(tally, members, number))
 
     archives = stream_input(spark, source, "station_archives", files_per_batch)
     run_stream(archives, audit, folder, every)

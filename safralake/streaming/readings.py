@@ -16,8 +16,8 @@ from safralake.session import run_together
 from safralake.sources.inputs import stream_input
 from safralake.sources.sinks import write_table
 from safralake.sources.upsert import UpsertTable
-from safralake.storage import materialize, output_folder
-from safralake.streaming.runner import run_stream
+from safralake.storage import output_folder
+from safralake.streaming.runner import cached, run_stream
 
 LATE_AFTER_DAYS = 2
 
@@ -93,9 +93,9 @@ def stream_gauge_watch(
     ).create_if_absent()
 
     def upsert(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch)
         # A tally only ever grows, so the one with the most rows is the newest.
-        table.merge(changed, lambda old: last_per_key(old.union(changed), keys, ["registros"]))
+        with cached(batch) as changed:
+            table.merge(changed, lambda old: last_per_key(old.union(changed), keys, ["registros"]))
 
     run_stream(tallies, upsert, folder, every)
     return table.read()

@@ -1,6 +1,7 @@
-"""Driving a stream through a batch handler."""
+"""Passing a stream through a batch handler."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -28,3 +29,12 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch's rows while a handler reads them several times, and release them after."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

@@ -95,7 +95,7 @@ def test_orphans_and_domain_differences(spark):
     difference = joins.domain_difference(used.dropna(), known)
     assert tuples(difference) == [(2, "unexpected"), (3, "missing")]
     with pytest.raises(quality.DataQualityError, match="outside its dimension"):
-        quality.require_references(used, known, ["k"], "facts")
+        quality.require_foreign_key(used, known, ["k"], "facts")
     with pytest.raises(quality.DataQualityError, match="repeats a key"):
         quality.require_unique(used, ["k"], "facts")
 

@@ -14,7 +14,10 @@ from safralake.plans.insights.panel import municipal_panel
 from safralake.plans.segments.export import segment_export
 from safralake.plans.soil.layers import soil_layers
 from safralake.plans.star import build, facts
+from safralake.plans.star.export import publish_built_star
+from safralake.plans.star.schema import FATO_CLIMA
 from safralake.plans.weather.daily_files import daily_corrections_upsert, daily_files_ingest
+from safralake.sources.database import embedded_database, read_rows
 from safralake.sources.sinks import read_segment
 from tests.support import add_rows, assert_same, oracle, records, run_sql, tuples
 
@@ -167,19 +170,38 @@ def test_a_stopped_build_resumes_with_only_the_absent_tables(spark, small, tmp_p
     assert ("foreign_key",) in tuples(read(spark, edition, "quarantine/fato_clima"), "reason")
 
 
-def test_a_built_star_serves_as_the_source_of_the_panel(spark, tiny, tmp_path):
-    build.star_build(spark, tiny, tmp_path)
+@pytest.fixture(scope="module")
+def built_star(spark, tiny, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("star"))
+    build.star_build(spark, tiny, folder)
+    return folder
+
+
+def test_a_built_star_serves_as_the_source_of_the_panel(spark, tiny, built_star):
     place = itemgetter("codigo_ibge", "ano")
-    from_star = sorted(records(municipal_panel(spark, str(tmp_path))), key=place)
+    from_star = sorted(records(municipal_panel(spark, built_star)), key=place)
     from_raw = sorted(oracle(tiny, "municipal_panel"), key=place)
     assert from_star == [pytest.approx(row, abs=0.02) for row in from_raw]
 
-    code = from_raw[0]["codigo_ibge"]
-    scenarios = {"one": Slice(codigo_ibge=[code], ano=[2019, 2020]), "none": Slice(uf=[])}
-    figures = sliced_kpis(spark, str(tmp_path), scenarios)
+
+def test_callers_choose_their_own_slices(spark, tiny, built_star):
+    place = oracle(tiny, "municipality_dimension")[0]
+    scenarios = {
+        "one": Slice(codigo_ibge=[place["codigo_ibge"]], uf=[place["uf"]], ano=[2019, 2020]),
+        "none": Slice(regiao=["Norte"], classe_solo=["alto"]),
+    }
+    figures = sliced_kpis(spark, built_star, scenarios)
     assert tuples(figures, "scenario", "municipalities") == [("none", 0), ("one", 1)]
 
 
+def test_a_built_star_is_published_to_a_database(spark, built_star):
+    with embedded_database(spark) as database:
+        report = publish_built_star(spark, built_star, database)
+        assert tuples(report, "status") == [("published",)] * 6
+        stored = build.read_star(spark, built_star)["fato_clima"]
+        assert_same(read_rows(spark, database, FATO_CLIMA), stored)
+
+
 def test_changed_inputs_have_another_digest(spark, tiny, tmp_path):
     shutil.copy(f"{tiny}/soil_carbon.parquet", tmp_path)
     names = ["soil_carbon", "land_cover"]
