@@ -84,18 +84,18 @@ def _block_leaders(ends: np.ndarray, salt: int) -> pd.DataFrame:
 def nearest_sources(sources: DataFrame, links: DataFrame, locality: list[Column]) -> DataFrame:
     """The fewest ``hops`` from each reachable ``node`` to a ``source``, the least one on a tie.
 
-    ``sources`` has ``layer`` and ``node``; each layer is searched on its own over the same links.
-    Links that sort together by ``locality`` share a block, which saves passes but never changes
-    the result.
+    ``sources`` puts each ``source`` on a ``node`` of a ``layer``, and each layer is searched on
+    its own over the same links. Links that sort together by ``locality`` share a block, which
+    saves passes but never changes the result.
     """
     blocks = cut_into_slices(links, [*locality, "a", "b"], "block").select("block", "a", "b")
     members = blocks.selectExpr("block AS home", "explode(array(a, b)) AS node")
     members = materialize(members.distinct())
     seams = members.groupBy("node").count().where("count > 1")
     best = materialize(
-        sources.selectExpr(
-            "int(layer)", "bigint(node)", "0 AS hops", "bigint(node) AS source"
-        ).distinct()
+        sources.selectExpr("int(layer)", "bigint(node)", "bigint(source)")
+        .groupBy("layer", "node")
+        .agg(F.lit(0).alias("hops"), F.min("source").alias("source"))
     )
     seeds = best.join(members, "node")
     while True:

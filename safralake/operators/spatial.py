@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from safralake.functions.geometry import bounding_box, polygon_holds, vertices
 from safralake.operators.joins import join_lookup
+from safralake.operators.quality import row_fingerprint
 from safralake.operators.reshape import evaluate_once
 from safralake.storage import materialize
 
@@ -131,3 +132,26 @@ def shared_borders(outlines: DataFrame, key: str) -> DataFrame:
         .where("meetings > 1 OR one_more")
         .select("a", "b", "longitude", "latitude")
     )
+
+
+def border_graph(outlines: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Each outline's stand-ins ``first`` and ``last``, and the borders between all stand-ins.
+
+    Identical outlines all border each other and have the same neighbours, so their least and
+    greatest ``key`` can stand in for any number of them. An outline without copies stands for
+    itself; one with fewer than two distinct vertices has no neighbours and is not listed.
+    """
+    points = vertices("geometry")
+    shapes = outlines.where(F.array_min(points) != F.array_max(points)).withColumn(
+        "shape", F.struct(*row_fingerprint(["geometry"]))
+    )
+    copies = materialize(
+        shapes.groupBy("shape").agg(
+            F.min(key).alias("first"),
+            F.max(key).alias("last"),
+            F.any_value("geometry").alias("geometry"),
+        )
+    )
+    stand_ins = join_lookup(shapes.select(key, "shape").distinct(), copies, ["shape"])
+    kept = copies.selectExpr(f"explode(array_distinct(array(first, last))) AS {key}", "geometry")
+    return stand_ins.select(key, "first", "last"), materialize(shared_borders(kept, key))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from safralake.catalog import job
 from safralake.operators.aggregates import aggregate_levels
 from safralake.operators.joins import resolve_codes
-from safralake.operators.reshape import unpivot_years
+from safralake.operators.reshape import union_all, unpivot_years
 from safralake.operators.trends import correlate_columns
 from safralake.plans.emissions.soy import SLICE_YEARS, read_soy_emissions
 from safralake.plans.star.build import holds_star, read_layer, read_star
@@ -117,10 +117,10 @@ def read_panel(
     """
     gather = _stored_parts if holds_star(spark, source) else _derive_parts
     dimension, *parts = gather(spark, source, facts)
-    panel = municipality_years(dimension, *_PLACE_COLUMNS)
-    for part in parts:
-        panel = panel.join(part, MUNICIPALITY_YEAR, "left")
-    return panel
+    measures = [F.max(name).alias(name) for fact in facts for name in FACT_COLUMNS[fact].values()]
+    side_by_side = union_all(parts).groupBy(*MUNICIPALITY_YEAR).agg(*measures)
+    spine = municipality_years(dimension, *_PLACE_COLUMNS)
+    return spine.join(side_by_side, MUNICIPALITY_YEAR, "left")
 
 
 @job

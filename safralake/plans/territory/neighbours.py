@@ -1,5 +1,7 @@
 """Questions about the network of municipalities that share a border."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from safralake.functions.parsing import parse_municipality_code
 from safralake.operators.graph import connected_components, nearest_sources
 from safralake.operators.joins import join_lookup
 from safralake.operators.quantiles import exact_quantiles
-from safralake.operators.spatial import shared_borders
+from safralake.operators.spatial import border_graph
 from safralake.plans.star.facts import read_crop_fact
 from safralake.plans.territory.boundaries import read_study_boundaries
 from safralake.plans.weather.climate import read_study_site_years
@@ -32,31 +34,37 @@ def station_border_hops(spark: SparkSession, source: str) -> DataFrame:
     Many hops mark a gap in the station network; null means that no chain of borders leads to one.
     """
     boundaries = read_study_boundaries(spark, source)
-
-    def number_municipalities() -> DataFrame:
-        # Nodes rise with the codes, so the least node is also the least code.
-        codes = boundaries.selectExpr("cd_mun AS codigo_ibge").distinct().orderBy("codigo_ibge")
-        return materialize(codes.withColumn("node", F.monotonically_increasing_id()))
+    # Numbers rise with the codes, so the least number is also the least code.
+    codes = boundaries.selectExpr("cd_mun AS codigo_ibge").distinct().orderBy("codigo_ibge")
+    places = materialize(codes.withColumn("number", F.monotonically_increasing_id()))
+    outlines = boundaries.join(places, F.col("cd_mun") == F.col("codigo_ibge"))
 
     def find_hosts() -> DataFrame:
         located = locate_station_years(read_study_site_years(spark, source), boundaries)
         confirmed = located.where("qualidade_geografica = 'ok'")
-        return materialize(confirmed.selectExpr("codigo_ibge", "ano AS layer"))
-
-    def find_borders() -> tuple[DataFrame, DataFrame]:
-        nodes = number_municipalities()
-        outlines = boundaries.join(nodes, F.col("cd_mun") == F.col("codigo_ibge"))
-        return nodes, materialize(shared_borders(outlines, "node"))
+        return materialize(confirmed.selectExpr("codigo_ibge", "ano", "TRUE AS hosts").distinct())
 
-    hosts, (nodes, borders) = run_together(spark, [find_hosts, find_borders])
+    hosts, (stand_ins, borders) = run_together(
+        spark, [find_hosts, partial(border_graph, outlines, "number")]
+    )
+    years = materialize(
+        places.join(stand_ins, "number", "left")
+        .select("*", each_year(STUDY_YEARS))
+        .join(hosts, ["codigo_ibge", "ano"], "left")
+    )
+    # Searches start at a first stand-in and end at a last one, a hop apart among equal outlines.
+    sources = years.where("hosts").selectExpr("ano AS layer", "first AS node", "number AS source")
     locality = [F.floor(F.col("latitude") / _BAND_DEGREES), F.col("longitude")]
-    nearest = nearest_sources(hosts.join(nodes, "codigo_ibge"), borders, locality).join(
-        nodes.selectExpr("codigo_ibge AS source_codigo_ibge", "node AS source"), "source"
+    nearest = (
+        nearest_sources(sources, borders, locality)
+        .join(places, F.col("source") == F.col("number"))
+        .selectExpr("layer AS ano", "node AS last", "hops", "codigo_ibge AS source_code")
     )
-    return (
-        nodes.select("*", each_year(STUDY_YEARS))
-        .join(nearest.withColumnRenamed("layer", "ano"), ["node", "ano"], "left")
-        .select("codigo_ibge", "ano", "hops", "source_codigo_ibge")
+    return years.join(nearest, ["last", "ano"], "left").selectExpr(
+        "codigo_ibge",
+        "ano",
+        "if(hosts, 0, hops) AS hops",
+        "if(hosts, codigo_ibge, source_code) AS source_codigo_ibge",
     )
 
 
@@ -75,19 +83,26 @@ def soy_belts(spark: SparkSession, source: str) -> DataFrame:
         )
         # One median per study year.
         medians = F.broadcast(exact_quantiles(production, ["ano"], "tonnes", {"median": 0.5}))
-        upper_half = production.join(medians, "ano").where("tonnes >= median")
-        return materialize(upper_half.withColumn("node", F.expr(_node("codigo_ibge"))))
+        return production.join(medians, "ano").where("tonnes >= median")
 
-    def find_borders() -> DataFrame:
-        outlines = read_input(spark, source, "municipal_boundaries")
-        coded = outlines.withColumn("code", parse_municipality_code("cd_mun")).dropna(subset="code")
-        return materialize(shared_borders(coded, "code").select("a", "b"))
-
-    members, borders = run_together(spark, [find_members, find_borders])
+    outlines = (
+        read_input(spark, source, "municipal_boundaries")
+        .withColumn("codigo_ibge", parse_municipality_code("cd_mun"))
+        .dropna(subset="codigo_ibge")
+    )
+    upper_half, (stand_ins, borders) = run_together(
+        spark, [find_members, partial(border_graph, outlines, "codigo_ibge")]
+    )
+    members = materialize(
+        upper_half.join(stand_ins, "codigo_ibge", "left").withColumn(
+            "node", F.expr(_node("nvl(first, codigo_ibge)"))
+        )
+    )
+    occupied = members.select("first", "ano", "node").distinct()
     links = (
-        borders.join(members.selectExpr("codigo_ibge AS a", "ano"), "a")
-        .selectExpr(f"{_node('a')} AS a", f"{_node('b')} AS b")
-        .join(members.selectExpr("node AS b"), "b", "left_semi")
+        borders.join(occupied, F.col("a") == F.col("first"))
+        .selectExpr("node AS a", f"{_node('b')} AS b")
+        .join(occupied.selectExpr("node AS b"), "b", "semi")
     )
     labelled = connected_components(members, links)
     belts = labelled.groupBy("component").agg(

@@ -75,6 +75,7 @@ def read_csv_by_name(
     header = F.col("header")
     has_comma = header.contains(",")
     names = F.when(has_comma, csv_fields(header, ",")).otherwise(csv_fields(header, ";"))
+    # Only file names are collected, the same list that Spark holds to plan any scan.
     layouts = (
         _scan_lines(spark, folder)
         .where("split = 0")

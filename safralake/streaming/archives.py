@@ -53,7 +53,7 @@ def stream_archive_audit(
     """
     folder = output_folder(spark, output, "stream_archive_audit")
     table = UpsertTable(
-        spark, f"{folder}/tally", StructType.fromDDL(_TALLY), "pasta", "coalesce(ano, 0)"
+        spark, f"{folder}/tally", StructType.fromDDL(_TALLY), "period", "coalesce(ano, 0)"
     ).create_if_absent()
 
     def audit(batch: DataFrame, number: int) -> None:

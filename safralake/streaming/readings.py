@@ -20,6 +20,10 @@ from safralake.storage import output_folder
 from safralake.streaming.runner import cached, run_stream
 
 LATE_AFTER_DAYS = 2
+_PERIODS = {
+    "month": "year(data) * 100 + month(data)",
+    "day": "year(data) * 10000 + month(data) * 100 + day(data)",
+}
 
 
 @job
@@ -29,17 +33,18 @@ def stream_current_readings(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    partition_by: str = "month",
 ) -> DataFrame:
     """Keep ``readings`` at the latest arrival for each station and hour, and return it.
 
-    The stored table is the only state: a batch is merged into just the months that it touches.
-    Rows without a station, date or hour go to ``set_aside``.
+    The stored table is the only state: a batch is merged into just the partitions that it touches,
+    which are months or, for a large network, days. Rows without a station, date or hour go to
+    ``set_aside``.
     """
     folder = output_folder(spark, output, "stream_current_readings")
     rows = stream_input(spark, source, "weather_hourly", files_per_batch)
-    month = "year(data) * 100 + month(data)"
     table = UpsertTable(
-        spark, f"{folder}/readings", typed_readings(rows).schema, "mes", month
+        spark, f"{folder}/readings", typed_readings(rows).schema, "period", _PERIODS[partition_by]
     ).create_if_absent()
 
     def upsert(batch: DataFrame, number: int) -> None:

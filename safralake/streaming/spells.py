@@ -107,7 +107,7 @@ def stream_rain_spells(
     """
     folder = output_folder(spark, output, "stream_rain_spells")
     table = UpsertTable(
-        spark, f"{folder}/spell_pieces", StructType.fromDDL(_PIECE), "mes", _month_of("hour")
+        spark, f"{folder}/spell_pieces", StructType.fromDDL(_PIECE), "period", _month_of("hour")
     ).create_if_absent()
 
     def extend(hours: DataFrame, _: int) -> None:

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from datetime import date
 from itertools import combinations, product
 
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from safralake.operators.graph import connected_components, nearest_sources
 from safralake.operators.interpolation import Interpolator, Weighting
 from safralake.operators.spatial import join_within, shared_borders
-from tests.support import assert_same, frame, tuples
+from safralake.plans.territory.neighbours import soy_belts, station_border_hops
+from tests.support import assert_same, frame, make_source, oracle, tuples
 
 OUTLINES = "name int, geometry array<array<array<array<double>>>>"
 
@@ -173,9 +175,9 @@ def test_components_span_blocks_and_long_chains(scattered, links):
 
 def test_nearest_sources_equal_a_breadth_first_search(scattered, links):
     sources = {1: [1000, 7, 150, 9999], 2: [1200, 2200, 2202]}
-    seeds = [(layer, node) for layer, nodes in sources.items() for node in nodes]
+    seeds = [(layer, node, node) for layer, nodes in sources.items() for node in nodes]
     nearest = nearest_sources(
-        frame(scattered, "layer int, node long", seeds),
+        frame(scattered, "layer int, node long, source long", seeds),
         frame(scattered, "a long, b long", links),
         [F.col("a")],
     )
@@ -184,3 +186,36 @@ def test_nearest_sources_equal_a_breadth_first_search(scattered, links):
         for layer, nodes in sources.items()
         for node, label in breadth_first(links, nodes).items()
     )
+
+
+@pytest.fixture(scope="module")
+def map_with_copies(tmp_path_factory) -> str:
+    """A row of squares, two of them shared by many codes, and three outlines without extent."""
+    columns = [0, 1, 2, 3, 4, 5, 7] + [2] * 9 + [4] * 9
+    shapes = [[[square(x, 0, 1)]] for x in columns] + [None, [[ring((9, 9))]], [[ring((9, 9))]]]
+    outlines = [
+        {"cd_mun": str(1000100 - n), "nm_mun": "Name", "sigla_uf": "RS", "geometry": shape}
+        for n, shape in enumerate(shapes)
+    ]
+    for outline in outlines[7:12]:
+        outline["sigla_uf"] = "SC"
+    stays = [(2019, 0.5, "RS"), (2020, 2.5, "SC"), (2021, 2.5, "SC"), (2021, 3.5, "RS")]
+    daily = [
+        {"codigo_wmo": str(x), "data": date(year, 1, 1), "uf": state, "regiao": "S"}
+        | {"longitude": x, "latitude": 0.5}
+        for year, x, state in stays
+    ]
+    draw = random.Random(9)
+    lines = ["Variável - Quantidade produzida"] + [
+        ";".join([row["cd_mun"], "Name (RS)", *draw.choices("123", k=14)]) for row in outlines
+    ]
+    report = [{"arquivo": "a", "linha": n, "texto": line} for n, line in enumerate(lines)]
+    folder = tmp_path_factory.mktemp("map")
+    return make_source(
+        folder, municipal_boundaries=outlines, weather_daily=daily, crop_report=report
+    )
+
+
+@pytest.mark.parametrize("job", [soy_belts, station_border_hops])
+def test_identical_outlines_count_as_neighbours_of_each_other(spark, map_with_copies, job):
+    assert_same(job(spark, map_with_copies), oracle(map_with_copies, job.__name__))
