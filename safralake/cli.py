@@ -10,6 +10,7 @@ from safralake.catalog import Job, all_jobs
 from safralake.session import build_session
 from safralake.sources.database import Database
 from safralake.sources.sinks import write_table
+from safralake.storage import exists
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -30,7 +31,7 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("job", choices=names, metavar="job")
     run.add_argument("source", help="folder with the raw inputs")
     run.add_argument("--output", help="folder for the tables that the job stores")
-    run.add_argument("--save", metavar="PATH", help="write the result here instead of showing it")
+    run.add_argument("--save", metavar="PATH", help="write the result to this new folder")
     run.add_argument("--save-format", choices=["parquet", "csv"], default="parquet")
     run.add_argument(
         "--option",
@@ -83,7 +84,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _job_options(arguments)
     if unknown := sorted(options.keys() - _defaults(job).keys()):
         parser.error(f"{arguments.job} takes no {', '.join(unknown)}")
-    result = job(build_session(arguments.master), arguments.source.rstrip("/"), **options)
+    spark = build_session(arguments.master)
+    if arguments.save and exists(spark, arguments.save):
+        parser.error(f"{arguments.save} already exists")
+    result = job(spark, arguments.source.rstrip("/"), **options)
     if arguments.save:
         write_table(result, arguments.save, file_format=arguments.save_format)
     else:

@@ -58,19 +58,13 @@ def histogram(df: DataFrame, keys: Sequence[str], value: str, width: int) -> Dat
     return bins.agg(F.count("*").alias("row_count"))
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row that sorts first by ``order`` for each key; the other columns break ties."""
-    return _extreme_per_key(df, keys, order, F.min)
-
-
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row that sorts last by ``order`` for each key; null sorts before any value."""
-    return _extreme_per_key(df, keys, order, F.max)
+    """The whole row that sorts last by ``order`` for each key.
 
-
-def _extreme_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+    Null sorts before any value, and the other columns break ties.
+    """
     others = [name for name in df.columns if name not in (*keys, *order)]
-    winners = df.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_row"))
+    winners = df.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row"))
     return winners.selectExpr(
         *(f"`{name}`" if name in keys else f"_row.`{name}`" for name in df.columns)
     )

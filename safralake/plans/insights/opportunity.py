@@ -1,36 +1,20 @@
-"""Where decarbonisation work promises most: the blended index, the climate and the soil.
+"""The opportunity index: where decarbonisation work promises most.
 
-These indicators set priorities for a closer look. They do not certify eligibility for credits.
+It sets priorities for a closer look. It does not certify eligibility for carbon credits.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safralake.catalog import job
-from safralake.functions.parsing import parse_municipality_code
-from safralake.operators.aggregates import aggregate_levels, first_per_key, last_per_key
-from safralake.operators.joins import join_lookup
-from safralake.operators.ordering import rank, value_places
-from safralake.operators.quantiles import exact_quantiles, tercile_cuts, tercile_label
-from safralake.operators.scoring import Pillar, Tolerance, blend_pillars, pillar_ranges
+from safralake.operators.quantiles import tercile_cuts, tercile_label
+from safralake.operators.scoring import Pillar, blend_pillars, pillar_ranges
 from safralake.plans.insights.kpis import Slice
 from safralake.plans.insights.panel import read_panel
 from safralake.plans.insights.production import with_soil_class
-from safralake.plans.star.climate import (
-    CLIMATE_COLUMNS,
-    StationNetwork,
-    build_climate_fact,
-    station_network,
-)
-from safralake.plans.star.facts import MUNICIPALITY_YEAR, read_crop_fact
-from safralake.plans.territory.boundaries import read_study_boundaries
-from safralake.plans.territory.cover import read_study_cover
-from safralake.plans.territory.dimension import read_dimension
-from safralake.plans.weather.climate import read_study_site_years, station_values
-from safralake.session import run_together
+from safralake.plans.star.facts import MUNICIPALITY_YEAR
 from safralake.storage import materialize
 
 # Emissions enter as a total: per tonne or per hectare they would only repeat the yield.
@@ -43,16 +27,6 @@ PILLARS = (
 )
 CLASSES = ("baixa", "media", "alta")
 
-# Rules of thumb for rain-fed soy, on annual values: mm of rain, mean °C and mean % humidity.
-SOY_CLIMATE = {
-    "precipitacao_anual_mm": Tolerance(450, 1400, 1800, 3000),
-    "temperatura_media_anual_c": Tolerance(10, 22, 26, 38),
-    "umidade_media_anual_pct": Tolerance(30, 65, 75, 100),
-}
-MIN_RAIN_DAYS = 180
-FAVOURABLE_FROM = {"alta": 95.0, "media": 85.0}
-CO2_PER_CARBON = 44 / 12
-
 
 def score_opportunities(producers: DataFrame, pillars: Sequence[Pillar] = PILLARS) -> DataFrame:
     """Score and class stored panel rows against the other rows of their year."""
@@ -81,118 +55,3 @@ def opportunity_index(
     producers = panel.where((F.col("producao_t") > 0) & within.condition())
     needed = producers.select(*MUNICIPALITY_YEAR, *(pillar.column for pillar in pillars))
     return score_opportunities(materialize(needed), pillars)
-
-
-def _read_full_year_network(spark: SparkSession, source: str) -> StationNetwork:
-    """The station network with rain scaled up from the measured days to a whole year.
-
-    A plain total would rate every short record as a drought. Gauges with too few days, or with
-    no rain at all, are left out.
-    """
-    sites = read_study_site_years(spark, source)
-    credible = f"rain_days >= {MIN_RAIN_DAYS} AND precipitacao > 0"
-    yearly_rain = F.expr(f"if({credible}, precipitacao / rain_days * 365.25, NULL)")
-    stations = station_values(sites).withColumn("precipitacao", yearly_rain)
-    return station_network(sites, stations, read_study_boundaries(spark, source))
-
-
-@job
-def climate_favourability(
-    spark: SparkSession, source: str, tolerances: Mapping[str, Tolerance] = SOY_CLIMATE
-) -> DataFrame:
-    """Rate and rank the climate of every region, state and municipality for soy, from 0 to 100.
-
-    A year scores the geometric mean of how well its rain, temperature and humidity suit the crop,
-    so that one hostile factor cannot be offset by the others. A place's ``score`` is the mean of
-    its rated municipality-years and ``worst_score`` the least. ``observed_pct`` tells how many of
-    them rest on a rain gauge of their own. Places without any rated year have no score.
-    """
-    dimension, network = run_together(
-        spark, [partial(read, spark, source) for read in (read_dimension, _read_full_year_network)]
-    )
-    climate = build_climate_fact(dimension, network)
-    fits = F.array(*(limits.suitability(name) for name, limits in tolerances.items()))
-    product = F.aggregate(fits, F.lit(1.0), lambda so_far, fit: so_far * fit)
-    years = climate.withColumn("score", F.pow(product, 1 / len(tolerances)) * 100)
-    place = ["regiao", "uf", "codigo_ibge", "municipio"]
-    figures = {
-        "rated_years": "count(score)",
-        **{name: f"avg({name})" for name in CLIMATE_COLUMNS.values()},
-        "observed_pct": "100 * avg(nvl2(score, int(origem_precipitacao = 'observado'), NULL))",
-        "worst_score": "min(score)",
-        "score": "round(avg(score), 6)",
-    }
-    places = materialize(
-        aggregate_levels(
-            years.join(dimension, "codigo_ibge"),
-            {"region": place[:1], "state": place[:2], "municipality": place},
-            [F.expr(sql).alias(name) for name, sql in figures.items()],
-        )
-    )
-    label = (
-        F.when(F.col("score") >= FAVOURABLE_FROM["alta"], "alta")
-        .when(F.col("score") >= FAVOURABLE_FROM["media"], "media")
-        .when(F.isnotnull("score"), "baixa")
-    )
-    positions = value_places(places, ["level"], "score", {"position": rank()})
-    return places.join(positions, ["level", "score"], "left").select(
-        "level", *place, *figures, label.alias("classe"), "position"
-    )
-
-
-def _main_biome_and_soy_area(cover: DataFrame) -> tuple[DataFrame, DataFrame]:
-    coded = cover.withColumn("codigo_ibge", parse_municipality_code("codigo_ibge"))
-    by_biome = materialize(
-        coded.groupBy(*MUNICIPALITY_YEAR, "bioma").agg(
-            F.sum("area_ha").alias("area_ha"),
-            F.expr("sum(area_ha) FILTER (WHERE subclasse = 'Soja') AS soy_ha"),
-        )
-    )
-    extents = (
-        by_biome.where("bioma IS NOT NULL AND area_ha > 0")
-        .groupBy("codigo_ibge", "bioma")
-        .agg((-F.sum("area_ha")).alias("smallness"))
-    )
-    biomes = first_per_key(extents, ["codigo_ibge"], ["smallness"]).drop("smallness")
-    return biomes, by_biome.groupBy(*MUNICIPALITY_YEAR).agg(F.sum("soy_ha").alias("soy_ha"))
-
-
-@job
-def soil_carbon_potential(spark: SparkSession, source: str, attainable: float = 0.9) -> DataFrame:
-    """How much more carbon each soy municipality's soy land could hold.
-
-    The stock that is within reach is taken to be the ``attainable`` quantile among the soy
-    municipalities of the same main biome; those without a known biome form a group of their own.
-    The gap to it, in the latest year with both production and a positive stock, is multiplied by
-    the planted area, or by the mapped soy area where none was reported. This is a ceiling for
-    comparing places, not a yearly rate.
-    """
-    grown = read_crop_fact(spark, source).where("quantidade_produzida_t > 0").selectExpr(
-        *MUNICIPALITY_YEAR,
-        "area_plantada_ha",
-        "if(carbono_solo_t_ha > 0, carbono_solo_t_ha, NULL) AS carbono_solo_t_ha",
-        "carbono_solo_t_ha > 0 IS TRUE AS measured",
-    )
-    biomes, mapped = _main_biome_and_soy_area(read_study_cover(spark, source))
-    stocks = materialize(
-        last_per_key(grown, ["codigo_ibge"], ["measured", "ano"])
-        .join(biomes, "codigo_ibge", "left")
-        .join(mapped, MUNICIPALITY_YEAR, "left")
-    )
-    targets = exact_quantiles(
-        stocks, ["bioma"], "carbono_solo_t_ha", {"carbono_atingivel_t_ha": attainable}
-    )
-    gap = "greatest(carbono_atingivel_t_ha, carbono_solo_t_ha) - carbono_solo_t_ha"
-    return (
-        join_lookup(stocks, targets, ["bioma"], "left")
-        .selectExpr(
-            *MUNICIPALITY_YEAR,
-            "bioma",
-            "if(area_plantada_ha > 0, area_plantada_ha, soy_ha) AS area_soja_ha",
-            "carbono_solo_t_ha",
-            "carbono_atingivel_t_ha",
-            f"{gap} AS potencial_t_ha",
-        )
-        .withColumn("potencial_carbono_t", F.col("potencial_t_ha") * F.col("area_soja_ha"))
-        .withColumn("potencial_co2e_t", F.col("potencial_carbono_t") * CO2_PER_CARBON)
-    )

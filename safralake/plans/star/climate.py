@@ -3,7 +3,7 @@
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safralake.catalog import job
@@ -91,35 +91,38 @@ def centroid_estimates(dimension: DataFrame, interpolator: Interpolator) -> Data
     return estimates.withColumnRenamed("target", "codigo_ibge")
 
 
+def _observed_or_interpolated(variable: str) -> dict[str, Column]:
+    """A variable's value, origin, station counts and score; an observation takes precedence."""
+    observed, estimate = F.col(f"observed_{variable}"), F.col(f"estimated_{variable}")
+    is_observed, is_estimated = observed["stations"] > 0, estimate["stations"] > 0
+    well_supported = (estimate["stations"] >= WELL_SUPPORTED_STATIONS) & (
+        estimate["nearest_km"] <= WELL_SUPPORTED_KM
+    )
+    score = F.when(is_observed, 3).when(well_supported, 2).when(is_estimated, 1).otherwise(0)
+    return {
+        CLIMATE_COLUMNS[variable]: F.coalesce(observed["value"], estimate["value"]),
+        f"origem_{variable}": F.when(is_observed, "observado").when(is_estimated, "interpolado"),
+        f"numero_estacoes_observadas_{variable}": F.when(is_observed, observed["stations"]),
+        f"numero_estacoes_idw_{variable}": F.when(observed["value"].isNull(), estimate["stations"]),
+        f"score_{variable}": score,
+    }
+
+
 def build_climate_fact(dimension: DataFrame, network: StationNetwork) -> DataFrame:
     """One row per municipality and study year; each variable picks its own origin."""
-    interpolated = (
-        centroid_estimates(dimension, network.interpolator)
-        .groupBy(*MUNICIPALITY_YEAR)
-        .agg(
-            *(
-                F.expr(f"max({figure}) FILTER (WHERE variable = '{name}') AS idw_{figure}_{name}")
-                for name in CLIMATE_VARIABLES
-                for figure in ("value", "stations", "nearest_km")
-            )
+
+    def estimate_of(variable: str) -> Column:
+        figures = (
+            f"max({figure}) FILTER (WHERE variable = '{variable}') AS {figure}"
+            for figure in ("value", "stations", "nearest_km")
         )
-    )
+        return F.expr(f"struct({', '.join(figures)}) AS estimated_{variable}")
+
+    estimates = centroid_estimates(dimension, network.interpolator)
+    interpolated = estimates.groupBy(*MUNICIPALITY_YEAR).agg(*map(estimate_of, CLIMATE_VARIABLES))
     chosen = {}
-    for name, column in CLIMATE_COLUMNS.items():
-        seen, estimated = f"observed_{name}.stations > 0", f"idw_stations_{name} > 0"
-        supported = (
-            f"idw_stations_{name} >= {WELL_SUPPORTED_STATIONS} "
-            f"AND idw_nearest_km_{name} <= {WELL_SUPPORTED_KM}"
-        )
-        chosen |= {
-            column: f"coalesce(observed_{name}.value, idw_value_{name})",
-            f"origem_{name}": f"CASE WHEN {seen} THEN 'observado' WHEN {estimated} "
-            "THEN 'interpolado' END",
-            f"numero_estacoes_observadas_{name}": f"if({seen}, observed_{name}.stations, NULL)",
-            f"numero_estacoes_idw_{name}": f"if({seen}, NULL, idw_stations_{name})",
-            f"score_{name}": f"CASE WHEN {seen} THEN 3 WHEN {supported} THEN 2 "
-            f"WHEN {estimated} THEN 1 ELSE 0 END",
-        }
+    for variable in CLIMATE_VARIABLES:
+        chosen |= _observed_or_interpolated(variable)
     score = F.least(*(f"score_{name}" for name in CLIMATE_VARIABLES))
     origins = F.array_distinct(F.array(*(f"origem_{name}" for name in CLIMATE_VARIABLES)))
     kind = F.when(F.size(origins) > 1, "misto").otherwise(F.coalesce(origins[0], F.lit("sem_dado")))
@@ -127,7 +130,7 @@ def build_climate_fact(dimension: DataFrame, network: StationNetwork) -> DataFra
         municipality_years(dimension)
         .join(network.observed, MUNICIPALITY_YEAR, "left")
         .join(interpolated, MUNICIPALITY_YEAR, "left")
-        .withColumns({name: F.expr(sql) for name, sql in chosen.items()})
+        .withColumns(chosen)
         .withColumns(
             {
                 "score_qualidade_climatica": score,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from safralake.functions.text import empty_to_null
-from safralake.storage import exists, rename
+from safralake.storage import child_names, exists, rename
 
 _CSV_DIALECT = {
     "header": True,
@@ -29,6 +29,14 @@ def read_table(
     return stored if stored.columns == schema.names else stored.select(*schema.names)
 
 
+def _is_replaceable(spark: SparkSession, path: str) -> bool:
+    """Whether the path is free, or holds a table that Spark wrote or began to write."""
+    return exists(spark, f"{path}/_SUCCESS") or all(
+        name.startswith(("_", ".spark-staging", "part-")) or "=" in name
+        for name in child_names(spark, path)
+    )
+
+
 def write_table(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
@@ -36,6 +44,8 @@ def write_table(
 
     Each task writes its own share of every partition, so a large partition is no bottleneck.
     """
+    if not _is_replaceable(df.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that are not an earlier table")
     df.write.save(
         path, file_format, "overwrite", list(partition_by) or None, **_WRITE_OPTIONS[file_format]
     )

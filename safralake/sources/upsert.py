@@ -33,6 +33,8 @@ class UpsertTable:
         note = f"{self.path}/_layout.json"
         layout = {"columns": self.schema.simpleString(), self.partition: self.rule}
         if not exists(self.spark, note):
+            if any(not name.startswith("_") for name in child_names(self.spark, self.path)):
+                raise FileExistsError(f"{self.path} holds files that are not this table")
             write_note(self.spark, note, json.dumps(layout))
         elif json.loads(read_note(self.spark, note)) != layout:
             raise ValueError(f"{self.path} holds a table of another layout than {layout}")
@@ -67,6 +69,7 @@ class UpsertTable:
         new_rows.write.partitionBy(self.partition).parquet(staged)
         write_note(self.spark, f"{staged}/_PENDING", json.dumps(sorted(replaced)))
         self._swap_in(staged)
+        # Only the copy that this very call made is removed.
         location = self.spark._jvm.org.apache.hadoop.fs.Path(staged)
         location.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(location, True)
 

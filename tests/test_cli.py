@@ -17,9 +17,12 @@ def test_describe_shows_the_options(capsys):
     assert "k = 20" in capsys.readouterr().out
 
 
-def test_a_job_runs_with_options_and_saves_its_result(spark, tiny, tmp_path):
-    main(["run", "wettest_days", tiny, "--option", "k=3", "--save", str(tmp_path)])
-    assert spark.read.parquet(str(tmp_path)).count() == 3
+def test_a_job_runs_with_options_and_saves_its_result_to_a_new_folder(spark, tiny, tmp_path):
+    command = ["run", "wettest_days", tiny, "--option", "k=3", "--save", f"{tmp_path}/days"]
+    main(command)
+    assert spark.read.parquet(f"{tmp_path}/days").count() == 3
+    with pytest.raises(SystemExit):
+        main(command)
 
 
 def test_an_option_that_the_job_lacks_is_refused(tiny, capsys):

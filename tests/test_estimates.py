@@ -13,7 +13,8 @@ from safralake.domain import STUDY_STATES
 from safralake.oracles import duckdb_query
 from safralake.plans.emissions.history import soy_total_regression
 from safralake.plans.insights import models
-from safralake.plans.insights.opportunity import PILLARS, climate_favourability
+from safralake.plans.insights.favourability import climate_favourability
+from safralake.plans.insights.opportunity import PILLARS
 from safralake.plans.insights.panel import read_panel
 from safralake.plans.territory.boundaries import boundary_sample
 from safralake.plans.weather.hourly import approx_weather_quantiles

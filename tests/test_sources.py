@@ -129,6 +129,16 @@ def test_tables_come_back_exactly_and_replace_earlier_output(spark, tmp_path, fi
     assert_same(write_table(table, str(tmp_path), ["ano"], file_format), table)
 
 
+def test_a_folder_with_other_files_is_never_taken_over(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not a table")
+    rows = spark.range(1)
+    with pytest.raises(FileExistsError):
+        write_table(rows, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        UpsertTable(spark, str(tmp_path), rows.schema, "part", "0").create_if_absent()
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_each_segment_can_be_read_alone_under_its_exact_value(spark, tmp_path):
     values = ["Mata Atlântica", "mata atlântica", "a/b=c%", "2019", "é" * 300, "none", "", None]
     rows = frame(spark, "n int, v string", enumerate(values))
