@@ -55,7 +55,7 @@ def segment_export(spark: SparkSession, source: str, output: str | None = None)
 
     stored = run_together(spark, [partial(export, name) for name in SEGMENTATIONS])
     manifest = [
-        {"segmentation": name, "source": table, "criterion": criterion, "read_from": source}
+        {"segmentation": name, "source": table, "criterion": criterion, "read_from": str(source)}
         for name, (table, criterion) in SEGMENTATIONS.items()
     ]
     listing = spark.createDataFrame(pa.Table.from_pylist(manifest)).coalesce(1)

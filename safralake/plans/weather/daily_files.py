@@ -130,7 +130,7 @@ def daily_corrections_upsert(
     def store_daily_once() -> None:
         if not exists(spark, f"{table.path}/_SEEDED"):
             table.merge(daily, lambda _: daily)
-            write_note(spark, f"{table.path}/_SEEDED", source)
+            write_note(spark, f"{table.path}/_SEEDED", str(source))
 
     def read_corrections() -> DataFrame:
         rows = materialize(stack_daily_files(read_input(spark, source, "station_day_files")))
