@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from safralake.functions.geometry import KM_PER_DEGREE, distance_km
@@ -43,12 +43,12 @@ class Interpolator:
         self._layers, self._variables, self._weighting = list(layers), list(variables), weighting
         # One more than is used, so that a search may also leave one station out.
         enough = weighting.neighbours + 1
+        bits = (f"if(`{name}` IS NULL, 0, {1 << bit})" for bit, name in enumerate(variables))
+        equipped = located(stations).withColumn("sensors", F.expr(" + ".join(bits)))
         # Of many stations on one spot with the same sensors, only the first few can be chosen.
-        spot = [*layers, "longitude", "latitude", *map(F.isnull, variables)]
-        eligible = top_k_per_group(located(stations), spot, ["station"], enough)
-        self._stations = materialize(
-            eligible.select("station", *layers, "longitude", "latitude", *variables)
-        )
+        spot = [*layers, "longitude", "latitude", "sensors"]
+        eligible = top_k_per_group(equipped.where("sensors > 0"), spot, ["station"], enough)
+        self._stations = materialize(eligible.select("station", *spot, *variables))
         self._dense_levels = _levels_up_to(weighting.radius_km / _CELL_DIAGONAL_KM)
         self._dense_cells = materialize(
             in_grid_cells(self._stations, self._dense_levels)
@@ -61,35 +61,50 @@ class Interpolator:
     def estimate(self, targets: DataFrame, leave_one_out: bool = False) -> DataFrame:
         """Estimate each variable at each target from the nearest stations that measured it.
 
-        ``targets`` has one row per ``target`` and layer, with coordinates. The result has
-        ``variable``, ``value``, ``stations`` and ``nearest_km`` wherever a station is in range.
+        ``targets`` has one row per ``target`` and layer, with coordinates. Those with a station in
+        range get ``estimated_<variable>``: a struct of ``value``, ``stations`` and ``nearest_km``.
         Ties go to the least station, and a station right on the target is used alone. With
         ``leave_one_out`` a target ignores the station of its own name.
         """
-        weighting, keys = self._weighting, ["target", *self._layers, "variable"]
+        weights = {f"weight_{name}": self._weight(name) for name in self._variables}
+        estimates = [
+            F.expr(
+                f"""struct(sum(weight_{name} * {name}) / sum(weight_{name}) AS value,
+                           int(count(weight_{name})) AS stations,
+                           min(nvl2({name}, km, NULL)) AS nearest_km) AS estimated_{name}"""
+            )
+            for name in self._variables
+        ]
+        weighted = self._shortlist(targets, leave_one_out).withColumns(weights)
+        return weighted.groupBy("target", *self._layers).agg(*estimates)
+
+    def _shortlist(self, targets: DataFrame, leave_one_out: bool) -> DataFrame:
+        """Each target's nearest stations for every set of sensors, with their distance ``km``.
+
+        The nearest stations of any one variable are among these, and there are only a few.
+        """
         searches = _with_search_box(self._with_reach(located(targets)))
-        levels = _levels_up_to(2 * weighting.radius_km / KM_PER_DEGREE)
+        levels = _levels_up_to(2 * self._weighting.radius_km / KM_PER_DEGREE)
         candidates = join_boxes(self._stations, searches, self._layers, levels)
         if leave_one_out:
             candidates = candidates.where("target != station")
         ends = map(F.col, ("target_latitude", "target_longitude", "latitude", "longitude"))
-        measured = ", ".join(f"'{name}', `{name}`" for name in self._variables)
-        readings = (
-            evaluate_once(candidates, "km", distance_km(*ends))
-            .where("km <= reach_km")
-            .selectExpr("*", f"stack({len(self._variables)}, {measured}) AS (variable, value)")
-            .where("value IS NOT NULL")
-        )
-        used = (
-            top_k_per_group(readings, keys, ["km", "station"], weighting.neighbours)
-            .withColumn("nearest_km", F.min("km").over(Window.partitionBy(*keys)))
-            .where("nearest_km > 0 OR position = 1")
+        in_reach = evaluate_once(candidates, "km", distance_km(*ends)).where("km <= reach_km")
+        search = ["target", *self._layers, "sensors"]
+        return top_k_per_group(in_reach, search, ["km", "station"], self._weighting.neighbours)
+
+    def _weight(self, variable: str) -> Column:
+        """A shortlisted station's weight for one variable; null if the station is not used."""
+        nearer = (
+            Window.partitionBy("target", *self._layers)
+            .orderBy("km", "station")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        weight = f"if(km = 0, 1, pow(nearest_km / km, {weighting.power}))"
-        return used.groupBy(*keys).agg(
-            F.expr(f"sum({weight} * value) / sum({weight}) AS value"),
-            F.expr("int(count(*)) AS stations"),
-            F.expr("min(km) AS nearest_km"),
+        km = F.expr(f"nvl2({variable}, km, NULL)")
+        place, nearest_km = F.count(km).over(nearer), F.min(km).over(nearer)
+        return F.when((km == 0) & (place == 1), 1.0).when(
+            (nearest_km > 0) & (place <= self._weighting.neighbours),
+            F.pow(nearest_km / km, self._weighting.power),
         )
 
     def _with_reach(self, targets: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def read_station_network(
 
 
 def centroid_estimates(dimension: DataFrame, interpolator: Interpolator) -> DataFrame:
-    """Interpolated climate at each centroid that has a station in range, per year and variable."""
+    """Interpolated climate at each centroid that has a station in range, per year."""
     centroids = municipality_years(dimension, "longitude", "latitude")
     estimates = interpolator.estimate(centroids.withColumnRenamed("codigo_ibge", "target"))
     return estimates.withColumnRenamed("target", "codigo_ibge")
@@ -110,16 +110,7 @@ def _observed_or_interpolated(variable: str) -> dict[str, Column]:
 
 def build_climate_fact(dimension: DataFrame, network: StationNetwork) -> DataFrame:
     """One row per municipality and study year; each variable picks its own origin."""
-
-    def estimate_of(variable: str) -> Column:
-        figures = (
-            f"max({figure}) FILTER (WHERE variable = '{variable}') AS {figure}"
-            for figure in ("value", "stations", "nearest_km")
-        )
-        return F.expr(f"struct({', '.join(figures)}) AS estimated_{variable}")
-
-    estimates = centroid_estimates(dimension, network.interpolator)
-    interpolated = estimates.groupBy(*MUNICIPALITY_YEAR).agg(*map(estimate_of, CLIMATE_VARIABLES))
+    interpolated = centroid_estimates(dimension, network.interpolator)
     chosen = {}
     for variable in CLIMATE_VARIABLES:
         chosen |= _observed_or_interpolated(variable)
@@ -188,13 +179,18 @@ def idw_climate_estimates(
     dimension, interpolator = run_together(
         spark, [partial(read_dimension, spark, source), index_stations]
     )
-    keys = [*MUNICIPALITY_YEAR, "variable"]
+    estimates = [F.col(f"estimated_{name}").alias(name) for name in CLIMATE_VARIABLES]
     return (
         municipality_years(dimension)
-        .withColumn("variable", F.explode(F.lit(CLIMATE_VARIABLES)))
-        .join(centroid_estimates(dimension, interpolator), keys, "left")
-        .fillna({"stations": 0})
-        .withColumnsRenamed({"variable": "variavel", "value": "valor"})
+        .join(centroid_estimates(dimension, interpolator), MUNICIPALITY_YEAR, "left")
+        .unpivot(MUNICIPALITY_YEAR, estimates, "variavel", "estimate")
+        .selectExpr(
+            *MUNICIPALITY_YEAR,
+            "variavel",
+            "estimate.value AS valor",
+            "nvl(estimate.stations, 0) AS stations",
+            "estimate.nearest_km",
+        )
     )
 
 

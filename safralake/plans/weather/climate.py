@@ -95,15 +95,19 @@ def idw_holdout_error(
     targets = stations.withColumnRenamed("station", "target")
     interpolator = Interpolator(stations, ["ano"], CLIMATE_VARIABLES, weighting)
     estimates = interpolator.estimate(targets, leave_one_out=True)
-    error = F.col("value") - F.col("measured")
+    trials = [
+        F.expr(f"struct({name} AS measured, estimated_{name}.value - {name} AS error)").alias(name)
+        for name in CLIMATE_VARIABLES
+    ]
+    error = F.col("trial.error")
     return (
-        targets.unpivot(["target", "ano"], CLIMATE_VARIABLES, "variable", "measured")
-        .where(F.isnotnull("measured"))
-        .join(estimates, ["target", "ano", "variable"], "left")
-        .groupBy("ano", F.col("variable").alias("variavel"))
+        targets.join(estimates, ["target", "ano"], "left")
+        .unpivot("ano", trials, "variavel", "trial")
+        .where("trial.measured IS NOT NULL")
+        .groupBy("ano", "variavel")
         .agg(
             F.count("*").alias("stations"),
-            F.count("value").alias("estimated"),
+            F.count(error).alias("estimated"),
             F.avg(F.abs(error)).alias("mae"),
             F.sqrt(F.avg(error * error)).alias("rmse"),
         )

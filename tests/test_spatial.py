@@ -129,10 +129,14 @@ def test_interpolation_equals_brute_force_at_any_density(scattered, weighting, l
         ["u", "v"],
         weighting,
     )
-    assert_same(
-        interpolator.estimate(frame(scattered, f"target int, {position}", targets), leave_one_out),
-        list(brute_force_idw(targets, stations, weighting, leave_one_out)),
+    found = (
+        interpolator.estimate(frame(scattered, f"target int, {position}", targets), leave_one_out)
+        .withColumnsRenamed({"estimated_u": "u", "estimated_v": "v"})
+        .unpivot(["target", "ano"], None, "variable", "estimate")
+        .select("target", "ano", "variable", "estimate.*")
+        .where("stations > 0")
     )
+    assert_same(found, list(brute_force_idw(targets, stations, weighting, leave_one_out)))
 
 
 @pytest.fixture(scope="module")
