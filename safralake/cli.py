@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import os
 from collections.abc import Sequence
 
@@ -84,6 +85,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _job_options(arguments)
     if unknown := sorted(options.keys() - _defaults(job).keys()):
         parser.error(f"{arguments.job} takes no {', '.join(unknown)}")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("safralake").setLevel(logging.INFO)
     spark = build_session(arguments.master)
     if arguments.save and exists(spark, arguments.save):
         parser.error(f"{arguments.save} already exists")

@@ -1,13 +1,14 @@
 """The whole flow from the raw sources to a stored, checked star schema.
 
-An output folder holds one edition per state of the inputs::
+An output folder holds one edition per library version and state of the inputs::
 
-    edition-<digest>/layers/<name>       cleaned inputs
-    edition-<digest>/star/<table>        rows that pass every constraint
-    edition-<digest>/quarantine/<table>  the other rows, with their reason
-    _finished/<number>                   names the editions that are complete, in order
+    edition-<id>/layers/<name>       cleaned inputs
+    edition-<id>/star/<table>        rows that pass every constraint
+    edition-<id>/quarantine/<table>  the other rows, with their reason
+    _finished/<number>               names the editions that are complete, in order
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -15,6 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from safralake import __version__
 from safralake.catalog import job
 from safralake.operators.constraints import Table, check_cells, check_foreign_key, with_reason
 from safralake.operators.quality import require_unique
@@ -33,6 +35,8 @@ from safralake.sources.inputs import input_digest, read_input
 from safralake.sources.sinks import is_published, publish_table, read_table, write_table
 from safralake.storage import child_names, materialize, output_folder, read_note, write_note
 
+logger = logging.getLogger(__name__)
+
 STAR_TABLES = (schema.DIM_MUNICIPIO, schema.DIM_TEMPO, *schema.FACTS)
 _INPUTS = (
     "municipal_boundaries",
@@ -54,6 +58,7 @@ class _Edition:
     folder: str
 
     def layer(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A cleaned layer as stored, built first if it is absent."""
         path = f"{self.folder}/layers/{name}"
         if is_published(self.spark, path):
             return self.spark.read.parquet(path)
@@ -68,6 +73,7 @@ class _Edition:
         """Build, check and publish a table, not before ``after`` has returned."""
         path, quarantine = self.star_path(table), f"{self.folder}/quarantine/{table.name}"
         if is_published(self.spark, path):
+            logger.info("%s is already published", table.name)
             return
         built = build().selectExpr("*", f"struct({', '.join(table.columns)}) AS as_built")
         checked = check_cells(built, table, keep=["as_built"])
@@ -90,6 +96,7 @@ class _Edition:
         )
         # The table comes last: once it is there, everything about it is done.
         publish_table(sound, path)
+        logger.info("Published %s", table.name)
 
     def star_path(self, table: Table) -> str:
         return f"{self.folder}/star/{table.name}"
@@ -98,9 +105,13 @@ class _Edition:
         return read_table(self.spark, self.star_path(table), table.schema)
 
     def summary(self) -> DataFrame:
-        files = self.spark.read.schema("codigo_ibge int").parquet(
-            f"{self.folder}/star/*", f"{self.folder}/quarantine/*"
-        )
+        """Rows per table, counted from the stored and the quarantined files in one scan."""
+        folders = [
+            f"{self.folder}/{side}/{table.name}"
+            for side in ("star", "quarantine")
+            for table in STAR_TABLES
+        ]
+        files = self.spark.read.schema("codigo_ibge int").parquet(*folders)
         rows = files.withColumn("path", F.split("_metadata.file_path", "/")).selectExpr(
             "element_at(path, -2) AS tabela",
             "element_at(path, -3) = 'star' AS stored",
@@ -176,7 +187,7 @@ def star_build(
     Read the result with :func:`read_star`, or name a ``catalog_database`` to register it for SQL.
     """
     folder = output_folder(spark, output, "star_build")
-    edition_name = f"edition-{input_digest(spark, source, _INPUTS)}"
+    edition_name = f"edition-{__version__}-{input_digest(spark, source, _INPUTS)}"
     edition = _Edition(spark, f"{folder}/{edition_name}")
     _build_tables(spark, source, edition)
     finished = _finished_builds(spark, folder)

@@ -3,12 +3,15 @@
 Paths go through Hadoop's file-system API, so local folders, HDFS and object stores work alike.
 """
 
+import logging
 import tempfile
 import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 _CHECKPOINT_SETUP = threading.Lock()
 
 
@@ -36,7 +39,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """Where a job writes: the caller's folder, or a new shared one if the caller names none."""
-    return str(output).rstrip("/") if output else new_folder(spark, job)
+    folder = str(output).rstrip("/") if output else new_folder(spark, job)
+    logger.info("%s writes to %s", job, folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
