@@ -27,7 +27,8 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 def strip_bom(text: ColumnOrName) -> Column:
     """Drop a leading byte-order mark."""
-    return F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))
+    text = as_column(text)
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def extract(text: ColumnOrName, pattern: str, group: int = 1) -> Column:

@@ -1,7 +1,7 @@
 """The raw inputs of a source folder.
 
 Each input is either a Parquet table, ``<source>/<name>.parquet``, or a folder of the publisher's
-own files, ``<source>/<name>/``. Both give the same rows, so every job runs on either.
+own files, ``<source>/<name>/``. Both give the same rows, so every batch job runs on either.
 """
 
 from collections.abc import Sequence
@@ -26,15 +26,20 @@ _BYTES_PER_TASK = {"crop_report": 48 << 10, "station_archives": 2 << 20}
 _BYTES_PER_SPLIT = 128 << 20
 
 
+def _locate_input(spark: SparkSession, source: str, name: str) -> str:
+    for path in (f"{source}/{name}.parquet", f"{source}/{name}"):
+        if exists(spark, path):
+            return path
+    raise FileNotFoundError(f"{source} holds neither {name}.parquet nor {name}/")
+
+
 def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One raw input in its declared schema, with null as the only missing double."""
-    table, folder = f"{source}/{name}.parquet", f"{source}/{name}"
-    if exists(spark, table):
-        rows = nan_to_null(spark.read.schema(INPUT_SCHEMAS[name]).parquet(table))
-        return _spread(rows, table, _BYTES_PER_TASK[name]) if name in _BYTES_PER_TASK else rows
-    if exists(spark, folder):
-        return _read_folder(spark, folder, name).select(*INPUT_SCHEMAS[name].names)
-    raise FileNotFoundError(f"Found neither {table} nor {folder}/")
+    path, schema = _locate_input(spark, source, name), INPUT_SCHEMAS[name]
+    if not path.endswith(".parquet"):
+        return _read_folder(spark, path, name).select(*schema.names)
+    rows = nan_to_null(spark.read.schema(schema).parquet(path))
+    return _spread(rows, path, _BYTES_PER_TASK[name]) if name in _BYTES_PER_TASK else rows
 
 
 def _spread(rows: DataFrame, table: str, bytes_per_task: int) -> DataFrame:
@@ -95,8 +100,8 @@ def input_digest(spark: SparkSession, source: str, names: Sequence[str]) -> str:
 
     It is taken from the files' paths, sizes and times; their content is not read.
     """
-    pattern = ",".join(f"{name},{name}.parquet" for name in names)
-    files = spark.read.load(f"{source}/{{{pattern}}}", "binaryFile", recursiveFileLookup=True)
+    paths = [_locate_input(spark, source, name) for name in names]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
@@ -104,21 +109,16 @@ def stream_input(
     spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One raw input as a stream of the files added to its table or, for archives, its folder."""
-    schema, folder = INPUT_SCHEMAS[name], f"{source}/{name}"
-    reader = spark.readStream
+    path, schema = _locate_input(spark, source, name), INPUT_SCHEMAS[name]
+    # A copied file keeps its old modification time and must not be skipped for it.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A copied file keeps its old modification time and must not be skipped for it.
-    reader = reader.option("maxFileAge", "36500d")
-    if exists(spark, f"{folder}.parquet"):
+    if path.endswith(".parquet"):
         # Written as a pattern, the path may name a single file as well as a folder of files.
         return nan_to_null(reader.schema(schema).parquet(f"{source}/{{{name}.parquet}}"))
-    if name == "station_archives" and exists(spark, folder):
-        scan = reader.load(
-            folder,
-            format="binaryFile",
-            schema="path string, modificationTime timestamp, length long, content binary",
-            recursiveFileLookup=True,
-        )
-        return _with_folder_year(as_file_rows(scan, folder)).select(*schema.names)
-    raise FileNotFoundError(f"Found no {folder}.parquet to stream")
+    if name != "station_archives":
+        raise ValueError(f"{name} can only be streamed from a Parquet table")
+    file_columns = "path string, modificationTime timestamp, length long, content binary"
+    scan = reader.load(path, "binaryFile", file_columns, recursiveFileLookup=True)
+    return _with_folder_year(as_file_rows(scan, path)).select(*schema.names)
