@@ -7,17 +7,26 @@ from pyspark.sql import SparkSession
 
 from safralake.session import build_session
 
+# The tests run very many plans on very few rows, so start-up costs matter more than throughput.
+SMALL_DATA_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-XX:+UseParallelGC -XX:MetaspaceSize=1g -Xms3g"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        # Tests run many short plans, which end before the optimising compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-    }
-    session = build_session("local[*]", settings)
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("local[*]", SMALL_DATA_SETTINGS | warehouse)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
