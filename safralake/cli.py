@@ -47,6 +47,11 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
         metavar="JDBC_URL",
         help="where to export to; the login is read from JDBC_USER and JDBC_PASSWORD",
     )
+    run.add_argument(
+        "--scratch",
+        metavar="FOLDER",
+        help="shared folder for intermediate results, unless spark.checkpoint.dir names one",
+    )
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser
 
@@ -87,7 +92,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"{arguments.job} takes no {', '.join(unknown)}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("safralake").setLevel(logging.INFO)
-    spark = build_session(arguments.master)
+    settings = {"spark.checkpoint.dir": arguments.scratch} if arguments.scratch else {}
+    spark = build_session(arguments.master, settings)
     if arguments.save and exists(spark, arguments.save):
         parser.error(f"{arguments.save} already exists")
     result = job(spark, arguments.source.rstrip("/"), **options)

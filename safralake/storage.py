@@ -4,7 +4,7 @@ Paths go through Hadoop's file-system API, so local folders, HDFS and object sto
 """
 
 import logging
-import tempfile
+import re
 import threading
 import uuid
 
@@ -13,20 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 logger = logging.getLogger(__name__)
 
 _CHECKPOINT_SETUP = threading.Lock()
+_single_machine_folder: str | None = None
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+def set_single_machine_folder(folder: str | None) -> None:
+    """Name the folder for ``local[n]`` sessions that were started without ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    This is for applications that are handed a session. A cluster never falls back on it.
     """
+    global _single_machine_folder
+    _single_machine_folder = folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     with _CHECKPOINT_SETUP:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder and re.fullmatch(r"local(\[.*\])?", context.master):
+            folder = _single_machine_folder
         if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="safralake-")
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

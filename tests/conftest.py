@@ -25,14 +25,19 @@ SMALL_DATA_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
-    session = build_session("local[*]", SMALL_DATA_SETTINGS | warehouse)
+    folders = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    session = build_session("local[*]", SMALL_DATA_SETTINGS | folders)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
