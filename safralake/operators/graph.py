@@ -71,14 +71,20 @@ def _block_leaders(ends: np.ndarray, salt: int) -> pd.DataFrame:
     lots = pd.util.hash_array(nodes + salt).view(np.int64)
     by_lot = np.argsort(lots)
     nodes, lots, links = nodes[by_lot], lots[by_lot], np.argsort(by_lot)[links.reshape(-1, 2)]
-    leader = np.arange(len(nodes))
+    leader = least_connected(len(nodes), links)
+    return pd.DataFrame({"member": nodes, "leader": nodes[leader], "lot": lots[leader]})
+
+
+def least_connected(n_nodes: int, links: np.ndarray) -> np.ndarray:
+    """Within one block: for each node from 0 on, the least node that the pairs ``links`` reach."""
+    least = np.arange(n_nodes)
     while len(links):
-        np.minimum.at(leader, links.max(axis=1), links.min(axis=1))
-        while (leader[leader] != leader).any():
-            leader = leader[leader]
-        links = leader[links]
+        np.minimum.at(least, links.max(axis=1), links.min(axis=1))
+        while (least[least] != least).any():
+            least = least[least]
+        links = least[links]
         links = links[links[:, 0] != links[:, 1]]
-    return pd.DataFrame({"member": nodes, "leader": nodes[leader], "lot": lots[leader]})
+    return least
 
 
 def nearest_sources(sources: DataFrame, links: DataFrame, locality: list[Column]) -> DataFrame:
