@@ -1,0 +1,45 @@
+"""Files that tasks read and write themselves, on any file system that PyArrow knows."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import SparkSession
+
+from safralake.storage import child_names, qualified_path
+
+
+def claim_folder(spark: SparkSession, folder: str) -> str:
+    """The full path of a folder that is absent or empty; earlier output is never replaced."""
+    if child_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    return qualified_path(spark, folder)
+
+
+def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    if path.startswith("s3a://"):
+        path = "s3" + path.removeprefix("s3a")
+    return pyarrow.fs.FileSystem.from_uri(quote(path, safe="/:@"))
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """A file for reading at any position; ``path`` is a full Hadoop path."""
+    system, location = _locate(path)
+    return system.open_input_file(location)
+
+
+@contextmanager
+def create_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write under a hidden name and then rename, so that a lost task leaves no partial file.
+
+    A repeated attempt of the task writes the same name, and so replaces the earlier one's file.
+    """
+    system, location = _locate(folder)
+    system.create_dir(location)
+    draft = f"{location}/.{uuid.uuid4().hex}.draft"
+    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    system.move(draft, f"{location}/{name}")
