@@ -95,11 +95,17 @@ def hectares_to_km2(hectares: ColumnOrName) -> Column:
     return as_column(hectares) / 100
 
 
-def format_percent(value: ColumnOrName, decimals: int = 1) -> Column:
-    """A percentage as a chart label, such as ``81.6%``."""
-    return F.concat(F.format_number(value, decimals), F.lit("%"))
+def _label(value: Column, decimals: int, unit: str, plus: str = "") -> Column:
+    """Ties round to even, and a negative value keeps its sign even if it rounds to zero."""
+    digits = F.format_string(f"%.{decimals}f", F.bround(F.abs(value.cast("double")), decimals))
+    return F.concat(F.when(value < 0, "-").when(value >= 0, plus), digits, F.lit(unit))
+
+
+def format_percent(value: ColumnOrName, decimals: int = 1, signed: bool = False) -> Column:
+    """A percentage as a chart label, such as ``81.6%`` or, if ``signed``, ``+19.3%``."""
+    return _label(as_column(value), decimals, "%", "+" if signed else "")
 
 
 def format_millions(value: ColumnOrName, decimals: int = 2) -> Column:
     """A large amount as a chart label, such as ``8.49M``."""
-    return F.concat(F.format_number(as_column(value) / 1e6, decimals), F.lit("M"))
+    return _label(as_column(value) / 1e6, decimals, "M")

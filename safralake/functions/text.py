@@ -59,11 +59,13 @@ def csv_fields(line: ColumnOrName, separator: str) -> Column:
     """
     line = as_column(line)
     mark = re.escape(separator)
-    field = rf'{mark}(?:"([^"]*+(?:""[^"]*+)*+)"?)?+([^{mark}]*+)'
+    field = rf'{mark}((?:"[^"]*+(?:""[^"]*+)*+"?)?+[^{mark}]*+)'
     # A line holds no line feed, so one can stand in for the separators that lie outside quotes.
-    unquoted = F.regexp_replace(F.concat(F.lit(separator), line), field, "\n$1$2")
-    unescaped = F.replace(F.substr(unquoted, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, mark))
+    separated = F.regexp_replace(F.concat(F.lit(separator), line), field, "\n$1")
+    # From an opening quote, or from the last match, on to a doubled quote or to the field's end.
+    quoted_stretch = r'(?:(?<=\n)"|\G(?=[^\n]))([^"\n]*+)(?:"(")|"?([^\n]*+))'
+    unquoted = F.substr(F.regexp_replace(separated, quoted_stretch, "$1$2$3"), F.lit(2))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, mark))
 
 
 @cache

@@ -77,6 +77,15 @@ def test_csv_fields_undo_what_a_csv_writer_does(spark, separator):
     check(spark, lambda v: text.csv_fields(v, separator), expected)
 
 
+def test_quotes_are_unescaped_only_inside_quoted_fields(spark):
+    expected = {
+        'a""b,"a""b",""""': ['a""b', 'a"b', '"'],
+        '"a"b""c,x"y,""': ['ab""c', 'x"y', ""],
+        '"open,""end': ['open,"end'],
+    }
+    check(spark, lambda v: text.csv_fields(v, ","), expected)
+
+
 def test_header_names_are_normalised_but_keep_accents(spark):
     check(spark, text.normalize_name, {" Área Plantada-Ha.x\t": "área_plantada_ha_x"})
 
@@ -168,6 +177,8 @@ def test_flags_and_chart_labels(spark):
     check(spark, measures.flag_to_int, {"sim": 1, "nao": 0, "Sim": None})
     check(spark, measures.format_percent, {81.64: "81.6%", None: None}, "double")
     check(spark, measures.format_millions, {8_491_000.0: "8.49M"}, "double")
+    signed = {0.25: "+0.2%", 0.75: "+0.8%", 0.0: "+0.0%", -0.01: "-0.0%", 12345.0: "+12345.0%"}
+    check(spark, lambda v: measures.format_percent(v, signed=True), signed, "double")
 
 
 def test_a_quarter_of_the_equator_has_its_known_length(spark):
