@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from safralake.functions.columns import ColumnOrName, as_column
 
 # Equal sums added in different orders differ by far less than this share of their size.
-_SUMMATION_NOISE = 1e-13
+SUMMATION_NOISE = 1e-13
 
 
 def span(value: ColumnOrName) -> Column:
@@ -16,7 +16,7 @@ def span(value: ColumnOrName) -> Column:
 
 def varies(value: ColumnOrName) -> Column:
     """Aggregate: whether the values differ by more than floating-point noise."""
-    return span(value) > F.max(F.abs(value)) * _SUMMATION_NOISE
+    return span(value) > F.max(F.abs(value)) * SUMMATION_NOISE
 
 
 def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:

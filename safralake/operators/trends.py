@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from safralake.functions.measures import percent, percent_change, percent_of_positive
-from safralake.functions.statistics import pearson, pearson_p_value, span, varies
+from safralake.functions.statistics import SUMMATION_NOISE, pearson, pearson_p_value, span, varies
 from safralake.operators.reshape import pivot_mean
 
 
@@ -25,6 +25,14 @@ def first_difference(value: str, keys: Sequence[str], time: str) -> Column:
     return F.col(value) - previous_value(value, keys, time)
 
 
+def steady_difference(value: str, keys: Sequence[str], time: str) -> Column:
+    """:func:`first_difference`, made exactly constant if it varies only by the levels' rounding."""
+    change, series = first_difference(value, keys, time), Window.partitionBy(*keys)
+    least, greatest = F.min(change).over(series), F.max(change).over(series)
+    is_noise = greatest - least <= F.max(F.abs(value)).over(series) * SUMMATION_NOISE
+    return F.when(is_noise & change.isNotNull(), least).otherwise(change)
+
+
 def step_change_pct(value: str, keys: Sequence[str], time: str) -> Column:
     """The change since one step of ``time`` earlier, in per cent."""
     return percent_change(value, previous_value(value, keys, time))

@@ -3,7 +3,7 @@
 Here an uncaptured cell only drops that one year, since few rows are complete over five decades.
 """
 
-from itertools import product
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,17 +78,20 @@ def crop_emission_correlation(spark: SparkSession, source: str) -> DataFrame:
     really move with each other.
     """
     columns = list(CROP_COLUMNS.values())
-    changes = [trends.first_difference(name, [], "ano").alias(name) for name in columns]
+    changes = [trends.steady_difference(name, [], "ano").alias(name) for name in columns]
     bases = (
         crop_emission_series(spark, source)
         .select(F.struct(*columns).alias("r_levels"), F.struct(*changes).alias("r_changes"))
         .unpivot([], None, "basis", "series")
         .select("basis", "series.*")
     )
-    pairs = trends.correlate_columns(bases, ["basis"], list(product(columns, repeat=2)))
+    pairs = list(combinations_with_replacement(columns, 2))
+    both_ways = "inline(array(struct(a, b), struct(b AS a, a AS b)))"
     crop_names = {column: crop for crop, column in CROP_COLUMNS.items()}
     return (
-        pairs.where("n > 0")
+        trends.correlate_columns(bases, ["basis"], pairs)
+        .where("n > 0")
+        .selectExpr("basis", "r", both_ways)
         .groupBy(*(lookup(side, crop_names).alias(f"cultura_{side}") for side in ("a", "b")))
         .pivot("basis", ["r_levels", "r_changes"])
         .max("r")
