@@ -10,7 +10,9 @@ WITH latest AS (
 ), biomes AS (
     SELECT codigo_ibge, bioma FROM cover WHERE bioma IS NOT NULL AND area_ha > 0
     GROUP BY codigo_ibge, bioma
-    QUALIFY row_number() OVER (PARTITION BY codigo_ibge ORDER BY sum(area_ha) DESC, bioma) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY codigo_ibge ORDER BY sum(try_cast(area_ha AS DECIMAL(24, 6))) DESC, bioma
+    ) = 1
 ), mapped AS (
     SELECT codigo_ibge, ano, sum(area_ha) AS soy_ha FROM cover WHERE subclasse = 'Soja' GROUP BY ALL
 )

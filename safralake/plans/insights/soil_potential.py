@@ -29,12 +29,14 @@ def _latest_stocks(crop_fact: DataFrame) -> DataFrame:
 
 
 def _areas_by_biome(cover: DataFrame) -> DataFrame:
+    """Areas add up as decimals, so that equal extents tie whatever the order of their rows."""
+    hectares = "try_cast(area_ha AS decimal(24,6))"
     return (
         cover.withColumn("codigo_ibge", parse_municipality_code("codigo_ibge"))
         .groupBy(*MUNICIPALITY_YEAR, "bioma")
         .agg(
-            F.expr("sum(area_ha) FILTER (WHERE area_ha > 0) AS area_ha"),
-            F.expr("sum(area_ha) FILTER (WHERE subclasse = 'Soja') AS soy_ha"),
+            F.expr(f"sum({hectares}) FILTER (WHERE area_ha > 0) AS area_ha"),
+            F.expr(f"sum({hectares}) FILTER (WHERE subclasse = 'Soja') AS soy_ha"),
         )
     )
 
@@ -55,12 +57,13 @@ def soil_carbon_potential(spark: SparkSession, source: str, attainable: float =
 
     The stock that is within reach is taken to be the ``attainable`` quantile among the soy
     municipalities of the same main biome; those without a known biome form a group of their own.
+    The main biome is the one with the most area, and the first by name on a tie.
     The gap to it, in the latest year with both production and a positive stock, is multiplied by
     the planted area, or by the mapped soy area where none was reported. This is a ceiling for
     comparing places, not a yearly rate.
     """
     areas = materialize(_areas_by_biome(read_study_cover(spark, source)))
-    mapped = areas.groupBy(*MUNICIPALITY_YEAR).agg(F.sum("soy_ha").alias("soy_ha"))
+    mapped = areas.groupBy(*MUNICIPALITY_YEAR).agg(F.sum("soy_ha").cast("double").alias("soy_ha"))
     stocks = materialize(
         _latest_stocks(read_crop_fact(spark, source))
         .join(_main_biomes(areas), "codigo_ibge", "left")
