@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from safralake.functions.columns import ColumnOrName, or_zero
 from safralake.operators.joins import join_lookup
-from safralake.storage import fits_one_task, materialize
+from safralake.storage import materialize
 
 _SLICE_ROWS_LOG2 = 21
 
@@ -66,14 +66,7 @@ def running_totals(
     """
     sliced = cut_into_slices(df, [*keys, *order], "_slice")
     earlier = (Window.unboundedPreceding, -1)
-
-    def sums_before(*group: str) -> dict[str, Column]:
-        earlier_rows = Window.partitionBy(*group).orderBy(*order).rowsBetween(*earlier)
-        return {f"{name}_before": or_zero(F.sum(name).over(earlier_rows)) for name in amounts}
-
     totals = {f"{name}_total": F.sum(name).over(Window.partitionBy(*keys)) for name in amounts}
-    if fits_one_task(sliced):
-        return sliced.withColumns(sums_before(*keys) | totals).drop("_slice")
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*earlier)
     offsets = (
         sliced.groupBy(*keys, "_slice")
@@ -82,7 +75,11 @@ def running_totals(
         .withColumns(totals)
         .drop(*amounts)
     )
-    shifted = {name: or_zero(name) + own for name, own in sums_before(*keys, "_slice").items()}
+    earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(*earlier)
+    shifted = {
+        f"{name}_before": or_zero(f"{name}_before") + or_zero(F.sum(name).over(earlier_rows))
+        for name in amounts
+    }
     return join_lookup(sliced, offsets, [*keys, "_slice"]).withColumns(shifted).drop("_slice")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from safralake.functions.columns import sum_or_zero
 from safralake.operators.joins import join_lookup
 from safralake.operators.ordering import value_distribution
-from safralake.storage import fits_one_task, materialize
+from safralake.operators.reshape import pivot_mean
 
 PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
 
@@ -47,25 +47,18 @@ def weighted_medians(
     values: Sequence[str],
     weight: str,
     aggregates: Sequence[Column] = (),
-    max_group_rows: int = 100_000,
 ) -> DataFrame:
-    """Exact medians of ``values``, and further ``aggregates``, for many groups of a stored frame.
+    """Exact medians of ``values``, and further ``aggregates``, for the groups of a stored frame.
 
-    A row counts ``weight`` times. Groups of ordinary size use Spark's own aggregate. The medians
-    of a larger group are first found across tasks and put in place of its values, which leaves
-    that aggregate a single value to hold.
+    A row counts ``weight`` times, and a group without any value has a null median.
     """
-    if not fits_one_task(df):
-        large = materialize(df.groupBy(*keys).count().where(f"count > {max_group_rows}"))
-        if not large.isEmpty():
-            members = join_lookup(df, large, keys)
-            for name in values:
-                distribution = value_distribution(members, keys, name, weight=weight)
-                medians = _read_quantiles(distribution, keys, name, {"_median": 0.5})
-                df = join_lookup(df, medians, keys, "left")
-                df = df.withColumn(name, F.coalesce("_median", name)).drop("_median")
-    medians = [F.expr(f"percentile({name}, 0.5, {weight}) AS {name}") for name in values]
-    return df.groupBy(*keys).agg(*medians, *aggregates)
+    cells, by_measure = df.unpivot([*keys, weight], list(values), "_name", "_cell"), [*keys, "_name"]
+    distribution = value_distribution(cells, by_measure, "_cell", weight=weight)
+    medians = _read_quantiles(distribution, by_measure, "_cell", {"_median": 0.5})
+    side_by_side = pivot_mean(medians, keys, "_name", {name: name for name in values}, "_median")
+    groups = df.groupBy(*keys).agg(*aggregates) if aggregates else df.select(*keys).distinct()
+    joined = join_lookup(groups, side_by_side, keys, "left")
+    return joined.select(*keys, *values, *groups.columns[len(keys) :])
 
 
 def describe(

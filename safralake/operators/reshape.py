@@ -42,17 +42,6 @@ def matching_columns(df: DataFrame, prefix: str = "", token: str = "") -> list[s
     ]
 
 
-def normalize_columns(df: DataFrame, ascii_only: bool = False) -> DataFrame:
-    """Lower-case the column names and write ``_`` for spaces, hyphens and points."""
-    names = [re.sub(r"[ .-]", "_", name.strip().lower()) for name in df.columns]
-    if ascii_only:
-        names = [_without_accents(name) for name in names]
-    clashes = sorted({name for name in names if names.count(name) > 1})
-    if clashes:
-        raise ValueError(f"Several columns would be named {', '.join(clashes)}")
-    return df.toDF(*names)
-
-
 def conform(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Parse text columns into ``schema``. Unreadable cells and absent columns become null."""
     present = set(df.columns)
@@ -106,14 +95,15 @@ def pivot_first(
     labels: Sequence[str],
     value: str,
     order: Sequence[str],
+    *aggregates: Column,
 ) -> DataFrame:
-    """One column per label, holding its first non-null value in ``order``.
+    """One column per label with its first non-null value in ``order``, and any ``aggregates``.
 
     Keys without any value get no row.
     """
     entry = F.struct(*order, value)
     firsts = [F.min(F.when(F.col(column) == label, entry))[value].alias(label) for label in labels]
-    return df.where(F.isnotnull(value)).groupBy(*keys).agg(*firsts)
+    return df.where(F.isnotnull(value)).groupBy(*keys).agg(*firsts, *aggregates)
 
 
 def pivot_mean(

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from safralake.functions.columns import ColumnOrName
-from safralake.functions.text import csv_fields, has_text, slug, strip_bom
-from safralake.operators.reshape import conform, union_all
+from safralake.functions.text import csv_fields, empty_to_null, has_text, slug, strip_bom
+from safralake.operators.reshape import conform, evaluate_once, union_all
 from safralake.sources.schemas import GEOMETRY
-from safralake.storage import absolute_path, materialize
+from safralake.sources.sinks import write_table
+from safralake.storage import absolute_path, listed_files, materialize, new_folder
 
 
 def relative_path(spark: SparkSession, folder: str, uri: ColumnOrName) -> Column:
@@ -63,48 +64,52 @@ def read_csv_by_name(
     spark: SparkSession,
     folder: str,
     schema: T.StructType,
-    rename: Callable[[str], str] = str,
+    alias: Callable[[str], str] = str,
     defaults: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Stack UTF-8 CSV files into ``schema``, matching their header names by slug.
 
-    Spark matches CSV columns by position and would silently swap reordered ones, so the files are
-    grouped by header and each group gets a scan of its own. A header without commas means
-    semicolons. ``defaults`` fills columns that a file lacks, for instance from ``_metadata``.
+    Spark matches CSV columns by position and would silently swap reordered ones. So a small stored
+    table says where each file has each column, and one scan of all lines is joined to it. A header
+    without commas means semicolons. A column may also go by the name that ``alias`` gives for it,
+    and ``defaults`` fills columns that a file lacks, for instance from ``_metadata``.
     """
-    header = F.col("header")
-    has_comma = header.contains(",")
-    names = F.when(has_comma, csv_fields(header, ",")).otherwise(csv_fields(header, ";"))
-    # Only file names are collected, the same list that Spark holds to plan any scan.
+    defaults = defaults or {}
+    places = [
+        f"""int(nvl(nullif(array_position(names, '{name}'), 0),
+                    array_position(names, '{alias(name)}')))"""
+        for name in schema.names
+    ]
     layouts = (
         _scan_lines(spark, folder)
         .where("split = 0")
         .groupBy("uri")
         .agg(_first_line().alias("header"))
-        .where(header.isNotNull())
-        .groupBy("header")
-        .agg(F.collect_list(relative_path(spark, folder, "uri")).alias("paths"))
-        .select("paths", F.when(has_comma, ",").otherwise(";"), F.transform(names, slug))
-        .collect()
+        .withColumn("names", F.transform(_fields("header"), slug))
+        .selectExpr("uri", "header", f"array({', '.join(places)}) AS places")
     )
-    scans = [spark.createDataFrame([], schema)]
-    for paths, separator, header_names in layouts:
-        found = {rename(name): index for index, name in reversed(list(enumerate(header_names)))}
-        text = spark.read.csv(
-            [f"{folder}/{_escape_glob(path)}" for path in paths],
-            schema=", ".join(f"_c{index} string" for index in range(len(header_names))),
-            header=True,
-            sep=separator,
-            escape='"',
-        )
-        cells = {**(defaults or {}), **{name: F.col(f"_c{index}") for name, index in found.items()}}
-        named = text.select(*(cell.alias(name) for name, cell in cells.items()))
-        scans.append(conform(named, schema))
-    return union_all(scans)
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("uri"),
+        strip_bom("value").alias("line"),
+        *(value.cast("string").alias(name) for name, value in defaults.items()),
+    )
+
+    def cell(index: int, name: str) -> Column:
+        place = F.col("places")[index]
+        own = F.when(place > 0, empty_to_null(F.get("fields", place - 1)))
+        return own.otherwise(F.col(name) if name in defaults else None).alias(name)
+
+    rows = (
+        lines.join(write_table(layouts, new_folder(spark, "csv_layouts")), "uri")
+        .where(has_text("line") & (F.col("line") != F.col("header")))
+        .transform(evaluate_once, "fields", _fields("line"))
+    )
+    return conform(rows.select(*(cell(*column) for column in enumerate(schema.names))), schema)
 
 
-def _escape_glob(path: str) -> str:
-    return "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in path)
+def _fields(line: str) -> Column:
+    by_comma = F.when(F.col("header").contains(","), csv_fields(line, ","))
+    return by_comma.otherwise(csv_fields(line, ";"))
 
 
 def as_utc(instant: str) -> Column:
@@ -126,9 +131,9 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file below ``folder``, including the empty files that Spark's scan skips."""
     scan = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     files = as_file_rows(scan, folder)
-    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
     empty = (
-        listed.select(relative_path(spark, folder, "uri").alias("caminho"))
+        listed_files(scan)
+        .select(relative_path(spark, folder, "uri").alias("caminho"))
         .join(files, "caminho", "left_anti")
         .withColumn("conteudo", F.lit(b""))
     )

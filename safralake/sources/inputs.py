@@ -13,17 +13,14 @@ from safralake.operators.reshape import nan_to_null
 from safralake.sources.files import (
     as_file_rows,
     as_utc,
+    file_inventory,
     read_csv_by_name,
     read_geojson_lines,
     read_text_lines,
     read_whole_files,
 )
 from safralake.sources.schemas import INPUT_SCHEMAS
-from safralake.storage import exists, size_in_bytes
-
-# These tables take long to parse for their size, so this many stored bytes keep a task busy.
-_BYTES_PER_TASK = {"crop_report": 48 << 10, "station_archives": 2 << 20}
-_BYTES_PER_SPLIT = 128 << 20
+from safralake.storage import exists
 
 
 def _locate_input(spark: SparkSession, source: str, name: str) -> str:
@@ -38,19 +35,7 @@ def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
     path, schema = _locate_input(spark, source, name), INPUT_SCHEMAS[name]
     if not path.endswith(".parquet"):
         return _read_folder(spark, path, name).select(*schema.names)
-    rows = nan_to_null(spark.read.schema(schema).parquet(path))
-    return _spread(rows, path, _BYTES_PER_TASK[name]) if name in _BYTES_PER_TASK else rows
-
-
-def _spread(rows: DataFrame, table: str, bytes_per_task: int) -> DataFrame:
-    """Deal out a table whose scan would leave cores idle; any larger one is not shuffled."""
-    spark = rows.sparkSession
-    files, cores = len(rows.inputFiles()), spark.sparkContext.defaultParallelism
-    if files >= cores:
-        return rows
-    size = size_in_bytes(spark, table)
-    tasks = min(cores, size // bytes_per_task)
-    return rows.repartition(tasks) if tasks > max(files, size // _BYTES_PER_SPLIT) else rows
+    return nan_to_null(spark.read.schema(schema).parquet(path))
 
 
 def _read_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,14 +51,13 @@ def _read_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
         case "station_day_files" | "star_deliveries":
             return read_whole_files(spark, folder)
         case "soil_carbon":
-            exports = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-            if len(exports) != 1:
-                raise ValueError(f"Expected one soil export in {folder}, found {len(exports)}")
+            if (exports := file_inventory(spark, folder).count()) != 1:
+                raise ValueError(f"Expected one soil export in {folder}, found {exports}")
             return read_csv_by_name(spark, folder, schema)
         case "emission_inventory":
             # An inventory's file name starts with its source, and its years are bare numbers.
             fonte = F.lower(F.regexp_extract(file_name, "^[A-Za-z0-9]*", 0))
-            return read_csv_by_name(spark, folder, schema, _year_column, {"fonte": fonte})
+            return read_csv_by_name(spark, folder, schema, _bare_year, {"fonte": fonte})
         case "weather_hourly":
             # Hourly files are named <year>_<station>_*.csv.
             arrival = as_utc("_metadata.file_modification_time")
@@ -87,8 +71,8 @@ def _read_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
             return read_csv_by_name(spark, folder, schema)
 
 
-def _year_column(header_name: str) -> str:
-    return f"y{header_name}" if header_name.isdigit() else header_name
+def _bare_year(column: str) -> str:
+    return column.removeprefix("y")
 
 
 def _with_folder_year(files: DataFrame) -> DataFrame:

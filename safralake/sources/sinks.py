@@ -1,7 +1,7 @@
 """Writing whole tables and segmented data sets."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,8 @@ def write_table(
     """
     if not _is_replaceable(df.sparkSession, path):
         raise FileExistsError(f"{path} holds files that are not an earlier table")
-    df.write.save(
+    # A session that overwrites dynamically would keep the partitions that the new rows lack.
+    df.write.option("partitionOverwriteMode", "static").save(
         path, file_format, "overwrite", list(partition_by) or None, **_WRITE_OPTIONS[file_format]
     )
     return read_table(df.sparkSession, path, df.schema, file_format)
@@ -57,14 +58,18 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return exists(spark, path)
 
 
-def publish_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a new table in a hidden folder, then move it to ``path`` in one step.
+def publish_table(
+    df: DataFrame, path: str, check: Callable[[DataFrame], object] | None = None
+) -> DataFrame:
+    """Write a new table in a hidden folder, let ``check`` read it there, then move it to ``path``.
 
     On a file system that renames folders atomically, readers see the whole table or none of it.
     """
     parent, name = path.rsplit("/", 1)
     draft = f"{parent}/_drafts/{name}-{uuid.uuid4().hex}"
     df.write.parquet(draft)
+    if check:
+        check(read_table(df.sparkSession, draft, df.schema))
     rename(df.sparkSession, draft, path)
     return read_table(df.sparkSession, path, df.schema)
 

@@ -57,11 +57,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def fits_one_task(stored: DataFrame) -> bool:
-    """Whether Spark, going by measured size, kept a materialized frame in a single partition."""
-    return stored.rdd.getNumPartitions() <= 1
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -73,12 +68,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The path in full, with scheme and host."""
     system, location = _locate(spark, path)
@@ -99,6 +88,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark listed to plan a scan; no name passes through Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Move a file or folder to a path that is still free."""
     system, location = _locate(spark, path)

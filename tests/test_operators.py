@@ -47,13 +47,9 @@ def test_pivot_first_takes_the_first_value_that_is_there(spark):
     assert tuples(wide) == [(1, 9, None)]
 
 
-def test_columns_are_matched_and_normalised(spark):
+def test_columns_are_matched_whatever_their_case_and_accents(spark):
     df = frame(spark, "` Precipitação Total` int, `Area-Km2` int", [])
     assert reshape.matching_columns(df, token="PRECIPITACAO") == [" Precipitação Total"]
-    assert reshape.normalize_columns(df).columns == ["precipitação_total", "area_km2"]
-    assert reshape.normalize_columns(df, ascii_only=True).columns[0] == "precipitacao_total"
-    with pytest.raises(ValueError, match="a_b"):
-        reshape.normalize_columns(df.toDF("a b", "A-B"))
 
 
 def test_conform_nulls_bad_cells_and_absent_columns(spark):
@@ -145,7 +141,7 @@ def test_describe_is_exact(skewed, skewed_values):
 def test_weighted_medians_are_the_same_for_large_and_ordinary_groups(skewed, skewed_values):
     weighted = skewed.withColumn("w", F.expr("if(v > 10, 9, 1)")).repartition(3)
     count = [F.count("*").alias("n")]
-    medians = quantiles.weighted_medians(weighted, ["k"], ["v"], "w", count, max_group_rows=10)
+    medians = quantiles.weighted_medians(weighted, ["k"], ["v"], "w", count)
     assert {key: (median, n) for key, median, n in tuples(medians)} == {
         key: (np.median(np.repeat(values, [9 if v > 10 else 1 for v in values])), len(values) + 1)
         for key, values in skewed_values.items()
