@@ -34,9 +34,8 @@ def audit_members(blocks: DataFrame) -> DataFrame:
     """Rain statistics of each station file of the study states, and a row for each ``erro``."""
     labels = [*MEMBER, "erro", *STATION_DETAILS]
     rain = F.col("precipitacao_mm")
-    spread = blocks.where(F.isnotnull("erro") | in_study_states()).hint("rebalance")
     return (
-        block_lines(spread, labels)
+        block_lines(blocks.where(F.isnotnull("erro") | in_study_states()), labels)
         .groupBy(*labels)
         .agg(
             F.count_if("is_reading").alias("registros"),

@@ -15,7 +15,6 @@ from safralake.functions.parsing import parse_hour, parse_logger_date, parse_rea
 from safralake.functions.text import has_text, slug, trim
 from safralake.operators.joins import join_lookup
 from safralake.operators.reshape import evaluate_once
-from safralake.session import run_together
 from safralake.sources.archives import BLOCK_BYTES, list_archives, read_csv_members
 from safralake.sources.inputs import read_input
 from safralake.sources.sinks import write_table
@@ -119,17 +118,22 @@ def block_lines(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def hourly_readings(blocks: DataFrame) -> DataFrame:
-    """The typed readings of the study states. Blocks are dealt out before they are parsed."""
+def readings_and_errors(blocks: DataFrame) -> DataFrame:
+    """The typed readings of the study states, and a row with the ``erro`` of each unusable file."""
     station = ["ano", "uf", "codigo_wmo"]
-    spread = blocks.where(in_study_states()).hint("rebalance")
+    wanted = blocks.where(F.isnotnull("erro") | in_study_states())
     return (
-        block_lines(spread, ["caminho", "arquivo", *station])
-        .where("is_reading")
-        .select("caminho", "arquivo", "linha", *station, "data", "hora", *SENSOR_WORDS)
+        block_lines(wanted, ["caminho", "arquivo", *station, "erro"])
+        .where("if(erro IS NULL, is_reading, nvl(linha, 0) = 0)")
+        .select("caminho", "arquivo", "linha", *station, "data", "hora", *SENSOR_WORDS, "erro")
     )
 
 
+def hourly_readings(blocks: DataFrame) -> DataFrame:
+    """The typed readings of the study states."""
+    return readings_and_errors(blocks).where("erro IS NULL").drop("erro")
+
+
 @job
 def archive_inventory(spark: SparkSession, source: str) -> DataFrame:
     """Every file of the year folders, recognised as a ZIP archive by content, not by name.
@@ -158,19 +162,14 @@ def archive_ingest_errors(spark: SparkSession, source: str, output: str | None =
 
 @job
 def raw_hourly_readings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Unpack the archives once into typed hourly ``readings`` of the study states, by year.
+    """Unpack the archives once into typed hourly readings of the study states.
 
-    Unusable files go to ``errors`` and do not stop the run. A rerun replaces both tables.
+    One pass writes ``unpacked``, whose folder ``kind=reading`` holds the readings by year. Unusable
+    files do not stop the run; they are listed in ``errors``. A rerun replaces both tables.
     """
     folder = output_folder(spark, output, "raw_hourly_readings")
-    archives = read_input(spark, source, "station_archives")
-    # Inflating twice is cheaper than storing the inflated text for the few rows of errors.
-    readings = hourly_readings(station_blocks(archives))
-    stored, _ = run_together(
-        spark,
-        [
-            lambda: write_table(readings, f"{folder}/readings", ["ano"]),
-            lambda: archive_ingest_errors(spark, source, folder),
-        ],
-    )
-    return stored
+    rows = readings_and_errors(station_blocks(read_input(spark, source, "station_archives")))
+    kinds = rows.withColumn("kind", F.expr("nvl2(erro, 'error', 'reading')"))
+    stored = write_table(kinds, f"{folder}/unpacked", ["kind", "ano"])
+    write_table(ingest_errors(stored.where("kind = 'error'")), f"{folder}/errors")
+    return stored.where("kind = 'reading'").drop("kind", "erro")

@@ -1,7 +1,8 @@
 """ZIP archives held as rows, with ``caminho``, ``ano`` and their bytes in ``conteudo``.
 
-Spark has no ZIP codec, so a Python task inflates the members. It only cuts them into blocks of
-whole lines; reading those lines is left to Spark.
+Spark has no ZIP codec. The task that reads an archive only lists it and deals the members' still
+compressed bytes out, so one large archive keeps many tasks busy. These inflate the members into
+blocks of whole lines; reading those lines is left to Spark.
 """
 
 import io
@@ -9,9 +10,9 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +25,9 @@ ship_with_tasks(__name__)
 
 BLOCK_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
+_HELD_BLOCKS = 64
+# A member's own header is this long, and ends in the lengths of its name and its extra field.
+_LOCAL_HEADER_BYTES = 30
 
 # What the standard library raises on cut-off, corrupt, encrypted or unsupported archives.
 _DAMAGE = (
@@ -48,6 +52,17 @@ _LISTING = pa.schema(
         "csv_members": pa.int64(),
     }
 )
+_MEMBER_FACTS = ("compress_type", "compress_size", "file_size", "CRC")
+_MEMBERS = pa.schema(
+    {
+        "caminho": pa.string(),
+        "ano": pa.int32(),
+        "arquivo": pa.string(),
+        "erro": pa.string(),
+        **dict.fromkeys(_MEMBER_FACTS, pa.int64()),
+        "compressed": pa.binary(),
+    }
+)
 _BLOCKS = pa.schema(
     {
         "caminho": pa.string(),
@@ -79,10 +94,16 @@ def read_csv_members(
     such row with ``not_zip``.
     """
     inflate = partial(
-        _block_batches, head_lines=head_lines, with_text=with_text, block_bytes=block_bytes
+        _member_blocks, head_lines=head_lines, with_text=with_text, block_bytes=block_bytes
+    )
+    # Members grow tenfold when inflated, so Spark must not merge these tasks by their input size.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (
+        files.select("caminho", "ano", "conteudo")
+        .mapInArrow(_member_batches, from_arrow_schema(_MEMBERS))
+        .repartition(tasks, "caminho", "arquivo")
+        .mapInArrow(partial(_block_batches, inflate), from_arrow_schema(_BLOCKS))
     )
-    contents = files.select("caminho", "ano", "conteudo")
-    blocks = contents.mapInArrow(inflate, from_arrow_schema(_BLOCKS))
     return blocks.withColumns({name: F.decode(name, "ISO-8859-1") for name in ("head", "block")})
 
 
@@ -110,46 +131,76 @@ def _list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist(rows, _LISTING)
 
 
-def _block_batches(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.RecordBatch]:
-    rows, size = [], 0
-    for file, archive in (opened for batch in batches for opened in _opened(batch)):
-        for row in _archive_blocks(archive, **options):
-            rows.append({"first_line": 0, **file, **row})
-            size += 256 + len(row.get("head", b"")) + len(row.get("block", b""))
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
-                rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
+def _batched(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 256 + sum(len(cell) for cell in row.values() if isinstance(cell, bytes))
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
 
+def _member_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    archives = (opened for batch in batches for opened in _opened(batch))
+    rows = (file | member for file, archive in archives for member in _compressed_members(archive))
+    return _batched(rows, _MEMBERS)
 
-def _archive_blocks(
-    archive: zipfile.ZipFile | None, head_lines: int, with_text: bool, block_bytes: int
-) -> Iterator[dict]:
+
+def _compressed_members(archive: zipfile.ZipFile | None) -> Iterator[dict]:
     if archive is None:
         yield {"erro": "not_zip"}
         return
     for member in _csv_members(archive):
-        # The checksum is known only at a member's end, and no line of a bad member may get out.
         try:
-            blocks = _line_blocks(archive, member, head_lines, block_bytes)
-            first = next(blocks, b"")
-            is_long = sum(1 for _ in blocks) > 0
+            # Opening checks the member's header, and inflates nothing yet.
+            archive.open(member).close()
+            archive.fp.seek(member.header_offset + _LOCAL_HEADER_BYTES - 4)
+            archive.fp.seek(sum(struct.unpack("<HH", archive.fp.read(4))), io.SEEK_CUR)
+            row = {name: pa.scalar(getattr(member, name), pa.int64()) for name in _MEMBER_FACTS}
+            row["compressed"] = archive.fp.read(member.compress_size)
         except _DAMAGE:
-            yield {"arquivo": member.filename, "erro": "unreadable"}
-            continue
-        row = {"arquivo": member.filename, "head": b"".join(islice(io.BytesIO(first), head_lines))}
-        if not with_text:
-            yield row
-            continue
-        line = 0
-        for block in _line_blocks(archive, member, head_lines, block_bytes) if is_long else [first]:
-            yield {**row, "first_line": line, "block": block}
-            line += block.count(b"\n")
-
-
-def _line_blocks(
-    archive: zipfile.ZipFile, member: zipfile.ZipInfo, min_lines: int, block_bytes: int
-) -> Iterator[bytes]:
-    with archive.open(member) as stream:
+            row = {"erro": "unreadable"}
+        yield {"arquivo": member.filename, **row}
+
+
+def _block_batches(
+    inflate: Callable[[dict], Iterator[dict]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[dict]:
+        for member in (row for batch in batches for row in batch.to_pylist()):
+            labels = {name: member[name] for name in ("caminho", "ano", "arquivo", "erro")}
+            for block in [{}] if member["erro"] else inflate(member):
+                yield {"first_line": 0, **labels, **block}
+
+    return _batched(rows(), _BLOCKS)
+
+
+def _member_blocks(member: dict, head_lines: int, with_text: bool, block_bytes: int) -> Iterator[dict]:
+    # The checksum is known only at a member's end, and no line of a bad member may get out. So the
+    # blocks are held back; those that do not fit are checked first and then inflated again.
+    read = partial(_line_blocks, member, head_lines, block_bytes)
+    try:
+        blocks = read()
+        held = list(islice(blocks, _HELD_BLOCKS)) or [b""]
+        rest = islice(read(), len(held), None) if sum(1 for _ in blocks) else []
+    except _DAMAGE:
+        yield {"erro": "unreadable"}
+        return
+    head, line = b"".join(islice(io.BytesIO(held[0]), head_lines)), 0
+    if not with_text:
+        yield {"head": head}
+        return
+    for block in chain(held, rest):
+        yield {"head": head, "first_line": line, "block": block}
+        line += block.count(b"\n")
+
+
+def _line_blocks(member: dict, min_lines: int, block_bytes: int) -> Iterator[bytes]:
+    facts = zipfile.ZipInfo(member["arquivo"])
+    for name in _MEMBER_FACTS:
+        setattr(facts, name, member[name])
+    with zipfile.ZipExtFile(io.BytesIO(member["compressed"]), "r", facts) as stream:
         while block := stream.read(block_bytes):
             yield block + b"".join(islice(stream, min_lines))

@@ -10,9 +10,19 @@ import pytest
 
 from safralake.domain import STUDY_STATES
 from safralake.plans.weather import rain, station_files
+from safralake.sources.archives import read_csv_members
 from safralake.sources.inputs import read_input
 from safralake.streaming.archives import stream_archive_audit
-from tests.support import add_rows, assert_same, oracle, python_slug, read_rows, tuples, zip_bytes
+from tests.support import (
+    add_rows,
+    assert_same,
+    frame,
+    oracle,
+    python_slug,
+    read_rows,
+    tuples,
+    zip_bytes,
+)
 
 PREAMBLE = "UF:;SP\nnote\nREGIÃO:;CO\r\nUF:; MT \nCODIGO (WMO):;Z001\nESTAÇÃO:;A;B\nLATITUDE:;\n"
 HEADER = "Data;Hora UTC;TEMPERATURA (°C);PRECIPITAÇÃO TOTAL (mm);PRECIPITAÇÃO RESERVA\n"
@@ -177,7 +187,18 @@ def test_readings_and_errors_are_stored_once_however_often_the_job_runs(
     assert_same(station_files.raw_hourly_readings(spark, source, tmp_path), expected["readings"])
     assert_same(spark.read.parquet(f"{tmp_path}/errors"), expected["errors"])
     assert {row["erro"] for row in expected["errors"]} == {"not_zip", "unreadable", "no_header"}
-    assert (tmp_path / "readings" / "ano=2018").is_dir()
+    assert (tmp_path / "unpacked/kind=reading/ano=2018").is_dir()
+
+
+def test_errors_are_reported_without_unpacking(spark, source, expected):
+    assert_same(station_files.archive_ingest_errors(spark, source), expected["errors"])
+
+
+def test_one_archive_is_inflated_by_several_tasks(spark):
+    content = zip_bytes({f"{n}.csv": PREAMBLE + HEADER + BODY for n in range(40)})
+    archives = frame(spark, "caminho string, ano int, conteudo binary", [("a.zip", 2019, content)])
+    tasks = tuples(read_csv_members(archives, 20).selectExpr("spark_partition_id()"))
+    assert len(tasks) == 40 and len(set(tasks)) > 4
 
 
 def test_members_cut_into_many_blocks_give_the_same_rows(scattered, source, expected):
