@@ -147,7 +147,7 @@ def register_table(
     """Make a stored table visible to SQL as ``<database>.<table>``, without copying it."""
     name = f"`{database}`.{table.name}"
     columns = [f"{field.name} {field.sql_type}" for field in table.fields]
-    partitioning = f"PARTITIONED BY ({partition} INT)" if partition else ""
+    partitioning = f"PARTITIONED BY ({partition} STRING)" if partition else ""
     location = qualified_path(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     spark.sql(

@@ -1,5 +1,7 @@
 """Per-station daily CSV files: auditing them, stacking them and merging them in as corrections."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,14 @@ from safralake.operators.aggregates import last_per_key
 from safralake.operators.reshape import conform
 from safralake.session import run_together
 from safralake.sources.csv_content import csv_rows, open_csv_files
-from safralake.sources.inputs import read_input
+from safralake.sources.inputs import input_digest, read_input
 from safralake.sources.schemas import INPUT_SCHEMAS
-from safralake.sources.sinks import write_table
-from safralake.sources.upsert import UpsertTable
-from safralake.storage import exists, materialize, output_folder, write_note
+from safralake.sources.sinks import publish_table, write_table
+from safralake.sources.upsert import UpsertTable, station_bucket
+from safralake.storage import child_names, materialize, output_folder, read_note, write_note
 
 _DAILY = INPUT_SCHEMAS["weather_daily"]
+_FILE = ["caminho", "modificado_em", "content_hash"]
 STATION_DAY = ["codigo_wmo", "data"]
 # Of several deliveries of one station-day, the last in this order wins.
 DELIVERY_ORDER = ["modificado_em", "caminho", "row_no"]
@@ -112,34 +115,65 @@ def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     return originals.join(corrections, STATION_DAY, "anti").unionByName(winners)
 
 
+def _follow_source(table: UpsertTable, daily: DataFrame, digest: str) -> None:
+    """Make the uncorrected rows those of ``daily``, rewriting only the partitions that differ."""
+    spark, notes = table.spark, f"{table.path}/_sources"
+    earlier = [name for name in child_names(spark, notes) if name.isdigit()]
+    known = json.loads(read_note(spark, f"{notes}/{earlier[-1]}")) if earlier else {}
+    if known.get("digest") == digest:
+        return
+    checksum = F.sum(quality.row_fingerprint(_DAILY.names)[0].cast("decimal(38,0)")).cast("string")
+    new = dict(daily.groupBy(F.expr(table.folder_of_row)).agg(checksum).collect())
+    changed = {folder for folder, _ in new.items() ^ known.get("checksums", {}).items()}
+
+    def with_earlier_corrections(stored: DataFrame) -> DataFrame:
+        renewed = daily.where(F.expr(table.folder_of_row).isin(changed))
+        return apply_corrections(renewed, stored.where("action != 'kept'").drop("action"))
+
+    table.replace(sorted(changed), with_earlier_corrections)
+    write_note(spark, f"{notes}/{len(earlier):06d}", json.dumps({"digest": digest, "checksums": new}))
+
+
+def _not_yet_applied(files: DataFrame, ledger: str) -> DataFrame:
+    files = files.withColumn("content_hash", F.xxhash64("conteudo"))
+    if not child_names(files.sparkSession, ledger):
+        return files
+    applied = files.sparkSession.read.schema(files.select(*_FILE).schema).parquet(ledger)
+    return files.join(applied, _FILE, "left_anti")
+
+
 @job
 def daily_corrections_upsert(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, station_buckets: int = 8
 ) -> DataFrame:
     """Merge re-sent daily files into the stored daily table, and show what happened to each row.
 
-    The first run stores the daily table as ``weather_daily``. Every run then rewrites only the
-    years that the files touch. Lines without a station or a valid date go to ``set_aside``.
+    ``weather_daily`` follows the source's daily table, also when that changes between runs, and
+    keeps every correction so far. A run skips the files listed in ``applied``, and rewrites only
+    those years of those ``station_buckets`` that changed. Lines without a station or a valid date
+    go to ``set_aside``.
     """
     folder = output_folder(spark, output, "daily_corrections_upsert")
     daily = as_uncorrected(read_input(spark, source, "weather_daily"))
-    table = UpsertTable(
-        spark, f"{folder}/weather_daily", daily.schema, "ano", "nvl(year(data), 0)", regroup=False
-    ).create_if_absent()
+    partitions = {"ano": "nvl(year(data), 0)", "bucket": station_bucket(station_buckets)}
+    table = UpsertTable(spark, f"{folder}/weather_daily", daily.schema, partitions).create_if_absent()
+    ledger = f"{folder}/applied"
+    # A run that stops before it is in the ledger is repeated under the same number.
+    run = f"run={sum(name.startswith('run=') for name in child_names(spark, ledger))}"
+    files = _not_yet_applied(read_input(spark, source, "station_day_files"), ledger)
 
-    def store_daily_once() -> None:
-        if not exists(spark, f"{table.path}/_SEEDED"):
-            table.merge(daily, lambda _: daily)
-            write_note(spark, f"{table.path}/_SEEDED", str(source))
+    def follow_source() -> None:
+        _follow_source(table, daily, input_digest(spark, source, ["weather_daily"]))
 
     def read_corrections() -> DataFrame:
-        rows = materialize(stack_daily_files(read_input(spark, source, "station_day_files")))
-        write_table(rows.where(any_missing(STATION_DAY)), f"{folder}/set_aside")
+        rows = materialize(stack_daily_files(files))
+        write_table(rows.where(any_missing(STATION_DAY)), f"{folder}/set_aside/{run}")
         usable = rows.where(~any_missing(STATION_DAY))
         return materialize(last_per_key(usable, STATION_DAY, DELIVERY_ORDER))
 
-    _, corrections = run_together(spark, [store_daily_once, read_corrections])
+    _, corrections = run_together(spark, [follow_source, read_corrections])
     table.merge(corrections, lambda stored: apply_corrections(stored, corrections))
+    publish_table(files.select(*_FILE), f"{ledger}/{run}")
     return table.read().select(
         *STATION_DAY,
         "uf",

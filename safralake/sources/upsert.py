@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,25 +13,23 @@ from safralake.storage import child_names, exists, read_note, rename, write_note
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A plain Parquet folder in which a merge rewrites only the partitions that it touches.
+    """A plain Parquet folder in which a merge writes, once, only the partitions that it touches.
 
-    ``rule`` is a SQL expression that puts each row in one of a bounded number of partitions, such
-    as its month, as a non-null integer. With ``regroup``, merged rows are shuffled by partition
-    into well-sized files; turn it off if they mostly pass straight through from the stored files.
-    The table allows one writer at a time.
+    ``partitions`` names each level of folders and gives the SQL expression that puts a row in one,
+    such as its month: a non-null number, or text of letters, digits and ``_``. A replaced partition
+    is moved below ``_superseded`` and never deleted here; give that folder a retention rule. The
+    table allows one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
-    partition: str
-    rule: str
-    regroup: bool = True
+    partitions: Mapping[str, str]
 
     def create_if_absent(self) -> "UpsertTable":
-        """Record the columns and partition rule, or check them against an existing table's."""
+        """Record the columns and partition rules, or check them against an existing table's."""
         note = f"{self.path}/_layout.json"
-        layout = {"columns": self.schema.simpleString(), self.partition: self.rule}
+        layout = {"columns": self.schema.simpleString(), **self.partitions}
         if not exists(self.spark, note):
             if any(not name.startswith("_") for name in child_names(self.spark, self.path)):
                 raise FileExistsError(f"{self.path} holds files that are not this table")
@@ -40,67 +38,67 @@ class UpsertTable:
             raise ValueError(f"{self.path} holds a table of another layout than {layout}")
         return self
 
-    def read(self) -> DataFrame:
-        """All stored rows."""
-        self._finish_interrupted_merges()
-        return self._scan(self.path).drop(self.partition)
+    @property
+    def folder_of_row(self) -> str:
+        """SQL for the folder that holds a row, relative to the table."""
+        return " || '/' || ".join(f"'{name}=' || ({rule})" for name, rule in self.partitions.items())
+
+    def read(self, scope: DataFrame | None = None) -> DataFrame:
+        """All stored rows, or only the partitions that the rows of ``scope`` fall in."""
+        self._finish_merges()
+        return self._scan([""] if scope is None else self._stored(self._folders(scope)))
 
     def merge(self, scope: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that the rows of ``scope`` fall in by ``combine(their rows)``.
+        """Replace the partitions that the rows of ``scope`` fall in; see :meth:`replace`."""
+        self.replace(self._folders(scope), combine)
+
+    def replace(self, folders: list[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace these partitions by ``combine(their rows)``, which must all fall in them again.
 
         ``combine`` must give the same rows when applied twice; a repeated merge is then harmless.
-        Spark swaps partitions one by one, so the new rows are first stored aside, and a merge
-        that stops half way is completed from that copy before the table is used again.
+        The new partitions are written aside and renamed into place, and a merge that stops half
+        way is completed before the table is used again.
         """
-        self._finish_interrupted_merges()
-        replaced = self._partitions(self.path)
-        if replaced:
-            replaced &= {row[0] for row in scope.selectExpr(self.rule).distinct().collect()}
-        old_rows = self._scan(self.path).where(self._among(replaced)).drop(self.partition)
-        new_rows = combine(old_rows).selectExpr(
-            *self.schema.names, f"{self.rule} AS {self.partition}"
-        )
-        if self.regroup:
-            new_rows = new_rows.hint("rebalance", self.partition)
-        if not replaced:
-            self._overwrite_partitions(new_rows)
+        self._finish_merges()
+        if not folders:
             return
-        staged = f"{self.path}/_merges/{uuid.uuid4().hex}"
-        new_rows.write.partitionBy(self.partition).parquet(staged)
-        write_note(self.spark, f"{staged}/_PENDING", json.dumps(sorted(replaced)))
-        self._swap_in(staged)
-        # Only the copy that this very call made is removed.
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(staged)
-        location.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(location, True)
-
-    def _finish_interrupted_merges(self) -> None:
+        rules = [f"{rule} AS {name}" for name, rule in self.partitions.items()]
+        rows = combine(self._scan(self._stored(folders))).selectExpr(*self.schema.names, *rules)
+        merge = f"{self.path}/_merges/{uuid.uuid4().hex}"
+        writer = rows.hint("rebalance", *self.partitions).write
+        writer.parquet(f"{merge}/new", partitionBy=list(self.partitions))
+        has_rows = {folder: exists(self.spark, f"{merge}/new/{folder}") for folder in folders}
+        write_note(self.spark, f"{merge}/_READY", json.dumps(has_rows))
+        self._finish_merges()
+
+    def _finish_merges(self) -> None:
         for name in child_names(self.spark, f"{self.path}/_merges"):
-            staged = f"{self.path}/_merges/{name}"
-            if exists(self.spark, f"{staged}/_PENDING"):
-                self._swap_in(staged)
-
-    def _swap_in(self, staged: str) -> None:
-        rows = self._scan(staged)
-        self._overwrite_partitions(rows)
-        replaced = set(json.loads(read_note(self.spark, f"{staged}/_PENDING")))
-        for emptied in replaced - self._partitions(staged):
-            no_rows = rows.drop(self.partition).limit(0)
-            no_rows.write.parquet(f"{self.path}/{self.partition}={emptied}", mode="overwrite")
-        rename(self.spark, f"{staged}/_PENDING", f"{staged}/_APPLIED")
-
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
-
-    def _scan(self, folder: str) -> DataFrame:
-        schema = T.StructType([*self.schema, T.StructField(self.partition, T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(folder)
-
-    def _partitions(self, folder: str) -> set[int]:
-        prefix = f"{self.partition}="
-        names = child_names(self.spark, folder)
-        return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
-
-    def _among(self, partitions: Iterable[int]) -> str:
-        listed = ", ".join(map(str, sorted(partitions)))
-        return f"{self.partition} IN ({listed})" if listed else "FALSE"
+            merge = f"{self.path}/_merges/{name}"
+            if exists(self.spark, f"{merge}/_READY"):
+                for folder, has_rows in json.loads(read_note(self.spark, f"{merge}/_READY")).items():
+                    self._swap_in(merge, folder, has_rows)
+                rename(self.spark, merge, f"{self.path}/_superseded/{name}")
+
+    def _swap_in(self, merge: str, folder: str, has_rows: bool) -> None:
+        current, new = f"{self.path}/{folder}", f"{merge}/new/{folder}"
+        if has_rows and not exists(self.spark, new):
+            return
+        if exists(self.spark, current):
+            rename(self.spark, current, f"{merge}/old/{folder}")
+        if has_rows:
+            rename(self.spark, new, current)
+
+    def _folders(self, rows: DataFrame) -> list[str]:
+        return [folder for (folder,) in rows.selectExpr(self.folder_of_row).distinct().collect()]
+
+    def _stored(self, folders: list[str]) -> list[str]:
+        return [folder for folder in folders if exists(self.spark, f"{self.path}/{folder}")]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def station_bucket(buckets: int) -> str:
+    """A partition rule that keeps each station's rows in one of so many folders."""
+    return f"pmod(hash(codigo_wmo), {buckets})"

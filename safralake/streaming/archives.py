@@ -11,7 +11,7 @@ from safralake.sources.inputs import stream_input
 from safralake.sources.sinks import write_table
 from safralake.sources.upsert import UpsertTable
 from safralake.storage import output_folder
-from safralake.streaming.runner import cached, run_stream
+from safralake.streaming.runner import add_batch, cached, run_stream
 
 _KEYS = ["codigo_wmo", "ano"]
 _SUMS = ["arquivos", "registros", "validos", "positivos", "precipitacao_acumulada_mm"]
@@ -20,22 +20,9 @@ _TALLY = """codigo_wmo string, ano int, arquivos long, registros long, validos l
 
 
 def add_to_tally(tally: DataFrame, members: DataFrame, batch_number: int) -> DataFrame:
-    """The tally with a batch of audited members added.
-
-    Each row remembers the last batch in it, so a batch that comes again is not added again.
-    """
-    arrivals = members.withColumn("arquivos", F.lit(1)).select(*_KEYS, *_SUMS)
-    counted = f"max(last_batch) >= {batch_number}"
-    sums = [
-        F.expr(f"if({counted}, sum({name}) FILTER (WHERE last_batch >= 0), sum({name})) AS {name}")
-        for name in _SUMS
-    ]
-    return (
-        tally.unionByName(arrivals, allowMissingColumns=True)
-        .groupBy(*_KEYS)
-        .agg(*sums)
-        .withColumns({"suspeita": is_stuck(), "last_batch": F.lit(batch_number).cast("long")})
-    )
+    """The tally with a batch of audited members added, and its gauges judged anew."""
+    arrivals = members.withColumn("arquivos", F.lit(1))
+    return add_batch(tally, arrivals, batch_number, _KEYS, _SUMS).withColumn("suspeita", is_stuck())
 
 
 @job
@@ -53,7 +40,7 @@ def stream_archive_audit(
     """
     folder = output_folder(spark, output, "stream_archive_audit")
     table = UpsertTable(
-        spark, f"{folder}/tally", StructType.fromDDL(_TALLY), "period", "coalesce(ano, 0)"
+        spark, f"{folder}/tally", StructType.fromDDL(_TALLY), {"period": "coalesce(ano, 0)"}
     ).create_if_absent()
 
     def audit(batch: DataFrame, number: int) -> None:

@@ -1,10 +1,12 @@
 """The current hourly readings, and a monthly watch on the gauges that send them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from safralake.catalog import job
-from safralake.operators.aggregates import last_per_key
 from safralake.plans.weather.hourly import (
     current_readings,
     has_station_hour,
@@ -15,15 +17,17 @@ from safralake.plans.weather.hourly import (
 from safralake.session import run_together
 from safralake.sources.inputs import stream_input
 from safralake.sources.sinks import write_table
-from safralake.sources.upsert import UpsertTable
+from safralake.sources.upsert import UpsertTable, station_bucket
 from safralake.storage import output_folder
-from safralake.streaming.runner import cached, run_stream
+from safralake.streaming.runner import add_batch, cached, run_stream
 
 LATE_AFTER_DAYS = 2
 _PERIODS = {
     "month": "year(data) * 100 + month(data)",
     "day": "year(data) * 10000 + month(data) * 100 + day(data)",
 }
+_GAUGES = """codigo_wmo string, month date, registros long, validos long, zeros long,
+    positivos long, precipitacao_max_mm double, atrasados long, last_batch long"""
 
 
 @job
@@ -34,29 +38,29 @@ def stream_current_readings(
     files_per_batch: int | None = None,
     every: str | None = None,
     partition_by: str = "month",
+    station_buckets: int = 8,
 ) -> DataFrame:
     """Keep ``readings`` at the latest arrival for each station and hour, and return it.
 
-    The stored table is the only state: a batch is merged into just the partitions that it touches,
-    which are months or, for a large network, days. Rows without a station, date or hour go to
-    ``set_aside``.
+    The stored table is the only state: a batch is merged into just the partitions that it touches.
+    One is a month, or a day, of one of the ``station_buckets``; choose them so that it holds some
+    hundred megabytes. Rows without a station, date or hour go to ``set_aside``.
     """
     folder = output_folder(spark, output, "stream_current_readings")
     rows = stream_input(spark, source, "weather_hourly", files_per_batch)
+    partitions = {"period": _PERIODS[partition_by], "bucket": station_bucket(station_buckets)}
     table = UpsertTable(
-        spark, f"{folder}/readings", typed_readings(rows).schema, "period", _PERIODS[partition_by]
+        spark, f"{folder}/readings", typed_readings(rows).schema, partitions
     ).create_if_absent()
 
+    def merge(batch: DataFrame) -> None:
+        with cached(typed_readings(batch)) as arrivals:
+            table.merge(arrivals, lambda old: current_readings(old.union(arrivals)))
+
     def upsert(batch: DataFrame, number: int) -> None:
-        arrivals = typed_readings(batch)
         unusable = with_hour(batch).where(~has_station_hour()).drop("hora")
-        run_together(
-            spark,
-            [
-                lambda: table.merge(arrivals, lambda old: current_readings(old.union(arrivals))),
-                lambda: write_table(unusable, f"{folder}/set_aside/batch={number}"),
-            ],
-        )
+        set_aside = partial(write_table, unusable, f"{folder}/set_aside/batch={number}")
+        run_together(spark, [partial(merge, batch), set_aside])
 
     run_stream(rows, upsert, folder, every)
     return table.read()
@@ -69,38 +73,38 @@ def stream_gauge_watch(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    station_buckets: int = 8,
 ) -> DataFrame:
     """Keep ``gauges``, each station's monthly rain counts and late arrivals, and return it.
 
     Every row counts, repeats and corrections too: this watches the feed, not the weather. The
-    stream's state is one small row per station and month.
+    stream holds no state; each batch's counts are added to the partitions that it touches.
     """
     folder = output_folder(spark, output, "stream_gauge_watch")
-    keys = ["codigo_wmo", "month"]
-    rain = F.col("rain")
+    partitions = {"ano": "year(month)", "bucket": station_bucket(station_buckets)}
+    table = UpsertTable(
+        spark, f"{folder}/gauges", StructType.fromDDL(_GAUGES), partitions
+    ).create_if_absent()
+    keys, rain = ["codigo_wmo", "month"], F.col("rain")
     delay = F.datediff(F.col("recebido_em").cast("date"), "data")
-    tallies = (
+    counts = {
+        "registros": F.count("*"),
+        "validos": F.count(rain),
+        "zeros": F.count_if(rain == 0),
+        "positivos": F.count_if(rain > 0),
+        "atrasados": F.count_if(delay >= LATE_AFTER_DAYS),
+    }
+    maxima = {"precipitacao_max_mm": F.max(rain)}
+
+    def add(batch: DataFrame, number: int) -> None:
+        figures = [figure.alias(name) for name, figure in (counts | maxima).items()]
+        with cached(batch.groupBy(*keys).agg(*figures)) as new:
+            table.merge(new, lambda old: add_batch(old, new, number, keys, [*counts], [*maxima]))
+
+    rows = (
         stream_input(spark, source, "weather_hourly", files_per_batch)
         .where("codigo_wmo IS NOT NULL AND data IS NOT NULL")
         .withColumns({"month": F.trunc("data", "month"), "rain": hourly_rain()})
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("registros"),
-            F.count(rain).alias("validos"),
-            F.count_if(rain == 0).alias("zeros"),
-            F.count_if(rain > 0).alias("positivos"),
-            F.max(rain).alias("precipitacao_max_mm"),
-            F.count_if(delay >= LATE_AFTER_DAYS).alias("atrasados"),
-        )
     )
-    table = UpsertTable(
-        spark, f"{folder}/gauges", tallies.schema, "ano", "year(month)"
-    ).create_if_absent()
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        # A tally only ever grows, so the one with the most rows is the newest.
-        with cached(batch) as changed:
-            table.merge(changed, lambda old: last_per_key(old.union(changed), keys, ["registros"]))
-
-    run_stream(tallies, upsert, folder, every)
-    return table.read()
+    run_stream(rows, add, folder, every)
+    return table.read().drop("last_batch")

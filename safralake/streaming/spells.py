@@ -14,9 +14,9 @@ from safralake.catalog import job
 from safralake.operators.reshape import evaluate_once
 from safralake.plans.weather.hourly import has_station_hour, hourly_rain, with_hour
 from safralake.sources.inputs import stream_input
-from safralake.sources.upsert import UpsertTable
+from safralake.sources.upsert import UpsertTable, station_bucket
 from safralake.storage import output_folder
-from safralake.streaming.runner import run_stream
+from safralake.streaming.runner import cached, run_stream
 
 # A piece starts at an hour counted from 1970, and lists the rain of each of its hours.
 _PIECE = "codigo_wmo string, hour int, mm array<double>"
@@ -100,18 +100,22 @@ def stream_rain_spells(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    station_buckets: int = 8,
 ) -> DataFrame:
     """Join each station's consecutive rainy hours into spells as rows arrive, and return them all.
 
-    A late row may lengthen a spell or join two. Spells that are still open are included.
+    A late row may lengthen a spell or join two; it rewrites one month of one of the
+    ``station_buckets``. Spells that are still open are included.
     """
     folder = output_folder(spark, output, "stream_rain_spells")
+    partitions = {"period": _month_of("hour"), "bucket": station_bucket(station_buckets)}
     table = UpsertTable(
-        spark, f"{folder}/spell_pieces", StructType.fromDDL(_PIECE), "period", _month_of("hour")
+        spark, f"{folder}/spell_pieces", StructType.fromDDL(_PIECE), partitions
     ).create_if_absent()
 
-    def extend(hours: DataFrame, _: int) -> None:
-        table.merge(hours, lambda pieces: extend_pieces(pieces, hours))
+    def extend(batch: DataFrame, _: int) -> None:
+        with cached(batch) as hours:
+            table.merge(hours, lambda pieces: extend_pieces(pieces, hours))
 
     rows = stream_input(spark, source, "weather_hourly", files_per_batch)
     run_stream(rainy_hours(rows), extend, folder, every)

@@ -129,13 +129,21 @@ def test_tables_come_back_exactly_and_replace_earlier_output(spark, tmp_path, fi
     assert_same(write_table(table, str(tmp_path), ["ano"], file_format), table)
 
 
+def test_old_partitions_go_even_if_the_session_overwrites_dynamically(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for year in 2019, 2020:
+        stored = write_table(frame(session, "v int, ano int", [(1, year)]), str(tmp_path), ["ano"])
+    assert tuples(stored) == [(1, 2020)]
+
+
 def test_a_folder_with_other_files_is_never_taken_over(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a table")
     rows = spark.range(1)
     with pytest.raises(FileExistsError):
         write_table(rows, str(tmp_path))
     with pytest.raises(FileExistsError):
-        UpsertTable(spark, str(tmp_path), rows.schema, "part", "0").create_if_absent()
+        UpsertTable(spark, str(tmp_path), rows.schema, {"part": "0"}).create_if_absent()
     assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
@@ -151,7 +159,7 @@ def test_each_segment_can_be_read_alone_under_its_exact_value(spark, tmp_path):
 @pytest.fixture
 def versions(spark, tmp_path) -> UpsertTable:
     schema = StructType.fromDDL("k int, version int")
-    return UpsertTable(spark, str(tmp_path), schema, "part", "k % 3").create_if_absent()
+    return UpsertTable(spark, str(tmp_path), schema, {"part": "k % 3"}).create_if_absent()
 
 
 def upsert(table: UpsertTable, *rows: tuple) -> None:
@@ -168,14 +176,18 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(versions, tmp_path):
     assert not list((tmp_path / "_merges").iterdir())
 
 
-def test_a_merge_that_stops_while_swapping_loses_nothing(versions, tmp_path, monkeypatch):
-    def stop_half_way(self, rows):
-        rows.drop("part").limit(0).write.parquet(f"{tmp_path}/part=1", mode="overwrite")
-        raise InterruptedError
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_a_merge_that_stops_while_swapping_loses_nothing(versions, monkeypatch, renames):
+    allowed = iter(range(renames))
+
+    def rename_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        storage.rename(*arguments)
 
     upsert(versions, (1, 1), (4, 1))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(UpsertTable, "_overwrite_partitions", stop_half_way)
+        patch.setattr("safralake.sources.upsert.rename", rename_or_stop)
         upsert(versions, (1, 2))
     assert tuples(versions.read()) == [(1, 2), (4, 1)]
     upsert(versions, (1, 3))
@@ -183,12 +195,14 @@ def test_a_merge_that_stops_while_swapping_loses_nothing(versions, tmp_path, mon
 
 
 def test_a_table_refuses_another_partition_rule(versions):
-    other = UpsertTable(versions.spark, versions.path, versions.schema, "part", "k % 5")
+    other = UpsertTable(versions.spark, versions.path, versions.schema, {"part": "k % 5"})
     with pytest.raises(ValueError, match="another layout"):
         other.create_if_absent()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master, fallback", [("yarn", "/local"), ("local[2]", None)])
+def test_a_session_must_name_its_shared_folder(monkeypatch, master, fallback):
+    monkeypatch.setattr(storage, "_single_machine_folder", fallback)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -43,6 +43,20 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, tiny, tmp_path, monke
     assert_same(job(spark, str(source), output), oracle(str(source), job.__name__))
 
 
+@pytest.mark.parametrize("job", [stream_current_readings, stream_gauge_watch, stream_rain_spells])
+def test_a_late_row_rewrites_one_partition_and_leaves_no_stream_state(spark, tmp_path, job):
+    def files_after(rows: list[dict]) -> set:
+        add_rows(tmp_path, "weather_hourly", rows)
+        job(spark, str(tmp_path), tmp_path / "output")
+        return set(tmp_path.glob("output/*/*=*/bucket=*/*.parquet"))
+
+    days = [date(2019, 5, 1), date(2020, 5, 1)]
+    before = files_after([hourly(day, "03:00", "1", f"Z{n}") for day in days for n in range(20)])
+    after = files_after([hourly(days[0], "04:00", "1", "Z0")])
+    assert len(before) == len(after) > 10 and len(before - after) == 1
+    assert not (tmp_path / "output/_progress/state").exists()
+
+
 def test_unusable_rows_are_set_aside_and_ties_go_to_the_greatest_value(spark, tmp_path):
     day = date(2020, 5, 1)
     usable = [hourly(day, "0300 UTC", "-9999"), hourly(day, "03:00", "0.2")]
