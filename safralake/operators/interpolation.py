@@ -50,12 +50,13 @@ class Interpolator:
         eligible = top_k_per_group(equipped.where("sensors > 0"), spot, ["station"], enough)
         self._stations = materialize(eligible.select("station", *spot, *variables))
         self._dense_levels = _levels_up_to(weighting.radius_km / _CELL_DIAGONAL_KM)
-        self._dense_cells = materialize(
+        self._sensor_sets = sorted(self._stations.agg(F.collect_set("sensors")).first()[0]) or [0]
+        self._dense_cells = (
             in_grid_cells(self._stations, self._dense_levels)
-            .groupBy(*layers, *CELL)
-            .agg(F.array_min(F.array(*map(F.count, variables))).alias("stations"))
-            .where(f"stations >= {enough}")
-            .selectExpr(*layers, *CELL, f"pow(2, _level) * {_CELL_DIAGONAL_KM} AS diagonal_km")
+            .groupBy(*layers, *CELL, "sensors")
+            .count()
+            .where(f"count >= {enough}")
+            .withColumn("diagonal_km", F.expr(f"pow(2, _level) * {_CELL_DIAGONAL_KM}"))
         )
 
     def estimate(self, targets: DataFrame, leave_one_out: bool = False) -> DataFrame:
@@ -78,14 +79,18 @@ class Interpolator:
         weighted = self._shortlist(targets, leave_one_out).withColumns(weights)
         return weighted.groupBy("target", *self._layers).agg(*estimates)
 
+    def candidates(self, targets: DataFrame) -> DataFrame:
+        """Pairs of a target and a station that may be among its nearest with the same sensors."""
+        searches = _with_search_box(self._with_reach(located(targets)))
+        levels = _levels_up_to(2 * self._weighting.radius_km / KM_PER_DEGREE)
+        return join_boxes(self._stations, searches, [*self._layers, "sensors"], levels)
+
     def _shortlist(self, targets: DataFrame, leave_one_out: bool) -> DataFrame:
         """Each target's nearest stations for every set of sensors, with their distance ``km``.
 
         The nearest stations of any one variable are among these, and there are only a few.
         """
-        searches = _with_search_box(self._with_reach(located(targets)))
-        levels = _levels_up_to(2 * self._weighting.radius_km / KM_PER_DEGREE)
-        candidates = join_boxes(self._stations, searches, self._layers, levels)
+        candidates = self.candidates(targets)
         if leave_one_out:
             candidates = candidates.where("target != station")
         ends = map(F.col, ("target_latitude", "target_longitude", "latitude", "longitude"))
@@ -108,19 +113,26 @@ class Interpolator:
         )
 
     def _with_reach(self, targets: DataFrame) -> DataFrame:
-        """Give each target the ``reach_km`` within which its nearest stations are sure to lie.
+        """Per target and set of ``sensors``, the ``reach_km`` that holds its nearest stations.
 
-        If a grid cell around the target holds enough stations for every variable, nothing beyond
-        that cell's diagonal can matter. The search thus shrinks as the network gets denser, and
-        the number of candidates follows the number of neighbours wanted.
+        If a grid cell around the target holds enough stations with those sensors, none beyond that
+        cell's diagonal can matter. Each search thus shrinks as its own network gets denser, and a
+        rare sensor does not widen the search for the common ones.
         """
+        radius = self._weighting.radius_km
+        reaches = ", ".join(
+            f"""struct({sensors} AS sensors,
+                least(min(diagonal_km) FILTER (WHERE sensors = {sensors}), {radius}) AS reach_km)"""
+            for sensors in self._sensor_sets
+        )
         # Targets are narrow rows that fan out widely, so their size understates their work.
         tasks = targets.sparkSession.sparkContext.defaultParallelism
         return (
             in_grid_cells(targets.repartition(tasks, "target", *self._layers), self._dense_levels)
             .join(self._dense_cells, [*self._layers, *CELL], "left")
             .groupBy("target", *self._layers, "longitude", "latitude")
-            .agg(F.expr(f"least(min(diagonal_km), {self._weighting.radius_km}) AS reach_km"))
+            .agg(F.expr(f"array({reaches}) AS reaches"))
+            .selectExpr("target", *self._layers, "longitude", "latitude", "inline(reaches)")
             .withColumnsRenamed({"longitude": "target_longitude", "latitude": "target_latitude"})
         )
 

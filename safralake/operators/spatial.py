@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from safralake.functions.columns import constant_array
 from safralake.functions.geometry import bounding_box, polygon_holds, vertices
 from safralake.operators.joins import join_lookup
 from safralake.operators.quality import row_fingerprint
@@ -29,9 +30,9 @@ def _cell_index(degrees: str) -> str:
     return f"floor({degrees} / pow(2, _level))"
 
 
-def in_grid_cells(points: DataFrame, levels: range) -> DataFrame:
+def in_grid_cells(points: DataFrame, levels: Sequence[int]) -> DataFrame:
     """Each point once per grid level, with the cell that holds it in the ``CELL`` columns."""
-    each_level = F.expr(f"explode(sequence({levels[0]}, {levels[-1]}))")
+    each_level = F.explode(constant_array(levels).cast("array<int>"))
     return points.withColumn("_level", each_level).withColumns(
         {"_column": F.expr(_cell_index("longitude")), "_row": F.expr(_cell_index("latitude"))}
     )
@@ -43,21 +44,21 @@ def join_boxes(
     """Pair each point with the rows of equal ``keys`` whose ``box`` holds it, edges included.
 
     ``box`` is a struct of ``west``, ``east``, ``south`` and ``north``. A box is filed in the finest
-    grid whose cells are as large as itself, and a point looks into one cell of every grid. A huge
-    box is thus copied to four cells at most, and tiny boxes never crowd into one cell.
+    grid whose cells are as large as itself, and a point looks into one cell of every grid that holds
+    a box. A huge box is thus copied to four cells at most, and tiny ones never crowd into one.
     """
     size = f"greatest(box.east - box.west, box.north - box.south, pow(2, {levels[0]}))"
 
     def cells_between(low: str, high: str) -> Column:
         return F.expr(f"explode(sequence({_cell_index(low)}, {_cell_index(high)}))")
 
-    filed = (
-        boxes.withColumn("_level", F.expr(f"int(least(ceil(log2({size})), {levels[-1]}))"))
-        .withColumn("_column", cells_between("box.west", "box.east"))
-        .withColumn("_row", cells_between("box.south", "box.north"))
-    )
+    level = F.expr(f"int(least(ceil(log2({size})), {levels[-1]}))")
+    boxes = materialize(boxes.withColumn("_level", level))
+    used_levels = sorted(boxes.agg(F.collect_set("_level")).first()[0])
+    in_columns = boxes.withColumn("_column", cells_between("box.west", "box.east"))
     return (
-        filed.join(in_grid_cells(points, levels), [*keys, *CELL])
+        in_columns.withColumn("_row", cells_between("box.south", "box.north"))
+        .join(in_grid_cells(points, used_levels), [*keys, *CELL])
         .where("longitude BETWEEN box.west AND box.east")
         .where("latitude BETWEEN box.south AND box.north")
         .drop("box", *CELL)
@@ -69,16 +70,19 @@ def join_within(points: DataFrame, outlines: DataFrame) -> DataFrame:
 
     A point in an overlap gives one row per outline. A point on a border, in a hole, outside or
     without coordinates keeps one row with nulls. Each distinct position is tested only once.
-    ``points`` is read twice, so pass a stored frame if it is costly.
+    Only ids and bounding boxes enter the grid; rings are fetched for the points in their box.
+    Both sides are read twice, so pass stored frames if they are costly.
     """
     position = ["longitude", "latitude"]
     labels = [name for name in outlines.columns if name != "geometry"]
     polygons = outlines.select(*labels, F.explode("geometry").alias("polygon"))
+    polygons = polygons.withColumn("_polygon_id", F.struct(*row_fingerprint(polygons.columns)))
     edges = bounding_box(F.get("polygon", 0))
     box = F.struct(*(degrees.alias(edge) for edge, degrees in edges.items()))
-    positions = located(points).select(*position).distinct()
+    boxes = polygons.select("_polygon_id", box.alias("box")).distinct()
     matches = (
-        join_boxes(positions, evaluate_once(polygons, "box", box))
+        join_boxes(located(points).select(*position).distinct(), boxes)
+        .join(polygons.dropDuplicates(["_polygon_id"]), "_polygon_id")
         .transform(evaluate_once, "inside", polygon_holds("polygon", *map(F.col, position)))
         .where("inside")
         .select(*position, *labels)

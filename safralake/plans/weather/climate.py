@@ -1,6 +1,6 @@
 """Annual climate per station, and how well it carries over to places without one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safralake.catalog import job
@@ -65,25 +65,33 @@ def located_station_climate(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def study_days(daily: DataFrame) -> DataFrame:
+    """The station-days of the study years; the date range reaches the scan."""
+    return daily.where(f"data BETWEEN DATE '{FIRST_YEAR}-01-01' AND DATE '{LAST_YEAR}-12-31'")
+
+
 def read_study_site_years(spark: SparkSession, source: str) -> DataFrame:
-    """:func:`site_years` of the study years; the date range reaches the scan."""
-    in_study = F.expr(f"data BETWEEN DATE '{FIRST_YEAR}-01-01' AND DATE '{LAST_YEAR}-12-31'")
-    return site_years(read_input(spark, source, "weather_daily").where(in_study))
+    """:func:`site_years` of the study years."""
+    return site_years(study_days(read_input(spark, source, "weather_daily")))
 
 
-def station_values(sites: DataFrame) -> DataFrame:
-    """Per ``station`` and year: its median position, rain total, mean temperature and humidity.
+def climate_values() -> list[Column]:
+    """Aggregates over :func:`site_years`: the rain total, mean temperature and mean humidity.
 
     A value without readings is null, so that a dead gauge is not taken for a drought.
     """
-    return at_median_position(
-        sites.withColumnRenamed("codigo_wmo", "station"),
-        ["station", "ano"],
+    return [
         F.expr("sum(rain_sum) AS precipitacao"),
         F.expr("try_divide(sum(temperature_sum), sum(temperature_days)) AS temperatura"),
         F.expr("try_divide(sum(humidity_sum), sum(humidity_days)) AS umidade"),
         F.expr("sum(rain_days) AS rain_days"),
-    )
+    ]
+
+
+def station_values(sites: DataFrame) -> DataFrame:
+    """Per ``station`` and year, its median position and :func:`climate_values`."""
+    by_station = sites.withColumnRenamed("codigo_wmo", "station")
+    return at_median_position(by_station, ["station", "ano"], *climate_values())
 
 
 @job

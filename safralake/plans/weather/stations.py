@@ -18,15 +18,15 @@ from safralake.storage import materialize
 SITE = ["codigo_wmo", "uf", "regiao", "latitude", "longitude"]
 
 
-def site_years(daily: DataFrame) -> DataFrame:
+def site_years(daily: DataFrame, *finer: Column) -> DataFrame:
     """Daily rows reduced to one stored row per station, declared place, position and year.
 
     Stations seldom move, so this is hundreds of times smaller than the daily table, yet medians,
-    sums and means per year can still be taken from it exactly.
+    sums and means per year can still be taken from it exactly. ``finer`` keys subdivide a year.
     """
     return materialize(
         daily.where("codigo_wmo IS NOT NULL AND data IS NOT NULL")
-        .groupBy(*SITE, F.year("data").alias("ano"))
+        .groupBy(*SITE, F.year("data").alias("ano"), *finer)
         .agg(
             F.expr("count(*) AS days"),
             F.expr("min(data) AS first_day"),
@@ -51,7 +51,7 @@ def place_on_map(points: DataFrame, boundaries: DataFrame) -> DataFrame:
     outlines = boundaries.selectExpr(
         "cd_mun AS codigo_ibge", "nm_mun AS municipio", "sigla_uf AS uf_ibge", "geometry"
     )
-    return join_within(points, outlines.dropDuplicates(["codigo_ibge"]))
+    return join_within(points, outlines)
 
 
 def locate_station_years(sites: DataFrame, boundaries: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def locate_station_years(sites: DataFrame, boundaries: DataFrame) -> DataFrame:
         F.min("first_day").alias("primeira_data"),
         F.max("last_day").alias("ultima_data"),
     )
-    placed = place_on_map(positions.where("uf IS NOT NULL AND regiao IS NOT NULL"), boundaries)
+    placed = place_on_map(materialize(positions.dropna(subset=["uf", "regiao"])), boundaries)
     return placed.withColumn("qualidade_geografica", geo_quality("uf", "uf_ibge"))
 
 
