@@ -5,7 +5,10 @@ import inspect
 import json
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import is_dataclass
+from types import UnionType
+from typing import get_args, get_origin, get_type_hints
 
 from safralake.catalog import Job, all_jobs
 from safralake.session import build_session
@@ -22,6 +25,20 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _as_declared(value: object, declared: object) -> object:
+    """A JSON value with its objects turned into the dataclasses that a parameter declares."""
+    origin, arguments = get_origin(declared), get_args(declared)
+    if origin is UnionType:
+        return _as_declared(value, arguments[0])
+    if is_dataclass(declared) and not is_dataclass(value):
+        return declared(**value)
+    if origin is Mapping and isinstance(value, dict):
+        return {key: _as_declared(item, arguments[1]) for key, item in value.items()}
+    if origin is Sequence and isinstance(value, list):
+        return [_as_declared(item, arguments[0]) for item in value]
+    return value
+
+
 def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="safralake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -40,7 +57,7 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="NAME=VALUE",
-        help="a further argument of the job, such as k=50",
+        help='a further argument of the job, such as k=50 or within={"uf": "PR"}',
     )
     run.add_argument(
         "--database",
@@ -90,6 +107,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _job_options(arguments)
     if unknown := sorted(options.keys() - _defaults(job).keys()):
         parser.error(f"{arguments.job} takes no {', '.join(unknown)}")
+    for name, value in options.items():
+        try:
+            options[name] = _as_declared(value, get_type_hints(job)[name])
+        except TypeError as error:
+            parser.error(f"cannot use {name}: {error}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("safralake").setLevel(logging.INFO)
     settings = {"spark.checkpoint.dir": arguments.scratch} if arguments.scratch else {}

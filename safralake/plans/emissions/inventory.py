@@ -5,7 +5,6 @@ single label.
 """
 
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +12,13 @@ from pyspark.sql import functions as F
 from safralake.catalog import job
 from safralake.domain import INVENTORY_YEARS, NOT_CAPTURED, STUDY_YEARS
 from safralake.functions.columns import add_up, each_year, sum_or_zero
+from safralake.functions.measures import region_of
 from safralake.functions.parsing import parse_number
 from safralake.functions.text import has_text
-from safralake.operators.aggregates import value_counts
+from safralake.operators.aggregates import aggregate_levels, value_counts
 from safralake.operators.joins import domain_difference
 from safralake.operators.quality import require_none
-from safralake.operators.reshape import union_all, unpivot_years
+from safralake.operators.reshape import unpivot_years
 from safralake.sources.inputs import read_input
 from safralake.sources.schemas import INVENTORY_IDENTIFIERS, year_columns
 from safralake.sources.sinks import write_table
@@ -30,8 +30,6 @@ STANDARD_GAS = "CO2e (t) GWP-AR6"
 CROP_FARMING = "Agricultura"
 EMISSION, REMOVAL = "Emissão", "Remoção"
 
-_YEARS_PER_SCAN = 7
-
 
 def read_standard_inventory(spark: SparkSession, source: str) -> DataFrame:
     """The newest inventory under its warming potential, in which each activity counts once."""
@@ -94,13 +92,12 @@ def emission_long_store(spark: SparkSession, source: str, output: str | None = N
         .when(has_text("cell"), "invalid")
         .otherwise("blank")
     )
-    # Each period scans only its own year columns. No row is shuffled, and a task sorts a few
-    # times its input into folders instead of fifty-five times.
-    periods = batched(INVENTORY_YEARS, _YEARS_PER_SCAN)
-    cells = union_all(yearly_tonnes(inventory, labels, years) for years in periods).select(
+    cells = yearly_tonnes(inventory, labels, INVENTORY_YEARS).select(
         *labels, "ano", F.col("tonnes").alias("emissao_t"), status.alias("status")
     )
-    stored = write_table(cells, f"{folder}/emissions_long", ["ano", "fonte"])
+    # Rebalancing gives each folder few, well-sized files, and splits a large one over tasks.
+    folders = ["ano", "fonte"]
+    stored = write_table(cells.hint("rebalance", *folders), f"{folder}/emissions_long", folders)
     summary = materialize(
         stored.groupBy("fonte", "gas", "ano", "status").agg(
             F.count("*").alias("cells"), F.sum("emissao_t").alias("total_t")
@@ -128,17 +125,12 @@ def sector_year_totals(spark: SparkSession, source: str) -> DataFrame:
     return with_total.agg(sum_or_zero("tonnes").alias("emissao_t"))
 
 
-@job
-def net_emissions(spark: SparkSession, source: str) -> DataFrame:
-    """Emissions, removals and their balance by place, sector, category and study year.
-
-    Bunker fuel belongs to no place and is left out; emissions without a municipality are kept.
-    """
-    keys = ["estado", "municipio", "setor_de_emissao", "categoria_emissora"]
+def _balance(inventory: DataFrame, keys: Sequence[str], years: Sequence[int]) -> DataFrame:
+    """Emissions, removals and their sum per group and year; bunker fuel belongs to no place."""
     flow = F.col("emissao_remocao_bunker")
-    rows = read_standard_inventory(spark, source).where(flow.isin(EMISSION, REMOVAL))
+    rows = inventory.where(flow.isin(EMISSION, REMOVAL))
     return (
-        yearly_tonnes(rows, [*keys, "emissao_remocao_bunker"], STUDY_YEARS)
+        yearly_tonnes(rows, [*keys, "emissao_remocao_bunker"], years)
         .groupBy(*keys, "ano")
         .agg(
             sum_or_zero(F.when(flow == EMISSION, F.col("tonnes"))).alias("emissoes_t"),
@@ -146,3 +138,37 @@ def net_emissions(spark: SparkSession, source: str) -> DataFrame:
         )
         .withColumn("liquidas_t", F.col("emissoes_t") + F.col("remocoes_t"))
     )
+
+
+@job
+def net_emissions(spark: SparkSession, source: str) -> DataFrame:
+    """Emissions, removals and their balance by place, sector, category and study year.
+
+    Bunker fuel belongs to no place and is left out; emissions without a municipality are kept.
+    """
+    keys = ["estado", "municipio", "setor_de_emissao", "categoria_emissora"]
+    return _balance(read_standard_inventory(spark, source), keys, STUDY_YEARS)
+
+
+@job
+def regional_gas_balance(spark: SparkSession, source: str) -> DataFrame:
+    """Emissions against removals per gas label and sector since 1970: by state, region and total.
+
+    Inventories and gas labels are never added together. An unknown state has a null region, so
+    states and regions both add up to the total.
+    """
+    labels = ["fonte", "gas", "setor_de_emissao"]
+    inventory = read_input(spark, source, "emission_inventory").where("gas IS NOT NULL")
+    states = _balance(inventory, ["estado", *labels], INVENTORY_YEARS)
+    keys, amounts = [*labels, "ano"], ["emissoes_t", "remocoes_t"]
+    return aggregate_levels(
+        states.withColumn("regiao", region_of("estado")),
+        {"state": [*keys, "estado"], "region": [*keys, "regiao"], "total": keys},
+        [F.sum(name).alias(name) for name in amounts],
+    ).selectExpr(
+        "level",
+        "if(level = 'total', level, coalesce(estado, regiao)) AS place",
+        *keys,
+        *amounts,
+        "emissoes_t + remocoes_t AS liquidas_t",
+    )

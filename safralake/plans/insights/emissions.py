@@ -9,6 +9,7 @@ from safralake.functions.columns import each_year
 from safralake.operators.quantiles import exact_quantiles
 from safralake.operators.reshape import matching_columns
 from safralake.plans.insights.panel import CROP, EMISSION, read_municipal_emissions, read_panel
+from safralake.plans.insights.slices import Slice
 from safralake.plans.star.facts import MUNICIPALITY_YEAR, build_state_emission_fact
 from safralake.plans.territory.dimension import read_dimension
 from safralake.sources.inputs import read_input
@@ -17,20 +18,22 @@ from safralake.storage import materialize
 _AMOUNTS = ["producao_t", "emissao_t"]
 
 
-def _read_emitting_producers(spark: SparkSession, source: str) -> DataFrame:
-    panel = read_panel(spark, source, [CROP, EMISSION])
+def _read_emitting_producers(spark: SparkSession, source: str, within: Slice) -> DataFrame:
+    panel = within.of_panel(read_panel(spark, source, [CROP, EMISSION]))
     producers = panel.where("producao_t > 0 AND emissao_t IS NOT NULL")
     return materialize(producers.select(*MUNICIPALITY_YEAR, *_AMOUNTS))
 
 
 @job
-def emission_intensity(spark: SparkSession, source: str, tolerance: float = 0.05) -> DataFrame:
+def emission_intensity(
+    spark: SparkSession, source: str, tolerance: float = 0.05, within: Slice = Slice()
+) -> DataFrame:
     """Tonnes of CO2e per tonne of soy, and how many rows lie within ``tolerance`` of the median.
 
     If nearly all do, the inventory applies a fixed factor, and the ratio says nothing about how
     well a municipality farms.
     """
-    ratios = _read_emitting_producers(spark, source).withColumn(
+    ratios = _read_emitting_producers(spark, source, within).withColumn(
         "intensity", F.col("emissao_t") / F.col("producao_t")
     )
     median = exact_quantiles(ratios, [], "intensity", {"median": 0.5}).first().median
@@ -43,12 +46,14 @@ def emission_intensity(spark: SparkSession, source: str, tolerance: float = 0.05
 
 
 @job
-def production_emission_quadrants(spark: SparkSession, source: str) -> DataFrame:
+def production_emission_quadrants(
+    spark: SparkSession, source: str, within: Slice = Slice()
+) -> DataFrame:
     """Each soy municipality above or below its year's median production and median emissions.
 
     Large producers with high emissions are where a reduction would count most.
     """
-    producers = _read_emitting_producers(spark, source)
+    producers = _read_emitting_producers(spark, source, within)
     amounts = producers.unpivot("ano", _AMOUNTS, "measure", "value")
     medians = (
         exact_quantiles(amounts, ["ano", "measure"], "value", {"median": 0.5})

@@ -29,26 +29,29 @@ SOY_CLIMATE = {
     "temperatura_media_anual_c": Tolerance(10, 22, 26, 38),
     "umidade_media_anual_pct": Tolerance(30, 65, 75, 100),
 }
-MIN_RAIN_DAYS = 180
 FAVOURABLE_FROM = {"alta": 95.0, "media": 85.0}
 
 
-def _read_full_year_network(spark: SparkSession, source: str) -> StationNetwork:
-    """The station network with rain scaled up from the measured days to a whole year.
-
-    A plain total would rate every short record as a drought. Gauges with too few days, or with
-    no rain at all, are left out.
-    """
+def _read_full_year_network(
+    spark: SparkSession, source: str, min_rain_days: int, trust_dry_gauges: bool
+) -> tuple[StationNetwork, int]:
+    """The station network with rain scaled up to a year, and how many records were not trusted."""
     sites = read_study_site_years(spark, source)
-    credible = f"rain_days >= {MIN_RAIN_DAYS} AND precipitacao > 0"
-    yearly_rain = F.expr(f"if({credible}, precipitacao / rain_days * 365.25, NULL)")
-    stations = station_values(sites).withColumn("precipitacao", yearly_rain)
-    return station_network(sites, stations, read_study_boundaries(spark, source))
+    stations = station_values(sites)
+    credible = F.expr(f"rain_days >= {min_rain_days} AND (precipitacao > 0 OR {trust_dry_gauges})")
+    yearly_rain = F.when(credible, F.try_divide("precipitacao", "rain_days") * 365.25)
+    scaled = stations.withColumn("precipitacao", yearly_rain)
+    left_out = stations.where("rain_days > 0").where(~credible).count()
+    return station_network(sites, scaled, read_study_boundaries(spark, source)), left_out
 
 
 @job
 def climate_favourability(
-    spark: SparkSession, source: str, tolerances: Mapping[str, Tolerance] = SOY_CLIMATE
+    spark: SparkSession,
+    source: str,
+    tolerances: Mapping[str, Tolerance] = SOY_CLIMATE,
+    min_rain_days: int = 180,
+    trust_dry_gauges: bool = False,
 ) -> DataFrame:
     """Rate and rank the climate of every region, state and municipality for soy, from 0 to 100.
 
@@ -56,9 +59,14 @@ def climate_favourability(
     so that one hostile factor cannot be offset by the others. A place's ``score`` is the mean of
     its rated municipality-years and ``worst_score`` the least. ``observed_pct`` tells how many of
     them rest on a rain gauge of their own. Places without any rated year have no score.
+
+    A plain total would rate every short record as a drought, so rain is scaled up to a whole year.
+    A station-year's rain is left out with under ``min_rain_days`` measured days or, unless
+    ``trust_dry_gauges``, with no rain at all. ``rain_records_left_out`` counts these, over all places.
     """
-    dimension, network = run_together(
-        spark, [partial(read, spark, source) for read in (read_dimension, _read_full_year_network)]
+    read_network = partial(_read_full_year_network, spark, source, min_rain_days, trust_dry_gauges)
+    dimension, (network, left_out) = run_together(
+        spark, [partial(read_dimension, spark, source), read_network]
     )
     climate = build_climate_fact(dimension, network)
     fits = [limits.suitability(name) for name, limits in tolerances.items()]
@@ -85,5 +93,10 @@ def climate_favourability(
     )
     positions = value_places(places, ["level"], "score", {"position": rank()})
     return places.join(positions, ["level", "score"], "left").select(
-        "level", *place, *figures, label.alias("classe"), "position"
+        "level",
+        *place,
+        *figures,
+        label.alias("classe"),
+        "position",
+        F.lit(left_out).cast("long").alias("rain_records_left_out"),
     )

@@ -1,40 +1,28 @@
 """The report's headline figures under its five filters."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safralake.catalog import job
 from safralake.domain import LAST_YEAR
-from safralake.functions.columns import all_of, sum_or_zero
+from safralake.functions.columns import sum_or_zero
 from safralake.operators.reshape import constant_rows, union_all
 from safralake.plans.insights.panel import read_panel
-from safralake.plans.insights.production import with_soil_class
+from safralake.plans.insights.slices import Slice, with_soil_class
 from safralake.storage import materialize
 
 
-@dataclass(frozen=True)
-class Slice:
-    """The values that each filter lets through. Filters combine by "and"; ``None`` is no filter."""
-
-    uf: Sequence[str] | None = None
-    regiao: Sequence[str] | None = None
-    ano: Sequence[int] | None = None
-    codigo_ibge: Sequence[int] | None = None
-    classe_solo: Sequence[str] | None = None
-
-    def condition(self) -> Column:
-        """Whether a panel row lies in the slice."""
-        filters = {name: values for name, values in asdict(self).items() if values is not None}
-        return all_of(F.col(name).isin(list(values)) for name, values in filters.items())
+def in_scenarios(panel: DataFrame, scenarios: Mapping[str, Slice]) -> DataFrame:
+    """Each row of a panel with soil classes once for every ``scenario`` that selects it."""
+    matches = F.array(*(F.when(part.condition(), name) for name, part in scenarios.items()))
+    return panel.withColumn("scenario", F.explode(matches)).where(F.isnotnull("scenario"))
 
 
 def headline_figures(panel: DataFrame, scenarios: Mapping[str, Slice]) -> DataFrame:
     """One row of figures per named slice, from a single pass over a panel with soil classes."""
-    matches = F.array(*(F.when(part.condition(), name) for name, part in scenarios.items()))
-    rows = panel.withColumn("scenario", F.explode(matches)).where(F.isnotnull("scenario"))
+    rows = in_scenarios(panel, scenarios)
     means = ["rendimento_kg_ha", "carbono_solo_t_ha", "precipitacao_mm", "pct_cobertura_natural"]
     return (
         union_all([rows, constant_rows(panel.sparkSession, "scenario", scenarios)])

@@ -1,6 +1,7 @@
 """Models on the panel, trained with Spark ML: a yield forecast and municipality profiles."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,14 +11,12 @@ from pyspark.sql import functions as F
 
 from safralake.catalog import job
 from safralake.domain import LAST_YEAR
-from safralake.functions.columns import any_of
+from safralake.functions.columns import add_up, any_of
 from safralake.functions.statistics import varies
 from safralake.plans.insights.opportunity import PILLARS
 from safralake.plans.insights.panel import CLIMATE, COVER, CROP, read_panel
 from safralake.storage import materialize
 
-_ROWS_PER_TRAINING_TASK = 250_000
-
 
 def _standard_scores(rows: DataFrame, columns: Sequence[str]) -> Column:
     """An array of the columns standardised as in ``rows``; missing and constant values are 0."""
@@ -95,37 +94,70 @@ def soy_yield_model(spark: SparkSession, source: str, year: int = LAST_YEAR) ->
     return predict_yield(read_panel(spark, source, [CROP, CLIMATE, COVER]), year)
 
 
-def cluster_profiles(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> DataFrame:
+@dataclass(frozen=True)
+class Convergence:
+    """When k-means is done, and over how many tasks it trains.
+
+    A fit stops after ``iterations`` or once no mean moves by ``tolerance``. It is repeated with
+    twice the iterations and a tenth of the tolerance until at least ``nearest_share`` of the rows
+    are no nearer to another cluster's mean than to their own. The seeding samples each of the
+    ``partitions``, so their number belongs to the seed; raise it for hundreds of millions of rows.
+    """
+
+    iterations: int = 25
+    tolerance: float = 0.02
+    nearest_share: float = 0.95
+    partitions: int = 8
+
+
+def _with_distances(assigned: DataFrame, dimensions: int) -> DataFrame:
+    """Add each point's ``distance`` to its cluster's mean, and that to the ``nearest`` mean."""
+    means = [F.avg(F.col("point")[axis]) for axis in range(dimensions)]
+    distances = {
+        cluster: F.sqrt(add_up((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre)))
+        for cluster, *centre in assigned.groupBy("cluster").agg(*means).collect()
+    }
+    to_each = F.array(*distances.values())
+    own = F.map_from_arrays(F.lit(list(distances)), to_each)[F.col("cluster")]
+    return assigned.withColumns({"distance": own, "nearest": F.array_min(to_each)})
+
+
+def cluster_profiles(
+    rows: DataFrame,
+    columns: Sequence[str],
+    k: int,
+    seed: int,
+    convergence: Convergence = Convergence(),
+) -> DataFrame:
     """K-means over standardised columns: each code's ``cluster`` and ``distance`` to its mean."""
     rows = materialize(rows.select("codigo_ibge", *columns))
-    count, has_differences = rows.agg(F.count("*"), any_of(map(varies, columns))).first()
-    # The seeding samples each partition, so the layout is made a function of the rows alone.
-    points = (
+    if not rows.agg(any_of(map(varies, columns))).first()[0]:
+        return rows.selectExpr("codigo_ibge", "0 AS cluster", "0D AS distance")
+    points = materialize(
         rows.select("codigo_ibge", _standard_scores(rows, columns).alias("point"))
-        .repartition(2 + count // _ROWS_PER_TRAINING_TASK, "codigo_ibge")
+        .repartition(convergence.partitions, "codigo_ibge")
         .sortWithinPartitions("codigo_ibge")
-        .withColumn("features", array_to_vector("point"))
-    )
-    if has_differences:
-        model = KMeans(k=k, seed=seed, maxIter=25, tol=0.02, predictionCol="cluster").fit(points)
-        assigned = model.transform(points)
-    else:
-        assigned = points.withColumn("cluster", F.lit(0))
-    axes = range(len(columns))
-    centre = F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in axes)}) AS centre")
-    squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in axes)
-    # There are at most k centres.
-    centres = F.broadcast(assigned.groupBy("cluster").agg(centre))
-    return assigned.join(centres, "cluster").selectExpr(
-        "codigo_ibge", "cluster", f"sqrt({squares}) AS distance"
-    )
+    ).withColumn("features", array_to_vector("point"))
+    iterations, tolerance = convergence.iterations, convergence.tolerance
+    while True:
+        search = KMeans(k=k, seed=seed, maxIter=iterations, tol=tolerance, predictionCol="cluster")
+        measured = _with_distances(search.fit(points).transform(points), len(columns))
+        share = measured.selectExpr("avg(int(distance <= nearest + 1e-9))").first()[0]
+        if share >= min(convergence.nearest_share, 1):
+            return measured.select("codigo_ibge", "cluster", "distance")
+        iterations, tolerance = max(2 * iterations, 1), tolerance / 10
 
 
 @job
 def municipality_clusters(
-    spark: SparkSession, source: str, year: int = LAST_YEAR, k: int = 5, seed: int = 42
+    spark: SparkSession,
+    source: str,
+    year: int = LAST_YEAR,
+    k: int = 5,
+    seed: int = 42,
+    convergence: Convergence = Convergence(),
 ) -> DataFrame:
     """Group a year's soy municipalities into profiles alike in the index's five pillars."""
     measures = [pillar.column for pillar in PILLARS]
     producers = read_panel(spark, source).where(f"ano = {year} AND producao_t > 0")
-    return cluster_profiles(producers.dropna(subset=measures), measures, k, seed)
+    return cluster_profiles(producers.dropna(subset=measures), measures, k, seed, convergence)

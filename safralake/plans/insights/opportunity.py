@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from safralake.catalog import job
 from safralake.operators.quantiles import tercile_cuts, tercile_label
 from safralake.operators.scoring import Pillar, blend_pillars, pillar_ranges
-from safralake.plans.insights.kpis import Slice
 from safralake.plans.insights.panel import read_panel
-from safralake.plans.insights.production import with_soil_class
+from safralake.plans.insights.slices import Slice
 from safralake.plans.star.facts import MUNICIPALITY_YEAR
 from safralake.storage import materialize
 
@@ -49,9 +48,6 @@ def opportunity_index(
     The score runs from 0 to 100 and is relative to the year's producers ``within`` the slice.
     ``classe`` is the third of that year's distinct scores in which a row lies.
     """
-    panel = read_panel(spark, source)
-    if within.classe_solo is not None:
-        panel = with_soil_class(materialize(panel))
-    producers = panel.where((F.col("producao_t") > 0) & within.condition())
+    producers = within.of_panel(read_panel(spark, source)).where("producao_t > 0")
     needed = producers.select(*MUNICIPALITY_YEAR, *(pillar.column for pillar in pillars))
     return score_opportunities(materialize(needed), pillars)

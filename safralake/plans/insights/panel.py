@@ -12,20 +12,25 @@ from safralake.operators.aggregates import aggregate_levels
 from safralake.operators.joins import resolve_codes
 from safralake.operators.reshape import union_all, unpivot_years
 from safralake.operators.trends import correlate_columns
+from safralake.plans.crops.layers import read_reported_cells
 from safralake.plans.emissions.soy import SLICE_YEARS, read_soy_emissions
+from safralake.plans.insights.slices import Slice
+from safralake.plans.soil.layers import read_soil
 from safralake.plans.star.build import holds_star, read_layer, read_star
 from safralake.plans.star.climate import build_climate_fact, read_station_network
 from safralake.plans.star.facts import (
+    COVER_CLASSES,
     MUNICIPALITY_YEAR,
+    build_crop_fact,
     emission_labels,
     read_cover_fact,
-    read_crop_fact,
 )
 from safralake.plans.territory.dimension import municipality_years, read_dimension
 from safralake.session import once, run_together
 from safralake.storage import materialize
 
 CROP, CLIMATE, COVER, EMISSION = "fato_soja", "fato_clima", "fato_cobertura", "fato_emissao_soja"
+COVER_AREAS = [f"area_{name}_ha" for name in COVER_CLASSES]
 # What each fact gives to the panel, and under which name.
 FACT_COLUMNS = {
     CROP: {
@@ -39,16 +44,17 @@ FACT_COLUMNS = {
         "precipitacao_anual_mm": "precipitacao_mm",
         "temperatura_media_anual_c": "temperatura_c",
         "umidade_media_anual_pct": "umidade_pct",
+        "origem_precipitacao": "origem_precipitacao",
     },
     COVER: {
-        "area_cobertura_natural_ha": "area_cobertura_natural_ha",
+        **{name: name for name in COVER_AREAS},
         "pct_cobertura_natural": "pct_cobertura_natural",
     },
     EMISSION: {"emissao_t": "emissao_t"},
 }
 _PLACE_COLUMNS = ("municipio", "uf", "regiao", "bioma", "latitude", "longitude")
 # Under one methodology and metric, each emitting activity appears once.
-_COUNTED_ONCE = "metodologia = 'AR6' AND metrica = 'GWP'"
+COUNTED_ONCE = "metodologia = 'AR6' AND metrica = 'GWP'"
 
 
 def _year_sums() -> list[Column]:
@@ -58,7 +64,7 @@ def _year_sums() -> list[Column]:
 def _read_emissions_by_name(spark: SparkSession, source: str) -> DataFrame:
     """Soy emissions under one methodology and metric, summed before any name is resolved."""
     labelled = read_soy_emissions(spark, source).withColumns(emission_labels())
-    return labelled.where(_COUNTED_ONCE).groupBy("municipio", "estado").agg(*_year_sums())
+    return labelled.where(COUNTED_ONCE).groupBy("municipio", "estado").agg(*_year_sums())
 
 
 def read_municipal_emissions(spark: SparkSession, source: str, dimension: DataFrame) -> DataFrame:
@@ -70,20 +76,23 @@ def read_municipal_emissions(spark: SparkSession, source: str, dimension: DataFr
 
 
 def _contribution(fact: str, rows: DataFrame) -> DataFrame:
-    measures = [f"double({column}) AS {name}" for column, name in FACT_COLUMNS[fact].items()]
-    return rows.selectExpr("codigo_ibge", "int(ano)", *measures)
+    numbers = [name for name, kind in rows.dtypes if name in FACT_COLUMNS[fact] and kind != "string"]
+    return rows.withColumns({name: F.col(name).cast("double") for name in numbers}).selectExpr(
+        "codigo_ibge", "int(ano)", *(f"{old} AS {new}" for old, new in FACT_COLUMNS[fact].items())
+    )
 
 
 def _derive_parts(spark: SparkSession, source: str, facts: Sequence[str]) -> list[DataFrame]:
     """The dimension and each fact's contribution, computed side by side from the raw inputs."""
-    dimension = once(partial(read_dimension, spark, source))
+    crop_cells = once(lambda: materialize(read_reported_cells(spark, source)))
+    dimension = once(lambda: read_dimension(spark, source, crop_cells()))
 
     def climate() -> DataFrame:
         network = read_station_network(spark, source)
         return build_climate_fact(dimension(), network)
 
     builders = {
-        CROP: partial(read_crop_fact, spark, source),
+        CROP: lambda: build_crop_fact(crop_cells(), read_soil(spark, source)),
         CLIMATE: climate,
         COVER: partial(read_cover_fact, spark, source),
         EMISSION: lambda: read_municipal_emissions(spark, source, dimension()),
@@ -98,7 +107,7 @@ def _derive_parts(spark: SparkSession, source: str, facts: Sequence[str]) -> lis
 def _stored_parts(spark: SparkSession, folder: str, facts: Sequence[str]) -> list[DataFrame]:
     """The dimension and each fact's contribution, as a finished star holds them."""
     star = read_star(spark, folder)
-    emissions = star[EMISSION].where(_COUNTED_ONCE).groupBy(*MUNICIPALITY_YEAR)
+    emissions = star[EMISSION].where(COUNTED_ONCE).groupBy(*MUNICIPALITY_YEAR)
     star[EMISSION] = emissions.agg(F.sum("emissao_t").alias("emissao_t"))
     # Unlike the stored dimension, its layer has the predominant biome.
     places = read_layer(spark, folder, "municipalities")
@@ -129,16 +138,18 @@ def municipal_panel(spark: SparkSession, source: str) -> DataFrame:
 
     A value that its fact lacks is null, never 0.
     """
-    return read_panel(spark, source).drop("latitude", "longitude", "tem_dado_producao")
+    farmed = [name for name in COVER_AREAS if name != "area_cobertura_natural_ha"]
+    details = ["latitude", "longitude", "tem_dado_producao", "origem_precipitacao", *farmed]
+    return read_panel(spark, source).drop(*details)
 
 
 @job
-def territory_rollup(spark: SparkSession, source: str) -> DataFrame:
+def territory_rollup(spark: SparkSession, source: str, within: Slice = Slice()) -> DataFrame:
     """Yearly soy area, production, natural cover and emissions at every territorial level."""
     sums = ["area_plantada_ha", "producao_t", "area_cobertura_natural_ha", "emissao_t"]
     places = {"region": "regiao", "state": "uf", "municipality": "codigo_ibge", "biome": "bioma"}
     totals = aggregate_levels(
-        read_panel(spark, source, [CROP, COVER, EMISSION]),
+        within.of_panel(read_panel(spark, source, [CROP, COVER, EMISSION])),
         {"total": ["ano"], **{level: ["ano", column] for level, column in places.items()}},
         [
             F.count("*").alias("municipalities"),

@@ -6,28 +6,15 @@ from pyspark.sql import functions as F
 from safralake.catalog import job
 from safralake.functions.columns import sum_or_zero
 from safralake.operators.ordering import cumulative_share, rank, value_places
-from safralake.operators.quantiles import tercile_cuts, tercile_label
 from safralake.operators.trends import share_of_total, step_change_pct
-from safralake.plans.star.facts import MUNICIPALITY_YEAR, read_crop_fact
+from safralake.plans.crops.layers import read_reported_cells
+from safralake.plans.insights.slices import Slice, with_soil_class
+from safralake.plans.soil.layers import read_soil
+from safralake.plans.star.facts import MUNICIPALITY_YEAR, build_crop_fact, read_crop_fact
 from safralake.plans.territory.dimension import read_dimension
 from safralake.session import run_together
 from safralake.storage import materialize
 
-SOIL_CLASSES = ("baixo", "medio", "alto")
-NO_SOIL_DATA = "sem_dado"
-
-
-def with_soil_class(rows: DataFrame) -> DataFrame:
-    """Add ``classe_solo``, the third of its year's soil carbon that a soy fact row lies in.
-
-    Panel rows without a soy fact have no class. ``rows`` is read twice; pass a stored frame.
-    """
-    # One row of cuts per study year.
-    cuts = F.broadcast(tercile_cuts(rows, ["ano"], "carbono_solo_t_ha"))
-    unmeasured = F.when(F.isnotnull("tem_dado_producao"), NO_SOIL_DATA)
-    label = F.coalesce(tercile_label("carbono_solo_t_ha", SOIL_CLASSES), unmeasured)
-    return rows.join(cuts, "ano", "left").select(*rows.columns, label.alias("classe_solo"))
-
 
 @job
 def production_by_soil_class(spark: SparkSession, source: str) -> DataFrame:
@@ -46,11 +33,12 @@ def production_by_soil_class(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def soy_municipal_ranks(spark: SparkSession, source: str) -> DataFrame:
+def soy_municipal_ranks(spark: SparkSession, source: str, within: Slice = Slice()) -> DataFrame:
     """Every soy municipality's yearly rank by production and yield, and its yearly change.
 
     ``cumulative_share_pct`` is the share of all producers at least this large, which shows how
-    concentrated production is.
+    concentrated production is. Ranks and shares are taken ``within`` the slice; the yearly change
+    also sees a year before that lies outside it.
     """
     producers = materialize(
         read_crop_fact(spark, source)
@@ -58,6 +46,7 @@ def soy_municipal_ranks(spark: SparkSession, source: str) -> DataFrame:
         .where(F.isnotnull("producao_t"))
         .select(*MUNICIPALITY_YEAR, "producao_t", "rendimento_medio_kg_ha")
         .withColumn("yoy_pct", step_change_pct("producao_t", ["codigo_ibge"], "ano"))
+        .transform(within.of_rows, source)
     )
     standing = {"production_rank": rank(), "cumulative_share_pct": cumulative_share()}
     yield_standing = {"yield_rank": rank()}
@@ -90,9 +79,10 @@ def soy_region_comparison(spark: SparkSession, source: str) -> DataFrame:
     """
     both = "FILTER (WHERE quantidade_produzida_t IS NOT NULL AND area_colhida_ha > 0)"
     weighted = f"sum(quantidade_produzida_t) {both} * 1000 / sum(area_colhida_ha) {both}"
+    cells = materialize(read_reported_cells(spark, source))
     return (
-        read_crop_fact(spark, source)
-        .join(read_dimension(spark, source).select("codigo_ibge", "regiao"), "codigo_ibge")
+        build_crop_fact(cells, read_soil(spark, source))
+        .join(read_dimension(spark, source, cells).select("codigo_ibge", "regiao"), "codigo_ibge")
         .groupBy("regiao", "ano")
         .agg(
             F.count_if(F.col("quantidade_produzida_t") > 0).alias("producers"),

@@ -9,7 +9,7 @@ An output folder holds one edition per library version and state of the inputs::
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -82,20 +82,16 @@ class _Edition:
         if table.foreign_key:
             dimension = self.stored(schema.DIM_MUNICIPIO)
             checked = check_foreign_key(checked, dimension, [table.foreign_key])
-        rows = materialize(
-            with_reason(checked).withColumn("as_built", F.expr("nvl2(reason, as_built, NULL)"))
-        )
+        rows = with_reason(checked)
         sound = rows.where("reason IS NULL").drop("as_built", "reason")
         refused = rows.where("reason IS NOT NULL").select("as_built.*", "reason")
-        run_together(
-            self.spark,
-            [
-                partial(require_unique, sound, table.key, table.name),
-                partial(write_table, refused, quarantine),
-            ],
-        )
-        # The table comes last: once it is there, everything about it is done.
-        publish_table(sound, path)
+
+        def finish(draft: DataFrame) -> None:
+            check_key = partial(require_unique, draft, table.key, table.name)
+            run_together(self.spark, [check_key, partial(write_table, refused, quarantine)])
+
+        # The table is written once and moved last: once it is there, everything about it is done.
+        publish_table(sound, path, finish)
         logger.info("Published %s", table.name)
 
     def star_path(self, table: Table) -> str:
@@ -132,8 +128,10 @@ class _Edition:
         )
 
 
-def _build_tables(spark: SparkSession, source: str, edition: _Edition) -> None:
-    """Build all absent tables side by side; each waits only for the layers that it reads."""
+def _build_tables(
+    spark: SparkSession, source: str, edition: _Edition, wanted: Sequence[Table] = schema.FACTS
+) -> None:
+    """Build the absent dimensions and facts side by side; each waits only for its own layers."""
     raw = partial(read_input, spark, source)
 
     def layer(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
@@ -154,11 +152,7 @@ def _build_tables(spark: SparkSession, source: str, edition: _Edition) -> None:
     def climate() -> DataFrame:
         boundaries = read_study_boundaries(spark, source)
         network = station_network(sites(), station_values(sites()), boundaries)
-        return build_climate_fact(places(), network)
-
-    def emissions() -> DataFrame:
-        # Stored at once, so that a task that runs again cannot hand out an id anew.
-        return materialize(facts.build_emission_fact(soy_emissions(), places()))
+        return materialize(build_climate_fact(places(), network))
 
     dimensions = {schema.DIM_MUNICIPIO: places, schema.DIM_TEMPO: partial(year_dimension, spark)}
     store_dimensions = once(
@@ -168,11 +162,22 @@ def _build_tables(spark: SparkSession, source: str, edition: _Edition) -> None:
         schema.FATO_SOJA: lambda: facts.build_crop_fact(soil=soil(), crop_cells=crop_cells()),
         schema.FATO_CLIMA: climate,
         schema.FATO_COBERTURA: lambda: facts.build_cover_fact(cover()),
-        schema.FATO_EMISSAO_SOJA: emissions,
+        schema.FATO_EMISSAO_SOJA: lambda: facts.build_emission_fact(soy_emissions(), places()),
         schema.FATO_EMISSAO_ESTADO: lambda: facts.build_state_emission_fact(raw("state_emissions")),
     }
-    store_facts = [partial(edition.table, *pair, store_dimensions) for pair in builders.items()]
-    run_together(spark, [store_dimensions, *store_facts])
+    others = [partial(edition.table, one, builders[one], store_dimensions) for one in wanted]
+    run_together(spark, [store_dimensions, *others])
+
+
+def store_facts(
+    spark: SparkSession, source: str, folder: str, wanted: Sequence[Table]
+) -> Callable[[str], DataFrame]:
+    """Build only some facts, exactly as :func:`star_build` would, in a folder of their own.
+
+    The returned function reads what was stored, such as ``layers/soil`` or ``star/fato_soja``.
+    """
+    _build_tables(spark, source, _Edition(spark, folder), wanted)
+    return lambda name: spark.read.parquet(f"{folder}/{name}")
 
 
 @job

@@ -1,5 +1,6 @@
 """The climate fact: observed where a station stands, interpolated everywhere else."""
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -7,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safralake.catalog import job
-from safralake.functions.columns import lookup
+from safralake.functions.columns import all_of, any_of, lookup
 from safralake.functions.parsing import parse_municipality_code
 from safralake.operators.interpolation import Interpolator, Weighting
 from safralake.operators.quality import require_none
 from safralake.operators.trends import share_of_total
+from safralake.plans.insights.slices import Slice
 from safralake.plans.star.facts import MUNICIPALITY_YEAR
 from safralake.plans.star.schema import FATO_CLIMA
 from safralake.plans.territory.boundaries import read_study_boundaries
@@ -22,7 +24,7 @@ from safralake.plans.weather.climate import (
     station_values,
 )
 from safralake.plans.weather.stations import locate_station_years
-from safralake.session import run_together
+from safralake.session import once, run_together
 from safralake.sources.sinks import write_table
 from safralake.storage import materialize, output_folder
 
@@ -45,8 +47,8 @@ class StationNetwork(NamedTuple):
     interpolator: Interpolator
 
 
-def observed_climate(stations: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per municipality and year, the mean and number of the stations confirmed to stand in it."""
+def observed_climate(stations: DataFrame, locations: DataFrame, period: Sequence[str]) -> DataFrame:
+    """Per municipality and period, the mean and number of the stations confirmed to stand in it."""
     hosted = (
         locations.where("qualidade_geografica = 'ok'")
         .select(
@@ -60,18 +62,26 @@ def observed_climate(stations: DataFrame, locations: DataFrame) -> DataFrame:
         F.expr(f"struct(avg({name}) AS value, int(count({name})) AS stations) AS observed_{name}")
         for name in CLIMATE_VARIABLES
     ]
-    return hosted.join(stations, ["station", "ano"]).groupBy(*MUNICIPALITY_YEAR).agg(*means)
+    return hosted.join(stations, ["station", "ano"]).groupBy("codigo_ibge", *period).agg(*means)
 
 
 def station_network(
-    sites: DataFrame, stations: DataFrame, boundaries: DataFrame, weighting: Weighting = Weighting()
+    sites: DataFrame,
+    stations: DataFrame,
+    boundaries: DataFrame,
+    weighting: Weighting = Weighting(),
+    period: Sequence[str] = ("ano",),
 ) -> StationNetwork:
-    """Place and index the ``stations`` values that were taken from the stored ``sites``."""
+    """Place by the stored ``sites``, and index, the ``stations`` values of each ``period``."""
+    stored = once(partial(materialize, stations))
 
     def observe() -> DataFrame:
-        return materialize(observed_climate(stations, locate_station_years(sites, boundaries)))
+        locations = locate_station_years(sites, boundaries)
+        return materialize(observed_climate(stored(), locations, period))
+
+    def index() -> Interpolator:
+        return Interpolator(stored(), period, CLIMATE_VARIABLES, weighting)
 
-    index = partial(Interpolator, stations, ["ano"], CLIMATE_VARIABLES, weighting)
     return StationNetwork(*run_together(sites.sparkSession, [observe, index]))
 
 
@@ -84,9 +94,8 @@ def read_station_network(
     return station_network(sites, station_values(sites), boundaries, weighting)
 
 
-def centroid_estimates(dimension: DataFrame, interpolator: Interpolator) -> DataFrame:
-    """Interpolated climate at each centroid that has a station in range, per year."""
-    centroids = municipality_years(dimension, "longitude", "latitude")
+def centroid_estimates(centroids: DataFrame, interpolator: Interpolator) -> DataFrame:
+    """Interpolated climate at each municipality's centroid that has a station in range."""
     estimates = interpolator.estimate(centroids.withColumnRenamed("codigo_ibge", "target"))
     return estimates.withColumnRenamed("target", "codigo_ibge")
 
@@ -94,7 +103,8 @@ def centroid_estimates(dimension: DataFrame, interpolator: Interpolator) -> Data
 def _observed_or_interpolated(variable: str) -> dict[str, Column]:
     """A variable's value, origin, station counts and score; an observation takes precedence."""
     observed, estimate = F.col(f"observed_{variable}"), F.col(f"estimated_{variable}")
-    is_observed, is_estimated = observed["stations"] > 0, estimate["stations"] > 0
+    is_observed = observed["value"].isNotNull()
+    is_estimated = ~is_observed & (estimate["stations"] > 0)
     well_supported = (estimate["stations"] >= WELL_SUPPORTED_STATIONS) & (
         estimate["nearest_km"] <= WELL_SUPPORTED_KM
     )
@@ -103,25 +113,41 @@ def _observed_or_interpolated(variable: str) -> dict[str, Column]:
         CLIMATE_COLUMNS[variable]: F.coalesce(observed["value"], estimate["value"]),
         f"origem_{variable}": F.when(is_observed, "observado").when(is_estimated, "interpolado"),
         f"numero_estacoes_observadas_{variable}": F.when(is_observed, observed["stations"]),
-        f"numero_estacoes_idw_{variable}": F.when(observed["value"].isNull(), estimate["stations"]),
+        f"numero_estacoes_idw_{variable}": F.when(is_estimated, estimate["stations"]),
         f"score_{variable}": score,
     }
 
 
-def build_climate_fact(dimension: DataFrame, network: StationNetwork) -> DataFrame:
-    """One row per municipality and study year; each variable picks its own origin."""
-    interpolated = centroid_estimates(dimension, network.interpolator)
-    chosen = {}
+def municipal_climate(
+    centroids: DataFrame, network: StationNetwork, period: Sequence[str] = ("ano",)
+) -> DataFrame:
+    """Add each variable's value, origin, counts and score to a row per municipality and period."""
+    keys, chosen = ["codigo_ibge", *period], {}
     for variable in CLIMATE_VARIABLES:
         chosen |= _observed_or_interpolated(variable)
+    observed = centroids.join(network.observed, keys, "left")
+    gaps = observed.where(any_of(F.isnull(f"observed_{name}.value") for name in CLIMATE_VARIABLES))
+    interpolated = centroid_estimates(gaps.select(*centroids.columns), network.interpolator)
+    return observed.join(interpolated, keys, "left").withColumns(chosen)
+
+
+def inconsistent_rows(fact: DataFrame) -> DataFrame:
+    """The rows of a climate fact in which a value, its origin and the station counts disagree."""
+    rules = [F.isnull(column) == F.isnull(f"origem_{name}") for name, column in CLIMATE_COLUMNS.items()]
+    for method, origin in ("observadas", "observado"), ("idw", "interpolado"):
+        count = F.col(f"numero_estacoes_{method}_precipitacao")
+        is_used = F.col("origem_precipitacao") == origin
+        rules.append(F.when(is_used, (count > 0).eqNullSafe(True)).otherwise(count.isNull()))
+    return fact.where(~all_of(rules))
+
+
+def build_climate_fact(dimension: DataFrame, network: StationNetwork) -> DataFrame:
+    """One row per municipality and study year; each variable picks its own origin."""
     score = F.least(*(f"score_{name}" for name in CLIMATE_VARIABLES))
     origins = F.array_distinct(F.array(*(f"origem_{name}" for name in CLIMATE_VARIABLES)))
     kind = F.when(F.size(origins) > 1, "misto").otherwise(F.coalesce(origins[0], F.lit("sem_dado")))
     return (
-        municipality_years(dimension)
-        .join(network.observed, MUNICIPALITY_YEAR, "left")
-        .join(interpolated, MUNICIPALITY_YEAR, "left")
-        .withColumns(chosen)
+        municipal_climate(municipality_years(dimension, "longitude", "latitude"), network)
         .withColumns(
             {
                 "score_qualidade_climatica": score,
@@ -158,8 +184,7 @@ def climate_fact(
     folder = output_folder(spark, output, "climate_fact")
     _, climate = _read_dimension_and_climate(spark, source, weighting)
     fact = materialize(climate)
-    counts = ["numero_estacoes_observadas_precipitacao", "numero_estacoes_idw_precipitacao"]
-    require_none(fact.dropna(subset=counts), "A value is both observed and interpolated")
+    require_none(inconsistent_rows(fact), "A climate value disagrees with its origin")
     return write_table(fact, f"{folder}/fato_clima", ["ano"])
 
 
@@ -180,9 +205,9 @@ def idw_climate_estimates(
         spark, [partial(read_dimension, spark, source), index_stations]
     )
     estimates = [F.col(f"estimated_{name}").alias(name) for name in CLIMATE_VARIABLES]
+    centroids = municipality_years(dimension, "longitude", "latitude")
     return (
-        municipality_years(dimension)
-        .join(centroid_estimates(dimension, interpolator), MUNICIPALITY_YEAR, "left")
+        centroids.join(centroid_estimates(centroids, interpolator), MUNICIPALITY_YEAR, "left")
         .unpivot(MUNICIPALITY_YEAR, estimates, "variavel", "estimate")
         .selectExpr(
             *MUNICIPALITY_YEAR,
@@ -195,11 +220,12 @@ def idw_climate_estimates(
 
 
 @job
-def climate_reliability(spark: SparkSession, source: str) -> DataFrame:
+def climate_reliability(spark: SparkSession, source: str, within: Slice = Slice()) -> DataFrame:
     """The share of each state's municipalities at every level of climate quality, per year."""
     dimension, climate = _read_dimension_and_climate(spark, source, Weighting())
     return (
-        climate.join(dimension.select("codigo_ibge", "uf"), "codigo_ibge")
+        within.of_rows(climate, source, dimension)
+        .join(dimension.select("codigo_ibge", "uf"), "codigo_ibge")
         .groupBy("uf", "ano", "score_qualidade_climatica", "qualidade_climatica_geral")
         .agg(F.count("*").alias("municipalities"))
         .withColumn("share_pct", share_of_total("municipalities", ["uf", "ano"]))

@@ -3,10 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from safralake.catalog import job
 from safralake.domain import FIRST_YEAR, LAST_YEAR, STUDY_STATES
-from safralake.functions.columns import sum_or_zero
-from safralake.operators.trends import first_difference, share_of_total
 from safralake.sources.inputs import read_input
 
 
@@ -14,20 +11,3 @@ def read_study_cover(spark: SparkSession, source: str) -> DataFrame:
     """The land-cover rows of the study states and years; a repeated row counts once."""
     in_study = F.col("ano").between(FIRST_YEAR, LAST_YEAR) & F.col("uf").isin(*STUDY_STATES)
     return read_input(spark, source, "land_cover").where(in_study).distinct()
-
-
-@job
-def land_use_composition(spark: SparkSession, source: str) -> DataFrame:
-    """How each state's land divides among cover classes, and the change since the year before."""
-    return (
-        read_study_cover(spark, source)
-        .where(F.isnotnull("classe"))
-        .groupBy("uf", "ano", "classe")
-        .agg(sum_or_zero("area_ha").alias("area_ha"))
-        .withColumns(
-            {
-                "share_pct": share_of_total("area_ha", ["uf", "ano"]),
-                "change_ha": first_difference("area_ha", ["uf", "classe"], "ano"),
-            }
-        )
-    )

@@ -52,13 +52,18 @@ def build_dimension(
     )
 
 
-def read_dimension(spark: SparkSession, source: str) -> DataFrame:
-    """The municipality dimension of a source folder, computed once for its many readers."""
+def read_dimension(
+    spark: SparkSession, source: str, crop_cells: DataFrame | None = None
+) -> DataFrame:
+    """The municipality dimension of a source folder, computed once for its many readers.
+
+    A caller that has parsed the crop reports already passes their ``crop_cells``.
+    """
     return materialize(
         build_dimension(
             read_input(spark, source, "municipal_boundaries"),
             read_input(spark, source, "land_cover"),
-            read_reported_cells(spark, source),
+            read_reported_cells(spark, source) if crop_cells is None else crop_cells,
             read_input(spark, source, "municipal_register"),
         )
     )

@@ -1,9 +1,15 @@
 """The command line."""
 
+from functools import partial, wraps
+from unittest.mock import Mock
+
 import pytest
 
+from safralake import cli
 from safralake.catalog import all_jobs
 from safralake.cli import main
+from safralake.operators.scoring import Pillar
+from safralake.plans.insights.slices import Slice
 
 
 def test_every_job_is_listed_with_a_description(capsys):
@@ -29,3 +35,21 @@ def test_an_option_that_the_job_lacks_is_refused(tiny, capsys):
     with pytest.raises(SystemExit):
         main(["run", "wettest_days", tiny, "--output", "anywhere"])
     assert "takes no output" in capsys.readouterr().err
+
+
+def test_json_options_become_what_the_job_declares(spark, tiny, monkeypatch):
+    def options_seen(name: str, *options: str) -> dict:
+        job = Mock()
+        monkeypatch.setattr(cli, "all_jobs", lambda: {name: wraps(all_jobs()[name])(partial(job))})
+        main(["run", name, tiny, *(f"--option={option}" for option in options)])
+        return job.call_args.kwargs
+
+    pillars = 'pillars=[{"column": "emissao_t", "inverted": true}]'
+    assert options_seen("opportunity_index", 'within={"uf": "PR"}', pillars) == {
+        "within": Slice(uf="PR"),
+        "pillars": [Pillar("emissao_t", inverted=True)],
+    }
+    scenarios = options_seen("sliced_kpis", 'scenarios={"late": {"ano": [2023, 2024]}}')
+    assert scenarios == {"scenarios": {"late": Slice(ano=[2023, 2024])}}
+    with pytest.raises(SystemExit):
+        options_seen("territory_rollup", 'within={"state": "PR"}')

@@ -154,6 +154,17 @@ def test_clusters_do_not_depend_on_row_order_or_splits(spark, scattered):
     assert tuples(alone) == [(0, 0, 0.0)]
 
 
+def test_a_fit_that_stops_too_early_is_repeated_until_rows_are_nearest_their_mean(spark):
+    points = np.random.default_rng(1).random((300, 2))
+    rows = [(code, *point) for code, point in enumerate(points.tolist())]
+    hasty = models.Convergence(iterations=1, tolerance=1.0, nearest_share=0.99)
+    profiles = frame(spark, "codigo_ibge int, a double, b double", rows)
+    _, labels, _ = zip(*tuples(models.cluster_profiles(profiles, ["a", "b"], 5, 42, hasty)))
+    points, labels = points / points.std(axis=0), np.array(labels)
+    centres = np.array([points[labels == label].mean(axis=0) for label in range(5)])
+    assert (np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) == labels).mean() >= 0.99
+
+
 def test_a_mild_wet_climate_is_rated_above_a_dry_one_even_from_a_short_record(spark, tmp_path):
     def municipality(code: int, state: str, longitude: float) -> dict:
         place = {"codigo_ibge": str(code), "municipio": "Name", "uf": state, "ano": 2020}
@@ -182,3 +193,9 @@ def test_a_mild_wet_climate_is_rated_above_a_dry_one_even_from_a_short_record(sp
     ]
     best_region = rated.where("level = 'region' AND position = 1")
     assert tuples(best_region, "regiao", "score") == [("Sul", 100)]
+    assert set(tuples(rated, "rain_records_left_out")) == {(0,)}
+    strict = climate_favourability(spark, source, min_rain_days=201).where("level = 'region'")
+    assert tuples(strict, "regiao", "rated_years", "rain_records_left_out") == [
+        ("Centro-Oeste", 1, 1),
+        ("Sul", 0, 1),
+    ]

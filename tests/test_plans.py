@@ -1,11 +1,13 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from safralake.catalog import all_jobs
 from safralake.operators.joins import join_lookup
+from safralake.plans.crops import layers
 
 JOBS = all_jobs()
 
@@ -53,3 +55,16 @@ def test_groups_are_cut_to_their_top_rows_before_the_shuffle(plan):
 @pytest.mark.parametrize("name", ["station_year_climate", "net_emissions", "soil_change_classes"])
 def test_plain_summaries_shuffle_once(plan, name):
     assert len(re.findall(r"\(\d+\) Exchange", plan(name))) == 1
+
+
+def test_no_ring_crosses_the_shuffle_by_grid_cell(plan):
+    exchanges = re.findall(r"Exchange\nInput.*\nArguments: hashpartitioning.*", plan("station_year_locations"))
+    by_cell = [exchange for exchange in exchanges if "_level" in exchange]
+    assert len(by_cell) == 2 and not any(re.search(r"\bpolygon#", exchange) for exchange in by_cell)
+
+
+def test_the_panel_parses_the_crop_reports_once(plan, monkeypatch):
+    parse = Mock(wraps=layers.reported_cells)
+    monkeypatch.setattr(layers, "reported_cells", parse)
+    plan("territory_rollup")
+    assert parse.call_count == 1

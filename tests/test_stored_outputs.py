@@ -8,9 +8,11 @@ import pytest
 
 from safralake.oracles import duckdb_query
 from safralake.plans.crops.layers import crop_layers
+from safralake.plans.emissions.inventory import emission_long_store
 from safralake.plans.emissions.soy import soy_emission_slice, soy_slice_column_profile
-from safralake.plans.insights.kpis import Slice, sliced_kpis
+from safralake.plans.insights.kpis import sliced_kpis
 from safralake.plans.insights.panel import municipal_panel
+from safralake.plans.insights.slices import Slice
 from safralake.plans.segments.export import segment_export
 from safralake.plans.soil.layers import soil_layers
 from safralake.plans.star import build, facts
@@ -135,6 +137,35 @@ def test_corrections_give_the_same_table_in_any_order_and_when_repeated(spark, t
     ]
 
 
+def test_the_corrected_table_follows_its_source_and_skips_applied_files(spark, tmp_path):
+    def run(source: str, *days: date) -> list[tuple]:
+        add_rows(tmp_path / source, "weather_daily", [{"codigo_wmo": "A", "data": d} for d in days])
+        merged = daily_corrections_upsert(spark, str(tmp_path / source), tmp_path / "output")
+        return tuples(merged, "data", "action")
+
+    def files() -> set:
+        return set(tmp_path.glob("output/weather_daily/ano=*/*/*.parquet"))
+
+    old, first, second, third = date(2019, 1, 1), *(date(2020, 1, day) for day in (1, 2, 3))
+    for source in "growing", "shrunk":
+        add_rows(tmp_path / source, "station_day_files", DAY_FILES[:1])
+    assert run("growing", old) == [(old, "kept"), (first, "inserted"), (second, "inserted")]
+    untouched = {file for file in files() if "ano=2019" in str(file)}
+    grown = [(old, "kept"), (first, "updated"), (second, "inserted"), (third, "kept")]
+    assert run("growing", first, third) == grown and untouched < files()
+    untouched = files()
+    assert run("growing") == grown and files() == untouched
+    assert run("shrunk", third) == [(first, "inserted"), (second, "inserted"), (third, "kept")]
+    assert read(spark, tmp_path, "output/set_aside").count() == 1
+
+
+def test_the_long_store_has_one_file_per_small_folder(scattered, tmp_path):
+    for _ in range(3):
+        add_rows(tmp_path, "emission_inventory", [{"fonte": "ar6", "y2020": "1"}])
+    emission_long_store(scattered, str(tmp_path), tmp_path / "output")
+    assert len(list(tmp_path.glob("output/emissions_long/*/*/*.parquet"))) == 55
+
+
 def test_the_emission_fact_has_unique_positive_ids(scattered, small):
     rows = records(facts.emission_fact(scattered, small))
     ids = [row.pop("id_emissao") for row in rows]
