@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safralake.catalog import job
-from safralake.domain import FIRST_YEAR, NOT_CAPTURED, STUDY_YEARS
-from safralake.functions.columns import sum_or_zero
+from safralake.domain import FIRST_YEAR, LAST_YEAR, NOT_CAPTURED, STUDY_STATES, STUDY_YEARS
+from safralake.functions.columns import any_of, sum_or_zero
+from safralake.functions.measures import format_millions, format_percent
 from safralake.functions.parsing import parse_number
 from safralake.functions.text import place_label
+from safralake.operators.aggregates import value_counts
 from safralake.operators.ordering import top_k
 from safralake.operators.quality import column_profile, drop_constant_columns, duplicate_histogram
 from safralake.operators.reshape import split_by_marker, union_tagged, unpivot_years
@@ -103,6 +105,26 @@ def soy_slice_findings(spark: SparkSession, source: str) -> DataFrame:
     return slice_findings(full_slice(read_input(spark, source, "emission_inventory")))
 
 
+@job
+def soy_slice_categories(spark: SparkSession, source: str) -> DataFrame:
+    """The gases, categories, cuts and states in the soy slice, and whether each is expected there.
+
+    Soy should only ever emit from crop residues on managed soils, directly or indirectly.
+    """
+    value = F.col("value")
+    expected = {
+        "gas": value.isNotNull(),
+        "categoria_emissora": value == "Solos manejados",
+        "sub_categoria_emissora": value == "Resíduos agrícolas",
+        "recorte": value.rlike("^(Diretas|Indiretas)"),
+        "estado": value.isin(*STUDY_STATES),
+    }
+    is_expected = any_of((F.col("column_name") == name) & test for name, test in expected.items())
+    rows = full_slice(read_input(spark, source, "emission_inventory"))
+    counts = value_counts(rows, list(expected), keep_nulls=True)
+    return counts.withColumn("expected", is_expected.eqNullSafe(True))
+
+
 @job
 def soy_slice_column_profile(
     spark: SparkSession, source: str, output: str | None = None
@@ -172,3 +194,25 @@ def gwp_method_comparison(spark: SparkSession, source: str) -> DataFrame:
         .unpivot([], None, "metodologia", "emissao_t")
         .withColumn(f"gap_to_{NEWEST_SOURCE}_pct", gap_to_baseline_pct("emissao_t", newest))
     )
+
+
+@job
+def soy_emission_labels(spark: SparkSession, source: str) -> DataFrame:
+    """The headline soy emission figures with their chart labels, in million tonnes or per cent."""
+    trend, methods = soy_emission_trend(spark, source), gwp_method_comparison(spark, source)
+    last_year = trend.where(F.col("ano") == LAST_YEAR)
+    cuts = soy_emission_breakdown(spark, source).where("dimension = 'recorte' AND period = 'total'")
+
+    def figure(rows: DataFrame, item: str, value: str, label: Column) -> DataFrame:
+        values = rows.selectExpr(f"string({item}) AS item", f"{value} AS value")
+        return values.withColumn("label", label)
+
+    change = f"since_{FIRST_YEAR}_pct"
+    figures = {
+        "year_total": figure(trend, "ano", "emissao_t", format_millions("value")),
+        "period_change": figure(last_year, "ano", change, format_percent("value", signed=True)),
+        "split_share": figure(cuts, "label", "share_pct", format_percent("value")),
+        "method_total": figure(methods, "metodologia", "emissao_t", format_millions("value", 1)),
+        "method_gap": figure(methods, "metodologia", methods.columns[-1], format_percent("value")),
+    }
+    return union_tagged(figures, "figure")
