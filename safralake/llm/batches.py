@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -65,13 +66,18 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], max_bytes: int = 2 << 20
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``max_bytes`` of ``text`` besides its first row."""
+    """Cut batches so that each holds at most ``max_bytes`` of ``text`` besides its last row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
-        for start, stop in pairwise(run_bounds(bounds_of(sizes)[1:] // max_bytes)):
+        for start, stop in pairwise(run_bounds(bounds_of(sizes)[:-1] // max_bytes)):
             yield batch.slice(start, stop - start)
 
 
+def private_groups() -> Iterator[int]:
+    """Negative keys that no other task uses, for rows that only pass through a shuffle."""
+    return count(-1 - (TaskContext.get().partitionId() << 32), -1)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], *keys: str
 ) -> Iterator[tuple[pa.RecordBatch, list[int]]]:

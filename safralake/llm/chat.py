@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from safralake.llm.batches import bounds_of
-from safralake.llm.corpus import whole_text
+from safralake.llm.corpus import map_batches, whole_text
 from safralake.llm.tokenizing import BATCH_BYTES, Encoder, share_tokenizer
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -199,7 +199,7 @@ def format_conversations(
         turns.select(F.col("conv_id").cast("long"), stretch, "turn", "role", "parts")
         .repartition("conv_id", "stretch")
         .sortWithinPartitions("conv_id", "turn", "role", "parts")
-        .mapInArrow(flatten, from_arrow_schema(_SEGMENTS))
+        .transform(map_batches, flatten, from_arrow_schema(_SEGMENTS))
     )
 
 
@@ -247,7 +247,7 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     return (
         formatted.repartition("conv_id")
         .sortWithinPartitions("conv_id", "position")
-        .mapInArrow(_audit, from_arrow_schema(_SUMMARIES))
+        .transform(map_batches, _audit, from_arrow_schema(_SUMMARIES))
     )
 
 

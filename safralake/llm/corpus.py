@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from safralake.operators.joins import join_lookup
 from safralake.storage import materialize
@@ -12,6 +13,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _SALTS = 128
 _BROADCAST_KEYS = 1_000_000
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -52,6 +54,22 @@ def checkpoint(df: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to 4 MB from now on, unless it has a limit of its own.
+
+    Rows here are whole texts, so Spark's default of 64 MB is reached, and both the JVM and the
+    Python worker hold a few such batches outside the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
+
+
+def map_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over batches of bounded size."""
+    limit_batch_bytes(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
 def with_group_aggregate(
     df: DataFrame,
     keys: Sequence[str],

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from safralake.llm.batches import null_unless, whole_groups
-from safralake.llm.corpus import checkpoint
+from safralake.llm.corpus import checkpoint, map_batches
 from safralake.operators.graph import least_connected
 from safralake.operators.joins import join_lookup
 
@@ -57,7 +57,7 @@ def link_within_groups(
         .withColumn("goes_on", (F.col("n_blocks") > 1) & (F.col("block") == _home("n_blocks")))
         .repartition("group", "block")
         .sortWithinPartitions("group", "block", F.desc("is_anchor"), "node")
-        .mapInArrow(partial(_settle_blocks, similarity), _SETTLED)
+        .transform(map_batches, partial(_settle_blocks, similarity), _SETTLED)
     )
     links = settled.where("node != root").selectExpr("root AS a", "node AS b")
     split = settled.where("payload IS NOT NULL")
@@ -84,7 +84,7 @@ def _link_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
         members.select("group", "root", "payload", F.inline(tiles))
         .repartition("group", "row", "column")
         .sortWithinPartitions("group", "row", "column", F.desc("asks"))
-        .mapInArrow(partial(_link_tiles, similarity), "a long, b long")
+        .transform(map_batches, partial(_link_tiles, similarity), "a long, b long")
     )
 
 

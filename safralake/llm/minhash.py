@@ -34,6 +34,7 @@ from safralake.llm.batches import (
 from safralake.llm.corpus import (
     checkpoint,
     filter_by_keys,
+    map_batches,
     row_key,
     salt,
     whole_text,
@@ -192,7 +193,7 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     key = F.struct(F.isnull("doc_id").alias("has_no_id"), row_key().alias("row"))
     texts = docs.select(key.alias("key"), whole_text())
     columns = f"key {texts.schema['key'].dataType.simpleString()}, {_SKETCH}"
-    sketches = checkpoint(texts.mapInArrow(method.sketch, columns).withColumn("salt", salt("key")))
+    sketches = checkpoint(texts.transform(map_batches, method.sketch, columns).withColumn("salt", salt("key")))
     nodes = checkpoint(
         sketches.where("n_shingles > 0")
         .groupBy("digest")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from safralake.llm.batches import bounded_batches, bounds_of, expand, lists
-from safralake.llm.corpus import checkpoint, whole_text
+from safralake.llm.corpus import checkpoint, map_batches, whole_text
 from safralake.llm.tokenizing import BATCH_BYTES, Encoder, ids_crc32, share_tokenizer
 from safralake.operators.ordering import running_totals
 from safralake.storage import new_folder
@@ -50,7 +50,7 @@ def pack_documents(
     """
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "pieces")
     cut = partial(_cut_pieces, share_tokenizer(spark, tokenizer_path), capacity, end_id)
-    pieces = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(cut, _PIECES)
+    pieces = docs.select(F.col("doc_id").cast("long"), whole_text()).transform(map_batches, cut, _PIECES)
     # In Parquet, the steps that need only the lengths do not read the ids.
     pieces.withColumn("item", F.monotonically_increasing_id()).write.parquet(folder)
     pieces = spark.read.parquet(folder)

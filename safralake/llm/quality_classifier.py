@@ -25,7 +25,7 @@ from safralake.llm.batches import (
     lists,
     run_bounds,
 )
-from safralake.llm.corpus import checkpoint, hash_sample
+from safralake.llm.corpus import checkpoint, hash_sample, limit_batch_bytes, map_batches
 from safralake.llm.line_crf import LineCrf, fit_line_crf
 
 MIN_SCORE = 0.7
@@ -130,7 +130,7 @@ def train_quality_model(
         .join(sample, "doc_id")
         .groupBy(F.xxhash64("doc_id").alias("lot"))
         .agg((F.min("vote") > 0.5).alias("good"), F.min("text").alias("text"))
-        .mapInArrow(partial(_examples, max_lines), "lot long, good boolean, lines array<double>")
+        .transform(map_batches, partial(_examples, max_lines), "lot long, good boolean, lines array<double>")
         .toArrow()
         .sort_by("lot")
     )
@@ -183,9 +183,11 @@ def _judge(model: LineCrf, texts: pa.Array) -> pa.StructArray:
 
 def score_documents(docs: DataFrame, model: LineCrf) -> DataFrame:
     """Per row, also with a null or repeated id, ``doc_id`` and the fields of :func:`line_quality`."""
+    limit_batch_bytes(docs.sparkSession)
     return docs.select("doc_id", line_quality(model).alias("quality")).select("doc_id", "quality.*")
 
 
 def drop_low_quality(docs: DataFrame, model: LineCrf, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows that score at least ``min_score``, with all their columns. Nothing is shuffled."""
+    limit_batch_bytes(docs.sparkSession)
     return docs.where(line_quality(model)["score"] >= min_score)

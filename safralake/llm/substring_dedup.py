@@ -26,10 +26,11 @@ from safralake.llm.batches import (
     flat,
     lists,
     null_unless,
+    private_groups,
     run_bounds,
     whole_groups,
 )
-from safralake.llm.corpus import checkpoint, row_key
+from safralake.llm.corpus import checkpoint, map_batches, row_key
 from safralake.llm.suffix_trees import repeated_suffixes
 
 _FINGERPRINTS = "group long, doc_id array<long>, position array<int>, fingerprint array<int>"
@@ -49,7 +50,8 @@ def find_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 100_00
     white space after it; all else stays as it was. A task's tree holds about ``group_suffixes``.
 
     A null text stays null and has no words. A text never repeats itself or one with the same id,
-    and a row without an id neither loses words nor takes them from others.
+    and a row without an id neither loses words nor takes them from others. ``docs`` is read several
+    times, so pass a stored table.
     """
     cut = _cut_repeats(docs.select("doc_id", "text"), window, group_suffixes)
     return cut.select("others.doc_id", *cut.columns[1:])
@@ -81,7 +83,7 @@ def _cut_repeats(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame
     return (
         rows.join(repeats, ["doc_id", "text_hash"], "left")
         .select("others", "text", "positions")
-        .mapInArrow(partial(_cut_texts, window), columns)
+        .transform(map_batches, partial(_cut_texts, window), columns)
     )
 
 
@@ -91,13 +93,13 @@ def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
     deal = partial(_deal_fingerprints, window, n_bytes // _TEXT_BYTES_PER_GROUP + 1)
     marks = (
         texts.select("doc_id", "text")
-        .mapInArrow(deal, _FINGERPRINTS)
+        .transform(map_batches, deal, _FINGERPRINTS)
         .repartition("group")
         .sortWithinPartitions("group")
-        .mapInArrow(_match_fingerprints, "doc_id long, positions array<int>")
+        .transform(map_batches, _match_fingerprints, "doc_id long, positions array<int>")
     )
     marked = texts.join(_gather(marks, "doc_id"), "doc_id")
-    return checkpoint(marked.mapInArrow(partial(_cut_passages, window), _PASSAGES))
+    return checkpoint(marked.transform(map_batches, partial(_cut_passages, window), _PASSAGES))
 
 
 def _twins(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +119,7 @@ def _deal_fingerprints(
 
     Windows with a twin in their own batch are shared already, and travel on in a negative group.
     """
-    for batch in bounded_batches(batches, _BATCH_BYTES):
+    for batch, own_group in zip(bounded_batches(batches, _BATCH_BYTES), private_groups()):
         words = Words(batch["text"])
         text, starts = words.windows(window)
         (hashes,) = deque(words.prefix_hashes(starts, window), maxlen=1)
@@ -125,7 +127,7 @@ def _deal_fingerprints(
         groups = (hashes[sent] >> np.uint64(32)).astype(np.int64) % n_groups
         order = np.argsort(groups.astype(np.min_scalar_type(n_groups)), kind="stable")
         entries = np.concatenate([shared, sent[order]])
-        groups = np.concatenate([np.full(len(shared), -1 - len(words.data)), groups[order]])
+        groups = np.concatenate([np.full(len(shared), own_group), groups[order]])
         bounds, text = run_bounds(groups), text[entries]
         yield pa.record_batch(
             {

@@ -18,13 +18,22 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from safralake.llm.batches import Words, bounded_batches, bounds_of, flat, lists, run_bounds
-from safralake.llm.corpus import checkpoint
+from safralake.llm.batches import (
+    Words,
+    bounded_batches,
+    bounds_of,
+    flat,
+    lists,
+    private_groups,
+    run_bounds,
+)
+from safralake.llm.corpus import checkpoint, map_batches
 
 _OWNER = ("doc_id", "text_hash")
 _LEAVES = (*_OWNER, "position")
@@ -87,7 +96,7 @@ def plan_prefixes(passages: DataFrame, depth: int, group_suffixes: int) -> Prefi
     count = partial(_count_prefixes, depth, max(limit // 32, 1))
     crowded = checkpoint(
         passages.select("text")
-        .mapInArrow(count, "length int, prefix long, n_suffixes long")
+        .transform(map_batches, count, "length int, prefix long, n_suffixes long")
         .groupBy("length", "prefix")
         .agg(F.sum("n_suffixes").alias("n_suffixes"))
         .where(F.col("n_suffixes") > limit)
@@ -134,10 +143,11 @@ def repeated_suffixes(passages: DataFrame, depth: int, group_suffixes: int) -> D
     plan = plan_prefixes(passages, depth, group_suffixes)
     shared = passages.sparkSession.sparkContext.broadcast(vars(plan))
     return (
-        passages.mapInArrow(partial(_deal_suffixes, shared, depth), _DEALT)
+        passages.transform(map_batches, partial(_deal_suffixes, shared, depth), _DEALT)
         .repartition("group")
         .sortWithinPartitions("group")
-        .mapInArrow(
+        .transform(
+            map_batches,
             partial(_grow_subtrees, depth, 2 * group_suffixes),
             "doc_id long, text_hash long, positions array<int>",
         )
@@ -158,13 +168,13 @@ def _deal_suffixes(
     sent once per batch. Settled suffixes travel on in a row without ``labels``.
     """
     prefixes, compress = PrefixPlan(**plan.value), zstandard.ZstdCompressor(level=1).compress
-    for batch in bounded_batches(batches, _BATCH_BYTES):
+    for batch, own_group in zip(bounded_batches(batches, _BATCH_BYTES), private_groups()):
         words = Words(batch["text"])
         passage, starts = words.windows(depth)
         leaves = {name: batch[name].to_numpy()[passage] for name in _LEAVES}
         leaves["position"] += starts - words.bounds[passage]
         is_later = later_leaves(words.symbols(), starts, leaves["doc_id"], depth)
-        groups = np.full(len(starts), -1 - len(words.data))
+        groups = np.full(len(starts), own_group)
         groups[~is_later] = prefixes.groups(words, starts[~is_later], depth)
         order = np.argsort(groups, kind="stable")
         bounds = run_bounds(groups[order])
@@ -197,12 +207,14 @@ class _Group:
 
     def settle(self, more_to_come: bool) -> pa.RecordBatch:
         leaves = {name: np.concatenate([some[name] for some in self._leaves]) for name in _LEAVES}
-        words = Words(pa.array(self._labels, pa.large_binary()))
-        starts = np.arange(0, len(words.starts), self._depth)
-        is_later = later_leaves(words.symbols(), starts, leaves["doc_id"], self._depth)
+        labels = pa.array(self._labels, pa.large_binary()).view(pa.large_string())
         self._labels, self._leaves = [], []
+        words = pc.ascii_split_whitespace(labels).flatten().view(pa.large_binary())
+        symbols = words.dictionary_encode().indices.to_numpy()
+        starts = np.arange(0, len(symbols), self._depth)
+        is_later = later_leaves(symbols, starts, leaves["doc_id"], self._depth)
         if more_to_come:
-            labels = b" ".join(_labels(words, starts[~is_later], self._depth))
+            labels = b" ".join(words.filter(np.repeat(~is_later, self._depth)).to_pylist())
             self.add({name: values[~is_later] for name, values in leaves.items()}, labels)
         self.n_new = 0
         return _by_owner({name: values[is_later] for name, values in leaves.items()})

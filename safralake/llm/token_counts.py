@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from safralake.llm.batches import bounded_batches, lists, raw_bytes
-from safralake.llm.corpus import whole_text
+from safralake.llm.corpus import map_batches, whole_text
 from safralake.llm.tokenizing import PieceMemo, load_tokenizer, share_tokenizer
 
 # Unicode's white space: Python's, less four separator controls.
@@ -38,8 +38,8 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> D
     null or empty text has an empty array. Null and repeated ids pass through. Nothing is shuffled.
     """
     count = partial(_count_batches, share_tokenizer(docs.sparkSession, tokenizer_path))
-    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
-        count, "doc_id long, n_bytes long, prefix_tokens array<int>"
+    return docs.select(F.col("doc_id").cast("long"), whole_text()).transform(
+        map_batches, count, "doc_id long, n_bytes long, prefix_tokens array<int>"
     )
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safralake.llm.batches import bounded_batches, bounds_of, lists, run_bounds
-from safralake.llm.corpus import checkpoint, hash_sample, whole_text
+from safralake.llm.corpus import checkpoint, hash_sample, map_batches, whole_text
 from safralake.llm.task_files import claim_folder, create_file, open_file
 from safralake.llm.tokenizing import BATCH_BYTES, Encoder, ids_crc32, share_tokenizer
 from safralake.operators.ordering import running_totals
@@ -87,7 +87,7 @@ def write_token_store(
     order = ["doc_id", F.xxhash64("text")]
     write = partial(_write_shards, folder, tokenizer, codec, end_id, shard_bytes)
     shards = checkpoint(
-        texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _SHARDS)
+        texts.repartitionByRange(*order).sortWithinPartitions(*order).transform(map_batches, write, _SHARDS)
     )
     spark.range(0, 1, 1, 1).select(
         F.lit(codec.id_bytes).alias("id_bytes"), F.lit(codec.dictionary).alias("dictionary")
@@ -175,7 +175,7 @@ def read_token_store(
         shards = shards.where(F.exists(wanted, lambda doc_id: doc_id.between(first, last)))
     read = partial(_read_shards, folder, codec, doc_ids, with_ids)
     columns = f"{_DOCUMENTS}, ids array<int>" if with_ids else _DOCUMENTS
-    return shards.repartitionByRange(max(shards.count(), 1), "shard").mapInArrow(read, columns)
+    return shards.repartitionByRange(max(shards.count(), 1), "shard").transform(map_batches, read, columns)
 
 
 def _read_shards(

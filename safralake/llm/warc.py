@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from safralake.llm.corpus import checkpoint, with_group_aggregate
+from safralake.llm.corpus import checkpoint, map_batches, with_group_aggregate
 from safralake.llm.task_files import claim_folder, create_file, open_file
 
 _GZIP = 31
@@ -79,7 +79,8 @@ def write_warc(
         rows.repartition("page", "sha1")
         .join(originals.where("original != page"), ["page", "sha1"], "left")
         .sortWithinPartitions("page", "sha1")
-        .mapInArrow(
+        .transform(
+            map_batches,
             partial(_write_files, folder, date, min_revisit_bytes, file_bytes),
             "file string, n_records long, n_bytes long",
         )
@@ -166,7 +167,7 @@ def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = 1 << 30)
     )
     # Spark deals the files out by size; their content is not selected, so it never loads one.
     read = partial(_read_files, max_record_bytes)
-    return files.select("path").mapInArrow(read, from_arrow_schema(_RECORDS))
+    return files.select("path").transform(map_batches, read, from_arrow_schema(_RECORDS))
 
 
 def _read_files(max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
