@@ -5,9 +5,10 @@ NumPy and Spark reconciles the nodes that blocks share, so the number of passes
 of blocks on a path, not the number of links. Every pass is stored before the next one starts.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import batched, count
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -25,30 +26,41 @@ _BATCHES_PER_BLOCK = 200
 _LEADERS = "member long, leader long, lot long"
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, links: DataFrame, block_links: int = 1_000_000
+) -> DataFrame:
     """Add ``component`` to ``nodes``: an id shared by all that chains of links ``a``-``b`` join.
 
     Each pass merges the nodes that a block connects and rewrites the links between the merged
-    nodes, until none is left (local contraction; Łącki, Mirrokni and Włodarczyk, 2018).
+    nodes, until none is left (local contraction; Łącki, Mirrokni and Włodarczyk, 2018). The links
+    that a pass leaves are gathered into blocks of about ``block_links``.
     """
-    labelled = nodes.withColumn("component", F.col("node"))
-    links = materialize(links.select("a", "b"))
-    for salt in count():
-        if links.isEmpty():
-            return labelled
+    links, passes = materialize(links.select("a", "b")), []
+    while n_links := links.count():
+        blocks = links.repartitionByRange("a", "b")
+        if passes:
+            # Only links between blocks are left. Spread thinly, they would hardly ever meet.
+            blocks = blocks.coalesce(math.ceil(n_links / block_links))
         leaders = materialize(
-            links.repartitionByRange("a", "b")
-            .mapInPandas(partial(_leaders_by_block, salt=salt), _LEADERS)
+            blocks.mapInPandas(partial(_leaders_by_block, salt=len(passes)), _LEADERS)
             .groupBy("member")
             .agg(F.min_by("leader", "lot").alias("leader"))
         )
-        labelled = _follow(labelled, "component", leaders)
+        passes.append(leaders)
         links = materialize(
             _follow(_follow(links, "a", leaders), "b", leaders)
             .where("a != b")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
+    labelled = nodes.withColumn("component", F.col("node"))
+    return _follow(labelled, "component", reduce(_after, reversed(passes))) if passes else labelled
+
+
+def _after(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Final leaders. Passes are chained from the last and smallest, so nodes are joined once."""
+    first_step = earlier.selectExpr("member AS node", "leader AS component")
+    return _follow(first_step, "component", later).toDF("member", "leader")
 
 
 def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

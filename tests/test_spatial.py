@@ -139,6 +139,17 @@ def test_interpolation_equals_brute_force_at_any_density(scattered, weighting, l
     assert_same(found, list(brute_force_idw(targets, stations, weighting, leave_one_out)))
 
 
+def test_a_rare_sensor_does_not_widen_the_search_for_a_common_one(spark):
+    draw = random.Random(2)
+    spots = [(draw.uniform(-52, -50), draw.uniform(-22, -20)) for _ in range(6000)]
+    stations = [(n, 0, *spot, 1.0, 1.0 if n < 4 else None) for n, spot in enumerate(spots)]
+    position = "ano int, longitude double, latitude double"
+    network = frame(spark, f"station int, {position}, rain double, humidity double", stations)
+    targets = frame(spark, f"target int, {position}", [row[:4] for row in stations[:50]])
+    candidates = Interpolator(network, ["ano"], ["rain", "humidity"]).candidates(targets)
+    assert candidates.count() / 50 < 150
+
+
 @pytest.fixture(scope="module")
 def links() -> list[tuple[int, int]]:
     """A long sorted chain, and a sparse random graph beside it."""
@@ -169,6 +180,7 @@ def test_components_span_blocks_and_long_chains(scattered, links):
     labelled = connected_components(
         frame(scattered, "node long", [(node,) for node in nodes]),
         frame(scattered, "a long, b long", links),
+        block_links=3,
     )
     members = defaultdict(set)
     for node, component in tuples(labelled):
