@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,24 @@ def counting(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
 
 
+def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """One element for every ``width`` consecutive ``values``, combined from two shorter runs.
+
+    The two overlap unless ``width`` is a power of two. This takes a few passes over the array,
+    whereas ``slice`` inside a lambda copies the whole array for each element.
+    """
+
+    def double(step: int, runs: Column) -> Column:
+        count = F.greatest(F.size(runs) - step, F.lit(0))
+        left, right = F.slice(runs, 1, count), F.slice(runs, 1 + step, count)
+        return F.zip_with(left, right, lambda a, b: combine(a, b))
+
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = bind(values, partial(double, step)), covered + step
+    return values
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Store ``df`` in the shared folder, and let Spark release the shuffle files behind it."""
     settings = df.sparkSession.conf

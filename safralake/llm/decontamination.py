@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from safralake.llm.corpus import bind, checkpoint, counting, filter_by_keys, row_key, whole_text
+from safralake.llm.corpus import bind, checkpoint, filter_by_keys, row_key, sliding, whole_text
 
 # What separates words: all of ASCII but letters and digits.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -69,35 +69,42 @@ def _is_contaminated(min_percent: int) -> Column:
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
 
 
-def winnow(words: Column, span: int, context: int) -> Column:
+def winnow(words: Column, span: int) -> Column:
     """Fingerprints of which any two texts with ``span`` words in common share one.
 
-    Each has its ``fingerprint``, its word's ``position`` from 0, and the words ``before`` (nearest
-    first) and ``after`` (from that word on) that a run of ``context`` words around it can reach.
+    Each is a struct of the ``fingerprint`` and the ``position``, from 0, of its first word.
     """
     gram = min(span, span // 2 + 2)
-    choices = span - gram + 1
 
     def fingerprints(hashes: Column) -> Column:
-        def pick(first: Column) -> Column:
-            run = F.slice(hashes, first, choices)
-            return first + F.array_position(run, F.array_min(run)).cast("int") - 2
+        def describe(pick: Column) -> Column:
+            position = pick.bitwiseAND(0xFFFFFFFF).cast("int")
+            return F.struct(hashes[position].alias("fingerprint"), position.alias("position"))
 
-        def describe(position: Column) -> Column:
-            reach = F.least(position, F.lit(context - gram))
-            return F.struct(
-                hashes[position].alias("fingerprint"),
-                position.alias("position"),
-                F.reverse(F.slice(words, position - reach + 1, reach)).alias("before"),
-                F.slice(words, position + 1, context).alias("after"),
-                F.size(words).cast("long").alias("n_words"),
-            )
+        # With its position in the low half, the least hash tells where it is; ties go left.
+        placed = F.transform(hashes, lambda own, position: F.shiftleft(own, 32) + position)
+        return F.transform(F.array_distinct(sliding(placed, span - gram + 1, F.least)), describe)
 
-        picks = F.transform(counting(F.size(words) - span + 1), pick)
-        return F.transform(F.array_distinct(picks), describe)
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return bind(sliding(hashes, gram, F.xxhash64), fingerprints)
 
-    grams = counting(F.size(words) - gram + 1)
-    return bind(F.transform(grams, lambda at: F.xxhash64(F.slice(words, at, gram))), fingerprints)
+
+def _in_context(words: Column, fingerprints: Column, window: int) -> Column:
+    """Add the words ``before`` (nearest first) and ``after`` that a window around each can reach."""
+
+    def describe(own: Column) -> Column:
+        def words_at(steps: range) -> Column:
+            return F.array(*(F.get(words, own["position"] + step) for step in steps))
+
+        return F.struct(
+            own["fingerprint"].alias("fingerprint"),
+            own["position"].alias("position"),
+            words_at(range(-1, -window - 1, -1)).alias("before"),
+            words_at(range(window)).alias("after"),
+            F.size(words).cast("long").alias("n_words"),
+        )
+
+    return F.transform(fingerprints, describe)
 
 
 def _from_words(body: Callable[[Column], Column]) -> Column:
@@ -116,7 +123,8 @@ def _guaranteed_span(n_words: Column, window: int) -> Column:
 def _index(benchmark: DataFrame, spans: list[int], window: int, broadcast_bytes: int) -> DataFrame:
     def fingerprints(words: Column) -> Column:
         own = _guaranteed_span(F.size(words), window)
-        return F.coalesce(*(F.when(own == span, winnow(words, span, window)) for span in spans))
+        picks = F.coalesce(*(F.when(own == span, winnow(words, span)) for span in spans))
+        return _in_context(words, picks, window)
 
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     # Items that share a passage share its rows, so a document hits each of them once.
@@ -141,10 +149,25 @@ def _equal_run(left: str, right: str) -> Column:
     return F.array_position(F.array_append(equal, False), False).cast("int") - 1
 
 
+def _suspects(docs: DataFrame, index: DataFrame, spans: list[int]) -> DataFrame:
+    """``key``, ``text`` and ``matches`` of the rows that share a fingerprint with an item."""
+    fingerprints = _from_words(lambda words: F.concat(*(winnow(words, span) for span in spans)))
+    matches = checkpoint(
+        docs.select(row_key().alias("key"), "text")
+        .select("key", F.inline(fingerprints))
+        .join(index, "fingerprint", "left_semi")
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("fingerprint", "position")).alias("matches"))
+    )
+    texts = filter_by_keys(docs.select("doc_id", "text"), matches.select("key.*"), "left_semi")
+    return texts.select(row_key().alias("key"), "text").join(matches, "key")
+
+
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: int) -> DataFrame:
     item_span = _guaranteed_span(F.regexp_count(whole_text(), F.lit(_WORD)), window)
     spans = sorted(benchmark.agg(F.collect_set(item_span)).first()[0]) or [window]
-    fingerprints = _from_words(lambda words: F.concat(*(winnow(words, s, window) for s in spans)))
+    index = _index(benchmark, spans, window, broadcast_bytes)
+    contexts = _from_words(lambda words: _in_context(words, F.col("matches"), window))
     start = F.col("position") - _equal_run("before", "item_before")
     end = F.col("position") + _equal_run("after", "item_after")
 
@@ -152,9 +175,9 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: i
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
 
     return (
-        docs.select(row_key().alias("key"), "text")
-        .select("key", F.inline(fingerprints))
-        .join(_index(benchmark, spans, window, broadcast_bytes), "fingerprint")
+        _suspects(docs, index, spans)
+        .select("key", F.inline(contexts))
+        .join(index, "fingerprint")
         .where(end - start >= F.col("needed"))
         .select("key", "n_words", "item_ids", F.sequence(start, end - 1).alias("hit_words"))
         .groupBy("key", "n_words")

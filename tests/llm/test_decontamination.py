@@ -51,7 +51,7 @@ def test_thirteen_words_hit_at_any_offset_and_twelve_do_not(scattered):
 
 def test_winnowing_keeps_two_sevenths_of_the_hashes(spark):
     words = frame(spark, "words array<string>", [([f"w{n}" for n in range(7000)],)])
-    assert 1900 < words.select(F.size(winnow(F.col("words"), 13, 13))).first()[0] < 2100
+    assert 1900 < words.select(F.size(winnow(F.col("words"), 13))).first()[0] < 2100
 
 
 def test_five_percent_contaminate_a_document(spark):
