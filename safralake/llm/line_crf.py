@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_LEAST_VARIANCE = 0.01
+
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
@@ -61,8 +63,14 @@ class LineCrf:
 def fit_line_crf(
     features: np.ndarray, bounds: np.ndarray, good: np.ndarray, prior: LineCrf, penalty: float
 ) -> LineCrf:
-    """The most likely model under a Gaussian prior with precision ``penalty`` around ``prior``."""
+    """The most likely model under a Gaussian prior around ``prior``.
+
+    Its precision is ``penalty`` for standardised features, so that small shares can count as much
+    as large ones.
+    """
     centre = np.append(prior.weights, prior.coupling)
+    variances = features.var(axis=0) if len(features) else np.ones(len(prior.weights))
+    precision = penalty * np.append(np.maximum(variances, _LEAST_VARIANCE), 1)
 
     def model(parameters: np.ndarray) -> LineCrf:
         *weights, coupling = parameters.tolist()
@@ -71,16 +79,16 @@ def fit_line_crf(
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         loss, gradient = model(parameters).loss(features, bounds, good)
         away = parameters - centre
-        return loss + penalty / 2 * away @ away, gradient + penalty * away
+        return loss + precision @ away**2 / 2, gradient + precision * away
 
-    curvature = penalty * np.eye(len(centre))
+    curvature = np.diag(precision)
     curvature[:-1, :-1] += features.T @ features / 4
     curvature[-1, -1] += len(good) / 4
     return model(_minimise(objective, centre, np.linalg.inv(curvature)))
 
 
 def _minimise(objective: Callable, point: np.ndarray, inverse: np.ndarray) -> np.ndarray:
-    """BFGS with backtracking for a strictly convex function, from a guess of the inverse Hessian."""
+    """BFGS with backtracking for a strictly convex function, from a guessed inverse Hessian."""
     value, gradient = objective(point)
     while gradient @ inverse @ gradient > 1e-7 * (1 + abs(value)):
         step = -inverse @ gradient
