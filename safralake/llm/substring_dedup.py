@@ -65,9 +65,14 @@ def drop_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 100_00
     )
 
 
-def _gather(marks: DataFrame, *keys: str) -> DataFrame:
-    positions = F.flatten(F.collect_set("positions")).alias("positions")
-    return checkpoint(marks.groupBy(*keys).agg(positions))
+def _gather(positions: DataFrame, *keys: str) -> DataFrame:
+    """Each text's positions as ``marks``: the ``bits`` of every ``block`` of 64 that has any."""
+    return checkpoint(
+        positions.groupBy(*keys, F.expr("position DIV 64 AS block"))
+        .agg(F.expr("bit_or(shiftleft(1L, position % 64)) AS bits"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("block", "bits"))).alias("marks"))
+    )
 
 
 def _cut_repeats(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame:
@@ -82,7 +87,7 @@ def _cut_repeats(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame
     columns = T.StructType([rows.schema["others"], *T.StructType.fromDDL(_CUT)])
     return (
         rows.join(repeats, ["doc_id", "text_hash"], "left")
-        .select("others", "text", "positions")
+        .select("others", "text", "marks")
         .transform(map_batches, partial(_cut_texts, window), columns)
     )
 
@@ -96,34 +101,37 @@ def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
         .transform(map_batches, deal, _FINGERPRINTS)
         .repartition("group")
         .sortWithinPartitions("group")
-        .transform(map_batches, _match_fingerprints, "doc_id long, positions array<int>")
+        .transform(map_batches, _match_fingerprints, "doc_id long, position int")
     )
     marked = texts.join(_gather(marks, "doc_id"), "doc_id")
     return checkpoint(marked.transform(map_batches, partial(_cut_passages, window), _PASSAGES))
 
 
-def _twins(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which values occur more than once, and which are one chosen occurrence of their value."""
+def _shared(values: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values another document has too, and which are one chosen occurrence of their value."""
     order = np.argsort(values)
-    bounds = run_bounds(values[order])
-    has_twin, is_chosen = np.zeros((2, len(values)), bool)
-    has_twin[order] = np.repeat(np.diff(bounds) > 1, np.diff(bounds))
+    bounds, doc_ids = run_bounds(values[order]), doc_ids[order]
+    least, greatest = (end.reduceat(doc_ids, bounds[:-1]) for end in (np.minimum, np.maximum))
+    is_shared, is_chosen = np.zeros((2, len(values)), bool)
+    is_shared[order] = np.repeat(least < greatest, np.diff(bounds))
     is_chosen[order[bounds[:-1]]] = True
-    return has_twin, is_chosen
+    return is_shared, is_chosen
 
 
 def _deal_fingerprints(
     window: int, n_groups: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per batch and group, in which a frequent window has only one entry.
+    """One row per batch and group, in which a window of many documents has only one entry.
 
-    Windows with a twin in their own batch are shared already, and travel on in a negative group.
+    Windows that are shared within their own batch are settled, and travel on in a negative group.
     """
     for batch, own_group in zip(bounded_batches(batches, _BATCH_BYTES), private_groups()):
         words = Words(batch["text"])
         text, starts = words.windows(window)
         (hashes,) = deque(words.prefix_hashes(starts, window), maxlen=1)
-        shared, sent = map(np.flatnonzero, _twins(hashes))
+        doc_ids = batch["doc_id"].to_numpy()[text]
+        is_shared, is_chosen = _shared(hashes, doc_ids)
+        shared, sent = np.flatnonzero(is_shared), np.flatnonzero(is_chosen | ~is_shared)
         groups = (hashes[sent] >> np.uint64(32)).astype(np.int64) % n_groups
         order = np.argsort(groups.astype(np.min_scalar_type(n_groups)), kind="stable")
         entries = np.concatenate([shared, sent[order]])
@@ -132,7 +140,7 @@ def _deal_fingerprints(
         yield pa.record_batch(
             {
                 "group": groups[bounds[:-1]],
-                "doc_id": lists(bounds, batch["doc_id"].to_numpy()[text]),
+                "doc_id": lists(bounds, doc_ids[entries]),
                 "position": lists(bounds, (starts[entries] - words.bounds[text]).astype(np.int32)),
                 "fingerprint": lists(bounds, hashes[entries].astype(np.int32)),
             }
@@ -145,23 +153,22 @@ def _match_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             rows = batch.slice(start, stop - start)
             doc_ids, positions = flat(rows["doc_id"]), flat(rows["position"])
             if rows["group"][0].as_py() >= 0:
-                has_twin, _ = _twins(flat(rows["fingerprint"]))
-                doc_ids, positions = doc_ids[has_twin], positions[has_twin]
-            bounds = run_bounds(doc_ids)
-            yield pa.record_batch(
-                {"doc_id": doc_ids[bounds[:-1]], "positions": lists(bounds, positions)}
-            )
+                is_shared, _ = _shared(flat(rows["fingerprint"]), doc_ids)
+                doc_ids, positions = doc_ids[is_shared], positions[is_shared]
+            yield pa.record_batch({"doc_id": doc_ids, "position": positions})
 
 
 def _marked_runs(
-    words: Words, positions: pa.ListArray, window: int, max_step: int
+    words: Words, marks: pa.ListArray, window: int, max_step: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, first and last word of each run of marked windows at most ``max_step`` apart."""
-    text, position = pc.list_parent_indices(positions).to_numpy(), flat(positions)
+    blocks, bits = (field.to_numpy() for field in marks.flatten().flatten())
+    mark, bit = np.divmod(np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little")), 64)
+    text, position = pc.list_parent_indices(marks).to_numpy()[mark], blocks[mark] * 64 + bit
     # Texts with one id share their marks, which may then lie beyond the shorter one's end.
     inside = position + window <= words.counts[text]
     text = text[inside]
-    starts = np.sort(words.bounds[text] + position[inside])
+    starts = words.bounds[text] + position[inside]
     bounds = run_bounds(text, np.cumsum(np.diff(starts, prepend=0) > max_step))
     return text[bounds[:-1]], starts[bounds[:-1]], starts[bounds[1:] - 1] + window - 1
 
@@ -169,7 +176,7 @@ def _marked_runs(
 def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches):
         words = Words(batch["text"])
-        text, first, last = _marked_runs(words, batch["positions"], window, 1)
+        text, first, last = _marked_runs(words, batch["marks"], window, 1)
         data, ends = words.data.tobytes(), words.ends[last].tolist()
         passages = [data[start:end] for start, end in zip(words.starts[first].tolist(), ends)]
         yield pa.record_batch(
@@ -186,10 +193,11 @@ def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _cut_texts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches):
         words = Words(batch["text"])
-        text, first, last = _marked_runs(words, batch["positions"], window, window)
+        text, first, last = _marked_runs(words, batch["marks"], window, window)
         next_word = np.append(words.starts, len(words.data))[last + 1]
         starts, ends = words.starts[first], np.minimum(next_word, words.text_bounds[text + 1])
-        stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(words.data))
+        edges = np.column_stack([starts, ends]).ravel()
+        stretches = np.diff(edges, prepend=0, append=len(words.data))
         kept = words.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         span_bounds = np.searchsorted(text, np.arange(len(batch) + 1))
         left = byte_strings(words.text_bounds - bounds_of(ends - starts)[span_bounds], kept)

@@ -35,8 +35,7 @@ from safralake.llm.batches import (
 )
 from safralake.llm.corpus import checkpoint, map_batches
 
-_OWNER = ("doc_id", "text_hash")
-_LEAVES = (*_OWNER, "position")
+_LEAVES = ("doc_id", "text_hash", "position")
 _DEALT = (
     "group long, doc_id array<long>, text_hash array<long>, position array<int>, labels binary"
 )
@@ -67,7 +66,7 @@ def later_leaves(
 
 @dataclass(frozen=True)
 class PrefixPlan:
-    """Assigns a suffix by its shortest prefix that has ``shortest`` words and is not ``crowded``."""
+    """Assigns a suffix by its first prefix that has ``shortest`` words and is not ``crowded``."""
 
     shortest: int
     crowded: np.ndarray
@@ -135,10 +134,10 @@ def _count_prefixes(
 
 
 def repeated_suffixes(passages: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
-    """The ``positions`` at which ``depth`` words start that a smaller ``doc_id`` also has.
+    """Each ``position`` at which ``depth`` words start that a smaller ``doc_id`` also has.
 
     ``passages`` is a stored frame of ``doc_id``, ``text_hash``, ``position``, ``n_suffixes`` and
-    ``text``. The result has several rows for one ``doc_id`` and ``text_hash``.
+    ``text``. A position comes with the ``doc_id`` and ``text_hash`` of its passage.
     """
     plan = plan_prefixes(passages, depth, group_suffixes)
     shared = passages.sparkSession.sparkContext.broadcast(vars(plan))
@@ -149,7 +148,7 @@ def repeated_suffixes(passages: DataFrame, depth: int, group_suffixes: int) -> D
         .transform(
             map_batches,
             partial(_grow_subtrees, depth, 2 * group_suffixes),
-            "doc_id long, text_hash long, positions array<int>",
+            "doc_id long, text_hash long, position int",
         )
     )
 
@@ -167,7 +166,7 @@ def _deal_suffixes(
     A batch's own tree settles its repeats first, so a passage that countless documents have is
     sent once per batch. Settled suffixes travel on in a row without ``labels``.
     """
-    prefixes, compress = PrefixPlan(**plan.value), zstandard.ZstdCompressor(level=1).compress
+    prefixes, compress = PrefixPlan(**plan.value), zstandard.ZstdCompressor().compress
     for batch, own_group in zip(bounded_batches(batches, _BATCH_BYTES), private_groups()):
         words = Words(batch["text"])
         passage, starts = words.windows(depth)
@@ -187,12 +186,6 @@ def _deal_suffixes(
         )
 
 
-def _by_owner(leaves: dict[str, np.ndarray]) -> pa.RecordBatch:
-    bounds = run_bounds(*(leaves[name] for name in _OWNER))
-    owners = {name: leaves[name][bounds[:-1]] for name in _OWNER}
-    return pa.record_batch(owners | {"positions": lists(bounds, leaves["position"])})
-
-
 class _Group:
     """The suffixes of one group that have arrived and are not yet known to be repeats."""
 
@@ -217,7 +210,7 @@ class _Group:
             labels = b" ".join(words.filter(np.repeat(~is_later, self._depth)).to_pylist())
             self.add({name: values[~is_later] for name, values in leaves.items()}, labels)
         self.n_new = 0
-        return _by_owner({name: values[is_later] for name, values in leaves.items()})
+        return pa.record_batch({name: values[is_later] for name, values in leaves.items()})
 
 
 def _dealt_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict, bytes | None]]:
@@ -237,7 +230,7 @@ def _grow_subtrees(
         group = _Group(depth)
         for _, leaves, labels in rows:
             if labels is None:
-                yield _by_owner(leaves)
+                yield pa.record_batch(leaves)
                 continue
             if group.n_new >= max_suffixes:
                 yield group.settle(more_to_come=True)
