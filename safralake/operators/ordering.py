@@ -64,23 +64,24 @@ def running_totals(
     A plain window would sort each group in one task. Here the rows are cut into ordered slices,
     every slice is summed on its own, and only one subtotal per slice meets in a window.
     """
+    # As one key, a group's slice lets the join and the window after it share a shuffle.
+    part = F.struct(*keys, "_slice").alias("_part")
     sliced = cut_into_slices(df, [*keys, *order], "_slice")
     earlier = (Window.unboundedPreceding, -1)
-    totals = {f"{name}_total": F.sum(name).over(Window.partitionBy(*keys)) for name in amounts}
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*earlier)
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .withColumns({f"{name}_before": F.sum(name).over(earlier_slices) for name in amounts})
-        .withColumns(totals)
-        .drop(*amounts)
+    subtotals = sliced.groupBy(*keys, "_slice").agg(*(F.sum(name).alias(name) for name in amounts))
+    offsets = subtotals.select(
+        part,
+        *(F.sum(name).over(earlier_slices).alias(f"{name}_before") for name in amounts),
+        *(F.sum(name).over(Window.partitionBy(*keys)).alias(f"{name}_total") for name in amounts),
     )
-    earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy("_part").orderBy(*order).rowsBetween(*earlier)
     shifted = {
         f"{name}_before": or_zero(f"{name}_before") + or_zero(F.sum(name).over(earlier_rows))
         for name in amounts
     }
-    return join_lookup(sliced, offsets, [*keys, "_slice"]).withColumns(shifted).drop("_slice")
+    joined = sliced.select("*", part).join(offsets, "_part")
+    return joined.withColumns(shifted).drop("_slice", "_part")
 
 
 def value_distribution(

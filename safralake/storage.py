@@ -7,7 +7,9 @@ import logging
 import re
 import threading
 import uuid
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
@@ -57,9 +59,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@lru_cache(maxsize=16)
+def _file_system(context: SparkContext, root: str):
+    """Remembered, since a merge asks about very many folders and each lookup calls the JVM."""
+    path_class = context._jvm.org.apache.hadoop.fs.Path
+    return path_class(root).getFileSystem(context._jsc.hadoopConfiguration()), path_class
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    scheme_and_host = re.match(r"([^/:]+:(//[^/]*)?)?", path)[0]
+    system, path_class = _file_system(spark.sparkContext, f"{scheme_and_host}/")
+    return system, path_class(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
