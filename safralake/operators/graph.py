@@ -110,31 +110,28 @@ def nearest_sources(sources: DataFrame, links: DataFrame, locality: list[Column]
     members = blocks.selectExpr("block AS home", "explode(array(a, b)) AS node")
     members = materialize(members.distinct())
     seams = members.groupBy("node").count().where("count > 1")
-    best = materialize(
-        sources.selectExpr("int(layer)", "bigint(node)", "bigint(source)")
-        .groupBy("layer", "node")
-        .agg(F.lit(0).alias("hops"), F.min("source").alias("source"))
-    )
-    seeds = best.join(members, "node")
+    starts = sources.selectExpr("int(layer)", "bigint(node)", "0 AS hops", "bigint(source)")
+    known = materialize(_best(starts))
+    seeds = known.join(members, "node")
     while True:
         offers = (
             blocks.groupBy("block")
             .cogroup(seeds.groupBy("home"))
             .applyInPandas(_improve_block, "layer int, node long, hops int, source long")
         )
-        settled = materialize(
-            best.withColumn("improved", F.lit(False))
-            .unionByName(offers.withColumn("improved", F.lit(True)))
-            .groupBy("layer", "node")
-            .agg(F.min(F.struct("hops", "source", "improved")).alias("best"))
-            .select("layer", "node", "best.*")
-        )
-        best = settled.drop("improved")
-        news = settled.where("improved").join(seams, "node", "left_semi")
+        # A pass stores only the labels that it improved.
+        improved = materialize(_best(offers))
+        known, news = known.union(improved), improved.join(seams, "node", "left_semi")
         if news.isEmpty():
-            return best
+            return _best(known)
         woken = news.join(members, "node").select("layer", "home").distinct()
-        seeds = best.join(members, "node").join(woken, ["layer", "home"], "left_semi")
+        seeds = _best(known.join(members, "node").join(woken, ["layer", "home"], "semi"), "home")
+
+
+def _best(labels: DataFrame, *keys: str) -> DataFrame:
+    keys = ("layer", "node", *keys)
+    best = labels.groupBy(*keys).agg(F.min(F.struct("hops", "source")).alias("best"))
+    return best.select(*keys, "best.*")
 
 
 def _improve_block(links: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
