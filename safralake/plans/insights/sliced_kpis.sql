@@ -1,21 +1,8 @@
--- uses: municipal_panel, soil_classed_harvests
-WITH leader AS (
-    SELECT codigo_ibge FROM municipal_panel
-    GROUP BY codigo_ibge ORDER BY coalesce(sum(producao_t), 0) DESC, codigo_ibge LIMIT 1
-), sliced AS (
-    SELECT 'all' AS scenario, * FROM municipal_panel
-    UNION ALL SELECT 'sul_2024', * FROM municipal_panel WHERE regiao = 'Sul' AND ano = 2024
-    UNION ALL SELECT 'centro_oeste_2024', *
-              FROM municipal_panel WHERE regiao = 'Centro-Oeste' AND ano = 2024
-    UNION ALL SELECT 'pr_rs_high_carbon', municipal_panel.*
-              FROM municipal_panel JOIN soil_classed_harvests USING (codigo_ibge, ano)
-              WHERE uf IN ('PR', 'RS') AND classe_solo = 'alto'
-    UNION ALL SELECT 'leader', * FROM municipal_panel JOIN leader USING (codigo_ibge)
-)
+-- uses: scenario_rows
 SELECT scenario, count(DISTINCT codigo_ibge) AS municipalities, sum(producao_t) AS producao_t,
        sum(emissao_t) AS emissao_t, avg(rendimento_kg_ha) AS rendimento_kg_ha,
        avg(carbono_solo_t_ha) AS carbono_solo_t_ha, avg(precipitacao_mm) AS precipitacao_mm,
        avg(pct_cobertura_natural) AS pct_cobertura_natural
 FROM unnest(['all', 'sul_2024', 'centro_oeste_2024', 'pr_rs_high_carbon', 'leader']) AS s(scenario)
-LEFT JOIN sliced USING (scenario)
+LEFT JOIN scenario_rows USING (scenario)
 GROUP BY scenario
