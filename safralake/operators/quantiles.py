@@ -52,7 +52,7 @@ def weighted_medians(
 
     A row counts ``weight`` times, and a group without any value has a null median.
     """
-    cells, by_measure = df.unpivot([*keys, weight], list(values), "_name", "_cell"), [*keys, "_name"]
+    cells, by_measure = df.unpivot([*keys, weight], [*values], "_name", "_cell"), [*keys, "_name"]
     distribution = value_distribution(cells, by_measure, "_cell", weight=weight)
     medians = _read_quantiles(distribution, by_measure, "_cell", {"_median": 0.5})
     side_by_side = pivot_mean(medians, keys, "_name", {name: name for name in values}, "_median")

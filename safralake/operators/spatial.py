@@ -44,8 +44,8 @@ def join_boxes(
     """Pair each point with the rows of equal ``keys`` whose ``box`` holds it, edges included.
 
     ``box`` is a struct of ``west``, ``east``, ``south`` and ``north``. A box is filed in the finest
-    grid whose cells are as large as itself, and a point looks into one cell of every grid that holds
-    a box. A huge box is thus copied to four cells at most, and tiny ones never crowd into one.
+    grid whose cells are as large as itself, and a point looks into one cell of each grid in use.
+    A huge box is thus copied to four cells at most, and tiny boxes never crowd into one cell.
     """
     size = f"greatest(box.east - box.west, box.north - box.south, pow(2, {levels[0]}))"
 

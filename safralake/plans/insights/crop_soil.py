@@ -27,7 +27,8 @@ def join_crops_and_soil(crop_cells: DataFrame, soil: DataFrame) -> DataFrame:
     """One row per code, study year and crop under its least name; soil adds and removes no row."""
     cells = crop_cells.where(F.col("ano").between(FIRST_YEAR, LAST_YEAR))
     name = F.min(F.struct("municipio", "uf")).alias("name")
-    crops = pivot_first(cells, _KEY, "variavel", REPORTED_MEASURES, "valor", ["arquivo", "linha"], name)
+    line_order = ["arquivo", "linha"]
+    crops = pivot_first(cells, _KEY, "variavel", REPORTED_MEASURES, "valor", line_order, name)
     carbon = (
         soil.groupBy(*MUNICIPALITY_YEAR)
         .agg(F.avg("carbono_solo_t_ha").alias("carbono_solo_t_ha"))
@@ -47,7 +48,8 @@ def join_crops_and_soil(crop_cells: DataFrame, soil: DataFrame) -> DataFrame:
 
 def _one_sided_codes(base: DataFrame, soil: DataFrame) -> DataFrame:
     difference = domain_difference(base.select("codigo_ibge"), soil.select("codigo_ibge"))
-    return difference.selectExpr("codigo_ibge", "if(finding = 'missing', 'soil', 'crops') AS only_in")
+    side = "if(finding = 'missing', 'soil', 'crops')"
+    return difference.selectExpr("codigo_ibge", f"{side} AS only_in")
 
 
 @job

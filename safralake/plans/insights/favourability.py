@@ -62,7 +62,7 @@ def climate_favourability(
 
     A plain total would rate every short record as a drought, so rain is scaled up to a whole year.
     A station-year's rain is left out with under ``min_rain_days`` measured days or, unless
-    ``trust_dry_gauges``, with no rain at all. ``rain_records_left_out`` counts these, over all places.
+    ``trust_dry_gauges``, with no rain at all. ``rain_records_left_out`` counts all of these.
     """
     read_network = partial(_read_full_year_network, spark, source, min_rain_days, trust_dry_gauges)
     dimension, (network, left_out) = run_together(

@@ -76,7 +76,7 @@ def read_municipal_emissions(spark: SparkSession, source: str, dimension: DataFr
 
 
 def _contribution(fact: str, rows: DataFrame) -> DataFrame:
-    numbers = [name for name, kind in rows.dtypes if name in FACT_COLUMNS[fact] and kind != "string"]
+    numbers = [name for name in FACT_COLUMNS[fact] if dict(rows.dtypes)[name] != "string"]
     return rows.withColumns({name: F.col(name).cast("double") for name in numbers}).selectExpr(
         "codigo_ibge", "int(ano)", *(f"{old} AS {new}" for old, new in FACT_COLUMNS[fact].items())
     )

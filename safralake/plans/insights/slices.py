@@ -1,4 +1,4 @@
-"""The five filters that every page of the report shares, and the soil classes behind one of them."""
+"""The five filters that all pages of the report share, and the soil classes behind one of them."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -56,8 +56,10 @@ class Slice:
         classed = panel if self.classe_solo is None else with_soil_class(materialize(panel))
         return classed.where(self.condition()).select(*panel.columns)
 
-    def of_rows(self, rows: DataFrame, source: str, dimension: DataFrame | None = None) -> DataFrame:
-        """The rows whose ``codigo_ibge`` and ``ano`` lie in the slice; without a filter, all rows."""
+    def of_rows(
+        self, rows: DataFrame, source: str, dimension: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows whose ``codigo_ibge`` and ``ano`` lie in the slice; without a filter, all."""
         if self == Slice():
             return rows
         spark = rows.sparkSession

@@ -133,7 +133,9 @@ def municipal_climate(
 
 def inconsistent_rows(fact: DataFrame) -> DataFrame:
     """The rows of a climate fact in which a value, its origin and the station counts disagree."""
-    rules = [F.isnull(column) == F.isnull(f"origem_{name}") for name, column in CLIMATE_COLUMNS.items()]
+    rules = [
+        F.isnull(column) == F.isnull(f"origem_{name}") for name, column in CLIMATE_COLUMNS.items()
+    ]
     for method, origin in ("observadas", "observado"), ("idw", "interpolado"):
         count = F.col(f"numero_estacoes_{method}_precipitacao")
         is_used = F.col("origem_precipitacao") == origin

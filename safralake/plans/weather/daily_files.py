@@ -131,7 +131,8 @@ def _follow_source(table: UpsertTable, daily: DataFrame, digest: str) -> None:
         return apply_corrections(renewed, stored.where("action != 'kept'").drop("action"))
 
     table.replace(sorted(changed), with_earlier_corrections)
-    write_note(spark, f"{notes}/{len(earlier):06d}", json.dumps({"digest": digest, "checksums": new}))
+    note = json.dumps({"digest": digest, "checksums": new})
+    write_note(spark, f"{notes}/{len(earlier):06d}", note)
 
 
 def _not_yet_applied(files: DataFrame, ledger: str) -> DataFrame:
@@ -156,7 +157,8 @@ def daily_corrections_upsert(
     folder = output_folder(spark, output, "daily_corrections_upsert")
     daily = as_uncorrected(read_input(spark, source, "weather_daily"))
     partitions = {"ano": "nvl(year(data), 0)", "bucket": station_bucket(station_buckets)}
-    table = UpsertTable(spark, f"{folder}/weather_daily", daily.schema, partitions).create_if_absent()
+    table = UpsertTable(spark, f"{folder}/weather_daily", daily.schema, partitions)
+    table.create_if_absent()
     ledger = f"{folder}/applied"
     # A run that stops before it is in the ledger is repeated under the same number.
     run = f"run={sum(name.startswith('run=') for name in child_names(spark, ledger))}"

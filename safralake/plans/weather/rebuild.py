@@ -73,7 +73,8 @@ def raw_climate_rebuild(
     archives = read_input(spark, source, "station_archives")
 
     def rebuild_network() -> StationNetwork:
-        blocks = materialize(station_blocks(archives).where(F.isnotnull("erro") | in_study_states()))
+        wanted = F.isnotnull("erro") | in_study_states()
+        blocks = materialize(station_blocks(archives).where(wanted))
         write_table(ingest_errors(blocks), f"{folder}/errors")
         stuck = stuck_gauges(usable_members(audit_members(blocks)))
         days = station_days(blocks, archives, write_table(stuck, f"{folder}/suspect_gauges"))

@@ -177,7 +177,9 @@ def _block_batches(
     return _batched(rows(), _BLOCKS)
 
 
-def _member_blocks(member: dict, head_lines: int, with_text: bool, block_bytes: int) -> Iterator[dict]:
+def _member_blocks(
+    member: dict, head_lines: int, with_text: bool, block_bytes: int
+) -> Iterator[dict]:
     # The checksum is known only at a member's end, and no line of a bad member may get out. So the
     # blocks are held back; those that do not fit are checked first and then inflated again.
     read = partial(_line_blocks, member, head_lines, block_bytes)

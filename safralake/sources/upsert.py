@@ -41,7 +41,8 @@ class UpsertTable:
     @property
     def folder_of_row(self) -> str:
         """SQL for the folder that holds a row, relative to the table."""
-        return " || '/' || ".join(f"'{name}=' || ({rule})" for name, rule in self.partitions.items())
+        levels = (f"'{name}=' || ({rule})" for name, rule in self.partitions.items())
+        return " || '/' || ".join(levels)
 
     def read(self, scope: DataFrame | None = None) -> DataFrame:
         """All stored rows, or only the partitions that the rows of ``scope`` fall in."""
@@ -75,7 +76,8 @@ class UpsertTable:
         for name in child_names(self.spark, f"{self.path}/_merges"):
             merge = f"{self.path}/_merges/{name}"
             if exists(self.spark, f"{merge}/_READY"):
-                for folder, has_rows in json.loads(read_note(self.spark, f"{merge}/_READY")).items():
+                folders = json.loads(read_note(self.spark, f"{merge}/_READY"))
+                for folder, has_rows in folders.items():
                     self._swap_in(merge, folder, has_rows)
                 rename(self.spark, merge, f"{self.path}/_superseded/{name}")
 

@@ -162,7 +162,8 @@ def test_a_fit_that_stops_too_early_is_repeated_until_rows_are_nearest_their_mea
     _, labels, _ = zip(*tuples(models.cluster_profiles(profiles, ["a", "b"], 5, 42, hasty)))
     points, labels = points / points.std(axis=0), np.array(labels)
     centres = np.array([points[labels == label].mean(axis=0) for label in range(5)])
-    assert (np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) == labels).mean() >= 0.99
+    nearest = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
+    assert (nearest == labels).mean() >= 0.99
 
 
 def test_a_mild_wet_climate_is_rated_above_a_dry_one_even_from_a_short_record(spark, tmp_path):

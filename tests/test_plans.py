@@ -58,7 +58,8 @@ def test_plain_summaries_shuffle_once(plan, name):
 
 
 def test_no_ring_crosses_the_shuffle_by_grid_cell(plan):
-    exchanges = re.findall(r"Exchange\nInput.*\nArguments: hashpartitioning.*", plan("station_year_locations"))
+    text = plan("station_year_locations")
+    exchanges = re.findall(r"Exchange\nInput.*\nArguments: hashpartitioning.*", text)
     by_cell = [exchange for exchange in exchanges if "_level" in exchange]
     assert len(by_cell) == 2 and not any(re.search(r"\bpolygon#", exchange) for exchange in by_cell)
 

@@ -29,7 +29,9 @@ def crop_line(code: int, label: str, **cells: object) -> str:
 
 
 def crop_report(name: str = "a.csv", **blocks: list[str]) -> list[dict]:
-    lines = [line for key, rows in blocks.items() for line in [f'"Variável - {BLOCKS[key]}"', *rows]]
+    lines = []
+    for measure, rows in blocks.items():
+        lines += [f'"Variável - {BLOCKS[measure]}"', *rows]
     return [{"arquivo": name, "linha": n, "texto": line} for n, line in enumerate(lines)]
 
 
@@ -73,6 +75,8 @@ def station_day(station: str | None, day: date | None, longitude: float | None,
     return {"codigo_wmo": station, "data": day} | place | readings
 
 
-def cover(code: int, state: str, year: int, kind: str | None, hectares: float | None, **more) -> dict:
+def cover(
+    code: int, state: str, year: int, kind: str | None, hectares: float | None, **more
+) -> dict:
     place = {"codigo_ibge": str(code), "municipio": f"COVER {code}", "uf": state, "ano": year}
     return place | {"classe": kind, "area_ha": hectares, "area_ibge_ha": 200.0} | more

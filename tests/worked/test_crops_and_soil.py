@@ -175,7 +175,8 @@ def test_both_crops_of_all_states_meet_their_soil(run, spark, tmp_path):
         columns="""municipio regiao ano cultura quantidade_produzida_t carbono_solo_t_ha
             status_solo classe_solo""",
     )
-    expect(spark.read.parquet(f"{tmp_path}/one_sided_codes"), (str(C), "crops"), ("1000005", "soil"))
+    one_sided = spark.read.parquet(f"{tmp_path}/one_sided_codes")
+    expect(one_sided, (str(C), "crops"), ("1000005", "soil"))
     totals = spark.read.parquet(f"{tmp_path}/by_soil_class")
     expect(totals, ("cana", 2020, "Sul", "PR", "baixo", 4, None), where="cultura = 'cana'")
     assert (tmp_path / "crop_soil/cultura=cana/ano=2020").is_dir()

@@ -151,9 +151,8 @@ def test_an_unknown_state_has_a_null_region_in_the_gas_balance(run):
 
 
 def test_a_trend_leaves_out_years_without_a_number(run):
-    expect(
-        run("municipal_emission_trends"), ("Alto", "MT", 2, 312_500, -275_000, -1), where="years < 3"
-    )
+    trends = run("municipal_emission_trends")
+    expect(trends, ("Alto", "MT", 2, 312_500, -275_000, -1), where="years < 3")
 
 
 def test_constant_changes_have_no_correlation_and_pairs_are_symmetric(spark, tmp_path):

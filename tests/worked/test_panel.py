@@ -166,7 +166,8 @@ def test_each_correlation_drops_only_its_own_gaps(run):
     expect(
         run("panel_correlations"),
         *[("Sul", "pct_cobertura_natural", 2, -1), ("Sul", "emissao_t", 2, 1)],
-        *[("Centro-Oeste", "pct_cobertura_natural", 0, None), ("Centro-Oeste", "emissao_t", 1, None)],
+        ("Centro-Oeste", "pct_cobertura_natural", 0, None),
+        ("Centro-Oeste", "emissao_t", 1, None),
         columns="regiao variable_a n r",
         where="variable_a RLIKE 'pct|emissao' AND variable_b = 'producao_t'",
     )
@@ -178,7 +179,7 @@ def test_all_pages_share_one_selection(run):
         run("sliced_report_pages", scenarios=scenarios),
         *[("ranking", str(B), 1), ("ranking", str(C), 1), ("production", "total", 400)],
         *[("production", item, 200) for item in ("Sul", "PR", "Centro-Oeste", "MT")],
-        *[("intensity", "total", 75 / 400), ("intensity", "Sul", 0.105), ("intensity", "PR", 0.105)],
+        *[("intensity", "total", 0.1875), ("intensity", "Sul", 0.105), ("intensity", "PR", 0.105)],
         *[("intensity", "Centro-Oeste", 0.27), ("intensity", "MT", 0.27)],
         *[("land_use", "area_agricultura_ha", 40), ("land_use", "area_soja_mapbiomas_ha", 40)],
         *[("land_use", "area_cobertura_natural_ha", 0), ("land_use", "area_pastagem_ha", 0)],

@@ -24,7 +24,8 @@ def hourly(day: date, hour: str, rain: str, warmth: float | None, arrival: int =
 
 
 def archive(name: str, day: int, **members: tuple[str, str]) -> dict:
-    head = "UF:;PR\nCODIGO (WMO):;{}\nLATITUDE:;0\nLONGITUDE:;{}\nData;Hora;Precipitação;Temperatura\n"
+    head = "UF:;PR\nCODIGO (WMO):;{}\nLATITUDE:;0\nLONGITUDE:;{}\n"
+    head += "Data;Hora;Precipitação;Temperatura\n"
     texts = {f"{code}.csv": head.format(code, x) + body for code, (x, body) in members.items()}
     file = {"caminho": f"2020/{name}", "ano": 2020, "modificado_em": datetime(2021, 1, day)}
     return file | {"conteudo": zip_bytes(texts) if texts else b"not an archive"}
