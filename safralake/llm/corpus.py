@@ -38,11 +38,6 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def counting(count: Column) -> Column:
-    """The array 1, 2, ... ``count``, which is empty for a count below 1."""
-    return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
-
-
 def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
     """One element for every ``width`` consecutive ``values``, combined from two shorter runs.
 

@@ -19,10 +19,10 @@ from safralake.llm.corpus import (
     WORD,
     bind,
     checkpoint,
-    counting,
     filter_by_keys,
     row_key,
     salt,
+    sliding,
     whole_text,
 )
 from safralake.operators.joins import join_lookup
@@ -103,9 +103,7 @@ def _repeated_words(words: Column) -> Column:
         has_repeat = F.size(F.array_distinct(texts)) < F.size(texts)
         return F.when(has_repeat, bind(starts, covered)).otherwise(0)
 
-    firsts = counting(F.size(words) - _REPEAT_WORDS + 1)
-    texts = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, _REPEAT_WORDS)))
-    return bind(texts, count)
+    return bind(sliding(words, _REPEAT_WORDS, lambda a, b: F.concat(a, F.lit(" "), b)), count)
 
 
 def _ratios(rules: Sequence[Rule]) -> Column:
