@@ -93,7 +93,7 @@ class _PrefixCounter:
         self._added = re.compile("|".join(patterns) or "(?!)")
         self._can_follow = lru_cache(maxsize=1 << 18)(self._stay_apart)
 
-    def steps(self, pieces: pa.Array) -> pa.ListArray:
+    def steps(self, pieces: pa.Array, n_plain: int) -> pa.ListArray:
         """For each piece, by how much each of its bytes changes the count."""
         counts = []
         for piece in pieces.to_numpy(zero_copy_only=False):

@@ -9,14 +9,16 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from safralake.llm.batches import bounds_of, byte_strings, is_blank, lists, raw_bytes
 
@@ -25,6 +27,9 @@ BATCH_BYTES = 4 << 20
 
 _REMEMBERED_PIECES = 500_000
 _PUNCTUATION = ".,"
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# In byte-level spelling: a token in which a space may follow the last byte of such a letter.
+_SPANS_PLAIN_WORDS = re.compile("(?:[A-Za-z]|Ã.|^[^Ġ])Ġ")
 # White space beyond ASCII starts with one of these bytes in UTF-8.
 _TWO_BYTE_BLANK_LEAD = 0xC2
 _THREE_BYTE_BLANK_LEADS = (0xE1, 0xE2, 0xE3)
@@ -91,9 +96,12 @@ def _piece_bounds(text_bounds: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 
 class PieceMemo:
-    """Applies ``compute``, which gives a list of integers per piece, to whole texts."""
+    """Applies ``compute``, which gives a list of integers per piece, to whole texts.
 
-    def __init__(self, compute: Callable[[pa.Array], pa.ListArray]):
+    It is also told how many of the pieces, the first ones, are plain words that need no splitting.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array, int], pa.ListArray]):
         self._compute = compute
         self._pieces = pa.array([], pa.large_binary())
         self._values = pa.array([], pa.list_(pa.int32()))
@@ -103,8 +111,11 @@ class PieceMemo:
         text_bounds, data = raw_bytes(texts)
         cuts, known = _piece_bounds(text_bounds, data), len(self._pieces)
         encoded = pa.concat_arrays([self._pieces, byte_strings(cuts, data)]).dictionary_encode()
-        new = self._compute(encoded.dictionary[known:].cast(pa.large_string()))
-        values = pa.concat_arrays([self._values, new])
+        new = encoded.dictionary[known:].cast(pa.large_string())
+        is_plain = np.asarray(pc.match_substring_regex(new, _PLAIN_WORD))
+        order = np.argsort(~is_plain, kind="stable")
+        computed = self._compute(new.take(order), is_plain.sum()).take(np.argsort(order))
+        values = pa.concat_arrays([self._values, computed])
         found = values.take(encoded.indices[known:])
         # Frequent pieces turn up early, so the earliest are the ones worth keeping.
         keep = len(values) if len(values) <= _REMEMBERED_PIECES else _REMEMBERED_PIECES // 2
@@ -113,6 +124,12 @@ class PieceMemo:
         return bounds.astype(np.int64), found.values.to_numpy()
 
 
+def _ids(tokenizer: Tokenizer, texts: Sequence[str]) -> list[int]:
+    """The ids of the texts, each encoded on its own, end to end."""
+    encode = tokenizer.encode_batch_fast
+    return encode([texts], is_pretokenized=True, add_special_tokens=False)[0].ids
+
+
 class Encoder:
     """Gives the ids that the library gives for whole texts, with no special tokens added."""
 
@@ -120,21 +137,28 @@ class Encoder:
         self._tokenizer = load_tokenizer(definition)
         self.encode = PieceMemo(self._encode_pieces)
         vocabulary = self._tokenizer.get_vocab()
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._words_stay_apart = not (
+            any(map(_SPANS_PLAIN_WORDS.search, vocabulary))
+            or any(token.content.isalpha() for token in added.values())
+        )
         self.largest_id = max(vocabulary.values())
         # A byte-level token is spelled with one character per byte.
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+        for number, token in added.items():
             self._token_bytes[number] = len(token.content.encode())
 
-    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        encode = self._tokenizer.encode_batch_fast
-        encodings = (
-            encode([some], is_pretokenized=True, add_special_tokens=False)
-            for some in batched(pieces.to_numpy(zero_copy_only=False), 64)
-        )
-        ids = np.fromiter(chain.from_iterable(one.ids for (one,) in encodings), np.int32)
-        return lists(np.searchsorted(bounds_of(self._token_bytes[ids]), raw_bytes(pieces)[0]), ids)
+    def _encode_pieces(self, pieces: pa.Array, n_plain: int) -> pa.ListArray:
+        """The library is twice as fast on a run of plain words as on each of them alone."""
+        texts, n_words = pieces.to_numpy(zero_copy_only=False), n_plain * self._words_stay_apart
+        words = (_ids(self._unsplit, ["".join(some)]) for some in batched(texts[:n_words], 64))
+        others = (_ids(self._tokenizer, some) for some in batched(texts[n_words:], 64))
+        ids = np.fromiter(chain.from_iterable(chain(words, others)), np.int32)
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), raw_bytes(pieces)[0])
+        return lists(bounds, ids)
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The bounds and ids of texts, each closed by ``end_id``."""
