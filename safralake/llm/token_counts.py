@@ -9,6 +9,7 @@ can follow the last token of the prefix before it, and the count is one more tha
 :func:`prefix_token_counts` stores the counts; the column functions answer questions from them.
 """
 
+import codecs
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -28,6 +29,12 @@ from safralake.llm.tokenizing import PieceMemo, load_tokenizer, share_tokenizer
 _BLANKS = frozenset(filter(str.isspace, map(chr, range(0x3001)))) - set("\x1c\x1d\x1e\x1f")
 # Words of the splitting pattern that fall into two when their last letter is cut off.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
+# Byte-level spelling: a visible Latin-1 character stands for itself, and the other bytes take the
+# characters from U+0100 on, which makes a space "Ġ".
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(0x100)
+)
 
 
 def prefix_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -95,8 +102,10 @@ class _PrefixCounter:
 
     def steps(self, pieces: pa.Array, n_plain: int) -> pa.ListArray:
         """For each piece, by how much each of its bytes changes the count."""
-        counts = []
-        for piece in pieces.to_numpy(zero_copy_only=False):
+        counts, spelled = [], codecs.charmap_decode(raw_bytes(pieces[:n_plain])[1], None, _SPELLING)
+        for word in re.findall("Ġ[^Ġ]+", spelled[0]):
+            counts += self._word_counts(word, 0)
+        for piece in pieces[n_plain:].to_numpy(zero_copy_only=False):
             counts += self._piece_counts(piece)
         counts, bounds = np.array(counts, np.int32), raw_bytes(pieces)[0]
         before = np.roll(counts, 1)
