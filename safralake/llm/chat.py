@@ -194,7 +194,8 @@ def format_conversations(
     """
     tokenizer = share_tokenizer(turns.sparkSession, tokenizer_path)
     stretch = F.expr(f"turn DIV {stretch_turns} AS stretch")
-    flatten = partial(_flatten, tokenizer, partial(_Flattener, expansion, loss_roles), segment_chars)
+    new_flattener = partial(_Flattener, expansion, loss_roles)
+    flatten = partial(_flatten, tokenizer, new_flattener, segment_chars)
     return (
         turns.select(F.col("conv_id").cast("long"), stretch, "turn", "role", "parts")
         .repartition("conv_id", "stretch")

@@ -62,7 +62,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, with all their columns."""
     hits = _hits(docs, benchmark, window, broadcast_bytes)
-    return filter_by_keys(docs, hits.where(_is_contaminated(min_percent)).select("key.*"), "left_anti")
+    contaminated = hits.where(_is_contaminated(min_percent))
+    return filter_by_keys(docs, contaminated.select("key.*"), "left_anti")
 
 
 def _is_contaminated(min_percent: int) -> Column:
@@ -90,7 +91,7 @@ def winnow(words: Column, span: int) -> Column:
 
 
 def _in_context(words: Column, fingerprints: Column, window: int) -> Column:
-    """Add the words ``before`` (nearest first) and ``after`` that a window around each can reach."""
+    """Add the words ``before`` (nearest first) and ``after`` that a window around each reaches."""
 
     def describe(own: Column) -> Column:
         def words_at(steps: range) -> Column:

@@ -3,7 +3,7 @@
 A group is cut into blocks of bounded weight, and a task compares the members of one block and
 returns one link per member. A few anchors join every block of their group. All members that reach
 the best-connected anchor are thereby connected across blocks, so a flood of near copies costs
-linear work. Only the strays that did not are compared with every block, which keeps the result exact.
+linear work. Only the strays that did not are compared with every block, so no link is lost.
 """
 
 from collections.abc import Iterator, Sequence
@@ -125,7 +125,9 @@ def _settle_blocks(
         )
 
 
-def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_tiles(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch, bounds in whole_groups(batches, "group", "row", "column"):
         decoded, asks = similarity.decode(batch["payload"]), _flags(batch, "asks")
         roots, root = np.unique(batch["root"].to_numpy(), return_inverse=True)

@@ -164,7 +164,8 @@ class _IsSimilar:
         common = np.zeros((len(left), len(sizes[columns])), np.int64)
         for holds in _shared_shingles(sets, sizes):
             common += (holds[rows] @ holds[columns].T).astype(np.int64)
-        return 100 * common >= self._method.min_percent * (sizes[rows, None] + sizes[columns] - common)
+        union = sizes[rows, None] + sizes[columns] - common
+        return 100 * common >= self._method.min_percent * union
 
 
 def _shared_shingles(sets: list[np.ndarray], sizes: np.ndarray) -> Iterator[np.ndarray]:
@@ -182,7 +183,7 @@ def _shared_shingles(sets: list[np.ndarray], sizes: np.ndarray) -> Iterator[np.n
 
 
 def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """Per row ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``is_first`` and ``text_hash``.
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``is_first``, ``text_hash``.
 
     Words are runs of anything but ASCII white space, with A-Z lowered. ``component_id`` is the
     least id that a chain of links reaches, and ``kept`` says that it is the row's own. A null text
@@ -193,7 +194,8 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     key = F.struct(F.isnull("doc_id").alias("has_no_id"), row_key().alias("row"))
     texts = docs.select(key.alias("key"), whole_text())
     columns = f"key {texts.schema['key'].dataType.simpleString()}, {_SKETCH}"
-    sketches = checkpoint(texts.transform(map_batches, method.sketch, columns).withColumn("salt", salt("key")))
+    sketches = map_batches(texts, method.sketch, columns)
+    sketches = checkpoint(sketches.withColumn("salt", salt("key")))
     nodes = checkpoint(
         sketches.where("n_shingles > 0")
         .groupBy("digest")
@@ -208,9 +210,8 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     components = connected_components(nodes.select("node", "key", "digest", "salts"), links)
     firsts = with_group_aggregate(checkpoint(components), ["component"], F.min, "key", "first")
     first = F.coalesce("first", "key")
-    return sketches.join(
-        firsts.select("digest", F.explode("salts").alias("salt"), "first"), ["digest", "salt"], "left"
-    ).select(
+    salted = firsts.select("digest", F.explode("salts").alias("salt"), "first")
+    return sketches.join(salted, ["digest", "salt"], "left").select(
         "key.row.doc_id",
         "n_shingles",
         first["row"]["doc_id"].alias("component_id"),

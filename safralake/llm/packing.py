@@ -50,7 +50,7 @@ def pack_documents(
     """
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "pieces")
     cut = partial(_cut_pieces, share_tokenizer(spark, tokenizer_path), capacity, end_id)
-    pieces = docs.select(F.col("doc_id").cast("long"), whole_text()).transform(map_batches, cut, _PIECES)
+    pieces = map_batches(docs.select(F.col("doc_id").cast("long"), whole_text()), cut, _PIECES)
     # In Parquet, the steps that need only the lengths do not read the ids.
     pieces.withColumn("item", F.monotonically_increasing_id()).write.parquet(folder)
     pieces = spark.read.parquet(folder)

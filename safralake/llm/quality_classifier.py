@@ -44,6 +44,7 @@ _FEATURES = 3 + 3 * _LINE_FEATURES
 # Until labels say otherwise, a line is taken to be good.
 _PRIOR = LineCrf((2.0,) + (0.0,) * (_FEATURES - 1), 0.0)
 _SPLICED_DOCUMENTS = 2
+_EXAMPLES = "lot long, good boolean, lines array<double>"
 
 
 def _is_one_of(data: np.ndarray, values: bytes) -> np.ndarray:
@@ -130,7 +131,7 @@ def train_quality_model(
         .join(sample, "doc_id")
         .groupBy(F.xxhash64("doc_id").alias("lot"))
         .agg((F.min("vote") > 0.5).alias("good"), F.min("text").alias("text"))
-        .transform(map_batches, partial(_examples, max_lines), "lot long, good boolean, lines array<double>")
+        .transform(map_batches, partial(_examples, max_lines), _EXAMPLES)
         .toArrow()
         .sort_by("lot")
     )
@@ -182,7 +183,7 @@ def _judge(model: LineCrf, texts: pa.Array) -> pa.StructArray:
 
 
 def score_documents(docs: DataFrame, model: LineCrf) -> DataFrame:
-    """Per row, also with a null or repeated id, ``doc_id`` and the fields of :func:`line_quality`."""
+    """Per row, even with a null or repeated id, ``doc_id`` and its :func:`line_quality`."""
     limit_batch_bytes(docs.sparkSession)
     return docs.select("doc_id", line_quality(model).alias("quality")).select("doc_id", "quality.*")
 

@@ -114,7 +114,7 @@ def _ratios(rules: Sequence[Rule]) -> Column:
 def sketch_ratios(
     measured: DataFrame, rules: Sequence[Rule] = RULES, relative_error: float = 0.01
 ) -> DataFrame:
-    """The sketches: per ``lang``, ``source`` and ``rule``, the ``n_docs`` at each rounded ``value``.
+    """Per ``lang``, ``source`` and ``rule`` a sketch: the ``n_docs`` at each rounded ``value``.
 
     Documents without words have no ratios and are not counted.
     """
@@ -133,7 +133,9 @@ def merge_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "rule", "value").agg(F.sum("n_docs").alias("n_docs"))
 
 
-def _quartiles(sketches: DataFrame, keys: Sequence[str], min_documents: int, name: str) -> DataFrame:
+def _quartiles(
+    sketches: DataFrame, keys: Sequence[str], min_documents: int, name: str
+) -> DataFrame:
     sketch = Window.partitionBy(*keys, "rule")
     share = F.sum("n_docs").over(sketch.orderBy("value")) / F.sum("n_docs").over(sketch)
     quartiles = F.struct(

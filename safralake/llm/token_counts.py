@@ -38,7 +38,7 @@ _SPELLING = "".join(
 
 
 def prefix_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Per row, ``doc_id``, ``n_bytes`` and ``prefix_tokens``, an array with one count per character.
+    """Per row, ``doc_id``, ``n_bytes`` and ``prefix_tokens``, with one count per character.
 
     Its element ``i`` is the number of tokens in the first ``i + 1`` code points, encoded alone and
     with no special token added; a special token's string within a text counts as that token. A
@@ -62,7 +62,7 @@ def tokens_in_prefix(n_chars: int | Column, counts: str = "prefix_tokens") -> Co
 
 
 def longest_prefix_within(budget: int | Column, counts: str = "prefix_tokens") -> Column:
-    """The most code points to which the text can be cut so that it has at most ``budget`` tokens."""
+    """The most code points to which the text can be cut and have at most ``budget`` tokens."""
     fitting = F.transform(counts, lambda count, place: F.when(count <= budget, place + 1))
     return F.coalesce(F.array_max(fitting), F.lit(0)).cast("long")
 

@@ -86,9 +86,8 @@ def write_token_store(
 
     order = ["doc_id", F.xxhash64("text")]
     write = partial(_write_shards, folder, tokenizer, codec, end_id, shard_bytes)
-    shards = checkpoint(
-        texts.repartitionByRange(*order).sortWithinPartitions(*order).transform(map_batches, write, _SHARDS)
-    )
+    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    shards = checkpoint(map_batches(in_order, write, _SHARDS))
     spark.range(0, 1, 1, 1).select(
         F.lit(codec.id_bytes).alias("id_bytes"), F.lit(codec.dictionary).alias("dictionary")
     ).write.parquet(f"{folder}/dictionary")
@@ -175,7 +174,7 @@ def read_token_store(
         shards = shards.where(F.exists(wanted, lambda doc_id: doc_id.between(first, last)))
     read = partial(_read_shards, folder, codec, doc_ids, with_ids)
     columns = f"{_DOCUMENTS}, ids array<int>" if with_ids else _DOCUMENTS
-    return shards.repartitionByRange(max(shards.count(), 1), "shard").transform(map_batches, read, columns)
+    return map_batches(shards.repartitionByRange(max(shards.count(), 1), "shard"), read, columns)
 
 
 def _read_shards(

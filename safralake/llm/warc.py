@@ -243,8 +243,8 @@ def _verify(fields: dict[str, str], name: str, content: bytes) -> None:
     if name in fields:
         algorithm, _, stated = fields[name].partition(":")
         digest = hashlib.new(algorithm.lower().replace("-", ""), content).digest()
-        stated = stated.upper().rstrip("=")
-        if stated != digest.hex().upper() and stated != base64.b32encode(digest).decode().rstrip("="):
+        spellings = digest.hex().upper(), base64.b32encode(digest).decode().rstrip("=")
+        if stated.upper().rstrip("=") not in spellings:
             raise ValueError(f"{name} does not match")
 
 

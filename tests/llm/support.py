@@ -55,7 +55,7 @@ ODD_ROWS = [
     (None, prose(1, 60)),
     (None, prose(9, 25)),
     (None, None),
-    (-3, "Ünï 日本語  　x 🙂 it'll <|endoftext|>  b\x00c\n\n\nend "),
+    (-3, "Ünï 日本語\u00a0 \u3000x 🙂 it'll <|endoftext|>  b\x00c\n\n\nend "),
     (2**62, prose(10, 30_000)),
     (11, "again " * 3000),
     (12, "x" * 20_000),

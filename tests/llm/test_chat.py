@@ -42,7 +42,8 @@ def test_typed_parts_become_ordered_placeholders(spark):
         {"type": "document", "uri": "c.pdf", "pages": 2},
         {"type": "video", "uri": "d.mp4", "seconds": float("nan")},
     ]
-    answering = [{"type": "text", "text": "<"}, {"text": "|image|>"}, {"type": "image"}, {"text": "ok"}]
+    halves = [{"type": "text", "text": "<"}, {"text": "|image|>"}]
+    answering = [*halves, {"type": "image"}, {"text": "ok"}]
     turns = [(1, 1, "assistant", answering), (1, 0, "user", asking), (1, 2, "user", None)]
     (row,) = format_conversations(with_clashes(frame(spark, PARTS, turns))).collect()
     assert row.text == (
@@ -63,7 +64,7 @@ def test_odd_turns_are_read_back_exactly(scattered):
         None: [(0, "user", "no id")],
         1: [(0, "user", forged), (1, "assistant", forged)],
         2: [(None, "user", "first"), (0, None, None), (1, "assistant", ""), (2, "a\n<|b%41", "x")],
-        3: [(0, "assistant", "a<"), (0, "assistant", "a<"), (0, "assistant", "|b"), (0, "user", "")],
+        3: [*[(0, "assistant", "a<")] * 2, (0, "assistant", "|b"), (0, "user", "")],
         4: [(turn, "assistant", prose(turn, 20)) for turn in range(-9, 90)],
         5: [(0, "assistant", prose(0, 50_000))],
     }

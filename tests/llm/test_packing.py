@@ -33,9 +33,9 @@ def optimum(lengths: list[int], capacity: int, loads: tuple[int, ...] = ()) -> i
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.integers(1, 30).flatmap(lambda c: st.tuples(st.just(c), st.lists(st.integers(1, c), max_size=8))))
-def test_the_bound_lies_between_the_volume_and_the_optimum(case):
-    capacity, lengths = case
+@given(st.integers(1, 30), st.data())
+def test_the_bound_lies_between_the_volume_and_the_optimum(capacity, data):
+    lengths = data.draw(st.lists(st.integers(1, capacity), max_size=8))
     bound = lower_bound(np.bincount(np.array(lengths, int), minlength=capacity + 1))
     assert -(-sum(lengths) // capacity) <= bound <= optimum(lengths, capacity)
 
@@ -68,7 +68,8 @@ def test_every_token_of_odd_rows_is_packed_once(scattered):
         for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
             crc = zlib.crc32(struct.pack(f"<{b - a}I", *ids[a:b]))
             expected.append((doc_id, piece, a, b - a, crc, ids[a:b]))
-    assert tuples(packed, "doc_id", "piece", "start", "length", "ids_crc32", "ids") == in_order(expected)
+    found = tuples(packed, "doc_id", "piece", "start", "length", "ids_crc32", "ids")
+    assert found == in_order(expected)
     loads = sequence_loads(tuples(packed, "sequence_id", "offset", "length"))
     assert max(loads.values()) == 2048
     assert {row.sequence_id: len(row.ids) for row in packed_sequences(packed).collect()} == loads
@@ -92,7 +93,7 @@ def test_exchanges_save_sequences_whatever_the_partitioning(spark, scattered):
 
 def test_only_a_packing_that_meets_its_bound_is_certified(spark):
     def certified(lengths: list[int]) -> set[bool]:
-        items = frame(spark, "item long, length long, lot long", [(*x, 0) for x in enumerate(lengths)])
+        items = frame(spark, "item long, length long", enumerate(lengths)).selectExpr("*", "0 lot")
         return {row.certified for row in pack_items(items, 10, 100, 1).collect()}
 
     assert certified([6, 6, 6]) == {True}

@@ -18,7 +18,8 @@ def source_of(spark, folder, rows, labels, items) -> str:
 
 def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     clean = {n: prose(n, 200) for n in range(30)} | {None: prose(99, 200), 98: prose(98, 9000)}
-    junk = {n: prose(n, 200).upper().replace(" ", "!! ") for n in range(30, 45)} | {45: None, 46: ""}
+    junk = {n: prose(n, 200).upper().replace(" ", "!! ") for n in range(30, 45)}
+    junk |= {45: None, 46: ""}
     copies = {50: clean[1], 51: edited(clean[2], 2, 0)}
     borrower = {60: f"{prose(60, 150)} {prose(3, 60)}"}
     leak = {70: f"{prose(70, 150)} {prose(777, 30)}"}

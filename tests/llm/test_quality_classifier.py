@@ -22,7 +22,8 @@ def junk(seed: int, n_words: int) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, (prose if n % 3 else junk)(n, 20 + n)) for n in range(150)] + [(None, "x"), (200, None)]
+    rows = [(n, (prose if n % 3 else junk)(n, 20 + n)) for n in range(150)]
+    rows += [(None, "x"), (200, None)]
     labels = [(n, int(n % 3 > 0)) for n in range(150)] + [(None, 0), (1, None), (2, 0), (200, 1)]
     return train_quality_model(documents(spark, rows + rows[:5]), frame(spark, LABELS, labels))
 
@@ -36,7 +37,8 @@ def test_marginals_loss_and_gradient_equal_enumeration():
         for start, stop in pairwise(np.unique(bounds)):
             labellings = np.array(list(product([0, 1], repeat=stop - start)))
             agreeing = (np.diff(labellings) == 0).sum(axis=1)
-            odds = np.exp(labellings @ features[start:stop] @ parameters[:2] + parameters[2] * agreeing)
+            own = labellings @ features[start:stop] @ parameters[:2]
+            odds = np.exp(own + parameters[2] * agreeing)
             loss -= np.log(odds[(labellings == good[start:stop]).all(axis=1)][0] / odds.sum())
             marginals.extend(odds @ labellings / odds.sum())
         return loss, np.array(marginals)
@@ -59,12 +61,14 @@ def test_held_out_labels_and_partitioning_do_not_reach_the_model(spark, tiny, tm
     docs, labels = (corpus_table(spark, tiny, name) for name in ("documents", "labels"))
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     source = corpus_source(tmp_path, labels=labels.withColumn("quality", flipped))
-    assert fit_quality_model(spark, docs.repartition(5), source) == fit_quality_model(spark, docs, tiny)
+    other = fit_quality_model(spark, docs.repartition(5), source)
+    assert other == fit_quality_model(spark, docs, tiny)
 
 
 def test_lines_count_by_their_length(spark, model):
     good, bad = prose(500, 200).replace("\n", " "), junk(501, 30).replace("\n", " ")
-    (row,) = score_documents(documents(spark, [(1, f"{good}\n" * 3 + f"\n{bad}" * 3)]), model).collect()
+    mixed = documents(spark, [(1, f"{good}\n" * 3 + f"\n{bad}" * 3)])
+    (row,) = score_documents(mixed, model).collect()
     lengths = [len(good.encode())] * 3 + [len(bad.encode())] * 3
     assert row.line_scores[0] > 0.5 > row.line_scores[-1]
     assert row.score == pytest.approx(np.average(row.line_scores, weights=lengths), abs=1e-6)
@@ -82,4 +86,5 @@ def test_odd_rows(spark, model):
 def test_empty_tables_give_a_model_that_trusts_every_line(spark):
     trusting = train_quality_model(documents(spark, []), frame(spark, LABELS, []))
     assert score_documents(documents(spark, []), trusting).collect() == []
-    assert score_documents(documents(spark, [(1, "a")]), trusting).first().score == pytest.approx(0.88, abs=0.01)
+    (row,) = score_documents(documents(spark, [(1, "a")]), trusting).collect()
+    assert row.score == pytest.approx(0.88, abs=0.01)

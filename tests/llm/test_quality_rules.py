@@ -17,7 +17,8 @@ from tests.support import assert_same, frame, oracle, tuples
 def test_the_sample_corpus_keeps_good_documents_and_loses_junk(spark, small):
     verdicts = quality_verdicts(spark, small)
     assert_same(verdicts.drop("kept", "failed_rules"), oracle(small, "quality_measures"))
-    labelled = verdicts.where("NOT base_failed").join(corpus_table(spark, small, "labels"), "doc_id")
+    labels = corpus_table(spark, small, "labels")
+    labelled = verdicts.where("NOT base_failed").join(labels, "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.95 and kept[0] < 0.3
 
@@ -45,9 +46,11 @@ def test_a_text_is_judged_by_its_source_or_else_its_language(scattered):
     rows += [(100 + n, markup(n), None, None) for n in range(20)]
     probes = [("en", "news"), (None, None), ("en", "rare"), (None, "rare"), ("xx", "rare")]
     rows += [(1000 + n, markup(0), *group) for n, group in enumerate(probes)]
-    docs = with_clashes(frame(scattered, "doc_id long, text string, lang string, source string", rows))
+    columns = "doc_id long, text string, lang string, source string"
+    docs = with_clashes(frame(scattered, columns, rows))
     failed = apply_quality_rules(docs, min_documents=20).where("NOT kept")
-    assert tuples(failed, "doc_id", "failed_rules") == [(n, ["symbols"]) for n in (1000, 1002, 1004)]
+    expected = [(doc_id, ["symbols"]) for doc_id in (1000, 1002, 1004)]
+    assert tuples(failed, "doc_id", "failed_rules") == expected
 
 
 def test_sketches_of_two_halves_merge_into_that_of_the_whole(spark):

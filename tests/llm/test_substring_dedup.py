@@ -45,7 +45,8 @@ def test_the_sample_corpus(spark, small):
 
 
 def test_odd_rows(scattered):
-    rows = ODD_ROWS + [(30, edited(prose(10, 30_000), 900, 0)), (31, "again " * 13), (32, "again " * 12)]
+    long_copy = edited(prose(10, 30_000), 900, 0)
+    rows = ODD_ROWS + [(30, long_copy), (31, "again " * 13), (32, "again " * 12)]
     assert found(find_repeats(documents(scattered, rows))) == brute_force(rows, 13)
 
 

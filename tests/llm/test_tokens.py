@@ -24,7 +24,7 @@ from tests.support import tuples
 
 # Made-up fragments around which the splitting of a text into words is delicate.
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0   　​᠎.,'!<|>-1é日🙂©",
+    *" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u200b\u180e.,'!<|>-1é日🙂©",
     *("  ", "a", "the", "ing", "B", "l", "ll", "re", "ve", "'ll", "'s", "<|endoftext|>", "<|end"),
 ]
 COUNTS = ("doc_id", "prefix_tokens")
@@ -41,7 +41,8 @@ def test_remembered_pieces_give_the_library_ids(texts):
 def test_forgetting_pieces_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_PIECES", 20)
     for seed in range(4):
-        assert ENCODER.encode(pa.array([prose(seed, 80)]))[1].tolist() == library_ids(prose(seed, 80))
+        text = prose(seed, 80)
+        assert ENCODER.encode(pa.array([text]))[1].tolist() == library_ids(text)
 
 
 def test_another_kind_of_tokenizer_is_refused(spark):
@@ -69,8 +70,10 @@ def test_totals_of_odd_rows(spark):
 
 def test_a_longer_prefix_may_fit_a_budget_that_a_shorter_one_breaks(spark):
     counted = prefix_token_counts(documents(spark, [(1, "a government plan"), (2, None)]))
-    asked = [tokens_in_prefix(n) for n in (0, 11, 12, 99)] + [longest_prefix_within(n) for n in (0, 2)]
-    assert tuples(counted.select("doc_id", *asked)) == [(1, 0, 3, 2, 3, 0, 12), (2, 0, 0, 0, 0, 0, 0)]
+    counts = counted.select("doc_id", *map(tokens_in_prefix, (0, 11, 12, 99)))
+    assert tuples(counts) == [(1, 0, 3, 2, 3), (2, 0, 0, 0, 0)]
+    cuts = counted.select("doc_id", *map(longest_prefix_within, (0, 2)))
+    assert tuples(cuts) == [(1, 0, 12), (2, 0, 0)]
 
 
 def test_the_store_returns_every_row_in_id_order(scattered, tmp_path):
@@ -93,8 +96,9 @@ def test_the_store_returns_every_row_in_id_order(scattered, tmp_path):
 def test_the_dictionary_shrinks_short_documents_and_is_checked(spark, tmp_path):
     docs, sizes = documents(spark, [(n, prose(n, 40)) for n in range(1500)]), {}
     for name, sample in ("with", 1000), ("without", 0):
-        write_token_store(docs, str(tmp_path / name), dictionary_bytes=8192, sample_documents=sample)
-        sizes[name] = sum(row.stored_bytes for row in read_token_store(spark, str(tmp_path / name)).collect())
+        folder = str(tmp_path / name)
+        write_token_store(docs, folder, dictionary_bytes=8192, sample_documents=sample)
+        sizes[name] = sum(row.stored_bytes for row in read_token_store(spark, folder).collect())
     assert sizes["with"] < 0.8 * sizes["without"]
 
     shard = min((tmp_path / "with/shards").glob("*.tok"))
