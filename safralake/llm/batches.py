@@ -1,5 +1,7 @@
 """NumPy views of the Arrow batches that Spark hands to a task."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import count, pairwise
@@ -10,6 +12,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 
+BATCH_BYTES = 1 << 20
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,21 +67,52 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds - bounds[0], np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
 
 
+def _gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch["text"].nbytes) >= n_bytes:
+            yield pa.concat_batches(held) if len(held) > 1 else batch
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def bounded_batches(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = 2 << 20
+    batches: Iterable[pa.RecordBatch], n_bytes: int = BATCH_BYTES * 3 // 4
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``max_bytes`` of ``text`` besides its last row."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
-        for start, stop in pairwise(run_bounds(bounds_of(sizes)[:-1] // max_bytes)):
+    """Recut batches to about ``n_bytes`` of ``text``: at most twice that besides the last row."""
+    for batch in _gathered(batches, n_bytes):
+        bounds = bounds_of(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
+        part = bounds[:-1] * (bounds[-1] // n_bytes) // (bounds[-1] + 1)
+        for start, stop in pairwise(run_bounds(part)):
             yield batch.slice(start, stop - start)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; a worker outlives its task, and so would its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def private_groups() -> Iterator[int]:
     """Negative keys that no other task uses, for rows that only pass through a shuffle."""
     return count(-1 - (TaskContext.get().partitionId() << 32), -1)
 
 
+def by_group(groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Elements sorted into their groups, in portions of about 65,000 to keep batches small.
+
+    A portion is the names of some groups, their bounds, and the indices of their elements.
+    """
+    order = np.argsort(groups, kind="stable")
+    bounds = run_bounds(groups[order])
+    for first, stop in pairwise(run_bounds(bounds[:-1] >> 16)):
+        own = bounds[first : stop + 1]
+        yield groups[order[own[:-1]]], own - own[0], order[own[0] : own[-1]]
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], *keys: str
 ) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
@@ -142,6 +177,15 @@ class Words:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         return hashes[self.symbols()]
 
+    @cached_property
+    def _bytes(self) -> bytes:
+        return self.data.tobytes()
+
+    def between(self, first: np.ndarray, last: np.ndarray) -> list[bytes]:
+        """The text from each word ``first`` through the word ``last``."""
+        data, starts, ends = self._bytes, self.starts[first].tolist(), self.ends[last].tolist()
+        return [data[start:end] for start, end in zip(starts, ends)]
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """For every run of ``size`` words in one text: that text, and the run's first word."""
         text, position = expand(np.maximum(self.counts - size + 1, 0))

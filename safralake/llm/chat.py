@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from safralake.llm.batches import bounds_of
 from safralake.llm.corpus import map_batches, whole_text
-from safralake.llm.tokenizing import BATCH_BYTES, Encoder, share_tokenizer
+from safralake.llm.tokenizing import ENCODE_BYTES, Encoder, share_tokenizer
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -224,7 +224,7 @@ def _flatten(
                     break
             segments.append(({"conv_id": conv_id, "position": (stretch, number)}, flattener))
             held += flattener.n_chars
-            if held >= BATCH_BYTES:
+            if held >= ENCODE_BYTES:
                 yield _with_token_counts(encoder, segments)
                 segments, held = [], 0
     yield _with_token_counts(encoder, segments)

@@ -1,12 +1,14 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from safralake.llm.batches import BATCH_BYTES, release_memory
 from safralake.operators.joins import join_lookup
 from safralake.storage import materialize
 
@@ -34,7 +36,7 @@ def salt(*columns: str | Column) -> Column:
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row even if a lambda in ``body`` uses it."""
+    """``body(value)``, with ``value`` computed once per row even if a lambda in it uses that."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
@@ -69,19 +71,27 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def limit_batch_bytes(spark: SparkSession) -> None:
-    """Limit the session's Arrow batches to 4 MB from now on, unless it has a limit of its own.
+    """Limit the session's Arrow batches to 1 MB from now on, unless it has a limit of its own.
 
     Rows here are whole texts, so Spark's default of 64 MB is reached, and both the JVM and the
     Python worker hold a few such batches outside the heap.
     """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, "4m")
+        spark.conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
 
 
 def map_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` over batches of bounded size."""
+    """``mapInArrow`` with small batches both ways, by workers that hand back what they used."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in function(batches):
+            n_rows = len(batch) * BATCH_BYTES // (batch.nbytes + 1) + 1
+            yield from (batch.slice(start, n_rows) for start in range(0, len(batch), n_rows))
+        release_memory()
+
     limit_batch_bytes(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    task.__name__ = getattr(function, "func", function).__name__
+    return df.mapInArrow(task, schema)
 
 
 def with_group_aggregate(
@@ -107,7 +117,7 @@ def with_group_aggregate(
 def filter_by_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A ``left_semi`` or ``left_anti`` join to rows of ``doc_id`` and ``text_hash``.
 
-    The keys are stored and counted. Up to a million are broadcast, which spares the texts a shuffle.
+    The keys are stored and counted. Up to a million are broadcast, sparing the texts a shuffle.
     """
     stored = checkpoint(keys.select(F.struct("doc_id", "text_hash").alias("key")))
     stored = F.broadcast(stored) if stored.count() <= _BROADCAST_KEYS else stored.hint("merge")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from safralake.llm.batches import bounded_batches, bounds_of, expand, lists
 from safralake.llm.corpus import checkpoint, map_batches, whole_text
-from safralake.llm.tokenizing import BATCH_BYTES, Encoder, ids_crc32, share_tokenizer
+from safralake.llm.tokenizing import ENCODE_BYTES, Encoder, ids_crc32, share_tokenizer
 from safralake.operators.ordering import running_totals
 from safralake.storage import new_folder
 
@@ -172,7 +172,7 @@ def _cut_pieces(
     tokenizer: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(tokenizer.value)
-    for batch in bounded_batches(batches, BATCH_BYTES):
+    for batch in bounded_batches(batches, ENCODE_BYTES):
         bounds, ids = encoder.encode_documents(batch["text"], end_id)
         n_tokens = np.diff(bounds)
         n_pieces = -(-n_tokens // capacity)

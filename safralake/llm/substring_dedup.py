@@ -22,6 +22,7 @@ from safralake.llm.batches import (
     Words,
     bounded_batches,
     bounds_of,
+    by_group,
     byte_strings,
     flat,
     lists,
@@ -38,7 +39,6 @@ _PASSAGES = "doc_id long, text_hash long, position int, n_suffixes long, text bi
 _CUT = "text string, n_words long, n_removed long, removed_spans array<struct<start:int,end:int>>"
 _SPAN = ("start", "end")
 _TEXT_BYTES_PER_GROUP = 8 << 20
-_BATCH_BYTES = 4 << 20
 
 
 def find_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 100_000) -> DataFrame:
@@ -125,7 +125,7 @@ def _deal_fingerprints(
 
     Windows that are shared within their own batch are settled, and travel on in a negative group.
     """
-    for batch, own_group in zip(bounded_batches(batches, _BATCH_BYTES), private_groups()):
+    for batch, own_group in zip(bounded_batches(batches), private_groups()):
         words = Words(batch["text"])
         text, starts = words.windows(window)
         (hashes,) = deque(words.prefix_hashes(starts, window), maxlen=1)
@@ -133,18 +133,16 @@ def _deal_fingerprints(
         is_shared, is_chosen = _shared(hashes, doc_ids)
         shared, sent = np.flatnonzero(is_shared), np.flatnonzero(is_chosen | ~is_shared)
         groups = (hashes[sent] >> np.uint64(32)).astype(np.int64) % n_groups
-        order = np.argsort(groups.astype(np.min_scalar_type(n_groups)), kind="stable")
-        entries = np.concatenate([shared, sent[order]])
-        groups = np.concatenate([np.full(len(shared), own_group), groups[order]])
-        bounds, text = run_bounds(groups), text[entries]
-        yield pa.record_batch(
-            {
-                "group": groups[bounds[:-1]],
-                "doc_id": lists(bounds, doc_ids[entries]),
-                "position": lists(bounds, (starts[entries] - words.bounds[text]).astype(np.int32)),
-                "fingerprint": lists(bounds, hashes[entries].astype(np.int32)),
-            }
-        )
+        groups = np.concatenate([np.full(len(shared), own_group), groups])
+        entries = np.concatenate([shared, sent])
+        columns = {
+            "doc_id": doc_ids,
+            "position": (starts - words.bounds[text]).astype(np.int32),
+            "fingerprint": hashes.astype(np.int32),
+        }
+        for names, bounds, members in by_group(groups):
+            own = {name: lists(bounds, cells[entries[members]]) for name, cells in columns.items()}
+            yield pa.record_batch({"group": names} | own)
 
 
 def _match_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,15 +175,13 @@ def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in bounded_batches(batches):
         words = Words(batch["text"])
         text, first, last = _marked_runs(words, batch["marks"], window, 1)
-        data, ends = words.data.tobytes(), words.ends[last].tolist()
-        passages = [data[start:end] for start, end in zip(words.starts[first].tolist(), ends)]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(text),
                 "text_hash": batch["text_hash"].take(text),
                 "position": (first - words.bounds[text]).astype(np.int32),
                 "n_suffixes": last - first - window + 2,
-                "text": pa.array(passages, pa.binary()),
+                "text": pa.array(words.between(first, last), pa.binary()),
             }
         )
 

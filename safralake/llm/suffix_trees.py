@@ -28,6 +28,7 @@ from safralake.llm.batches import (
     Words,
     bounded_batches,
     bounds_of,
+    by_group,
     flat,
     lists,
     private_groups,
@@ -39,7 +40,8 @@ _LEAVES = ("doc_id", "text_hash", "position")
 _DEALT = (
     "group long, doc_id array<long>, text_hash array<long>, position array<int>, labels binary"
 )
-_BATCH_BYTES = 4 << 20
+# Larger batches settle more repeats on the spot, and their labels compress better.
+_DEAL_BYTES = 3_000_000
 _MAX_LONG_PREFIXES = 2_000_000
 
 
@@ -115,7 +117,7 @@ def _count_prefixes(
     depth: int, unit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Counts are rounded to ``unit``, up or down without bias, so rare prefixes cost few rows."""
-    for batch in bounded_batches(batches, _BATCH_BYTES):
+    for batch in bounded_batches(batches):
         words = Words(batch["text"])
         draw = np.random.default_rng(words.text_bounds[:64])
         _, starts = words.windows(depth)
@@ -153,11 +155,6 @@ def repeated_suffixes(passages: DataFrame, depth: int, group_suffixes: int) -> D
     )
 
 
-def _labels(words: Words, starts: np.ndarray, depth: int) -> list[bytes]:
-    data, ends = words.data.tobytes(), words.ends[starts + depth - 1].tolist()
-    return [data[start:end] for start, end in zip(words.starts[starts].tolist(), ends)]
-
-
 def _deal_suffixes(
     plan: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -167,7 +164,7 @@ def _deal_suffixes(
     sent once per batch. Settled suffixes travel on in a row without ``labels``.
     """
     prefixes, compress = PrefixPlan(**plan.value), zstandard.ZstdCompressor().compress
-    for batch, own_group in zip(bounded_batches(batches, _BATCH_BYTES), private_groups()):
+    for batch, own_group in zip(bounded_batches(batches, _DEAL_BYTES), private_groups()):
         words = Words(batch["text"])
         passage, starts = words.windows(depth)
         leaves = {name: batch[name].to_numpy()[passage] for name in _LEAVES}
@@ -175,15 +172,16 @@ def _deal_suffixes(
         is_later = later_leaves(words.symbols(), starts, leaves["doc_id"], depth)
         groups = np.full(len(starts), own_group)
         groups[~is_later] = prefixes.groups(words, starts[~is_later], depth)
-        order = np.argsort(groups, kind="stable")
-        bounds = run_bounds(groups[order])
-        labels = [None] * is_later.sum() + _labels(words, starts[order[is_later.sum() :]], depth)
-        packed = [labels[a] and compress(b" ".join(labels[a:b])) for a, b in pairwise(bounds)]
-        yield pa.record_batch(
-            {"group": groups[order[bounds[:-1]]]}
-            | {name: lists(bounds, values[order]) for name, values in leaves.items()}
-            | {"labels": pa.array(packed, pa.binary())}
-        )
+        for names, bounds, members in by_group(groups):
+            packed = [
+                compress(b" ".join(words.between(own, own + depth - 1))) if name >= 0 else None
+                for name, own in zip(names, np.split(starts[members], bounds[1:-1]))
+            ]
+            yield pa.record_batch(
+                {"group": names}
+                | {name: lists(bounds, values[members]) for name, values in leaves.items()}
+                | {"labels": pa.array(packed, pa.binary())}
+            )
 
 
 class _Group:

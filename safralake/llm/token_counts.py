@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers.models import Model
 
 from safralake.llm.batches import bounded_batches, lists, raw_bytes
 from safralake.llm.corpus import map_batches, whole_text
-from safralake.llm.tokenizing import PieceMemo, load_tokenizer, share_tokenizer
+from safralake.llm.tokenizing import ENCODE_BYTES, PieceMemo, load_tokenizer, share_tokenizer
 
 # Unicode's white space: Python's, less four separator controls.
 _BLANKS = frozenset(filter(str.isspace, map(chr, range(0x3001)))) - set("\x1c\x1d\x1e\x1f")
@@ -70,9 +71,9 @@ def longest_prefix_within(budget: int | Column, counts: str = "prefix_tokens") -
 def _count_batches(
     tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    steps_of = PieceMemo(_PrefixCounter(tokenizer.value).steps)
-    for batch in bounded_batches(batches):
-        bounds, steps = steps_of(batch["text"])
+    counter, memo = _PrefixCounter(tokenizer.value), PieceMemo()
+    for batch in bounded_batches(batches, ENCODE_BYTES):
+        bounds, steps = memo.apply(counter.steps, batch["text"])
         running = np.cumsum(np.insert(steps, 0, 0), dtype=np.int32)
         counts = running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds))
         char_ends = np.flatnonzero(np.roll(raw_bytes(batch["text"])[1] & 0xC0 != 0x80, -1))
@@ -90,7 +91,7 @@ class _PrefixCounter:
 
     def __init__(self, definition: str):
         tokenizer = load_tokenizer(definition)
-        self._model, self._split = tokenizer.model, tokenizer.pre_tokenizer.pre_tokenize_str
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._vocabulary = ahocorasick.Automaton()
         for token in tokenizer.get_vocab(with_added_tokens=False):
             self._vocabulary.add_word(token, token)
@@ -98,7 +99,7 @@ class _PrefixCounter:
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         patterns = map(re.escape, sorted(added, key=len, reverse=True))
         self._added = re.compile("|".join(patterns) or "(?!)")
-        self._can_follow = lru_cache(maxsize=1 << 18)(self._stay_apart)
+        self._can_follow = lru_cache(maxsize=1 << 18)(partial(_stay_apart, tokenizer.model))
 
     def steps(self, pieces: pa.Array, n_plain: int) -> pa.ListArray:
         """For each piece, by how much each of its bytes changes the count."""
@@ -149,6 +150,7 @@ class _PrefixCounter:
                 settled += 1
         return counts[1:]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        encoded = [token.value for token in self._model.tokenize(left + right)]
-        return encoded == ([left, right] if left else [right])
+
+def _stay_apart(model: Model, left: str, right: str) -> bool:
+    encoded = [token.value for token in model.tokenize(left + right)]
+    return encoded == ([left, right] if left else [right])

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from safralake.llm.batches import bounded_batches, bounds_of, lists, run_bounds
 from safralake.llm.corpus import checkpoint, hash_sample, map_batches, whole_text
 from safralake.llm.task_files import claim_folder, create_file, open_file
-from safralake.llm.tokenizing import BATCH_BYTES, Encoder, ids_crc32, share_tokenizer
+from safralake.llm.tokenizing import ENCODE_BYTES, Encoder, ids_crc32, share_tokenizer
 from safralake.operators.ordering import running_totals
 from safralake.storage import qualified_path
 
@@ -115,7 +115,7 @@ def _frames(
         write_checksum=True,
         write_dict_id=False,
     )
-    for batch in bounded_batches(batches, BATCH_BYTES):
+    for batch in bounded_batches(batches, ENCODE_BYTES):
         bounds, ids = encoder.encode_documents(batch["text"], end_id)
         ids = ids.astype(codec.id_type)
         for doc_id, (start, stop) in zip(batch["doc_id"].to_pylist(), pairwise(bounds.tolist())):

@@ -23,7 +23,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from safralake.llm.batches import bounds_of, byte_strings, is_blank, lists, raw_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-BATCH_BYTES = 4 << 20
+# Each batch indexes the remembered pieces anew, so batches are larger than elsewhere.
+ENCODE_BYTES = 2_000_000
 
 _REMEMBERED_PIECES = 500_000
 _PUNCTUATION = ".,"
@@ -96,25 +97,27 @@ def _piece_bounds(text_bounds: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 
 class PieceMemo:
-    """Applies ``compute``, which gives a list of integers per piece, to whole texts.
+    """A bounded memory of the list of integers that belongs to each piece."""
 
-    It is also told how many of the pieces, the first ones, are plain words that need no splitting.
-    """
-
-    def __init__(self, compute: Callable[[pa.Array, int], pa.ListArray]):
-        self._compute = compute
+    def __init__(self):
         self._pieces = pa.array([], pa.large_binary())
         self._values = pa.array([], pa.list_(pa.int32()))
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bounds of each text's integers, and those of all its pieces end to end."""
+    def apply(
+        self, compute: Callable[[pa.Array, int], pa.ListArray], texts: pa.Array
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds of each text's integers, and those of all its pieces end to end.
+
+        ``compute`` gets the new pieces, and how many of them, the first ones, are plain words that
+        need no splitting.
+        """
         text_bounds, data = raw_bytes(texts)
         cuts, known = _piece_bounds(text_bounds, data), len(self._pieces)
         encoded = pa.concat_arrays([self._pieces, byte_strings(cuts, data)]).dictionary_encode()
         new = encoded.dictionary[known:].cast(pa.large_string())
         is_plain = np.asarray(pc.match_substring_regex(new, _PLAIN_WORD))
         order = np.argsort(~is_plain, kind="stable")
-        computed = self._compute(new.take(order), is_plain.sum()).take(np.argsort(order))
+        computed = compute(new.take(order), is_plain.sum()).take(np.argsort(order))
         values = pa.concat_arrays([self._values, computed])
         found = values.take(encoded.indices[known:])
         # Frequent pieces turn up early, so the earliest are the ones worth keeping.
@@ -135,7 +138,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
-        self.encode = PieceMemo(self._encode_pieces)
+        self._memo = PieceMemo()
         vocabulary = self._tokenizer.get_vocab()
         self._unsplit = Tokenizer(self._tokenizer.model)
         self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
@@ -160,6 +163,10 @@ class Encoder:
         bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), raw_bytes(pieces)[0])
         return lists(bounds, ids)
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds of each text's ids, and all ids end to end."""
+        return self._memo.apply(self._encode_pieces, texts)
+
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The bounds and ids of texts, each closed by ``end_id``."""
         bounds, ids = self.encode(texts)
