@@ -18,13 +18,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from safralake.llm.batches import bounded_batches, bounds_of, expand, lists
+from safralake.llm.batches import bounded_batches, bounds_of, expand, lists, raw_bytes
 from safralake.llm.corpus import checkpoint, map_batches, whole_text
 from safralake.llm.tokenizing import ENCODE_BYTES, Encoder, ids_crc32, share_tokenizer
 from safralake.operators.ordering import running_totals
 from safralake.storage import new_folder
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, id_bytes binary"
 _PLACES = (
     "item long, rank long, length long, partition long, sequence_id long, offset long, "
     "is_open boolean"
@@ -51,13 +51,14 @@ def pack_documents(
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "pieces")
     cut = partial(_cut_pieces, share_tokenizer(spark, tokenizer_path), capacity, end_id)
     pieces = map_batches(docs.select(F.col("doc_id").cast("long"), whole_text()), cut, _PIECES)
-    # In Parquet, the steps that need only the lengths do not read the ids.
+    # Ids are stored and shuffled as bytes, and the steps that need only lengths do not read them.
     pieces.withColumn("item", F.monotonically_increasing_id()).write.parquet(folder)
     pieces = spark.read.parquet(folder)
     items = pieces.select("item", "length", F.xxhash64("doc_id", "piece", "ids_crc32").alias("lot"))
     places = pack_items(items, capacity, partition_pieces, exchanges)
+    ids = F.arrow_udf(_unpack_ids, "array<int>")("id_bytes", "length").alias("ids")
     return pieces.join(places, "item").select(
-        "doc_id", "piece", "start", "length", "ids_crc32", *places.columns[1:], "ids"
+        "doc_id", "piece", "start", "length", "ids_crc32", *places.columns[1:], ids
     )
 
 
@@ -172,6 +173,7 @@ def _cut_pieces(
     tokenizer: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(tokenizer.value)
+    id_type = np.min_scalar_type(max(encoder.largest_id, end_id)).newbyteorder("<")
     for batch in bounded_batches(batches, ENCODE_BYTES):
         bounds, ids = encoder.encode_documents(batch["text"], end_id)
         n_tokens = np.diff(bounds)
@@ -179,14 +181,19 @@ def _cut_pieces(
         document, piece = expand(n_pieces)
         end = n_tokens[document] - (n_pieces[document] - 1 - piece) * capacity
         start = np.maximum(end - capacity, 0)
-        cuts = bounds_of(end - start)
+        own_ids = [ids[a:b] for a, b in pairwise(bounds_of(end - start).tolist())]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(document),
                 "piece": piece.astype(np.int32),
                 "start": start,
                 "length": end - start,
-                "ids_crc32": [ids_crc32(ids[a:b]) for a, b in pairwise(cuts.tolist())],
-                "ids": lists(cuts, ids),
+                "ids_crc32": list(map(ids_crc32, own_ids)),
+                "id_bytes": [own.astype(id_type).tobytes() for own in own_ids],
             }
         )
+
+
+def _unpack_ids(id_bytes: pa.Array, lengths: pa.Array) -> pa.Array:
+    data, bounds = raw_bytes(id_bytes)[1], bounds_of(lengths.to_numpy())
+    return lists(bounds, data.view(f"<u{len(data) // bounds[-1]}").astype(np.int32))
