@@ -12,7 +12,7 @@ import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, chain, groupby
@@ -22,7 +22,7 @@ from urllib.parse import quote, unquote
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -38,6 +38,7 @@ _SEGMENTS = pa.schema(
     {
         "conv_id": _NUMBER,
         "position": pa.struct({"stretch": _NUMBER, "segment": _NUMBER}),
+        "is_whole": pa.bool_(),
         "text": _TEXT,
         "loss_spans": pa.list_(pa.struct({"start": _NUMBER, "end": _NUMBER})),
         "attachments": pa.list_(
@@ -58,6 +59,9 @@ _SUMMARIES = pa.schema(
         "n_tokens": _NUMBER,
     }
 )
+_PENDING = pa.schema(
+    {"conv_id": _NUMBER, "summary": pa.struct(_SUMMARIES), "segment": pa.struct(_SEGMENTS)}
+)
 
 
 @dataclass(frozen=True)
@@ -184,9 +188,9 @@ def format_conversations(
     point ranges of the text that ``loss_roles`` wrote), ``attachments`` in the order of their
     placeholders, and ``n_tokens`` with attachments expanded and one token per turn marker.
 
-    An ordinary conversation is one segment. A huge one is cut between turns, at every
-    ``stretch_turns`` turn numbers and after ``segment_chars`` characters, so that it spreads over
-    tasks; its segments' texts, in the order of ``position``, are the whole.
+    An ordinary conversation is one segment, which ``is_whole``. A huge one is cut between turns, at
+    every ``stretch_turns`` turn numbers and after ``segment_chars`` characters, so that it spreads
+    over tasks; its segments' texts, in the order of ``position``, are the whole.
 
     Every row is a turn, also a repeated one. Null turn numbers come first, and ties are ordered by
     role and content. Null roles, texts and parts are empty, and rows without ``conv_id`` form one
@@ -194,11 +198,16 @@ def format_conversations(
     """
     tokenizer = share_tokenizer(turns.sparkSession, tokenizer_path)
     stretch = F.expr(f"turn DIV {stretch_turns} AS stretch")
+    key = F.struct(F.col("conv_id").cast("long").alias("conv_id"), stretch).alias("key")
+    is_alone = F.count("*").over(Window.partitionBy("key.conv_id")) == 1
+    stretches = turns.select(key).distinct().withColumn("is_alone", is_alone)
     new_flattener = partial(_Flattener, expansion, loss_roles)
     flatten = partial(_flatten, tokenizer, new_flattener, segment_chars)
     return (
-        turns.select(F.col("conv_id").cast("long"), stretch, "turn", "role", "parts")
-        .repartition("conv_id", "stretch")
+        turns.select(key, "turn", "role", "parts")
+        .repartition("key")
+        .join(stretches, "key", "left")
+        .select("key.*", "is_alone", "turn", "role", "parts")
         .sortWithinPartitions("conv_id", "turn", "role", "parts")
         .transform(map_batches, flatten, from_arrow_schema(_SEGMENTS))
     )
@@ -222,7 +231,9 @@ def _flatten(
                 flattener.visit_turn(turn["role"], turn["parts"])
                 if flattener.n_chars >= segment_chars:
                     break
-            segments.append(({"conv_id": conv_id, "position": (stretch, number)}, flattener))
+            is_whole = first["is_alone"] and number == 0 and flattener.n_chars < segment_chars
+            place = {"conv_id": conv_id, "position": (stretch, number), "is_whole": is_whole}
+            segments.append((place, flattener))
             held += flattener.n_chars
             if held >= ENCODE_BYTES:
                 yield _with_token_counts(encoder, segments)
@@ -242,23 +253,38 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Parse formatted segments back and digest each conversation, to compare it with its source.
 
     ``turns_sha256`` covers role, newline, content and newline of each turn, and ``loss_sha256``
-    and ``loss_chars`` the unescaped text under the loss mask. A digest is sequential, so each
-    conversation streams through one task, a segment at a time.
+    and ``loss_chars`` the unescaped text under the loss mask. A whole conversation is digested
+    where it is. A digest is sequential, so one that was cut streams through a task in segments.
     """
     return (
-        formatted.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "position")
-        .transform(map_batches, _audit, from_arrow_schema(_SUMMARIES))
+        map_batches(formatted, _audit_whole, from_arrow_schema(_PENDING))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "segment.position")
+        .transform(map_batches, _audit_rest, from_arrow_schema(_SUMMARIES))
     )
 
 
-def _audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    conversations = groupby(_rows(batches), itemgetter("conv_id"))
-    for some in batched((_summary(*conversation) for conversation in conversations), 10_000):
+def _audit_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def advance(row: dict) -> dict:
+        done = {"summary": _summary(row["conv_id"], [row])} if row["is_whole"] else {"segment": row}
+        return {"conv_id": row["conv_id"], **done}
+
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist(list(map(advance, batch.to_pylist())), _PENDING)
+
+
+def _audit_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summaries() -> Iterator[dict]:
+        for conv_id, rows in groupby(_rows(batches), itemgetter("conv_id")):
+            first = next(rows)
+            segments = map(itemgetter("segment"), chain([first], rows))
+            yield first["summary"] or _summary(conv_id, segments)
+
+    for some in batched(summaries(), 10_000):
         yield pa.RecordBatch.from_pylist(list(some), _SUMMARIES)
 
 
-def _summary(conv_id: int | None, segments: Iterator[dict]) -> dict:
+def _summary(conv_id: int | None, segments: Iterable[dict]) -> dict:
     turns, loss, totals = hashlib.sha256(), hashlib.sha256(), Counter()
     for segment in segments:
         text, parsed = segment["text"], parse_turns(segment["text"])
