@@ -50,12 +50,13 @@ def weighted_medians(
 ) -> DataFrame:
     """Exact medians of ``values``, and further ``aggregates``, for the groups of a stored frame.
 
-    A row counts ``weight`` times, and a group without any value has a null median.
+    A row counts ``weight`` times, once at least. A group without any value has a null median.
     """
     cells, by_measure = df.unpivot([*keys, weight], [*values], "_name", "_cell"), [*keys, "_name"]
     distribution = value_distribution(cells, by_measure, "_cell", weight=weight)
-    medians = _read_quantiles(distribution, by_measure, "_cell", {"_median": 0.5})
-    side_by_side = pivot_mean(medians, keys, "_name", {name: name for name in values}, "_median")
+    # One value covers the middle of a group, or two meet there.
+    middle = distribution.where("rows_total BETWEEN 2 * rows_before AND 2 * (rows_before + rows)")
+    side_by_side = pivot_mean(middle, keys, "_name", {name: name for name in values}, "_cell")
     groups = df.groupBy(*keys).agg(*aggregates) if aggregates else df.select(*keys).distinct()
     joined = join_lookup(groups, side_by_side, keys, "left")
     return joined.select(*keys, *values, *groups.columns[len(keys) :])
