@@ -46,12 +46,22 @@ class UpsertTable:
 
     def read(self, scope: DataFrame | None = None) -> DataFrame:
         """All stored rows, or only the partitions that the rows of ``scope`` fall in."""
+        return self.read_folders([""] if scope is None else self.folders_of(scope))
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows of these partitions; one that is absent has none."""
         self._finish_merges()
-        return self._scan([""] if scope is None else self._stored(self._folders(scope)))
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        stored = [path for path in paths if exists(self.spark, path)]
+        return self.spark.read.schema(self.schema).parquet(*stored, recursiveFileLookup=True)
+
+    def folders_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that these rows fall in."""
+        return [folder for (folder,) in rows.selectExpr(self.folder_of_row).distinct().collect()]
 
     def merge(self, scope: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that the rows of ``scope`` fall in; see :meth:`replace`."""
-        self.replace(self._folders(scope), combine)
+        self.replace(self.folders_of(scope), combine)
 
     def replace(self, folders: list[str], combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace these partitions by ``combine(their rows)``, which must all fall in them again.
@@ -64,7 +74,7 @@ class UpsertTable:
         if not folders:
             return
         rules = [f"{rule} AS {name}" for name, rule in self.partitions.items()]
-        rows = combine(self._scan(self._stored(folders))).selectExpr(*self.schema.names, *rules)
+        rows = combine(self.read_folders(folders)).selectExpr(*self.schema.names, *rules)
         merge = f"{self.path}/_merges/{uuid.uuid4().hex}"
         writer = rows.hint("rebalance", *self.partitions).write
         writer.parquet(f"{merge}/new", partitionBy=list(self.partitions))
@@ -90,16 +100,6 @@ class UpsertTable:
         if has_rows:
             rename(self.spark, new, current)
 
-    def _folders(self, rows: DataFrame) -> list[str]:
-        return [folder for (folder,) in rows.selectExpr(self.folder_of_row).distinct().collect()]
-
-    def _stored(self, folders: list[str]) -> list[str]:
-        return [folder for folder in folders if exists(self.spark, f"{self.path}/{folder}")]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-
 
 def station_bucket(buckets: int) -> str:
     """A partition rule that keeps each station's rows in one of so many folders."""
