@@ -16,9 +16,7 @@ SMALL_DATA_SETTINGS = {
     ),
     "spark.buffer.pageSize": "1m",
     "spark.sql.shuffle.partitions": "8",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
 }
 
