@@ -29,6 +29,7 @@ from safralake.llm.batches import (
     bounded_batches,
     bounds_of,
     by_group,
+    byte_strings,
     flat,
     lists,
     private_groups,
@@ -174,7 +175,7 @@ def _deal_suffixes(
         groups[~is_later] = prefixes.groups(words, starts[~is_later], depth)
         for names, bounds, members in by_group(groups):
             packed = [
-                compress(b" ".join(words.between(own, own + depth - 1))) if name >= 0 else None
+                compress(_pack_labels(words.between(own, own + depth - 1))) if name >= 0 else None
                 for name, own in zip(names, np.split(starts[members], bounds[1:-1]))
             ]
             yield pa.record_batch(
@@ -184,6 +185,15 @@ def _deal_suffixes(
             )
 
 
+def _pack_labels(labels: list[bytes]) -> bytes:
+    return b"".join([np.fromiter(map(len, labels), "<u4", len(labels)).tobytes(), *labels])
+
+
+def _unpack_labels(packed: bytes, n_labels: int) -> pa.LargeBinaryArray:
+    lengths = np.frombuffer(packed, "<u4", n_labels)
+    return byte_strings(bounds_of(lengths), np.frombuffer(packed, np.uint8, offset=lengths.nbytes))
+
+
 class _Group:
     """The suffixes of one group that have arrived and are not yet known to be repeats."""
 
@@ -191,22 +201,27 @@ class _Group:
         self._depth, self._labels, self._leaves = depth, [], []
         self.n_new = 0
 
-    def add(self, leaves: dict[str, np.ndarray], labels: bytes) -> None:
+    def add(self, leaves: dict[str, np.ndarray], labels: pa.LargeBinaryArray) -> None:
         self._leaves.append(leaves)
         self._labels.append(labels)
         self.n_new += len(leaves["position"])
 
     def settle(self, more_to_come: bool) -> pa.RecordBatch:
+        """Suffixes with equal labels take one path, so only the least id of each walks it."""
         leaves = {name: np.concatenate([some[name] for some in self._leaves]) for name in _LEAVES}
-        labels = pa.array(self._labels, pa.large_binary()).view(pa.large_string())
+        labels = pa.concat_arrays(self._labels).dictionary_encode()
         self._labels, self._leaves = [], []
-        words = pc.ascii_split_whitespace(labels).flatten().view(pa.large_binary())
-        symbols = words.dictionary_encode().indices.to_numpy()
+        paths, path = labels.dictionary, labels.indices.to_numpy()
+        least_id = np.full(len(paths), np.iinfo(np.int64).max)
+        np.minimum.at(least_id, path, leaves["doc_id"])
+        words = pc.ascii_split_whitespace(paths.view(pa.large_string())).flatten()
+        symbols = words.view(pa.large_binary()).dictionary_encode().indices.to_numpy()
         starts = np.arange(0, len(symbols), self._depth)
-        is_later = later_leaves(symbols, starts, leaves["doc_id"], self._depth)
+        is_later = later_leaves(symbols, starts, least_id, self._depth)[path]
+        is_later |= leaves["doc_id"] > least_id[path]
         if more_to_come:
-            labels = b" ".join(words.filter(np.repeat(~is_later, self._depth)).to_pylist())
-            self.add({name: values[~is_later] for name, values in leaves.items()}, labels)
+            unsettled = {name: values[~is_later] for name, values in leaves.items()}
+            self.add(unsettled, paths.take(path[~is_later]))
         self.n_new = 0
         return pa.record_batch({name: values[is_later] for name, values in leaves.items()})
 
@@ -232,6 +247,6 @@ def _grow_subtrees(
                 continue
             if group.n_new >= max_suffixes:
                 yield group.settle(more_to_come=True)
-            group.add(leaves, inflate(labels))
+            group.add(leaves, _unpack_labels(inflate(labels), len(leaves["position"])))
         if group.n_new:
             yield group.settle(more_to_come=False)
