@@ -1,8 +1,9 @@
 """Operators that turn a text corpus into training data for language models.
 
-Filtering: ``quality_rules``, ``quality_classifier``, ``decontamination``. Deduplication:
-``minhash``, ``substring_dedup``. Tokens: ``token_counts``, ``packing``, ``token_store``. Formats:
-``warc``, ``chat``. ``queries`` applies them to the tables of a source folder.
+Filtering: ``quality_rules``, ``quality_classifier``, ``decontamination``, ``secret_scan``.
+Deduplication: ``minhash``, ``substring_dedup``. Tokens: ``token_counts``, ``packing``,
+``token_store``. Formats: ``warc``, ``chat``. Auditing: ``lexical_search``, ``manifest``.
+``queries`` applies them to the tables of a source folder.
 
 Unless it says otherwise, an operator reads only ``doc_id`` and ``text``, so other columns may have
 any name. A null text is empty, and an empty table gives an empty result with the usual columns.

@@ -171,6 +171,10 @@ class Words:
         """A small number per word, equal exactly for the equal words of this batch."""
         return self._encoded.indices.to_numpy()
 
+    def vocabulary(self) -> pa.LargeBinaryArray:
+        """The word that each of the :meth:`symbols` stands for."""
+        return self._encoded.dictionary
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash per word, which is the same in every batch."""
         distinct = self._encoded.dictionary.to_numpy(zero_copy_only=False)

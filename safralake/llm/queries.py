@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from safralake.llm.corpus import WORD
 from safralake.llm.decontamination import find_contamination
+from safralake.llm.lexical_search import search, write_search_index
 from safralake.llm.line_crf import LineCrf
 from safralake.llm.minhash import MinHash, near_duplicate_groups
 from safralake.llm.packing import pack_documents
 from safralake.llm.quality_classifier import MIN_SCORE, score_documents, train_quality_model
 from safralake.llm.quality_rules import apply_quality_rules
+from safralake.llm.secret_scan import PATTERNS, find_secrets
 from safralake.llm.substring_dedup import find_repeats
 from safralake.llm.token_counts import longest_prefix_within, prefix_token_counts, total_tokens
 from safralake.llm.token_store import read_token_store, write_token_store
@@ -110,3 +112,27 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     return find_repeats(corpus_table(spark, source, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
     )
+
+
+def benchmark_neighbours(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Index all documents, and list the ten that best match each benchmark item."""
+    index = write_search_index(corpus_table(spark, source, "documents"), output)
+    return search(index, corpus_table(spark, source, "benchmark"))
+
+
+def secret_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of the patterns' spans, and a list of all."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    return find_secrets(corpus_table(spark, source, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
