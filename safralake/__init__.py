@@ -4,4 +4,4 @@
 ``sources`` readers and writers, ``plans`` the batch jobs and ``streaming`` the incremental ones.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -64,6 +64,6 @@ def lookup(key: ColumnOrName, table: Mapping, keep_unmapped: bool = False) -> Co
     return F.coalesce(found, key) if keep_unmapped else found
 
 
-def each_year(years: range) -> Column:
-    """Generator: one row for each year of the range, as ``ano``."""
-    return F.explode(F.sequence(F.lit(years[0]), F.lit(years[-1]))).alias("ano")
+def each_year(years: Iterable[int]) -> Column:
+    """Generator: one row for each of the years, as ``ano``."""
+    return F.explode(constant_array(years)).alias("ano")

@@ -31,6 +31,11 @@ def strip_bom(text: ColumnOrName) -> Column:
     return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def decoded(raw: Column, encoding: Column) -> Column:
+    """Bytes as text in their ``encoding``, which is ``utf-8`` or ``latin-1``."""
+    return F.when(encoding == "utf-8", raw.cast("string")).otherwise(F.decode(raw, "ISO-8859-1"))
+
+
 def extract(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     """One group of a regular expression; null, not empty text, if the pattern does not match."""
     return empty_to_null(F.regexp_extract(text, pattern, group))

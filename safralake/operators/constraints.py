@@ -52,6 +52,11 @@ class Table:
         """The column names in order."""
         return [field.name for field in self.fields]
 
+    @property
+    def definitions(self) -> list[str]:
+        """The columns as ``CREATE TABLE`` lists them."""
+        return [f"{field.name} {field.sql_type}" for field in self.fields]
+
     @property
     def schema(self) -> T.StructType:
         """The columns as a Spark schema."""

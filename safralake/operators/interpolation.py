@@ -11,7 +11,7 @@ from safralake.functions.geometry import KM_PER_DEGREE, distance_km
 from safralake.operators.ordering import top_k_per_group
 from safralake.operators.reshape import evaluate_once
 from safralake.operators.spatial import CELL, GRID_LEVELS, in_grid_cells, join_boxes, located
-from safralake.storage import materialize
+from safralake.storage import materialize_with_values
 
 # No two points of a grid cell lie further apart than this many km per degree of its side.
 _CELL_DIAGONAL_KM = 1.42 * KM_PER_DEGREE
@@ -48,9 +48,10 @@ class Interpolator:
         # Of many stations on one spot with the same sensors, only the first few can be chosen.
         spot = [*layers, "longitude", "latitude", "sensors"]
         eligible = top_k_per_group(equipped.where("sensors > 0"), spot, ["station"], enough)
-        self._stations = materialize(eligible.select("station", *spot, *variables))
+        eligible = eligible.select("station", *spot, *variables)
+        self._stations, sensor_sets = materialize_with_values(eligible, F.col("sensors"))
         self._dense_levels = _levels_up_to(weighting.radius_km / _CELL_DIAGONAL_KM)
-        self._sensor_sets = sorted(self._stations.agg(F.collect_set("sensors")).first()[0]) or [0]
+        self._sensor_sets = sensor_sets or [0]
         self._dense_cells = (
             in_grid_cells(self._stations, self._dense_levels)
             .groupBy(*layers, *CELL, "sensors")

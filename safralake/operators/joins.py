@@ -1,7 +1,7 @@
 """Joins and set comparisons on keys and names.
 
-None of them forces a broadcast: Spark chooses one from measured sizes and otherwise shuffles,
-splitting a hot key across tasks.
+Only a filter of fixed size is broadcast by force. Otherwise Spark chooses a broadcast from measured
+sizes or shuffles, splitting a hot key across tasks.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,9 @@ from safralake.functions.columns import all_of
 from safralake.functions.text import slug
 from safralake.operators.reshape import evaluate_once, union_tagged
 
+# Four million keys fill so few of these words' bits that nine in ten other rows are still dropped.
+_FILTER_WORDS = 1 << 19
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -29,6 +32,21 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and a few others, without shuffling any of them.
+
+    Use it before a join in which few of many wide rows take part. The wanted keys set three bits
+    each in a blocked Bloom filter (Putze, Sanders and Singler, 2007), which has at most 2**19 rows
+    of two numbers, however many keys there are.
+    """
+    digest = f"xxhash64(`{key}`)"
+    word = f"int(shiftright({digest}, 18) & {_FILTER_WORDS - 1})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
+    by_word = wanted.groupBy(F.expr(f"{word} AS _word"))
+    words = F.broadcast(by_word.agg(F.expr(f"bit_or({bits}) AS _bits")))
+    return rows.join(words, F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def align_series(frames: Sequence[DataFrame], time: str) -> DataFrame:
     """Several series side by side, for the points in time at which all of them have a value."""
     return reduce(lambda left, right: left.join(right, time), frames).dropna()

@@ -155,7 +155,8 @@ def check_expectations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 def require_none(offenders: DataFrame, problem: str) -> None:
     """Raise, with a few examples, if there is any offending row."""
-    examples = offenders.take(3)
+    # Usually there is none. A sorted limit learns that in one pass, a plain one in ever wider ones.
+    examples = offenders.orderBy(offenders.columns[0]).take(3)
     if examples:
         raise DataQualityError(f"{problem}, for example {[row.asDict() for row in examples]}")
 

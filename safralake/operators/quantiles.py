@@ -6,15 +6,15 @@ operators read the quantiles off a distributed table of value counts instead.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from safralake.functions.columns import sum_or_zero
 from safralake.operators.joins import join_lookup
 from safralake.operators.ordering import value_distribution
-from safralake.operators.reshape import pivot_mean
 
 PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
+_BINS_PER_POINT = 10_000
 
 
 def _quantile(value: str, probability: float) -> Column:
@@ -48,18 +48,25 @@ def weighted_medians(
     weight: str,
     aggregates: Sequence[Column] = (),
 ) -> DataFrame:
-    """Exact medians of ``values``, and further ``aggregates``, for the groups of a stored frame.
+    """Exact medians of ``values``, and further ``aggregates``, in one shuffle by ``keys``.
 
-    A row counts ``weight`` times, once at least. A group without any value has a null median.
+    A row counts ``weight`` times, once at least. A group without any value has a null median. Each
+    group is sorted within its own partition, so reduce repeated values to one weighted row first.
     """
-    cells, by_measure = df.unpivot([*keys, weight], [*values], "_name", "_cell"), [*keys, "_name"]
-    distribution = value_distribution(cells, by_measure, "_cell", weight=weight)
-    # One value covers the middle of a group, or two meet there.
-    middle = distribution.where("rows_total BETWEEN 2 * rows_before AND 2 * (rows_before + rows)")
-    side_by_side = pivot_mean(middle, keys, "_name", {name: name for name in values}, "_cell")
-    groups = df.groupBy(*keys).agg(*aggregates) if aggregates else df.select(*keys).distinct()
-    joined = join_lookup(groups, side_by_side, keys, "left")
-    return joined.select(*keys, *values, *groups.columns[len(keys) :])
+
+    def if_in_the_middle(name: str) -> Column:
+        """One row covers the middle of a group, or two meet there."""
+        own = F.when(F.isnotnull(name), F.col(weight))
+        in_order = Window.partitionBy(*keys).orderBy(name)
+        through, total = (
+            F.sum(own).over(in_order.rowsBetween(Window.unboundedPreceding, end))
+            for end in (Window.currentRow, Window.unboundedFollowing)
+        )
+        return F.when(total.between(2 * (through - own), 2 * through), F.col(name))
+
+    marked = df.withColumns({f"_middle_{name}": if_in_the_middle(name) for name in values})
+    medians = [F.avg(f"_middle_{name}").alias(name) for name in values]
+    return marked.groupBy(*keys).agg(*medians, *aggregates)
 
 
 def describe(
@@ -109,16 +116,43 @@ def box_plots(
     )
 
 
+def _read_terciles(distribution: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    cuts = [
+        F.min(F.when(F.expr(f"3 * rows_before >= {thirds} * rows_total"), F.col(value))).alias(name)
+        for thirds, name in ((1, "middle_from"), (2, "upper_from"))
+    ]
+    return distribution.groupBy(*keys).agg(*cuts)
+
+
 def tercile_cuts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, ``middle_from`` and ``upper_from``: the least values of the upper two thirds.
 
     A value belongs to a third by the number of strictly lower values, so ties are never split.
     """
-    cuts = [
-        F.min(F.when(F.expr(f"3 * rows_before >= {thirds} * rows_total"), F.col(value))).alias(name)
-        for thirds, name in ((1, "middle_from"), (2, "upper_from"))
-    ]
-    return value_distribution(df, keys, value).groupBy(*keys).agg(*cuts)
+    return _read_terciles(value_distribution(df, keys, value), keys, value)
+
+
+def score_tercile_cuts(df: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
+    """:func:`tercile_cuts` of the distinct values of a score from 0 to 100, for a few groups.
+
+    The known range spares the sort: a histogram finds the two bins per group in which a third
+    ends, and only their values are put in order.
+    """
+    scores = df.select(*keys, score).dropna().distinct()
+    binned = scores.withColumn("_bin", F.floor(F.col(score) * _BINS_PER_POINT))
+    group = Window.partitionBy(*keys)
+    ends = [f"({n} * rows_total + 2) DIV 3 - _before BETWEEN 0 AND count - 1" for n in (1, 2)]
+    edge_bins = (
+        binned.groupBy(*keys, "_bin")
+        .count()
+        .withColumn("_before", F.sum("count").over(group.orderBy("_bin")) - F.col("count"))
+        .withColumn("rows_total", F.sum("count").over(group))
+        .where(" OR ".join(ends))
+    )
+    place = F.row_number().over(Window.partitionBy(*keys, "_bin").orderBy(score))
+    edges = binned.join(F.broadcast(edge_bins), [*keys, "_bin"]).repartition(*keys)
+    distribution = edges.withColumn("rows_before", F.col("_before") + place - 1)
+    return _read_terciles(distribution, keys, score)
 
 
 def tercile_label(value: str, labels: Sequence[str]) -> Column:

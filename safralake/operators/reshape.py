@@ -138,6 +138,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """A full join of any number of frames that have one row per key, in a single shuffle."""
+    stacked = union_all(frames)
+    cells = [F.max(name).alias(name) for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*cells)
+
+
 def union_tagged(frames: Mapping[object, DataFrame], tag: str) -> DataFrame:
     """Stack frames by column name, with each frame's key as a first column named ``tag``."""
     return union_all(df.select(F.lit(key).alias(tag), "*") for key, df in frames.items())

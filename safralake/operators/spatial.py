@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from safralake.functions.columns import constant_array
 from safralake.functions.geometry import bounding_box, polygon_holds, vertices
-from safralake.operators.joins import join_lookup
+from safralake.operators.joins import join_lookup, likely_matches
 from safralake.operators.quality import row_fingerprint
 from safralake.operators.reshape import evaluate_once
-from safralake.storage import materialize
+from safralake.storage import materialize, materialize_with_values
 
 # The grid at level n has square cells of 2**n degrees: from about 400 m to the whole globe.
 GRID_LEVELS = range(-8, 10)
@@ -53,8 +53,7 @@ def join_boxes(
         return F.expr(f"explode(sequence({_cell_index(low)}, {_cell_index(high)}))")
 
     level = F.expr(f"int(least(ceil(log2({size})), {levels[-1]}))")
-    boxes = materialize(boxes.withColumn("_level", level))
-    used_levels = sorted(boxes.agg(F.collect_set("_level")).first()[0])
+    boxes, used_levels = materialize_with_values(boxes.withColumn("_level", level), F.col("_level"))
     in_columns = boxes.withColumn("_column", cells_between("box.west", "box.east"))
     return (
         in_columns.withColumn("_row", cells_between("box.south", "box.north"))
@@ -65,29 +64,40 @@ def join_boxes(
     )
 
 
-def join_within(points: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Add the other columns of each outline whose geometry holds the point strictly inside.
+def points_within(points: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each point with the other columns of an outline, once for every polygon that holds it.
 
-    A point in an overlap gives one row per outline. A point on a border, in a hole, outside or
-    without coordinates keeps one row with nulls. Each distinct position is tested only once.
-    Only ids and bounding boxes enter the grid; rings are fetched for the points in their box.
-    Both sides are read twice, so pass stored frames if they are costly.
+    Only keys and bounding boxes enter the grid, and rings whose box holds no point are dropped
+    where they are scanned. Both sides are read twice, so pass stored frames if they are costly.
     """
-    position = ["longitude", "latitude"]
     labels = [name for name in outlines.columns if name != "geometry"]
+    # The key need not be unique, since every polygon under it is tested: three vertices will do.
+    key = F.xxhash64(*labels, F.slice(F.get("polygon", 0), 1, 3))
     polygons = outlines.select(*labels, F.explode("geometry").alias("polygon"))
-    polygons = polygons.withColumn("_polygon_id", F.struct(*row_fingerprint(polygons.columns)))
+    polygons = polygons.withColumn("_key", key)
     edges = bounding_box(F.get("polygon", 0))
     box = F.struct(*(degrees.alias(edge) for edge, degrees in edges.items()))
-    boxes = polygons.select("_polygon_id", box.alias("box")).distinct()
-    matches = (
-        join_boxes(located(points).select(*position).distinct(), boxes)
-        .join(polygons.dropDuplicates(["_polygon_id"]), "_polygon_id")
-        .transform(evaluate_once, "inside", polygon_holds("polygon", *map(F.col, position)))
-        .where("inside")
-        .select(*position, *labels)
-        .distinct()
+    candidates = join_boxes(located(points), polygons.select("_key", box.alias("box")).distinct())
+    rings = (
+        likely_matches(polygons, candidates, "_key")
+        .groupBy("_key")
+        .agg(F.collect_set(F.struct(*labels, "polygon")).alias("_distinct"))
+        .select("_key", F.inline("_distinct"))
     )
+    inside = polygon_holds("polygon", F.col("longitude"), F.col("latitude"))
+    tested = evaluate_once(candidates.join(rings, "_key"), "_inside", inside)
+    return tested.where("_inside").select(*points.columns, *labels)
+
+
+def join_within(points: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Add the other columns of each outline whose geometry holds the point strictly inside.
+
+    A point in an overlap gives one row per outline. A point on a border, in a hole, outside or
+    without coordinates keeps one row with nulls. Each distinct position is tested only once, by
+    :func:`points_within`.
+    """
+    position = ["longitude", "latitude"]
+    matches = points_within(points.select(*position).distinct(), outlines).distinct()
     return join_lookup(points, matches, position, "left")
 
 

@@ -39,8 +39,8 @@ def soy_layer_trace(spark: SparkSession, source: str) -> DataFrame:
     built and stored as in ``star_build``, and the loaded layer is read from those tables.
     """
     folder = new_folder(spark, "soy_layer_trace")
-    stored = store_facts(spark, source, folder, [FATO_SOJA, FATO_EMISSAO_SOJA])
-    cells, clean = stored("layers/crop_cells"), stored("layers/soy_emissions")
+    edition = store_facts(spark, source, folder, [FATO_SOJA, FATO_EMISSAO_SOJA])
+    cells, clean = edition.stored_layer("crop_cells"), edition.stored_layer("soy_emissions")
     full = full_slice(read_input(spark, source, "emission_inventory"))
 
     def counted_once(rows: DataFrame) -> DataFrame:
@@ -50,15 +50,15 @@ def soy_layer_trace(spark: SparkSession, source: str) -> DataFrame:
     production = _stacked(
         (crop_report_cells(spark, source).where(f"{soy} AND variavel = '{tonnes}'"), "valor"),
         (tidy_crops(cells).where(soy), tonnes),
-        (build_crop_fact(cells, stored("layers/soil")), tonnes),
-        (stored("star/fato_soja"), tonnes),
+        (build_crop_fact(cells, edition.stored_layer("soil")), tonnes),
+        (edition.stored(FATO_SOJA), tonnes),
     )
-    modelled = build_emission_fact(clean, stored("layers/municipalities"))
+    modelled = build_emission_fact(clean, edition.stored_layer("municipalities"))
     emissions = _stacked(
         (yearly_tonnes(counted_once(full), [], STUDY_YEARS), "tonnes"),
         (unpivot_years(counted_once(clean), [], SLICE_YEARS, "tonnes"), "tonnes"),
         (modelled.where(COUNTED_ONCE), "emissao_t"),
-        (stored("star/fato_emissao_soja").where(COUNTED_ONCE), "emissao_t"),
+        (edition.stored(FATO_EMISSAO_SOJA).where(COUNTED_ONCE), "emissao_t"),
     )
     series = ["measure", "ano"]
     return (

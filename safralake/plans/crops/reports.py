@@ -73,14 +73,19 @@ def line_cells(lines: DataFrame) -> DataFrame:
     return _one_row_per_cell(lines, "valor", parse_number("cell"))
 
 
+def report_cells(report: DataFrame) -> DataFrame:
+    """One row per cell of the data lines, with its trimmed ``valor_texto`` and its ``valor``."""
+    cells = line_cells(data_lines(report))
+    return cells.withColumn("cell", trim("cell")).withColumnRenamed("cell", "valor_texto")
+
+
 @job
 def crop_report_cells(spark: SparkSession, source: str) -> DataFrame:
     """Every cell of the crop reports with its place, measure, text and value.
 
     This is the trail from any figure in the crop tables back to a line of a file.
     """
-    cells = line_cells(data_lines(read_input(spark, source, "crop_report")))
-    return cells.withColumn("cell", trim("cell")).withColumnRenamed("cell", "valor_texto")
+    return report_cells(read_input(spark, source, "crop_report"))
 
 
 @job

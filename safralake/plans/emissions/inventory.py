@@ -75,6 +75,20 @@ def inventory_category_counts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def long_inventory(inventory: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per inventory row and year, with ``emissao_t`` and the cell's ``status``."""
+    labels = ["fonte", *INVENTORY_IDENTIFIERS, *keep]
+    status = (
+        F.when(F.isnotnull("tonnes"), "number")
+        .when(F.col("cell") == NOT_CAPTURED, "marker")
+        .when(has_text("cell"), "invalid")
+        .otherwise("blank")
+    )
+    return yearly_tonnes(inventory, labels, INVENTORY_YEARS).select(
+        *labels, "ano", F.col("tonnes").alias("emissao_t"), status.alias("status")
+    )
+
+
 @job
 def emission_long_store(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the wide inventories once as a long table, and summarise what was stored.
@@ -85,16 +99,7 @@ def emission_long_store(spark: SparkSession, source: str, output: str | None = N
     """
     folder = output_folder(spark, output, "emission_long_store")
     inventory = read_input(spark, source, "emission_inventory")
-    labels = ["fonte", *INVENTORY_IDENTIFIERS]
-    status = (
-        F.when(F.isnotnull("tonnes"), "number")
-        .when(F.col("cell") == NOT_CAPTURED, "marker")
-        .when(has_text("cell"), "invalid")
-        .otherwise("blank")
-    )
-    cells = yearly_tonnes(inventory, labels, INVENTORY_YEARS).select(
-        *labels, "ano", F.col("tonnes").alias("emissao_t"), status.alias("status")
-    )
+    cells = long_inventory(inventory)
     # Rebalancing gives each folder few, well-sized files, and splits a large one over tasks.
     folders = ["ano", "fonte"]
     stored = write_table(cells.hint("rebalance", *folders), f"{folder}/emissions_long", folders)

@@ -19,7 +19,7 @@ _AMOUNTS = ["producao_t", "emissao_t"]
 
 
 def _read_emitting_producers(spark: SparkSession, source: str, within: Slice) -> DataFrame:
-    panel = within.of_panel(read_panel(spark, source, [CROP, EMISSION]))
+    panel = read_panel(spark, source, [CROP, EMISSION], within)
     producers = panel.where("producao_t > 0 AND emissao_t IS NOT NULL")
     return materialize(producers.select(*MUNICIPALITY_YEAR, *_AMOUNTS))
 

@@ -1,6 +1,7 @@
 """The report's headline figures under its five filters."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,43 +10,40 @@ from safralake.catalog import job
 from safralake.domain import LAST_YEAR
 from safralake.functions.columns import sum_or_zero
 from safralake.operators.reshape import constant_rows, union_all
-from safralake.plans.insights.panel import read_panel
-from safralake.plans.insights.slices import Slice, with_soil_class
-from safralake.storage import materialize
+from safralake.plans.insights.panel import read_panel_for
+from safralake.plans.insights.slices import Slice
 
+VIEW = ["scenario", "ano"]
+_OPENING_VIEWS = {
+    "all": Slice(),
+    f"sul_{LAST_YEAR}": Slice(regiao=["Sul"], ano=[LAST_YEAR]),
+    f"centro_oeste_{LAST_YEAR}": Slice(regiao=["Centro-Oeste"], ano=[LAST_YEAR]),
+    "pr_rs_high_carbon": Slice(uf=["PR", "RS"], classe_solo=["alto"]),
+}
 
-def in_scenarios(panel: DataFrame, scenarios: Mapping[str, Slice]) -> DataFrame:
-    """Each row of a panel with soil classes once for every ``scenario`` that selects it."""
-    matches = F.array(*(F.when(part.condition(), name) for name, part in scenarios.items()))
-    return panel.withColumn("scenario", F.explode(matches)).where(F.isnotnull("scenario"))
 
+class Selection(NamedTuple):
+    """The scenarios' ``names``, and each panel row once for every ``scenario`` that selects it."""
 
-def headline_figures(panel: DataFrame, scenarios: Mapping[str, Slice]) -> DataFrame:
-    """One row of figures per named slice, from a single pass over a panel with soil classes."""
-    rows = in_scenarios(panel, scenarios)
-    means = ["rendimento_kg_ha", "carbono_solo_t_ha", "precipitacao_mm", "pct_cobertura_natural"]
-    return (
-        union_all([rows, constant_rows(panel.sparkSession, "scenario", scenarios)])
-        .groupBy("scenario")
-        .agg(
-            F.count_distinct("codigo_ibge").alias("municipalities"),
-            *(F.sum(name).alias(name) for name in ("producao_t", "emissao_t")),
-            *(F.avg(name).alias(name) for name in means),
-        )
-    )
+    names: list[str]
+    rows: DataFrame
 
 
-def standard_scenarios(panel: DataFrame) -> dict[str, Slice]:
-    """The report's opening views, the last of them for the largest producer of all years."""
-    totals = panel.groupBy("codigo_ibge").agg(sum_or_zero("producao_t").alias("tonnes"))
-    leader = totals.orderBy(F.desc("tonnes"), "codigo_ibge").take(1)
-    return {
-        "all": Slice(),
-        f"sul_{LAST_YEAR}": Slice(regiao=["Sul"], ano=[LAST_YEAR]),
-        f"centro_oeste_{LAST_YEAR}": Slice(regiao=["Centro-Oeste"], ano=[LAST_YEAR]),
-        "pr_rs_high_carbon": Slice(uf=["PR", "RS"], classe_solo=["alto"]),
-        "leader": Slice(codigo_ibge=[row.codigo_ibge for row in leader]),
-    }
+def read_scenarios(
+    spark: SparkSession, source: str, scenarios: Mapping[str, Slice] | None = None
+) -> Selection:
+    """Select for all scenarios in one pass over the panel of raw inputs or of a finished star.
+
+    By default they are the report's opening views, and ``leader``, the largest producer of all.
+    """
+    panel = read_panel_for(spark, source, (scenarios or _OPENING_VIEWS).values())
+    if not scenarios:
+        totals = panel.groupBy("codigo_ibge").agg(sum_or_zero("producao_t").alias("tonnes"))
+        leader = totals.orderBy(F.desc("tonnes"), "codigo_ibge").take(1)
+        scenarios = _OPENING_VIEWS | {"leader": Slice(codigo_ibge=[row[0] for row in leader])}
+    matches = F.array(*(F.when(part.condition(), name) for name, part in scenarios.items()))
+    rows = panel.withColumn("scenario", F.explode(matches)).where(F.isnotnull("scenario"))
+    return Selection(list(scenarios), rows)
 
 
 @job
@@ -56,5 +54,14 @@ def sliced_kpis(
 
     Soil classes are set before filtering, so a class means the same in every scenario.
     """
-    panel = materialize(read_panel(spark, source))
-    return headline_figures(with_soil_class(panel), scenarios or standard_scenarios(panel))
+    names, rows = read_scenarios(spark, source, scenarios)
+    means = ["rendimento_kg_ha", "carbono_solo_t_ha", "precipitacao_mm", "pct_cobertura_natural"]
+    return (
+        union_all([rows, constant_rows(spark, "scenario", names)])
+        .groupBy("scenario")
+        .agg(
+            F.count_distinct("codigo_ibge").alias("municipalities"),
+            *(F.sum(name).alias(name) for name in ("producao_t", "emissao_t")),
+            *(F.avg(name).alias(name) for name in means),
+        )
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safralake.catalog import job
-from safralake.operators.quantiles import tercile_cuts, tercile_label
+from safralake.operators.quantiles import score_tercile_cuts, tercile_label
 from safralake.operators.scoring import Pillar, blend_pillars, pillar_ranges
 from safralake.plans.insights.panel import read_panel
 from safralake.plans.insights.slices import Slice
@@ -33,7 +33,7 @@ def score_opportunities(producers: DataFrame, pillars: Sequence[Pillar] = PILLAR
     ranges = F.broadcast(pillar_ranges(producers, ["ano"], pillars))
     blend = blend_pillars(pillars)
     scored = producers.join(ranges, "ano").withColumns(blend).select(*MUNICIPALITY_YEAR, *blend)
-    cuts = F.broadcast(tercile_cuts(scored.select("ano", "score").distinct(), ["ano"], "score"))
+    cuts = F.broadcast(score_tercile_cuts(scored, ["ano"], "score"))
     return scored.join(cuts, "ano", "left").select(
         *scored.columns, tercile_label("score", CLASSES).alias("classe")
     )
@@ -48,6 +48,6 @@ def opportunity_index(
     The score runs from 0 to 100 and is relative to the year's producers ``within`` the slice.
     ``classe`` is the third of that year's distinct scores in which a row lies.
     """
-    producers = within.of_panel(read_panel(spark, source)).where("producao_t > 0")
+    producers = read_panel(spark, source, within=within).where("producao_t > 0")
     needed = producers.select(*MUNICIPALITY_YEAR, *(pillar.column for pillar in pillars))
     return score_opportunities(materialize(needed), pillars)

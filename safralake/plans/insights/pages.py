@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from safralake.catalog import job
 from safralake.operators.ordering import rank, value_places
 from safralake.operators.reshape import union_all
-from safralake.plans.insights.kpis import in_scenarios, standard_scenarios
-from safralake.plans.insights.panel import COVER_AREAS, read_panel
-from safralake.plans.insights.slices import Slice, with_soil_class
+from safralake.plans.insights.kpis import VIEW, read_scenarios
+from safralake.plans.insights.panel import COVER_AREAS
+from safralake.plans.insights.slices import Slice
 from safralake.storage import materialize
 
-_VIEW = ["scenario", "ano"]
 _RAIN_ORIGINS = {"observado": "observado", "interpolado": "interpolado", "sem_dado": None}
 
 
 def _ranking(selected: DataFrame) -> DataFrame:
-    places = value_places(selected, _VIEW, "producao_t", {"value": rank().cast("double")})
-    return selected.join(places, [*_VIEW, "producao_t"]).selectExpr(
-        *_VIEW, "'ranking' AS page", "string(codigo_ibge) AS item", "value"
+    places = value_places(selected, VIEW, "producao_t", {"value": rank().cast("double")})
+    return selected.join(places, [*VIEW, "producao_t"]).selectExpr(
+        *VIEW, "'ranking' AS page", "string(codigo_ibge) AS item", "value"
     )
 
 
@@ -28,12 +27,12 @@ def _production_and_intensity(selected: DataFrame) -> DataFrame:
     both = "FILTER (WHERE producao_t > 0 AND emissao_t IS NOT NULL)"
     return (
         selected.withColumn("item", F.expr("explode(array('total', regiao, uf))"))
-        .groupBy(*_VIEW, "item")
+        .groupBy(*VIEW, "item")
         .agg(
             F.sum("producao_t").alias("production"),
             F.expr(f"sum(emissao_t) {both} / sum(producao_t) {both} AS intensity"),
         )
-        .unpivot([*_VIEW, "item"], None, "page", "value")
+        .unpivot([*VIEW, "item"], None, "page", "value")
     )
 
 
@@ -45,8 +44,8 @@ def _land_use_and_reliability(selected: DataFrame) -> DataFrame:
     for item, origin in _RAIN_ORIGINS.items():
         rows = F.count_if(F.col("origem_precipitacao").eqNullSafe(origin))
         figures.append(figure("reliability", item, 100 * rows / F.count("*")))
-    views = selected.groupBy(*_VIEW).agg(F.array(*figures).alias("figures"))
-    return views.select(*_VIEW, F.inline("figures"))
+    views = selected.groupBy(*VIEW).agg(F.array(*figures).alias("figures"))
+    return views.select(*VIEW, F.inline("figures"))
 
 
 @job
@@ -58,8 +57,6 @@ def sliced_report_pages(
     There is one ``value`` per ``scenario``, ``ano``, ``page`` and ``item``, and every page sees
     exactly the panel rows that its scenario selects in that year.
     """
-    panel = materialize(read_panel(spark, source))
-    scenarios = scenarios or standard_scenarios(panel)
-    selected = materialize(in_scenarios(with_soil_class(panel), scenarios))
+    selected = materialize(read_scenarios(spark, source, scenarios).rows)
     pages = (_ranking, _production_and_intensity, _land_use_and_reliability)
     return union_all(page(selected) for page in pages)

@@ -1,6 +1,6 @@
 """The municipal panel: all facts side by side, one row per municipality and year."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 from itertools import combinations
 
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from safralake.catalog import job
 from safralake.operators.aggregates import aggregate_levels
 from safralake.operators.joins import resolve_codes
-from safralake.operators.reshape import union_all, unpivot_years
+from safralake.operators.reshape import side_by_side, unpivot_years
 from safralake.operators.trends import correlate_columns
 from safralake.plans.crops.layers import read_reported_cells
 from safralake.plans.emissions.soy import SLICE_YEARS, read_soy_emissions
-from safralake.plans.insights.slices import Slice
+from safralake.plans.insights.slices import Slice, with_soil_class
 from safralake.plans.soil.layers import read_soil
-from safralake.plans.star.build import holds_star, read_layer, read_star
+from safralake.plans.star import schema
+from safralake.plans.star.build import Edition, holds_star, latest_edition
 from safralake.plans.star.climate import build_climate_fact, read_station_network
 from safralake.plans.star.facts import (
     COVER_CLASSES,
@@ -82,8 +83,8 @@ def _contribution(fact: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _derive_parts(spark: SparkSession, source: str, facts: Sequence[str]) -> list[DataFrame]:
-    """The dimension and each fact's contribution, computed side by side from the raw inputs."""
+def _derived_panel(spark: SparkSession, source: str, facts: Sequence[str]) -> DataFrame:
+    """The panel from the raw inputs. The facts are stacked and meet in a single shuffle."""
     crop_cells = once(lambda: materialize(read_reported_cells(spark, source)))
     dimension = once(lambda: read_dimension(spark, source, crop_cells()))
 
@@ -97,39 +98,73 @@ def _derive_parts(spark: SparkSession, source: str, facts: Sequence[str]) -> lis
         COVER: partial(read_cover_fact, spark, source),
         EMISSION: lambda: read_municipal_emissions(spark, source, dimension()),
     }
-
-    def derive(fact: str) -> DataFrame:
-        return materialize(_contribution(fact, builders[fact]()))
-
-    return run_together(spark, [dimension, *(partial(derive, fact) for fact in facts)])
-
-
-def _stored_parts(spark: SparkSession, folder: str, facts: Sequence[str]) -> list[DataFrame]:
-    """The dimension and each fact's contribution, as a finished star holds them."""
-    star = read_star(spark, folder)
-    emissions = star[EMISSION].where(COUNTED_ONCE).groupBy(*MUNICIPALITY_YEAR)
-    star[EMISSION] = emissions.agg(F.sum("emissao_t").alias("emissao_t"))
-    # Unlike the stored dimension, its layer has the predominant biome.
-    places = read_layer(spark, folder, "municipalities")
-    dimension = places.join(star["dim_municipio"], "codigo_ibge", "semi")
-    return [dimension, *(_contribution(fact, star[fact]) for fact in facts)]
+    places, *built = run_together(spark, [dimension, *(builders[fact] for fact in facts)])
+    parts = [municipality_years(places, *_PLACE_COLUMNS), *map(_contribution, facts, built)]
+    # Every municipality of the dimension has a state; a fact's other codes have none.
+    return side_by_side(parts, MUNICIPALITY_YEAR).where("uf IS NOT NULL")
+
+
+def _stored_fact(edition: Edition, fact: str, selection: Column) -> DataFrame:
+    if fact == EMISSION:
+        rows = edition.stored(schema.RESUMO_EMISSAO_SOJA).where(COUNTED_ONCE)
+    else:
+        rows = edition.stored(next(table for table in schema.FACTS if table.name == fact))
+    return _contribution(fact, rows.where(selection))
+
+
+def _stored_panel(edition: Edition, facts: Sequence[str], extent: Slice) -> DataFrame:
+    """The panel from a finished star, reading only the years and buckets of ``extent``."""
+    # Unlike the stored dimension, its layer has the biome. It is not read unless that is used.
+    layer = edition.stored_layer("municipalities")
+    biomes = layer.groupBy("codigo_ibge").agg(F.max("bioma").alias("bioma"))
+    places = (
+        edition.stored(schema.DIM_MUNICIPIO)
+        .where(extent.condition("uf", "regiao", "codigo_ibge"))
+        .withColumns({name: F.col(name).cast("double") for name in ("latitude", "longitude")})
+        .join(biomes, "codigo_ibge", "left")
+    )
+    panel = municipality_years(places, *_PLACE_COLUMNS).where(extent.condition("ano"))
+    # With the year as a second key, Spark would shuffle both sides in spite of their buckets.
+    same_row = F.expr("codigo_ibge = _code AND ano - _year = 0")
+    for fact in facts:
+        rows = _stored_fact(edition, fact, extent.condition(*MUNICIPALITY_YEAR))
+        rows = rows.withColumnsRenamed({"codigo_ibge": "_code", "ano": "_year"})
+        panel = panel.join(rows, same_row, "left").drop("_code", "_year")
+    return panel
+
+
+def read_panel_for(
+    spark: SparkSession,
+    source: str,
+    slices: Collection[Slice],
+    facts: Sequence[str] = tuple(FACT_COLUMNS),
+) -> DataFrame:
+    """At least the panel rows that the slices select, with ``classe_solo`` if any filters by it."""
+    by_soil = any(part.classe_solo is not None for part in slices)
+    if not holds_star(spark, source):
+        panel = _derived_panel(spark, source, facts)
+        return with_soil_class(materialize(panel)) if by_soil else panel
+    edition, extent = latest_edition(spark, source), Slice.around(slices)
+    panel = _stored_panel(edition, facts, extent)
+    if not by_soil:
+        return panel
+    return with_soil_class(panel, peers=_stored_fact(edition, CROP, extent.condition("ano")))
 
 
 def read_panel(
-    spark: SparkSession, source: str, facts: Sequence[str] = tuple(FACT_COLUMNS)
+    spark: SparkSession,
+    source: str,
+    facts: Sequence[str] = tuple(FACT_COLUMNS),
+    within: Slice = Slice(),
 ) -> DataFrame:
-    """The panel with the listed ``facts``; nothing is read for the others.
+    """The panel rows ``within`` a slice, with the listed ``facts``; nothing is read for the others.
 
     ``source`` is a folder of raw inputs or, to skip all cleaning, the output of ``star_build``.
-    Every fact is reduced to one row per municipality and year before the join, so that nothing
+    Every fact is reduced to one row per municipality and year before they meet, so that nothing
     counts twice and no key is hot.
     """
-    gather = _stored_parts if holds_star(spark, source) else _derive_parts
-    dimension, *parts = gather(spark, source, facts)
-    measures = [F.max(name).alias(name) for fact in facts for name in FACT_COLUMNS[fact].values()]
-    side_by_side = union_all(parts).groupBy(*MUNICIPALITY_YEAR).agg(*measures)
-    spine = municipality_years(dimension, *_PLACE_COLUMNS)
-    return spine.join(side_by_side, MUNICIPALITY_YEAR, "left")
+    panel = read_panel_for(spark, source, [within], facts)
+    return panel.where(within.condition()).drop("classe_solo")
 
 
 @job
@@ -149,7 +184,7 @@ def territory_rollup(spark: SparkSession, source: str, within: Slice = Slice())
     sums = ["area_plantada_ha", "producao_t", "area_cobertura_natural_ha", "emissao_t"]
     places = {"region": "regiao", "state": "uf", "municipality": "codigo_ibge", "biome": "bioma"}
     totals = aggregate_levels(
-        within.of_panel(read_panel(spark, source, [CROP, COVER, EMISSION])),
+        read_panel(spark, source, [CROP, COVER, EMISSION], within),
         {"total": ["ano"], **{level: ["ano", column] for level, column in places.items()}},
         [
             F.count("*").alias("municipalities"),

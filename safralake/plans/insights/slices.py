@@ -1,6 +1,6 @@
 """The five filters that all pages of the report share, and the soil classes behind one of them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +16,16 @@ SOIL_CLASSES = ("baixo", "medio", "alto")
 NO_SOIL_DATA = "sem_dado"
 
 
-def with_soil_class(rows: DataFrame, cohort: Sequence[str] = ("ano",)) -> DataFrame:
+def with_soil_class(
+    rows: DataFrame, cohort: Sequence[str] = ("ano",), peers: DataFrame | None = None
+) -> DataFrame:
     """Add ``classe_solo``, the third of its cohort's soil carbon that a crop row lies in.
 
-    A cohort is a year, or a year and crop. Panel rows without a soy fact have no class. ``rows`` is
-    read twice; pass a stored frame.
+    A cohort is a year, or a year and crop. Panel rows without a soy fact have no class. If ``rows``
+    are only a part of their cohorts, ``peers`` holds the whole; else pass a stored frame.
     """
     # One row of cuts per study year and crop.
-    cuts = F.broadcast(tercile_cuts(rows, cohort, "carbono_solo_t_ha"))
+    cuts = F.broadcast(tercile_cuts(rows if peers is None else peers, cohort, "carbono_solo_t_ha"))
     unmeasured = F.when(F.isnotnull("tem_dado_producao"), NO_SOIL_DATA)
     label = F.coalesce(tercile_label("carbono_solo_t_ha", SOIL_CLASSES), unmeasured)
     return rows.join(cuts, list(cohort), "left").select(*rows.columns, label.alias("classe_solo"))
@@ -43,13 +45,25 @@ class Slice:
     codigo_ibge: int | Sequence[int] | None = None
     classe_solo: str | Sequence[str] | None = None
 
-    def condition(self) -> Column:
-        """Whether a panel row with its soil class lies in the slice."""
-        return all_of(
-            F.col(name).isin([values] if isinstance(values, str | int) else list(values))
+    def filters(self) -> dict[str, list]:
+        """The values that each filter in use lets through."""
+        return {
+            name: [values] if isinstance(values, str | int) else list(values)
             for name, values in asdict(self).items()
             if values is not None
-        )
+        }
+
+    @classmethod
+    def around(cls, slices: Iterable["Slice"]) -> "Slice":
+        """The narrowest slice that contains all of these, of which there is one at least."""
+        filters = [part.filters() for part in slices]
+        shared = set.intersection(*map(set, filters))
+        return cls(**{name: [value for own in filters for value in own[name]] for name in shared})
+
+    def condition(self, *only: str) -> Column:
+        """Whether a panel row with its soil class passes all filters, or ``only`` those named."""
+        filters = self.filters().items()
+        return all_of(F.col(name).isin(own) for name, own in filters if not only or name in only)
 
     def of_panel(self, panel: DataFrame) -> DataFrame:
         """The rows of a whole panel that lie in the slice."""

@@ -1,5 +1,6 @@
 """The processed and curated soil-carbon tables, and the rules they are held to."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +22,17 @@ _LABELS = {"cd_mun": "codigo_ibge", "nm_mun": "municipio", "sigla_uf": "uf", "si
 PLACE = list(_LABELS.values())
 
 
-def tidy_soil(export: DataFrame) -> DataFrame:
+def tidy_soil(export: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per export row and year, with trimmed labels. A missing value keeps its row."""
     years = matching_columns(export, prefix="carbon_")
     labelled = export.withColumns({new: trim(old) for old, new in _LABELS.items()})
-    return unpivot_years(labelled, [*PLACE, "area_km2"], years, "carbono_solo_t_ha").select(
+    return unpivot_years(labelled, [*PLACE, "area_km2", *keep], years, "carbono_solo_t_ha").select(
         *PLACE,
         "ano",
         "area_km2",
         "carbono_solo_t_ha",
         availability_status("carbono_solo_t_ha").alias("status_dado"),
+        *keep,
     )
 
 

@@ -1,26 +1,32 @@
 """The whole flow from the raw sources to a stored, checked star schema.
 
-An output folder holds one edition per library version and state of the inputs::
+An output folder holds one edition per library version, state of the inputs and bucket count::
 
     edition-<id>/layers/<name>       cleaned inputs
     edition-<id>/star/<table>        rows that pass every constraint
     edition-<id>/quarantine/<table>  the other rows, with their reason
     _finished/<number>               names the editions that are complete, in order
+
+Yearly tables have a folder per year. Tables keyed by municipality share their hash buckets, so a
+report joins them bucket by bucket, without a shuffle. The emission fact is not bucketed, since one
+place may hold much of it; reports read its summary.
 """
 
+import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from safralake import __version__
 from safralake.catalog import job
+from safralake.functions.columns import lookup
 from safralake.operators.constraints import Table, check_cells, check_foreign_key, with_reason
 from safralake.operators.quality import require_unique
-from safralake.operators.reshape import constant_rows, union_all
+from safralake.operators.reshape import constant_rows, union_all, union_tagged
 from safralake.plans.crops.layers import read_reported_cells
 from safralake.plans.emissions.soy import read_soy_emissions
 from safralake.plans.soil.layers import read_soil
@@ -31,9 +37,10 @@ from safralake.plans.territory.cover import read_study_cover
 from safralake.plans.territory.dimension import build_dimension, year_dimension
 from safralake.plans.weather.climate import read_study_site_years, station_values
 from safralake.session import once, run_together
-from safralake.sources.inputs import input_digest, read_input
-from safralake.sources.sinks import is_published, publish_table, read_table, write_table
-from safralake.storage import child_names, materialize, output_folder, read_note, write_note
+from safralake.sources.inputs import input_bytes, input_digest, read_input
+from safralake.sources.layout import Layout
+from safralake.sources.sinks import draft_of, is_published, publish_table, read_table, write_table
+from safralake.storage import child_names, output_folder, read_note, rename, write_note
 
 logger = logging.getLogger(__name__)
 
@@ -48,20 +55,39 @@ _INPUTS = (
     "emission_inventory",
     "state_emissions",
 )
+_INPUT_BYTES_PER_BUCKET = 8 << 30
 
 
 @dataclass(frozen=True)
-class _Edition:
+class Edition:
     """The folder of one build. Whatever is already published in it is read, not rebuilt."""
 
     spark: SparkSession
     folder: str
+    buckets: int
+
+    def layout(self, table: Table) -> Layout:
+        """How a table's files are arranged."""
+        bucket_key = "codigo_ibge" if "codigo_ibge" in table.key else None
+        return Layout(("ano",) if table.foreign_key else (), bucket_key, self.buckets)
+
+    def star_path(self, table: Table) -> str:
+        """The folder of a table."""
+        return f"{self.folder}/star/{table.name}"
+
+    def stored(self, table: Table) -> DataFrame:
+        """A published table, whose years and buckets Spark prunes and joins by."""
+        return self.layout(table).read(self.spark, self.star_path(table), table.schema)
+
+    def stored_layer(self, name: str) -> DataFrame:
+        """A published layer."""
+        return self.spark.read.parquet(f"{self.folder}/layers/{name}")
 
     def layer(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A cleaned layer as stored, built first if it is absent."""
         path = f"{self.folder}/layers/{name}"
         if is_published(self.spark, path):
-            return self.spark.read.parquet(path)
+            return self.stored_layer(name)
         return publish_table(build(), path)
 
     def table(
@@ -71,8 +97,7 @@ class _Edition:
         after: Callable[[], object] | None = None,
     ) -> None:
         """Build, check and publish a table, not before ``after`` has returned."""
-        path, quarantine = self.star_path(table), f"{self.folder}/quarantine/{table.name}"
-        if is_published(self.spark, path):
+        if is_published(self.spark, self.star_path(table)):
             logger.info("%s is already published", table.name)
             return
         built = build().selectExpr("*", f"struct({', '.join(table.columns)}) AS as_built")
@@ -80,56 +105,86 @@ class _Edition:
         if after:
             after()
         if table.foreign_key:
-            dimension = self.stored(schema.DIM_MUNICIPIO)
+            dimension = self._files_of(schema.DIM_MUNICIPIO)
             checked = check_foreign_key(checked, dimension, [table.foreign_key])
-        rows = with_reason(checked)
-        sound = rows.where("reason IS NULL").drop("as_built", "reason")
-        refused = rows.where("reason IS NOT NULL").select("as_built.*", "reason")
-
-        def finish(draft: DataFrame) -> None:
-            check_key = partial(require_unique, draft, table.key, table.name)
-            run_together(self.spark, [check_key, partial(write_table, refused, quarantine)])
-
-        # The table is written once and moved last: once it is there, everything about it is done.
-        publish_table(sound, path, finish)
+        self._publish(table, with_reason(checked))
         logger.info("Published %s", table.name)
 
-    def star_path(self, table: Table) -> str:
-        return f"{self.folder}/star/{table.name}"
-
-    def stored(self, table: Table) -> DataFrame:
+    def _publish(self, table: Table, judged: DataFrame) -> None:
+        """Evaluate the rows once, into a folder per verdict, and move the sound ones into place.
+
+        Their files keep the column ``refusal``, all null, which is no part of the table.
+        """
+        layout, draft, counts = self.layout(table), draft_of(self.star_path(table)), Observation()
+        is_refused = F.isnotnull("reason")
+        refusal = F.when(is_refused, F.col("as_built").withField("reason", F.col("reason")))
+        verdict = F.when(is_refused, "refused").otherwise("sound")
+        rows = judged.select(*table.columns, refusal.alias("refusal"), verdict.alias("verdict"))
+        # Counted by the writing tasks, of which Spark accepts only one attempt each.
+        counted = layout.arrange(rows).observe(
+            counts, F.count("*").alias("rows_built"), F.count("refusal").alias("rows_quarantined")
+        )
+        replace(layout, folders=("verdict", *layout.folders)).write(counted, draft)
+        written = read_table(self.spark, draft, rows.schema)
+        sound, refused = (written.where(F.col("verdict") == name) for name in ("sound", "refused"))
+        quarantine = f"{self.folder}/quarantine/{table.name}"
+        run_together(
+            self.spark,
+            [
+                partial(require_unique, sound, table.key, table.name),
+                partial(write_table, refused.select("refusal.*"), quarantine),
+            ],
+        )
+        # The table is moved last: once it is there, everything about it is done.
+        write_note(self.spark, f"{draft}/verdict=sound/_counts.json", json.dumps(counts.get))
+        rename(self.spark, f"{draft}/verdict=sound", self.star_path(table))
+
+    def sum_emissions(self) -> None:
+        """Publish the summary of the stored emission fact, which needs no checks of its own."""
+        table = schema.RESUMO_EMISSAO_SOJA
+        if not is_published(self.spark, path := self.star_path(table)):
+            coded = self._files_of(schema.FATO_EMISSAO_SOJA).where("codigo_ibge IS NOT NULL")
+            sums = coded.groupBy(*table.key).agg(F.sum("emissao_t").alias("emissao_t"))
+            layout, draft = self.layout(table), draft_of(path)
+            layout.write(layout.arrange(sums), draft)
+            rename(self.spark, draft, path)
+
+    def _files_of(self, table: Table) -> DataFrame:
         return read_table(self.spark, self.star_path(table), table.schema)
 
     def summary(self) -> DataFrame:
-        """Rows per table, counted from the stored and the quarantined files in one scan."""
-        folders = [
-            f"{self.folder}/{side}/{table.name}"
-            for side in ("star", "quarantine")
+        """Rows per table: built and quarantined as counted on writing, stored as read back."""
+        counts = {
+            table.name: json.loads(read_note(self.spark, f"{self.star_path(table)}/_counts.json"))
             for table in STAR_TABLES
-        ]
-        files = self.spark.read.schema("codigo_ibge int").parquet(*folders)
-        rows = files.withColumn("path", F.split("_metadata.file_path", "/")).selectExpr(
-            "element_at(path, -2) AS tabela",
-            "element_at(path, -3) = 'star' AS stored",
-            "codigo_ibge",
-        )
-        tables = constant_rows(self.spark, "tabela", (table.name for table in STAR_TABLES))
+        }
+
+        def counted(figure: str) -> Column:
+            by_table = {name: own[figure] for name, own in counts.items()}
+            return lookup("tabela", by_table).cast("long").alias(figure)
+
         coded = [table.name for table in STAR_TABLES if "codigo_ibge" in table.columns]
-        municipalities = F.expr("count(DISTINCT if(stored, codigo_ibge, NULL))")
+        rows = {
+            table.name: self._files_of(table).selectExpr(
+                "TRUE AS stored", "codigo_ibge" if table.name in coded else "NULL AS codigo_ibge"
+            )
+            for table in STAR_TABLES
+        }
+        municipalities = F.when(F.col("tabela").isin(coded), F.count_distinct("codigo_ibge"))
         return (
-            union_all([rows, tables])
+            union_all([union_tagged(rows, "tabela"), constant_rows(self.spark, "tabela", counts)])
             .groupBy("tabela")
             .agg(
-                F.expr("count(stored) AS rows_built"),
-                F.expr("count_if(stored) AS rows_stored"),
-                F.expr("count_if(NOT stored) AS rows_quarantined"),
-                F.when(F.col("tabela").isin(coded), municipalities).alias("municipalities"),
+                counted("rows_built"),
+                F.count("stored").alias("rows_stored"),
+                counted("rows_quarantined"),
+                municipalities.alias("municipalities"),
             )
         )
 
 
 def _build_tables(
-    spark: SparkSession, source: str, edition: _Edition, wanted: Sequence[Table] = schema.FACTS
+    spark: SparkSession, source: str, edition: Edition, wanted: Sequence[Table] = schema.FACTS
 ) -> None:
     """Build the absent dimensions and facts side by side; each waits only for its own layers."""
     raw = partial(read_input, spark, source)
@@ -152,7 +207,7 @@ def _build_tables(
     def climate() -> DataFrame:
         boundaries = read_study_boundaries(spark, source)
         network = station_network(sites(), station_values(sites()), boundaries)
-        return materialize(build_climate_fact(places(), network))
+        return build_climate_fact(places(), network)
 
     dimensions = {schema.DIM_MUNICIPIO: places, schema.DIM_TEMPO: partial(year_dimension, spark)}
     store_dimensions = once(
@@ -165,41 +220,60 @@ def _build_tables(
         schema.FATO_EMISSAO_SOJA: lambda: facts.build_emission_fact(soy_emissions(), places()),
         schema.FATO_EMISSAO_ESTADO: lambda: facts.build_state_emission_fact(raw("state_emissions")),
     }
-    others = [partial(edition.table, one, builders[one], store_dimensions) for one in wanted]
-    run_together(spark, [store_dimensions, *others])
 
+    def store_fact(table: Table) -> None:
+        edition.table(table, builders[table], store_dimensions)
+        if table is schema.FATO_EMISSAO_SOJA:
+            edition.sum_emissions()
 
-def store_facts(
-    spark: SparkSession, source: str, folder: str, wanted: Sequence[Table]
-) -> Callable[[str], DataFrame]:
-    """Build only some facts, exactly as :func:`star_build` would, in a folder of their own.
+    run_together(spark, [store_dimensions, *(partial(store_fact, table) for table in wanted)])
 
-    The returned function reads what was stored, such as ``layers/soil`` or ``star/fato_soja``.
-    """
-    _build_tables(spark, source, _Edition(spark, folder), wanted)
-    return lambda name: spark.read.parquet(f"{folder}/{name}")
+
+def _buckets_for(spark: SparkSession, source: str) -> int:
+    """A power of two, two at least, that grows with the inputs."""
+    return 2 << (input_bytes(spark, source, _INPUTS) // _INPUT_BYTES_PER_BUCKET).bit_length()
+
+
+def store_facts(spark: SparkSession, source: str, folder: str, wanted: Sequence[Table]) -> Edition:
+    """Build only some facts, exactly as :func:`star_build` would, in a folder of their own."""
+    edition = Edition(spark, folder, _buckets_for(spark, source))
+    _build_tables(spark, source, edition, wanted)
+    return edition
+
+
+def build_star(
+    spark: SparkSession, source: str, folder: str, buckets: int | None = None
+) -> Edition:
+    """Complete the edition for the current inputs, and make it the one that readers get."""
+    buckets = buckets or _buckets_for(spark, source)
+    name = f"edition-{__version__}-{input_digest(spark, source, _INPUTS)}-{buckets}"
+    edition = Edition(spark, f"{folder}/{name}", buckets)
+    _build_tables(spark, source, edition)
+    write_note(spark, f"{folder}/_finished/{len(_finished_builds(spark, folder)):06d}", name)
+    return edition
 
 
 @job
 def star_build(
-    spark: SparkSession, source: str, output: str | None = None, catalog_database: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    catalog_database: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Build the star schema from the raw sources, and count what was stored and quarantined.
 
     Cleaned layers come first, then the dimensions, then the facts. A row with an empty required
     column, an overlong text, an oversized number or an unknown municipality is quarantined. Every
     table appears in one step, and a rerun on unchanged inputs builds only those that are absent.
-    Read the result with :func:`read_star`, or name a ``catalog_database`` to register it for SQL.
+    The number of ``buckets`` follows the size of the inputs unless it is given. Read the result
+    with :func:`read_star`, or name a ``catalog_database`` to register it for SQL.
     """
-    folder = output_folder(spark, output, "star_build")
-    edition_name = f"edition-{__version__}-{input_digest(spark, source, _INPUTS)}"
-    edition = _Edition(spark, f"{folder}/{edition_name}")
-    _build_tables(spark, source, edition)
-    finished = _finished_builds(spark, folder)
-    write_note(spark, f"{folder}/_finished/{len(finished):06d}", edition_name)
+    edition = build_star(spark, source, output_folder(spark, output, "star_build"), buckets)
     if catalog_database:
         for table in STAR_TABLES:
-            schema.register_table(spark, catalog_database, table, edition.star_path(table))
+            layout, path = edition.layout(table), edition.star_path(table)
+            layout.register(spark, catalog_database, table.name, table.definitions, path)
     return edition.summary()
 
 
@@ -212,20 +286,18 @@ def _finished_builds(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in child_names(spark, f"{folder}/_finished") if name.isdigit()]
 
 
-def _latest_edition(spark: SparkSession, output: str) -> _Edition:
+def latest_edition(spark: SparkSession, output: str) -> Edition:
+    """The latest complete build in ``output``."""
     finished = _finished_builds(spark, output)
     if not finished:
         raise FileNotFoundError(f"{output} holds no finished star")
     name = read_note(spark, f"{output}/_finished/{finished[-1]}")
-    return _Edition(spark, f"{output}/{name}")
+    if not (buckets := name.split("-")[3:]):
+        raise ValueError(f"{output} was built without buckets; run star_build on it again")
+    return Edition(spark, f"{output}/{name}", int(buckets[0]))
 
 
 def read_star(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     """The tables of the latest complete build in ``output``, by name."""
-    edition = _latest_edition(spark, output)
+    edition = latest_edition(spark, output)
     return {table.name: edition.stored(table) for table in STAR_TABLES}
-
-
-def read_layer(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """A cleaned layer of the latest complete build in ``output``."""
-    return spark.read.parquet(f"{_latest_edition(spark, output).folder}/layers/{name}")

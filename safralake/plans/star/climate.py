@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safralake.catalog import job
+from safralake.domain import STUDY_YEARS
 from safralake.functions.columns import all_of, any_of, lookup
 from safralake.functions.parsing import parse_municipality_code
 from safralake.operators.interpolation import Interpolator, Weighting
 from safralake.operators.quality import require_none
+from safralake.operators.reshape import side_by_side
 from safralake.operators.trends import share_of_total
 from safralake.plans.insights.slices import Slice
 from safralake.plans.star.facts import MUNICIPALITY_YEAR
@@ -23,9 +25,9 @@ from safralake.plans.weather.climate import (
     read_study_site_years,
     station_values,
 )
-from safralake.plans.weather.stations import locate_station_years
+from safralake.plans.weather.stations import confirmed_hosts
 from safralake.session import once, run_together
-from safralake.sources.sinks import write_table
+from safralake.sources.sinks import publish_table
 from safralake.storage import materialize, output_folder
 
 CLIMATE_COLUMNS = {
@@ -47,16 +49,12 @@ class StationNetwork(NamedTuple):
     interpolator: Interpolator
 
 
-def observed_climate(stations: DataFrame, locations: DataFrame, period: Sequence[str]) -> DataFrame:
+def observed_climate(stations: DataFrame, hosts: DataFrame, period: Sequence[str]) -> DataFrame:
     """Per municipality and period, the mean and number of the stations confirmed to stand in it."""
     hosted = (
-        locations.where("qualidade_geografica = 'ok'")
-        .select(
-            parse_municipality_code("codigo_ibge").alias("codigo_ibge"),
-            F.col("codigo_wmo").alias("station"),
-            "ano",
-        )
-        .distinct()
+        hosts.groupBy(F.col("codigo_wmo").alias("station"), "ano")
+        .agg(F.collect_set(parse_municipality_code("codigo_ibge")).alias("codes"))
+        .select("station", "ano", F.explode("codes").alias("codigo_ibge"))
     )
     means = [
         F.expr(f"struct(avg({name}) AS value, int(count({name})) AS stations) AS observed_{name}")
@@ -76,8 +74,8 @@ def station_network(
     stored = once(partial(materialize, stations))
 
     def observe() -> DataFrame:
-        locations = locate_station_years(sites, boundaries)
-        return materialize(observed_climate(stored(), locations, period))
+        hosts = confirmed_hosts(sites, boundaries)
+        return materialize(observed_climate(stored(), hosts, period))
 
     def index() -> Interpolator:
         return Interpolator(stored(), period, CLIMATE_VARIABLES, weighting)
@@ -125,10 +123,12 @@ def municipal_climate(
     keys, chosen = ["codigo_ibge", *period], {}
     for variable in CLIMATE_VARIABLES:
         chosen |= _observed_or_interpolated(variable)
-    observed = centroids.join(network.observed, keys, "left")
+    parts = [centroids.withColumn("_wanted", F.lit(True)), network.observed]
+    observed = side_by_side(parts, keys).where("_wanted")
     gaps = observed.where(any_of(F.isnull(f"observed_{name}.value") for name in CLIMATE_VARIABLES))
     interpolated = centroid_estimates(gaps.select(*centroids.columns), network.interpolator)
-    return observed.join(interpolated, keys, "left").withColumns(chosen)
+    rows = side_by_side([*parts, interpolated], keys).where("_wanted").drop("_wanted")
+    return rows.withColumns(chosen)
 
 
 def inconsistent_rows(fact: DataFrame) -> DataFrame:
@@ -143,13 +143,16 @@ def inconsistent_rows(fact: DataFrame) -> DataFrame:
     return fact.where(~all_of(rules))
 
 
-def build_climate_fact(dimension: DataFrame, network: StationNetwork) -> DataFrame:
+def build_climate_fact(
+    dimension: DataFrame, network: StationNetwork, years: Sequence[int] = STUDY_YEARS
+) -> DataFrame:
     """One row per municipality and study year; each variable picks its own origin."""
     score = F.least(*(f"score_{name}" for name in CLIMATE_VARIABLES))
     origins = F.array_distinct(F.array(*(f"origem_{name}" for name in CLIMATE_VARIABLES)))
     kind = F.when(F.size(origins) > 1, "misto").otherwise(F.coalesce(origins[0], F.lit("sem_dado")))
+    centroids = municipality_years(dimension, "longitude", "latitude", years=years)
     return (
-        municipal_climate(municipality_years(dimension, "longitude", "latitude"), network)
+        municipal_climate(centroids, network)
         .withColumns(
             {
                 "score_qualidade_climatica": score,
@@ -185,9 +188,11 @@ def climate_fact(
     """
     folder = output_folder(spark, output, "climate_fact")
     _, climate = _read_dimension_and_climate(spark, source, weighting)
-    fact = materialize(climate)
-    require_none(inconsistent_rows(fact), "A climate value disagrees with its origin")
-    return write_table(fact, f"{folder}/fato_clima", ["ano"])
+
+    def check(draft: DataFrame) -> None:
+        require_none(inconsistent_rows(draft), "A climate value disagrees with its origin")
+
+    return publish_table(climate, f"{folder}/fato_clima", check, ["ano"])
 
 
 @job

@@ -48,9 +48,10 @@ def build_crop_fact(crop_cells: DataFrame, soil: DataFrame) -> DataFrame:
     carbon = soil.groupBy(*MUNICIPALITY_YEAR).agg(
         F.avg("carbono_solo_t_ha").alias("carbono_solo_t_ha")
     )
+    # Both sides were just shuffled by these keys, so a broadcast would only add a step.
     return (
         crop_measures(soy_cells, MUNICIPALITY_YEAR)
-        .join(carbon, MUNICIPALITY_YEAR, "left")
+        .join(carbon.hint("merge"), MUNICIPALITY_YEAR, "left")
         .withColumns(
             {
                 "codigo_ibge": F.col("codigo_ibge").cast("int"),

@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
 from pyspark.sql.types import (
     ByteType,
     DecimalType,
@@ -13,7 +12,6 @@ from pyspark.sql.types import (
 )
 
 from safralake.operators.constraints import Field, Table
-from safralake.storage import qualified_path
 
 _CODE = Field("codigo_ibge", IntegerType(), required=True)
 _YEAR = Field("ano", ShortType(), required=True)
@@ -131,6 +129,14 @@ FATO_EMISSAO_ESTADO = Table(
     ),
 )
 
+# The stored emission fact, summed to the grain of the other facts for the reports that join them.
+RESUMO_EMISSAO_SOJA = Table(
+    "resumo_emissao_soja",
+    ("codigo_ibge", "ano", "metodologia", "metrica"),
+    (_CODE, *FATO_EMISSAO_SOJA.fields[2:5], Field("emissao_t", DecimalType(26, 2))),
+    foreign_key="codigo_ibge",
+)
+
 FACTS = (FATO_SOJA, FATO_CLIMA, FATO_COBERTURA, FATO_EMISSAO_SOJA, FATO_EMISSAO_ESTADO)
 DELIVERED_TABLES = (DIM_MUNICIPIO, *FACTS)
 
@@ -139,22 +145,3 @@ def per_delivery(table: Table) -> Table:
     """The table as it is stored for many deliveries: ``entrega`` leads its columns and its key."""
     delivery = Field("entrega", VarcharType(255), required=True)
     return replace(table, key=("entrega", *table.key), fields=(delivery, *table.fields))
-
-
-def register_table(
-    spark: SparkSession, database: str, table: Table, path: str, partition: str | None = None
-) -> None:
-    """Make a stored table visible to SQL as ``<database>.<table>``, without copying it."""
-    name = f"`{database}`.{table.name}"
-    columns = [f"{field.name} {field.sql_type}" for field in table.fields]
-    partitioning = f"PARTITIONED BY ({partition} STRING)" if partition else ""
-    location = qualified_path(spark, path).replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) USING parquet "
-        f"{partitioning} LOCATION '{location}'"
-    )
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-    if partition:
-        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
-    spark.catalog.refreshTable(name)

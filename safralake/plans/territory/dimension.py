@@ -1,5 +1,7 @@
 """The municipality and year dimensions that all facts refer to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,16 +41,17 @@ def build_dimension(
         crop_cells.select(*_NAMING).distinct(),
     ]
     area = hectares_to_km2(F.max("area_ha")).alias("area_km2")
-    places = merge_by_priority(list(map(_in_study, sources)), _NAMING[0], _NAMING[1:], area)
-    return places.join(register.dropDuplicates(["codigo_ibge"]), "codigo_ibge", "left").select(
+    # The register comes last and names no state, so a code that only it has is left out again.
+    entries = register.selectExpr("codigo_ibge", "struct(latitude, longitude, bioma) AS entry")
+    ranked = [*map(_in_study, sources), entries]
+    places = merge_by_priority(ranked, _NAMING[0], _NAMING[1:], area, F.max("entry").alias("entry"))
+    return places.where("uf IS NOT NULL").select(
         F.col("codigo_ibge").cast("int"),
         "municipio",
         "uf",
         region_of("uf").alias("regiao"),
         "area_km2",
-        "latitude",
-        "longitude",
-        "bioma",
+        "entry.*",
     )
 
 
@@ -74,9 +77,11 @@ def year_dimension(spark: SparkSession) -> DataFrame:
     return constant_rows(spark, "ano", STUDY_YEARS)
 
 
-def municipality_years(dimension: DataFrame, *columns: str) -> DataFrame:
+def municipality_years(
+    dimension: DataFrame, *columns: str, years: Sequence[int] = STUDY_YEARS
+) -> DataFrame:
     """One row per municipality and study year, with the listed columns of the dimension."""
-    return dimension.select("codigo_ibge", each_year(STUDY_YEARS), *columns)
+    return dimension.select("codigo_ibge", each_year(years), *columns)
 
 
 @job

@@ -1,6 +1,6 @@
 """Per-station daily CSV files: auditing them, stacking them and merging them in as corrections."""
 
-import json
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +9,15 @@ from safralake.catalog import job
 from safralake.functions.columns import any_missing, constant_array, or_zero
 from safralake.operators import quality
 from safralake.operators.aggregates import last_per_key
+from safralake.operators.joins import domain_difference
 from safralake.operators.reshape import conform
 from safralake.session import run_together
-from safralake.sources.csv_content import csv_rows, open_csv_files
-from safralake.sources.inputs import input_digest, read_input
+from safralake.sources.csv_content import CsvFiles
+from safralake.sources.inputs import input_digest, read_csv_files, read_input
 from safralake.sources.schemas import INPUT_SCHEMAS
 from safralake.sources.sinks import publish_table, write_table
-from safralake.sources.upsert import UpsertTable, station_bucket
-from safralake.storage import child_names, materialize, output_folder, read_note, write_note
+from safralake.sources.upsert import UpsertTable
+from safralake.storage import child_names, materialize, new_folder, output_folder
 
 _DAILY = INPUT_SCHEMAS["weather_daily"]
 _FILE = ["caminho", "modificado_em", "content_hash"]
@@ -25,10 +26,10 @@ STATION_DAY = ["codigo_wmo", "data"]
 DELIVERY_ORDER = ["modificado_em", "caminho", "row_no"]
 
 
-def stack_daily_files(files: DataFrame) -> DataFrame:
+def stack_daily_files(sent: CsvFiles) -> DataFrame:
     """Every data line as a typed daily row, led by the ``DELIVERY_ORDER`` columns."""
     wanted = constant_array(_DAILY.names)
-    rows = csv_rows(open_csv_files(files, ","), ["modificado_em", "caminho"], wanted)
+    rows = sent.rows(sent.open(sent.files, ","), ["modificado_em", "caminho"], wanted)
     cells = [f"nullif(cells[{index}], '') AS {name}" for index, name in enumerate(_DAILY.names)]
     return conform(rows.selectExpr(*DELIVERY_ORDER, *cells), _DAILY, keep=DELIVERY_ORDER)
 
@@ -41,7 +42,7 @@ def daily_files_ingest(spark: SparkSession, source: str, output: str | None = No
     ``findings`` on invalid dates and missing stations or coordinates.
     """
     folder = output_folder(spark, output, "daily_files_ingest")
-    rows = stack_daily_files(read_input(spark, source, "station_day_files"))
+    rows = stack_daily_files(read_csv_files(spark, source, "station_day_files"))
     dated = rows.drop("modificado_em").withColumn("ano", F.year("data"))
     stored = write_table(dated, f"{folder}/daily", ["ano"])
     rules = {
@@ -60,7 +61,8 @@ def daily_file_audit(spark: SparkSession, source: str) -> DataFrame:
     A merely reordered header is ``drift`` too, because a reader that goes by position would mix
     up its columns.
     """
-    files = open_csv_files(read_input(spark, source, "station_day_files"), ",")
+    sent = read_csv_files(spark, source, "station_day_files")
+    files = sent.open(sent.files, ",")
     headers = materialize(files.select("caminho", "size_bytes", "data_rows", "header"))
     first = headers.where(F.isnotnull("header")).agg(F.min_by("header", "caminho")).scalar()
     status = (
@@ -115,32 +117,65 @@ def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     return originals.join(corrections, STATION_DAY, "anti").unionByName(winners)
 
 
-def _follow_source(table: UpsertTable, daily: DataFrame, digest: str) -> None:
-    """Make the uncorrected rows those of ``daily``, rewriting only the partitions that differ."""
-    spark, notes = table.spark, f"{table.path}/_sources"
-    earlier = [name for name in child_names(spark, notes) if name.isdigit()]
-    known = json.loads(read_note(spark, f"{notes}/{earlier[-1]}")) if earlier else {}
-    if known.get("digest") == digest:
+def stored_daily_table(spark: SparkSession, folder: str, station_buckets: int) -> UpsertTable:
+    """The corrected daily table in ``folder``, by year and hash bucket of the station."""
+    schema = as_uncorrected(spark.createDataFrame([], _DAILY)).schema
+    bucket = f"pmod(hash(codigo_wmo), {station_buckets})"
+    partitions = {"ano": "nvl(year(data), 0)", "bucket": bucket}
+    return UpsertTable(spark, f"{folder}/weather_daily", schema, partitions).create_if_absent()
+
+
+def follow_source(table: UpsertTable, source: str) -> None:
+    """Make the uncorrected rows those of the source, rewriting only the partitions that differ."""
+    spark, states, levels = table.spark, f"{table.path}/_checksums", list(table.partitions)
+    digest = input_digest(spark, source, ["weather_daily"])
+    earlier = [name for name in child_names(spark, states) if name[0].isdigit()]
+    if earlier and earlier[-1].endswith(f"-{digest}"):
         return
-    checksum = F.sum(quality.row_fingerprint(_DAILY.names)[0].cast("decimal(38,0)")).cast("string")
-    new = dict(daily.groupBy(F.expr(table.folder_of_row)).agg(checksum).collect())
-    changed = {folder for folder, _ in new.items() ^ known.get("checksums", {}).items()}
+    daily = table.with_partitions(as_uncorrected(read_input(spark, source, "weather_daily")))
+    checksum = F.sum(quality.row_fingerprint(_DAILY.names)[0].cast("decimal(38,0)"))
+
+    def rewrite(checksums: DataFrame) -> None:
+        changed = checksums
+        if earlier:
+            changed = domain_difference(checksums, spark.read.parquet(f"{states}/{earlier[-1]}"))
+            changed = write_table(changed, new_folder(spark, "partitions"))
+        renewed = daily.join(changed, levels, "left_semi").drop(*levels)
+        corrections = table.read(changed).where("action != 'kept'").drop("action")
+        rows = table.with_partitions(apply_corrections(renewed, corrections))
+        table.replace(changed, rows.hint("rebalance", *levels))
+
+    state = f"{states}/{len(earlier):06d}-{digest}"
+    publish_table(daily.groupBy(*levels).agg(checksum.alias("checksum")), state, rewrite)
+
 
-    def with_earlier_corrections(stored: DataFrame) -> DataFrame:
-        renewed = daily.where(F.expr(table.folder_of_row).isin(changed))
-        return apply_corrections(renewed, stored.where("action != 'kept'").drop("action"))
+class Arrivals:
+    """The daily files that ``<folder>/applied`` does not list yet.
 
-    table.replace(sorted(changed), with_earlier_corrections)
-    note = json.dumps({"digest": digest, "checksums": new})
-    write_note(spark, f"{notes}/{len(earlier):06d}", note)
+    ``corrections`` holds the winning row of each station-day. Lines without a station or a valid
+    date are written to ``set_aside``.
+    """
+
+    def __init__(self, sent: CsvFiles, folder: str):
+        spark, ledger, files = sent.files.sparkSession, f"{folder}/applied", sent.files
+        # A run that stops before it is in the ledger is repeated under the same number.
+        run = sum(name.startswith("run=") for name in child_names(spark, ledger))
+        if run:
+            applied = spark.read.schema(files.select(*_FILE).schema).parquet(ledger)
+            files = files.join(applied, _FILE, "left_anti")
+        rows = materialize(stack_daily_files(sent._replace(files=files)))
+        write_table(rows.where(any_missing(STATION_DAY)), f"{folder}/set_aside/run={run}")
+        usable = rows.where(~any_missing(STATION_DAY))
+        self.corrections = materialize(last_per_key(usable, STATION_DAY, DELIVERY_ORDER))
+        self._files, self._entry = files.select(*_FILE), f"{ledger}/run={run}"
 
+    def merge_into(self, table: UpsertTable) -> None:
+        """Apply the corrections to a :func:`stored_daily_table`; doing so again changes nothing."""
+        table.merge(self.corrections, lambda stored: apply_corrections(stored, self.corrections))
 
-def _not_yet_applied(files: DataFrame, ledger: str) -> DataFrame:
-    files = files.withColumn("content_hash", F.xxhash64("conteudo"))
-    if not child_names(files.sparkSession, ledger):
-        return files
-    applied = files.sparkSession.read.schema(files.select(*_FILE).schema).parquet(ledger)
-    return files.join(applied, _FILE, "left_anti")
+    def mark_applied(self) -> None:
+        """List the files in the ledger, once everything that follows from them is stored."""
+        publish_table(self._files, self._entry)
 
 
 @job
@@ -155,27 +190,12 @@ def daily_corrections_upsert(
     go to ``set_aside``.
     """
     folder = output_folder(spark, output, "daily_corrections_upsert")
-    daily = as_uncorrected(read_input(spark, source, "weather_daily"))
-    partitions = {"ano": "nvl(year(data), 0)", "bucket": station_bucket(station_buckets)}
-    table = UpsertTable(spark, f"{folder}/weather_daily", daily.schema, partitions)
-    table.create_if_absent()
-    ledger = f"{folder}/applied"
-    # A run that stops before it is in the ledger is repeated under the same number.
-    run = f"run={sum(name.startswith('run=') for name in child_names(spark, ledger))}"
-    files = _not_yet_applied(read_input(spark, source, "station_day_files"), ledger)
-
-    def follow_source() -> None:
-        _follow_source(table, daily, input_digest(spark, source, ["weather_daily"]))
-
-    def read_corrections() -> DataFrame:
-        rows = materialize(stack_daily_files(files))
-        write_table(rows.where(any_missing(STATION_DAY)), f"{folder}/set_aside/{run}")
-        usable = rows.where(~any_missing(STATION_DAY))
-        return materialize(last_per_key(usable, STATION_DAY, DELIVERY_ORDER))
-
-    _, corrections = run_together(spark, [follow_source, read_corrections])
-    table.merge(corrections, lambda stored: apply_corrections(stored, corrections))
-    publish_table(files.select(*_FILE), f"{ledger}/{run}")
+    table = stored_daily_table(spark, folder, station_buckets)
+    sent = read_csv_files(spark, source, "station_day_files")
+    steps = [partial(follow_source, table, source), partial(Arrivals, sent, folder)]
+    _, arrivals = run_together(spark, steps)
+    arrivals.merge_into(table)
+    arrivals.mark_applied()
     return table.read().select(
         *STATION_DAY,
         "uf",

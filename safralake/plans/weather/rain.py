@@ -21,7 +21,7 @@ from safralake.plans.weather.station_files import (
     station_blocks,
 )
 from safralake.session import run_together
-from safralake.sources.inputs import read_input
+from safralake.sources.inputs import read_archives, read_input
 from safralake.sources.sinks import write_table
 from safralake.storage import materialize, output_folder
 
@@ -56,7 +56,7 @@ def usable_members(audited: DataFrame) -> DataFrame:
 
 
 def _read_audit(spark: SparkSession, source: str) -> DataFrame:
-    return audit_members(station_blocks(read_input(spark, source, "station_archives")))
+    return audit_members(station_blocks(read_archives(spark, source)))
 
 
 def summarise_audit(diagnostics: DataFrame) -> DataFrame:
@@ -166,7 +166,7 @@ def rain_layer_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     daily = read_input(spark, source, "weather_daily")
     return reconcile_layers(
         {
-            "raw": hourly_readings(station_blocks(read_input(spark, source, "station_archives"))),
+            "raw": hourly_readings(station_blocks(read_archives(spark, source))),
             "hourly": hourly.withColumn("precipitacao_mm", hourly_rain()),
             "daily": daily.withColumnRenamed("precipitacao_total_mm", "precipitacao_mm"),
         }

@@ -24,7 +24,7 @@ from safralake.plans.weather.station_files import (
 )
 from safralake.plans.weather.stations import site_years
 from safralake.session import run_together
-from safralake.sources.inputs import read_input
+from safralake.sources.inputs import read_archives
 from safralake.sources.sinks import write_table
 from safralake.storage import materialize, output_folder
 
@@ -70,7 +70,7 @@ def raw_climate_rebuild(
     ``suspect_gauges``, the rebuilt ``station_days`` and ``municipal_climate``, which is returned.
     """
     folder = output_folder(spark, output, "raw_climate_rebuild")
-    archives = read_input(spark, source, "station_archives")
+    archives = read_archives(spark, source)
 
     def rebuild_network() -> StationNetwork:
         wanted = F.isnotnull("erro") | in_study_states()

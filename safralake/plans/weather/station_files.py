@@ -16,7 +16,7 @@ from safralake.functions.text import has_text, slug, trim
 from safralake.operators.joins import join_lookup
 from safralake.operators.reshape import evaluate_once
 from safralake.sources.archives import BLOCK_BYTES, list_archives, read_csv_members
-from safralake.sources.inputs import read_input
+from safralake.sources.inputs import read_archives
 from safralake.sources.sinks import write_table
 from safralake.storage import materialize, output_folder
 
@@ -140,7 +140,7 @@ def archive_inventory(spark: SparkSession, source: str) -> DataFrame:
 
     ``archives_in_year`` makes years with no archive, or with several, stand out.
     """
-    files = materialize(list_archives(read_input(spark, source, "station_archives")))
+    files = materialize(list_archives(read_archives(spark, source)))
     years = files.groupBy("ano").agg(F.count_if("is_zip").alias("archives_in_year"))
     return join_lookup(files, years, ["ano"])
 
@@ -148,7 +148,7 @@ def archive_inventory(spark: SparkSession, source: str) -> DataFrame:
 @job
 def station_preambles(spark: SparkSession, source: str) -> DataFrame:
     """The station details ahead of the header in every readable station file, of any state."""
-    members = station_blocks(read_input(spark, source, "station_archives"), with_text=False)
+    members = station_blocks(read_archives(spark, source), with_text=False)
     return members.where(F.isnull("erro")).select(*MEMBER, "linha_cabecalho", *STATION_DETAILS)
 
 
@@ -156,7 +156,7 @@ def station_preambles(spark: SparkSession, source: str) -> DataFrame:
 def archive_ingest_errors(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write and return ``errors``: files that are no archive, and damaged or headless members."""
     folder = output_folder(spark, output, "archive_ingest_errors")
-    members = station_blocks(read_input(spark, source, "station_archives"), with_text=False)
+    members = station_blocks(read_archives(spark, source), with_text=False)
     return write_table(ingest_errors(members), f"{folder}/errors")
 
 
@@ -168,8 +168,13 @@ def raw_hourly_readings(spark: SparkSession, source: str, output: str | None = N
     files do not stop the run; they are listed in ``errors``. A rerun replaces both tables.
     """
     folder = output_folder(spark, output, "raw_hourly_readings")
-    rows = readings_and_errors(station_blocks(read_input(spark, source, "station_archives")))
+    return store_hourly_readings(read_archives(spark, source), folder)[0]
+
+
+def store_hourly_readings(archives: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``unpacked`` and ``errors`` in one pass, and return the readings and the errors."""
+    rows = readings_and_errors(station_blocks(archives))
     kinds = rows.withColumn("kind", F.expr("nvl2(erro, 'error', 'reading')"))
     stored = write_table(kinds, f"{folder}/unpacked", ["kind", "ano"])
-    write_table(ingest_errors(stored.where("kind = 'error'")), f"{folder}/errors")
-    return stored.where("kind = 'reading'").drop("kind", "erro")
+    errors = write_table(ingest_errors(stored.where("kind = 'error'")), f"{folder}/errors")
+    return stored.where("kind = 'reading'").drop("kind", "erro"), errors

@@ -10,7 +10,7 @@ from safralake.functions.measures import geo_quality, percent
 from safralake.functions.statistics import span
 from safralake.operators.ordering import top_k
 from safralake.operators.quantiles import weighted_medians
-from safralake.operators.spatial import join_within
+from safralake.operators.spatial import join_within, points_within
 from safralake.plans.territory.boundaries import read_study_boundaries
 from safralake.sources.inputs import read_input
 from safralake.storage import materialize
@@ -46,27 +46,45 @@ def at_median_position(sites: DataFrame, keys: Sequence[str], *aggregates: Colum
     return weighted_medians(sites, keys, ["latitude", "longitude"], "days", aggregates)
 
 
-def place_on_map(points: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Add ``codigo_ibge``, ``municipio`` and ``uf_ibge`` of each municipality around a point."""
-    outlines = boundaries.selectExpr(
+def _outlines(boundaries: DataFrame) -> DataFrame:
+    return boundaries.selectExpr(
         "cd_mun AS codigo_ibge", "nm_mun AS municipio", "sigla_uf AS uf_ibge", "geometry"
     )
-    return join_within(points, outlines)
+
+
+def place_on_map(points: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Add ``codigo_ibge``, ``municipio`` and ``uf_ibge`` of each municipality around a point."""
+    return join_within(points, _outlines(boundaries))
+
+
+def _declared_positions(sites: DataFrame, *aggregates: Column) -> DataFrame:
+    declared = sites.dropna(subset=["uf", "regiao"])
+    return at_median_position(declared, ["codigo_wmo", "ano", "uf", "regiao"], *aggregates)
 
 
 def locate_station_years(sites: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Each station's median position per year and declared place, matched to the map."""
-    positions = at_median_position(
+    positions = _declared_positions(
         sites,
-        ["codigo_wmo", "ano", "uf", "regiao"],
         F.sum("days").alias("dias_registrados"),
         F.min("first_day").alias("primeira_data"),
         F.max("last_day").alias("ultima_data"),
     )
-    placed = place_on_map(materialize(positions.dropna(subset=["uf", "regiao"])), boundaries)
+    placed = place_on_map(materialize(positions), boundaries)
     return placed.withColumn("qualidade_geografica", geo_quality("uf", "uf_ibge"))
 
 
+def confirmed_hosts(sites: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Station, year and code of the rows that :func:`locate_station_years` finds ``ok``.
+
+    A row may repeat. The unmatched positions are not needed here, which spares a join.
+    """
+    placed = points_within(_declared_positions(sites), _outlines(boundaries))
+    return placed.where(geo_quality("uf", "uf_ibge") == "ok").select(
+        "codigo_wmo", "ano", "codigo_ibge"
+    )
+
+
 @job
 def station_year_locations(spark: SparkSession, source: str) -> DataFrame:
     """The municipality of every station in every year, and whether its declared state agrees.

@@ -1,8 +1,10 @@
-"""ZIP archives held as rows, with ``caminho``, ``ano`` and their bytes in ``conteudo``.
+"""ZIP archives given as rows of ``caminho``, ``ano``, and either ``location`` or ``conteudo``.
 
-Spark has no ZIP codec. The task that reads an archive only lists it and deals the members' still
-compressed bytes out, so one large archive keeps many tasks busy. These inflate the members into
-blocks of whole lines; reading those lines is left to Spark.
+Spark has no ZIP codec. One task lists an archive and deals its members out, so one large archive
+keeps many tasks busy. With a ``location``, only the member list is read there and a member travels
+as a byte range, so neither has a size limit. Members of an archive that is held in ``conteudo``
+travel as their still compressed bytes. Tasks inflate them into blocks of whole lines; reading those
+lines is left to Spark.
 """
 
 import io
@@ -11,6 +13,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from functools import partial
 from itertools import chain, islice
 
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from safralake.session import ship_with_tasks
+from safralake.sources.task_files import RangeReader
 
 ship_with_tasks(__name__)
 
@@ -60,6 +64,8 @@ _MEMBERS = pa.schema(
         "arquivo": pa.string(),
         "erro": pa.string(),
         **dict.fromkeys(_MEMBER_FACTS, pa.int64()),
+        "location": pa.string(),
+        "offset": pa.int64(),
         "compressed": pa.binary(),
     }
 )
@@ -78,8 +84,7 @@ _BLOCKS = pa.schema(
 
 def list_archives(files: DataFrame) -> DataFrame:
     """Per file: its size, whether its content is a ZIP archive, and how many members it lists."""
-    contents = files.select("caminho", "ano", "conteudo")
-    return contents.mapInArrow(_list_batches, from_arrow_schema(_LISTING))
+    return _handles(files).mapInArrow(_list_batches, from_arrow_schema(_LISTING))
 
 
 def read_csv_members(
@@ -99,7 +104,7 @@ def read_csv_members(
     # Members grow tenfold when inflated, so Spark must not merge these tasks by their input size.
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = (
-        files.select("caminho", "ano", "conteudo")
+        _handles(files)
         .mapInArrow(_member_batches, from_arrow_schema(_MEMBERS))
         .repartition(tasks, "caminho", "arquivo")
         .mapInArrow(partial(_block_batches, inflate), from_arrow_schema(_BLOCKS))
@@ -107,14 +112,24 @@ def read_csv_members(
     return blocks.withColumns({name: F.decode(name, "ISO-8859-1") for name in ("head", "block")})
 
 
+def _handles(files: DataFrame) -> DataFrame:
+    return files.select("caminho", "ano", "location" if "location" in files.columns else "conteudo")
+
+
+def _open(handle: str | bytes) -> RangeReader | io.BytesIO:
+    return RangeReader(handle) if isinstance(handle, str) else io.BytesIO(handle)
+
+
 def _opened(batch: pa.RecordBatch) -> Iterator[tuple[dict, zipfile.ZipFile | None]]:
-    for path, year, content in zip(*batch.columns):
-        data = content.as_py()
-        try:
-            archive = zipfile.ZipFile(io.BytesIO(data))
-        except _DAMAGE:
-            archive = None
-        yield {"caminho": path.as_py(), "ano": year.as_py(), "size_bytes": len(data)}, archive
+    for cells in zip(*batch.columns):
+        path, year, handle = (cell.as_py() for cell in cells)
+        with closing(_open(handle)) as content:
+            file = {"caminho": path, "ano": year, "size_bytes": content.seek(0, io.SEEK_END)}
+            try:
+                archive = zipfile.ZipFile(content)
+            except _DAMAGE:
+                archive = None
+            yield file | {"location": handle if isinstance(handle, str) else None}, archive
 
 
 def _csv_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
@@ -144,13 +159,12 @@ def _batched(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
 
 def _member_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     archives = (opened for batch in batches for opened in _opened(batch))
-    rows = (file | member for file, archive in archives for member in _compressed_members(archive))
-    return _batched(rows, _MEMBERS)
+    return _batched((row for opened in archives for row in _listed_members(*opened)), _MEMBERS)
 
 
-def _compressed_members(archive: zipfile.ZipFile | None) -> Iterator[dict]:
+def _listed_members(file: dict, archive: zipfile.ZipFile | None) -> Iterator[dict]:
     if archive is None:
-        yield {"erro": "not_zip"}
+        yield file | {"erro": "not_zip"}
         return
     for member in _csv_members(archive):
         try:
@@ -159,10 +173,13 @@ def _compressed_members(archive: zipfile.ZipFile | None) -> Iterator[dict]:
             archive.fp.seek(member.header_offset + _LOCAL_HEADER_BYTES - 4)
             archive.fp.seek(sum(struct.unpack("<HH", archive.fp.read(4))), io.SEEK_CUR)
             row = {name: pa.scalar(getattr(member, name), pa.int64()) for name in _MEMBER_FACTS}
-            row["compressed"] = archive.fp.read(member.compress_size)
+            if file["location"]:
+                row["offset"] = archive.fp.tell()
+            else:
+                row |= {"offset": 0, "compressed": archive.fp.read(member.compress_size)}
         except _DAMAGE:
             row = {"erro": "unreadable"}
-        yield {"arquivo": member.filename, **row}
+        yield file | {"arquivo": member.filename} | row
 
 
 def _block_batches(
@@ -203,6 +220,8 @@ def _line_blocks(member: dict, min_lines: int, block_bytes: int) -> Iterator[byt
     facts = zipfile.ZipInfo(member["arquivo"])
     for name in _MEMBER_FACTS:
         setattr(facts, name, member[name])
-    with zipfile.ZipExtFile(io.BytesIO(member["compressed"]), "r", facts) as stream:
+    with closing(_open(member["location"] or member["compressed"])) as file:
+        file.seek(member["offset"])
+        stream = zipfile.ZipExtFile(file, "r", facts)
         while block := stream.read(block_bytes):
             yield block + b"".join(islice(stream, min_lines))

@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from safralake.functions.columns import ColumnOrName
-from safralake.functions.text import csv_fields, empty_to_null, has_text, slug, strip_bom
+from safralake.functions.text import csv_fields, decoded, empty_to_null, has_text, slug, strip_bom
 from safralake.operators.reshape import conform, evaluate_once, union_all
 from safralake.sources.schemas import GEOMETRY
 from safralake.sources.sinks import write_table
 from safralake.storage import absolute_path, listed_files, materialize, new_folder
 
 
+def unescaped(uri: ColumnOrName) -> Column:
+    """A URI, or a part of one, without its per cent escapes."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def relative_path(spark: SparkSession, folder: str, uri: ColumnOrName) -> Column:
     """A file's URI as a readable path below ``folder``."""
-    path = F.regexp_replace(uri, "^[^/:]+:(//[^/]*)?", "")
-    readable = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    readable = unescaped(F.regexp_replace(uri, "^[^/:]+:(//[^/]*)?", ""))
     return F.substr(readable, F.lit(len(absolute_path(spark, folder).rstrip("/")) + 2))
 
 
@@ -67,12 +71,15 @@ def read_csv_by_name(
     alias: Callable[[str], str] = str,
     defaults: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Stack UTF-8 CSV files into ``schema``, matching their header names by slug.
+    """Stack CSV files of any size into ``schema``, matching their header names by slug.
 
     Spark matches CSV columns by position and would silently swap reordered ones. So a small stored
     table says where each file has each column, and one scan of all lines is joined to it. A header
     without commas means semicolons. A column may also go by the name that ``alias`` gives for it,
     and ``defaults`` fills columns that a file lacks, for instance from ``_metadata``.
+
+    A file is Latin-1 if any of its splits is not UTF-8. Each row has its file in ``caminho``, and
+    the ``erro`` ``no_header`` if that file has none of the columns.
     """
     defaults = defaults or {}
     places = [
@@ -82,15 +89,20 @@ def read_csv_by_name(
     ]
     layouts = (
         _scan_lines(spark, folder)
-        .where("split = 0")
+        .withColumn("encoding", F.expr("if(is_valid_utf8(texto), 'utf-8', 'latin-1')"))
+        .where("split = 0 OR encoding != 'utf-8'")
+        .withColumn("texto", F.expr("if(split = 0, texto, NULL)"))
         .groupBy("uri")
-        .agg(_first_line().alias("header"))
-        .withColumn("names", F.transform(_fields("header"), slug))
-        .selectExpr("uri", "header", f"array({', '.join(places)}) AS places")
+        .agg(_first_line().cast("binary").alias("header"), F.min("encoding").alias("encoding"))
+        .withColumn("header", decoded(F.col("header"), F.col("encoding")))
+        .transform(evaluate_once, "names", F.transform(_fields("header"), slug))
+        .selectExpr("uri", "encoding", "header", f"array({', '.join(places)}) AS places")
+        .withColumn("caminho", relative_path(spark, folder, "uri"))
+        .withColumn("erro", F.expr("if(array_max(places) > 0, NULL, 'no_header')"))
     )
     lines = spark.read.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
-        strip_bom("value").alias("line"),
+        F.col("value").cast("binary").alias("raw"),
         *(value.cast("string").alias(name) for name, value in defaults.items()),
     )
 
@@ -101,10 +113,12 @@ def read_csv_by_name(
 
     rows = (
         lines.join(write_table(layouts, new_folder(spark, "csv_layouts")), "uri")
+        .transform(evaluate_once, "line", strip_bom(decoded(F.col("raw"), F.col("encoding"))))
         .where(has_text("line") & (F.col("line") != F.col("header")))
         .transform(evaluate_once, "fields", _fields("line"))
     )
-    return conform(rows.select(*(cell(*column) for column in enumerate(schema.names))), schema)
+    cells, origin = (cell(*column) for column in enumerate(schema.names)), ["caminho", "erro"]
+    return conform(rows.select(*origin, *cells), schema, keep=origin)
 
 
 def _fields(line: str) -> Column:
@@ -127,6 +141,29 @@ def as_file_rows(scan: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def as_file_handles(scan: DataFrame, folder: str) -> DataFrame:
+    """A ``binaryFile`` scan as ``caminho`` and full ``location``; no content is read."""
+    path = relative_path(scan.sparkSession, folder, "_metadata.file_path")
+    return scan.select(path.alias("caminho"), F.col("path").alias("location"))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``caminho``, full ``location``, ``size_bytes`` and ``modificado_em`` of the files below.
+
+    No content is read. Spark's scan skips empty files, so these are listed without a time.
+    """
+    scan = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    path = relative_path(spark, folder, "_metadata.file_path")
+    details = scan.groupBy(path.alias("caminho")).agg(
+        F.max("length").alias("size_bytes"),
+        F.max(as_utc("modificationTime")).alias("modificado_em"),
+    )
+    names = listed_files(scan).select(
+        relative_path(spark, folder, "uri").alias("caminho"), unescaped("uri").alias("location")
+    )
+    return names.join(details, "caminho", "left").fillna({"size_bytes": 0})
+
+
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file below ``folder``, including the empty files that Spark's scan skips."""
     scan = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
@@ -140,17 +177,21 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     return union_all([files, empty])
 
 
-def read_geojson_lines(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Outlines from files with one GeoJSON feature per line.
+def read_geojson_lines(
+    spark: SparkSession, folder: str, schema: T.StructType, strict: bool = True
+) -> DataFrame:
+    """Outlines from files with one GeoJSON feature per line, each with its file in ``caminho``.
 
     Properties are matched to ``schema`` in any letter case; a ``Polygon`` becomes a geometry with
-    one part.
+    one part. A malformed line fails the job or, unless ``strict``, has the ``erro`` ``not_json``.
     """
+    shape = "properties map<string,string>, geometry struct<type:string,coordinates:string>"
     features = spark.read.json(
         folder,
-        schema="properties map<string,string>, geometry struct<type:string,coordinates:string>",
+        schema=f"{shape}, malformed string",
+        columnNameOfCorruptRecord="malformed",
         recursiveFileLookup=True,
-        mode="FAILFAST",
+        mode="FAILFAST" if strict else "PERMISSIVE",
     )
     parts = F.expr(
         """CASE geometry.type WHEN 'Polygon' THEN concat('[', geometry.coordinates, ']')
@@ -161,8 +202,11 @@ def read_geojson_lines(spark: SparkSession, folder: str, schema: T.StructType) -
     flat = features.select(
         *(F.try_element_at(properties, F.lit(name)).alias(name) for name in attributes.names),
         F.from_json(parts, GEOMETRY).alias("geometry"),
+        relative_path(spark, folder, "_metadata.file_path").alias("caminho"),
+        F.expr("nvl2(malformed, 'not_json', NULL) AS erro"),
     )
-    return conform(flat, attributes, keep=["geometry"]).select(*schema.names)
+    origin = ["caminho", "erro"]
+    return conform(flat, attributes, keep=["geometry", *origin]).select(*schema.names, *origin)
 
 
 def file_inventory(spark: SparkSession, folder: str, separator: str = ",") -> DataFrame:

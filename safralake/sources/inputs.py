@@ -10,17 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safralake.operators.reshape import nan_to_null
+from safralake.sources.csv_content import CsvFiles, csv_table
+from safralake.sources.csv_folder import csv_folder
 from safralake.sources.files import (
+    as_file_handles,
     as_file_rows,
     as_utc,
     file_inventory,
+    list_files,
     read_csv_by_name,
     read_geojson_lines,
     read_text_lines,
     read_whole_files,
+    unescaped,
 )
 from safralake.sources.schemas import INPUT_SCHEMAS
-from safralake.storage import exists
+from safralake.sources.task_files import tasks_can_open
+from safralake.storage import exists, folder_bytes
 
 
 def _locate_input(spark: SparkSession, source: str, name: str) -> str:
@@ -38,9 +44,38 @@ def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
     return nan_to_null(spark.read.schema(schema).parquet(path))
 
 
+def read_csv_files(spark: SparkSession, source: str, name: str) -> CsvFiles:
+    """An input that consists of CSV files. Those of a folder are read in splits, at any size."""
+    path = _locate_input(spark, source, name)
+    if path.endswith(".parquet"):
+        return csv_table(read_input(spark, source, name))
+    return csv_folder(spark, path)
+
+
+def read_archives(spark: SparkSession, source: str) -> DataFrame:
+    """The station archives, as :mod:`safralake.sources.archives` takes them."""
+    path = _locate_input(spark, source, "station_archives")
+    if path.endswith(".parquet"):
+        return read_input(spark, source, "station_archives")
+    return archives_in(spark, path)
+
+
+def archives_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of year folders by location, or whole where only Spark's readers reach them."""
+    read = list_files if tasks_can_open(spark, folder) else read_whole_files
+    return _with_folder_year(read(spark, folder))
+
+
+def read_inventory_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Emission inventories. A file's name starts with its source, and years may be bare numbers."""
+    fonte = F.lower(F.regexp_extract(unescaped("_metadata.file_name"), "^[A-Za-z0-9]*", 0))
+    schema = INPUT_SCHEMAS["emission_inventory"]
+    return read_csv_by_name(spark, folder, schema, _bare_year, {"fonte": fonte})
+
+
 def _read_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = INPUT_SCHEMAS[name]
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    file_name = unescaped("_metadata.file_name")
     match name:
         case "crop_report":
             return read_text_lines(spark, folder)
@@ -55,9 +90,7 @@ def _read_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
                 raise ValueError(f"Expected one soil export in {folder}, found {exports}")
             return read_csv_by_name(spark, folder, schema)
         case "emission_inventory":
-            # An inventory's file name starts with its source, and its years are bare numbers.
-            fonte = F.lower(F.regexp_extract(file_name, "^[A-Za-z0-9]*", 0))
-            return read_csv_by_name(spark, folder, schema, _bare_year, {"fonte": fonte})
+            return read_inventory_files(spark, folder)
         case "weather_hourly":
             # Hourly files are named <year>_<station>_*.csv.
             arrival = as_utc("_metadata.file_modification_time")
@@ -89,6 +122,11 @@ def input_digest(spark: SparkSession, source: str, names: Sequence[str]) -> str:
     return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
+def input_bytes(spark: SparkSession, source: str, names: Sequence[str]) -> int:
+    """The size of all files of these inputs."""
+    return sum(folder_bytes(spark, _locate_input(spark, source, name)) for name in names)
+
+
 def stream_input(
     spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -105,4 +143,5 @@ def stream_input(
         raise ValueError(f"{name} can only be streamed from a Parquet table")
     file_columns = "path string, modificationTime timestamp, length long, content binary"
     scan = reader.load(path, "binaryFile", file_columns, recursiveFileLookup=True)
-    return _with_folder_year(as_file_rows(scan, path)).select(*schema.names)
+    as_rows = as_file_handles if tasks_can_open(spark, path) else as_file_rows
+    return _with_folder_year(as_rows(scan, path))

@@ -58,20 +58,33 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return exists(spark, path)
 
 
+def draft_of(path: str) -> str:
+    """A new hidden folder beside ``path``, from which a table can be renamed into place."""
+    parent, name = path.rsplit("/", 1)
+    return f"{parent}/_drafts/{name.partition('=')[0]}-{uuid.uuid4().hex}"
+
+
 def publish_table(
-    df: DataFrame, path: str, check: Callable[[DataFrame], object] | None = None
+    df: DataFrame,
+    path: str,
+    check: Callable[[DataFrame], object] | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write a new table in a hidden folder, let ``check`` read it there, then move it to ``path``.
+    """Write a table in a hidden folder, let ``check`` read it there, then move it to ``path``.
 
-    On a file system that renames folders atomically, readers see the whole table or none of it.
+    On a file system that renames folders atomically, readers see the whole table or none of it. An
+    earlier table stays until the check has passed, and then moves among the ``_drafts``.
     """
-    parent, name = path.rsplit("/", 1)
-    draft = f"{parent}/_drafts/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(draft)
+    spark, draft = df.sparkSession, draft_of(path)
+    if not _is_replaceable(spark, path):
+        raise FileExistsError(f"{path} holds files that are not an earlier table")
+    df.write.partitionBy(*partition_by).parquet(draft)
     if check:
-        check(read_table(df.sparkSession, draft, df.schema))
-    rename(df.sparkSession, draft, path)
-    return read_table(df.sparkSession, path, df.schema)
+        check(read_table(spark, draft, df.schema))
+    if is_published(spark, path):
+        rename(spark, path, f"{draft}-superseded")
+    rename(spark, draft, path)
+    return read_table(spark, path, df.schema)
 
 
 def _segment_folder(segment: Column) -> Column:

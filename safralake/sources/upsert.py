@@ -3,12 +3,21 @@
 import json
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from safralake.storage import child_names, exists, read_note, rename, write_note
+from safralake.session import run_together
+from safralake.sources.sinks import write_table
+from safralake.storage import child_names, exists, new_folder, read_note, rename, write_note
+
+_PARALLEL_MOVES = 16
+_FOLDERS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -18,7 +27,7 @@ class UpsertTable:
     ``partitions`` names each level of folders and gives the SQL expression that puts a row in one,
     such as its month: a non-null number, or text of letters, digits and ``_``. A replaced partition
     is moved below ``_superseded`` and never deleted here; give that folder a retention rule. The
-    table allows one writer at a time.
+    table allows one writer at a time. For small, frequent changes use a ``BatchLog`` instead.
     """
 
     spark: SparkSession
@@ -38,69 +47,73 @@ class UpsertTable:
             raise ValueError(f"{self.path} holds a table of another layout than {layout}")
         return self
 
-    @property
-    def folder_of_row(self) -> str:
-        """SQL for the folder that holds a row, relative to the table."""
-        levels = (f"'{name}=' || ({rule})" for name, rule in self.partitions.items())
-        return " || '/' || ".join(levels)
+    def with_partitions(self, rows: DataFrame) -> DataFrame:
+        """Add the partition of each row, as a text column per level."""
+        rules = self.partitions.items()
+        return rows.withColumns({name: F.expr(rule).cast("string") for name, rule in rules})
 
-    def read(self, scope: DataFrame | None = None) -> DataFrame:
-        """All stored rows, or only the partitions that the rows of ``scope`` fall in."""
-        return self.read_folders([""] if scope is None else self.folders_of(scope))
+    def partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The partitions that these rows fall in, stored so that Spark knows how few they are."""
+        found = self.with_partitions(rows).select(*self.partitions).distinct()
+        return write_table(found, new_folder(self.spark, "partitions"))
 
-    def read_folders(self, folders: list[str]) -> DataFrame:
-        """The rows of these partitions; one that is absent has none."""
+    def scan(self) -> DataFrame:
+        """All rows :meth:`with_partitions`; a filter on those columns skips the other folders."""
         self._finish_merges()
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        stored = [path for path in paths if exists(self.spark, path)]
-        return self.spark.read.schema(self.schema).parquet(*stored, recursiveFileLookup=True)
+        levels = [T.StructField(name, T.StringType()) for name in self.partitions]
+        return self.spark.read.schema(T.StructType([*self.schema, *levels])).parquet(self.path)
 
-    def folders_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that these rows fall in."""
-        return [folder for (folder,) in rows.selectExpr(self.folder_of_row).distinct().collect()]
+    def read(self, partitions: DataFrame | None = None) -> DataFrame:
+        """All stored rows, or those of some partitions, to which Spark prunes the scan."""
+        rows, levels = self.scan(), list(self.partitions)
+        if partitions is not None:
+            # Spark prunes by a join only if its other side is filtered.
+            rows = rows.join(partitions.where(F.col(levels[0]) != ""), levels, "left_semi")
+        return rows.select(*self.schema.names)
 
     def merge(self, scope: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that the rows of ``scope`` fall in; see :meth:`replace`."""
-        self.replace(self.folders_of(scope), combine)
-
-    def replace(self, folders: list[str], combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace these partitions by ``combine(their rows)``, which must all fall in them again.
+        """Replace the partitions that the rows of ``scope`` fall in by ``combine(their rows)``.
 
         ``combine`` must give the same rows when applied twice; a repeated merge is then harmless.
-        The new partitions are written aside and renamed into place, and a merge that stops half
-        way is completed before the table is used again.
+        """
+        touched = self.partitions_of(scope)
+        rows = self.with_partitions(combine(self.read(touched)))
+        self.replace(touched, rows.hint("rebalance", *self.partitions))
+
+    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
+        """Let ``rows`` be all that the partitions in ``scope`` hold; both have partition columns.
+
+        The new partitions are written aside and moved into place many at a time, and a merge that
+        stops half way is completed before the table is used again.
         """
         self._finish_merges()
-        if not folders:
-            return
-        rules = [f"{rule} AS {name}" for name, rule in self.partitions.items()]
-        rows = combine(self.read_folders(folders)).selectExpr(*self.schema.names, *rules)
-        merge = f"{self.path}/_merges/{uuid.uuid4().hex}"
-        writer = rows.hint("rebalance", *self.partitions).write
-        writer.parquet(f"{merge}/new", partitionBy=list(self.partitions))
-        has_rows = {folder: exists(self.spark, f"{merge}/new/{folder}") for folder in folders}
-        write_note(self.spark, f"{merge}/_READY", json.dumps(has_rows))
+        merge, levels = f"{self.path}/_merges/{uuid.uuid4().hex}", list(self.partitions)
+        folder = " || '/' || ".join(f"'{name}=' || {name}" for name in levels)
+        new = rows.select(*self.schema.names, *levels).write.partitionBy(*levels)
+        folders = scope.selectExpr(folder).distinct().write
+        writes = [partial(new.parquet, f"{merge}/new"), partial(folders.text, f"{merge}/folders")]
+        run_together(self.spark, writes)
+        write_note(self.spark, f"{merge}/_READY", "")
         self._finish_merges()
 
     def _finish_merges(self) -> None:
         for name in child_names(self.spark, f"{self.path}/_merges"):
             merge = f"{self.path}/_merges/{name}"
             if exists(self.spark, f"{merge}/_READY"):
-                folders = json.loads(read_note(self.spark, f"{merge}/_READY"))
-                for folder, has_rows in folders.items():
-                    self._swap_in(merge, folder, has_rows)
+                if not exists(self.spark, f"{merge}/_CLEARED"):
+                    self._move_folders(merge, self.path, f"{merge}/old")
+                    write_note(self.spark, f"{merge}/_CLEARED", "")
+                self._move_folders(merge, f"{merge}/new", self.path)
                 rename(self.spark, merge, f"{self.path}/_superseded/{name}")
 
-    def _swap_in(self, merge: str, folder: str, has_rows: bool) -> None:
-        current, new = f"{self.path}/{folder}", f"{merge}/new/{folder}"
-        if has_rows and not exists(self.spark, new):
-            return
-        if exists(self.spark, current):
-            rename(self.spark, current, f"{merge}/old/{folder}")
-        if has_rows:
-            rename(self.spark, new, current)
+    def _move_folders(self, merge: str, origin: str, destination: str) -> None:
+        """Move those of a merge's folders that are still at ``origin``."""
 
+        def move(folder: str) -> None:
+            if exists(self.spark, f"{origin}/{folder}"):
+                rename(self.spark, f"{origin}/{folder}", f"{destination}/{folder}")
 
-def station_bucket(buckets: int) -> str:
-    """A partition rule that keeps each station's rows in one of so many folders."""
-    return f"pmod(hash(codigo_wmo), {buckets})"
+        folders = self.spark.read.text(f"{merge}/folders").toLocalIterator()
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            for some in batched((row.value for row in folders), _FOLDERS_AT_ONCE):
+                list(pool.map(move, some))

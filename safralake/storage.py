@@ -10,7 +10,8 @@ import uuid
 from functools import lru_cache
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
@@ -59,6 +60,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_with_values(df: DataFrame, few: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize`, and the sorted values of an expression that has only a few.
+
+    They are gathered while the rows go by, so there is no second pass.
+    """
+    observation = Observation()
+    stored = materialize(df.observe(observation, F.collect_set(few).alias("values")))
+    return stored, sorted(observation.get["values"])
+
+
 @lru_cache(maxsize=16)
 def _file_system(context: SparkContext, root: str):
     """Remembered, since a merge asks about very many folders and each lookup calls the JVM."""
@@ -98,6 +109,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of each file that Spark listed to plan a scan; no name passes through Python."""
     spark = scan.sparkSession

@@ -2,5 +2,6 @@
 
 Each takes ``output``, where its tables and its progress are kept. Run again with the same folder,
 it reads only new files. By default a job catches up and returns; with ``every`` it keeps running.
-No job has a watermark, since a correction counts however late it comes.
+No job has a watermark, since a correction counts however late it comes. Tables are batch logs, so a
+trigger writes only what it brings, and Spark keeps no state besides its progress.
 """

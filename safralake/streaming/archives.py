@@ -1,5 +1,7 @@
 """The rain audit, kept current as raw archives arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,22 +9,16 @@ from pyspark.sql.types import StructType
 from safralake.catalog import job
 from safralake.plans.weather.rain import audit_members, is_stuck, usable_members
 from safralake.plans.weather.station_files import ingest_errors, station_blocks
+from safralake.sources.batch_log import BatchLog
 from safralake.sources.inputs import stream_input
 from safralake.sources.sinks import write_table
-from safralake.sources.upsert import UpsertTable
 from safralake.storage import output_folder
-from safralake.streaming.runner import add_batch, cached, run_stream
+from safralake.streaming.runner import add_up_tallies, cached, run_stream
 
 _KEYS = ["codigo_wmo", "ano"]
 _SUMS = ["arquivos", "registros", "validos", "positivos", "precipitacao_acumulada_mm"]
 _TALLY = """codigo_wmo string, ano int, arquivos long, registros long, validos long,
-    positivos long, precipitacao_acumulada_mm double, suspeita boolean, last_batch long"""
-
-
-def add_to_tally(tally: DataFrame, members: DataFrame, batch_number: int) -> DataFrame:
-    """The tally with a batch of audited members added, and its gauges judged anew."""
-    arrivals = members.withColumn("arquivos", F.lit(1))
-    return add_batch(tally, arrivals, batch_number, _KEYS, _SUMS).withColumn("suspeita", is_stuck())
+    positivos long, precipitacao_acumulada_mm double"""
 
 
 @job
@@ -39,16 +35,15 @@ def stream_archive_audit(
     and no rain, so a later archive can clear it. Unusable files go to ``errors``.
     """
     folder = output_folder(spark, output, "stream_archive_audit")
-    table = UpsertTable(
-        spark, f"{folder}/tally", StructType.fromDDL(_TALLY), {"period": "coalesce(ano, 0)"}
-    ).create_if_absent()
+    add_up = partial(add_up_tallies, keys=_KEYS, sums=_SUMS)
+    table = BatchLog(spark, f"{folder}/tally", StructType.fromDDL(_TALLY), add_up)
 
     def audit(batch: DataFrame, number: int) -> None:
         with cached(audit_members(station_blocks(batch))) as audited:
             write_table(ingest_errors(audited), f"{folder}/errors/batch={number}")
             members = usable_members(audited).where(F.isnotnull("codigo_wmo"))
-            table.merge(members, lambda tally: add_to_tally(tally, members, number))
+            table.append(members.withColumn("arquivos", F.lit(1)), number)
 
     archives = stream_input(spark, source, "station_archives", files_per_batch)
     run_stream(archives, audit, folder, every)
-    return table.read().drop("last_batch")
+    return table.read().withColumn("suspeita", is_stuck())

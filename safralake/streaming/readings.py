@@ -15,19 +15,15 @@ from safralake.plans.weather.hourly import (
     with_hour,
 )
 from safralake.session import run_together
+from safralake.sources.batch_log import BatchLog
 from safralake.sources.inputs import stream_input
 from safralake.sources.sinks import write_table
-from safralake.sources.upsert import UpsertTable, station_bucket
 from safralake.storage import output_folder
-from safralake.streaming.runner import add_batch, cached, run_stream
+from safralake.streaming.runner import add_up_tallies, run_stream
 
 LATE_AFTER_DAYS = 2
-_PERIODS = {
-    "month": "year(data) * 100 + month(data)",
-    "day": "year(data) * 10000 + month(data) * 100 + day(data)",
-}
 _GAUGES = """codigo_wmo string, month date, registros long, validos long, zeros long,
-    positivos long, precipitacao_max_mm double, atrasados long, last_batch long"""
+    positivos long, precipitacao_max_mm double, atrasados long"""
 
 
 @job
@@ -37,30 +33,20 @@ def stream_current_readings(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
-    partition_by: str = "month",
-    station_buckets: int = 8,
 ) -> DataFrame:
     """Keep ``readings`` at the latest arrival for each station and hour, and return it.
 
-    The stored table is the only state: a batch is merged into just the partitions that it touches.
-    One is a month, or a day, of one of the ``station_buckets``; choose them so that it holds some
-    hundred megabytes. Rows without a station, date or hour go to ``set_aside``.
+    Each batch stores its own winners, which compete with the earlier ones when the table is read or
+    compacted. Rows without a station, date or hour go to ``set_aside``.
     """
     folder = output_folder(spark, output, "stream_current_readings")
     rows = stream_input(spark, source, "weather_hourly", files_per_batch)
-    partitions = {"period": _PERIODS[partition_by], "bucket": station_bucket(station_buckets)}
-    table = UpsertTable(
-        spark, f"{folder}/readings", typed_readings(rows).schema, partitions
-    ).create_if_absent()
-
-    def merge(batch: DataFrame) -> None:
-        with cached(typed_readings(batch)) as arrivals:
-            table.merge(arrivals, lambda old: current_readings(old.union(arrivals)))
+    table = BatchLog(spark, f"{folder}/readings", typed_readings(rows).schema, current_readings)
 
     def upsert(batch: DataFrame, number: int) -> None:
         unusable = with_hour(batch).where(~has_station_hour()).drop("hora")
         set_aside = partial(write_table, unusable, f"{folder}/set_aside/batch={number}")
-        run_together(spark, [partial(merge, batch), set_aside])
+        run_together(spark, [partial(table.append, typed_readings(batch), number), set_aside])
 
     run_stream(rows, upsert, folder, every)
     return table.read()
@@ -73,18 +59,12 @@ def stream_gauge_watch(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
-    station_buckets: int = 8,
 ) -> DataFrame:
     """Keep ``gauges``, each station's monthly rain counts and late arrivals, and return it.
 
-    Every row counts, repeats and corrections too: this watches the feed, not the weather. The
-    stream holds no state; each batch's counts are added to the partitions that it touches.
+    Every row counts, repeats and corrections too: this watches the feed, not the weather.
     """
     folder = output_folder(spark, output, "stream_gauge_watch")
-    partitions = {"ano": "year(month)", "bucket": station_bucket(station_buckets)}
-    table = UpsertTable(
-        spark, f"{folder}/gauges", StructType.fromDDL(_GAUGES), partitions
-    ).create_if_absent()
     keys, rain = ["codigo_wmo", "month"], F.col("rain")
     delay = F.datediff(F.col("recebido_em").cast("date"), "data")
     counts = {
@@ -95,11 +75,12 @@ def stream_gauge_watch(
         "atrasados": F.count_if(delay >= LATE_AFTER_DAYS),
     }
     maxima = {"precipitacao_max_mm": F.max(rain)}
+    add_up = partial(add_up_tallies, keys=keys, sums=list(counts), maxima=list(maxima))
+    table = BatchLog(spark, f"{folder}/gauges", StructType.fromDDL(_GAUGES), add_up)
 
     def add(batch: DataFrame, number: int) -> None:
         figures = [figure.alias(name) for name, figure in (counts | maxima).items()]
-        with cached(batch.groupBy(*keys).agg(*figures)) as new:
-            table.merge(new, lambda old: add_batch(old, new, number, keys, [*counts], [*maxima]))
+        table.append(batch.groupBy(*keys).agg(*figures), number)
 
     rows = (
         stream_input(spark, source, "weather_hourly", files_per_batch)
@@ -107,4 +88,4 @@ def stream_gauge_watch(
         .withColumns({"month": F.trunc("data", "month"), "rain": hourly_rain()})
     )
     run_stream(rows, add, folder, every)
-    return table.read().drop("last_batch")
+    return table.read()

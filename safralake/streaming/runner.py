@@ -41,26 +41,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def add_batch(
-    tally: DataFrame,
-    arrivals: DataFrame,
-    number: int,
-    keys: Sequence[str],
-    sums: Sequence[str],
-    maxima: Sequence[str] = (),
+def add_up_tallies(
+    rows: DataFrame, keys: Sequence[str], sums: Sequence[str], maxima: Sequence[str] = ()
 ) -> DataFrame:
-    """A stored tally with the ``arrivals`` of batch ``number`` added.
-
-    Each row remembers its ``last_batch``, so a batch that comes again is not added again.
-    """
-    counted = f"max(last_batch) >= {number}"
-    totals = [
-        F.expr(f"if({counted}, sum({name}) FILTER (WHERE last_batch >= 0), sum({name})) AS {name}")
-        for name in sums
-    ]
-    return (
-        tally.unionByName(arrivals.select(*keys, *sums, *maxima), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(*totals, *(F.max(name).alias(name) for name in maxima))
-        .withColumn("last_batch", F.lit(number).cast("long"))
-    )
+    """Partial tallies combined into one row per key."""
+    totals = [F.sum(name).alias(name) for name in sums]
+    return rows.groupBy(*keys).agg(*totals, *(F.max(name).alias(name) for name in maxima))

@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 from safralake.catalog import job
 from safralake.operators.reshape import evaluate_once
 from safralake.plans.weather.hourly import has_station_hour, hourly_rain, with_hour
+from safralake.sources.batch_log import BatchLog
 from safralake.sources.inputs import stream_input
-from safralake.sources.upsert import UpsertTable, station_bucket
 from safralake.storage import output_folder
-from safralake.streaming.runner import cached, run_stream
+from safralake.streaming.runner import run_stream
 
 # A piece starts at an hour counted from 1970, and lists the rain of each of its hours.
 _PIECE = "codigo_wmo string, hour int, mm array<double>"
@@ -34,20 +34,19 @@ def _run_number(keys: Sequence[str], hours: Column) -> Column:
 
 
 def rainy_hours(rows: DataFrame) -> DataFrame:
-    """``codigo_wmo``, ``hour`` and ``mm`` of the hourly rows that report rain."""
+    """A piece of one hour for each hourly row that reports rain."""
     rainy = evaluate_once(rows, "mm", hourly_rain()).where("mm > 0")
     timed = with_hour(rainy).where(has_station_hour())
-    return timed.selectExpr("codigo_wmo", "unix_date(data) * 24 + hora AS hour", "mm")
+    return timed.selectExpr("codigo_wmo", "unix_date(data) * 24 + hora AS hour", "array(mm) AS mm")
 
 
-def extend_pieces(pieces: DataFrame, hours: DataFrame) -> DataFrame:
-    """The pieces after adding rainy hours; an hour reported again keeps its greatest value."""
+def merge_pieces(pieces: DataFrame) -> DataFrame:
+    """Pieces that touch within a month as one; an hour reported again keeps its greatest value."""
     known = pieces.selectExpr("codigo_wmo", "hour", "posexplode(mm) AS (step, mm)").selectExpr(
         "codigo_wmo", "hour + step AS hour", "mm"
     )
     return (
-        known.union(hours)
-        .groupBy("codigo_wmo", "hour")
+        known.groupBy("codigo_wmo", "hour")
         .agg(F.max("mm").alias("mm"))
         .withColumn("month", F.expr(_month_of("hour")))
         .withColumn("run", _run_number(["codigo_wmo", "month"], F.lit(1)))
@@ -100,23 +99,13 @@ def stream_rain_spells(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
-    station_buckets: int = 8,
 ) -> DataFrame:
     """Join each station's consecutive rainy hours into spells as rows arrive, and return them all.
 
-    A late row may lengthen a spell or join two; it rewrites one month of one of the
-    ``station_buckets``. Spells that are still open are included.
+    A late row may lengthen a spell or join two. Spells that are still open are included.
     """
     folder = output_folder(spark, output, "stream_rain_spells")
-    partitions = {"period": _month_of("hour"), "bucket": station_bucket(station_buckets)}
-    table = UpsertTable(
-        spark, f"{folder}/spell_pieces", StructType.fromDDL(_PIECE), partitions
-    ).create_if_absent()
-
-    def extend(batch: DataFrame, _: int) -> None:
-        with cached(batch) as hours:
-            table.merge(hours, lambda pieces: extend_pieces(pieces, hours))
-
+    table = BatchLog(spark, f"{folder}/spell_pieces", StructType.fromDDL(_PIECE), merge_pieces)
     rows = stream_input(spark, source, "weather_hourly", files_per_batch)
-    run_stream(rainy_hours(rows), extend, folder, every)
+    run_stream(rainy_hours(rows), table.append, folder, every)
     return join_pieces(table.read())

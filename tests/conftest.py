@@ -66,3 +66,12 @@ def scattered(spark) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     return session
+
+
+@pytest.fixture(scope="session")
+def small_splits(spark) -> SparkSession:
+    """A session in which every file of more than 8 kB is read by several tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    return session

@@ -2,10 +2,12 @@
 
 import io
 import math
+import os
 import re
 import unicodedata
 import zipfile
 from collections.abc import Iterable, Mapping
+from datetime import UTC
 from pathlib import Path
 
 import duckdb
@@ -42,6 +44,36 @@ def make_source(folder: Path, **tables: Iterable[Mapping] | pa.Table) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: Iterable[Mapping]) -> None:
+    """Write rows of ``caminho``, ``conteudo`` and perhaps ``modificado_em`` as real files."""
+    for file in files:
+        path = folder / file["caminho"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["conteudo"])
+        if modified := file.get("modificado_em"):
+            os.utime(path, (0, modified.replace(tzinfo=UTC).timestamp()))
+
+
+def executed_nodes(df: DataFrame, kind: str) -> list[tuple[str, dict[str, int]]]:
+    """Run ``df``, and give the description and metrics of each plan node of this ``kind``."""
+    df.collect()
+    found, pending = [], [df._jdf.queryExecution().executedPlan()]
+    as_java = df.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    while pending:
+        node = pending.pop()
+        name = node.getClass().getSimpleName()
+        if name == kind:
+            metrics = {key: metric.value() for key, metric in as_java(node.metrics()).items()}
+            found.append((node.verboseStringWithOperatorId(), metrics))
+        if name == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        else:
+            pending.extend(as_java(node.children()))
+    return found
+
+
 def read_rows(source: str, name: str) -> list[dict]:
     """An input table as plain Python rows."""
     return pq.read_table(f"{source}/{name}.parquet").to_pylist()

@@ -11,7 +11,8 @@ import pytest
 from safralake.domain import STUDY_STATES
 from safralake.plans.weather import rain, station_files
 from safralake.sources.archives import read_csv_members
-from safralake.sources.inputs import read_input
+from safralake.sources.inputs import read_archives, read_input
+from safralake.sources.task_files import tasks_can_open
 from safralake.streaming.archives import stream_archive_audit
 from tests.support import (
     add_rows,
@@ -21,6 +22,7 @@ from tests.support import (
     python_slug,
     read_rows,
     tuples,
+    write_files,
     zip_bytes,
 )
 
@@ -201,6 +203,40 @@ def test_one_archive_is_inflated_by_several_tasks(spark):
     assert len(tasks) == 40 and len(set(tasks)) > 4
 
 
+def test_a_folder_is_read_by_byte_ranges_with_the_same_rows(spark, source, expected, tmp_path):
+    write_files(tmp_path / "station_archives", read_rows(source, "station_archives"))
+    session, folder = spark.newSession(), str(tmp_path)
+    # Reading any file whole would now fail.
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "1")
+    inventory = station_files.archive_inventory(session, folder).drop("archives_in_year")
+    assert_same(inventory, expected["files"])
+    blocks = station_files.station_blocks(read_archives(session, folder))
+    assert_same(station_files.hourly_readings(blocks), expected["readings"])
+    assert_same(station_files.ingest_errors(blocks), expected["errors"])
+
+
+def test_an_archive_of_more_than_four_gigabytes(spark, tmp_path):
+    (tmp_path / "station_archives/2019").mkdir(parents=True)
+    with (tmp_path / "station_archives/2019/a b+%.zip").open("wb") as file:
+        with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
+            archive.writestr("first.csv", (PREAMBLE + HEADER + BODY).encode("latin-1"))
+            # A hole, which takes no space on disk, stands in for the members in between.
+            archive.start_dir = 5 << 30
+            archive.writestr("last.csv", (PREAMBLE + HEADER + BODY).encode("latin-1"))
+    [listed] = station_files.archive_inventory(spark, str(tmp_path)).collect()
+    assert listed.size_bytes > 5 << 30 and listed.csv_members == 2
+    readings = station_files.raw_hourly_readings(spark, str(tmp_path))
+    assert tuples(readings.groupBy("arquivo").count()) == [("first.csv", 6), ("last.csv", 6)]
+
+
+def test_a_failing_file_system_is_not_taken_for_a_damaged_archive(spark, tmp_path):
+    assert not tasks_can_open(spark, f"{tmp_path}/gone")
+    columns = "caminho string, ano int, location string"
+    gone = frame(spark, columns, [("a.zip", 2019, f"file:{tmp_path}/gone/a.zip")])
+    with pytest.raises(Exception, match="StorageFailure"):
+        read_csv_members(gone, 20).collect()
+
+
 def test_members_cut_into_many_blocks_give_the_same_rows(scattered, source, expected):
     archives = read_input(scattered, source, "station_archives")
     blocks = station_files.station_blocks(archives, block_bytes=2000)

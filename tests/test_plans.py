@@ -6,8 +6,11 @@ from unittest.mock import Mock
 import pytest
 
 from safralake.catalog import all_jobs
-from safralake.operators.joins import join_lookup
+from safralake.operators.joins import join_lookup, likely_matches
+from safralake.operators.spatial import join_within
 from safralake.plans.crops import layers
+from safralake.plans.weather.climate import read_study_site_years, station_values
+from tests.support import executed_nodes
 
 JOBS = all_jobs()
 
@@ -32,7 +35,11 @@ def test_filters_and_columns_reach_the_inventory_scan(plan):
     "name", ["crop_report_cells", "station_year_locations", "idw_holdout_error"]
 )
 def test_ordered_and_spatial_work_is_equi_joins_inside_the_jvm(plan, name):
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow|Broadcast", plan(name))
+    text = plan(name)
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", text)
+    # Nothing is broadcast but the Bloom filter, whose size is fixed.
+    broadcasts = re.findall(r"BroadcastExchange\nInput.*", text)
+    assert all(re.findall(r"(\w+)#", columns) == ["_word", "_bits"] for columns in broadcasts)
 
 
 def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_summary(spark, capsys):
@@ -61,7 +68,8 @@ def test_no_ring_crosses_the_shuffle_by_grid_cell(plan):
     text = plan("station_year_locations")
     exchanges = re.findall(r"Exchange\nInput.*\nArguments: hashpartitioning.*", text)
     by_cell = [exchange for exchange in exchanges if "_level" in exchange]
-    assert len(by_cell) == 2 and not any(re.search(r"\bpolygon#", exchange) for exchange in by_cell)
+    # Both sides are listed twice, since the filter on the rings reuses the same two shuffles.
+    assert len(by_cell) == 4 and not any(re.search(r"\bpolygon#", exchange) for exchange in by_cell)
 
 
 def test_the_panel_parses_the_crop_reports_once(plan, monkeypatch):
@@ -69,3 +77,35 @@ def test_the_panel_parses_the_crop_reports_once(plan, monkeypatch):
     monkeypatch.setattr(layers, "reported_cells", parse)
     plan("territory_rollup")
     assert parse.call_count == 1
+
+
+def test_only_candidate_polygons_cross_a_shuffle(scattered):
+    corners = ", ".join(f"array(id + {x}D, {y}D)" for x, y in ["00", "10", "11", "01", "00"])
+    squares = scattered.range(2000).selectExpr("id", f"array(array(array({corners}))) AS geometry")
+    points = scattered.range(3).selectExpr("id * 100 + 0.5D AS longitude", "0.5D AS latitude")
+    exchanges = executed_nodes(join_within(points, squares), "ShuffleExchangeExec")
+    with_rings = [metrics for text, metrics in exchanges if re.search(r"\b(polygon|buf)#", text)]
+    assert [metrics["shuffleRecordsWritten"] for metrics in with_rings] == [3]
+    assert sum("_level" in text for text, _ in exchanges) == 2
+
+
+def test_the_runtime_filter_keeps_every_match_and_few_other_rows(scattered):
+    kept = likely_matches(scattered.range(400_000), scattered.range(0, 400_000, 2), "id")
+    counts = dict(kept.selectExpr("id % 2 AS odd").groupBy("odd").count().collect())
+    assert counts[0] == 200_000 and counts.get(1, 0) < 500
+
+
+def test_median_positions_take_one_shuffle(scattered, tiny):
+    stations = station_values(read_study_site_years(scattered, tiny))
+    assert len(executed_nodes(stations, "ShuffleExchangeExec")) == 1
+
+
+@pytest.mark.parametrize("name, budget", [("climate_fact", 39), ("opportunity_index", 54)])
+def test_long_flows_stay_within_their_budget_of_spark_jobs(spark, small, name, budget):
+    context = spark.sparkContext
+    context.setJobGroup(name, name)
+    try:
+        JOBS[name](spark, small).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 20 < len(context.statusTracker().getJobIdsForGroup(name)) <= budget

@@ -3,6 +3,7 @@
 import csv
 import json
 import os
+import threading
 from datetime import UTC
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,19 +14,12 @@ from pyspark.sql.types import StructType
 
 from safralake import storage
 from safralake.operators.aggregates import last_per_key
+from safralake.sources.batch_log import BatchLog
 from safralake.sources.files import file_inventory
 from safralake.sources.inputs import read_input
-from safralake.sources.sinks import read_segment, write_segments, write_table
+from safralake.sources.sinks import publish_table, read_segment, write_segments, write_table
 from safralake.sources.upsert import UpsertTable
-from tests.support import assert_same, frame, read_rows, tuples
-
-
-@pytest.fixture(scope="module")
-def small_splits(scattered):
-    session = scattered.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "8192")
-    session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
-    return session
+from tests.support import assert_same, executed_nodes, frame, read_rows, tuples
 
 
 def write_file(path: Path, content: bytes) -> None:
@@ -194,6 +188,55 @@ def test_a_merge_that_stops_while_swapping_loses_nothing(versions, monkeypatch,
     assert tuples(versions.read()) == [(1, 3), (4, 1)]
 
 
+def test_spark_prunes_a_read_to_the_wanted_partitions(versions):
+    upsert(versions, (0, 1), (1, 1), (2, 1), (4, 1))
+    rows = versions.read(versions.partitions_of(frame(versions.spark, "k int", [(7,)])))
+    scans = executed_nodes(rows, "FileSourceScanExec")
+    assert tuples(rows) == [(1, 1), (4, 1)]
+    assert [metrics["numPartitions"] for text, metrics in scans if "version" in text] == [1]
+
+
+def test_a_merge_moves_its_folders_side_by_side(versions, monkeypatch):
+    all_three = threading.Barrier(3, timeout=60)
+
+    def rename_together(spark, path, new_path):
+        if "part=" in path:
+            all_three.wait()
+        storage.rename(spark, path, new_path)
+
+    monkeypatch.setattr("safralake.sources.upsert.rename", rename_together)
+    for version in 1, 2:
+        upsert(versions, *((key, version) for key in range(3)))
+    assert tuples(versions.read()) == [(0, 2), (1, 2), (2, 2)]
+
+
+def test_a_batch_log_counts_each_batch_once_also_across_compactions(spark, tmp_path):
+    schema, total = StructType.fromDDL("k long, n long"), F.sum("n").alias("n")
+    log = BatchLog(spark, str(tmp_path), schema, lambda df: df.groupBy("k").agg(total), 3)
+    assert log.read().collect() == []
+    for number in 0, 0, 1, 2, 3, 3, 4:
+        # What a compaction leaves when it is stopped.
+        (tmp_path / "since=3/_drafts").mkdir(parents=True, exist_ok=True)
+        log.append(frame(spark, "k long, n long", [(number % 2, 1), (7, 1), (7, 1)]), number)
+    assert tuples(log.read()) == [(0, 3), (1, 2), (7, 10)]
+    assert sorted(path.name for path in tmp_path.glob("since=3/b*")) == ["batch=3", "batch=4"]
+    (tmp_path / "other").mkdir()
+    with pytest.raises(FileExistsError):
+        log.read()
+
+
+def test_a_table_that_fails_its_check_leaves_the_earlier_one(spark, tmp_path):
+    def refuse(_):
+        raise InterruptedError
+
+    path = f"{tmp_path}/table"
+    publish_table(spark.range(1), path)
+    with pytest.raises(InterruptedError):
+        publish_table(spark.range(2), path, refuse)
+    assert spark.read.parquet(path).count() == 1
+    assert publish_table(spark.range(3), path).count() == 3
+
+
 def test_a_table_refuses_another_partition_rule(versions):
     other = UpsertTable(versions.spark, versions.path, versions.schema, {"part": "k % 5"})
     with pytest.raises(ValueError, match="another layout"):

@@ -181,17 +181,21 @@ def test_a_stopped_build_resumes_with_only_the_absent_tables(spark, small, tmp_p
         patch.setattr(facts, "build_cover_fact", stop)
         build.star_build(spark, small, tmp_path)
     [edition] = tmp_path.glob("edition-*")
-    finished = sorted(edition.glob("star/*/*.parquet"))
-    assert len({file.parent for file in finished}) == 6
+    finished = sorted(edition.glob("star/**/*.parquet"))
+    absent = [t.name for t in build.STAR_TABLES if not (edition / "star" / t.name).exists()]
+    assert absent == ["fato_cobertura"]
     with pytest.raises(FileNotFoundError):
         build.read_star(spark, str(tmp_path))
 
     summary = build.star_build(spark, small, tmp_path, catalog_database="built")
     assert_same(summary, oracle(small, "star_build"))
-    assert set(finished) < set(edition.glob("star/*/*.parquet"))
+    assert set(finished) < set(edition.glob("star/**/*.parquet"))
     star = build.read_star(spark, str(tmp_path))
     for table in build.STAR_TABLES:
-        assert read(spark, edition, f"star/{table.name}").schema == table.schema
+        in_files = spark.read.parquet(f"{edition}/star/{table.name}", recursiveFileLookup=True)
+        own = [field for field in table.schema if not (table.foreign_key and field.name == "ano")]
+        assert in_files.drop("refusal").schema.fields == own
+        assert star[table.name].schema == table.schema
     assert_same(spark.table("built.fato_cobertura"), star["fato_cobertura"])
     overlong = f"FROM ({duckdb_query('municipality_dimension')}) WHERE length(municipio) > 100"
     assert_same(

@@ -3,10 +3,11 @@
 import random
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from safralake.sources.upsert import UpsertTable
+from safralake.sources.batch_log import BatchLog
 from safralake.streaming.archives import stream_archive_audit
 from safralake.streaming.readings import stream_current_readings, stream_gauge_watch
 from safralake.streaming.spells import stream_rain_spells
@@ -20,14 +21,14 @@ def hourly(day: date | None, hour: str, rain: str, station: str | None = "Z001")
 
 def stop_after_one_merge(monkeypatch, run) -> None:
     """Stop a stream after it stored a batch but before Spark recorded that batch as done."""
-    merge = UpsertTable.merge
+    merge = BatchLog.append
 
     def merge_then_stop(self, *arguments):
         merge(self, *arguments)
         raise InterruptedError("stopped by the test")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by"):
-        patch.setattr(UpsertTable, "merge", merge_then_stop)
+        patch.setattr(BatchLog, "append", merge_then_stop)
         run()
 
 
@@ -44,16 +45,16 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, tiny, tmp_path, monke
 
 
 @pytest.mark.parametrize("job", [stream_current_readings, stream_gauge_watch, stream_rain_spells])
-def test_a_late_row_rewrites_one_partition_and_leaves_no_stream_state(spark, tmp_path, job):
+def test_a_late_row_writes_only_itself_and_leaves_no_stream_state(spark, tmp_path, job):
     def files_after(rows: list[dict]) -> set:
         add_rows(tmp_path, "weather_hourly", rows)
         job(spark, str(tmp_path), tmp_path / "output")
-        return set(tmp_path.glob("output/*/*=*/bucket=*/*.parquet"))
+        return set(tmp_path.glob("output/**/*.parquet"))
 
     days = [date(2019, 5, 1), date(2020, 5, 1)]
     before = files_after([hourly(day, "03:00", "1", f"Z{n}") for day in days for n in range(20)])
     after = files_after([hourly(days[0], "04:00", "1", "Z0")])
-    assert len(before) == len(after) > 10 and len(before - after) == 1
+    assert before < after and sum(pq.read_metadata(new).num_rows for new in after - before) == 1
     assert not (tmp_path / "output/_progress/state").exists()
 
 
