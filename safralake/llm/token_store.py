@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from safralake.llm.batches import bounded_batches, bounds_of, lists, run_bounds
 from safralake.llm.corpus import checkpoint, hash_sample, map_batches, whole_text
-from safralake.llm.task_files import claim_folder, create_file, open_file
 from safralake.llm.tokenizing import ENCODE_BYTES, Encoder, ids_crc32, share_tokenizer
+from safralake.sources.task_files import claim_folder, create_file, open_file
 from safralake.operators.ordering import running_totals
 from safralake.storage import qualified_path
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from safralake.llm.corpus import checkpoint, map_batches, with_group_aggregate
-from safralake.llm.task_files import claim_folder, create_file, open_file
+from safralake.sources.task_files import claim_folder, create_file, open_file
 
 _GZIP = 31
 _GZIP_MAGIC = b"\x1f\x8b\x08"

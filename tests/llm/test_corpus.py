@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from safralake.llm import corpus
 from safralake.llm.batches import whole_groups
-from safralake.llm.task_files import create_file
+from safralake.sources.task_files import create_file
 from tests.llm.support import ODD_ROWS, documents, in_order
 from tests.support import frame, tuples
 
