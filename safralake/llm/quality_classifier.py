@@ -9,7 +9,6 @@ are spliced in twos into chains, which shows the model that quality can change w
 
 import string
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from safralake.llm.batches import (
     bounds_of,
     expand,
     extend_hash,
+    flat,
     lists,
     run_bounds,
 )
@@ -44,7 +44,7 @@ _FEATURES = 3 + 3 * _LINE_FEATURES
 # Until labels say otherwise, a line is taken to be good.
 _PRIOR = LineCrf((2.0,) + (0.0,) * (_FEATURES - 1), 0.0)
 _SPLICED_DOCUMENTS = 2
-_EXAMPLES = "lot long, good boolean, lines array<double>"
+_EXAMPLES = "lot long, good boolean, n_lines long, shapes array<double>"
 
 
 def _is_one_of(data: np.ndarray, values: bytes) -> np.ndarray:
@@ -58,7 +58,7 @@ def _seen_before(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 class Lines:
-    """The lines with a word of a batch of texts: their ``lengths`` in bytes and ``features``.
+    """The lines with a word of a batch of texts: their ``lengths`` in bytes and ``shapes``.
 
     Text ``t`` has the lines ``bounds[t]:bounds[t + 1]``.
     """
@@ -95,27 +95,28 @@ class Lines:
             _seen_before(self.text, np.add.reduceat(hashes, first)),
             _is_one_of(words.data[ends - 1], b".?"),
         ]
-        self.features = self._with_neighbours(np.column_stack(own))
+        self.shapes = np.column_stack(own)
 
-    def _with_neighbours(self, own: np.ndarray) -> np.ndarray:
-        """A line at an end of its text stands in for the neighbour that it lacks."""
-        line = np.arange(len(own))
-        is_first, is_last = line == self.bounds[self.text], line + 1 == self.bounds[self.text + 1]
-        before, after = own[line - ~is_first], own[line + ~is_last]
-        return np.column_stack([np.ones(len(own)), is_first, is_last, own, before, after])
+
+def with_neighbours(shapes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each line's features. One at an end of its text stands in for the neighbour that it lacks."""
+    line = np.arange(len(shapes))
+    is_first, is_last = np.isin(line, bounds), np.isin(line + 1, bounds)
+    before, after = shapes[line - ~is_first], shapes[line + ~is_last]
+    return np.column_stack([np.ones(len(shapes)), is_first, is_last, shapes, before, after])
 
 
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 10_000,
-    max_lines: int = 8,
+    sample_lines: int = 200_000,
     penalty: float = 1.0,
 ) -> LineCrf:
     """Fit the model to ``labels`` (``doc_id``, and ``quality`` 1 for good or 0 for bad).
 
-    Training sees at most ``max_documents`` labelled documents and ``max_lines`` consecutive lines
-    from the middle of each; Spark computes their features, and only those leave the executors.
+    Training sees every line of a sample of labelled documents: at most ``max_documents``, and only
+    as many as have ``sample_lines`` lines together. Only the lines' shapes leave the executors.
     Null labels and ids are ignored, repeated labels vote and a tie is ignored. Of several texts
     with one id the least is used. Without any label, every text with a word scores about 0.88.
     """
@@ -126,42 +127,44 @@ def train_quality_model(
         .where("vote != 0.5")
     )
     sample = F.broadcast(hash_sample(votes, "doc_id", max_documents))
-    examples = (
+    examples = checkpoint(
         docs.select("doc_id", "text")
         .join(sample, "doc_id")
         .groupBy(F.xxhash64("doc_id").alias("lot"))
         .agg((F.min("vote") > 0.5).alias("good"), F.min("text").alias("text"))
-        .transform(map_batches, partial(_examples, max_lines), _EXAMPLES)
-        .toArrow()
-        .sort_by("lot")
+        .transform(map_batches, _examples, _EXAMPLES)
+        .where(F.col("n_lines") <= sample_lines)
     )
-    lines = examples["lines"].combine_chunks()
-    n_lines = lines.value_lengths().to_numpy() // _FEATURES
-    bounds = bounds_of(n_lines)
+    sizes = examples.select("lot", "n_lines").toArrow().sort_by("lot")
+    left_out = sizes["lot"].to_numpy()[np.cumsum(sizes["n_lines"].to_numpy()) > sample_lines]
+    taken = examples.where(F.col("lot") < int(left_out[0])) if len(left_out) else examples
+    taken = taken.toArrow().sort_by("lot")
+    n_lines = taken["n_lines"].to_numpy()
+    shapes, bounds = flat(taken["shapes"].combine_chunks()), bounds_of(n_lines)
     return fit_line_crf(
-        lines.flatten().to_numpy().reshape(-1, _FEATURES),
+        with_neighbours(shapes.reshape(-1, _LINE_FEATURES), bounds),
         np.append(bounds[:-1:_SPLICED_DOCUMENTS], bounds[-1]),
-        np.repeat(examples["good"].to_numpy(), n_lines).astype(float),
+        np.repeat(taken["good"].to_numpy(), n_lines).astype(float),
         _PRIOR,
         penalty,
     )
 
 
-def _examples(max_lines: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches):
         lines = Lines(batch["text"])
-        n_lines = np.diff(lines.bounds)
-        n_taken = np.minimum(n_lines, max_lines)
-        text, place = expand(n_taken)
-        taken = (lines.bounds[:-1] + (n_lines - n_taken) // 2)[text] + place
-        features = lists(bounds_of(n_taken * _FEATURES), lines.features[taken].ravel())
-        yield batch.select(["lot", "good"]).append_column("lines", features)
+        yield (
+            batch.select(["lot", "good"])
+            .append_column("n_lines", pa.array(np.diff(lines.bounds)))
+            .append_column("shapes", lists(lines.bounds * _LINE_FEATURES, lines.shapes.ravel()))
+        )
 
 
 def line_quality(model: LineCrf, text: str | Column = "text") -> Column:
     """A struct of a text's ``score`` and of ``line_scores``, one for each line with a word.
 
-    Both run from 0 to 1. A null text, or one without words, has no good line and scores 0.
+    Both run from 0 to 1. A null text, or one without words, has no good line and scores 0. A very
+    long text is one chain of all its lines.
     """
 
     @F.arrow_udf("score double, line_scores array<float>")
@@ -174,7 +177,7 @@ def line_quality(model: LineCrf, text: str | Column = "text") -> Column:
 
 def _judge(model: LineCrf, texts: pa.Array) -> pa.StructArray:
     lines = Lines(texts)
-    good = model.marginals(lines.features, lines.bounds)
+    good = model.marginals(with_neighbours(lines.shapes, lines.bounds), lines.bounds)
     total = np.bincount(lines.text, lines.lengths, len(texts))
     scores = np.bincount(lines.text, good * lines.lengths, len(texts)) / np.maximum(total, 1)
     return pa.StructArray.from_arrays(

@@ -65,6 +65,17 @@ def test_held_out_labels_and_partitioning_do_not_reach_the_model(spark, tiny, tm
     assert other == fit_quality_model(spark, docs, tiny)
 
 
+def test_training_sees_every_line_and_a_small_sample_drops_only_whole_documents(spark):
+    def train(texts: list[str], **bounds) -> LineCrf:
+        labels = frame(spark, LABELS, [(n, 1) for n in range(len(texts))])
+        return train_quality_model(documents(spark, list(enumerate(texts))), labels, **bounds)
+
+    text = "A plain line.\n" * 40
+    alone = train([text])
+    assert train([f"$$$ {text}"]) != alone
+    assert train([text] * 3, sample_lines=79) == alone
+
+
 def test_lines_count_by_their_length(spark, model):
     good, bad = prose(500, 200).replace("\n", " "), junk(501, 30).replace("\n", " ")
     mixed = documents(spark, [(1, f"{good}\n" * 3 + f"\n{bad}" * 3)])
