@@ -2,15 +2,15 @@
 
 Pieces are dealt into partitions of bounded size, and each is packed by best-fit decreasing. Dual
 feasible functions (Fekete and Schepers, 2001) then bound the sequences that a partition needs. One
-that meets its bound is certified and left alone. Those with a gap pair up and exchange documents:
-each keeps its full sequences, and the rest of both form a new partition that is packed again.
+that meets its bound is certified and left alone. Those with a gap exchange documents: each keeps
+its full sequences, and the others are dealt out anew and packed again, for as long as that helps.
 """
 
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ def pack_documents(
     capacity: int = 2048,
     end_id: int = 0,
     partition_pieces: int = 50_000,
-    exchanges: int = 4,
+    exchanges: int | None = None,
 ) -> DataFrame:
     """One row per piece of a document, placed in a sequence of at most ``capacity`` tokens.
 
@@ -77,19 +77,21 @@ def packed_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def pack_items(items: DataFrame, capacity: int, partition_items: int, exchanges: int) -> DataFrame:
+def pack_items(
+    items: DataFrame, capacity: int, partition_items: int, exchanges: int | None = None
+) -> DataFrame:
     """Give each unique ``item`` with a ``length`` a ``sequence_id``, ``offset`` and ``certified``.
 
-    Items are dealt into partitions in the order of ``lot``. A sequence is certified if it is full
-    or its partition meets the lower bound. Every exchange may double a partition, so a task holds
-    at most ``partition_items * 2 ** exchanges`` lengths.
+    Items are dealt into even partitions in the order of ``lot``. A sequence is certified if it is
+    full or its partition meets the lower bound. Exchanges go on until one saves no sequence or no
+    two partitions have a gap, unless the caller allows only so many. A task holds about twice
+    ``partition_items`` lengths at most, however many exchanges there are.
     """
     ranked = running_totals(items.withColumn("one", F.lit(1)), [], ["lot", "item"], ["one"])
-    unsettled = ranked.selectExpr(
-        "item", "length", "one_before AS rank", f"one_before DIV {partition_items} AS partition"
-    )
-    settled = []
-    for _ in range(exchanges + 1):
+    partition = f"one_before % ((one_total - 1) DIV {partition_items} + 1) AS partition"
+    unsettled = ranked.selectExpr("item", "length", "one_before AS rank", partition)
+    settled, open_before = [], None
+    for exchange in count():
         places = checkpoint(
             unsettled.groupBy("partition").applyInArrow(
                 lambda partition: _pack_partition(partition, capacity), _PLACES
@@ -97,9 +99,17 @@ def pack_items(items: DataFrame, capacity: int, partition_items: int, exchanges:
         )
         settled.append(places.where("NOT is_open"))
         unsettled = places.where("is_open")
-        if not unsettled.selectExpr("min(partition) < max(partition)").first()[0]:
+        n_sequences, open_sequences, open_items, gaps = places.selectExpr(
+            "count_if(offset = 0)",
+            "count_if(is_open AND offset = 0)",
+            "count_if(is_open)",
+            "count(DISTINCT if(is_open, partition, NULL))",
+        ).first()
+        if gaps < 2 or n_sequences == open_before or exchange == exchanges:
             break
-        unsettled = unsettled.withColumn("partition", F.expr("partition DIV 2"))
+        n_partitions, open_before = (open_items - 1) // (2 * partition_items) + 1, open_sequences
+        lot = F.xxhash64("sequence_id", F.lit(exchange))
+        unsettled = unsettled.withColumn("partition", F.pmod(lot, F.lit(n_partitions)))
     return reduce(DataFrame.unionByName, settled, unsettled).selectExpr(
         "item", "sequence_id", "offset", "NOT is_open AS certified"
     )
@@ -108,8 +118,8 @@ def pack_items(items: DataFrame, capacity: int, partition_items: int, exchanges:
 def fewest_sequences(pieces: DataFrame, capacity: int = 2048) -> int:
     """A number of sequences that no packing of all pieces can go below."""
     counts = np.zeros(capacity + 1, np.int64)
-    for length, count in pieces.groupBy("length").count().collect():
-        counts[length] = count
+    for length, n_pieces in pieces.groupBy("length").count().collect():
+        counts[length] = n_pieces
     return lower_bound(counts)
 
 

@@ -80,15 +80,15 @@ def test_exchanges_save_sequences_whatever_the_partitioning(spark, scattered):
     draw = random.Random(3)
     rows = [(item, draw.randint(15, 70), draw.getrandbits(60)) for item in range(480)]
 
-    def pack(session, exchanges: int) -> list[tuple]:
+    def pack(session, exchanges: int | None) -> list[tuple]:
         items = frame(session, "item long, length long, lot long", rows)
         places = pack_items(items, 100, 60, exchanges).join(items, "item")
         return tuples(places, "sequence_id", "offset", "length")
 
-    alone, exchanged = pack(spark, 0), pack(spark, 3)
+    alone, exchanged = pack(spark, 0), pack(spark, None)
     assert len(exchanged) == len(rows) and max(sequence_loads(exchanged).values()) <= 100
     assert len(sequence_loads(exchanged)) < len(sequence_loads(alone))
-    assert pack(scattered, 3) == exchanged
+    assert pack(scattered, None) == exchanged
 
 
 def test_only_a_packing_that_meets_its_bound_is_certified(spark):
