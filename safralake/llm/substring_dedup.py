@@ -77,7 +77,7 @@ def _gather(positions: DataFrame, *keys: str) -> DataFrame:
 
 def _cut_repeats(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame:
     rows = docs.select(
-        F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text")).alias("others"),
+        F.struct("*").dropFields("text").alias("others"),
         F.col("doc_id").cast("long"),
         row_key()["text_hash"].alias("text_hash"),
         "text",

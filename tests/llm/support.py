@@ -15,7 +15,7 @@ from tests.support import frame
 # Names that the operators use for columns of their own.
 CLASHING = (
     "key row salt _salt text_hash others positions position node group count score quality kept "
-    "n_words words length item ids lot start stretch sha1 payload page original odd.name"
+    "n_words words length item ids lot start stretch sha1 payload page original odd.name odd`name"
 ).split()
 
 
