@@ -40,11 +40,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+def sliding(
+    values: Column, width: int, combine: Callable[[Column, Column], Column], covered: int = 1
+) -> Column:
     """One element for every ``width`` consecutive ``values``, combined from two shorter runs.
 
     The two overlap unless ``width`` is a power of two. This takes a few passes over the array,
-    whereas ``slice`` inside a lambda copies the whole array for each element.
+    whereas ``slice`` inside a lambda copies the whole array for each element. If each value already
+    stands for a run, ``covered`` is its length.
     """
 
     def double(step: int, runs: Column) -> Column:
@@ -52,7 +55,6 @@ def sliding(values: Column, width: int, combine: Callable[[Column, Column], Colu
         left, right = F.slice(runs, 1, count), F.slice(runs, 1 + step, count)
         return F.zip_with(left, right, lambda a, b: combine(a, b))
 
-    covered = 1
     while step := min(covered, width - covered):
         values, covered = bind(values, partial(double, step)), covered + step
     return values

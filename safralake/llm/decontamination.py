@@ -7,15 +7,17 @@ by word in both directions, which confirms it and finds its ends. The result is
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from safralake.llm.corpus import bind, checkpoint, filter_by_keys, row_key, sliding, whole_text
+from safralake.operators.joins import join_lookup
 
 # What separates words: all of ASCII but letters and digits.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(sign for sign in map(chr, range(0x80)) if not sign.isalnum())
+_CONTEXT = ["fingerprint", "before", "after"]
 
 
 def find_contamination(
@@ -35,11 +37,11 @@ def find_contamination(
     A null or empty text has no words and matches nothing. Items with equal ids count as one, and a
     null ``item_id`` is the empty string. Rows with null or repeated ids are judged each on their
     own. The benchmark's fingerprints are broadcast only if they measure under ``broadcast_bytes``.
+    A very long text is searched whole, and a passage that it repeats is extended only once.
     """
-    hits = _hits(docs, benchmark, window, broadcast_bytes)
-    n_words = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("n_words")
+    screened, hits = _search(docs, benchmark, window, broadcast_bytes)
     return (
-        docs.select(row_key().alias("key"), n_words)
+        screened.selectExpr("explode(array_repeat(key, int(copies))) AS key", "n_words")
         .join(hits.drop("n_words"), "key", "left")
         .fillna({"n_hit": 0})
         .select(
@@ -61,7 +63,7 @@ def drop_contaminated(
     broadcast_bytes: int = 128 << 20,
 ) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, with all their columns."""
-    hits = _hits(docs, benchmark, window, broadcast_bytes)
+    _, hits = _search(docs, benchmark, window, broadcast_bytes)
     contaminated = hits.where(_is_contaminated(min_percent))
     return filter_by_keys(docs, contaminated.select("key.*"), "left_anti")
 
@@ -70,24 +72,32 @@ def _is_contaminated(min_percent: int) -> Column:
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
 
 
-def winnow(words: Column, span: int) -> Column:
-    """Fingerprints of which any two texts with ``span`` words in common share one.
+def winnow(words: Column, *spans: int) -> Column:
+    """Fingerprints of which any two texts share one, if they have one of the ``spans`` in common.
 
-    Each is a struct of the ``fingerprint`` and the ``position``, from 0, of its first word.
+    Each is a struct of the ``fingerprint`` and the ``position``, from 0, of its first word. Words
+    are hashed once, and the hashes for a longer span are built on those for the shorter ones.
     """
-    gram = min(span, span // 2 + 2)
 
-    def fingerprints(hashes: Column) -> Column:
+    def least_of_every(width: int, hashes: Column) -> Column:
         def describe(pick: Column) -> Column:
             position = pick.bitwiseAND(0xFFFFFFFF).cast("int")
             return F.struct(hashes[position].alias("fingerprint"), position.alias("position"))
 
         # With its position in the low half, the least hash tells where it is; ties go left.
         placed = F.transform(hashes, lambda own, position: F.shiftleft(own, 32) + position)
-        return F.transform(F.array_distinct(sliding(placed, span - gram + 1, F.least)), describe)
+        return F.transform(F.array_distinct(sliding(placed, width, F.least)), describe)
 
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return bind(sliding(hashes, gram, F.xxhash64), fingerprints)
+    def fingerprints(shorter: Column, covered: int, span: int, *longer: int) -> Column:
+        gram = 1 << min(span, span // 2 + 2).bit_length() - 1
+
+        def with_longer(hashes: Column) -> Column:
+            own = least_of_every(span - gram + 1, hashes)
+            return F.concat(own, fingerprints(hashes, gram, *longer)) if longer else own
+
+        return bind(sliding(shorter, gram, F.xxhash64, covered), with_longer)
+
+    return fingerprints(F.transform(words, lambda word: F.xxhash64(word)), 1, *sorted(spans))
 
 
 def _in_context(words: Column, fingerprints: Column, window: int) -> Column:
@@ -108,9 +118,11 @@ def _in_context(words: Column, fingerprints: Column, window: int) -> Column:
     return F.transform(fingerprints, describe)
 
 
-def _from_words(body: Callable[[Column], Column]) -> Column:
-    folded = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return bind(F.regexp_extract_all(folded, F.lit(_WORD), 0), body)
+def _words() -> Column:
+    """Turning separators into blanks and splitting there is much faster than a pattern."""
+    blanks = string.ascii_lowercase + " " * len(_SEPARATORS)
+    folded = F.translate(whole_text(), string.ascii_uppercase + _SEPARATORS, blanks)
+    return F.array_remove(F.split(folded, " "), "")
 
 
 def _guaranteed_span(n_words: Column, window: int) -> Column:
@@ -121,7 +133,7 @@ def _guaranteed_span(n_words: Column, window: int) -> Column:
     return span
 
 
-def _index(benchmark: DataFrame, spans: list[int], window: int, broadcast_bytes: int) -> DataFrame:
+def _index(benchmark: DataFrame, spans: Sequence[int], window: int) -> DataFrame:
     def fingerprints(words: Column) -> Column:
         own = _guaranteed_span(F.size(words), window)
         picks = F.coalesce(*(F.when(own == span, winnow(words, span)) for span in spans))
@@ -129,8 +141,8 @@ def _index(benchmark: DataFrame, spans: list[int], window: int, broadcast_bytes:
 
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     # Items that share a passage share its rows, so a document hits each of them once.
-    index = checkpoint(
-        benchmark.select(item_id, F.inline(_from_words(fingerprints)))
+    return checkpoint(
+        benchmark.select(item_id, F.inline(bind(_words(), fingerprints)))
         .groupBy(
             "fingerprint",
             F.col("before").alias("item_before"),
@@ -139,10 +151,12 @@ def _index(benchmark: DataFrame, spans: list[int], window: int, broadcast_bytes:
         )
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
+
+
+def _index_bytes(index: DataFrame) -> int:
     strings = F.concat("item_before", "item_after", "item_ids")
     row_bytes = 128 + 16 * F.size(strings) + F.octet_length(F.concat_ws("", strings))
-    measured = index.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(index) if measured <= broadcast_bytes else index.hint("merge")
+    return index.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def _equal_run(left: str, right: str) -> Column:
@@ -150,38 +164,75 @@ def _equal_run(left: str, right: str) -> Column:
     return F.array_position(F.array_append(equal, False), False).cast("int") - 1
 
 
-def _suspects(docs: DataFrame, index: DataFrame, spans: list[int]) -> DataFrame:
-    """``key``, ``text`` and ``matches`` of the rows that share a fingerprint with an item."""
-    fingerprints = _from_words(lambda words: F.concat(*(winnow(words, span) for span in spans)))
-    matches = checkpoint(
+def _screen(docs: DataFrame, known: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """The one pass over all words: per ``key`` its ``copies``, ``n_words`` and ``matches``."""
+
+    def summary(words: Column) -> Column:
+        n_words = F.size(words).cast("long").alias("n_words")
+        return F.struct(n_words, winnow(words, *spans).alias("picks"))
+
+    # One more entry, before the first word, carries each row through the join.
+    tally = F.expr("array(struct(xxhash64(key) AS fingerprint, -1 AS position))")
+    return checkpoint(
         docs.select(row_key().alias("key"), "text")
-        .select("key", F.inline(fingerprints))
-        .join(index, "fingerprint", "left_semi")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("fingerprint", "position")).alias("matches"))
+        .select("key", F.inline(F.transform(F.array(_words()), summary)))
+        .select("key", "n_words", F.inline(F.concat(tally, "picks")))
+        .join(known, "fingerprint", "left")
+        .where("position < 0 OR is_known")
+        .groupBy("key", "n_words")
+        .agg(
+            F.expr("count_if(position < 0) AS copies"),
+            F.expr("collect_set(if(position < 0, NULL, (fingerprint, position))) AS matches"),
+        )
     )
-    texts = filter_by_keys(docs.select("doc_id", "text"), matches.select("key.*"), "left_semi")
-    return texts.select(row_key().alias("key"), "text").join(matches, "key")
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: int) -> DataFrame:
-    item_span = _guaranteed_span(F.regexp_count(whole_text(), F.lit(_WORD)), window)
-    spans = sorted(benchmark.agg(F.collect_set(item_span)).first()[0]) or [window]
-    index = _index(benchmark, spans, window, broadcast_bytes)
-    contexts = _from_words(lambda words: _in_context(words, F.col("matches"), window))
-    start = F.col("position") - _equal_run("before", "item_before")
-    end = F.col("position") + _equal_run("after", "item_after")
+def _contexts(docs: DataFrame, screened: DataFrame, window: int) -> DataFrame:
+    """The distinct surroundings of each text's matches, with the ``positions`` that have them."""
+    suspects = screened.where("size(matches) > 0").select("key", "matches")
+    texts = filter_by_keys(docs.select("doc_id", "text"), suspects.select("key.*"), "left_semi")
+    in_context = bind(_words(), lambda words: _in_context(words, F.col("matches"), window))
+    return checkpoint(
+        texts.select(row_key().alias("key"), "text")
+        .join(suspects, "key")
+        .select("key", F.inline(in_context))
+        .groupBy("key", "n_words", *_CONTEXT)
+        .agg(F.collect_set("position").alias("positions"))
+    )
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """All rows as screened, and the words and items of those that are hit."""
+    item_span = bind(F.size(_words()), lambda n_words: _guaranteed_span(n_words, window))
+    spans = benchmark.agg(F.collect_set(item_span)).first()[0] or [window]
+    index = _index(benchmark, spans, window)
+    strategy = "broadcast" if _index_bytes(index) <= broadcast_bytes else "merge"
+    known = checkpoint(index.selectExpr("fingerprint", "TRUE AS is_known").distinct())
+    screened = _screen(docs, known.hint(strategy), spans)
+    contexts = _contexts(docs, screened, window)
 
     def union(name: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
 
-    return (
-        _suspects(docs, index, spans)
-        .select("key", F.inline(contexts))
-        .join(index, "fingerprint")
-        .where(end - start >= F.col("needed"))
-        .select("key", "n_words", "item_ids", F.sequence(start, end - 1).alias("hit_words"))
+    # How far a match reaches depends only on its context, however many texts and places have that.
+    reaches = (
+        contexts.select(*_CONTEXT)
+        .distinct()
+        .join(index.hint(strategy), "fingerprint")
+        .withColumn("back", _equal_run("before", "item_before"))
+        .withColumn("ahead", _equal_run("after", "item_after"))
+        .where("back + ahead >= needed")
+        .groupBy(*_CONTEXT)
+        .agg(F.max("back").alias("back"), F.max("ahead").alias("ahead"), union("item_ids"))
+    )
+    covered = "flatten(transform(positions, at -> sequence(at - back, at + ahead - 1)))"
+    hits = (
+        join_lookup(contexts, reaches, _CONTEXT)
+        .withColumn("hit_words", F.array_distinct(F.expr(covered)))
         .groupBy("key", "n_words")
         .agg(union("item_ids"), union("hit_words"))
         .withColumn("n_hit", F.size("hit_words").cast("long"))
     )
+    return screened, hits

@@ -66,3 +66,13 @@ def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), items).collect() == []
     result = find_contamination(documents(spark, [(1, "a b")]), no_items)
     assert tuples(result, "n_words", "n_hit", "item_ids", "contaminated") == [(2, 0, [], False)]
+
+
+def test_a_table_of_zeros_against_items_with_zeros_and_items_of_every_length(spark, tmp_path):
+    items = [(n, f"{prose(n, 4)} {'0 ' * (9 + n % 8)}{prose(-n, 4)}") for n in range(50)]
+    items += [(100 + n, prose(77, n)) for n in (1, 2, 4, 8)]
+    rows = [(1, "0 " * 5000), (2, f"{'0 ' * 12}{prose(77, 30)}"), (3, "0 1 " * 3000)]
+    source = corpus_source(
+        tmp_path, documents=documents(spark, rows), benchmark=frame(spark, ITEMS, items)
+    )
+    assert_same(benchmark_overlap(spark, source), oracle(source, "benchmark_overlap"))
