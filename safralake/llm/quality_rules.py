@@ -38,23 +38,28 @@ _BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 class Rule:
     """A ratio of two measures that may not be unusually high or, if ``two_sided``, low.
 
-    Most clean documents have no symbol and no repeat, which puts both quartiles at 0. So the
-    distance between the quartiles counts as ``least_spread`` at least.
+    One occurrence adds ``unit`` to the numerator, so a text's ratio moves in steps of ``unit`` over
+    its denominator. These steps are sketched too, under :attr:`step_name`.
     """
 
     name: str
     numerator: str
     denominator: str
-    least_spread: float
+    unit: int = 1
     two_sided: bool = False
 
+    @property
+    def step_name(self) -> str:
+        """The ``rule`` under which the sketches hold the steps."""
+        return f"{self.name} step"
+
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 0.75, two_sided=True),
-    Rule("symbols", "n_symbols", "n_words", 0.04),
-    Rule("capitals", "n_capitals", "word_chars", 0.08),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.12),
-    Rule("repeats", "n_repeat_words", "n_words", 0.09),
+    Rule("word_length", "word_chars", "n_words", two_sided=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("capitals", "n_capitals", "word_chars"),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines"),
+    Rule("repeats", "n_repeat_words", "n_words", unit=2 * _REPEAT_WORDS),
 )
 
 
@@ -106,9 +111,9 @@ def _repeated_words(words: Column) -> Column:
     return bind(sliding(words, _REPEAT_WORDS, lambda a, b: F.concat(a, F.lit(" "), b)), count)
 
 
-def _ratios(rules: Sequence[Rule]) -> Column:
-    ratios = [F.try_divide(rule.numerator, rule.denominator) for rule in rules]
-    return F.map_from_arrays(F.lit([rule.name for rule in rules]), F.array(*ratios))
+def _ratios(rules: Sequence[Rule]) -> dict[str, Column]:
+    steps = {rule.step_name: F.try_divide(F.lit(rule.unit), rule.denominator) for rule in rules}
+    return {rule.name: F.try_divide(rule.numerator, rule.denominator) for rule in rules} | steps
 
 
 def sketch_ratios(
@@ -120,8 +125,9 @@ def sketch_ratios(
     """
     step = 2 * math.log1p(relative_error)
     rounded = F.when(F.col("ratio") > 0, F.exp(F.rint(F.log("ratio") / step) * step)).otherwise(0.0)
+    ratios = [ratio.alias(name) for name, ratio in _ratios(rules).items()]
     return (
-        measured.select(*_GROUP, F.explode(_ratios(rules)).alias("rule", "ratio"))
+        measured.unpivot(_GROUP, ratios, "rule", "ratio")
         .where("ratio IS NOT NULL")
         .groupBy(*_GROUP, "rule", rounded.alias("value"))
         .agg(F.count("*").alias("n_docs"))
@@ -140,6 +146,7 @@ def _quartiles(
     share = F.sum("n_docs").over(sketch.orderBy("value")) / F.sum("n_docs").over(sketch)
     quartiles = F.struct(
         F.expr("min(value) FILTER (WHERE share >= 0.25) AS lower"),
+        F.expr("min(value) FILTER (WHERE share >= 0.5) AS median"),
         F.expr("min(value) FILTER (WHERE share >= 0.75) AS upper"),
     )
     return (
@@ -150,58 +157,54 @@ def _quartiles(
     )
 
 
-def adaptive_thresholds(
-    sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_documents: int = 100
-) -> DataFrame:
-    """Per ``lang``, ``source`` and ``rule``, the ``low`` and ``high`` ends of what is accepted.
+def group_quartiles(sketches: DataFrame, min_documents: int = 100) -> DataFrame:
+    """Per ``lang`` and ``source``, a map from each sketched ratio to its three ``quartiles``.
 
-    They lie ``reach`` times the distance between the quartiles beyond these. A source with fewer
-    than ``min_documents`` takes the merged sketch of its language, or else that of the corpus.
+    A source with fewer than ``min_documents`` takes the merged sketch of its language, or else that
+    of the corpus.
     """
     own = _quartiles(sketches, _GROUP, min_documents, "own")
     language = _quartiles(sketches, ["lang"], min_documents, "language")
     one_row_per_rule = F.broadcast(_quartiles(sketches, [], 0, "corpus"))
-    spreads = F.lit([float(rule.least_spread) for rule in rules])
-    least_spread = F.map_from_arrays(F.lit([rule.name for rule in rules]), spreads)[F.col("rule")]
-    quartiles = F.coalesce("own", "language", "corpus")
-    margin = reach * F.greatest(quartiles["upper"] - quartiles["lower"], least_spread)
-    two_sided = F.col("rule").isin([rule.name for rule in rules if rule.two_sided])
+    entry = F.struct("rule", F.coalesce("own", "language", "corpus"))
     return (
         join_lookup(own, language, ["lang", "rule"])
         .join(one_row_per_rule, "rule")
-        .select(
-            *_GROUP,
-            "rule",
-            F.when(two_sided, quartiles["lower"] - margin).alias("low"),
-            (quartiles["upper"] + margin).alias("high"),
-        )
+        .groupBy(*_GROUP)
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("quartiles"))
     )
 
 
+def is_broken(rule: Rule, reach: float) -> Column:
+    """Whether a measured text lies over ``reach`` spreads beyond the ``quartiles`` of its kind.
+
+    The spread is the distance between the quartiles, widened for a text shorter than the median as
+    its sampling noise grows. Most clean texts have no symbol and no repeat, which makes that 0. So
+    it is at least one step: that of the kind's median text, or the text's own if larger.
+    """
+    ratio, step = _ratios([rule]).values()
+    usual, usual_step = F.col("quartiles")[rule.name], F.col("quartiles")[rule.step_name]["median"]
+    step = F.greatest(step, usual_step)
+    margin = reach * F.greatest((usual["upper"] - usual["lower"]) * F.sqrt(step / usual_step), step)
+    too_high = ratio > usual["upper"] + margin
+    return too_high | (ratio < usual["lower"] - margin) if rule.two_sided else too_high
+
+
 def apply_quality_rules(
     docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_documents: int = 100
 ) -> DataFrame:
     """Per row ``doc_id``, the base measures, ``base_failed``, ``kept`` and ``failed_rules``.
 
     Whatever its source, a text fails the base check with under 20 words (so also a null or empty
-    one) or over 30 % of them in repeats. Any other is kept unless it is outside one of its
-    :func:`adaptive_thresholds`. A null ``lang`` or ``source`` is a group like any other, and rows
-    with null or repeated ids are judged and counted each on their own.
+    one) or over 30 % of them in repeats. Any other is kept unless a rule :func:`is_broken`. A null
+    ``lang`` or ``source`` is a group like any other, rows with null or repeated ids are judged and
+    counted each on their own, and a very long text is measured whole.
     """
     measured = checkpoint(measure_texts(docs).withColumn("salt", salt("key")))
-    sketches = checkpoint(sketch_ratios(measured, rules))
-    limits = (
-        adaptive_thresholds(sketches, rules, reach, min_documents)
-        .groupBy(*_GROUP)
-        .agg(F.collect_list(F.struct("rule", "low", "high")).alias("limits"))
-    )
+    limits = group_quartiles(checkpoint(sketch_ratios(measured, rules)), min_documents)
     salted = join_lookup(measured.select(*_GROUP, "salt").distinct(), limits, _GROUP)
-
-    def is_broken(limit: Column) -> Column:
-        ratio = _ratios(rules)[limit["rule"]]
-        return (ratio < limit["low"]) | (ratio > limit["high"])
-
-    failed = F.coalesce(F.sort_array(F.filter("limits", is_broken)["rule"]), F.array())
+    broken = F.array(*(F.when(is_broken(rule, reach), rule.name) for rule in rules))
+    failed = F.sort_array(F.array_compact(broken))
     return join_lookup(measured, salted, [*_GROUP, "salt"], "left").select(
         "key.doc_id",
         *BASE_MEASURES,

@@ -1,8 +1,12 @@
 """Quality measures against SQL, and thresholds that follow each source."""
 
+import math
+import random
+
 from pyspark.sql import functions as F
 
 from safralake.llm.quality_rules import (
+    RULES,
     apply_quality_rules,
     drop_rule_breakers,
     measure_texts,
@@ -53,6 +57,40 @@ def test_a_text_is_judged_by_its_source_or_else_its_language(scattered):
     assert tuples(failed, "doc_id", "failed_rules") == expected
 
 
+def test_verdicts_equal_plain_python_and_follow_the_spread_of_each_source(spark):
+    draw = random.Random(0)
+
+    def text(n_words: int, n_symbols: int) -> str:
+        return prose(draw.getrandbits(30), n_words).replace(" ", "# ", n_symbols)
+
+    def quartiles(values: list[float]) -> list[float]:
+        step = 2 * math.log1p(0.01)
+        rounded = sorted(v and math.exp(round(math.log(v) / step) * step) for v in values)
+        return [rounded[math.ceil(share * len(values)) - 1] for share in (0.25, 0.5, 0.75)]
+
+    def breaks(rule, row: dict, kind: list[dict]) -> bool:
+        lower, _, upper = quartiles([one[rule.numerator] / one[rule.denominator] for one in kind])
+        usual_step = quartiles([rule.unit / one[rule.denominator] for one in kind])[1]
+        step = max(rule.unit / row[rule.denominator], usual_step)
+        margin = 3 * max((upper - lower) * math.sqrt(step / usual_step), step)
+        ratio = row[rule.numerator] / row[rule.denominator]
+        return ratio > upper + margin or rule.two_sided and ratio < lower - margin
+
+    # Both sources have 20 symbols in 100 words on average.
+    rows = [(n, text(100, 19 + n % 3), "en", "steady") for n in range(100)]
+    rows += [(100 + n, text(100, n % 41), "en", "varied") for n in range(100)]
+    rows += [(200 + n, text(20 + 9 * n, 3 * n), "en", "steady") for n in range(30)]
+    probe = text(100, 40)
+    rows += [(-1, probe, "en", "steady"), (-2, probe, "en", "varied")]
+    docs = frame(spark, "doc_id long, text string, lang string, source string", rows)
+    measured, expected = measure_texts(docs).toArrow().to_pylist(), {}
+    for row in measured:
+        kind = [one for one in measured if one["source"] == row["source"]]
+        expected[row["key"]["doc_id"]] = not any(breaks(rule, row, kind) for rule in RULES)
+    assert dict(tuples(apply_quality_rules(docs), "doc_id", "kept")) == expected
+    assert expected[-2] and not expected[-1]
+
+
 def test_sketches_of_two_halves_merge_into_that_of_the_whole(spark):
     measured = measure_texts(documents(spark, [(n, prose(n, 30)) for n in range(60)]))
     first, second = (sketch_ratios(measured.where(f"key.doc_id % 2 = {n}")) for n in (0, 1))
