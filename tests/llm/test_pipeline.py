@@ -1,9 +1,18 @@
 """The corpus pipeline on a made-up corpus with one planted case for each stage."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import corpus_source, documents, edited, library_ids, prose, words_of
+from tests.llm.support import (
+    corpus_source,
+    documents,
+    edited,
+    in_order,
+    library_ids,
+    prose,
+    words_of,
+)
 from tests.support import frame, tuples
 
 
@@ -43,5 +52,20 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     assert packed == {doc_id: library_ids(text) + [0] for doc_id, text in texts.items()}
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_later_stages_take_rows_that_the_first_would_have_dropped(spark, tmp_path, name, stage):
+    rows, twice = [(1, None), (2, ""), (None, None), (None, prose(1, 40))], (3, prose(2, 40))
+    source = source_of(spark, tmp_path, [*rows, twice, twice], [], [(1, prose(777, 30)), (2, None)])
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    result = stage(spark, docs, source)
+    expected = rows + [twice] * (1 if name == "minhash_near_dedup" else 2)
+    if name == "best_fit_packing":
+        ids = [(doc_id, library_ids(text) + [0]) for doc_id, text in expected]
+        assert tuples(result, "doc_id", "ids") == in_order(ids)
+    else:
+        assert result.dtypes == docs.dtypes
+        assert tuples(result, "doc_id", "text") == in_order(expected)
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, source_of(spark, tmp_path, [], [], [])).collect() == []
