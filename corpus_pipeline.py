@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``documents``.
+Every stage takes texts whole however long they are, accepts extra columns under any name, and
+gives an empty table for an empty one.
 """
 
 import tempfile
@@ -21,17 +23,28 @@ set_single_machine_folder(f"{tempfile.gettempdir()}/safralake-scratch")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null and empty texts."""
+    """Drop what the quality classifier rejects, which includes null and empty texts.
+
+    Only the text decides, so repeated rows stay or go together and a null id is no reason to go.
+    """
     return drop_low_quality(docs, fit_quality_model(spark, docs, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80 % of their five-word shingles, keep the one with the least id."""
+    """Of documents that share 80 % of their five-word shingles, keep the one with the least id.
+
+    A null id counts as the greatest, and of repeated rows one stays. Null and empty texts resemble
+    nothing, so they stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of 13 words that a smaller id has; a document that loses all its words goes."""
+    """Cut out runs of 13 words that a smaller id has; a document that loses all its words goes.
+
+    Null and empty texts and rows without an id stay as they are. Rows with one id take nothing
+    from each other. ``n_chars`` is counted anew.
+    """
     cut = drop_repeats(docs)
     if "n_chars" not in docs.columns:
         return cut
@@ -39,12 +52,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which 5 % or more lies in benchmark passages."""
+    """Drop documents of which 5 % or more lies in benchmark passages.
+
+    Null and empty texts stay, and each row is judged by its own text, whatever its id.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is the end id alone. Repeated rows and null ids are packed like any other.
+    """
     return pack_documents(docs)
 
 

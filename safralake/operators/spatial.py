@@ -85,7 +85,8 @@ def points_within(points: DataFrame, outlines: DataFrame) -> DataFrame:
         .select("_key", F.inline("_distinct"))
     )
     inside = polygon_holds("polygon", F.col("longitude"), F.col("latitude"))
-    tested = evaluate_once(candidates.join(rings, "_key"), "_inside", inside)
+    # The rings are already where their key belongs, and are too heavy to send to every task.
+    tested = evaluate_once(candidates.join(rings.hint("merge"), "_key"), "_inside", inside)
     return tested.where("_inside").select(*points.columns, *labels)
 
 

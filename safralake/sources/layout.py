@@ -53,7 +53,9 @@ class Layout:
         place = hashlib.sha256(qualified_path(spark, path).encode()).hexdigest()[:16]
         name = f"stored_{place}"
         with _OPENING:
-            if not spark.catalog.tableExists(f"{OWN_DATABASE}.{name}"):
+            if spark.catalog.tableExists(f"{OWN_DATABASE}.{name}"):
+                spark.catalog.refreshTable(f"{OWN_DATABASE}.{name}")
+            else:
                 self.register(spark, OWN_DATABASE, name, [schema.toDDL()], path)
         return spark.table(f"{OWN_DATABASE}.{name}").select(*schema.names)
 
