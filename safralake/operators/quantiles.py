@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from safralake.functions.columns import sum_or_zero
+from safralake.functions.columns import or_zero, sum_or_zero
 from safralake.operators.joins import join_lookup
 from safralake.operators.ordering import value_distribution
 
@@ -139,7 +139,8 @@ def score_tercile_cuts(df: DataFrame, keys: Sequence[str], score: str) -> DataFr
     ends, and only their values are put in order.
     """
     scores = df.select(*keys, score).dropna().distinct()
-    binned = scores.withColumn("_bin", F.floor(F.col(score) * _BINS_PER_POINT))
+    # A bin that cannot be null gets no filter of its own, so both readers share one shuffle.
+    binned = scores.withColumn("_bin", or_zero(F.floor(F.col(score) * _BINS_PER_POINT)))
     group = Window.partitionBy(*keys)
     ends = [f"({n} * rows_total + 2) DIV 3 - _before BETWEEN 0 AND count - 1" for n in (1, 2)]
     edge_bins = (

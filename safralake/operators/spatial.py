@@ -68,7 +68,7 @@ def points_within(points: DataFrame, outlines: DataFrame) -> DataFrame:
     """Each point with the other columns of an outline, once for every polygon that holds it.
 
     Only keys and bounding boxes enter the grid, and rings whose box holds no point are dropped
-    where they are scanned. Both sides are read twice, so pass stored frames if they are costly.
+    where they are scanned. The outlines are read twice, so store them if they are costly.
     """
     labels = [name for name in outlines.columns if name != "geometry"]
     # The key need not be unique, since every polygon under it is tested: three vertices will do.
@@ -77,7 +77,8 @@ def points_within(points: DataFrame, outlines: DataFrame) -> DataFrame:
     polygons = polygons.withColumn("_key", key)
     edges = bounding_box(F.get("polygon", 0))
     box = F.struct(*(degrees.alias(edge) for edge, degrees in edges.items()))
-    candidates = join_boxes(located(points), polygons.select("_key", box.alias("box")).distinct())
+    boxes = polygons.select("_key", box.alias("box")).distinct()
+    candidates = materialize(join_boxes(located(points), boxes))
     rings = (
         likely_matches(polygons, candidates, "_key")
         .groupBy("_key")
@@ -95,7 +96,7 @@ def join_within(points: DataFrame, outlines: DataFrame) -> DataFrame:
 
     A point in an overlap gives one row per outline. A point on a border, in a hole, outside or
     without coordinates keeps one row with nulls. Each distinct position is tested only once, by
-    :func:`points_within`.
+    :func:`points_within`. The points too are read twice.
     """
     position = ["longitude", "latitude"]
     matches = points_within(points.select(*position).distinct(), outlines).distinct()

@@ -26,7 +26,7 @@ from safralake.plans.weather.climate import (
     station_values,
 )
 from safralake.plans.weather.stations import confirmed_hosts
-from safralake.session import once, run_together
+from safralake.session import run_together
 from safralake.sources.sinks import publish_table
 from safralake.storage import materialize, output_folder
 
@@ -60,7 +60,8 @@ def observed_climate(stations: DataFrame, hosts: DataFrame, period: Sequence[str
         F.expr(f"struct(avg({name}) AS value, int(count({name})) AS stations) AS observed_{name}")
         for name in CLIMATE_VARIABLES
     ]
-    return hosted.join(stations, ["station", "ano"]).groupBy("codigo_ibge", *period).agg(*means)
+    hosted_values = hosted.join(stations.hint("merge"), ["station", "ano"])
+    return hosted_values.groupBy("codigo_ibge", *period).agg(*means)
 
 
 def station_network(
@@ -70,15 +71,17 @@ def station_network(
     weighting: Weighting = Weighting(),
     period: Sequence[str] = ("ano",),
 ) -> StationNetwork:
-    """Place by the stored ``sites``, and index, the ``stations`` values of each ``period``."""
-    stored = once(partial(materialize, stations))
+    """Place by the stored ``sites``, and index, the ``stations`` values of each ``period``.
+
+    Both steps read ``stations``, so store them if they take more than a grouping of the sites.
+    """
 
     def observe() -> DataFrame:
         hosts = confirmed_hosts(sites, boundaries)
-        return materialize(observed_climate(stored(), hosts, period))
+        return materialize(observed_climate(stations, hosts, period))
 
     def index() -> Interpolator:
-        return Interpolator(stored(), period, CLIMATE_VARIABLES, weighting)
+        return Interpolator(stations, period, CLIMATE_VARIABLES, weighting)
 
     return StationNetwork(*run_together(sites.sparkSession, [observe, index]))
 

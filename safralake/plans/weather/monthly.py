@@ -78,7 +78,8 @@ def _read_monthly_network(spark: SparkSession, source: str, weighting: Weighting
     sites = site_years(daily, F.month("data").alias("mes"))
     by_station = sites.withColumnRenamed("codigo_wmo", "station")
     values = by_station.groupBy("station", *_MONTH).agg(*climate_values())
-    stations = values.join(at_median_position(by_station, ["station", "ano"]), ["station", "ano"])
+    positions = at_median_position(by_station, ["station", "ano"])
+    stations = materialize(values.join(positions, ["station", "ano"]))
     return station_network(sites, stations, read_study_boundaries(spark, source), weighting, _MONTH)
 
 

@@ -67,8 +67,8 @@ class UpsertTable:
         """All stored rows, or those of some partitions, to which Spark prunes the scan."""
         rows, levels = self.scan(), list(self.partitions)
         if partitions is not None:
-            # Spark prunes by a join only if its other side is filtered.
-            rows = rows.join(partitions.where(F.col(levels[0]) != ""), levels, "left_semi")
+            # Spark prunes by a join only if its other side has a comparison; this one always holds.
+            rows = rows.join(partitions.where(F.col(levels[0]) > ""), levels, "left_semi")
         return rows.select(*self.schema.names)
 
     def merge(self, scope: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:

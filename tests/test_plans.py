@@ -10,13 +10,21 @@ from safralake.operators.joins import join_lookup, likely_matches
 from safralake.operators.spatial import join_within
 from safralake.plans.crops import layers
 from safralake.plans.weather.climate import read_study_site_years, station_values
+from safralake.storage import materialize
 from tests.support import executed_nodes
 
 JOBS = all_jobs()
 
 
 @pytest.fixture
-def plan(scattered, tiny, capsys):
+def plan(scattered, tiny, capsys, monkeypatch):
+    # The grid join is stored on the way, which would hide it from the final plan.
+    def explain_and_store(df):
+        df.explain("formatted")
+        return materialize(df)
+
+    monkeypatch.setattr("safralake.operators.spatial.materialize", explain_and_store)
+
     def explain(name: str) -> str:
         JOBS[name](scattered, tiny).explain("formatted")
         return capsys.readouterr().out
@@ -68,8 +76,7 @@ def test_no_ring_crosses_the_shuffle_by_grid_cell(plan):
     text = plan("station_year_locations")
     exchanges = re.findall(r"Exchange\nInput.*\nArguments: hashpartitioning.*", text)
     by_cell = [exchange for exchange in exchanges if "_level" in exchange]
-    # Both sides are listed twice, since the filter on the rings reuses the same two shuffles.
-    assert len(by_cell) == 4 and not any(re.search(r"\bpolygon#", exchange) for exchange in by_cell)
+    assert len(by_cell) == 2 and not any(re.search(r"\bpolygon#", exchange) for exchange in by_cell)
 
 
 def test_the_panel_parses_the_crop_reports_once(plan, monkeypatch):
@@ -86,7 +93,6 @@ def test_only_candidate_polygons_cross_a_shuffle(scattered):
     exchanges = executed_nodes(join_within(points, squares), "ShuffleExchangeExec")
     with_rings = [metrics for text, metrics in exchanges if re.search(r"\b(polygon|buf)#", text)]
     assert [metrics["shuffleRecordsWritten"] for metrics in with_rings] == [3]
-    assert sum("_level" in text for text, _ in exchanges) == 2
 
 
 def test_the_runtime_filter_keeps_every_match_and_few_other_rows(scattered):
