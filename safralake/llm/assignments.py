@@ -45,11 +45,11 @@ _OPERAND = re.compile(
       (?: (?P<fence>"{3}|'{3})(?P<lines>(?s:.)*?)(?P=fence)
         | (?P<quote>["'`])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote))
     | [|>][-+]?\r?\n(?P<indent>[ \t]++)(?P<block>[^\r\n]*+(?:\r?\n(?P=indent)[^\r\n]*+)*+)
-    | (?:&\w++[ ]++)?(?P<bare>(?:\$\{[\w.-]++\}|[$%]\(\w++\)|[^\s"'`,;(){}\[\]<>])++)(?![(\[])
+    | (?:&\w++[ ]++)?(?P<bare>(?:\$\{[\w.-]++\}|[$%]\(\w++\)|[^\s"'`,;(){}\[\]<>])++)
     )""",
     re.VERBOSE,
 )
-_JOINER = re.compile(r"""\s*+(?:\+|\.\.?+(?!\w)|\|\||\?\?|or\b)\s*+|[ \t]*+(?=["'])""")
+_JOINER = re.compile(r"""\s*+(?:\+|\.\.|\.(?= *+["'$])|\|\||\?\?|or\b)\s*+|[ \t]*+(?=["'])""")
 # A name inside a literal, as shells, templates and configuration files write it.
 _PLACEHOLDER = re.compile(
     rf"[$#]\{{({_NAME})\}}|\{{\{{ *({_NAME}) *\}}\}}|%\((\w++)\)s|\$\((\w++)\)|\{{({_NAME})\}}"
@@ -107,6 +107,9 @@ def _read_expression(text: str, at: int, known: set[str], assignment: Assignment
         kind = operand.lastgroup
         (start, end), value = operand.span(kind), operand[kind]
         bare_end = end if kind == "bare" else bare_end
+        # What a call or a lookup gives is no constant.
+        if kind == "bare" and text.startswith(("(", "["), end):
+            break
         is_word = kind == "bare" and re.fullmatch(r"[^\W\d]++(?:[.-][^\W\d]++)*+[.!?:]?", value)
         if is_word or kind == "bare" and value in known:
             assignment.uses.append(value)
