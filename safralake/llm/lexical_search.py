@@ -30,6 +30,7 @@ from safralake.llm.batches import (
     whole_groups,
 )
 from safralake.llm.corpus import checkpoint, map_batches, whole_text
+from safralake.operators.joins import likely_matches
 from safralake.operators.ordering import top_k_per_group
 from safralake.storage import output_folder
 
@@ -96,7 +97,7 @@ def search(
     # Postings are small for the work that they cause, so Spark must not merge these tasks.
     tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     meetings = (
-        index.drop("df", "cf")
+        likely_matches(index.drop("df", "cf"), wanted, "term")
         .join(wanted, "term")
         .withColumns({"queries": F.col("by.query"), "repeats": F.col("by.count")})
         .drop("term", "by")
