@@ -188,7 +188,8 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     Words are runs of anything but ASCII white space, with A-Z lowered. ``component_id`` is the
     least id that a chain of links reaches, and ``kept`` says that it is the row's own. A null text
     or one without words is linked with nothing. A null id counts as the greatest. Rows with equal
-    ids are linked only by their texts; ``is_first`` marks just one of a group's texts.
+    ids are linked only by their texts; ``is_first`` marks just one of a group's texts. A very long
+    text is shingled whole, and takes the place of several in a block.
     """
     # As a struct that leads with this flag, the least key is a row with an id if there is one.
     key = F.struct(F.isnull("doc_id").alias("has_no_id"), row_key().alias("row"))

@@ -46,12 +46,12 @@ def find_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 100_00
 
     Words are runs of anything but ASCII white space, compared exactly, and are judged on the input
     rather than on what is left. Each row gives ``doc_id``, the remaining ``text``, ``n_words``,
-    ``n_removed`` and ``removed_spans``, its maximal repeated ranges of words. A word goes with the
+    ``n_removed`` and ``removed_spans``, the ranges of words that it loses. A word goes with the
     white space after it; all else stays as it was. A task's tree holds about ``group_suffixes``.
 
     A null text stays null and has no words. A text never repeats itself or one with the same id,
     and a row without an id neither loses words nor takes them from others. ``docs`` is read several
-    times, so pass a stored table.
+    times, so pass a stored table. Every window of even a very long text is judged.
     """
     cut = _cut_repeats(docs.select("doc_id", "text"), window, group_suffixes)
     return cut.select("others.doc_id", *cut.columns[1:])

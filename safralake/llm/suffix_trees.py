@@ -6,8 +6,8 @@ subtrees share a group (Mansour, Allam, Skiadopoulos and Kalnis, 2011). A task b
 subtrees from the root down, on the words themselves, so no hash decides a match.
 
 An internal node ``depth`` words down is a repeat of at least that length, and every longer repeat
-lies below one. So branches are not grown further: the deep nodes of consecutive suffixes chain
-into a document's maximal repeats.
+lies below one. So branches are not grown further: the deep nodes of consecutive suffixes cover the
+same words as a document's maximal repeats, though they do not tell one such repeat from the next.
 """
 
 from collections.abc import Iterator

@@ -44,6 +44,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> D
     Its element ``i`` is the number of tokens in the first ``i + 1`` code points, encoded alone and
     with no special token added; a special token's string within a text counts as that token. A
     null or empty text has an empty array. Null and repeated ids pass through. Nothing is shuffled.
+    A very long text is counted whole, at four bytes a character.
     """
     count = partial(_count_batches, share_tokenizer(docs.sparkSession, tokenizer_path))
     return docs.select(F.col("doc_id").cast("long"), whole_text()).transform(

@@ -71,6 +71,7 @@ def write_token_store(
 ) -> None:
     """Encode every text, close it with ``end_id`` and store it in ascending ``doc_id`` order.
 
+    A very long text is encoded whole, into a single frame like any other.
     The dictionary is trained on the first 2,048 characters of at most ``sample_documents`` texts;
     with too little text it is empty. Every row is stored, a null or empty text as ``end_id``
     alone. Null ids come first, and rows with equal ids are ordered by a hash of their text.
