@@ -1,9 +1,13 @@
 """Removing passages that an earlier document already has.
 
-Repeats are found by the prefix-partitioned suffix tree of ``suffix_trees``. Most suffixes of a
-corpus would be shallow leaves in it, and sending each one's words would move the corpus a dozen
-times over. So a first pass exchanges a 32-bit fingerprint per suffix and leaves out those that are
-certainly unique. It decides no removal: a fingerprint that collides only sends a suffix in vain.
+Maximal repeats are read from the prefix-partitioned suffix tree of ``suffix_trees``. Sending every
+suffix there would move each text as often as it has words, so two exchanges of fingerprints first
+leave out the suffixes at which no maximal repeat can start:
+
+1. A suffix whose first words no other document has is a shallow leaf. No repeat reaches across
+   those words either, so the remaining suffixes end with their shared passage.
+2. Where all occurrences of those first words follow the same word, every repeat goes on to the
+   left. So a copied passage is one suffix, however long it is.
 """
 
 from collections import deque
@@ -32,11 +36,13 @@ from safralake.llm.batches import (
     whole_groups,
 )
 from safralake.llm.corpus import checkpoint, map_batches, row_key
-from safralake.llm.suffix_trees import repeated_suffixes
+from safralake.llm.suffix_trees import PASSAGES, longest_repeats, reaches_further
 
 _FINGERPRINTS = "group long, doc_id array<long>, position array<int>, fingerprint array<int>"
-_PASSAGES = "doc_id long, text_hash long, position int, n_suffixes long, text binary"
-_CUT = "text string, n_words long, n_removed long, removed_spans array<struct<start:int,end:int>>"
+_PASSAGE = "struct<doc_id:long,text_hash:long,position:int,text:binary>"
+_BUNDLES = f"bundle long, passages array<{_PASSAGE}>"
+_SPANS = "array<struct<start:int,end:int>>"
+_CUT = f"text string, n_words long, n_removed long, removed_spans {_SPANS}, repeats {_SPANS}"
 _SPAN = ("start", "end")
 _TEXT_BYTES_PER_GROUP = 8 << 20
 
@@ -46,8 +52,10 @@ def find_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 100_00
 
     Words are runs of anything but ASCII white space, compared exactly, and are judged on the input
     rather than on what is left. Each row gives ``doc_id``, the remaining ``text``, ``n_words``,
-    ``n_removed`` and ``removed_spans``, the ranges of words that it loses. A word goes with the
-    white space after it; all else stays as it was. A task's tree holds about ``group_suffixes``.
+    ``n_removed`` and two lists of ranges of words. ``repeats`` are its maximal repeats: a smaller
+    id has each in one piece, and none has it with one more word at either end. ``removed_spans``
+    is their union. A word goes with the white space after it; all else stays as it was. A task's
+    tree holds about ``group_suffixes``.
 
     A null text stays null and has no words. A text never repeats itself or one with the same id,
     and a row without an id neither loses words nor takes them from others. ``docs`` is read several
@@ -65,12 +73,12 @@ def drop_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 100_00
     )
 
 
-def _gather(positions: DataFrame, *keys: str) -> DataFrame:
+def _gather(positions: DataFrame) -> DataFrame:
     """Each text's positions as ``marks``: the ``bits`` of every ``block`` of 64 that has any."""
     return checkpoint(
-        positions.groupBy(*keys, F.expr("position DIV 64 AS block"))
+        positions.groupBy("doc_id", F.expr("position DIV 64 AS block"))
         .agg(F.expr("bit_or(shiftleft(1L, position % 64)) AS bits"))
-        .groupBy(*keys)
+        .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("block", "bits"))).alias("marks"))
     )
 
@@ -82,18 +90,25 @@ def _cut_repeats(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame
         row_key()["text_hash"].alias("text_hash"),
         "text",
     )
-    passages = _shared_passages(rows.where("doc_id IS NOT NULL").drop("others"), window)
-    repeats = _gather(repeated_suffixes(passages, window, group_suffixes), "doc_id", "text_hash")
+    bundles = _shared_passages(rows.where("doc_id IS NOT NULL").drop("others"), window)
+    repeats = checkpoint(
+        longest_repeats(_with_openings(bundles, window), window, group_suffixes)
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_set(F.struct(*_SPAN)).alias("repeats"))
+    )
     columns = T.StructType([rows.schema["others"], *T.StructType.fromDDL(_CUT)])
     return (
         rows.join(repeats, ["doc_id", "text_hash"], "left")
-        .select("others", "text", "marks")
-        .transform(map_batches, partial(_cut_texts, window), columns)
+        .select("others", "text", "repeats")
+        .transform(map_batches, _cut_texts, columns)
     )
 
 
 def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
-    """The stretches of text in which every run of ``window`` words may also occur elsewhere."""
+    """The stretches of text in which every run of ``window`` words may also occur elsewhere.
+
+    The ``passages`` of one batch of texts are one row, and ``bundle`` is its key.
+    """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     deal = partial(_deal_fingerprints, window, n_bytes // _TEXT_BYTES_PER_GROUP + 1)
     marks = (
@@ -103,8 +118,27 @@ def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
         .sortWithinPartitions("group")
         .transform(map_batches, _match_fingerprints, "doc_id long, position int")
     )
-    marked = texts.join(_gather(marks, "doc_id"), "doc_id")
-    return checkpoint(marked.transform(map_batches, partial(_cut_passages, window), _PASSAGES))
+    marked = texts.join(_gather(marks), "doc_id")
+    return checkpoint(marked.transform(map_batches, partial(_cut_passages, window), _BUNDLES))
+
+
+def _with_openings(bundles: DataFrame, window: int) -> DataFrame:
+    """Each passage with the ``offsets`` of its windows that do not always follow the same word."""
+    contexts = map_batches(
+        bundles, partial(_left_contexts, window), "bundle long, fingerprint long, before long"
+    )
+    varied = (
+        contexts.groupBy("fingerprint")
+        .agg(F.expr("min(before) < max(before) OR min(before) = 0").alias("varies"))
+        .where("varies")
+    )
+    openings = (
+        contexts.join(varied.hint("merge"), "fingerprint", "left_semi")
+        .groupBy("bundle")
+        .agg(F.collect_list("fingerprint").alias("openings"))
+    )
+    marked = bundles.join(openings.hint("merge"), "bundle")
+    return checkpoint(map_batches(marked, partial(_mark_openings, window), PASSAGES))
 
 
 def _shared(values: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,9 +191,9 @@ def _match_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _marked_runs(
-    words: Words, marks: pa.ListArray, window: int, max_step: int
+    words: Words, marks: pa.ListArray, window: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, first and last word of each run of marked windows at most ``max_step`` apart."""
+    """The text, first and last word of each run of consecutive marked windows."""
     blocks, bits = (field.to_numpy() for field in marks.flatten().flatten())
     mark, bit = np.divmod(np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little")), 64)
     text, position = pc.list_parent_indices(marks).to_numpy()[mark], blocks[mark] * 64 + bit
@@ -167,29 +201,87 @@ def _marked_runs(
     inside = position + window <= words.counts[text]
     text = text[inside]
     starts = words.bounds[text] + position[inside]
-    bounds = run_bounds(text, np.cumsum(np.diff(starts, prepend=0) > max_step))
+    bounds = run_bounds(text, np.cumsum(np.diff(starts, prepend=0) > 1))
     return text[bounds[:-1]], starts[bounds[:-1]], starts[bounds[1:] - 1] + window - 1
 
 
 def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches):
+    for batch, bundle in zip(bounded_batches(batches), private_groups()):
         words = Words(batch["text"])
-        text, first, last = _marked_runs(words, batch["marks"], window, 1)
-        yield pa.record_batch(
+        text, first, last = _marked_runs(words, batch["marks"], window)
+        passages = pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(text),
                 "text_hash": batch["text_hash"].take(text),
                 "position": (first - words.bounds[text]).astype(np.int32),
-                "n_suffixes": last - first - window + 2,
                 "text": pa.array(words.between(first, last), pa.binary()),
             }
         )
+        if len(passages):
+            whole = lists(np.array([0, len(passages)]), passages.to_struct_array())
+            yield pa.record_batch({"bundle": [bundle], "passages": whole})
+
+
+class _Bundle:
+    """The passages of one row, and the fingerprints of all their windows."""
+
+    def __init__(self, row: pa.ListScalar, window: int):
+        self.passages = pa.RecordBatch.from_struct_array(row.values)
+        self.words = Words(self.passages["text"])
+        self.passage, self.starts = self.words.windows(window)
+        self.offsets = (self.starts - self.words.bounds[self.passage]).astype(np.int32)
+        (hashes,) = deque(self.words.prefix_hashes(self.starts, window), maxlen=1)
+        self.fingerprints = hashes.view(np.int64)
+
+
+def _left_contexts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per bundle and distinct window, the hash of the word that is always before it, or else 0."""
+    for batch in batches:
+        for key, row in zip(batch["bundle"].to_numpy(), batch["passages"]):
+            bundle = _Bundle(row, window)
+            order = np.argsort(bundle.fingerprints)
+            before = (bundle.words.hashes()[bundle.starts - 1] * (bundle.offsets > 0))[order]
+            firsts = run_bounds(bundle.fingerprints[order])[:-1]
+            least, greatest = (end.reduceat(before, firsts) for end in (np.minimum, np.maximum))
+            yield pa.record_batch(
+                {
+                    "bundle": np.full(len(firsts), key),
+                    "fingerprint": bundle.fingerprints[order[firsts]],
+                    "before": np.where(least == greatest, least, 0).view(np.int64),
+                }
+            )
+
+
+def _mark_openings(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for openings, row in zip(batch["openings"], batch["passages"]):
+            bundle = _Bundle(row, window)
+            opens = np.asarray(pc.is_in(bundle.fingerprints, openings.values))
+            bounds = np.searchsorted(bundle.passage[opens], np.arange(len(bundle.passages) + 1))
+            yield bundle.passages.add_column(3, "offsets", lists(bounds, bundle.offsets[opens]))
+
+
+def _maximal(words: Words, repeats: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first and last word of each repeat that lies inside no other, in order."""
+    text = pc.list_parent_indices(repeats).to_numpy()
+    first, end = (words.bounds[text] + field.to_numpy() for field in repeats.flatten().flatten())
+    order = np.lexsort((-end, first))
+    order = order[reaches_further(end[order])]
+    return text[order], first[order], end[order] - 1
+
+
+def _spans(words: Words, text: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.ListArray:
+    ends = [(word - words.bounds[text]).astype(np.int32) for word in (first, last + 1)]
+    bounds = np.searchsorted(text, np.arange(len(words.bounds)))
+    return lists(bounds, pc.make_struct(*ends, field_names=_SPAN))
 
 
-def _cut_texts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches):
         words = Words(batch["text"])
-        text, first, last = _marked_runs(words, batch["marks"], window, window)
+        text, first, last = repeats = _maximal(words, batch["repeats"])
+        runs = run_bounds(text, np.cumsum(first > np.roll(last, 1) + 1))
+        text, first, last = text[runs[:-1]], first[runs[:-1]], last[runs[1:] - 1]
         next_word = np.append(words.starts, len(words.data))[last + 1]
         starts, ends = words.starts[first], np.minimum(next_word, words.text_bounds[text + 1])
         edges = np.column_stack([starts, ends]).ravel()
@@ -198,13 +290,13 @@ def _cut_texts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         span_bounds = np.searchsorted(text, np.arange(len(batch) + 1))
         left = byte_strings(words.text_bounds - bounds_of(ends - starts)[span_bounds], kept)
         left = left.view(pa.large_string()).cast(batch["text"].type)
-        spans = [(word - words.bounds[text]).astype(np.int32) for word in (first, last + 1)]
         yield pa.record_batch(
             {
                 "others": batch["others"],
                 "text": null_unless(np.asarray(batch["text"].is_valid()), left),
                 "n_words": words.counts,
                 "n_removed": np.diff(bounds_of(last + 1 - first)[span_bounds]),
-                "removed_spans": lists(span_bounds, pc.make_struct(*spans, field_names=_SPAN)),
+                "removed_spans": _spans(words, text, first, last),
+                "repeats": _spans(words, *repeats),
             }
         )

@@ -2,16 +2,16 @@
 
 The tree of a corpus fits no machine, but all suffixes with one prefix form a subtree of their own.
 A prefix with too many suffixes is lengthened by a word until each is small enough, and small
-subtrees share a group (Mansour, Allam, Skiadopoulos and Kalnis, 2011). A task builds a group's
-subtrees from the root down, on the words themselves, so no hash decides a match.
+subtrees share a group (Mansour, Allam, Skiadopoulos and Kalnis, 2011). The crowded prefixes are the
+trunk, which every task knows by 64-bit hashes. A task builds a group's subtrees to their full
+depth, on the words themselves.
 
-An internal node ``depth`` words down is a repeat of at least that length, and every longer repeat
-lies below one. So branches are not grown further: the deep nodes of consecutive suffixes cover the
-same words as a document's maximal repeats, though they do not tell one such repeat from the next.
+The deepest internal node that a suffix shares with a smaller id is the longest repeat that starts
+there. It lies in the suffix's subtree or, failing that, in the trunk.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -19,234 +19,331 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from safralake.llm.batches import (
-    Words,
-    bounded_batches,
-    bounds_of,
-    by_group,
-    byte_strings,
-    flat,
-    lists,
-    private_groups,
-    run_bounds,
-)
+from safralake.llm.batches import Words, bounded_batches, extend_hash, flat, lists, run_bounds
 from safralake.llm.corpus import checkpoint, map_batches
 
-_LEAVES = ("doc_id", "text_hash", "position")
-_DEALT = (
-    "group long, doc_id array<long>, text_hash array<long>, position array<int>, labels binary"
-)
-# Larger batches settle more repeats on the spot, and their labels compress better.
-_DEAL_BYTES = 3_000_000
+PASSAGES = "doc_id long, text_hash long, position int, offsets array<int>, text binary"
+
+_REPEATS = "doc_id long, text_hash long, start int, end int"
+_NO_ID = np.iinfo(np.int64).max
+# The trunk's bounds only steer where a suffix is compared, never how far.
 _MAX_LONG_PREFIXES = 2_000_000
+_TRUNK_DEPTH = 256
+# Towards a group's size, a suffix counts once and once more for every so many words.
+_SUFFIX_WORDS = 32
+_SUFFIX_BYTES = 6 * _SUFFIX_WORDS
+_STRIDE = 16
+
+
+def _common_length(symbols: np.ndarray, left: int, right: int) -> int:
+    length, step = 0, 1024
+    while True:
+        step = min(step, len(symbols) - max(left, right) - length)
+        differs = symbols[left + length :][:step] != symbols[right + length :][:step]
+        if differs[first := differs.argmax()]:
+            return length + first
+        length, step = length + step, 2 * step
 
 
-def later_leaves(
-    symbols: np.ndarray, starts: np.ndarray, doc_ids: np.ndarray, depth: int
-) -> np.ndarray:
-    """Which suffixes hang below a node ``depth`` symbols down with a suffix of a smaller id.
+def common_lengths(symbols: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of different suffixes, in how many leading symbols they agree.
 
-    The tree is grown a level at a time: the suffixes below each node are sorted by their next
-    symbol into its children, and a child with a single suffix is a leaf and ends there.
+    ``symbols`` ends in a stride of distinct ones. Short matches advance together, long ones singly.
     """
-    below, node = np.arange(len(starts)), np.zeros(len(starts), np.int64)
-    for level in range(depth):
-        edge = node << 32 | symbols[starts[below] + level]
-        order = np.argsort(edge, kind="stable")
-        sizes = np.diff(run_bounds(edge[order]))
-        below, sizes = below[order][np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
-        node = np.repeat(np.arange(len(sizes)), sizes)
-    first_doc_id = np.minimum.reduceat(doc_ids[below], run_bounds(node)[:-1])
-    is_later = np.zeros(len(starts), bool)
-    is_later[below] = doc_ids[below] > first_doc_id[node]
-    return is_later
+    strides = np.lib.stride_tricks.sliding_window_view(symbols, _STRIDE)
+    lengths, agreeing = np.zeros(len(left), np.int64), np.arange(len(left))
+    for done in range(0, 32 * _STRIDE, _STRIDE):
+        differs = strides[left[agreeing] + done] != strides[right[agreeing] + done]
+        ends = differs.any(axis=1)
+        lengths[agreeing] += np.where(ends, differs.argmax(axis=1), _STRIDE)
+        if not len(agreeing := agreeing[~ends]):
+            break
+    for pair in agreeing:
+        done = lengths[pair]
+        lengths[pair] += _common_length(symbols, left[pair] + done, right[pair] + done)
+    return lengths
+
+
+class Suffixes:
+    """The suffixes of a batch of passages: one from each of a passage's ``offsets`` to its end."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self._batch, self.words = batch, Words(batch["text"])
+        self.passage = pc.list_parent_indices(batch["offsets"]).to_numpy()
+        offsets = flat(batch["offsets"])
+        self.starts = self.words.bounds[self.passage] + offsets
+        self.lengths = self.words.counts[self.passage] - offsets
+        self.positions = batch["position"].to_numpy()[self.passage] + offsets
+        self.doc_ids = batch["doc_id"].to_numpy()[self.passage]
+
+    def repeat_depths(self) -> np.ndarray:
+        """The depth of the deepest node that each suffix shares with one of a smaller id.
+
+        The tree is grown a path at a time. The earliest suffix of a branch lays the edge to its
+        leaf, and each other one splits that edge with an internal node where it turns off. Those
+        that turn off at one node by one word are a new branch. A branch of a single document
+        holds no repeat and is not grown.
+        """
+        words = self.words
+        closers = -1 - np.arange(len(words.counts) + _STRIDE)
+        ends = np.pad(words.bounds[1:], (0, _STRIDE), "edge")
+        symbols, starts = np.insert(words.symbols(), ends, closers), self.starts + self.passage
+        depth, repeat_depth = np.zeros((2, len(starts)), np.int64)
+        below, node = np.argsort(self.doc_ids, kind="stable"), np.zeros(len(starts), np.int64)
+        while len(below):
+            turn = symbols[starts[below] + depth[below]]
+            order = np.lexsort((turn, node))
+            below, bounds = below[order], run_bounds(node[order], turn[order])
+            first, last = np.repeat(below[[bounds[:-1], bounds[1:] - 1]], np.diff(bounds), axis=1)
+            grows = (below != first) & (self.doc_ids[first] < self.doc_ids[last])
+            below, first = below[grows], first[grows]
+            known = depth[below]
+            depth[below] += common_lengths(symbols, starts[below] + known, starts[first] + known)
+            later = below[self.doc_ids[first] < self.doc_ids[below]]
+            repeat_depth[later], node = depth[later], first << 32 | depth[below]
+        return repeat_depth
+
+    def repeats(self, depths: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
+        """The ranges of words that the chosen suffixes repeat, less those inside another."""
+        chosen = np.flatnonzero(chosen)
+        chosen = chosen[reaches_further(self.starts[chosen] + depths[chosen])]
+        starts, lengths = self.positions[chosen], depths[chosen].astype(np.int32)
+        return pa.record_batch(self._owners(chosen) | {"start": starts, "end": starts + lengths})
+
+    def tails(self, chosen: np.ndarray, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The chosen suffixes as passages with a ``group``; those of one group share their text."""
+        chosen = np.flatnonzero(chosen)
+        chosen = chosen[np.argsort(groups[chosen], kind="stable")]
+        bounds = run_bounds(groups[chosen], self.passage[chosen])
+        portions = np.cumsum(self.lengths[chosen[bounds[:-1]]]) >> 18
+        for start, stop in pairwise(run_bounds(portions)):
+            own = bounds[start : stop + 1]
+            longest = chosen[own[:-1]]
+            first = self.starts[longest]
+            offsets = self.starts[chosen[own[0] : own[-1]]] - np.repeat(first, np.diff(own))
+            texts = self.words.between(first, first + self.lengths[longest] - 1)
+            yield pa.record_batch(
+                {
+                    "group": groups[longest],
+                    **self._owners(longest),
+                    "position": self.positions[longest],
+                    "offsets": lists(own - own[0], offsets.astype(np.int32)),
+                    "text": pa.array(texts, pa.binary()),
+                }
+            )
+
+    def _owners(self, chosen: np.ndarray) -> dict[str, pa.Array]:
+        passages = self.passage[chosen]
+        return {name: self._batch[name].take(passages) for name in ("doc_id", "text_hash")}
+
+
+def reaches_further(ends: np.ndarray) -> np.ndarray:
+    """Of ranges in the order of their starts, which end after all those before them."""
+    return np.diff(np.maximum.accumulate(ends), prepend=-1) > 0
 
 
 @dataclass(frozen=True)
-class PrefixPlan:
-    """Assigns a suffix by its first prefix that has ``shortest`` words and is not ``crowded``."""
+class Trunk:
+    """The top of the tree: all prefixes under ``shortest`` words, and the ``crowded`` longer ones.
+
+    ``least_ids`` has the smallest id below each crowded prefix.
+    """
 
     shortest: int
     crowded: np.ndarray
+    least_ids: np.ndarray
     n_groups: int
 
-    def groups(self, words: Words, starts: np.ndarray, depth: int) -> np.ndarray:
-        """The group of each suffix; suffixes that agree in ``depth`` words are in the same one."""
-        chosen, undecided = np.zeros(len(starts), np.uint64), np.arange(len(starts))
-        for length, prefixes in enumerate(words.prefix_hashes(starts, depth), 1):
-            chosen[undecided] = prefixes[undecided]
-            if length >= self.shortest:
-                place = partial(self.crowded.searchsorted, chosen[undecided])
-                undecided = undecided[place("left") < place("right")]
-            if not len(undecided):
-                break
-        return (chosen % np.uint64(self.n_groups)).astype(np.int64)
-
-
-def plan_prefixes(passages: DataFrame, depth: int, group_suffixes: int) -> PrefixPlan:
-    """Count the prefixes of all suffixes, and lengthen those with over a quarter of a group.
+    def descend(
+        self, suffixes: Suffixes, prefixes: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Depth by depth, the suffixes that are still in the trunk and the nodes they are at.
+
+        ``prefixes`` starts as zeros and ends as the hash of the prefix at which each one left.
+        """
+        words, inside = suffixes.words.hashes(), np.arange(len(prefixes))
+        for depth in range(1, _TRUNK_DEPTH + 2):
+            if not len(inside := inside[suffixes.lengths[inside] >= depth]):
+                return
+            own = extend_hash(prefixes[inside], words[suffixes.starts[inside] + depth - 1])
+            prefixes[inside] = own
+            if depth >= self.shortest:
+                nodes = self.crowded.searchsorted(own)
+                is_listed = nodes < self.crowded.searchsorted(own, "right")
+                inside = inside[is_listed]
+                yield depth, inside, nodes[is_listed]
+
+    def place(self, suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
+        """Each suffix's group, -1 if it ends in the trunk, and its longest repeat in the trunk."""
+        prefixes = np.zeros(len(suffixes.starts), np.uint64)
+        reached, repeated = np.zeros((2, len(prefixes)), np.int64)
+        for depth, inside, nodes in self.descend(suffixes, prefixes):
+            reached[inside] = depth
+            repeated[inside[self.least_ids[nodes] < suffixes.doc_ids[inside]]] = depth
+        groups = (prefixes % np.uint64(self.n_groups)).astype(np.int64)
+        return np.where(reached < suffixes.lengths, groups, -1), repeated
+
+
+def grow_trunk(passages: DataFrame, min_depth: int, group_suffixes: int) -> Trunk:
+    """Weigh the prefixes of all suffixes, and lengthen those with over a quarter of a group.
 
     At most two million are listed. Where there are more, all prefixes of the shortest lengths are
-    lengthened instead, which only makes subtrees smaller.
+    lengthened instead, up to ``min_depth`` words, and after that the heaviest are listed.
     """
     limit = max(group_suffixes // 4, 1)
-    count = partial(_count_prefixes, depth, max(limit // 32, 1))
-    crowded = checkpoint(
-        passages.select("text")
-        .transform(map_batches, count, "length int, prefix long, n_suffixes long")
-        .groupBy("length", "prefix")
-        .agg(F.sum("n_suffixes").alias("n_suffixes"))
-        .where(F.col("n_suffixes") > limit)
+    weigh = partial(_weigh_prefixes, max(limit // 32, 1))
+    weights = checkpoint(
+        map_batches(passages, weigh, "depth int, prefix long, weight long")
+        .groupBy("depth", "prefix")
+        .agg(F.sum("weight").alias("weight"))
+        .where((F.col("weight") > limit) | (F.col("depth") == 0))
     )
-    by_length = dict(crowded.groupBy("length").count().collect())
-    shortest = 1
-    while sum(n for length, n in by_length.items() if length >= shortest) > _MAX_LONG_PREFIXES:
+    levels = weights.groupBy("depth").agg(F.count("*"), F.sum("weight")).collect()
+    total, shortest = sum(weight for depth, _, weight in levels if depth == 0), 1
+    while shortest < min(min_depth, _TRUNK_DEPTH):
+        if sum(n for depth, n, _ in levels if depth >= shortest) <= _MAX_LONG_PREFIXES:
+            break
         shortest += 1
-    listed = crowded.where(F.col("length") >= shortest).select("prefix").toArrow()["prefix"]
-    n_suffixes = passages.agg(F.sum("n_suffixes")).first()[0] or 0
-    return PrefixPlan(
-        shortest, np.sort(listed.to_numpy().view(np.uint64)), n_suffixes // group_suffixes + 1
-    )
+    listed = weights.where(F.col("depth") >= shortest).orderBy(F.desc("weight"), "depth", "prefix")
+    crowded = listed.limit(_MAX_LONG_PREFIXES).select("prefix").toArrow()["prefix"].to_numpy()
+    least_ids, n_groups = np.full(len(crowded), _NO_ID), total // group_suffixes + 1
+    trunk = Trunk(shortest, np.sort(crowded.view(np.uint64)), least_ids, n_groups)
+    holds_repeats = any(depth >= min_depth for depth, _, _ in levels)
+    return _with_least_ids(trunk, passages) if holds_repeats else trunk
 
 
-def _count_prefixes(
-    depth: int, unit: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Counts are rounded to ``unit``, up or down without bias, so rare prefixes cost few rows."""
+def _weigh_prefixes(unit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weights are rounded to ``unit``, up or down without bias, so rare prefixes cost few rows."""
     for batch in bounded_batches(batches):
-        words = Words(batch["text"])
-        draw = np.random.default_rng(words.text_bounds[:64])
-        _, starts = words.windows(depth)
-        for length, prefixes in enumerate(words.prefix_hashes(starts, depth - 1), 1):
-            prefixes = np.sort(prefixes)
-            bounds = run_bounds(prefixes)
-            units = np.diff((bounds + draw.integers(unit)) // unit)
-            seen = np.flatnonzero(units)
-            yield pa.record_batch(
-                {
-                    "length": np.full(len(seen), length, np.int32),
-                    "prefix": prefixes[bounds[seen]].view(np.int64),
-                    "n_suffixes": units[seen] * unit,
-                }
-            )
+        suffixes = Suffixes(batch)
+        words, draw = suffixes.words.hashes(), np.random.default_rng(suffixes.words.bounds[:64])
+        # The suffixes of a very long passage share its text, so their words count only in part.
+        weights = 1 + np.minimum(suffixes.lengths, 1 << 14) // _SUFFIX_WORDS
+        weights = (weights + draw.integers(unit, size=len(weights))) // unit * unit
+        counted = np.flatnonzero(weights)
+        prefixes, levels = np.zeros(len(counted), np.uint64), []
+        for depth in range(_TRUNK_DEPTH + 1):
+            depths = np.full(len(counted), depth, np.int32)
+            levels.append((depths, prefixes.view(np.int64), weights[counted]))
+            longer = suffixes.lengths[counted] > depth
+            counted = counted[longer]
+            prefixes = extend_hash(prefixes[longer], words[suffixes.starts[counted] + depth])
+        columns = list(map(np.concatenate, zip(*levels)))
+        yield pa.record_batch(columns, ["depth", "prefix", "weight"])
+
+
+def _share(trunk: Trunk, passages: DataFrame) -> Broadcast:
+    return passages.sparkSession.sparkContext.broadcast(vars(trunk))
+
+
+def _with_least_ids(trunk: Trunk, passages: DataFrame) -> Trunk:
+    search = partial(_least_ids, _share(trunk, passages))
+    found = (
+        map_batches(passages, search, "node long, doc_id long")
+        .groupBy("node")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .toArrow()
+    )
+    least_ids = trunk.least_ids.copy()
+    least_ids[found["node"].to_numpy()] = found["doc_id"].to_numpy()
+    return replace(trunk, least_ids=least_ids)
+
 
+def _least_ids(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    trunk = Trunk(**shared.value)
+    least_ids = trunk.least_ids.copy()
+    for suffixes in map(Suffixes, bounded_batches(batches)):
+        for _, inside, nodes in trunk.descend(suffixes, np.zeros(len(suffixes.starts), np.uint64)):
+            np.minimum.at(least_ids, nodes, suffixes.doc_ids[inside])
+    seen = np.flatnonzero(least_ids < _NO_ID)
+    yield pa.record_batch({"node": seen, "doc_id": least_ids[seen]})
 
-def repeated_suffixes(passages: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
-    """Each ``position`` at which ``depth`` words start that a smaller ``doc_id`` also has.
 
-    ``passages`` is a stored frame of ``doc_id``, ``text_hash``, ``position``, ``n_suffixes`` and
-    ``text``. A position comes with the ``doc_id`` and ``text_hash`` of its passage.
+def longest_repeats(passages: DataFrame, min_depth: int, group_suffixes: int) -> DataFrame:
+    """The words ``start`` to ``end`` that a suffix has in common with one of a smaller ``doc_id``.
+
+    ``passages`` is a stored frame with the columns ``PASSAGES``. A range has at least ``min_depth``
+    words and comes with its passage's ``doc_id`` and ``text_hash``. It may lie inside another.
     """
-    plan = plan_prefixes(passages, depth, group_suffixes)
-    shared = passages.sparkSession.sparkContext.broadcast(vars(plan))
+    trunk = _share(grow_trunk(passages, min_depth, group_suffixes), passages)
+    dealt = f"group long, {PASSAGES}, end int"
     return (
-        passages.transform(map_batches, partial(_deal_suffixes, shared, depth), _DEALT)
+        map_batches(passages, partial(_deal_suffixes, trunk, min_depth), dealt)
         .repartition("group")
         .sortWithinPartitions("group")
-        .transform(
-            map_batches,
-            partial(_grow_subtrees, depth, 2 * group_suffixes),
-            "doc_id long, text_hash long, position int",
-        )
+        .transform(map_batches, partial(_grow_subtrees, min_depth, group_suffixes), _REPEATS)
     )
 
 
 def _deal_suffixes(
-    plan: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, min_depth: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per batch and group, with the suffixes' owners and their compressed first words.
+    """Send each suffix to its group, unless the trunk or the batch's own tree settles it.
 
-    A batch's own tree settles its repeats first, so a passage that countless documents have is
-    sent once per batch. Settled suffixes travel on in a row without ``labels``.
+    A suffix that is repeated to its end can find nothing longer, and its source stands in for it.
+    Repeats that are found here travel on without a text, in a negative group by their document.
     """
-    prefixes, compress = PrefixPlan(**plan.value), zstandard.ZstdCompressor().compress
-    for batch, own_group in zip(bounded_batches(batches, _DEAL_BYTES), private_groups()):
-        words = Words(batch["text"])
-        passage, starts = words.windows(depth)
-        leaves = {name: batch[name].to_numpy()[passage] for name in _LEAVES}
-        leaves["position"] += starts - words.bounds[passage]
-        is_later = later_leaves(words.symbols(), starts, leaves["doc_id"], depth)
-        groups = np.full(len(starts), own_group)
-        groups[~is_later] = prefixes.groups(words, starts[~is_later], depth)
-        for names, bounds, members in by_group(groups):
-            packed = [
-                compress(_pack_labels(words.between(own, own + depth - 1))) if name >= 0 else None
-                for name, own in zip(names, np.split(starts[members], bounds[1:-1]))
-            ]
-            yield pa.record_batch(
-                {"group": names}
-                | {name: lists(bounds, values[members]) for name, values in leaves.items()}
-                | {"labels": pa.array(packed, pa.binary())}
-            )
-
-
-def _pack_labels(labels: list[bytes]) -> bytes:
-    return b"".join([np.fromiter(map(len, labels), "<u4", len(labels)).tobytes(), *labels])
-
-
-def _unpack_labels(packed: bytes, n_labels: int) -> pa.LargeBinaryArray:
-    lengths = np.frombuffer(packed, "<u4", n_labels)
-    return byte_strings(bounds_of(lengths), np.frombuffer(packed, np.uint8, offset=lengths.nbytes))
-
-
-class _Group:
-    """The suffixes of one group that have arrived and are not yet known to be repeats."""
-
-    def __init__(self, depth: int):
-        self._depth, self._labels, self._leaves = depth, [], []
-        self.n_new = 0
-
-    def add(self, leaves: dict[str, np.ndarray], labels: pa.LargeBinaryArray) -> None:
-        self._leaves.append(leaves)
-        self._labels.append(labels)
-        self.n_new += len(leaves["position"])
-
-    def settle(self, more_to_come: bool) -> pa.RecordBatch:
-        """Suffixes with equal labels take one path, so only the least id of each walks it."""
-        leaves = {name: np.concatenate([some[name] for some in self._leaves]) for name in _LEAVES}
-        labels = pa.concat_arrays(self._labels).dictionary_encode()
-        self._labels, self._leaves = [], []
-        paths, path = labels.dictionary, labels.indices.to_numpy()
-        least_id = np.full(len(paths), np.iinfo(np.int64).max)
-        np.minimum.at(least_id, path, leaves["doc_id"])
-        words = pc.ascii_split_whitespace(paths.view(pa.large_string())).flatten()
-        symbols = words.view(pa.large_binary()).dictionary_encode().indices.to_numpy()
-        starts = np.arange(0, len(symbols), self._depth)
-        is_later = later_leaves(symbols, starts, least_id, self._depth)[path]
-        is_later |= leaves["doc_id"] > least_id[path]
-        if more_to_come:
-            unsettled = {name: values[~is_later] for name, values in leaves.items()}
-            self.add(unsettled, paths.take(path[~is_later]))
-        self.n_new = 0
-        return pa.record_batch({name: values[is_later] for name, values in leaves.items()})
+    trunk = Trunk(**shared.value)
+    for suffixes in map(Suffixes, bounded_batches(batches)):
+        groups, depths = trunk.place(suffixes)
+        is_whole = suffixes.repeat_depths() == suffixes.lengths
+        for tails in suffixes.tails(~is_whole & (groups >= 0), groups):
+            yield tails.append_column("end", pa.nulls(len(tails), pa.int32()))
+        depths[is_whole] = suffixes.lengths[is_whole]
+        found = suffixes.repeats(depths, depths >= min_depth)
+        yield pa.record_batch(
+            {
+                "group": -1 - (found["doc_id"].to_numpy() ^ found["text_hash"].to_numpy()) % _NO_ID,
+                "doc_id": found["doc_id"],
+                "text_hash": found["text_hash"],
+                "position": found["start"],
+                "offsets": pa.nulls(len(found), pa.list_(pa.int32())),
+                "text": pa.nulls(len(found), pa.binary()),
+                "end": found["end"],
+            }
+        )
 
 
-def _dealt_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict, bytes | None]]:
+def _group_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
-        leaves = {name: flat(batch[name]) for name in _LEAVES}
-        bounds = pairwise(bounds_of(batch["position"].value_lengths().to_numpy()))
-        for group, labels, (a, b) in zip(batch["group"].to_pylist(), batch["labels"], bounds):
-            yield group, {name: values[a:b] for name, values in leaves.items()}, labels.as_py()
+        groups = np.maximum(batch["group"].to_numpy(), -1)
+        for start, stop in pairwise(run_bounds(groups)):
+            yield groups[start], batch.slice(start, stop - start)
 
 
 def _grow_subtrees(
-    depth: int, max_suffixes: int, batches: Iterator[pa.RecordBatch]
+    min_depth: int, group_suffixes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for group, slices in groupby(_group_slices(batches), itemgetter(0)):
+        if group >= 0:
+            passages = (rows.drop_columns("end") for _, rows in slices)
+            yield from _grow_group(passages, min_depth, group_suffixes * _SUFFIX_BYTES)
+            continue
+        for _, rows in slices:
+            settled = rows.select(["doc_id", "text_hash", "position", "end"])
+            yield settled.rename_columns({"position": "start"})
+
+
+def _grow_group(
+    passages: Iterable[pa.RecordBatch], min_depth: int, max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """No prefix can split equal suffixes, so a group that grows too large is settled in between."""
-    inflate = zstandard.ZstdDecompressor().decompress
-    for _, rows in groupby(_dealt_rows(batches), itemgetter(0)):
-        group = _Group(depth)
-        for _, leaves, labels in rows:
-            if labels is None:
-                yield pa.record_batch(leaves)
-                continue
-            if group.n_new >= max_suffixes:
-                yield group.settle(more_to_come=True)
-            group.add(leaves, _unpack_labels(inflate(labels), len(leaves["position"])))
-        if group.n_new:
-            yield group.settle(more_to_come=False)
+    """No prefix can split equal suffixes, so a group that grows too large sheds them in between."""
+    held, n_bytes = [], 0
+    for rows in passages:
+        if n_bytes > max_bytes:
+            suffixes = Suffixes(pa.concat_batches(held))
+            is_whole = suffixes.repeat_depths() == suffixes.lengths
+            yield suffixes.repeats(suffixes.lengths, is_whole)
+            rest = suffixes.tails(~is_whole, np.zeros(len(is_whole), np.int64))
+            held = [tails.cast(rows.schema) for tails in rest]
+            n_bytes = sum(tails.nbytes for tails in held)
+            max_bytes = max(max_bytes, 2 * n_bytes)
+        held.append(rows)
+        n_bytes += rows.nbytes
+    suffixes = Suffixes(pa.concat_batches(held))
+    depths = suffixes.repeat_depths()
+    yield suffixes.repeats(depths, depths >= min_depth)

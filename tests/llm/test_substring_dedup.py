@@ -7,7 +7,6 @@ import pyarrow as pa
 import pytest
 
 from safralake.llm import suffix_trees
-from safralake.llm.batches import Words
 from safralake.llm.queries import repeated_passages
 from safralake.llm.substring_dedup import drop_repeats, find_repeats
 from tests.llm.support import ODD_ROWS, documents, edited, in_order, prose, words_of
@@ -27,6 +26,35 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
     return in_order(expected)
 
 
+def maximal_repeats(rows: list[tuple], window: int) -> dict[int, list[tuple]]:
+    """Extend a match from every word by searching all earlier texts."""
+    earlier, expected = "", {}
+    for doc_id, text in sorted(rows):
+        words, end, expected[doc_id] = words_of(text), 0, []
+        for start in range(len(words)):
+            reached, end = end, max(end, start)
+            while end < len(words) and f" {' '.join(words[start : end + 1])} " in earlier:
+                end += 1
+            if end > reached and end - start >= window:
+                expected[doc_id].append((start, end))
+        earlier += f" {' '.join(words)} \n"
+    return expected
+
+
+def repeats_of(result) -> dict[int, list[tuple]]:
+    return {row.doc_id: list(map(tuple, row.repeats)) for row in result.collect()}
+
+
+def placed(spark, texts: list[str], offsets: list[int], group_suffixes: int) -> tuple:
+    """The trunk of these suffixes, the size of each group, and each one's repeat in the trunk."""
+    rows = [(doc_id, 0, 0, offsets, text.encode()) for doc_id, text in enumerate(texts)]
+    passages = frame(spark, suffix_trees.PASSAGES, rows)
+    trunk = suffix_trees.grow_trunk(passages, 13, group_suffixes)
+    batch = pa.concat_batches(passages.orderBy("doc_id").toArrow().to_batches())
+    groups, depths = trunk.place(suffix_trees.Suffixes(batch))
+    return trunk, Counter(groups.tolist()), depths.tolist()
+
+
 def found(result) -> list[tuple]:
     return in_order(
         (
@@ -57,18 +85,54 @@ def test_tiny_groups_and_a_passage_that_every_task_has(scattered, window):
     rows = list(enumerate(texts + [f"{n} {'z ' * 30}{prose(n % 3, 20)}" for n in range(80)]))
     result = find_repeats(documents(scattered, rows, partitions=8), window, group_suffixes=8)
     assert found(result) == brute_force(rows, window)
+    assert repeats_of(result) == maximal_repeats(rows, window)
+
+
+def test_a_copy_is_one_repeat_and_repeats_of_two_sources_stay_apart(scattered):
+    def run(start: int, end: int) -> str:
+        return " ".join(f"w{n}" for n in range(start, end))
+
+    texts = [run(0, 200), run(150, 300), f"x y {run(0, 200)} z", run(100, 280), run(120, 250)]
+    texts += [run(1000, 6000), run(1000, 5500).replace(" ", "\n")]
+    repeats = repeats_of(find_repeats(documents(scattered, list(enumerate(texts)), partitions=7)))
+    assert [repeats[doc_id] for doc_id in range(7)] == [
+        [],
+        [(0, 50)],
+        [(2, 202)],
+        [(0, 100), (50, 180)],
+        [(0, 130)],
+        [],
+        [(0, 4500)],
+    ]
+
+
+@pytest.mark.parametrize("group_suffixes", [40, 100_000])
+def test_maximal_repeats_of_copies_and_revisions(scattered, group_suffixes):
+    draw, texts = random.Random(2), [prose(1, 400)]
+    for seed in range(80):
+        texts.append(edited(draw.choice(texts), draw.randrange(3), seed))
+    draw.shuffle(texts)
+    rows = list(enumerate(texts))
+    result = find_repeats(documents(scattered, rows, partitions=8), 13, group_suffixes)
+    assert repeats_of(result) == maximal_repeats(rows, 13)
+
+
+def test_a_passage_that_all_documents_have_is_split_by_what_follows_it(spark):
+    texts = [f"{prose(1, 60)} w{n}" for n in range(2000)]
+    _, sizes, depths = placed(spark, texts, [0], 200)
+    assert max(sizes.values()) < 200
+    assert depths == [0] + [60] * 1999
 
 
 @pytest.mark.parametrize("max_listed", [1000, 1])
 def test_frequent_prefixes_are_lengthened_until_groups_are_even(spark, monkeypatch, max_listed):
     monkeypatch.setattr(suffix_trees, "_MAX_LONG_PREFIXES", max_listed)
     text = " ".join(f"of the the w{n}" for n in range(2000))
-    words = Words(pa.array([text]))
-    _, starts = words.windows(13)
-    passages = frame(spark, "text string, n_suffixes long", [(text, len(starts))])
-    plan = suffix_trees.plan_prefixes(passages, 13, 400)
-    assert 0 < len(plan.crowded) <= max_listed
-    assert max(Counter(plan.groups(words, starts, 13)).values()) < 600
+    # Suffixes this long weigh 126 on average, so a group is meant to hold 400 of them.
+    trunk, sizes, _ = placed(spark, [text], list(range(8000 - 12)), 400 * 126)
+    assert trunk.n_groups <= 21
+    assert 0 < len(trunk.crowded) <= max_listed
+    assert max(sizes.values()) < 600
 
 
 def test_layout_and_columns_stay_and_emptied_rows_go(spark):
