@@ -39,8 +39,8 @@ from safralake.llm.corpus import checkpoint, map_batches, row_key
 from safralake.llm.suffix_trees import PASSAGES, longest_repeats, reaches_further
 
 _FINGERPRINTS = "group long, doc_id array<long>, position array<int>, fingerprint array<int>"
-_PASSAGE = "struct<doc_id:long,text_hash:long,position:int,text:binary>"
-_BUNDLES = f"bundle long, passages array<{_PASSAGE}>"
+_PASSAGE = "doc_id long, text_hash long, position int, text binary"
+_BUNDLES = f"bundle long, passages array<struct<{_PASSAGE}>>"
 _SPANS = "array<struct<start:int,end:int>>"
 _CUT = f"text string, n_words long, n_removed long, removed_spans {_SPANS}, repeats {_SPANS}"
 _SPAN = ("start", "end")
@@ -107,7 +107,8 @@ def _cut_repeats(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame
 def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
     """The stretches of text in which every run of ``window`` words may also occur elsewhere.
 
-    The ``passages`` of one batch of texts are one row, and ``bundle`` is its key.
+    A row is a ``bundle`` of ``passages``. They are sorted by their least fingerprint, which puts
+    the pieces of near copies into the same bundles, where most of them settle each other.
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     deal = partial(_deal_fingerprints, window, n_bytes // _TEXT_BYTES_PER_GROUP + 1)
@@ -118,8 +119,14 @@ def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
         .sortWithinPartitions("group")
         .transform(map_batches, _match_fingerprints, "doc_id long, position int")
     )
-    marked = texts.join(_gather(marks), "doc_id")
-    return checkpoint(marked.transform(map_batches, partial(_cut_passages, window), _BUNDLES))
+    return checkpoint(
+        texts.join(_gather(marks), "doc_id")
+        .transform(map_batches, partial(_cut_passages, window), f"{_PASSAGE}, least long")
+        .hint("rebalance", "least")
+        .sortWithinPartitions("least")
+        .drop("least")
+        .transform(map_batches, _bundle_passages, _BUNDLES)
+    )
 
 
 def _with_openings(bundles: DataFrame, window: int) -> DataFrame:
@@ -138,7 +145,7 @@ def _with_openings(bundles: DataFrame, window: int) -> DataFrame:
         .agg(F.collect_list("fingerprint").alias("openings"))
     )
     marked = bundles.join(openings.hint("merge"), "bundle")
-    return checkpoint(map_batches(marked, partial(_mark_openings, window), PASSAGES))
+    return map_batches(marked, partial(_mark_openings, window), PASSAGES)
 
 
 def _shared(values: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,7 +213,7 @@ def _marked_runs(
 
 
 def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, bundle in zip(bounded_batches(batches), private_groups()):
+    for batch in bounded_batches(batches):
         words = Words(batch["text"])
         text, first, last = _marked_runs(words, batch["marks"], window)
         passages = pa.record_batch(
@@ -217,16 +224,22 @@ def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 "text": pa.array(words.between(first, last), pa.binary()),
             }
         )
-        if len(passages):
-            whole = lists(np.array([0, len(passages)]), passages.to_struct_array())
-            yield pa.record_batch({"bundle": [bundle], "passages": whole})
+        own = _Bundle(passages.to_struct_array(), window)
+        least = np.minimum.reduceat(own.fingerprints, np.flatnonzero(own.offsets == 0))
+        yield passages.append_column("least", pa.array(least))
+
+
+def _bundle_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for passages, key in zip(bounded_batches(batches), private_groups()):
+        whole = lists(np.array([0, len(passages)]), passages.to_struct_array())
+        yield pa.record_batch({"bundle": [key], "passages": whole})
 
 
 class _Bundle:
-    """The passages of one row, and the fingerprints of all their windows."""
+    """Some passages, and the fingerprints of all their windows."""
 
-    def __init__(self, row: pa.ListScalar, window: int):
-        self.passages = pa.RecordBatch.from_struct_array(row.values)
+    def __init__(self, passages: pa.StructArray, window: int):
+        self.passages = pa.RecordBatch.from_struct_array(passages)
         self.words = Words(self.passages["text"])
         self.passage, self.starts = self.words.windows(window)
         self.offsets = (self.starts - self.words.bounds[self.passage]).astype(np.int32)
@@ -238,7 +251,7 @@ def _left_contexts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     """Per bundle and distinct window, the hash of the word that is always before it, or else 0."""
     for batch in batches:
         for key, row in zip(batch["bundle"].to_numpy(), batch["passages"]):
-            bundle = _Bundle(row, window)
+            bundle = _Bundle(row.values, window)
             order = np.argsort(bundle.fingerprints)
             before = (bundle.words.hashes()[bundle.starts - 1] * (bundle.offsets > 0))[order]
             firsts = run_bounds(bundle.fingerprints[order])[:-1]
@@ -255,7 +268,7 @@ def _left_contexts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def _mark_openings(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for openings, row in zip(batch["openings"], batch["passages"]):
-            bundle = _Bundle(row, window)
+            bundle = _Bundle(row.values, window)
             opens = np.asarray(pc.is_in(bundle.fingerprints, openings.values))
             bounds = np.searchsorted(bundle.passage[opens], np.arange(len(bundle.passages) + 1))
             yield bundle.passages.add_column(3, "offsets", lists(bounds, bundle.offsets[opens]))

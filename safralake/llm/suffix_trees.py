@@ -29,6 +29,8 @@ from safralake.llm.corpus import checkpoint, map_batches
 PASSAGES = "doc_id long, text_hash long, position int, offsets array<int>, text binary"
 
 _REPEATS = "doc_id long, text_hash long, start int, end int"
+# A row is either suffixes that are still open, or a repeat from ``position`` to ``end``.
+_DEALT = f"group long, {PASSAGES}, end int"
 _NO_ID = np.iinfo(np.int64).max
 # The trunk's bounds only steer where a suffix is compared, never how far.
 _MAX_LONG_PREFIXES = 2_000_000
@@ -266,46 +268,60 @@ def _least_ids(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
 def longest_repeats(passages: DataFrame, min_depth: int, group_suffixes: int) -> DataFrame:
     """The words ``start`` to ``end`` that a suffix has in common with one of a smaller ``doc_id``.
 
-    ``passages`` is a stored frame with the columns ``PASSAGES``. A range has at least ``min_depth``
-    words and comes with its passage's ``doc_id`` and ``text_hash``. It may lie inside another.
+    ``passages`` has the columns ``PASSAGES``, best with overlapping ones side by side. A range has
+    at least ``min_depth`` words and comes with its passage's ``doc_id`` and ``text_hash``. It may
+    lie inside another.
     """
-    trunk = _share(grow_trunk(passages, min_depth, group_suffixes), passages)
-    dealt = f"group long, {PASSAGES}, end int"
+    thinned = checkpoint(map_batches(passages, _thin_batches, _DEALT))
+    unsettled = thinned.where("end IS NULL").drop("group", "end")
+    settled = thinned.where("end IS NOT NULL").select("doc_id", "text_hash", "position", "end")
+    trunk = _share(grow_trunk(unsettled, min_depth, group_suffixes), passages)
     return (
-        map_batches(passages, partial(_deal_suffixes, trunk, min_depth), dealt)
+        map_batches(unsettled, partial(_deal_suffixes, trunk, min_depth), _DEALT)
         .repartition("group")
         .sortWithinPartitions("group")
         .transform(map_batches, partial(_grow_subtrees, min_depth, group_suffixes), _REPEATS)
+        .union(settled)
     )
 
 
-def _deal_suffixes(
-    shared: Broadcast, min_depth: int, batches: Iterator[pa.RecordBatch]
+def _dealt_rows(
+    suffixes: Suffixes, groups: np.ndarray, found: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
-    """Send each suffix to its group, unless the trunk or the batch's own tree settles it.
+    """The suffixes that have a group, and the ``found`` repeats in a negative one by document."""
+    for tails in suffixes.tails(groups >= 0, groups):
+        yield tails.append_column("end", pa.nulls(len(tails), pa.int32()))
+    yield pa.record_batch(
+        {
+            "group": -1 - (found["doc_id"].to_numpy() ^ found["text_hash"].to_numpy()) % _NO_ID,
+            "doc_id": found["doc_id"],
+            "text_hash": found["text_hash"],
+            "position": found["start"],
+            "offsets": pa.nulls(len(found), pa.list_(pa.int32())),
+            "text": pa.nulls(len(found), pa.binary()),
+            "end": found["end"],
+        }
+    )
+
 
-    A suffix that is repeated to its end can find nothing longer, and its source stands in for it.
-    Repeats that are found here travel on without a text, in a negative group by their document.
+def _thin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Settle the suffixes that their own batch's tree shows to be repeated to their end.
+
+    Such a suffix can find nothing longer elsewhere, and its source stands in for it.
     """
+    for suffixes in map(Suffixes, bounded_batches(batches)):
+        is_whole = suffixes.repeat_depths() == suffixes.lengths
+        found = suffixes.repeats(suffixes.lengths, is_whole)
+        yield from _dealt_rows(suffixes, np.where(is_whole, -1, 0), found)
+
+
+def _deal_suffixes(
+    shared: Broadcast, min_depth: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     trunk = Trunk(**shared.value)
     for suffixes in map(Suffixes, bounded_batches(batches)):
         groups, depths = trunk.place(suffixes)
-        is_whole = suffixes.repeat_depths() == suffixes.lengths
-        for tails in suffixes.tails(~is_whole & (groups >= 0), groups):
-            yield tails.append_column("end", pa.nulls(len(tails), pa.int32()))
-        depths[is_whole] = suffixes.lengths[is_whole]
-        found = suffixes.repeats(depths, depths >= min_depth)
-        yield pa.record_batch(
-            {
-                "group": -1 - (found["doc_id"].to_numpy() ^ found["text_hash"].to_numpy()) % _NO_ID,
-                "doc_id": found["doc_id"],
-                "text_hash": found["text_hash"],
-                "position": found["start"],
-                "offsets": pa.nulls(len(found), pa.list_(pa.int32())),
-                "text": pa.nulls(len(found), pa.binary()),
-                "end": found["end"],
-            }
-        )
+        yield from _dealt_rows(suffixes, groups, suffixes.repeats(depths, depths >= min_depth))
 
 
 def _group_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
