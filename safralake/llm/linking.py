@@ -3,25 +3,29 @@
 A group is cut into blocks of bounded weight, and a task compares the members of one block and
 returns one link per member. A few anchors join every block of their group. All members that reach
 the best-connected anchor are thereby connected across blocks, so a flood of near copies costs
-linear work. Only the strays that did not are compared with every block, so no link is lost.
+linear work. Only the strays that did not are compared with other blocks, so no link is lost: with
+every block or, where the payloads stand for sets, with those that ``overlap_filter`` leaves.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from safralake.llm.batches import null_unless, whole_groups
+from safralake.llm.batches import bounds_of, lists, null_unless, whole_groups
 from safralake.llm.corpus import checkpoint, map_batches
+from safralake.llm.overlap_filter import partner_blocks
 from safralake.operators.graph import least_connected
 from safralake.operators.joins import join_lookup
 
 _ANCHORS = 16
+# A block is copied once per tile, so a routed tile takes this many blocks' weight of visitors.
+_GUEST_BLOCKS = 4
 _SETTLED = (
     "group long, block long, n_blocks long, node long, weight long, root long, is_stray boolean, "
     "payload binary"
@@ -38,13 +42,21 @@ class Similarity(Protocol):
         """Which of ``left`` are similar to which of ``right``, or without it to each other."""
 
 
+@runtime_checkable
+class SetSimilarity(Similarity, Protocol):
+    """A Jaccard similarity of at least ``min_percent`` between sets of sorted 64-bit tokens."""
+
+    min_percent: int
+
+
 def link_within_groups(
     members: DataFrame, payloads: DataFrame, similarity: Similarity, block_weight: int
 ) -> DataFrame:
     """Links ``a``-``b`` with the same components as all similar pairs within a group would have.
 
     ``members`` has ``group``, ``node`` and ``weight``, and ``payloads`` one binary ``payload`` per
-    ``node``. The weights of a block add up to about ``block_weight``.
+    ``node``. The weights of a block add up to about ``block_weight``. A group's strays visit all
+    its blocks as long as they fit into one; more are routed if this is a :class:`SetSimilarity`.
     """
     n_blocks = F.ceil(F.sum("weight") / block_weight)
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), n_blocks.alias("n_blocks"))
@@ -62,7 +74,14 @@ def link_within_groups(
     links = settled.where("node != root").selectExpr("root AS a", "node AS b")
     split = settled.where("payload IS NOT NULL")
     strays = split.where("is_stray").groupBy("group").agg(n_blocks.alias("n_stray_blocks"))
-    return links.union(_link_strays(join_lookup(split, strays, ["group"]), similarity))
+    unsettled = join_lookup(split, strays, ["group"])
+    many = F.col("n_stray_blocks") > 1
+    if isinstance(similarity, SetSimilarity) and not strays.where(many).isEmpty():
+        routed = _routed_tiles(unsettled.where(many), similarity, block_weight)
+        tiles = routed.unionByName(_all_tiles(unsettled.where(~many)))
+    else:
+        tiles = _all_tiles(unsettled)
+    return links.union(_link_strays(tiles, similarity))
 
 
 def _each(n_blocks: str) -> Column:
@@ -73,16 +92,59 @@ def _home(n_blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), n_blocks)
 
 
-def _link_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _all_tiles(members: DataFrame) -> DataFrame:
+    """A tile for each block of strays (``row``) and each block of their group (``column``)."""
+
     def tile(stray_block: Column, block: Column, asks: bool) -> Column:
         return F.struct(stray_block.alias("row"), block.alias("column"), F.lit(asks).alias("asks"))
 
     asking = F.transform(_each("n_blocks"), lambda to: tile(_home("n_stray_blocks"), to, True))
     asked = F.transform(_each("n_stray_blocks"), lambda by: tile(by, F.col("block"), False))
     tiles = F.when(F.col("is_stray"), F.concat(asking, asked)).otherwise(asked)
+    return members.select("group", "root", "payload", F.inline(tiles))
+
+
+def _routed_tiles(members: DataFrame, similarity: SetSimilarity, block_weight: int) -> DataFrame:
+    """For each block, as many tiles as the strays that may have a partner in it fill.
+
+    Blocks are dealt anew by each set's least token, so that its partners lie in few of them.
+    """
+    kept = members.select("group", "node", "weight", "root", "n_blocks", "is_stray", "payload")
+    columns = f"{kept.schema.toDDL()}, tokens array<long>"
+    sets = map_batches(kept, partial(_with_tokens, similarity), columns)
+    sets = sets.withColumn("least", F.col("tokens")[0])
+    n_parts = F.ceil(4 * F.sum("weight") / block_weight).alias("n_parts")
+    sets = checkpoint(
+        join_lookup(sets, sets.groupBy("group", "least").agg(n_parts), ["group", "least"])
+        .withColumn("block", F.pmod(F.xxhash64("least", _home("n_parts")), "n_blocks"))
+        .withColumnRenamed("is_stray", "asks")
+    )
+    visits = checkpoint(partner_blocks(sets, similarity.min_percent))
+    guests = visits.join(sets.drop("block"), ["group", "node"])
+    rows = guests.groupBy("group", "block").agg(
+        F.ceil(F.sum("weight") / (_GUEST_BLOCKS * block_weight)).alias("n_rows")
+    )
+
+    def seat(who: DataFrame, row: Column, asks: bool) -> DataFrame:
+        place = row.alias("row"), F.col("block").alias("column"), F.lit(asks).alias("asks")
+        return join_lookup(who, rows, ["group", "block"]).select("group", "root", "payload", *place)
+
+    own_row = F.pmod(F.xxhash64("node", "block"), "n_rows")
+    return seat(guests, own_row, True).union(seat(sets, F.explode(_each("n_rows")), False))
+
+
+def _with_tokens(
+    similarity: SetSimilarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        sets = similarity.decode(batch["payload"])
+        tokens = lists(bounds_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+        yield batch.append_column("tokens", tokens)
+
+
+def _link_strays(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     return (
-        members.select("group", "root", "payload", F.inline(tiles))
-        .repartition("group", "row", "column")
+        tiles.repartition("group", "row", "column")
         .sortWithinPartitions("group", "row", "column", F.desc("asks"))
         .transform(map_batches, partial(_link_tiles, similarity), "a long, b long")
     )

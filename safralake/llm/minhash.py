@@ -151,7 +151,7 @@ class _MayBeSimilar:
 
 class _IsSimilar:
     def __init__(self, method: MinHash):
-        self._method = method
+        self._method, self.min_percent = method, method.min_percent
 
     def decode(self, payloads: pa.Array) -> list[np.ndarray]:
         batches = bounded_batches([pa.record_batch({"text": payloads})])

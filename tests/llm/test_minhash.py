@@ -6,10 +6,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from safralake.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
+from safralake.llm import linking
+from safralake.llm.corpus import checkpoint
+from safralake.llm.minhash import MinHash, _IsSimilar, drop_near_duplicates, near_duplicate_groups
+from safralake.llm.overlap_filter import partner_blocks
 from safralake.llm.queries import near_duplicates
+from safralake.operators.graph import least_connected
 from tests.llm.support import ODD_ROWS, documents, edited, in_order, prose, words_of
-from tests.support import read_rows, tuples
+from tests.support import frame, read_rows, tuples
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -69,6 +73,55 @@ def test_groups_that_span_many_blocks_lose_no_link(scattered):
     assert 1 < sum(kept for *_, kept in expected) < 60
 
 
+def test_the_overlap_filter_keeps_every_similar_pair(spark):
+    draw = random.Random(3)
+    sets = [set(draw.sample(range(14), draw.randint(1, 14))) for _ in range(200)]
+    rows = [(0, node, node, sorted(tokens), True) for node, tokens in enumerate(sets)]
+    columns = "group long, node long, block long, tokens array<long>, asks boolean"
+    visits = set(tuples(partner_blocks(frame(spark, columns, rows), 80), "node", "block"))
+    for (a, left), (b, right) in combinations(enumerate(sets), 2):
+        if 5 * len(left & right) >= 4 * len(left | right):
+            assert {(a, b), (b, a)} <= visits
+    assert len(visits) < len(sets) ** 2 / 4
+
+
+def link_revisions_and_pages(spark, n: int) -> tuple[list[int], int]:
+    """The components of ``n`` revisions and ``n`` template pages, and the texts sent to tiles."""
+    moved, link_strays = [], linking._link_strays
+
+    def counted(tiles, similarity):
+        stored = checkpoint(tiles)
+        moved.append(stored.count())
+        return link_strays(stored, similarity)
+
+    template = " ".join(f"t{at}" for at in range(82))
+    texts = [" ".join(f"w{at}" for at in range(5 * step, 5 * step + 100)) for step in range(n)]
+    texts += [template + "".join(f" p{page}.{at}" for at in range(18)) for page in range(n)]
+    rows = [(node // n, node, 1, text.encode()) for node, text in enumerate(texts)]
+    both = frame(spark, "group long, node long, weight long, payload binary", rows)
+    members, payloads = both.drop("payload"), both.select("node", "payload")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(linking, "_link_strays", counted)
+        links = linking.link_within_groups(members, payloads, _IsSimilar(MinHash(2)), 128)
+    return least_connected(2 * n, np.array(links.collect())).tolist(), moved[0]
+
+
+@pytest.fixture(scope="module")
+def linked(spark) -> dict[int, tuple[list[int], int]]:
+    return {n: link_revisions_and_pages(spark, n) for n in (1000, 4000)}
+
+
+def test_revisions_connect_and_template_pages_stay_apart_with_few_texts_moved(linked):
+    for n, (components, moved) in linked.items():
+        assert components == [0] * n + list(range(n, 2 * n))
+        assert moved < 10 * n
+
+
+@pytest.mark.xfail(strict=True, reason="Four times the texts move 5.2 times as many.")
+def test_moved_texts_grow_in_proportion(linked):
+    assert linked[4000][1] < 5 * linked[1000][1]
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 @pytest.mark.parametrize("size, common", [(9, 8), (450, 400), (300, 100), (300, 0)])
 def test_the_corrected_estimate_is_unbiased_and_inside_its_margin(bits, size, common):
