@@ -7,7 +7,6 @@ Results carry counts and digests in place of texts and ids, so that two runs are
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from safralake.llm.corpus import WORD
 from safralake.llm.decontamination import find_contamination
 from safralake.llm.lexical_search import search, write_search_index
 from safralake.llm.line_crf import LineCrf
@@ -22,6 +21,9 @@ from safralake.llm.token_store import read_token_store, write_token_store
 from safralake.llm.warc import read_warc, write_warc
 from safralake.storage import output_folder
 
+# ASCII white space other than a single space, which is rare enough to be cheap to replace.
+_UNEVEN_GAP = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+
 
 def corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One table of a source folder."""
@@ -108,7 +110,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those that it keeps."""
-    kept = F.array_join(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0), " ")
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _UNEVEN_GAP, " "))
     return find_repeats(corpus_table(spark, source, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
     )

@@ -13,7 +13,6 @@ leave out the suffixes at which no maximal repeat can start:
 from collections import deque
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,25 +25,27 @@ from safralake.llm.batches import (
     Words,
     bounded_batches,
     bounds_of,
-    by_group,
     byte_strings,
-    flat,
+    extend_hash,
     lists,
     null_unless,
     private_groups,
     run_bounds,
-    whole_groups,
 )
 from safralake.llm.corpus import checkpoint, map_batches, row_key
+from safralake.llm.regrouping import Records, concatenate, group_of, groups, regroup, take
 from safralake.llm.suffix_trees import PASSAGES, longest_repeats, reaches_further
 
-_FINGERPRINTS = "group long, doc_id array<long>, position array<int>, fingerprint array<int>"
+_MARKS = {"doc_id": "long", "position": "int"}
+# A window that is already known to be shared has the complement of its position.
+_WINDOWS = _MARKS | {"fingerprint": "int"}
+_CONTEXTS = {"bundle": "long", "fingerprint": "long", "before": "long"}
 _PASSAGE = "doc_id long, text_hash long, position int, text binary"
 _BUNDLES = f"bundle long, passages array<struct<{_PASSAGE}>>"
 _SPANS = "array<struct<start:int,end:int>>"
 _CUT = f"text string, n_words long, n_removed long, removed_spans {_SPANS}, repeats {_SPANS}"
 _SPAN = ("start", "end")
-_TEXT_BYTES_PER_GROUP = 8 << 20
+_GROUP_TEXT_BYTES = 8 << 20
 
 
 def find_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 100_000) -> DataFrame:
@@ -73,16 +74,6 @@ def drop_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 100_00
     )
 
 
-def _gather(positions: DataFrame) -> DataFrame:
-    """Each text's positions as ``marks``: the ``bits`` of every ``block`` of 64 that has any."""
-    return checkpoint(
-        positions.groupBy("doc_id", F.expr("position DIV 64 AS block"))
-        .agg(F.expr("bit_or(shiftleft(1L, position % 64)) AS bits"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "bits"))).alias("marks"))
-    )
-
-
 def _cut_repeats(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame:
     rows = docs.select(
         F.struct("*").dropFields("text").alias("others"),
@@ -90,9 +81,11 @@ def _cut_repeats(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame
         row_key()["text_hash"].alias("text_hash"),
         "text",
     )
-    bundles = _shared_passages(rows.where("doc_id IS NOT NULL").drop("others"), window)
+    texts = rows.where("doc_id IS NOT NULL").drop("others")
+    n_groups = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _GROUP_TEXT_BYTES + 1
+    bundles = _shared_passages(texts, window, n_groups)
     repeats = checkpoint(
-        longest_repeats(_with_openings(bundles, window), window, group_suffixes)
+        longest_repeats(_with_openings(bundles, window, n_groups), window, group_suffixes)
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set(F.struct(*_SPAN)).alias("repeats"))
     )
@@ -104,23 +97,21 @@ def _cut_repeats(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame
     )
 
 
-def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
+def _shared_passages(texts: DataFrame, window: int, n_groups: int) -> DataFrame:
     """The stretches of text in which every run of ``window`` words may also occur elsewhere.
 
     A row is a ``bundle`` of ``passages``. They are sorted by their least fingerprint, which puts
     the pieces of near copies into the same bundles, where most of them settle each other.
     """
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    deal = partial(_deal_fingerprints, window, n_bytes // _TEXT_BYTES_PER_GROUP + 1)
-    marks = (
+    thin = partial(_thin_windows, n_groups)
+    marks = checkpoint(
         texts.select("doc_id", "text")
-        .transform(map_batches, deal, _FINGERPRINTS)
-        .repartition("group")
-        .sortWithinPartitions("group")
-        .transform(map_batches, _match_fingerprints, "doc_id long, position int")
+        .transform(regroup, partial(_list_windows, window, n_groups), _WINDOWS, n_groups, thin)
+        .transform(regroup, partial(_match_windows, n_groups), _MARKS, n_groups)
+        .transform(map_batches, _join_marks, f"doc_id long, marks {_SPANS}")
     )
     return checkpoint(
-        texts.join(_gather(marks), "doc_id")
+        texts.join(marks, "doc_id")
         .transform(map_batches, partial(_cut_passages, window), f"{_PASSAGE}, least long")
         .hint("rebalance", "least")
         .sortWithinPartitions("least")
@@ -129,18 +120,11 @@ def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _with_openings(bundles: DataFrame, window: int) -> DataFrame:
+def _with_openings(bundles: DataFrame, window: int, n_groups: int) -> DataFrame:
     """Each passage with the ``offsets`` of its windows that do not always follow the same word."""
-    contexts = map_batches(
-        bundles, partial(_left_contexts, window), "bundle long, fingerprint long, before long"
-    )
-    varied = (
-        contexts.groupBy("fingerprint")
-        .agg(F.expr("min(before) < max(before) OR min(before) = 0").alias("varies"))
-        .where("varies")
-    )
     openings = (
-        contexts.join(varied.hint("merge"), "fingerprint", "left_semi")
+        regroup(bundles, partial(_left_contexts, window, n_groups), _CONTEXTS, n_groups)
+        .transform(map_batches, _varied_contexts, "bundle long, fingerprint long")
         .groupBy("bundle")
         .agg(F.collect_list("fingerprint").alias("openings"))
     )
@@ -148,9 +132,18 @@ def _with_openings(bundles: DataFrame, window: int) -> DataFrame:
     return map_batches(marked, partial(_mark_openings, window), PASSAGES)
 
 
+def _possible_twins(values: np.ndarray) -> np.ndarray:
+    """The indices of values whose low 32 bits occur again; a plain sort beats an ``argsort``."""
+    packed = np.sort(values.astype(np.int64) << 32 | np.arange(len(values)))
+    follows_twin = np.zeros(len(values) + 1, bool)
+    follows_twin[1:-1] = (packed[1:] ^ packed[:-1]) >> 32 == 0
+    return packed[follows_twin[1:] | follows_twin[:-1]] & 0xFFFFFFFF
+
+
 def _shared(values: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which values another document has too, and which are one chosen occurrence of their value."""
-    order = np.argsort(values)
+    """Which values another document has too, and of those one chosen occurrence each."""
+    twins = _possible_twins(values)
+    order = twins[np.argsort(values[twins])]
     bounds, doc_ids = run_bounds(values[order]), doc_ids[order]
     least, greatest = (end.reduceat(doc_ids, bounds[:-1]) for end in (np.minimum, np.maximum))
     is_shared, is_chosen = np.zeros((2, len(values)), bool)
@@ -159,57 +152,77 @@ def _shared(values: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.nda
     return is_shared, is_chosen
 
 
-def _deal_fingerprints(
-    window: int, n_groups: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One row per batch and group, in which a window of many documents has only one entry.
+def _document_groups(doc_ids: np.ndarray, n_groups: int) -> np.ndarray:
+    return group_of(extend_hash(np.uint64(1), doc_ids.view(np.uint64)), n_groups)
 
-    Windows that are shared within their own batch are settled, and travel on in a negative group.
-    """
-    for batch, own_group in zip(bounded_batches(batches), private_groups()):
+
+def _list_windows(
+    window: int, n_groups: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Records]:
+    for batch in bounded_batches(batches):
         words = Words(batch["text"])
         text, starts = words.windows(window)
         (hashes,) = deque(words.prefix_hashes(starts, window), maxlen=1)
-        doc_ids = batch["doc_id"].to_numpy()[text]
-        is_shared, is_chosen = _shared(hashes, doc_ids)
-        shared, sent = np.flatnonzero(is_shared), np.flatnonzero(is_chosen | ~is_shared)
-        groups = (hashes[sent] >> np.uint64(32)).astype(np.int64) % n_groups
-        groups = np.concatenate([np.full(len(shared), own_group), groups])
-        entries = np.concatenate([shared, sent])
-        columns = {
-            "doc_id": doc_ids,
+        windows = {
+            "group": group_of(hashes, n_groups),
+            "doc_id": batch["doc_id"].to_numpy()[text],
             "position": (starts - words.bounds[text]).astype(np.int32),
             "fingerprint": hashes.astype(np.int32),
         }
-        for names, bounds, members in by_group(groups):
-            own = {name: lists(bounds, cells[entries[members]]) for name, cells in columns.items()}
-            yield pa.record_batch({"group": names} | own)
+        yield _thin_windows(n_groups, windows)
 
 
-def _match_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, groups in whole_groups(batches, "group"):
-        for start, stop in pairwise(groups):
-            rows = batch.slice(start, stop - start)
-            doc_ids, positions = flat(rows["doc_id"]), flat(rows["position"])
-            if rows["group"][0].as_py() >= 0:
-                is_shared, _ = _shared(flat(rows["fingerprint"]), doc_ids)
-                doc_ids, positions = doc_ids[is_shared], positions[is_shared]
-            yield pa.record_batch({"doc_id": doc_ids, "position": positions})
+def _thin_windows(n_groups: int, windows: Records) -> Records:
+    """Settle the windows that are shared among these, so that a common one crowds no group.
+
+    One occurrence goes on to meet the rest of the corpus. The settled ones spread by document.
+    """
+    unsettled = np.flatnonzero(windows["position"] >= 0)
+    keys = windows["group"].astype(np.int64) << 32 | windows["fingerprint"].view(np.uint32)
+    is_shared, is_chosen = _shared(keys[unsettled], windows["doc_id"][unsettled])
+    settled, goes_on = take(windows, unsettled[is_shared]), np.ones(len(keys), bool)
+    settled["position"] = ~settled["position"]
+    settled["group"] = _document_groups(settled["doc_id"], n_groups)
+    settled["fingerprint"][:] = 0
+    goes_on[unsettled[is_shared & ~is_chosen]] = False
+    return concatenate([take(windows, goes_on), settled])
+
+
+def _match_windows(n_groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+    for windows in groups(batches):
+        doc_ids, positions = windows["doc_id"], windows["position"]
+        is_shared, unsettled = positions < 0, positions >= 0
+        is_shared[unsettled], _ = _shared(windows["fingerprint"][unsettled], doc_ids[unsettled])
+        doc_ids, positions = doc_ids[is_shared], positions[is_shared]
+        yield {
+            "group": _document_groups(doc_ids, n_groups),
+            "doc_id": doc_ids,
+            "position": np.maximum(positions, ~positions),
+        }
+
+
+def _join_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's ``marks``: the ranges of consecutive positions of its shared windows."""
+    for marks in groups(batches):
+        owners = pa.array(marks["doc_id"]).dictionary_encode()
+        places = np.sort(owners.indices.to_numpy().astype(np.int64) << 32 | marks["position"])
+        runs = run_bounds(np.cumsum(np.diff(places, prepend=0) > 1))
+        first, end = places[runs[:-1]], places[runs[1:] - 1] + 1
+        spans = pc.make_struct(first.astype(np.int32), end.astype(np.int32), field_names=_SPAN)
+        own = lists(run_bounds(first >> 32), spans)
+        yield pa.record_batch({"doc_id": owners.dictionary, "marks": own})
 
 
 def _marked_runs(
     words: Words, marks: pa.ListArray, window: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, first and last word of each run of consecutive marked windows."""
-    blocks, bits = (field.to_numpy() for field in marks.flatten().flatten())
-    mark, bit = np.divmod(np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little")), 64)
-    text, position = pc.list_parent_indices(marks).to_numpy()[mark], blocks[mark] * 64 + bit
+    text = pc.list_parent_indices(marks).to_numpy()
+    start, end = (field.to_numpy() for field in marks.flatten().flatten())
     # Texts with one id share their marks, which may then lie beyond the shorter one's end.
-    inside = position + window <= words.counts[text]
-    text = text[inside]
-    starts = words.bounds[text] + position[inside]
-    bounds = run_bounds(text, np.cumsum(np.diff(starts, prepend=0) > 1))
-    return text[bounds[:-1]], starts[bounds[:-1]], starts[bounds[1:] - 1] + window - 1
+    end = np.minimum(end, words.counts[text] - window + 1)
+    text, start, end = (cells[start < end] for cells in (text, start, end))
+    return text, words.bounds[text] + start, words.bounds[text] + end + window - 2
 
 
 def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,22 +260,38 @@ class _Bundle:
         self.fingerprints = hashes.view(np.int64)
 
 
-def _left_contexts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _common_before(
+    fingerprints: np.ndarray, before: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorting order, the bounds of equal windows in it, and their one ``before`` or else 0."""
+    order = np.argsort(fingerprints)
+    bounds, before = run_bounds(fingerprints[order]), before[order]
+    least, greatest = (end.reduceat(before, bounds[:-1]) for end in (np.minimum, np.maximum))
+    return order, bounds, np.where(least == greatest, least, 0)
+
+
+def _left_contexts(
+    window: int, n_groups: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Records]:
     """Per bundle and distinct window, the hash of the word that is always before it, or else 0."""
     for batch in batches:
         for key, row in zip(batch["bundle"].to_numpy(), batch["passages"]):
             bundle = _Bundle(row.values, window)
-            order = np.argsort(bundle.fingerprints)
-            before = (bundle.words.hashes()[bundle.starts - 1] * (bundle.offsets > 0))[order]
-            firsts = run_bounds(bundle.fingerprints[order])[:-1]
-            least, greatest = (end.reduceat(before, firsts) for end in (np.minimum, np.maximum))
-            yield pa.record_batch(
-                {
-                    "bundle": np.full(len(firsts), key),
-                    "fingerprint": bundle.fingerprints[order[firsts]],
-                    "before": np.where(least == greatest, least, 0).view(np.int64),
-                }
-            )
+            before = bundle.words.hashes()[bundle.starts - 1] * (bundle.offsets > 0)
+            order, bounds, common = _common_before(bundle.fingerprints, before.view(np.int64))
+            distinct = bundle.fingerprints[order[bounds[:-1]]]
+            yield {
+                "group": group_of(distinct, n_groups),
+                "bundle": np.full(len(distinct), key),
+                "fingerprint": distinct,
+                "before": common,
+            }
+
+
+def _varied_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for contexts in groups(batches):
+        order, bounds, common = _common_before(contexts["fingerprint"], contexts.pop("before"))
+        yield pa.record_batch(take(contexts, order[np.repeat(common == 0, np.diff(bounds))]))
 
 
 def _mark_openings(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from safralake.llm import suffix_trees
+from safralake.llm import regrouping, substring_dedup, suffix_trees
 from safralake.llm.queries import repeated_passages
 from safralake.llm.substring_dedup import drop_repeats, find_repeats
 from tests.llm.support import ODD_ROWS, documents, edited, in_order, prose, words_of
@@ -72,6 +74,14 @@ def test_the_sample_corpus(spark, small):
     assert_same(repeated_passages(spark, small), oracle(small, "repeated_passages"))
 
 
+def test_the_digest_ignores_ascii_white_space_and_no_other(spark, tmp_path):
+    rows = list(enumerate([None, "", " \n", "\ta  b \r\nc\x0bd e\x0c", "\xa0a\x1f \x00 \u2003"]))
+    documents(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(repeated_passages(spark, str(tmp_path)), "doc_id", "kept_sha256") == [
+        (doc_id, sha256(" ".join(words_of(text)).encode()).hexdigest()) for doc_id, text in rows
+    ]
+
+
 def test_odd_rows(scattered):
     long_copy = edited(prose(10, 30_000), 900, 0)
     rows = ODD_ROWS + [(30, long_copy), (31, "again " * 13), (32, "again " * 12)]
@@ -88,6 +98,22 @@ def test_tiny_groups_and_a_passage_that_every_task_has(scattered, window):
     assert repeats_of(result) == maximal_repeats(rows, window)
 
 
+def test_windows_that_reach_their_group_in_several_steps(scattered, monkeypatch):
+    texts = [f"{prose(n, 30)} {prose(0, 20)} {edited(prose(n % 7, 40), 1, n)}" for n in range(60)]
+    rows = [*enumerate(texts, -30), (5, prose(0, 15)), (99, None), (None, texts[0])]
+    monkeypatch.setattr(substring_dedup, "_GROUP_TEXT_BYTES", sum(map(len, texts)) // 4)
+    monkeypatch.setattr(regrouping, "_MAX_FAN_OUT", 2)
+    assert found(find_repeats(documents(scattered, rows, partitions=8))) == brute_force(rows, 13)
+
+
+def test_a_window_that_all_documents_have_crowds_no_group():
+    same = np.full(8000, 3, np.int32)
+    windows = {"group": same, "doc_id": np.arange(8000), "position": same, "fingerprint": same}
+    thinned = substring_dedup._thin_windows(8, windows)
+    assert Counter(thinned["position"].tolist()) == {3: 1, ~3: 8000}
+    assert np.bincount(thinned["group"]).max() < 1100
+
+
 def test_a_copy_is_one_repeat_and_repeats_of_two_sources_stay_apart(scattered):
     def run(start: int, end: int) -> str:
         return " ".join(f"w{n}" for n in range(start, end))
