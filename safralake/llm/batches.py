@@ -15,6 +15,8 @@ from pyspark import TaskContext
 BATCH_BYTES = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_SHORT_WORD_BYTES = 32
 
 
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
@@ -176,10 +178,22 @@ class Words:
         return self._encoded.dictionary
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash per word, which is the same in every batch."""
-        distinct = self._encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[self.symbols()]
+        """A 64-bit hash per word, which is the same in every batch.
+
+        All words advance together, eight bytes at a time. The few long ones are hashed singly.
+        """
+        eights = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=(1,))
+        lengths = self.ends - self.starts
+        hashes, longer = lengths.astype(np.uint64) * _ODD, np.arange(len(lengths))
+        for done in range(0, _SHORT_WORD_BYTES, 8):
+            left = lengths[longer] - done
+            chunks = eights[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+            # Mixed only once, a change in a chunk's last byte could be undone by the next chunk.
+            hashes[longer] = extend_hash(extend_hash(hashes[longer], chunks), _ODD)
+            longer = longer[left > 8]
+        singly = map(xxhash.xxh3_64_intdigest, self.between(longer, longer))
+        hashes[longer] = np.fromiter(singly, np.uint64, len(longer))
+        return hashes
 
     @cached_property
     def _bytes(self) -> bytes:

@@ -117,7 +117,6 @@ def test_revisions_connect_and_template_pages_stay_apart_with_few_texts_moved(li
         assert moved < 10 * n
 
 
-@pytest.mark.xfail(strict=True, reason="Four times the texts move 5.2 times as many.")
 def test_moved_texts_grow_in_proportion(linked):
     assert linked[4000][1] < 5 * linked[1000][1]
 
