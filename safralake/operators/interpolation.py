@@ -1,20 +1,37 @@
-"""Inverse-distance weighting (Shepard, 1968) over an exact nearest-neighbour search."""
+"""Inverse-distance weighting (Shepard, 1968) over an exact nearest-neighbour search.
+
+A tile is a row with some targets of one layer and the stations that may be among their nearest. One
+shuffle makes a tile of each grid cell. Crowded tiles are then quartered where they are, and each
+quarter keeps only the stations that it needs. No pair of a target and a station is ever shuffled.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from safralake.functions.geometry import KM_PER_DEGREE, distance_km
+from safralake.functions.columns import add_up, any_of, constant_array
+from safralake.functions.geometry import EARTH_RADIUS_KM, KM_PER_DEGREE, distance_km
 from safralake.operators.ordering import top_k_per_group
-from safralake.operators.reshape import evaluate_once
-from safralake.operators.spatial import CELL, GRID_LEVELS, in_grid_cells, join_boxes, located
-from safralake.storage import materialize_with_values
-
-# No two points of a grid cell lie further apart than this many km per degree of its side.
-_CELL_DIAGONAL_KM = 1.42 * KM_PER_DEGREE
+from safralake.operators.reshape import evaluate_once, union_tagged
+from safralake.operators.spatial import CELL, in_box_cells, in_grid_cells, located
+from safralake.storage import materialize
+
+_POSITION = ["longitude", "latitude"]
+# A place on the unit sphere. Chords rank places as great circles do, and are cheaper to measure.
+_AXES = {
+    "_x": "cos(radians(latitude)) * cos(radians(longitude))",
+    "_y": "cos(radians(latitude)) * sin(radians(longitude))",
+    "_z": "sin(radians(latitude))",
+}
+# About 6 mm, so that rounding never drops a station that ties with a chosen one.
+_CHORD_SLACK = 1e-9
+# Measuring this many pairs of a tile costs less than quartering it.
+_TILE_PAIRS = 256
+# Enough to take tiles from the search radius down to less than a hundredth of it.
+_QUARTERINGS = 8
 
 
 @dataclass(frozen=True)
@@ -42,23 +59,13 @@ class Interpolator:
     ) -> None:
         self._layers, self._variables, self._weighting = list(layers), list(variables), weighting
         # One more than is used, so that a search may also leave one station out.
-        enough = weighting.neighbours + 1
+        self._enough = weighting.neighbours + 1
         bits = (f"if(`{name}` IS NULL, 0, {1 << bit})" for bit, name in enumerate(variables))
         equipped = located(stations).withColumn("sensors", F.expr(" + ".join(bits)))
         # Of many stations on one spot with the same sensors, only the first few can be chosen.
-        spot = [*layers, "longitude", "latitude", "sensors"]
-        eligible = top_k_per_group(equipped.where("sensors > 0"), spot, ["station"], enough)
-        eligible = eligible.select("station", *spot, *variables)
-        self._stations, sensor_sets = materialize_with_values(eligible, F.col("sensors"))
-        self._dense_levels = _levels_up_to(weighting.radius_km / _CELL_DIAGONAL_KM)
-        self._sensor_sets = sensor_sets or [0]
-        self._dense_cells = (
-            in_grid_cells(self._stations, self._dense_levels)
-            .groupBy(*layers, *CELL, "sensors")
-            .count()
-            .where(f"count >= {enough}")
-            .withColumn("diagonal_km", F.expr(f"pow(2, _level) * {_CELL_DIAGONAL_KM}"))
-        )
+        spot = [*layers, *_POSITION, "sensors"]
+        eligible = top_k_per_group(equipped.where("sensors > 0"), spot, ["station"], self._enough)
+        self._stations = materialize(eligible.select("station", *layers, *_POSITION, *variables))
 
     def estimate(self, targets: DataFrame, leave_one_out: bool = False) -> DataFrame:
         """Estimate each variable at each target from the nearest stations that measured it.
@@ -68,99 +75,173 @@ class Interpolator:
         Ties go to the least station, and a station right on the target is used alone. With
         ``leave_one_out`` a target ignores the station of its own name.
         """
-        weights = {f"weight_{name}": self._weight(name) for name in self._variables}
-        estimates = [
-            F.expr(
-                f"""struct(sum(weight_{name} * {name}) / sum(weight_{name}) AS value,
-                           int(count(weight_{name})) AS stations,
-                           min(nvl2({name}, km, NULL)) AS nearest_km) AS estimated_{name}"""
-            )
-            for name in self._variables
-        ]
-        weighted = self._shortlist(targets, leave_one_out).withColumns(weights)
-        return weighted.groupBy("target", *self._layers).agg(*estimates)
 
-    def candidates(self, targets: DataFrame) -> DataFrame:
-        """Pairs of a target and a station that may be among its nearest with the same sensors."""
-        searches = _with_search_box(self._with_reach(located(targets)))
-        levels = _levels_up_to(2 * self._weighting.radius_km / KM_PER_DEGREE)
-        return join_boxes(self._stations, searches, [*self._layers, "sensors"], levels)
+        def measured(station: Column) -> Column:
+            ends = F.col("latitude"), F.col("longitude"), station.latitude, station.longitude
+            fields = (station[name].alias(name) for name in ("station", *self._variables))
+            return F.struct(distance_km(*ends).alias("km"), *fields)
 
-    def _shortlist(self, targets: DataFrame, leave_one_out: bool) -> DataFrame:
-        """Each target's nearest stations for every set of sensors, with their distance ``km``.
+        def is_usable(station: Column) -> Column:
+            in_range = station.km <= self._weighting.radius_km
+            return in_range & (station.station != F.col("target")) if leave_one_out else in_range
 
-        The nearest stations of any one variable are among these, and there are only a few.
-        """
-        candidates = self.candidates(targets)
-        if leave_one_out:
-            candidates = candidates.where("target != station")
-        ends = map(F.col, ("target_latitude", "target_longitude", "latitude", "longitude"))
-        in_reach = evaluate_once(candidates, "km", distance_km(*ends)).where("km <= reach_km")
-        search = ["target", *self._layers, "sensors"]
-        return top_k_per_group(in_reach, search, ["km", "station"], self._weighting.neighbours)
-
-    def _weight(self, variable: str) -> Column:
-        """A shortlisted station's weight for one variable; null if the station is not used."""
-        nearer = (
-            Window.partitionBy("target", *self._layers)
-            .orderBy("km", "station")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = F.sort_array(F.filter(F.transform("stations", measured), is_usable))
+        return (
+            evaluate_once(self._shortlists(targets), "ranked", ranked)
+            .where("size(ranked) > 0")
+            .select("target", *self._layers, *map(self._weighted_mean, self._variables))
         )
-        km = F.expr(f"nvl2({variable}, km, NULL)")
-        place, nearest_km = F.count(km).over(nearer), F.min(km).over(nearer)
-        return F.when((km == 0) & (place == 1), 1.0).when(
-            (nearest_km > 0) & (place <= self._weighting.neighbours),
-            F.pow(nearest_km / km, self._weighting.power),
+
+    def candidates(self, targets: DataFrame) -> DataFrame:
+        """Pairs of a target and a station that may be among its nearest for some variable."""
+        position = (F.col(name).alias(f"target_{name}") for name in _POSITION)
+        shortlists = self._shortlists(targets)
+        return shortlists.select("target", *self._layers, *position, F.inline("stations"))
+
+    def _shortlists(self, targets: DataFrame) -> DataFrame:
+        """Each target with the ``stations`` of its smallest tile."""
+        tiles, quartered = self._tiles(targets), F.inline(self._quartered())
+        for _ in range(_QUARTERINGS):
+            tiles = tiles.select(*self._layers, quartered)
+        return tiles.select(*self._layers, "stations", F.inline("targets"))
+
+    def _tiles(self, targets: DataFrame) -> DataFrame:
+        """Per layer and grid cell, its ``targets`` and the ``stations`` within the radius of it."""
+        degrees = self._weighting.radius_km / KM_PER_DEGREE + 1e-9
+        level, keys = math.ceil(math.log2(degrees)), [*self._layers, *CELL]
+        places = located(targets).select("target", *self._layers, *_POSITION)
+        circles = _with_search_box(self._stations, degrees).withColumn("_level", F.lit(level))
+        sides = {True: in_grid_cells(places, [level]), False: in_box_cells(circles).drop("box")}
+        is_target = F.col("_is_target")
+        point = [*_POSITION, *(F.expr(sql).alias(axis) for axis, sql in _AXES.items())]
+        target, station = F.struct("target", *point), F.struct("station", *point, *self._variables)
+        return (
+            union_tagged(sides, "_is_target")
+            .dropna(subset=keys)
+            .repartition(*keys)
+            .groupBy(*keys)
+            .agg(
+                F.collect_list(F.when(is_target, target)).alias("targets"),
+                F.collect_list(F.when(~is_target, station)).alias("stations"),
+            )
+            .where("size(targets) > 0 AND size(stations) > 0")
+        )
+
+    def _quartered(self) -> Column:
+        """The tiles that take a tile's place: its quarters if it is crowded, or else itself."""
+        pairs = F.size("targets").cast("long") * F.size("stations")
+        quarters = F.transform(
+            _quarters(F.col("targets")),
+            lambda part: F.struct(part.alias("targets"), self._needed_by(part).alias("stations")),
         )
+        is_crowded = (pairs > _TILE_PAIRS) & (F.size("stations") > self._enough)
+        return F.when(is_crowded, quarters).otherwise(F.array(F.struct("targets", "stations")))
 
-    def _with_reach(self, targets: DataFrame) -> DataFrame:
-        """Per target and set of ``sensors``, the ``reach_km`` that holds its nearest stations.
+    def _needed_by(self, targets: Column) -> Column:
+        """Those of a tile's ``stations`` that may be among the nearest of any of these targets.
 
-        If a grid cell around the target holds enough stations with those sensors, none beyond that
-        cell's diagonal can matter. Each search thus shrinks as its own network gets denser, and a
-        rare sensor does not widen the search for the common ones.
+        If enough stations lie within d of the targets' centre, and every target within ``spread``
+        of it, no station beyond d + 2 * spread matters. Each variable has its own d, so a rare
+        sensor does not widen the search for the common ones.
         """
-        radius = self._weighting.radius_km
-        reaches = ", ".join(
-            f"""struct({sensors} AS sensors,
-                least(min(diagonal_km) FILTER (WHERE sensors = {sensors}), {radius}) AS reach_km)"""
-            for sensors in self._sensor_sets
-        )
-        # Targets are narrow rows that fan out widely, so their size understates their work.
-        tasks = targets.sparkSession.sparkContext.defaultParallelism
-        return (
-            in_grid_cells(targets.repartition(tasks, "target", *self._layers), self._dense_levels)
-            .join(self._dense_cells, [*self._layers, *CELL], "left")
-            .groupBy("target", *self._layers, "longitude", "latitude")
-            .agg(F.expr(f"array({reaches}) AS reaches"))
-            .selectExpr("target", *self._layers, "longitude", "latitude", "inline(reaches)")
-            .withColumnsRenamed({"longitude": "target_longitude", "latitude": "target_latitude"})
-        )
+        stations, radius = F.col("stations"), F.lit(self._weighting.radius_km / EARTH_RADIUS_KM)
+
+        def distances(centre: Column) -> Column:
+            spread = F.array_max(_chords(targets, centre))
+            return F.struct(spread.alias("spread"), _chords(stations, centre).alias("chords"))
+
+        def within_reach(away: Column) -> Column:
+            def reach(name: str) -> Column:
+                equipped = F.filter(away.chords, lambda _, at: stations[at][name].isNotNull())
+                furthest = F.get(F.sort_array(equipped), self._enough - 1) + away.spread
+                return (F.least(furthest, radius) + away.spread + _CHORD_SLACK).alias(name)
+
+            def kept(reaches: Column) -> Column:
+                return F.filter(
+                    stations,
+                    lambda station, at: any_of(
+                        (away.chords[at] <= reaches[name]) & station[name].isNotNull()
+                        for name in self._variables
+                    ),
+                )
+
+            return _let(F.struct(*map(reach, self._variables)), kept)
+
+        return _let(_let(_middle(targets, list(_AXES)), distances), within_reach)
+
+    def _weighted_mean(self, variable: str) -> Column:
+        """One variable's estimate from a target's ``ranked`` stations."""
+
+        def estimate(nearest: Column) -> Column:
+            nearest_km = F.get(nearest, 0).km
+            used = F.when(nearest_km == 0, F.slice(nearest, 1, 1)).otherwise(nearest)
+
+            def weight(station: Column) -> Column:
+                by_distance = F.pow(nearest_km / station.km, self._weighting.power)
+                return F.when(nearest_km == 0, 1.0).otherwise(by_distance)
+
+            def total(term: Callable[[Column], Column]) -> Column:
+                return F.aggregate(used, F.lit(0.0), lambda so_far, station: so_far + term(station))
+
+            value = F.try_divide(total(lambda one: weight(one) * one[variable]), total(weight))
+            return F.struct(
+                value.alias("value"), F.size(used).alias("stations"), nearest_km.alias("nearest_km")
+            )
+
+        equipped = F.filter("ranked", lambda station: station[variable].isNotNull())
+        nearest = F.slice(equipped, 1, self._weighting.neighbours)
+        return _let(nearest, estimate).alias(f"estimated_{variable}")
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once even if a lambda in ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _middle(points: Column, axes: Sequence[str]) -> Column:
+    """The middle of the points' bounding box."""
+    ends = {axis: F.array_min(points[axis]) + F.array_max(points[axis]) for axis in axes}
+    return F.struct(*((both / 2).alias(axis) for axis, both in ends.items()))
+
+
+def _chords(points: Column, centre: Column) -> Column:
+    """Each point's straight distance from the centre, in Earth radii."""
+    return F.transform(
+        points, lambda point: F.sqrt(add_up((point[axis] - centre[axis]) ** 2 for axis in _AXES))
+    )
+
+
+def _quarters(points: Column) -> Column:
+    """The points in up to four arrays, by the quarter of their bounding box."""
+
+    def around(middle: Column) -> Column:
+        def quarter(point: Column) -> Column:
+            east, north = (F.when(point[axis] > middle[axis], 1).otherwise(0) for axis in _POSITION)
+            return east + 2 * north
 
+        numbers = constant_array(range(4))
+        return F.transform(numbers, lambda n: F.filter(points, lambda point: quarter(point) == n))
 
-def _levels_up_to(degrees: float) -> range:
-    """The grid levels whose cells are at most this many degrees wide."""
-    coarsest = math.floor(math.log2(degrees))
-    return range(min(GRID_LEVELS[0], coarsest), coarsest + 1)
+    return F.filter(_let(_middle(points, _POSITION), around), lambda part: F.size(part) > 0)
 
 
-def _with_search_box(searches: DataFrame) -> DataFrame:
-    """Enclose each target's circle in a ``box``; one that crosses longitude 180 gets two."""
+def _with_search_box(points: DataFrame, degrees: float) -> DataFrame:
+    """Enclose the circle around each point in a ``box``; one across longitude 180 gets two."""
     half_width = """
-        if(abs(target_latitude) + half_height >= 90, NULL,
-           degrees(asin(sin(radians(half_height)) / cos(radians(target_latitude)))))
+        if(abs(latitude) + half_height >= 90, NULL,
+           degrees(asin(sin(radians(half_height)) / cos(radians(latitude)))))
     """
     centres = """
         CASE WHEN half_width IS NULL THEN array(0D)
-             WHEN abs(target_longitude) + half_width < 180 THEN array(target_longitude)
-             ELSE array(target_longitude, target_longitude - 360 * signum(target_longitude)) END
+             WHEN abs(longitude) + half_width < 180 THEN array(longitude)
+             ELSE array(longitude, longitude - 360 * signum(longitude)) END
     """
     box = """
         struct(centre - nvl(half_width, 180) AS west, centre + nvl(half_width, 180) AS east,
-               target_latitude - half_height AS south, target_latitude + half_height AS north)
+               latitude - half_height AS south, latitude + half_height AS north)
     """
     return (
-        searches.withColumn("half_height", F.col("reach_km") / KM_PER_DEGREE + 1e-9)
+        points.withColumn("half_height", F.lit(min(degrees, 180.0)))
         .withColumn("half_width", F.expr(half_width))
         .withColumn("centre", F.explode(F.expr(centres)))
         .transform(evaluate_once, "box", F.expr(box))

@@ -38,6 +38,16 @@ def in_grid_cells(points: DataFrame, levels: Sequence[int]) -> DataFrame:
     )
 
 
+def in_box_cells(boxes: DataFrame) -> DataFrame:
+    """Each row once per cell that its ``box`` touches in the grid of its ``_level``."""
+
+    def cells_between(low: str, high: str) -> Column:
+        return F.expr(f"explode(sequence({_cell_index(low)}, {_cell_index(high)}))")
+
+    in_columns = boxes.withColumn("_column", cells_between("box.west", "box.east"))
+    return in_columns.withColumn("_row", cells_between("box.south", "box.north"))
+
+
 def join_boxes(
     points: DataFrame, boxes: DataFrame, keys: Sequence[str] = (), levels: range = GRID_LEVELS
 ) -> DataFrame:
@@ -48,15 +58,10 @@ def join_boxes(
     A huge box is thus copied to four cells at most, and tiny boxes never crowd into one cell.
     """
     size = f"greatest(box.east - box.west, box.north - box.south, pow(2, {levels[0]}))"
-
-    def cells_between(low: str, high: str) -> Column:
-        return F.expr(f"explode(sequence({_cell_index(low)}, {_cell_index(high)}))")
-
     level = F.expr(f"int(least(ceil(log2({size})), {levels[-1]}))")
     boxes, used_levels = materialize_with_values(boxes.withColumn("_level", level), F.col("_level"))
-    in_columns = boxes.withColumn("_column", cells_between("box.west", "box.east"))
     return (
-        in_columns.withColumn("_row", cells_between("box.south", "box.north"))
+        in_box_cells(boxes)
         .join(in_grid_cells(points, used_levels), [*keys, *CELL])
         .where("longitude BETWEEN box.west AND box.east")
         .where("latitude BETWEEN box.south AND box.north")

@@ -13,7 +13,7 @@ from safralake.operators.graph import connected_components, nearest_sources
 from safralake.operators.interpolation import Interpolator, Weighting
 from safralake.operators.spatial import join_within, shared_borders
 from safralake.plans.territory.neighbours import soy_belts, station_border_hops
-from tests.support import assert_same, frame, make_source, oracle, tuples
+from tests.support import assert_same, executed_nodes, frame, make_source, oracle, tuples
 
 OUTLINES = "name int, geometry array<array<array<array<double>>>>"
 
@@ -150,6 +150,28 @@ def test_a_rare_sensor_does_not_widen_the_search_for_a_common_one(spark):
     assert candidates.count() / 50 < 150
 
 
+def test_an_estimate_shuffles_each_target_once_and_no_pairs(scattered):
+    draw = random.Random(3)
+
+    def places(count):
+        return [(n, 0, draw.uniform(-52, -50), draw.uniform(-22, -20)) for n in range(count)]
+
+    stations = [(*row, draw.random(), draw.choice([None, 1.0, 2.0])) for row in places(100)]
+    targets, position = places(1500), "ano int, longitude double, latitude double"
+    network = frame(scattered, f"station int, {position}, u double, v double", stations)
+    interpolator = Interpolator(network, ["ano"], ["u", "v"])
+    estimates = interpolator.estimate(frame(scattered, f"target int, {position}", targets))
+    exchanges = executed_nodes(estimates, "ShuffleExchangeExec")
+    shuffled = sum(metrics["shuffleRecordsWritten"] for _, metrics in exchanges)
+    assert len(targets) < shuffled <= len(targets) + 9 * len(stations)
+    found = [
+        {"target": row.target, "ano": 0, "variable": name} | row[f"estimated_{name}"].asDict()
+        for row in estimates.collect()
+        for name in "uv"
+    ]
+    assert_same(found, list(brute_force_idw(targets, stations, Weighting(), False)))
+
+
 @pytest.fixture(scope="module")
 def links() -> list[tuple[int, int]]:
     """A long sorted chain, and a sparse random graph beside it."""
