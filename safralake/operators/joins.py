@@ -39,12 +39,20 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     each in a blocked Bloom filter (Putze, Sanders and Singler, 2007), which has at most 2**19 rows
     of two numbers, however many keys there are.
     """
-    digest = f"xxhash64(`{key}`)"
+    return split_by_likely_match(rows, wanted, key)[0]
+
+
+def split_by_likely_match(
+    rows: DataFrame, wanted: DataFrame, *keys: str
+) -> tuple[DataFrame, DataFrame]:
+    """The :func:`likely_matches` on these keys, and all other rows, which surely have no match."""
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     word = f"int(shiftright({digest}, 18) & {_FILTER_WORDS - 1})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
     by_word = wanted.groupBy(F.expr(f"{word} AS _word"))
     words = F.broadcast(by_word.agg(F.expr(f"bit_or({bits}) AS _bits")))
-    return rows.join(words, F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
 
 def align_series(frames: Sequence[DataFrame], time: str) -> DataFrame:

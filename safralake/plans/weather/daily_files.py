@@ -9,8 +9,8 @@ from safralake.catalog import job
 from safralake.functions.columns import any_missing, constant_array, or_zero
 from safralake.operators import quality
 from safralake.operators.aggregates import last_per_key
-from safralake.operators.joins import domain_difference
-from safralake.operators.reshape import conform
+from safralake.operators.joins import domain_difference, split_by_likely_match
+from safralake.operators.reshape import conform, union_all
 from safralake.session import run_together
 from safralake.sources.csv_content import CsvFiles
 from safralake.sources.inputs import input_digest, read_csv_files, read_input
@@ -98,13 +98,14 @@ def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
 
     ``corrections`` has one row per station-day. A corrected row remembers its delivery and
     competes with later arrivals, so the order in which files are applied, or applying one twice,
-    makes no difference.
+    makes no difference. Most rows have no correction, and are not shuffled to find that out.
     """
     originals = stored.where("action = 'kept'")
+    contested, untouched = split_by_likely_match(originals, corrections, *STATION_DAY)
     earlier = stored.where("action != 'kept'")
     contenders = corrections.unionByName(earlier.drop("action"))
     replaced_days = (
-        originals.join(corrections, STATION_DAY, "semi")
+        contested.join(corrections, STATION_DAY, "semi")
         .unionByName(earlier.where("action = 'updated'"))
         .selectExpr(*STATION_DAY, "'updated' AS action")
         .distinct()
@@ -114,7 +115,7 @@ def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
         .join(replaced_days, STATION_DAY, "left")
         .fillna({"action": "inserted"})
     )
-    return originals.join(corrections, STATION_DAY, "anti").unionByName(winners)
+    return union_all([contested.join(corrections, STATION_DAY, "anti"), untouched, winners])
 
 
 def stored_daily_table(spark: SparkSession, folder: str, station_buckets: int) -> UpsertTable:

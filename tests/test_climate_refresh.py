@@ -6,10 +6,18 @@ import pytest
 
 from safralake.plans.star.climate import CLIMATE_COLUMNS
 from safralake.plans.star.refresh import ClimateStore, climate_fact_refresh, compare_climate
-from safralake.plans.weather.daily_files import Arrivals
+from safralake.plans.weather.daily_files import Arrivals, apply_corrections, as_uncorrected
 from safralake.sources.inputs import read_csv_files
 from safralake.sources.schemas import INPUT_SCHEMAS
-from tests.support import assert_same, make_source, oracle, read_rows, tuples, write_files
+from tests.support import (
+    assert_same,
+    executed_nodes,
+    make_source,
+    oracle,
+    read_rows,
+    tuples,
+    write_files,
+)
 
 
 def corrected_days(source: str) -> list[dict]:
@@ -82,3 +90,14 @@ def test_files_in_any_order_with_stops_touch_only_their_years(spark, tmp_path, m
     assert tuples(compared.where("change != 'unchanged'"), *shown) == expected
     assert tuples(spark.read.parquet(f"{tmp_path}/store/changes"), *shown) == expected
     assert len(untouched) > 1 and set(tmp_path.glob("store/*/*=2019/**/*.parquet")) == untouched
+
+
+def test_days_without_a_correction_are_not_shuffled_to_be_matched(scattered):
+    day = ["string(id DIV 100) AS codigo_wmo", "DATE '2020-01-01' + int(id % 100) AS data"]
+    stored = as_uncorrected(scattered.range(5000).selectExpr(*day, "1 AS rain"))
+    sent = as_uncorrected(scattered.range(4999, 5001).selectExpr(*day, "2 AS rain"))
+    merged = apply_corrections(stored, sent.drop("action"))
+    exchanges = executed_nodes(merged, "ShuffleExchangeExec")
+    assert sum(metrics["shuffleRecordsWritten"] for _, metrics in exchanges) < 50
+    actions = merged.groupBy("action", "rain").count()
+    assert tuples(actions) == [("inserted", 2, 1), ("kept", 1, 4999), ("updated", 2, 1)]
