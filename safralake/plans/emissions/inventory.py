@@ -18,17 +18,22 @@ from safralake.functions.text import has_text
 from safralake.operators.aggregates import aggregate_levels, value_counts
 from safralake.operators.joins import domain_difference
 from safralake.operators.quality import require_none
-from safralake.operators.reshape import unpivot_years
+from safralake.operators.reshape import union_all, unpivot_years
 from safralake.sources.inputs import read_input
 from safralake.sources.schemas import INVENTORY_IDENTIFIERS, year_columns
 from safralake.sources.sinks import write_table
-from safralake.storage import materialize, output_folder
+from safralake.storage import materialize, new_folder, output_folder
 
 # The inventories' own labels: newest source and its warming potential, crop farming, and flows.
 NEWEST_SOURCE = "ar6"
 STANDARD_GAS = "CO2e (t) GWP-AR6"
 CROP_FARMING = "Agricultura"
 EMISSION, REMOVAL = "Emissão", "Remoção"
+# A long table is read by source and year. Statistics on its identifiers would only slow the writer.
+LONG_TABLE_OPTIONS = {
+    "parquet.size.statistics.enabled": False,
+    **{f"parquet.column.statistics.enabled#{name}": False for name in INVENTORY_IDENTIFIERS},
+}
 
 
 def read_standard_inventory(spark: SparkSession, source: str) -> DataFrame:
@@ -75,7 +80,9 @@ def inventory_category_counts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def long_inventory(inventory: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def long_inventory(
+    inventory: DataFrame, keep: Sequence[str] = (), years: Sequence[int] = INVENTORY_YEARS
+) -> DataFrame:
     """One row per inventory row and year, with ``emissao_t`` and the cell's ``status``."""
     labels = ["fonte", *INVENTORY_IDENTIFIERS, *keep]
     status = (
@@ -84,7 +91,7 @@ def long_inventory(inventory: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         .when(has_text("cell"), "invalid")
         .otherwise("blank")
     )
-    return yearly_tonnes(inventory, labels, INVENTORY_YEARS).select(
+    return yearly_tonnes(inventory, labels, years).select(
         *labels, "ano", F.col("tonnes").alias("emissao_t"), status.alias("status")
     )
 
@@ -99,10 +106,13 @@ def emission_long_store(spark: SparkSession, source: str, output: str | None = N
     """
     folder = output_folder(spark, output, "emission_long_store")
     inventory = read_input(spark, source, "emission_inventory")
-    cells = long_inventory(inventory)
-    # Rebalancing gives each folder few, well-sized files, and splits a large one over tasks.
+    # Rebalancing gives each folder few, well-sized files, and splits a large one over tasks. It
+    # comes before the identifiers are repeated for every year.
+    wide = write_table(inventory.hint("rebalance", "fonte"), new_folder(spark, "inventory"))
+    # A task sorts all that it writes by folder. With a single year, that fits in memory.
+    cells = union_all(long_inventory(wide, years=[year]) for year in INVENTORY_YEARS)
     folders = ["ano", "fonte"]
-    stored = write_table(cells.hint("rebalance", *folders), f"{folder}/emissions_long", folders)
+    stored = write_table(cells, f"{folder}/emissions_long", folders, options=LONG_TABLE_OPTIONS)
     summary = materialize(
         stored.groupBy("fonte", "gas", "ano", "status").agg(
             F.count("*").alias("cells"), F.sum("emissao_t").alias("total_t")

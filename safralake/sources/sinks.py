@@ -1,7 +1,7 @@
 """Writing whole tables and segmented data sets."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +38,21 @@ def _is_replaceable(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    options: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Write Parquet or CSV in place of earlier output, and return the table as stored.
 
     Each task writes its own share of every partition, so a large partition is no bottleneck.
+    ``options`` tune the format's writer.
     """
     if not _is_replaceable(df.sparkSession, path):
         raise FileExistsError(f"{path} holds files that are not an earlier table")
     # A session that overwrites dynamically would keep the partitions that the new rows lack.
-    df.write.option("partitionOverwriteMode", "static").save(
+    df.write.options(**(options or {}), partitionOverwriteMode="static").save(
         path, file_format, "overwrite", list(partition_by) or None, **_WRITE_OPTIONS[file_format]
     )
     return read_table(df.sparkSession, path, df.schema, file_format)

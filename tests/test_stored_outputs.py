@@ -8,6 +8,7 @@ import pytest
 
 from safralake.oracles import duckdb_query
 from safralake.plans.crops.layers import crop_layers
+from safralake.plans.emissions import inventory
 from safralake.plans.emissions.inventory import emission_long_store
 from safralake.plans.emissions.soy import soy_emission_slice, soy_slice_column_profile
 from safralake.plans.insights.kpis import sliced_kpis
@@ -20,8 +21,8 @@ from safralake.plans.star.export import publish_built_star
 from safralake.plans.star.schema import FATO_CLIMA
 from safralake.plans.weather.daily_files import daily_corrections_upsert, daily_files_ingest
 from safralake.sources.database import embedded_database, read_rows
-from safralake.sources.sinks import read_segment
-from tests.support import add_rows, assert_same, oracle, records, run_sql, tuples
+from safralake.sources.sinks import read_segment, write_table
+from tests.support import add_rows, assert_same, executed_nodes, oracle, records, run_sql, tuples
 
 
 def read(spark, folder, name):
@@ -166,6 +167,20 @@ def test_the_long_store_has_one_file_per_small_folder(scattered, tmp_path):
     assert len(list(tmp_path.glob("output/emissions_long/*/*/*.parquet"))) == 55
 
 
+def test_the_long_store_shuffles_source_rows_and_not_their_cells(scattered, tmp_path, monkeypatch):
+    exchanges = []
+
+    def watch_and_write(df, *arguments, **options):
+        exchanges.extend(executed_nodes(df, "ShuffleExchangeExec"))
+        return write_table(df, *arguments, **options)
+
+    monkeypatch.setattr(inventory, "write_table", watch_and_write)
+    add_rows(tmp_path, "emission_inventory", [{"fonte": "ar6", "y2020": "1"}] * 3)
+    summary = emission_long_store(scattered, str(tmp_path))
+    assert tuples(summary.where("status = 'number'"), "ano", "cells", "total_t") == [(2020, 3, 3)]
+    assert sum(metrics["shuffleRecordsWritten"] for _, metrics in exchanges) == 3
+
+
 def test_the_emission_fact_has_unique_positive_ids(scattered, small):
     rows = records(facts.emission_fact(scattered, small))
     ids = [row.pop("id_emissao") for row in rows]
