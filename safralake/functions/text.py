@@ -70,7 +70,11 @@ def csv_fields(line: ColumnOrName, separator: str) -> Column:
     # From an opening quote, or from the last match, on to a doubled quote or to the field's end.
     quoted_stretch = r'(?:(?<=\n)"|\G(?=[^\n]))([^"\n]*+)(?:"(")|"?([^\n]*+))'
     unquoted = F.substr(F.regexp_replace(separated, quoted_stretch, "$1$2$3"), F.lit(2))
-    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, mark))
+    # Quotes around fields that hold neither a quote nor a separator can simply be dropped.
+    plain = f'(?:"[^"{mark}]*+"|[^"{mark}]*+)'
+    is_plain = ~line.contains('"') | line.rlike(rf"^{plain}(?:{mark}{plain})*+\z")
+    bare = F.replace(line, F.lit('"'), F.lit(""))
+    return F.when(is_plain, F.split(bare, mark)).otherwise(F.split(unquoted, "\n"))
 
 
 @cache

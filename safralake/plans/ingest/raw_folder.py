@@ -11,7 +11,7 @@ from safralake.catalog import job
 from safralake.functions.columns import lookup, sum_or_zero
 from safralake.operators.reshape import union_all, union_tagged
 from safralake.plans.crops.reports import report_cells
-from safralake.plans.emissions.inventory import long_inventory
+from safralake.plans.emissions.inventory import LONG_TABLE_OPTIONS, long_inventory
 from safralake.plans.soil.layers import tidy_soil, with_region_names
 from safralake.plans.weather.station_files import store_hourly_readings
 from safralake.session import run_together
@@ -55,7 +55,9 @@ def _soil(spark: SparkSession, folder: str, target: str) -> Landed:
 def _inventory(spark: SparkSession, folder: str, target: str) -> Landed:
     inventory = read_inventory_files(spark, folder)
     cells = long_inventory(inventory.where("erro IS NULL"), keep=["caminho"])
-    return Landed(write_table(cells, target, ["fonte"]), _unusable(inventory))
+    # Folders by source would make each task sort all its cells. Rows arrive file by file, so
+    # Parquet's statistics on ``fonte`` already let a reader skip the other sources.
+    return Landed(write_table(cells, target, options=LONG_TABLE_OPTIONS), _unusable(inventory))
 
 
 def _boundaries(spark: SparkSession, folder: str, target: str) -> Landed:

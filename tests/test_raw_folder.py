@@ -3,6 +3,7 @@
 import json
 import zipfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from safralake.plans.ingest.raw_folder import raw_folder_ingest
@@ -63,6 +64,25 @@ def test_every_file_is_accounted_for_and_a_rerun_replaces_the_tables(small_split
     assert {str(path.relative_to(raw)): path.read_bytes() for path in files} == FILES
 
 
+def test_inventory_cells_are_stored_as_they_come_and_a_source_can_be_skipped(spark, tmp_path):
+    for source in "ar5", "ar6":
+        content = b"municipio,y1970\n" + b'"Um","1"\n"Dois, Sul",""\n' * 1000
+        file = {"caminho": f"emission_inventory/{source}.csv", "conteudo": content}
+        write_files(tmp_path / "raw", [file])
+    account = raw_folder_ingest(spark, f"{tmp_path}/raw", tmp_path / "output")
+    figures = tuples(account, "rows_stored", "value_count", "greatest_name")
+    assert figures == [(110_000, 1000, "Um")] * 2
+    ranges = []
+    for path in tmp_path.glob("output/inventory/*.parquet"):
+        stored = pq.ParquetFile(path)
+        sources = stored.metadata.row_group(0).column(stored.schema.names.index("fonte"))
+        ranges.append((sources.statistics.min, sources.statistics.max))
+    assert sorted(ranges) == [("ar5", "ar5"), ("ar6", "ar6")]
+    cells = spark.read.parquet(f"{tmp_path}/output/inventory")
+    assert cells.where("fonte = 'ar6' AND municipio = 'Dois, Sul'").count() == 55_000
+    assert cells.where("gas IS NULL").count() == 220_000
+
+
 def test_a_folder_without_any_source_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         raw_folder_ingest(spark, str(tmp_path))
