@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safralake.catalog import job
@@ -10,6 +10,7 @@ from safralake.functions.measures import region_of
 from safralake.functions.parsing import parse_decimal_comma
 from safralake.operators.aggregates import last_per_key
 from safralake.operators.interpolation import Weighting
+from safralake.operators.reshape import evaluate_once
 from safralake.plans.star.climate import StationNetwork, build_climate_fact, station_network
 from safralake.plans.territory.boundaries import read_study_boundaries
 from safralake.plans.territory.dimension import read_dimension
@@ -36,18 +37,28 @@ def station_days(blocks: DataFrame, archives: DataFrame, suspects: DataFrame) ->
     """Daily weather from the newest reading of each hour, less negative and ``suspects``' rain.
 
     Files are joined while a row is still a block of lines; a day is placed by its latest hour.
+    A line carries only its file's rank among those of the station, and is shuffled once, by day.
     """
-    files = (
-        blocks.where(in_study_states() & (F.col("codigo_wmo") != ""))
+    usable = blocks.where(in_study_states() & (F.col("codigo_wmo") != ""))
+    by_age = Window.partitionBy("codigo_wmo").orderBy("modificado_em", *_MEMBER)
+    members = (
+        usable.select("codigo_wmo", *_MEMBER)
+        .distinct()
         .join(archives.select("caminho", "modificado_em"), "caminho")
         .join(suspects.selectExpr(*_MEMBER, "TRUE AS is_stuck"), _MEMBER, "left")
-        .withColumns({name: parse_decimal_comma(name) for name in ("latitude", "longitude")})
+        .withColumn("recency", F.dense_rank().over(by_age))
     )
-    readings = block_lines(files, ["codigo_wmo", "modificado_em", *_MEMBER, *_PLACE, "is_stuck"])
-    newest = ["modificado_em", *_MEMBER, "linha"]
+    files = usable.join(members, ["codigo_wmo", *_MEMBER])
+    for name in "latitude", "longitude":
+        files = evaluate_once(files, name, parse_decimal_comma(name))
+    readings = block_lines(files, ["codigo_wmo", "recency", *_PLACE, "is_stuck"])
+    # Otherwise the filter would split and parse every line again for each of its conditions.
+    for name in "data", "hora":
+        readings = evaluate_once(readings, name, F.col(name))
+    by_day = readings.where(has_station_hour()).repartition("codigo_wmo", "data")
     rain = "if(is_stuck IS NULL AND precipitacao_mm >= 0, precipitacao_mm, NULL)"
     return (
-        last_per_key(readings.where(has_station_hour()), STATION_HOUR, newest)
+        last_per_key(by_day.drop("is_reading"), STATION_HOUR, ["recency", "linha"])
         .groupBy("codigo_wmo", "data")
         .agg(
             F.max_by(F.struct(*_PLACE), "hora").alias("place"),
