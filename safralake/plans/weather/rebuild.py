@@ -1,8 +1,9 @@
 """Climate straight from the raw archives, for when the processed rain cannot be trusted."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safralake.catalog import job
@@ -10,7 +11,8 @@ from safralake.functions.measures import region_of
 from safralake.functions.parsing import parse_decimal_comma
 from safralake.operators.aggregates import last_per_key
 from safralake.operators.interpolation import Weighting
-from safralake.operators.reshape import evaluate_once
+from safralake.operators.joins import split_by_likely_match
+from safralake.operators.reshape import evaluate_once, union_all
 from safralake.plans.star.climate import StationNetwork, build_climate_fact, station_network
 from safralake.plans.territory.boundaries import read_study_boundaries
 from safralake.plans.territory.dimension import read_dimension
@@ -30,43 +32,92 @@ from safralake.sources.sinks import write_table
 from safralake.storage import materialize, output_folder
 
 _MEMBER = ["caminho", "arquivo"]
+_STATION_FILE = ["codigo_wmo", *_MEMBER]
+_STATION_DAY = ["codigo_wmo", "data"]
 _PLACE = ["uf", "latitude", "longitude"]
 
 
 def station_days(blocks: DataFrame, archives: DataFrame, suspects: DataFrame) -> DataFrame:
     """Daily weather from the newest reading of each hour, less negative and ``suspects``' rain.
 
-    Files are joined while a row is still a block of lines; a day is placed by its latest hour.
-    A line carries only its file's rank among those of the station, and is shuffled once, by day.
+    A day that one file holds, each hour once, is added up before any shuffle. Only the other days
+    are contested, and have their readings shuffled to find the newest.
     """
-    usable = blocks.where(in_study_states() & (F.col("codigo_wmo") != ""))
-    by_age = Window.partitionBy("codigo_wmo").orderBy("modificado_em", *_MEMBER)
-    members = (
-        usable.select("codigo_wmo", *_MEMBER)
-        .distinct()
-        .join(archives.select("caminho", "modificado_em"), "caminho")
-        .join(suspects.selectExpr(*_MEMBER, "TRUE AS is_stuck"), _MEMBER, "left")
-        .withColumn("recency", F.dense_rank().over(by_age))
-    )
-    files = usable.join(members, ["codigo_wmo", *_MEMBER])
+    files = blocks.where(in_study_states() & (F.col("codigo_wmo") != "") & F.isnotnull("caminho"))
+    stuck = suspects.selectExpr(*_MEMBER, "TRUE AS is_stuck")
+    file_days = materialize(_file_days(files, stuck))
+    contested = _contested_days(files, file_days.where("is_contested"), archives, stuck)
+    days = union_all([contested, file_days.where("NOT is_contested").select(*contested.columns)])
+    return days.select("*", region_of("uf").alias("regiao"), F.year("data").alias("ano"))
+
+
+def _readings(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The lines that name a station and hour, with the place that their file declares."""
     for name in "latitude", "longitude":
         files = evaluate_once(files, name, parse_decimal_comma(name))
-    readings = block_lines(files, ["codigo_wmo", "recency", *_PLACE, "is_stuck"])
+    readings = block_lines(files, ["codigo_wmo", *_PLACE, *keep])
     # Otherwise the filter would split and parse every line again for each of its conditions.
     for name in "data", "hora":
         readings = evaluate_once(readings, name, F.col(name))
-    by_day = readings.where(has_station_hour()).repartition("codigo_wmo", "data")
-    rain = "if(is_stuck IS NULL AND precipitacao_mm >= 0, precipitacao_mm, NULL)"
+    return readings.where(has_station_hour()).drop("is_reading")
+
+
+def _daily_values() -> list[Column]:
+    return [
+        F.expr("sum(if(precipitacao_mm >= 0, precipitacao_mm, NULL)) AS precipitacao_total_mm"),
+        F.avg("temperatura_c").alias("temperatura_media_c"),
+        F.avg("umidade_pct").alias("umidade_media_pct"),
+    ]
+
+
+def _without_stuck(rows: DataFrame, rain: str) -> DataFrame:
+    return rows.withColumn(rain, F.when(F.isnull("is_stuck"), F.col(rain))).drop("is_stuck")
+
+
+def _file_days(files: DataFrame, stuck: DataFrame) -> DataFrame:
+    """Each file's days; one ``is_contested`` if it repeats an hour or another file has it too."""
+    repeats_hour = F.expr("count(*) > bit_count(bit_or(shiftleft(1L, hora))) AS repeats_hour")
+    is_shared = F.count("*").over(Window.partitionBy(*_STATION_DAY)) > 1
+    return (
+        _readings(files, _MEMBER)
+        .groupBy(*_STATION_FILE, *_PLACE, "data")
+        .agg(repeats_hour, *_daily_values())
+        .join(stuck, _MEMBER, "left")
+        .transform(_without_stuck, "precipitacao_total_mm")
+        .withColumn("is_contested", F.col("repeats_hour") | is_shared)
+        .drop("repeats_hour")
+    )
+
+
+def _contested_days(
+    files: DataFrame, contested: DataFrame, archives: DataFrame, stuck: DataFrame
+) -> DataFrame:
+    """The ``contested`` days from each hour's newest reading, placed by their latest hour.
+
+    Files are joined while a row is still a block of lines. A line carries only its file's rank
+    among those of the station, and is shuffled once, by day.
+    """
+    by_age = Window.partitionBy("codigo_wmo").orderBy("modificado_em", *_MEMBER)
+    members = (
+        contested.groupBy(*_STATION_FILE)
+        .agg(F.collect_set("data").alias("dates"))
+        .join(archives.select("caminho", "modificado_em"), "caminho")
+        .join(stuck, _MEMBER, "left")
+        .withColumn("recency", F.dense_rank().over(by_age))
+    )
+    involved, _ = split_by_likely_match(files, contested, *_MEMBER)
+    by_day = (
+        _readings(involved.join(members, _STATION_FILE), ["recency", "is_stuck", "dates"])
+        .where("array_contains(dates, data)")
+        .drop("dates")
+        .repartition(*_STATION_DAY)
+    )
     return (
-        last_per_key(by_day.drop("is_reading"), STATION_HOUR, ["recency", "linha"])
-        .groupBy("codigo_wmo", "data")
-        .agg(
-            F.max_by(F.struct(*_PLACE), "hora").alias("place"),
-            F.expr(f"sum({rain}) AS precipitacao_total_mm"),
-            F.avg("temperatura_c").alias("temperatura_media_c"),
-            F.avg("umidade_pct").alias("umidade_media_pct"),
-        )
-        .select("*", "place.*", region_of("place.uf").alias("regiao"), F.year("data").alias("ano"))
+        last_per_key(by_day, STATION_HOUR, ["recency", "linha"])
+        .transform(_without_stuck, "precipitacao_mm")
+        .groupBy(*_STATION_DAY)
+        .agg(*_daily_values(), F.max_by(F.struct(*_PLACE), "hora").alias("place"))
+        .select("*", "place.*")
         .drop("place")
     )
 

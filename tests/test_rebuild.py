@@ -27,3 +27,51 @@ def test_readings_are_shuffled_once_and_without_their_file_names(scattered):
     [with_readings] = [text for text, _ in exchanges if "data#" in text]
     assert "caminho#" not in with_readings and "arquivo#" not in with_readings
     assert tuples(days, "codigo_wmo", "precipitacao_total_mm", "latitude") == [("A", 20, 7)]
+
+
+def lines_archive(name: str | None, sent_on: int, station: str, lines: list[str]) -> tuple:
+    head = f"UF:;RS\nCODIGO (WMO):;{station}\nLATITUDE:;{sent_on}\nData;Hora;Precipitação\n"
+    return name, 2020, datetime(2025, 1, sent_on), zip_bytes({"a.csv": head + "\n".join(lines)})
+
+
+def rebuilt(spark, rows: list[tuple]):
+    columns = "caminho string, ano int, modificado_em timestamp_ntz, conteudo binary"
+    archives = frame(spark, columns, rows)
+    suspects = frame(spark, "caminho string, arquivo string", [("stuck", "a.csv")])
+    return station_days(materialize(station_blocks(archives)), archives, suspects)
+
+
+def test_only_the_files_and_readings_of_contested_days_are_shuffled(scattered):
+    week = [f"2020/01/0{day};{hour:02d}:00;1" for day in range(1, 8) for hour in range(24)]
+    sent = [lines_archive(station, 1, station, week) for station in "ABC"]
+    days = rebuilt(scattered, [*sent, lines_archive("fix", 2, "A", ["2020/01/02;05:00;7"])])
+    exchanges = executed_nodes(days, "ShuffleExchangeExec")
+    for column, rows in ("block#", 2), ("hora#", 25):
+        [metrics] = [metrics for text, metrics in exchanges if column in text]
+        assert metrics["shuffleRecordsWritten"] == rows
+    assert tuples(days, "precipitacao_total_mm") == [(24,)] * 20 + [(30,)]
+
+
+def test_repeated_hours_stuck_gauges_and_rows_without_a_key(scattered):
+    twice = lines_archive("twice", 1, "B", ["2020/01/01;00:00;3"])
+    odd = ["2020/01/01;00:00;1", "2020/01/01;00:00;2", "2020/01/02;00:00;-1", "x;01:00;5"]
+    days = rebuilt(
+        scattered,
+        [
+            lines_archive("odd", 1, "A", [*odd, "2020/01/02;;5"]),
+            *[twice, twice],
+            lines_archive("earlier", 1, "C", ["2020/01/01;00:00;4", "2020/01/01;01:00;8"]),
+            lines_archive("stuck", 2, "C", ["2020/01/01;01:00;0", "2020/01/02;00:00;0"]),
+            lines_archive("no_station", 1, "", odd),
+            lines_archive(None, 1, "D", odd),
+            lines_archive("empty", 1, "E", []),
+        ],
+    )
+    found = days.selectExpr("codigo_wmo", "day(data)", "precipitacao_total_mm", "latitude")
+    assert tuples(found) == [
+        ("A", 1, 2, 1),
+        ("A", 2, None, 1),
+        ("B", 1, 3, 1),
+        ("C", 1, 4, 2),
+        ("C", 2, None, 2),
+    ]
